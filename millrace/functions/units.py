@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from millrace.functions.expressions import Expression, as_column
-from millrace.functions.numbers import Number, exact, scaled
+from millrace.functions.numbers import Number, exact, exact_product, scaled
 
 INCHES_PER_FOOT = 12
 SQUARE_INCHES_PER_FOOT = 144
@@ -41,12 +41,13 @@ def linear_feet(square_yards: Expression) -> Column:
 
 def whole_square_yards(square_inches: Expression) -> Column:
     """An area in square yards, rounded with halves away from zero."""
-    return (as_column(square_inches) / exact(SQUARE_INCHES_PER_YARD)).cast("decimal(38,0)")
+    square_yards = as_column(square_inches).cast("decimal(30,4)") / exact(SQUARE_INCHES_PER_YARD)
+    return F.round(square_yards).cast("bigint")
 
 
-def case_area(pieces: Expression, square_inches: Expression) -> Column:
-    """The square feet in a case of boxed flooring."""
-    return (as_column(pieces) * as_column(square_inches)).cast("double") / SQUARE_INCHES_PER_FOOT
+def boxed_area(cases: Expression, case_square_inches: Expression) -> Column:
+    """The square feet in a number of cases of boxed flooring."""
+    return exact_product(cases, case_square_inches).cast("double") / SQUARE_INCHES_PER_FOOT
 
 
 def carpet_pounds(feet: Expression, face_wt: Expression) -> Column:

@@ -13,7 +13,7 @@ import zipfile
 import zlib
 from collections import Counter
 from collections.abc import Iterator
-from functools import cache
+from string import ascii_uppercase
 from xml.etree import ElementTree
 
 # A table as {row number: {column number: text}}, both counted from 1, without blank cells.
@@ -172,13 +172,14 @@ def _rich_text(item: ElementTree.Element) -> str:
     return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
 
 
-@cache
 def _local_name(tag: str) -> str:
     return tag.rpartition("}")[2]
 
 
-@cache
 def _column_number(letters: str) -> int:
-    if not re.fullmatch("[A-Z]{1,3}", letters):
+    if not 0 < len(letters) <= 3:
         raise ValueError(f"column {letters} is not on a sheet")
-    return sum((ord(letter) - 64) * 26**place for place, letter in enumerate(reversed(letters)))
+    number = 0
+    for letter in letters:
+        number = 26 * number + ascii_uppercase.index(letter) + 1
+    return number

@@ -51,18 +51,23 @@ class History:
         action = action.when(F.col("first_load") == load, "inserted").otherwise("updated")
         return self.read().withColumn("action", action).drop("first_load", "last_load")
 
-    def upsert(self, updates: DataFrame, load: str) -> UpsertCounts:
+    def upsert(self, updates: DataFrame, load: str, replace_dates: bool = False) -> UpsertCounts:
         """Replace the rows whose key is in ``updates`` and add the rest, as the named ``load``.
 
-        ``updates`` must hold each key once, and no null in a key.
+        ``updates`` must hold each key once, and no null in a key. With ``replace_dates``, a date
+        that it mentions also loses the rows that it does not mention.
         """
         if self._is_pending():
             self._install()
-        updates = derive(conform(updates, self._columns), month=F.trunc(self._keys[0], "month"))
+        day = self._keys[0]
+        updates = derive(conform(updates, self._columns), month=F.trunc(day, "month"))
         updates, found = materialize_and_measure(updates, months="collect_set(month)")
         if not found["months"]:
             return UpsertCounts(0, 0)
         stored = self._read(self._rows).where(F.col("month").isin(found["months"]))
+        if replace_dates:
+            other_dates = stored.join(updates.select(day).distinct(), day, "left_anti")
+            stored = stack(other_dates, stored.join(updates, self._keys, "left_semi"))
         counts = Observation()
         loaded, new = F.col("last_load") == load, F.col("first_load") == load
         actions = named({"inserted": F.count_if(loaded & new), "updated": F.count_if(loaded & ~new)})

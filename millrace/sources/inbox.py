@@ -19,6 +19,9 @@ from millrace.workspace import parallelism
 
 FILE_COLUMNS = "path string, modified timestamp_ntz, content binary"
 
+# By default a stream ignores a file that is a week older than the newest one it has seen.
+ANY_FILE_AGE = "36500d"
+
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 # Starts the stored name of a restored file whose own name Spark would skip or misread.
@@ -49,8 +52,7 @@ def read_folder(spark: SparkSession, root: str, subfolder: str) -> DataFrame:
 def stream_folder(spark: SparkSession, root: str, subfolder: str, batch_files: int) -> DataFrame:
     """Like :func:`read_folder`, but as a stream that takes each new file once."""
     reader = spark.readStream.option("maxFilesPerTrigger", batch_files)
-    # By default Spark ignores a file that is a week older than the newest one it has seen.
-    return _load_files(spark, reader.option("maxFileAge", "36500d"), root, subfolder)
+    return _load_files(spark, reader.option("maxFileAge", ANY_FILE_AGE), root, subfolder)
 
 
 def restore_files(files: DataFrame, root: str, subfolder: str) -> int:

@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict
+from datetime import date
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -19,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from millrace.operators.columns import conform, empty_table
 from millrace.sources import exports, filesystem
+from millrace.sources.history import replace_days
 
 MANIFEST = "_run.json"
 
@@ -53,6 +55,12 @@ class Publication:
         """Write an output as headered CSV, for people."""
         self._start(name, df, "csv", lambda: exports.write_csv(df, self._folder, name))
 
+    def days(
+        self, name: str, df: DataFrame, day: str, first: date | None, last: date | None
+    ) -> None:
+        """Write some days of a Parquet output that is kept by day, leaving the others alone."""
+        self._start(name, df, "parquet", lambda: replace_days(df, self._folder, name, day, first, last))
+
     def note(self, **figures: Any) -> None:
         """Log figures about the run, and keep them in its manifest."""
         log.info("%s: %s", self._folder, figures)
@@ -115,7 +123,7 @@ def read_published(
     if output["format"] == "csv":
         rows = exports.read_export(spark, path, written)
     else:
-        rows = spark.read.format(output["format"]).schema(written).load(path)
+        rows = spark.read.format(output["format"]).schema(written).load(path).select(written.names)
     return conform(rows, schema, source=path) if schema else rows
 
 

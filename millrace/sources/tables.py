@@ -5,17 +5,21 @@ listed twice, only the record with the lowest ``rec_no`` counts. All other repea
 """
 
 from collections.abc import Sequence
+from copy import copy
+from datetime import date
 from functools import cached_property, reduce
 from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.dates import midnight
 from millrace.model import SKU, YARN
 from millrace.operators.columns import clean_columns, require_columns, schema_of
 from millrace.operators.ranking import first_per_key
-from millrace.sources import filesystem, inbox
+from millrace.sources import inbox
 from millrace.sources.schemas import KEEP_NULL, SCHEMAS
+from millrace.workspace import run_folder
 
 
 def clean_table(rows: DataFrame, name: str) -> DataFrame:
@@ -26,13 +30,17 @@ def clean_table(rows: DataFrame, name: str) -> DataFrame:
 class Tables:
     """The tables of one folder, each stored as ``<name>.parquet``.
 
-    To read from elsewhere, such as a database, override :meth:`load`.
+    Hand-kept files are read from the shared folder ``inbox_root`` if that is given, and otherwise
+    from its archive, the table ``inbox_files``. To read the tables from elsewhere, such as a
+    database, override :meth:`load`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, inbox_root: str | None = None):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self.inbox_root = inbox_root
         self._raw: dict[str, DataFrame] = {}
+        self._cutoff: date | None = None
 
     def path(self, name: str) -> str:
         """Where a table is stored."""
@@ -103,17 +111,34 @@ class Tables:
 
     def floor_events(self, *codes: str) -> DataFrame:
         """Rows of the scan log with some codes, or with any; repeated deliveries are still in."""
-        return self._rows_with("floor_events", "code", codes)
+        return self._arrived(self._rows_with("floor_events", "code", codes), "posted_at")
 
     def inbox(self, subfolder: str) -> DataFrame:
-        """The visible files of a shared folder.
-
-        They are read from ``inbox/<subfolder>`` if there is an ``inbox``, and otherwise from its
-        archive, the table ``inbox_files``.
-        """
-        if filesystem.exists(self.spark, f"{self.folder}/inbox"):
-            return inbox.read_folder(self.spark, f"{self.folder}/inbox", subfolder)
-        return inbox.archived_files(self.raw("inbox_files"), subfolder)
+        """The visible files in one folder of the inbox."""
+        if self.inbox_root:
+            files = inbox.read_folder(self.spark, self.inbox_root, subfolder)
+        else:
+            files = inbox.archived_files(self.raw("inbox_files"), subfolder)
+        return self._arrived(files, "modified")
+
+    def as_of(self, day: date) -> "Tables":
+        """These tables with only the scans and files that had arrived before a day began."""
+        earlier = copy(self)
+        earlier._cutoff = day
+        return earlier
+
+    def with_inbox_files(self, *subfolders: str) -> "Tables":
+        """These tables with an inbox of real files: the named folders, restored from the archive."""
+        if self.inbox_root:
+            return self
+        restored = copy(self)
+        restored.inbox_root = run_folder(self.spark, "inbox")
+        for subfolder in subfolders:
+            inbox.restore_files(self.inbox(subfolder), restored.inbox_root, subfolder)
+        return restored
+
+    def _arrived(self, rows: DataFrame, arrival: str) -> DataFrame:
+        return rows.where(F.col(arrival) < midnight(self._cutoff)) if self._cutoff else rows
 
     def _rows_with(self, name: str, column: str, codes: Sequence[str]) -> DataFrame:
         if not codes:
