@@ -67,8 +67,11 @@ def clamp(value: Expression, low: int, high: int) -> Column:
 
 
 def units_to_cover(gap: Column, unit: Column, exceed: bool = False) -> Column:
-    """The fewest whole units, of a positive size, that reach ``gap``, or with ``exceed`` pass it."""
-    whole = F.call_function("div", gap, unit)
-    if exceed:
-        return F.when(gap >= 0, whole + 1).otherwise(0)
-    return F.when(gap > 0, whole + (gap % unit > 0).cast("int")).otherwise(0)
+    """The fewest whole units of a positive size that reach ``gap``, or with ``exceed`` pass it.
+
+    Dividing decimals is slow. Doubles find the nearest whole number, and one exact comparison
+    settles whether that is enough or one more is needed.
+    """
+    nearest = F.rint(gap.cast("double") / unit.cast("double")).cast("bigint")
+    falls_short = nearest * unit <= gap if exceed else nearest * unit < gap
+    return F.when(gap >= 0, nearest + falls_short.cast("int")).otherwise(0)

@@ -19,14 +19,14 @@ def refresh_carpet_plan(
     with publishing(tables.spark, folder, parameters) as out:
         tables.require(*CarpetPlanner.INPUTS)
         planner = CarpetPlanner(tables, parameters)
-        _publish_extracts(planner, out)
+        planner.keep("production")
+        out.meanwhile(lambda: _publish_extracts(planner, out))
+        planner.keep("recipes", "schedule")
         out.csv("planned_orders", conform(planner.planned_orders, outputs.PLANNED_ORDERS))
-        out.csv("tufting_demand", conform(planner.tufting_demand, outputs.TUFTING_DEMAND))
-        by_week = materials.tufting_demand_sheet(planner.tufting_demand, parameters.today)
-        out.csv("tufting_demand_by_week", by_week)
+        out.meanwhile(lambda: _publish_yarn_demand(planner, out))
+        out.meanwhile(lambda: _publish_tufting_demand(planner, out))
         sheet = conform(reports.plan_sheet(planner.schedule, planner.run_sizes), outputs.PLAN_SHEET)
         out.csv("plan_sheet", sheet.orderBy("planning_group", "sort_no"))
-        _publish_yarn_demand(planner, out)
 
 
 def refresh_yarn_demand(
@@ -57,6 +57,7 @@ def _publish_extracts(planner: CarpetPlanner, out: Publication) -> None:
     out.table("rolls", planner.available_rolls)
     out.table("specs", planner.specs)
     out.table("production", planner.production)
+    planner.keep("outgoing_demand")
     out.table("demand", conform(planner.outgoing_demand, outputs.OUTGOING_DEMAND))
     out.table("weekly_flows", conform(demand.flow_sheet(planner.flows), outputs.FLOWS))
     _publish_forecast(planner, out)
@@ -73,6 +74,13 @@ def _publish_forecast(planner: CarpetPlanner, out: Publication) -> DataFrame:
     return weekly
 
 
+def _publish_tufting_demand(planner: CarpetPlanner, out: Publication) -> None:
+    needs = materialize(planner.tufting_demand)
+    out.csv("tufting_demand", conform(needs, outputs.TUFTING_DEMAND))
+    by_week = materials.tufting_demand_sheet(needs, planner.parameters.today)
+    out.csv("tufting_demand_by_week", by_week)
+
+
 def _publish_yarn_demand(planner: CarpetPlanner, out: Publication) -> None:
     out.table("recipes", planner.recipes)
     out.table("yarn_demand", planner.yarn_demand)

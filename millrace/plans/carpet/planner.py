@@ -131,6 +131,11 @@ class CarpetPlanner:
             self.planned_orders, self.production, self.position, self.recipes, self.parameters.today
         )
 
+    def keep(self, *stages: str) -> None:
+        """Materialize stages that a run is about to use for several outputs."""
+        for stage in stages:
+            setattr(self, stage, materialize(getattr(self, stage)))
+
     def yarn_demand_for(self, planned_orders: DataFrame) -> DataFrame:
         """Yarn per week for the open orders and any list of planned ones."""
         return materials.yarn_demand(

@@ -19,7 +19,7 @@ A set of weeks is a bit mask, in which bit n stands for week n.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.numbers import units_to_cover
+from millrace.functions.numbers import Number, units_to_cover
 from millrace.functions.series import horizon_weeks, scan
 from millrace.model import GROUP, HORIZON, SKU
 from millrace.operators.aggregates import per_key
@@ -27,7 +27,7 @@ from millrace.operators.columns import derive, project
 from millrace.operators.reshape import each_week, unpivot_weeks
 from millrace.plans.carpet.parameters import CoverPolicy
 from millrace.plans.carpet.position import netted_balances
-from millrace.plans.carpet.replenishment import can_be_made, gap_to, is_low, rolls_to_target
+from millrace.plans.carpet.replenishment import can_be_made, gap_to, is_low
 from millrace.workspace import materialize
 
 
@@ -45,7 +45,8 @@ def schedule_runs(recommendations: DataFrame, policy: CoverPolicy) -> DataFrame:
 
 def planned_orders(schedule: DataFrame) -> DataFrame:
     """One row per SKU and week in which :func:`schedule_runs` makes something."""
-    weeks = derive(each_week(schedule), made="rolls_by_week[week] - rolls_by_week[week - 1]")
+    weeks = each_week(schedule.where("rolls > 0 OR run_weeks <> 0"))
+    weeks = derive(weeks, made="rolls_by_week[week] - rolls_by_week[week - 1]")
     return project(
         weeks.where("made > 0"),
         *GROUP,
@@ -83,15 +84,18 @@ def _weekly_needs(recommendations: DataFrame, policy: CoverPolicy) -> DataFrame:
     One that cannot be made needs a roll that never comes, so it keeps its group running.
     """
 
-    def to_minimum(balance: Column) -> Column:
-        rolls = units_to_cover(gap_to(policy.minimum, balance), F.col("roll_size"))
-        return F.when(can_be_made(), rolls).otherwise(is_low(balance, policy).cast("bigint"))
+    def rolls_to(weeks: Number, exceed: bool = False) -> Column:
+        gaps = F.transform("balances", lambda balance: gap_to(weeks, balance))
+        rolls = F.transform(gaps, lambda gap: units_to_cover(gap, F.col("roll_size"), exceed))
+        return F.when(can_be_made(), rolls)
 
+    stays_low = F.transform("balances", lambda balance: is_low(balance, policy).cast("bigint"))
+    nothing = F.expr(f"array_repeat(0L, {HORIZON})")
     return derive(
         derive(recommendations, balances=netted_balances()),
         tufting_week="coalesce(tufting_week, 0)",
-        to_minimum=F.transform("balances", to_minimum),
-        to_target=F.transform("balances", lambda balance: rolls_to_target(balance, policy)),
+        to_minimum=rolls_to(policy.minimum).otherwise(stays_low),
+        to_target=rolls_to(policy.target, policy.exceed_target).otherwise(nothing),
     ).drop("balances")
 
 

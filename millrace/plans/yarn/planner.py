@@ -55,6 +55,16 @@ class YarnPlanner(YarnSupply):
         super().__init__(tables, parameters)
         self.demand = demand
 
+    @cached_property
+    def pending(self) -> DataFrame:
+        """Materialized here, because the ledger and the balance both read it."""
+        return materialize(super().pending)
+
+    @cached_property
+    def lots(self) -> DataFrame:
+        """Materialized here, because the balance reads it for stock and again for arrivals."""
+        return materialize(super().lots)
+
     @cached_property
     def blend_demand(self) -> DataFrame:
         """The demand that blends pass on to their components."""

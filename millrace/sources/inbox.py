@@ -9,8 +9,9 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from millrace.functions.text import file_extension
 from millrace.operators.columns import empty_table, project
@@ -19,9 +20,6 @@ from millrace.workspace import parallelism
 
 FILE_COLUMNS = "path string, modified timestamp_ntz, content binary"
 
-# By default a stream ignores a file that is a week older than the newest one it has seen.
-ANY_FILE_AGE = "36500d"
-
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 # Starts the stored name of a restored file whose own name Spark would skip or misread.
@@ -46,13 +44,25 @@ def read_folder(spark: SparkSession, root: str, subfolder: str) -> DataFrame:
     """
     if not filesystem.exists(spark, f"{root}/{subfolder}"):
         return empty_table(spark, FILE_COLUMNS)
-    return _load_files(spark, spark.read, root, subfolder)
+    return load_files(spark, spark.read, root, subfolder)
 
 
-def stream_folder(spark: SparkSession, root: str, subfolder: str, batch_files: int) -> DataFrame:
-    """Like :func:`read_folder`, but as a stream that takes each new file once."""
-    reader = spark.readStream.option("maxFilesPerTrigger", batch_files)
-    return _load_files(spark, reader.option("maxFileAge", ANY_FILE_AGE), root, subfolder)
+def load_files(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, root: str, subfolder: str
+) -> DataFrame:
+    """The files of an existing folder, through a batch or a stream reader."""
+    folder = filesystem.qualified(spark, f"{root}/{subfolder}")
+    reader = reader.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", True)
+    name = F.substr("path", F.lit(len(folder) + 2))
+    original = F.try_url_decode(F.substr(name, F.lit(len(_ESCAPED) + 1)))
+    name = F.coalesce(F.when(name.startswith(_ESCAPED), original), name)
+    # Spark allows for megabytes per file, and would give each task only a few dozen small ones.
+    return project(
+        reader.load(folder).coalesce(parallelism(spark)),
+        path=F.concat(F.lit(f"{subfolder}/"), name),
+        modified="CAST(modificationTime AS timestamp_ntz)",
+        content="content",
+    )
 
 
 def restore_files(files: DataFrame, root: str, subfolder: str) -> int:
@@ -83,17 +93,3 @@ def restore_files(files: DataFrame, root: str, subfolder: str) -> int:
 def spread(files: DataFrame) -> DataFrame:
     """Deal files out evenly. Decoding costs far more per byte than Spark's split sizes assume."""
     return files.repartition(parallelism(files.sparkSession), "path")
-
-
-def _load_files(spark: SparkSession, reader, root: str, subfolder: str) -> DataFrame:
-    folder = filesystem.qualified(spark, f"{root}/{subfolder}")
-    reader = reader.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", True)
-    name = F.substr("path", F.lit(len(folder) + 2))
-    original = F.try_url_decode(F.substr(name, F.lit(len(_ESCAPED) + 1)))
-    name = F.coalesce(F.when(name.startswith(_ESCAPED), original), name)
-    return project(
-        reader.load(folder),
-        path=F.concat(F.lit(f"{subfolder}/"), name),
-        modified="CAST(modificationTime AS timestamp_ntz)",
-        content="content",
-    )

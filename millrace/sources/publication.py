@@ -66,6 +66,10 @@ class Publication:
         log.info("%s: %s", self._folder, figures)
         self.notes.update(figures)
 
+    def meanwhile(self, work: Callable[[], None]) -> None:
+        """Do part of the run in the background. It may publish outputs of its own."""
+        self._writes.append(self._pool.submit(inheritable_thread_target(self._spark)(work)))
+
     def wait(self) -> None:
         """Wait for all writes; raises what the first failed one raised."""
         for write in self._writes:
@@ -77,7 +81,7 @@ class Publication:
 
     def _start(self, name: str, df: DataFrame, file_format: str, write: Callable[[], None]) -> None:
         self.outputs[name] = {"format": file_format, "schema": df.schema.jsonValue()}
-        self._writes.append(self._pool.submit(inheritable_thread_target(self._spark)(write)))
+        self.meanwhile(write)
 
 
 @contextmanager

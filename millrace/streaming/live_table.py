@@ -1,26 +1,43 @@
 """The table into which a stream upserts."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators.columns import conform, empty_table, schema_of, stack
+from millrace.operators.aggregates import summarize, totals
+from millrace.operators.columns import conform, derive, empty_table, stack
 from millrace.operators.ranking import first_per_key, rows_at_max
 from millrace.sources import filesystem
 from millrace.workspace import materialize
 
+# Reduces the rows of several batches, told apart by ``batch``, to the current rows of each key.
+Merge = Callable[[DataFrame, Sequence[str]], DataFrame]
+
+
+def replace_row(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A key has one row, and a batch brings its new values."""
+    return first_per_key(rows, keys, [F.desc("batch")])
+
+
+def replace_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A key has many rows, and a batch brings all of them anew."""
+    return rows_at_max(rows, keys, "batch")
+
+
+def add_to_row(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A key has one row of totals, and a batch brings what to add to them."""
+    return summarize(rows, keys, **totals(*rows.drop("batch", *keys).columns))
+
 
 class LiveTable:
-    """Parquet in which the rows of a key's latest batch replace its earlier ones.
+    """A keyed Parquet table that takes one upsert per batch, exactly once.
 
     A batch changes keys all over the table, so rewriting partitions would rewrite nearly all of it
-    every time. Instead each batch stores just its changes, and reading picks the latest. Every
+    every time. Instead each batch stores just its changes, and reading merges them. Every
     ``compact_every`` batches the whole table is stored, after which older batches are no longer
-    read and may be expired. A batch counts only once its marker exists, so one that is replayed
-    after a stop is applied exactly once.
-
-    With ``unique=False`` a key has several rows, which are replaced together.
+    read and may be expired. A batch counts only once its marker exists, and one that is replayed
+    after a stop is recognized by that marker.
     """
 
     def __init__(
@@ -29,34 +46,37 @@ class LiveTable:
         folder: str,
         columns: str,
         keys: Sequence[str],
-        unique: bool = True,
+        merge: Merge = replace_row,
         compact_every: int = 32,
     ):
         self._spark, self._folder, self._columns, self._keys = spark, folder, columns, list(keys)
-        self._unique, self._compact_every = unique, compact_every
+        self._merge, self._compact_every = merge, compact_every
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._latest(self._stored()).select(schema_of(self._columns).names)
+        return conform(self._merge(self._stored(), self._keys), self._columns)
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a batch has been applied."""
         return any(int(name.partition("-")[0]) == batch_id for name in self._batches())
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Apply a batch, given the new rows of each key that it changed."""
+        """Apply a batch: merge its rows into those of the same key, and insert the others."""
         if self.has_batch(batch_id):
             # The stream's own state still has to see the replayed batch.
             changes.write.format("noop").mode("append").save()
             return
-        rows = conform(changes, self._columns).withColumn("batch", F.lit(batch_id).cast("bigint"))
-        kind = "changes"
+        rows, kind = self._of_batch(changes, batch_id), "changes"
         if len(self._current_batches()) >= self._compact_every:
-            rows, kind = self._latest(stack(materialize(rows), self._stored())), "whole"
+            whole = self._merge(stack(materialize(rows), self._stored()), self._keys)
+            rows, kind = self._of_batch(whole, batch_id), "whole"
         name = f"{batch_id:012d}-{kind}"
         rows.write.mode("overwrite").parquet(f"{self._folder}/batches/{name}")
         filesystem.write_text(self._spark, f"{self._folder}/applied/{name}")
 
+    def _of_batch(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        return derive(conform(rows, self._columns), batch=f"{batch_id}L")
+
     def _batches(self) -> list[str]:
         return filesystem.list_names(self._spark, f"{self._folder}/applied")
 
@@ -72,8 +92,3 @@ class LiveTable:
         if not paths:
             return empty_table(self._spark, schema)
         return self._spark.read.schema(schema).parquet(*paths)
-
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        if self._unique:
-            return first_per_key(rows, self._keys, [F.desc("batch")])
-        return rows_at_max(rows, self._keys, "batch")

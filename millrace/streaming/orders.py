@@ -3,32 +3,43 @@
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from millrace.functions.dates import week_start
 from millrace.functions.numbers import TOTAL
-from millrace.operators.aggregates import summarize
+from millrace.operators.aggregates import summarize, totals
 from millrace.operators.columns import derive
 from millrace.plans.sales.orders import external_orders
-from millrace.streaming.live_table import LiveTable
+from millrace.streaming.live_table import LiveTable, add_to_row
 from millrace.streaming.runner import start
 
+WINDOW = ["style", "window_start", "window_end"]
+
 
 def trailing_orders_table(spark: SparkSession, folder: str) -> LiveTable:
     """Lines and square yards per style and window, from a Sunday to the closing Saturday."""
     columns = f"style string, window_start date, window_end date, lines bigint, net_sy {TOTAL}"
-    return LiveTable(spark, f"{folder}/table", columns, ["style", "window_start"])
+    return LiveTable(spark, f"{folder}/table", columns, WINDOW, add_to_row)
 
 
 def track_trailing_orders(
     order_lines: DataFrame, folder: str, weeks: int = 26, **trigger: Any
 ) -> StreamingQuery:
-    """Keep :func:`trailing_orders_table` current, with a window starting every Sunday."""
-    entered = F.col("entered").cast("timestamp_ntz")
-    # Spark aligns windows to 1 January 1970, three days before a Sunday.
-    window = F.window(entered, f"{weeks} weeks", slideDuration="1 week", startTime="3 days")
-    lines = external_orders(order_lines).select("style", "net_sy", window)
-    sums = summarize(lines, ["style", "window"], lines="count(*)", net_sy="sum(net_sy)")
-    dated = derive(sums, window_start="window.start::date", window_end="window.end::date - 1")
+    """Keep :func:`trailing_orders_table` current, with a window starting every Sunday.
+
+    Spark's sliding window would copy every line into each of its windows. Summing a batch by week
+    first leaves only one row per style and week to copy.
+    """
     table = trailing_orders_table(order_lines.sparkSession, folder)
-    return start(dated, folder, table.upsert, **trigger)
+
+    def on_batch(lines: DataFrame, batch_id: int) -> None:
+        weekly = summarize(lines, ["style", "sunday"], lines="count(*)", net_sy="sum(net_sy)")
+        windows = derive(
+            derive(weekly, weeks_in=f"explode(sequence(0, {weeks - 1}))"),
+            window_start="sunday - 7 * weeks_in",
+            window_end=f"window_start + {7 * weeks - 1}",
+        )
+        table.upsert(summarize(windows, WINDOW, **totals("lines", "net_sy")), batch_id)
+
+    dated = derive(external_orders(order_lines), sunday=week_start("entered"))
+    return start(dated.select("style", "sunday", "net_sy"), folder, on_batch, **trigger)

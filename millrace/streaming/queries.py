@@ -1,13 +1,10 @@
 """Each live table after its stream has been fed a whole stored table, in several batches."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.sources import inbox
 from millrace.sources.tables import Tables
 from millrace.streaming import orders, scans, waste
-from millrace.streaming.runner import replay_table
+from millrace.streaming.runner import replay_inbox, replay_table
 from millrace.workspace import run_folder
 
 
@@ -46,7 +43,6 @@ def stream_trailing_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_weekly_waste(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly waste per machine type and reason."""
     tables, folder = Tables(spark, data_dir), run_folder(spark, "weekly-waste")
-    count = inbox.restore_files(tables.inbox("waste"), f"{folder}/inbox", "waste")
-    pages = inbox.stream_folder(spark, f"{folder}/inbox", "waste", max(math.ceil(count / 3), 1))
+    pages = replay_inbox(tables, "waste", f"{folder}/inbox")
     waste.track_weekly_waste(pages, tables.machines, folder).awaitTermination()
     return waste.weekly_waste_table(spark, folder).read()

@@ -1,43 +1,50 @@
-"""Opening the source tables as streams, and starting a stream."""
+"""Opening the sources as streams, and starting a stream."""
 
 import math
 from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from millrace.sources.inbox import ANY_FILE_AGE
+from millrace.sources import inbox
 from millrace.sources.schemas import SCHEMAS
 from millrace.sources.tables import Tables, clean_table
+from millrace.workspace import parallelism
 
-# The ids of all events seen so far do not fit on the heap, so state lives in RocksDB. A setting
-# that the caller has made is left alone.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def stream_table(spark: SparkSession, name: str, landing: str, batch_files: int) -> DataFrame:
     """The cleaned rows of a source table, as Parquet files of it arrive in a ``landing`` folder."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", batch_files)
-    return clean_table(reader.option("maxFileAge", ANY_FILE_AGE).parquet(landing), name)
+    return clean_table(_file_reader(spark, batch_files).schema(SCHEMAS[name]).parquet(landing), name)
+
+
+def stream_inbox(spark: SparkSession, root: str, subfolder: str, batch_files: int) -> DataFrame:
+    """The files of one folder of the inbox as they arrive, each once."""
+    return inbox.load_files(spark, _file_reader(spark, batch_files), root, subfolder)
 
 
 def replay_table(tables: Tables, name: str, landing: str, batches: int = 3) -> DataFrame:
     """A stored table as a stream of several batches, to backfill a live table.
 
-    A table with enough files is streamed where it lies. Any other is first split into ``landing``.
+    A table with enough files is streamed where it lies. Any other is first split into ``landing``,
+    finely enough for every batch to be read in parallel.
     """
-    stored = tables.raw(name)
+    stored, spark = tables.raw(name), tables.spark
     files = len(stored.inputFiles())
     if files >= batches:
-        return stream_table(tables.spark, name, tables.path(name), math.ceil(files / batches))
-    stored.repartition(batches).write.mode("ignore").parquet(landing)
-    return stream_table(tables.spark, name, landing, batch_files=1)
+        return stream_table(spark, name, tables.path(name), math.ceil(files / batches))
+    rows_per_file = math.ceil(stored.count() / (batches * parallelism(spark)))
+    stored.write.option("maxRecordsPerFile", rows_per_file).parquet(landing)
+    files = len(spark.read.schema(stored.schema).parquet(landing).inputFiles())
+    return stream_table(spark, name, landing, math.ceil(files / batches))
+
+
+def replay_inbox(tables: Tables, subfolder: str, root: str, batches: int = 3) -> DataFrame:
+    """The archived files of a folder, restored under ``root``, as a stream of several batches."""
+    files = inbox.restore_files(tables.inbox(subfolder), root, subfolder)
+    return stream_inbox(tables.spark, root, subfolder, max(math.ceil(files / batches), 1))
 
 
 def start(
@@ -48,15 +55,25 @@ def start(
     Without a ``trigger``, such as ``processingTime="1 minute"``, the stream takes what has arrived
     and stops.
     """
-    settings = stream.sparkSession.conf
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
     writer = writer.option("checkpointLocation", f"{folder}/checkpoint")
-    unset = [key for key in STATE_SETTINGS if settings.get(key, None) is None]
-    for key in unset:
-        settings.set(key, STATE_SETTINGS[key])
-    try:
-        return writer.trigger(**(trigger or {"availableNow": True})).start()
-    finally:
-        # The stream has its own copy of the settings by now.
-        for key in unset:
-            settings.unset(key)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def _file_reader(spark: SparkSession, batch_files: int) -> DataStreamReader:
+    """A reader in a session of the stream's own, so that the caller's settings stay as they are."""
+    defaults = {
+        # The ids of all events seen so far do not fit on the heap.
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+        # Spark would otherwise start a task for every single file of a batch, just to list it.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark)),
+    }
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for key, value in (defaults | spark.conf.getAll).items():
+        if inherited.get(key) != value:
+            session.conf.set(key, value)
+    # By default a stream ignores a file that is a week older than the newest one it has seen.
+    return session.readStream.options(maxFilesPerTrigger=batch_files, maxFileAge="36500d")

@@ -14,7 +14,7 @@ from millrace.operators.joins import within
 from millrace.operators.timeline import Runs, Timeline
 from millrace.plans.shopfloor.events import cutting_events, timed_events
 from millrace.plans.shopfloor.productivity import SHIFT
-from millrace.streaming.live_table import LiveTable
+from millrace.streaming.live_table import LiveTable, replace_rows
 from millrace.streaming.runner import start
 from millrace.workspace import materialize_and_measure
 
@@ -69,7 +69,7 @@ def cut_runs_table(spark: SparkSession, folder: str) -> LiveTable:
     """The stretches of cuts from one parent roll, per machine and calendar day."""
     columns = """first_event_id bigint, machine string, parent_roll string, started timestamp_ntz,
                  ended timestamp_ntz, cuts bigint, cut_ft double, event_day int"""
-    return LiveTable(spark, f"{folder}/table", columns, MACHINE_DAY, unique=False)
+    return LiveTable(spark, f"{folder}/table", columns, MACHINE_DAY, replace_rows)
 
 
 def track_cut_runs(log: DataFrame, folder: str, **trigger: Any) -> StreamingQuery:
@@ -94,7 +94,8 @@ def track_cut_runs(log: DataFrame, folder: str, **trigger: Any) -> StreamingQuer
         nearby = stored.where(F.col("week").isin(weeks) & F.col("event_day").isin(touched["days"]))
         table.upsert(_runs(within(nearby, arrived, MACHINE_DAY).distinct()), batch_id)
 
-    return start(log.where("code = 'CUT'"), folder, on_batch, **trigger)
+    scanned = ["event_id", *MACHINE_DAY, "hhmmss", "parent_roll", "feet", "inches"]
+    return start(log.where("code = 'CUT'").select(scanned), folder, on_batch, **trigger)
 
 
 def _runs(cuts: DataFrame) -> DataFrame:

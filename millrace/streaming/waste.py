@@ -7,10 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.dates import week_start
 from millrace.functions.numbers import TOTAL
-from millrace.operators.aggregates import summarize, totals
-from millrace.operators.columns import derive, stack
+from millrace.operators.aggregates import summarize, total
+from millrace.operators.columns import derive
 from millrace.plans.waste import feed
-from millrace.streaming.live_table import LiveTable
+from millrace.streaming.live_table import LiveTable, add_to_row
 from millrace.streaming.runner import start
 from millrace.workspace import materialize
 
@@ -21,7 +21,7 @@ def weekly_waste_table(spark: SparkSession, folder: str) -> LiveTable:
     """Entries and pounds per week, machine type and reason."""
     columns = f"""week_start date, machine_type string, reason_category string, entries bigint,
                   lbs {TOTAL}"""
-    return LiveTable(spark, f"{folder}/table", columns, WEEK)
+    return LiveTable(spark, f"{folder}/table", columns, WEEK, add_to_row)
 
 
 def set_aside_table(spark: SparkSession, folder: str) -> LiveTable:
@@ -33,20 +33,15 @@ def set_aside_table(spark: SparkSession, folder: str) -> LiveTable:
 def track_weekly_waste(
     files: DataFrame, machines: DataFrame, folder: str, **trigger: Any
 ) -> StreamingQuery:
-    """Keep both tables current.
-
-    The totals are their own state: a batch adds its entries to the stored rows of the weeks that it
-    touches. That lets one reading of each page feed both tables.
-    """
+    """Keep both tables current, reading each page once. A late entry counts in its own week."""
     table = weekly_waste_table(files.sparkSession, folder)
     set_aside = set_aside_table(files.sparkSession, folder)
 
-    def on_batch(pages: DataFrame, batch_id: int) -> None:
-        parsed = materialize(feed.parse_pages(pages))
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        parsed = materialize(batch)
         set_aside.upsert(feed.set_aside(parsed), batch_id)
         entries = feed.waste_entries(parsed, machines)
-        new = derive(entries, week_start=week_start("entered_at::date"), entries="1L", is_new="true")
-        sums = summarize(stack(new, table.read()), WEEK, **totals("entries", "lbs"), changed="any(is_new)")
-        table.upsert(sums.where("changed"), batch_id)
+        dated = derive(entries, week_start=week_start("entered_at::date"))
+        table.upsert(summarize(dated, WEEK, entries="count(*)", lbs=total("lbs")), batch_id)
 
-    return start(files, folder, on_batch, **trigger)
+    return start(feed.parse_pages(files), folder, on_batch, **trigger)
