@@ -66,6 +66,11 @@ def clamp(value: Expression, low: int, high: int) -> Column:
     return F.least(F.greatest(as_column(value), F.lit(low)), F.lit(high))
 
 
+def whole_units(count: Expression, unit: Expression) -> Column:
+    """A count times a quantity, in a type narrow enough to meet ``EXACT`` without rounding it."""
+    return (as_column(count) * as_column(unit)).cast("decimal(26,4)")
+
+
 def units_to_cover(gap: Column, unit: Column, exceed: bool = False) -> Column:
     """The fewest whole units of a positive size that reach ``gap``, or with ``exceed`` pass it.
 
@@ -73,5 +78,6 @@ def units_to_cover(gap: Column, unit: Column, exceed: bool = False) -> Column:
     settles whether that is enough or one more is needed.
     """
     nearest = F.rint(gap.cast("double") / unit.cast("double")).cast("bigint")
-    falls_short = nearest * unit <= gap if exceed else nearest * unit < gap
+    reached = whole_units(nearest, unit)
+    falls_short = reached <= gap if exceed else reached < gap
     return F.when(gap >= 0, nearest + falls_short.cast("int")).otherwise(0)

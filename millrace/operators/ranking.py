@@ -25,6 +25,11 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Order) -> DataFrame
     return df.withColumn("_rank", F.row_number().over(window)).where("_rank = 1").drop("_rank")
 
 
+def lookup_first(df: DataFrame, lookup: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Add the columns of the first matching row of a lookup table, or nulls if none matches."""
+    return df.join(first_per_key(lookup, keys, [order]).drop(order), list(keys), "left")
+
+
 def rows_at_max(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """All rows that hold their key's highest value."""
     marked = attach_group_values(df, keys, _highest=F.max(value))

@@ -18,11 +18,11 @@ from millrace.plans.carpet import (
 )
 from millrace.plans.carpet.parameters import CarpetParameters
 from millrace.sources.tables import Tables
-from millrace.workspace import materialize
+from millrace.workspace import Stages, materialize
 
 
-class CarpetPlanner:
-    """Every stage of one planner run. A stage is built when it is first asked for, and only once."""
+class CarpetPlanner(Stages):
+    """Every stage of one planner run."""
 
     INPUTS = ("products", "machines", "forecasts", "stock_units", "order_lines", "mill_orders")
 
@@ -131,11 +131,6 @@ class CarpetPlanner:
             self.planned_orders, self.production, self.position, self.recipes, self.parameters.today
         )
 
-    def keep(self, *stages: str) -> None:
-        """Materialize stages that a run is about to use for several outputs."""
-        for stage in stages:
-            setattr(self, stage, materialize(getattr(self, stage)))
-
     def yarn_demand_for(self, planned_orders: DataFrame) -> DataFrame:
         """Yarn per week for the open orders and any list of planned ones."""
         return materials.yarn_demand(

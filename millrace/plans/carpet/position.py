@@ -102,7 +102,7 @@ def inventory_projection(position: DataFrame, flows: DataFrame) -> DataFrame:
     )
     projected = derive(
         weeks,
-        netted_close=running_balance(SKU, "position_lf", "-forecast_lf"),
+        netted_close=F.col("position_lf") - running_balance(SKU, "0", "forecast_lf").cast(EXACT),
         phased_close=running_balance(SKU, "stock", "change"),
     )
     return derive(projected, phased_open="phased_close - change")

@@ -13,6 +13,7 @@ from millrace.functions.numbers import (
     exact_product,
     ratio,
     units_to_cover,
+    whole_units,
 )
 from millrace.functions.units import OUNCES_PER_POUND, carpet_pounds, total_carpet_pounds
 from millrace.model import GROUP, HORIZON
@@ -71,18 +72,17 @@ def recommend_rolls(position: DataFrame, policy: CoverPolicy) -> DataFrame:
     is due in ``tufting_week``, when the first of the SKUs that it makes runs out.
     """
     needs = derive(position, wanted=rolls_to_target("position_lf", policy))
-    runs_out = clamp("position_lf DIV avg_lf", 1, HORIZON).cast("int")
     groups = attach_group_values(
         needs,
         GROUP,
         triggered=F.bool_or(_triggers_group(policy)),
-        tufting_week=F.min(F.when(F.col("wanted") > 0, runs_out)),
+        tufting_week=F.min(F.when(F.col("wanted") > 0, run_out_week())),
     )
     recommended = derive(
         groups,
         tufting_week="IF(triggered, tufting_week, NULL)",
         rolls="IF(triggered, wanted, 0)",
-        recommended_lf="CAST(rolls * roll_size AS decimal(26,4))",
+        recommended_lf=whole_units("rolls", "roll_size"),
     )
     return derive(
         recommended.drop("wanted"),
@@ -126,6 +126,11 @@ def can_be_made() -> Column:
     return F.expr("avg_lf > 0 AND roll_size > 0")
 
 
+def run_out_week() -> Column:
+    """A forecast SKU's cover in whole weeks, held within the horizon."""
+    return clamp("position_lf DIV avg_lf", 1, HORIZON).cast("int")
+
+
 def gap_to(weeks: Number, balance: Expression) -> Column:
     """The feet by which a SKU's balance falls short of so many weeks of its average forecast."""
     return F.col("avg_lf") * exact(weeks) - as_column(balance)

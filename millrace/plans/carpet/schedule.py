@@ -19,7 +19,7 @@ A set of weeks is a bit mask, in which bit n stands for week n.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.numbers import Number, units_to_cover
+from millrace.functions.numbers import Number, units_to_cover, whole_units
 from millrace.functions.series import horizon_weeks, scan
 from millrace.model import GROUP, HORIZON, SKU
 from millrace.operators.aggregates import per_key
@@ -27,7 +27,7 @@ from millrace.operators.columns import derive, project
 from millrace.operators.reshape import each_week, unpivot_weeks
 from millrace.plans.carpet.parameters import CoverPolicy
 from millrace.plans.carpet.position import netted_balances
-from millrace.plans.carpet.replenishment import can_be_made, gap_to, is_low
+from millrace.plans.carpet.replenishment import can_be_made, gap_to, is_low, run_out_week
 from millrace.workspace import materialize
 
 
@@ -63,7 +63,7 @@ def tufting_orders(recommendations: DataFrame) -> DataFrame:
         recommendations.where("rolls > 0"),
         *GROUP,
         *SKU,
-        week=f"CAST(least(greatest(position_lf DIV avg_lf, 1), {HORIZON}) AS int)",
+        week=run_out_week(),
         order_type="'Tufting'",
         order_lf="recommended_lf",
     )
@@ -71,10 +71,10 @@ def tufting_orders(recommendations: DataFrame) -> DataFrame:
 
 def planned_balances() -> Column:
     """The closing balance of each week of a schedule, with its orders received."""
+    received = F.col("rolls_by_week")
     return F.transform(
         netted_balances(),
-        lambda balance, index: balance
-        + (F.col("rolls_by_week")[index + 1] * F.col("roll_size")).cast("decimal(26,4)"),
+        lambda balance, index: balance + whole_units(received[index + 1], "roll_size"),
     )
 
 

@@ -1,5 +1,6 @@
 """The state's yearly pay data report, from pay lines to people to groups."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
@@ -12,7 +13,8 @@ from millrace.functions.numbers import QUANTITY, TOTAL, exact, ratio
 from millrace.operators.aggregates import distinct_count, summarize, totals
 from millrace.operators.columns import conform, derive, project
 from millrace.operators.joins import Band, band_of, flag_matches, join_null_safe, within
-from millrace.operators.ranking import exact_median, first_per_key
+from millrace.operators.ranking import exact_median, first_per_key, lookup_first
+from millrace.workspace import materialize
 
 MAX_WEEKS = 53
 
@@ -117,22 +119,28 @@ def group_report(employees: DataFrame, parameters: PayDataParameters) -> DataFra
 
     ``employees`` is read three times, so it should be materialized.
     """
-    groups = summarize(
-        employees,
-        REPORT_GROUP,
-        employees="count(*)",
-        mean_rate=ratio("sum(wages)", "sum(hours)"),
-        **totals("weeks", "hours"),
-    )
-    rates = derive(employees, rate=ratio("wages", "hours"))
-    medians = exact_median(rates, REPORT_GROUP, "rate", "median_rate")
-    headcounts = summarize(employees, ["establishment"], establishment_total="count(*)")
-    # The parameters list the establishments, so their totals are few enough to broadcast.
-    groups = join_null_safe(groups, medians, REPORT_GROUP, "left")
-    groups = groups.join(F.broadcast(headcounts), "establishment")
-    is_remote, count = F.col("establishment") == parameters.remote_establishment, F.col("employees")
-    split = {"remote": F.when(is_remote, count).otherwise(0), "not_remote": F.when(~is_remote, count)}
-    return conform(derive(groups, **split), REPORT)
+    return conform(_group_figures(employees, REPORT_GROUP, parameters), REPORT)
+
+
+def state_filing(
+    employees: DataFrame,
+    job_codes: DataFrame,
+    demographic_codes: DataFrame,
+    establishments: DataFrame,
+    parameters: PayDataParameters,
+) -> DataFrame:
+    """:func:`group_report` in the state's own codes, with each establishment's details.
+
+    ``job_codes`` maps ``job_code`` to ``job_category``; ``demographic_codes`` maps ``sex`` and
+    ``ethnicity_code`` to ``demographic``; ``establishments`` adds any columns, such as an address,
+    to ``establishment``. In each the lowest ``ordinal`` of a key counts. People are regrouped,
+    since several of our codes may share one of the state's.
+    """
+    coded = lookup_first(employees, job_codes, ["job_code"], "ordinal")
+    coded = lookup_first(coded, demographic_codes, ["sex", "ethnicity_code"], "ordinal")
+    group = ["establishment", "job_category", "demographic", "pay_band", "status"]
+    figures = _group_figures(materialize(coded), group, parameters)
+    return lookup_first(figures, establishments, ["establishment"], "ordinal")
 
 
 def rate_quantiles(pay_lines: DataFrame, accuracy: int = 1000) -> DataFrame:
@@ -145,3 +153,25 @@ def rate_quantiles(pay_lines: DataFrame, accuracy: int = 1000) -> DataFrame:
     quantiles = F.percentile_approx(ratio("gross", "hours_worked"), [0.1, 0.5, 0.9], accuracy)
     groups = summarize(regular, ["job_code", "sex"], lines="count(*)", rates=quantiles)
     return project(groups, "job_code", "sex", "lines", p10="rates[0]", p50="rates[1]", p90="rates[2]")
+
+
+def _group_figures(
+    employees: DataFrame, group: Sequence[str], parameters: PayDataParameters
+) -> DataFrame:
+    sums = summarize(
+        employees,
+        group,
+        employees="count(*)",
+        **totals("weeks", "hours"),
+        mean_rate=ratio("sum(wages)", "sum(hours)"),
+    )
+    rates = derive(employees, rate=ratio("wages", "hours"))
+    groups = join_null_safe(sums, exact_median(rates, group, "rate", "median_rate"), group, "left")
+    # The parameters list the establishments, so their totals are few enough to broadcast.
+    headcounts = summarize(employees, ["establishment"], establishment_total="count(*)")
+    is_remote = F.col("establishment") == parameters.remote_establishment
+    return derive(
+        groups.join(F.broadcast(headcounts), "establishment"),
+        remote=F.when(is_remote, F.col("employees")).otherwise(0),
+        not_remote=F.when(~is_remote, F.col("employees")),
+    )

@@ -1,9 +1,9 @@
 """A demand forecast per style, learned from the order history and tested on later weeks.
 
-The model is damped exponential smoothing: a style's forecast is the mean of its past weeks, each
-weighted by ``decay`` per week of age, times ``scale``. Orders come in rare large lumps, for which
-a forecast somewhat below the mean is usually closer. Both values are shared by all styles, and
-chosen by how well they would have predicted the last weeks of the training period.
+The model is exponential smoothing with a credibility weight. A style's level is the mean of its past
+weeks, each weighted by ``decay`` per week of age. A few orders say little, so a style that was
+ordered in n weeks is forecast at n / (n + ``doubt``) of its level. Both values are shared by all
+styles, and chosen by how well they would have predicted the last weeks of the training period.
 """
 
 from dataclasses import dataclass
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from millrace.functions.dates import week_offset
 from millrace.functions.numbers import TOTAL
-from millrace.model import HORIZON
 from millrace.operators.aggregates import summarize, total
 from millrace.operators.columns import conform, derive, project
 from millrace.operators.reshape import each_week
@@ -25,12 +24,14 @@ FORECAST = f"style string, week int, actual_sy {TOTAL}, baseline_sy double, fore
 
 BASELINE_WEEKS = 26
 
+_FORECAST = "level * order_weeks / (order_weeks + doubt)"
+
 
 class Smoothing(NamedTuple):
     """A fitted model."""
 
     decay: float
-    scale: float
+    doubt: float
 
 
 @dataclass(frozen=True)
@@ -40,13 +41,13 @@ class ForecastParameters:
     start: date = date(2025, 8, 31)
     validation_weeks: int = 13
     decays: tuple[float, ...] = (0.99, 0.97, 0.93, 0.85)
-    scales: tuple[float, ...] = (1.0, 0.9, 0.8, 0.7, 0.6, 1.1, 1.2)
+    doubts: tuple[float, ...] = (0.5, 1.0, 2.0, 3.0, 5.0)
 
     def __post_init__(self) -> None:
         if not (self.decays and all(0 < decay < 1 for decay in self.decays)):
             raise ValueError("decays must lie between 0 and 1")
-        if not (self.scales and all(scale > 0 for scale in self.scales)):
-            raise ValueError("scales must be positive")
+        if not (self.doubts and all(doubt > 0 for doubt in self.doubts)):
+            raise ValueError("doubts must be positive")
         if self.validation_weeks < 1:
             raise ValueError("validation_weeks must be at least 1")
 
@@ -58,7 +59,7 @@ def weekly_demand(order_lines: DataFrame, start: date) -> DataFrame:
 
 
 def fit_smoothing(demand: DataFrame, parameters: ForecastParameters) -> Smoothing:
-    """Try every decay and scale in one pass, and keep the pair with the least validation error.
+    """Try every decay and doubt in one pass, and keep the pair with the least validation error.
 
     Without enough history to validate on, the first of each is used.
     """
@@ -68,31 +69,31 @@ def fit_smoothing(demand: DataFrame, parameters: ForecastParameters) -> Smoothin
     styles = summarize(
         trials,
         ["style", "decay"],
-        level=_smoothed(last_week=-weeks),
+        **_history(last_week=-weeks),
         first_week="min(week)",
         mean=f"{total('sy', held_out)}::double / {weeks}",
         mean_square=f"{total('pow(sy, 2)', held_out)} / {weeks}",
     ).where(f"first_week <= {-weeks}")
-    scored = derive(styles, scale=F.explode(F.lit([float(scale) for scale in parameters.scales])))
-    error = "sqrt(greatest(mean_square - 2 * mean * scale * level + pow(scale * level, 2), 0))"
-    errors = summarize(scored, ["decay", "scale"], error=f"sum({error}::decimal(28,6))")
-    best = errors.orderBy("error", F.desc("decay"), F.abs(F.col("scale") - 1), "scale").first()
+    scored = derive(styles, doubt=F.explode(F.lit([float(doubt) for doubt in parameters.doubts])))
+    error = f"sqrt(greatest(mean_square - 2 * mean * {_FORECAST} + pow({_FORECAST}, 2), 0))"
+    errors = summarize(scored, ["decay", "doubt"], error=f"sum({error}::decimal(28,6))")
+    best = errors.orderBy("error", F.desc("decay"), "doubt").first()
     if best is None:
-        return Smoothing(parameters.decays[0], parameters.scales[0])
-    return Smoothing(best["decay"], best["scale"])
+        return Smoothing(parameters.decays[0], parameters.doubts[0])
+    return Smoothing(best["decay"], best["doubt"])
 
 
 def forecast_demand(demand: DataFrame, model: Smoothing) -> DataFrame:
     """The model's forecast, the plain 26-week average and the actual demand, by style and week."""
-    history = derive(demand.where("week < 1"), decay=F.lit(model.decay))
+    history = derive(demand.where("week < 1"), decay=F.lit(model.decay), doubt=F.lit(model.doubt))
     styles = summarize(
         history,
-        ["style", "decay"],
+        ["style", "decay", "doubt"],
         baseline_sy=f"{total('sy', f'week > {-BASELINE_WEEKS}')}::double / {BASELINE_WEEKS}",
-        forecast_sy=F.expr(_smoothed(last_week=0)) * model.scale,
+        **_history(last_week=0),
     )
     weeks = each_week(styles).join(demand, ["style", "week"], "left")
-    return conform(derive(weeks, actual_sy="coalesce(sy, 0)"), FORECAST)
+    return conform(derive(weeks, actual_sy="coalesce(sy, 0)", forecast_sy=_FORECAST), FORECAST)
 
 
 def forecast_errors(forecast: DataFrame) -> DataFrame:
@@ -106,12 +107,16 @@ def forecast_errors(forecast: DataFrame) -> DataFrame:
     return project(styles, **{name: F.avg(name) for name in errors})
 
 
-def _smoothed(last_week: int) -> str:
-    """SQL for a style's weighted mean up to a week. Weeks without orders have no row but count.
+def _history(last_week: int) -> dict[str, str]:
+    """A style's ``level`` and ``order_weeks`` up to a week. Empty weeks have no row but count.
 
     A new style is averaged over at least the baseline's span, so one first order is not taken for
     a weekly rate. The weighted values are added as decimals, whose sum has no order.
     """
     weighted = f"(sy * pow(decay, {last_week} - week))::decimal(28,8)"
     span = f"greatest({last_week} - min(week) + 1, {BASELINE_WEEKS})"
-    return f"{total(weighted, f'week <= {last_week}')} * (1 - decay) / (1 - pow(decay, {span}))"
+    past = f"week <= {last_week}"
+    return {
+        "level": f"{total(weighted, past)} * (1 - decay) / (1 - pow(decay, {span}))",
+        "order_weeks": f"count_if({past} AND sy > 0)",
+    }

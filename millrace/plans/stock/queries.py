@@ -29,6 +29,13 @@ def greige_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     return greige.stock_by_grade(rolls, tufting_orders, watched, GreigeParameters())
 
 
+def greige_annex_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable undyed stock in the two annex warehouses."""
+    tables = Tables(spark, data_dir)
+    watched = greige.watch_list(tables.products)
+    return greige.annex_stock(tables.stock_units("GRG"), watched, GreigeParameters())
+
+
 def greige_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly use of each watched style, from 13 weeks of sales."""
     tables = Tables(spark, data_dir)

@@ -11,6 +11,9 @@ from millrace.functions.text import clean_text
 from millrace.operators.columns import derive, project
 from millrace.sources.inbox import with_extension
 
+# A page. Entries are read as variants, so that a mistyped one does not spoil its neighbors.
+PAGE = "value array<variant>"
+
 # The list's own field names.
 TIME_FIELD = "field_9"
 TEXT_FIELDS = {
@@ -27,6 +30,7 @@ NUMBER_FIELDS = {"lbs": "field_2", "packages": "field_5"}
 UNDEFINED = "Undefined"
 
 _TIME_PATTERN = r"^(?!0000)([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-5][0-9])Z\z"
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -47,15 +51,14 @@ def parse_pages(files: DataFrame) -> DataFrame:
 
     ``problem`` is filled on the single row of a broken page, and for an entry without a real time.
     """
-    page = F.from_json(
-        F.col("content").cast("string"),
-        "value array<variant>, unparsed string",
-        {**_STRICT_JSON, "columnNameOfCorruptRecord": "unparsed"},
-    )
-    pages = with_extension(files, ["json"]).select("path", "modified", F.inline(F.array(page)))
-    pages = derive(pages, broken="value IS NULL OR unparsed IS NOT NULL")
-    entries = pages.selectExpr(
-        "path", "modified", "broken", "posexplode_outer(IF(broken, NULL, value)) AS (index, entry)"
+    # Spark stops reading at the end of the first value. A field after the page proves that the
+    # page ended where the file does.
+    text = F.ltrim(F.try_validate_utf8(F.col("content").cast("string")), F.lit(_BYTE_ORDER_MARK))
+    wrapped = F.concat(F.lit('{"page": '), text, F.lit(', "whole": true}'))
+    parsed = F.from_json(wrapped, f"page struct<{PAGE}>, whole boolean", _STRICT_JSON)
+    pages = with_extension(files, ["json"]).select("path", "modified", F.inline(F.array(parsed)))
+    entries = derive(pages, entries="IF(whole, page.value, NULL)").selectExpr(
+        "path", "modified", "entries IS NULL AS broken", "posexplode_outer(entries) AS (index, entry)"
     )
     written = F.regexp_extract(_text(TIME_FIELD), _TIME_PATTERN, 1)
     typed = project(

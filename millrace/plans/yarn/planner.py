@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from millrace.plans.yarn import balance, blends, supply
 from millrace.plans.yarn.parameters import YarnParameters
 from millrace.sources.tables import Tables
-from millrace.workspace import materialize
+from millrace.workspace import Stages, materialize
 
 
-class YarnSupply:
-    """The stages that need nothing from the carpet planner. Each is built when first asked for."""
+class YarnSupply(Stages):
+    """The stages that need nothing from the carpet planner."""
 
     INPUTS = ("yarns", "yarn_records")
 
@@ -55,16 +55,6 @@ class YarnPlanner(YarnSupply):
         super().__init__(tables, parameters)
         self.demand = demand
 
-    @cached_property
-    def pending(self) -> DataFrame:
-        """Materialized here, because the ledger and the balance both read it."""
-        return materialize(super().pending)
-
-    @cached_property
-    def lots(self) -> DataFrame:
-        """Materialized here, because the balance reads it for stock and again for arrivals."""
-        return materialize(super().lots)
-
     @cached_property
     def blend_demand(self) -> DataFrame:
         """The demand that blends pass on to their components."""
@@ -73,6 +63,7 @@ class YarnPlanner(YarnSupply):
     @cached_property
     def balance(self) -> DataFrame:
         """Each yarn's weekly balance. It is materialized: orders and reports build on it."""
+        self.keep("pending", "lots")
         return materialize(
             balance.yarn_balance(
                 self.listed, self.demand, self.blend_demand, self.lots, self.pending, self.parameters

@@ -57,7 +57,8 @@ def cluster_yarns(yarns: DataFrame, clusters: int = 8, seed: int = 0) -> DataFra
         labelled = derive(points, label="0")
     else:
         k_means = KMeans(featuresCol="point", predictionCol="label", k=clusters, seed=seed)
-        labelled = k_means.setMaxIter(200).fit(points).transform(points)
+        # The default block solver fails when there are fewer distinct points than clusters.
+        labelled = k_means.setSolver("row").setMaxIter(200).fit(points).transform(points)
     means = ", ".join(f"avg(point[{index}])" for index in range(len(SETTINGS)))
     centers = summarize(labelled, ["label"], first=F.min(F.struct(*YARN)), center=f"array({means})")
     in_order = centers.selectExpr("sort_array(collect_list(struct(first, label, center))) AS all")

@@ -56,3 +56,15 @@ def materialize_and_measure(
     observation = Observation()
     stored = materialize(df.observe(observation, *named(measures)))
     return stored, observation.get
+
+
+class Stages:
+    """A run whose stages are cached properties: each is built when first asked for, and once."""
+
+    def keep(self, *stages: str) -> None:
+        """Materialize stages that are about to be read several times, unless they already are."""
+        kept = vars(self).setdefault("_kept", set())
+        for stage in stages:
+            if stage not in kept:
+                setattr(self, stage, materialize(getattr(self, stage)))
+                kept.add(stage)

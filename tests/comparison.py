@@ -3,9 +3,9 @@
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
-from pyspark.sql import DataFrame
 
 from millrace.definitions import definition_sql
 from millrace.sources.schemas import SCHEMAS
@@ -22,11 +22,15 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_definition(result: DataFrame, name: str, data_dir: str | Path) -> None:
-    """The result has the definition's columns and, in any order, its rows."""
-    expected = connect(data_dir).execute(definition_sql(name))
-    assert result.columns == [column[0] for column in expected.description]
-    assert_same_rows(result.collect(), expected.fetchall())
+class Result(NamedTuple):
+    columns: list[str]
+    rows: list[tuple]
+
+
+def defined(name: str, data_dir: str | Path) -> Result:
+    """What a definition gives on the tables in a folder."""
+    cursor = connect(data_dir).execute(definition_sql(name))
+    return Result([column[0] for column in cursor.description], cursor.fetchall())
 
 
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
