@@ -57,7 +57,7 @@ def within_wildcard(df: DataFrame, scope: DataFrame, keys: Sequence[str], wild:
 
 
 def fallback_join(df: DataFrame, mapping: DataFrame, keys: Sequence[str], wild: str) -> DataFrame:
-    """Join on ``keys`` and ``wild``; a row without such a match takes those with a blank ``wild``."""
+    """Join on ``keys`` and ``wild``; a row without such a match takes those where it is blank."""
     flagged = flag_matches(df, mapping, [*keys, wild], "_exact")
     routed = flagged.withColumn("_via", F.when(F.col("_exact"), F.col(wild)).otherwise(""))
     joined = routed.join(mapping.withColumnRenamed(wild, "_via"), [*keys, "_via"])

@@ -97,7 +97,9 @@ def pivot_slots(df: DataFrame, entries: str, slots: int) -> DataFrame:
     return project(df, *(name for name in df.columns if name != entries), **cells)
 
 
-def unpivot_slots(df: DataFrame, keys: Sequence[str], fields: Sequence[str], slot: str) -> DataFrame:
+def unpivot_slots(
+    df: DataFrame, keys: Sequence[str], fields: Sequence[str], slot: str
+) -> DataFrame:
     """Undo :func:`pivot_slots`: one row per input row and slot, the empty slots included."""
     slots = (len(df.columns) - len(keys)) // len(fields)
     rows = (

@@ -19,9 +19,9 @@ def refresh_carpet_plan(
     with publishing(tables.spark, folder, parameters) as out:
         tables.require(*CarpetPlanner.INPUTS)
         planner = CarpetPlanner(tables, parameters)
-        planner.keep("production")
+        planner.keep("production", "sku_forecast", "recipes")
         out.meanwhile(lambda: _publish_extracts(planner, out))
-        planner.keep("recipes", "schedule")
+        planner.keep("schedule")
         out.csv("planned_orders", conform(planner.planned_orders, outputs.PLANNED_ORDERS))
         out.meanwhile(lambda: _publish_yarn_demand(planner, out))
         out.meanwhile(lambda: _publish_tufting_demand(planner, out))
@@ -35,7 +35,9 @@ def refresh_yarn_demand(
     """Plan carpet production, and publish only what the yarn planner needs."""
     with publishing(tables.spark, folder, parameters) as out:
         tables.require(*CarpetPlanner.INPUTS)
-        _publish_yarn_demand(CarpetPlanner(tables, parameters), out)
+        planner = CarpetPlanner(tables, parameters)
+        planner.keep("production", "recipes")
+        _publish_yarn_demand(planner, out)
 
 
 def load_forecast(tables: Tables, folder: str) -> DataFrame:

@@ -27,6 +27,7 @@ class CarpetPlanner(Stages):
     INPUTS = ("products", "machines", "forecasts", "stock_units", "order_lines", "mill_orders")
 
     def __init__(self, tables: Tables, parameters: CarpetParameters = CarpetParameters()):
+        super().__init__(tables.spark)
         self.tables = tables
         self.parameters = parameters
 
@@ -45,10 +46,15 @@ class CarpetPlanner(Stages):
         """The yarns of each planned design."""
         return catalog.yarn_recipes(self.tables.products)
 
+    @cached_property
+    def sku_forecast(self) -> DataFrame:
+        """The forecast of every SKU on the sheet."""
+        return forecast.forecast_by_sku(self.tables.raw("forecasts"))
+
     @cached_property
     def matched_forecast(self) -> DataFrame:
-        """The forecast of every SKU on the sheet, with its group if it is planned."""
-        return forecast.match_forecast(self._forecast, self.planned)
+        """The same, with the SKU's group if it is planned."""
+        return forecast.match_forecast(self.sku_forecast, self.planned)
 
     @cached_property
     def available_rolls(self) -> DataFrame:
@@ -90,7 +96,7 @@ class CarpetPlanner(Stages):
         return materialize(
             position.inventory_position(
                 self.specs,
-                self._forecast.drop("forecast_rows"),
+                self.sku_forecast.drop("forecast_rows"),
                 self._free_rolls,
                 self.production,
                 self._assignments,
@@ -145,10 +151,6 @@ class CarpetPlanner(Stages):
     # The stages below hold all SKUs. The position reduces them to one row per SKU before it meets
     # the planning list, which is much cheaper than first joining every roll and order line to it.
 
-    @cached_property
-    def _forecast(self) -> DataFrame:
-        return forecast.forecast_by_sku(self.tables.raw("forecasts"))
-
     @cached_property
     def _finished_rolls(self) -> DataFrame:
         return self.tables.stock_units("FIN")

@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.numbers import EXACT, exact, exact_product, ratio
+from millrace.functions.numbers import EXACT, TOTAL, exact, exact_product, ratio
 from millrace.functions.series import scan
 from millrace.functions.units import FEET_PER_SQUARE_YARD, carpet_pounds, linear_feet
 from millrace.model import HORIZON, SKU
@@ -62,7 +62,7 @@ def inventory_position(
         backorder=(F.col("owed_ft") + exact_product("owed_rolls", "roll_size")).cast(EXACT),
         max_backorder=F.coalesce(F.greatest("most_ft", longest_in_rolls), F.lit(0)),
         position_lf=f"(stock + on_order - reserved - assigned)::{EXACT} - backorder",
-        forecast_sy="aggregate(weekly_sy, 0::decimal(38,4), (sy, week) -> sy + week)::decimal(29,4)",
+        forecast_sy=f"aggregate(weekly_sy, 0::{TOTAL}, (sum, sy) -> sum + sy)::decimal(29,4)",
         avg_lf=(F.col("forecast_sy") * exact(FEET_PER_SQUARE_YARD / Decimal(HORIZON))).cast(EXACT),
     )
     return derive(
@@ -95,7 +95,7 @@ def inventory_projection(position: DataFrame, flows: DataFrame) -> DataFrame:
         receipts=total("qty", where="flow = 'production'"),
         shipments=total("qty", where="flow = 'shipments'"),
     )
-    weeks = unpivot_weeks(position.select(*SKU, "stock", "position_lf", "weekly_sy"), "weekly_sy", "sy")
+    weeks = unpivot_weeks(position, "weekly_sy", "sy")
     weeks = weeks.join(due, [*SKU, "week"], "left").fillna(0, ["receipts", "shipments"])
     weeks = derive(
         weeks, forecast_lf=linear_feet("sy"), change="receipts - shipments - forecast_lf"

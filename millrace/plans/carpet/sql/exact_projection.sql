@@ -5,7 +5,8 @@ WITH flows AS (
         sum(qty) FILTER (flow = 'shipments') AS shipments
     FROM flow_rows GROUP BY ALL
 ), weeks AS (
-    SELECT style, color, size, back, week, stock, position_lf, coalesce(sy, 0) * 0.75 AS forecast_lf,
+    SELECT style, color, size, back, week, stock, position_lf,
+        coalesce(sy, 0) * 0.75 AS forecast_lf,
         coalesce(receipts, 0) AS receipts, coalesce(shipments, 0) AS shipments
     FROM (FROM exact_positions, horizon)
     LEFT JOIN forecast_load USING (style, color, size, back, week)

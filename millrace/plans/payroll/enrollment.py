@@ -35,7 +35,8 @@ FAILURE_MARK = "<PARSE FAILED> "
 def read_rosters(files: DataFrame) -> DataFrame:
     """The subscribers in the premium workbooks, and one row with a ``problem`` per bad workbook."""
     rows = read_rows(files, ROSTER_SHEET, ROSTER_HEADERS, required=ROSTER_HEADERS)
-    return derive(rows.where("problem IS NOT NULL OR subscriber_id <> ''"), rate=parse_number("rate"))
+    kept = rows.where("problem IS NOT NULL OR subscriber_id <> ''")
+    return derive(kept, rate=parse_number("rate"))
 
 
 def combined_roster(rosters: DataFrame) -> DataFrame:

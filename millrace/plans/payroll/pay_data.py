@@ -91,7 +91,7 @@ def line_detail(pay_lines: DataFrame, parameters: PayDataParameters) -> DataFram
     )
     return project(
         flagged,
-        *["trans_no", "employee", "establishment", "check_date", "hours_paid", "weeks"],
+        "trans_no", "employee", "establishment", "check_date", "hours_paid", "weeks",
         on_snapshot="IF(was_paid, 'Y', 'N')",
     )
 
@@ -102,7 +102,9 @@ def employee_summary(pay_lines: DataFrame, parameters: PayDataParameters) -> Dat
     Wages and weeks are yearly totals that every line repeats, so they come from the first line.
     """
     lines, person = reported_lines(pay_lines, parameters), ["employee", "establishment"]
-    worked = summarize(lines, person, paychecks=distinct_count("check_date"), hours="sum(hours_paid)")
+    worked = summarize(
+        lines, person, paychecks=distinct_count("check_date"), hours="sum(hours_paid)"
+    )
     people = first_per_key(lines, person, ["trans_no"]).join(worked, person)
     credited = F.col("paychecks") * exact(SALES_HOURS_PER_CHECK)
     described = derive(
@@ -152,7 +154,9 @@ def rate_quantiles(pay_lines: DataFrame, accuracy: int = 1000) -> DataFrame:
     regular = pay_lines.where("pay_code = 1 AND hours_worked > 0 AND gross > 0")
     quantiles = F.percentile_approx(ratio("gross", "hours_worked"), [0.1, 0.5, 0.9], accuracy)
     groups = summarize(regular, ["job_code", "sex"], lines="count(*)", rates=quantiles)
-    return project(groups, "job_code", "sex", "lines", p10="rates[0]", p50="rates[1]", p90="rates[2]")
+    return project(
+        groups, "job_code", "sex", "lines", p10="rates[0]", p50="rates[1]", p90="rates[2]"
+    )
 
 
 def _group_figures(

@@ -3,7 +3,8 @@ WITH plans(place, plan, plan_group) AS (
     VALUES (1, 'MED2', 'Medical'), (2, 'MED1', 'Medical'), (3, 'VIS1', 'Ancillary'),
         (4, 'DEN1', 'Ancillary'), (5, 'LIFE', 'Life')
 )
-SELECT row_number() OVER (ORDER BY max(place), plan NULLS LAST, plan_option, description) AS sort_no,
+SELECT row_number() OVER (ORDER BY max(place), plan NULLS LAST, plan_option, description)
+    AS sort_no,
     if(plan IS NULL, 'subtotal', 'detail') AS row_type, plan_group, plan, plan_option, description,
     sum(amount) AS amount, count(*) AS lines
 FROM pay_rows JOIN plans USING (plan)

@@ -48,17 +48,19 @@ def read_budgets(files: DataFrame) -> DataFrame:
 
     ``problem`` is filled for an unreadable file, and for a row without a year such as a footer.
     """
+    whole_numbers = ["fiscal_year", "unit", "account", "territory"]
     rows = derive(
         read_rows(files, BUDGET_SHEET, HEADERS),
-        **{name: parse_whole_number(name) for name in ["fiscal_year", "unit", "account", "territory"]},
-        **{month: parse_number(month) for month in MONTHS},
+        **{name: parse_whole_number(name) for name in whole_numbers},
+        amounts=F.transform(F.array(*MONTHS), parse_number),
     )
     is_dated = "fiscal_year BETWEEN 1900 AND 2999"
     return derive(
         rows,
         fiscal_year=f"IF({is_dated}, fiscal_year, NULL)::int",
         problem=f"coalesce(problem, IF({is_dated}, NULL, 'no fiscal year'))",
-    )
+        **{month: f"amounts[{index}]" for index, month in enumerate(MONTHS)},
+    ).drop("amounts")
 
 
 def sales_vs_budget(invoices: DataFrame, ledger: DataFrame) -> DataFrame:

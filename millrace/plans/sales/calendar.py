@@ -39,7 +39,9 @@ def fiscal_period(day: Expression) -> dict[str, Column]:
     return {"fiscal_year": F.year(saturday), "quarter": quarter, "month": month, "week": week}
 
 
-def days_around_sales(invoices: DataFrame, years_back: int = 10, years_ahead: int = 15) -> DataFrame:
+def days_around_sales(
+    invoices: DataFrame, years_back: int = 10, years_ahead: int = 15
+) -> DataFrame:
     """Every ``day`` of the calendar years around that of the latest invoice."""
     dated = invoices.where(serial_between("invoice_day"))
     latest = dated.agg(F.year(serial_date(F.max("invoice_day"))).alias("year"))

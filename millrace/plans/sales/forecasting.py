@@ -1,7 +1,7 @@
 """A demand forecast per style, learned from the order history and tested on later weeks.
 
-The model is exponential smoothing with a credibility weight. A style's level is the mean of its past
-weeks, each weighted by ``decay`` per week of age. A few orders say little, so a style that was
+The model is exponential smoothing with a credibility weight. A style's level is the mean of its
+past weeks, each weighted by ``decay`` per week of age. A few orders say little, so a style that was
 ordered in n weeks is forecast at n / (n + ``doubt``) of its level. Both values are shared by all
 styles, and chosen by how well they would have predicted the last weeks of the training period.
 """
@@ -97,7 +97,7 @@ def forecast_demand(demand: DataFrame, model: Smoothing) -> DataFrame:
 
 
 def forecast_errors(forecast: DataFrame) -> DataFrame:
-    """One row with each style's root mean squared error, averaged, for the model and the baseline."""
+    """The root mean squared error of the model and of the baseline, averaged over the styles."""
     errors = {"model_error": "forecast_sy", "baseline_error": "baseline_sy"}
     styles = summarize(
         forecast,

@@ -18,7 +18,7 @@ from millrace.workspace import materialize
 
 @dataclass(frozen=True)
 class CalendarSpan:
-    """The calendar's first and last day. Without them it spans the years around the last invoice."""
+    """The calendar's first and last day; by default the years around the latest invoice."""
 
     first: date | None = None
     last: date | None = None

@@ -72,7 +72,8 @@ def order_cube(order_lines: DataFrame, products: DataFrame) -> DataFrame:
     Orders are counted anew at every level, because one order can span several cells.
     """
     axes = ["product_type", "dye_type", "year", "week"]
-    lines = external_orders(order_lines).join(products.select(*SKU, "product_type", "dye_type"), SKU)
+    types = products.select(*SKU, "product_type", "dye_type")
+    lines = external_orders(order_lines).join(types, SKU)
     lines = derive(lines, year="year(entered)", week=week_of_year("entered"))
     orders = summarize(lines, [*axes, "order_no"], net_sy="sum(net_sy)", lines="count(*)")
     cube = subtotals(

@@ -34,8 +34,8 @@ class RebateParameters:
 def accruals(invoices: DataFrame, parameters: RebateParameters) -> DataFrame:
     """One row per chosen accrual, with its invoice line and its customer's number and name."""
     lines = invoices.select(*_LINE, "customer", "rebates")
-    entries = explode_entries(lines, "rebates", keep_null={"rate", "accrual"}).select("*", "entry.*")
-    chosen = entries.where(
+    entries = explode_entries(lines, "rebates", keep_null={"rate", "accrual"})
+    chosen = entries.select("*", "entry.*").where(
         F.col("accrual_month").isin(*parameters.months)
         & F.col("transaction_code").isin(*parameters.transaction_codes)
         & F.col("rebate_type").isin(*parameters.rebate_types)
@@ -44,7 +44,7 @@ def accruals(invoices: DataFrame, parameters: RebateParameters) -> DataFrame:
         chosen = chosen.where(F.col("contract") == parameters.contract)
     return project(
         chosen,
-        *["contract", *_LINE, "rate", "accrual"],
+        "contract", *_LINE, "rate", "accrual",
         **split_fields("customer", " - ", ["customer_no", "customer_name"], keep_rest=True),
         invoice_date=parse_mmddyy("invoice_date"),
     )

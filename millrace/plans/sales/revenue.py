@@ -46,7 +46,8 @@ def compare_periods(invoices: DataFrame, periods: DataFrame) -> DataFrame:
         ["category", "salesperson"],
         **{name: f"{total('net_sales', flag)}::{TOTAL}" for name, flag in COMPARED_PERIODS.items()},
     )
-    return derive(sums, growth=ratio("year_to_date - prior_year_to_date", "abs(prior_year_to_date)"))
+    growth = ratio("year_to_date - prior_year_to_date", "abs(prior_year_to_date)")
+    return derive(sums, growth=growth)
 
 
 def customer_reach(invoices: DataFrame) -> DataFrame:
@@ -62,11 +63,12 @@ def customer_reach(invoices: DataFrame) -> DataFrame:
         lines="count(*)",
         buyers=F.hll_sketch_agg("customer", SKETCH_BITS),
     )
-    in_order = Window.partitionBy("brand", "category").orderBy(F.expr("12 * year(month) + month(month)"))
+    month_number = F.expr("12 * year(month) + month(month)")
+    in_order = Window.partitionBy("brand", "category").orderBy(month_number)
     trailing = F.hll_union_agg("buyers").over(in_order.rangeBetween(-11, 0))
     return project(
         months,
-        *["brand", "category", "month", "lines"],
+        "brand", "category", "month", "lines",
         customers=F.hll_sketch_estimate("buyers"),
         customers_12m=F.hll_sketch_estimate(trailing),
     )

@@ -17,7 +17,8 @@ WITH latest AS (
     FROM weeks
 ), periods AS (
     SELECT *, (month + 2) // 3 AS quarter, min(day) OVER m AS month_start,
-        max(day) OVER m AS month_end, min(day) OVER q AS quarter_start, max(day) OVER q AS quarter_end
+        max(day) OVER m AS month_end, min(day) OVER q AS quarter_start,
+            max(day) OVER q AS quarter_end
     FROM months
     WINDOW m AS (PARTITION BY fiscal_year, month), q AS (PARTITION BY fiscal_year, (month + 2) // 3)
 )

@@ -1,5 +1,6 @@
 -- uses: external_order_rows, product_master
-SELECT bit_count(grouping(product_type, dye_type, year, week))::INT AS level, product_type, dye_type,
+SELECT bit_count(grouping(product_type, dye_type, year, week))::INT AS level, product_type,
+    dye_type,
     year, week, sum(sy) AS net_sy, count(*) AS lines, count(DISTINCT order_no) AS orders,
     net_sy / orders AS sy_per_order
 FROM (

@@ -97,7 +97,8 @@ def find_problems(documents: DataFrame, template: SettingsTemplate) -> DataFrame
         F.when(~F.col("fits"), "mistyped"),
     )
     problems = project(settings, "path", "setting", problem=F.explode(found))
-    rejected = project(documents.where("problem IS NOT NULL"), "path", setting="''", problem="'rejected'")
+    unread = documents.where("problem IS NOT NULL")
+    rejected = project(unread, "path", setting="''", problem="'rejected'")
     return stack(problems.where("problem IS NOT NULL"), rejected)
 
 
@@ -129,7 +130,8 @@ def _as_type(kind: str) -> Column:
         return number.when(found == "string", parse_number(text).cast("double"))
     if kind == "boolean":
         word = F.when(found != "number", F.lower(clean_text(text)))
-        is_true, is_false = (number == 1) | word.isin(*TRUE_TEXTS), (number == 0) | word.isin(*FALSE_TEXTS)
+        is_true = (number == 1) | word.isin(*TRUE_TEXTS)
+        is_false = (number == 0) | word.isin(*FALSE_TEXTS)
         return F.when(is_true, True).when(is_false, False)
     return text if kind == "string" else F.lit(None).cast("string")
 

@@ -55,14 +55,16 @@ def staffed_shifts(machines: DataFrame) -> DataFrame:
     Only the first entry of a shift counts, and only if both its bounds are times of day.
     """
     entries = explode_entries(machines.select("machine", "shifts"), "shifts")
-    first = summarize(derive(entries, shift="entry.shift"), ["machine", "shift"], entry="min_by(entry, position)")
+    numbered = derive(entries, shift="entry.shift")
+    first = summarize(numbered, ["machine", "shift"], entry="min_by(entry, position)")
     shifts = first.select("machine", "entry.*").where(
-        f"hours > 0 AND least(start_sec, end_sec) >= 0 AND greatest(start_sec, end_sec) < {DAY_SECONDS}"
+        f"""hours > 0 AND least(start_sec, end_sec) >= 0
+            AND greatest(start_sec, end_sec) < {DAY_SECONDS}"""
     )
     overnight = f"IF(end_sec <= start_sec, {DAY_SECONDS}, 0)"
     return project(
         shifts,
-        *["machine", "shift", "hours"],
+        "machine", "shift", "hours",
         opens=f"start_sec - {SCANNER_LAG_SECONDS} - IF(shift = {NIGHT_SHIFT}, {overnight}, 0)",
         length=f"end_sec - start_sec + {overnight}",
     )
@@ -78,9 +80,11 @@ def with_shifts(events: DataFrame, machines: DataFrame) -> DataFrame:
         staffed_shifts(machines),
         ["machine"],
         shifts="sort_array(collect_list(struct(shift, opens, length)))",
-        bounds=f"""sort_array(array_union(array(0, {DAY_SECONDS}), flatten(collect_list(
-                       array(pmod(opens, {DAY_SECONDS}), pmod(opens + length, {DAY_SECONDS}))))))""",
+        starts=f"collect_list(pmod(opens, {DAY_SECONDS}))",
+        ends=f"collect_list(pmod(opens + length, {DAY_SECONDS}))",
     )
+    bounds = f"sort_array(array_union(array(0, {DAY_SECONDS}), concat(starts, ends)))"
+    days = derive(days, bounds=bounds)
     intervals = project(
         days.selectExpr("*", "posexplode(bounds) AS (index, start)"),
         "machine",
@@ -90,7 +94,8 @@ def with_shifts(events: DataFrame, machines: DataFrame) -> DataFrame:
     ).where("end IS NOT NULL AND on_duty IS NOT NULL")
     placed = interval_join(events, intervals, "machine", f"second % {DAY_SECONDS}", "start", "end")
     serial = F.expr(f"floor((second - on_duty.opens) / {DAY_SECONDS})::int")
-    dated = derive(placed, report_day=F.date_add(F.lit(SERIAL_EPOCH), serial), shift="on_duty.shift")
+    report_day = F.date_add(F.lit(SERIAL_EPOCH), serial)
+    dated = derive(placed, report_day=report_day, shift="on_duty.shift")
     return dated.drop("on_duty")
 
 
@@ -106,20 +111,21 @@ def describe_cutting_events(log: DataFrame, machines: DataFrame, products: DataF
     events = cutting_events(log, machines, "code", *details, *SKU)
     typed = events.join(products.select(*SKU, "product_type"), SKU, "left")
     return with_time_and_length(typed.fillna({"product_type": ""})).select(
-        *["event_id", "machine", "code", "event_time", "report_day", "shift"],
-        *[*details, "length_ft", "product_type"],
+        "event_id", "machine", "code", "event_time", "report_day", "shift",
+        *details, "length_ft", "product_type",
     )
 
 
 def attribute_waste(log: DataFrame, slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
     """Charge each waste cut to the machine at which its operator last scanned, however long ago."""
     at_machine = "code IN ('CUT', 'CBL') AND machine <> '' AND user_code <> ''"
-    events = timed_events(log.where(f"code = 'WASTE' OR {at_machine}"), "code", "machine", "user_code")
+    relevant = log.where(f"code = 'WASTE' OR {at_machine}")
+    events = timed_events(relevant, "code", "machine", "user_code")
     scan = "IF(code = 'WASTE', NULL, struct(machine, event_id, second))"
     traced = with_previous(events, Timeline(["user_code"], slice_seconds), scan, "source")
     return project(
         with_time_and_length(traced.where("code = 'WASTE'")),
-        *["event_id", "user_code", "event_time", "length_ft"],
+        "event_id", "user_code", "event_time", "length_ft",
         machine="source.machine",
         source_event_id="source.event_id",
         gap_seconds="second - source.second",

@@ -36,7 +36,9 @@ def cut_earned_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard minutes that each cut earns."""
     tables = Tables(spark, data_dir)
     earned = cuts.with_earned_minutes(_classified(tables), tables.machines)
-    return earned.select("event_id", "machine", "report_day", "shift", "cut_min", "eject_min", "measure_min")
+    return earned.select(
+        "event_id", "machine", "report_day", "shift", "cut_min", "eject_min", "measure_min"
+    )
 
 
 def daily_cuts_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,8 @@ def activity_since(log: DataFrame, mark: date) -> DataFrame:
     Measurements and waste are taken from the mark's own day on. Moves and other process steps are
     taken from the day after, and only if they carry no weight.
     """
-    recent = derive(log.where(serial_between("event_day", mark)), event_date=serial_date("event_day"))
+    recent = log.where(serial_between("event_day", mark))
+    recent = derive(recent, event_date=serial_date("event_day"))
     code = F.col("code")
     step = F.when(code == "LOC", "location").otherwise("process")
     feed = F.when(code == "MSR", "measurement").when(code == "WASTE", "waste")

@@ -24,7 +24,8 @@ WITH RECURSIVE ordered AS (
         arg_max(place, n) AS place, arg_max(balance, n) FILTER (balance > 0) AS positive
     FROM followers WHERE balance IS NOT NULL GROUP BY ALL
 ), classified AS (
-    SELECT seen, event_id, machine, report_day, shift, user_code, event_time, parent_roll, length_ft,
+    SELECT seen, event_id, machine, report_day, shift, user_code, event_time, parent_roll,
+        length_ft,
         is_first, is_last, count(*) OVER (PARTITION BY seen, machine, report_day, run) AS run_cuts,
         coalesce(opening <= 5, false) AS giveaway,
         coalesce(opening > 5 AND opening <= 30, false) AS short_roll,

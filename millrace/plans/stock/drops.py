@@ -50,10 +50,11 @@ def dropping_skus(files: DataFrame) -> DataFrame:
 
 
 def on_hand_by_lot(boxed: DataFrame, products: DataFrame, parameters: DropParameters) -> DataFrame:
-    """Free cases and their ``area`` in square feet per SKU and lot: the dye lot, else the plan's."""
+    """Free cases and their ``area`` in square feet per SKU and dye lot, or else plan lot."""
     free = parameters.limit(boxed).where("kind = 'CASE' AND status = 0")
     free = derive(free, lot="IF(dye_lot = '', plan_lot, dye_lot)")
-    lots = summarize(free, [*SKU, "lot"], cases="sum(cases)").join(_case_areas(products), SKU, "left")
+    lots = summarize(free, [*SKU, "lot"], cases="sum(cases)")
+    lots = lots.join(_case_areas(products), SKU, "left")
     return project(lots, *SKU, "lot", "cases", area=boxed_area("cases", "coalesce(case_sq_in, 0)"))
 
 
@@ -82,7 +83,9 @@ def availability(
         project(parameters.limit(unfinished), *SKU, on_order="qty - completed_qty"),
         _case_areas(products.where(F.col("back").isin(*parameters.backs))),
     )
-    cases = per_key(movements, SKU, **totals("on_hand", "assigned", "reserved", "on_order", "case_sq_in"))
+    cases = per_key(
+        movements, SKU, **totals("on_hand", "assigned", "reserved", "on_order", "case_sq_in")
+    )
     figures = {
         **{name: boxed_area(name, "case_sq_in") for name in ["on_hand", "assigned", "reserved"]},
         "on_order": "on_order::double",

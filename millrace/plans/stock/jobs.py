@@ -34,7 +34,8 @@ def publish_drop_report(
     with publishing(tables.spark, folder, parameters) as out:
         boxed = tables.stock_units("CASE", "RSV")
         out.csv("on_hand_by_lot", drops.on_hand_by_lot(boxed, tables.products, parameters))
-        dropping, production = drops.dropping_skus(tables.inbox("positions")), tables.mill_orders("PRD")
+        dropping = drops.dropping_skus(tables.inbox("positions"))
+        production = tables.mill_orders("PRD")
         report = drops.availability(
             dropping, tables.products, boxed, tables.order_lines, production, parameters
         )

@@ -110,7 +110,8 @@ def weekly_costs(production: DataFrame, entries: DataFrame, period: WastePeriod)
         **totals("lbs", "total_cost", "waste_cost", "waste_lbs"),
     )
     weeks = materialize(derive(sums, cost_per_lb=ratio("total_cost", "lbs")))
-    standing = project(weeks, "week_end", **{n: f"({sql})::double" for n, sql in STANDING_ITEMS.items()})
+    values = {item: f"({sql})::double" for item, sql in STANDING_ITEMS.items()}
+    standing = project(weeks, "week_end", **values)
     # There is one row per week of the period, so broadcasting them is safe at any scale.
     valued = cells.join(F.broadcast(weeks.select("week_end", "cost_per_lb")), "week_end")
     return stack(

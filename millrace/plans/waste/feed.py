@@ -53,17 +53,16 @@ def parse_pages(files: DataFrame) -> DataFrame:
     """
     # Spark stops reading at the end of the first value. A field after the page proves that the
     # page ended where the file does.
-    text = F.ltrim(F.try_validate_utf8(F.col("content").cast("string")), F.lit(_BYTE_ORDER_MARK))
+    text = F.btrim(F.try_validate_utf8(F.col("content").cast("string")), F.lit(_BYTE_ORDER_MARK))
     wrapped = F.concat(F.lit('{"page": '), text, F.lit(', "whole": true}'))
     parsed = F.from_json(wrapped, f"page struct<{PAGE}>, whole boolean", _STRICT_JSON)
     pages = with_extension(files, ["json"]).select("path", "modified", F.inline(F.array(parsed)))
-    entries = derive(pages, entries="IF(whole, page.value, NULL)").selectExpr(
-        "path", "modified", "entries IS NULL AS broken", "posexplode_outer(entries) AS (index, entry)"
-    )
+    pages = derive(pages, entries="IF(whole, page.value, NULL)", broken="entries IS NULL")
+    entries = pages.selectExpr("*", "posexplode_outer(entries) AS (index, entry)")
     written = F.regexp_extract(_text(TIME_FIELD), _TIME_PATTERN, 1)
     typed = project(
         entries.where("broken OR index IS NOT NULL"),
-        *["path", "modified", "broken"],
+        "path", "modified", "broken",
         entry_no="index + 1",
         entered_at=written.try_cast("timestamp_ntz"),
         **{name: _text(field) for name, field in TEXT_FIELDS.items()},
@@ -88,8 +87,8 @@ def waste_entries(
     typed = entries.join(machines.select("machine", "machine_type"), "machine", "left")
     return project(
         typed.fillna({"machine_type": ""}),
-        *["path", "entry_no", "entered_at", "shift", "machine", "machine_type", "lot", "lbs"],
-        *["packages", "reason_category", "reason_code", "sub_reason", "user_code"],
+        "path", "entry_no", "entered_at", "shift", "machine", "machine_type", "lot", "lbs",
+        "packages", "reason_category", "reason_code", "sub_reason", "user_code",
         category=f"""IF(reason_category = '', '{UNDEFINED}',
                         concat_ws('.', reason_category, reason_code, machine_type))""",
         modified="modified",

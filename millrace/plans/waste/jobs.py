@@ -44,7 +44,8 @@ def load_waste_feed(
     with publishing(tables.spark, folder, parameters) as out:
         parsed = materialize(feed.parse_pages(tables.inbox("waste")))
         out.csv("set_aside", feed.set_aside(parsed))
-        out.table("entries", feed.waste_entries(parsed, tables.machines, parameters).drop("modified"))
+        entries = feed.waste_entries(parsed, tables.machines, parameters)
+        out.table("entries", entries.drop("modified"))
     return read_published(tables.spark, folder, "entries")
 
 
@@ -71,7 +72,9 @@ def backfill_cost_history(
         load = f"{parameters.first}/{parameters.last}"
         counts = history.upsert(weekly_costs_of(tables, parameters), load, replace_dates=True)
         stored = history.read().select("week_end", "item", "value")
-        sheet = pivot_open_categories(stored, "week_end", "item", "value", list(costing.STANDING_ITEMS))
+        sheet = pivot_open_categories(
+            stored, "week_end", "item", "value", list(costing.STANDING_ITEMS)
+        )
         out.csv("by_week", sheet)
         out.note(**counts._asdict())
     return stored

@@ -9,7 +9,8 @@ WITH pages AS (
         entry->>'field_6' AS reason_category, entry->>'field_7' AS reason_code,
         entry->>'field_8' AS user_code, entry->>'field_9' AS written,
         entry->>'SubReason' AS sub_reason, entry
-    FROM (SELECT *, unnest(entries) AS entry, generate_subscripts(entries, 1) AS entry_no FROM pages)
+    FROM (SELECT *, unnest(entries) AS entry, generate_subscripts(entries, 1) AS entry_no
+        FROM pages)
 ), trimmed AS (
     SELECT path, modified, entry_no, entry, trim(coalesce(
         COLUMNS(* EXCLUDE (path, modified, entry_no, entry)), ''), E' \t\r\n' || chr(160))

@@ -20,4 +20,5 @@ SELECT week_end,
         wasted * cost / nullif(lbs, 0), wasted * cost / nullif(lbs * lbs, 0)]) AS value
 FROM weeks
 UNION ALL
-SELECT week_end, category, cells.wasted * cost / nullif(lbs, 0) FROM cells JOIN weeks USING (week_end)
+SELECT week_end, category, cells.wasted * cost / nullif(lbs, 0)
+FROM cells JOIN weeks USING (week_end)

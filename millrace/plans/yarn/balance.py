@@ -75,7 +75,8 @@ def recommend_orders(balance: DataFrame, parameters: YarnParameters) -> DataFram
     """
     first, last = parameters.first_order_week, parameters.last_order_week
     weekly = summarize(balance, [*GROUP, "week"], parts="sum(balance_parts)")
-    groups = summarize(weekly, GROUP, balances="sort_array(collect_list(struct(week, parts))).parts")
+    in_order = "sort_array(collect_list(struct(week, parts))).parts"
+    groups = summarize(weekly, GROUP, balances=in_order)
 
     def ordered_by(ordered: Column, week: Column) -> Column:
         stays_short = F.array_max(F.slice("balances", week, HORIZON)) + ordered < 0
@@ -112,5 +113,7 @@ def shortage_impact(planned_orders: DataFrame, recipes: DataFrame, balance: Data
         worst=F.min(F.when(F.col("short_since").isNotNull(), shortage)),
     )
     at_risk = planned_orders.join(designs.where("short_yarns > 0"), [*DESIGN, "week"])
-    at_risk = at_risk.select(*SKU, "week", "order_type", "order_lf", "yarns", "short_yarns", "worst.*")
+    at_risk = at_risk.select(
+        *SKU, "week", "order_type", "order_lf", "yarns", "short_yarns", "worst.*"
+    )
     return derive(at_risk, balance=parts_to_pounds("balance_parts"))

@@ -26,7 +26,7 @@ def refresh_yarn_plan(
         )
         planner = YarnPlanner(tables, demand, parameters)
         out.table("stock", conform(planner.stock, outputs.STOCK))
-        planner.keep("pending", "lots")
+        planner.keep_supply()
         out.table("pending_orders", conform(planner.pending, outputs.PENDING_ORDERS))
         out.table("issue_adjustments", planner.adjustments)
         ledger = with_design_counts(planner.lots, recipes)

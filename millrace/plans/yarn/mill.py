@@ -31,7 +31,9 @@ def open_work(steps: DataFrame, warehouse: str) -> DataFrame:
 
 def work_by_yarn(work: DataFrame, listed: DataFrame) -> DataFrame:
     """The open work of every listed yarn, including those that have none."""
-    sums = summarize(work, YARN, **totals("scheduled", "produced", "remaining"), open_lines="count(*)")
+    sums = summarize(
+        work, YARN, **totals("scheduled", "produced", "remaining"), open_lines="count(*)"
+    )
     yarns = listed.join(sums, YARN, "left").fillna(0, WORK_MEASURES)
     return yarns.select(*GROUP, *YARN, "supplier", *WORK_MEASURES)
 

@@ -16,6 +16,7 @@ class YarnSupply(Stages):
     INPUTS = ("yarns", "yarn_records")
 
     def __init__(self, tables: Tables, parameters: YarnParameters = YarnParameters()):
+        super().__init__(tables.spark)
         self.tables = tables
         self.parameters = parameters
 
@@ -45,6 +46,11 @@ class YarnSupply(Stages):
         """The three above, per lot."""
         return supply.lot_ledger(self.stock, self.pending, self.adjustments)
 
+    def keep_supply(self) -> None:
+        """Materialize the pending orders and then the ledger, which builds on them."""
+        self.keep("pending")
+        self.keep("lots")
+
 
 class YarnPlanner(YarnSupply):
     """Sets the yarn supply against the carpet planner's weekly ``demand``."""
@@ -63,12 +69,11 @@ class YarnPlanner(YarnSupply):
     @cached_property
     def balance(self) -> DataFrame:
         """Each yarn's weekly balance. It is materialized: orders and reports build on it."""
-        self.keep("pending", "lots")
-        return materialize(
-            balance.yarn_balance(
-                self.listed, self.demand, self.blend_demand, self.lots, self.pending, self.parameters
-            )
+        self.keep_supply()
+        weeks = balance.yarn_balance(
+            self.listed, self.demand, self.blend_demand, self.lots, self.pending, self.parameters
         )
+        return materialize(weeks)
 
     @cached_property
     def orders(self) -> DataFrame:

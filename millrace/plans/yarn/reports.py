@@ -24,7 +24,7 @@ def balance_sheet(balance: DataFrame, demand: DataFrame, recipes: DataFrame) ->
     return sheet.select(
         *GROUP,
         *YARN,
-        *["supplier", "sku_count", "lbs_per_week", "fin_lbs", "wip_lbs", "inventory", "pending"],
+        "supplier", "sku_count", "lbs_per_week", "fin_lbs", "wip_lbs", "inventory", "pending",
         "demand",
         *week_names("arrivals_w"),
         *week_names(),

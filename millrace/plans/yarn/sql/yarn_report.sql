@@ -1,6 +1,7 @@
 -- uses: exact_yarn_balance, designs_per_yarn, yarn_demand, yarn_planner_refresh
 WITH weekly AS (
-    FROM (SELECT yarn_type, yarn_color, printf('w%02d', week) AS week, balance FROM exact_yarn_balance)
+    FROM (SELECT yarn_type, yarn_color, printf('w%02d', week) AS week, balance
+        FROM exact_yarn_balance)
     PIVOT (sum(balance) FOR week IN (w01, w02, w03, w04, w05, w06, w07, w08, w09, w10,
         w11, w12, w13, w14, w15, w16, w17, w18, w19, w20))
 ), overall AS (

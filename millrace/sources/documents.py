@@ -97,7 +97,7 @@ def decode_files(
 ) -> DataFrame:
     """The rows that ``decode`` finds in each file, after the file's ``path`` and ``problem``."""
     schema = schema_of(f"path string, problem string, {columns}")
-    arrow_schema, batch_rows = to_arrow_schema(schema), _BATCH_ROWS
+    arrow_schema = to_arrow_schema(schema)
     nothing = (None,) * (len(schema) - 2)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -110,7 +110,7 @@ def decode_files(
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stream = rows(batches)
-        while chunk := list(islice(stream, batch_rows)):
+        while chunk := list(islice(stream, _BATCH_ROWS)):
             yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
 
     return spread(files.select("path", "content")).mapInArrow(decoded, schema)

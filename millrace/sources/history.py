@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from millrace.functions.expressions import named
 from millrace.operators.columns import conform, derive, empty_table, project, schema_of, stack
 from millrace.sources import filesystem
-from millrace.workspace import materialize_and_measure
+from millrace.workspace import materialize_and_measure, parallelism
 
 _PENDING = "pending"
 
@@ -70,9 +70,9 @@ class History:
             stored = stack(other_dates, stored.join(updates, self._keys, "left_semi"))
         counts = Observation()
         loaded, new = F.col("last_load") == load, F.col("first_load") == load
-        actions = named({"inserted": F.count_if(loaded & new), "updated": F.count_if(loaded & ~new)})
+        actions = {"inserted": F.count_if(loaded & new), "updated": F.count_if(loaded & ~new)}
         merged = self._merge(stored, updates, load).hint("rebalance", "month")
-        merged.observe(counts, *actions).write.mode("overwrite").parquet(self._stage)
+        merged.observe(counts, *named(actions)).write.mode("overwrite").parquet(self._stage)
         filesystem.write_text(self._spark, self._journal, _PENDING)
         self._install()
         return UpsertCounts(**counts.get)
@@ -112,7 +112,9 @@ def replace_days(
         for stored in _stored_days(filesystem.list_names(spark, table), day)
         if (first or date.min) <= stored <= (last or date.max)
     }
-    _overwrite_partitions(rows.hint("rebalance", day), table, day)
+    # Ranges keep a day in few files, and the hash lets a very large day span several tasks.
+    by_day = rows.repartitionByRange(parallelism(spark), day, F.xxhash64(*rows.columns))
+    _overwrite_partitions(by_day, table, day)
     if in_range:
         nothing = rows.drop(day).limit(0)
         for stale in in_range - {row[day] for row in rows.select(day).distinct().collect()}:

@@ -72,15 +72,16 @@ def restore_files(files: DataFrame, root: str, subfolder: str) -> int:
     """
     spark = files.sparkSession
     filesystem.make_folder(spark, f"{root}/{subfolder}")
-    target, escaped = filesystem.qualified(spark, f"{root}/{subfolder}"), _ESCAPED
+    # Arrow knows Amazon S3 under another scheme than Hadoop does.
+    target = filesystem.qualified(spark, f"{root}/{subfolder}").replace("s3a://", "s3://", 1)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, folder = FileSystem.from_uri(quote(target, safe=":/@"))
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
                 name = path.removeprefix(f"{subfolder}/")
-                if name != quote(name, safe="") or not name[:1].isalnum() or escaped in name:
-                    name = escaped + quote(name, safe="")
+                if name != quote(name, safe="") or not name[:1].isalnum() or _ESCAPED in name:
+                    name = _ESCAPED + quote(name, safe="")
                 with system.open_output_stream(f"{folder}/{name}", compression=None) as stream:
                     # An empty file would go unnoticed; a blank one is reported as unreadable.
                     stream.write(content.as_py() or b"\n")

@@ -59,7 +59,9 @@ class Publication:
         self, name: str, df: DataFrame, day: str, first: date | None, last: date | None
     ) -> None:
         """Write some days of a Parquet output that is kept by day, leaving the others alone."""
-        self._start(name, df, "parquet", lambda: replace_days(df, self._folder, name, day, first, last))
+        self._start(
+            name, df, "parquet", lambda: replace_days(df, self._folder, name, day, first, last)
+        )
 
     def note(self, **figures: Any) -> None:
         """Log figures about the run, and keep them in its manifest."""

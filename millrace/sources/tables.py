@@ -128,7 +128,7 @@ class Tables:
         return earlier
 
     def with_inbox_files(self, *subfolders: str) -> "Tables":
-        """These tables with an inbox of real files: the named folders, restored from the archive."""
+        """These tables with an inbox of real files, restored from some folders of the archive."""
         if self.inbox_root:
             return self
         restored = copy(self)

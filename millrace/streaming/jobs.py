@@ -67,7 +67,8 @@ def follow_weekly_waste(
     if not root:
         raise ValueError("name the inbox in which the pages arrive")
     pages = stream_inbox(tables.spark, root, "waste", parameters.batch_files)
-    waste.track_weekly_waste(pages, tables.machines, folder, **parameters.trigger).awaitTermination()
+    query = waste.track_weekly_waste(pages, tables.machines, folder, **parameters.trigger)
+    query.awaitTermination()
 
 
 def _stream(tables: Tables, name: str, parameters: StreamParameters) -> DataFrame:

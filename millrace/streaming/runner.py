@@ -17,7 +17,8 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 def stream_table(spark: SparkSession, name: str, landing: str, batch_files: int) -> DataFrame:
     """The cleaned rows of a source table, as Parquet files of it arrive in a ``landing`` folder."""
-    return clean_table(_file_reader(spark, batch_files).schema(SCHEMAS[name]).parquet(landing), name)
+    rows = _file_reader(spark, batch_files).schema(SCHEMAS[name]).parquet(landing)
+    return clean_table(rows, name)
 
 
 def stream_inbox(spark: SparkSession, root: str, subfolder: str, batch_files: int) -> DataFrame:

@@ -1,6 +1,7 @@
 -- uses: scan_events
 WITH numbered AS (
-    SELECT *, row_number() OVER (PARTITION BY machine, event_date ORDER BY event_time, event_id) AS n,
+    SELECT *, row_number() OVER (PARTITION BY machine, event_date ORDER BY event_time, event_id)
+        AS n,
         n - row_number() OVER (
             PARTITION BY machine, event_date, parent_roll ORDER BY event_time, event_id) AS run
     FROM scan_events WHERE code = 'CUT' AND event_time IS NOT NULL

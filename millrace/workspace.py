@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from millrace.functions.expressions import Expression, named
@@ -61,10 +63,15 @@ def materialize_and_measure(
 class Stages:
     """A run whose stages are cached properties: each is built when first asked for, and once."""
 
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._kept: set[str] = set()
+
     def keep(self, *stages: str) -> None:
-        """Materialize stages that are about to be read several times, unless they already are."""
-        kept = vars(self).setdefault("_kept", set())
-        for stage in stages:
-            if stage not in kept:
-                setattr(self, stage, materialize(getattr(self, stage)))
-                kept.add(stage)
+        """Materialize, side by side, stages that are about to be read several times."""
+        frames = {stage: getattr(self, stage) for stage in stages if stage not in self._kept}
+        with ThreadPoolExecutor() as pool:
+            stored = pool.map(inheritable_thread_target(self._spark)(materialize), frames.values())
+        for stage, frame in zip(frames, stored):
+            setattr(self, stage, frame)
+        self._kept.update(frames)

@@ -279,7 +279,9 @@ class _OddMill(random.Random):
             **{code: self.sku()[code] for code in ["style", "color"]},
             **{name: self.amount() for name in ["sy", "price", "net_sales"]},
             "doc_type": self.text("I", "I", "I", "C"),
-            "invoice_day": self.one(0, *(TODAY - self.randint(0, days) for days in (100, 100, 500))),
+            "invoice_day": self.one(
+                0, *(TODAY - self.randint(0, days) for days in (100, 100, 500))
+            ),
             "calendar_day": self.text(f"{sold:%Y%m%d}", f"{sold:%Y%m%d}", self.choice(odd_days)),
             "customer": self.text("1 - Ann", "2 -  Ann", "3 - Bo - Sons", "Walk-in", "4 - ", ""),
             "in_house": self.flag("N"),

@@ -18,7 +18,7 @@ from millrace.plans.carpet.parameters import COVER_POLICIES, CarpetParameters, C
 from millrace.plans.carpet.planner import CarpetPlanner
 from millrace.sources.publication import NotPublishedError, read_manifest, read_published
 from millrace.sources.tables import Tables
-from tests.builders import serial, sku
+from tests.builders import sku
 from tests.comparison import assert_same_rows
 
 
@@ -33,14 +33,23 @@ def forecast(style, *weekly_sy):
 
 
 def roll(style, feet, **columns):
-    return sku(style) | {"kind": "FIN", "quality": 1, "available_ft": 99, "balance_ft": feet} | columns
+    return sku(style) | {
+        "kind": "FIN",
+        "quality": 1,
+        "available_ft": 99,
+        "balance_ft": feet,
+    } | columns
 
 
 def test_the_position_nets_every_source_once(mill):
     tables = mill(
         products=[product("A"), product("B")],
         forecasts=[forecast("A", 60), forecast("A.0", 40)],
-        stock_units=[roll("A", 100), roll("A", 150), roll("A", 200, status=1, order_no=1, order_line=1)],
+        stock_units=[
+            roll("A", 100),
+            roll("A", 150),
+            roll("A", 200, status=1, order_no=1, order_line=1),
+        ],
         order_lines=[
             sku("A") | {"qty": 700, "assignments": [{"qty": 700}, {"qty": 700}]},
             sku("A") | {"qty": 10, "uom": "RL"},
@@ -48,7 +57,16 @@ def test_the_position_nets_every_source_once(mill):
         ],
         mill_orders=[sku("A") | {"kind": "PRD", "seq": seq, "qty": 800 * seq} for seq in (1, 2)],
     )
-    figures = ["style", "stock", "assigned", "reserved", "backorder", "on_order", "position_lf", "cover"]
+    figures = [
+        "style",
+        "stock",
+        "assigned",
+        "reserved",
+        "backorder",
+        "on_order",
+        "position_lf",
+        "cover",
+    ]
     assert_same_rows(
         CarpetPlanner(tables).position.select(figures).collect(),
         [("A", 250, 500, 200, 1000, 1600, 150, 2.0), ("B", 0, 0, 0, 5, 0, -5, 0.0)],
@@ -56,11 +74,19 @@ def test_the_position_nets_every_source_once(mill):
 
 
 def test_phased_balances_count_each_flow_in_its_week(spark, mill):
-    tables = mill(products=[product("A")], forecasts=[forecast("A", 100)], stock_units=[roll("A", 1000)])
+    tables = mill(
+        products=[product("A")], forecasts=[forecast("A", 100)], stock_units=[roll("A", 1000)]
+    )
     weekly = {"production": 200, "shipments": 75}
-    flows = [sku("A") | {"flow": f, "week": w, "qty": weekly[f]} for f in weekly for w in range(1, 21)]
-    projected = position.inventory_projection(CarpetPlanner(tables).position, spark.createDataFrame(flows))
-    weeks = projected.where("week IN (1, 12)").select("week", "phased_open", "phased_close", "netted_close")
+    flows = [
+        sku("A") | {"flow": f, "week": w, "qty": weekly[f]} for f in weekly for w in range(1, 21)
+    ]
+    projected = position.inventory_projection(
+        CarpetPlanner(tables).position, spark.createDataFrame(flows)
+    )
+    weeks = projected.where("week IN (1, 12)").select(
+        "week", "phased_open", "phased_close", "netted_close"
+    )
     assert_same_rows(weeks.collect(), [(1, 1000, 1050, 925), (12, 1550, 1600, 100)])
 
 
@@ -73,7 +99,12 @@ def test_run_sizes_follow_the_tiers_and_their_gaps(mill):
     sizes = CarpetPlanner(tables).run_sizes.select("forecast_lbs", "run_size", "production_lbs")
     assert_same_rows(
         sizes.collect(),
-        [(1500.0, "creel", 16700), (1499.0, "beam", 14000), (1499.5, "quarter_beam", 3500), (0.0, "quarter_beam", 1750)],
+        [
+            (1500.0, "creel", 16700),
+            (1499.0, "beam", 14000),
+            (1499.5, "quarter_beam", 3500),
+            (0.0, "quarter_beam", 1750),
+        ],
     )
 
 
@@ -120,7 +151,9 @@ class Item:
 def literal_orders(items, policy):
     """One group's orders, found by adding a roll at a time and moving a week at a time."""
     minimum, target = Fraction(str(policy.minimum)), Fraction(str(policy.target))
-    balances = {i.style: [i.stock - Fraction(3, 4) * sy for sy in accumulate(i.weekly_sy)] for i in items}
+    balances = {
+        i.style: [i.stock - Fraction(3, 4) * sy for sy in accumulate(i.weekly_sy)] for i in items
+    }
     forecast_items = [item for item in items if item.average]
     orders, used = [], set()
 
@@ -138,7 +171,9 @@ def literal_orders(items, policy):
         for style, feet in wanted.items():
             if feet:
                 orders.append((style, week, kind, feet))
-                balances[style][week - 1 :] = [later + feet for later in balances[style][week - 1 :]]
+                balances[style][week - 1 :] = [
+                    later + feet for later in balances[style][week - 1 :]
+                ]
 
     if any(item.stock / item.average < minimum for item in forecast_items):
         wanted = {item.style: feet_to_target(item, item.stock) for item in items}
@@ -146,7 +181,9 @@ def literal_orders(items, policy):
             place(min(max(math.floor(min(covers)), 1), 20), "Tufting", wanted)
     for week in range(1, 21):
         arrival = min(week + max(int(minimum - 1), 0), 20)
-        short = any(balances[item.style][week - 1] / item.average < minimum for item in forecast_items)
+        short = any(
+            balances[item.style][week - 1] / item.average < minimum for item in forecast_items
+        )
         if short and arrival not in used:
             wanted = {i.style: feet_to_target(i, balances[i.style][arrival - 1]) for i in items}
             place(arrival, "Projection", wanted)
@@ -185,14 +222,16 @@ def test_a_refresh_replaces_every_output_and_a_failed_one_leaves_none_current(sp
         tables = mill(products=[product(style, recipe=recipe)], forecasts=[forecast(style, 100)])
         jobs.refresh_carpet_plan(tables, out, CarpetParameters(date(2026, 3, 1), yarn_waste_pct=10))
     assert set(read_manifest(spark, out)["outputs"]) == {
-        *["rolls", "specs", "recipes", "forecast", "demand", "production", "weekly_flows"],
-        *["plan_sheet", "planned_orders", "yarn_demand", "yarn_demand_by_week"],
-        *["tufting_demand", "tufting_demand_by_week"],
+        "rolls", "specs", "recipes", "forecast", "demand", "production", "weekly_flows",
+        "plan_sheet", "planned_orders", "yarn_demand", "yarn_demand_by_week",
+        "tufting_demand", "tufting_demand_by_week",
     }
     sheet = read_published(spark, out, "plan_sheet").select("style", "style_name", "rolls", "w01")
     assert sheet.collect() == [("007", "", 6, 525.0)]
     assert read_published(spark, out, "yarn_demand_by_week").first().w01 == pytest.approx(1320)
-    assert read_published(spark, out, "tufting_demand").orderBy("due").first().due == date(2026, 3, 1)
+    assert read_published(
+        spark, out, "tufting_demand"
+    ).orderBy("due").first().due == date(2026, 3, 1)
 
     pq.write_table(pq.read_table(tables.path("forecasts")).drop("back"), tables.path("forecasts"))
     with pytest.raises(MissingColumnsError, match="table forecasts lacks required columns: back"):
@@ -208,7 +247,10 @@ def test_forecast_jobs_report_what_did_not_match(spark, mill, out):
     assert read_manifest(spark, out)["notes"] == {"unmatched_forecast_rows": 3}
     jobs.audit_forecast(tables, out)
     unmatched = [list(sku(style).values()) for style in ["Z", "B"]]
-    assert read_manifest(spark, out)["notes"] == {"matched_skus": 1, "first_unmatched_skus": unmatched}
+    assert read_manifest(spark, out)["notes"] == {
+        "matched_skus": 1,
+        "first_unmatched_skus": unmatched,
+    }
 
 
 @pytest.mark.parametrize("minimum", [-1, 2.001, 1000])

@@ -15,7 +15,10 @@ from tests.comparison import assert_same_rows
 def test_cells_keep_their_place_and_their_text(inline):
     rows = [[" 007 ", None, "a & <b>"], [], [None] * 27 + [12.5, "\N{NO-BREAK SPACE}"]]
     content = workbook({"Cover": [["x"]], "Data": rows}, inline)
-    assert decoders.read_sheet(content, BLANKS, "Data") == {1: {1: "007", 3: "a & <b>"}, 3: {28: "12.5"}}
+    assert decoders.read_sheet(content, BLANKS, "Data") == {
+        1: {1: "007", 3: "a & <b>"},
+        3: {28: "12.5"},
+    }
 
 
 def test_formulas_rich_text_and_cells_without_an_address():
@@ -58,12 +61,17 @@ def test_cells_get_unique_column_names_and_bad_files_are_listed(spark, mill, out
     names = ["Id", "Column2", "Id_1", "id", "Id_2", "Column6"]
     expected = [("in/good.XLSM", 3, n, name, str(n)) for n, name in enumerate(names, 1)]
     assert_same_rows(cells.collect(), expected)
-    assert [row.path for row in read_published(spark, out, "unreadable").collect()] == ["in/old.xls"]
+    assert [
+        row.path for row in read_published(spark, out, "unreadable").collect()
+    ] == ["in/old.xls"]
 
 
 def test_each_csv_file_is_read_by_its_own_header(mill):
     first = '\r\nId,Name\r\n1,"Müller, ""Jo""\r\n€"\r\n\r\n,\r\n2\r\n'.encode("cp1252")
-    files = [{"path": "in/a.csv", "content": first}, {"path": "in/b.CSV", "content": b"X, Id \nx,03"}]
+    files = [
+        {"path": "in/a.csv", "content": first},
+        {"path": "in/b.CSV", "content": b"X, Id \nx,03"},
+    ]
     columns = {"id": "Id", "name": "Name"}
     rows = read_rows(mill(inbox_files=files).inbox("in"), csv_layout("cp1252"), columns)
     expected = [("1", 'Müller, "Jo"\r\n€'), ("", ""), ("2", ""), ("03", "")]

@@ -51,7 +51,9 @@ def test_only_plain_numbers_parse(apply):
 
 
 def test_the_smallest_excess_takes_another_unit(apply):
-    gaps = [Decimal(gap) for gap in ["-1", "0", "0.0000000001", "0.3", "0.3000000001", "0.2999999999"]]
+    gaps = [
+        Decimal(gap) for gap in ["-1", "0", "0.0000000001", "0.3", "0.3000000001", "0.2999999999"]
+    ]
     tenth = numbers.exact(0.1).cast(numbers.QUANTITY)
     reach = numbers.units_to_cover(F.col("x"), tenth)
     exceed = numbers.units_to_cover(F.col("x"), tenth, exceed=True)
@@ -75,7 +77,13 @@ def test_carpet_units(apply):
 
 def test_day_serials(apply):
     serials = [45679, 1, 0, 100000, None]
-    assert apply(dates.serial_date("x"), serials, "int") == [TODAY, date(1901, 1, 1), None, None, None]
+    assert apply(dates.serial_date("x"), serials, "int") == [
+        TODAY,
+        date(1901, 1, 1),
+        None,
+        None,
+        None,
+    ]
     assert apply(dates.planner_date("x"), [45679], "int") == [date(2026, 1, 24)]
 
 

@@ -21,7 +21,11 @@ from millrace.plans.settings.documents import SettingsTemplate
 from millrace.plans.stock import queries as stock
 from tests.comparison import assert_same_rows, connect, defined
 
-SHEETS = {"rosters": ("FULL MONTH LIST", 11), "positions": ("Position Report", 3), "budgets": ("Sheet1", 1)}
+SHEETS = {
+    "rosters": ("FULL MONTH LIST", 11),
+    "positions": ("Position Report", 3),
+    "budgets": ("Sheet1", 1),
+}
 ROSTER = ["Subscriber ID", "Client ID", "Last Name", "First Name", "Billing Tier", "Plan", "Rate"]
 
 
@@ -42,13 +46,19 @@ def read_grid(content, sheet):
         return minidom.parseString(archive.read(part)).getElementsByTagName(name) if there else []
 
     def text(node, name):
-        return "".join(t.data for found in node.getElementsByTagName(name) for t in found.childNodes)
+        return "".join(
+            t.data for found in node.getElementsByTagName(name) for t in found.childNodes
+        )
 
-    links = {s.getAttribute("name"): s.getAttribute("r:id") for s in tags("xl/workbook.xml", "sheet")}
+    links = {
+        s.getAttribute("name"): s.getAttribute("r:id") for s in tags("xl/workbook.xml", "sheet")
+    }
     if sheet not in links:
         return None
     relations = tags("xl/_rels/workbook.xml.rels", "Relationship")
-    target = next(r.getAttribute("Target") for r in relations if r.getAttribute("Id") == links[sheet])
+    target = next(
+        r.getAttribute("Target") for r in relations if r.getAttribute("Id") == links[sheet]
+    )
     shared = [text(item, "t") for item in tags("xl/sharedStrings.xml", "si")]
     grid = defaultdict(dict)
     for cell in tags(f"xl/{target}", "c"):
@@ -109,7 +119,9 @@ def dropping(sample_dir):
         if pick(header, cells, "Active/Drop") == "DROPPING":
             pieces = [piece.strip(BLANKS) for piece in pick(header, cells, "SKU").split("-")]
             style, size, back, color = (pieces + [""] * 3)[:4]
-            names = [pick(header, cells, name) for name in ["Vendor", "Collection Name", "Color Name"]]
+            names = [
+                pick(header, cells, name) for name in ["Vendor", "Collection Name", "Color Name"]
+            ]
             rows.append((path, row_no, style, color, size, back, *names, cells.get(1, "")))
     return rows
 
@@ -154,7 +166,9 @@ def test_workbook_cells(spark, sample_dir):
             for column, value in cells.items():
                 name = header.get(column, f"Column{column}")
                 earlier = sum(other == name for at, other in header.items() if at < column)
-                expected.append((path, row_no, column, f"{name}_{earlier}" if earlier else name, value))
+                expected.append(
+                    (path, row_no, column, f"{name}_{earlier}" if earlier else name, value)
+                )
     assert_same_rows(exchange.workbook_cells(spark, sample_dir).collect(), expected)
 
 
@@ -172,9 +186,13 @@ def test_enrollment_audit(spark, sample_dir, roster):
     ]
     billed = [(row[3], row[6], row[8]) for row in roster if row[1]]
     paired = {row[0] for row in billed} & {row[0] for row in enrolled} - {""}
-    expected = [(b[0], "both", *b[1:], *e[1:]) for b in billed for e in enrolled if b[0] == e[0] != ""]
+    expected = [
+        (b[0], "both", *b[1:], *e[1:]) for b in billed for e in enrolled if b[0] == e[0] != ""
+    ]
     expected += [(b[0], "billed only", *b[1:], *[None] * 5) for b in billed if b[0] not in paired]
-    expected += [(e[0], "enrolled only", None, None, *e[1:]) for e in enrolled if e[0] not in paired]
+    expected += [
+        (e[0], "enrolled only", None, None, *e[1:]) for e in enrolled if e[0] not in paired
+    ]
     assert_same_rows(payroll.enrollment_audit(spark, sample_dir).collect(), expected)
 
 
@@ -214,7 +232,11 @@ def test_settings_flatten(spark, sample_dir, leaves):
         if value is None or isinstance(value, str):
             return "null" if value is None else "string", value, None
         is_boolean = isinstance(value, bool)
-        return ("boolean", json.dumps(value), None) if is_boolean else ("number", None, float(value))
+        return (
+            "boolean",
+            json.dumps(value),
+            None,
+        ) if is_boolean else ("number", None, float(value))
 
     expected = []
     for path, document in leaves.items():
@@ -232,7 +254,16 @@ def test_settings_validate(spark, sample_dir, leaves):
         word = value.strip(BLANKS).lower() if isinstance(value, str) else None
         return {
             "number": type(value) in (int, float) or number(word or "") is not None,
-            "boolean": value in (0, 1) or word in ("true", "false", "yes", "no", "y", "n", "1", "0"),
+            "boolean": value in (0, 1) or word in (
+                "true",
+                "false",
+                "yes",
+                "no",
+                "y",
+                "n",
+                "1",
+                "0",
+            ),
             "null": value is None or word in ("", "null"),
         }.get(kind, True)
 

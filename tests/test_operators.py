@@ -49,14 +49,18 @@ def test_rows_are_numbered_overall_without_passing_through_one_task(spark):
 
 
 def test_tied_rows_share_a_dense_number(spark):
-    rows = spark.createDataFrame([("a", None), ("a", None), ("a", 5), ("b", 9)], "key string, x int")
+    rows = spark.createDataFrame(
+        [("a", None), ("a", None), ("a", 5), ("b", 9)], "key string, x int"
+    )
     numbered = ranking.number_rows_densely(rows, ["key"], ["x"]).collect()
     assert_same_rows(numbered, [("a", None, 1), ("a", None, 1), ("a", 5, 2), ("b", 9, 1)])
 
 
 def test_the_median_is_exact(spark):
     rows = skewed_events() + [("even", 1, 0, 0), ("even", 4, 0, 0), ("one", 7, 0, 0)]
-    medians = ranking.exact_median(frame(spark, rows + [("none", None, 0, 0)]), ["key"], "second", "m")
+    medians = ranking.exact_median(
+        frame(spark, rows + [("none", None, 0, 0)]), ["key"], "second", "m"
+    )
     expected = [(g[0][0], float(statistics.median(row[1] for row in g))) for g in by_key(rows)]
     assert_same_rows(medians.collect(), expected)
 
@@ -160,7 +164,9 @@ def test_a_hot_key_is_split_when_joined_to_a_lookup(spark, settings, capsys, loo
 
 
 def test_wildcards_and_fallbacks(spark):
-    rows = spark.createDataFrame([("A", "1"), ("A", "2"), ("B", "1"), ("B", "2")], "k string, c string")
+    rows = spark.createDataFrame(
+        [("A", "1"), ("A", "2"), ("B", "1"), ("B", "2")], "k string, c string"
+    )
     scope = [("A", "", "any"), ("A", "1", "own"), ("B", "1", "own")]
     scope = spark.createDataFrame(scope, "k string, c string, via string")
     matched = joins.within_wildcard(rows, scope, ["k"], "c").select("k", "c")

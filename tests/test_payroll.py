@@ -36,7 +36,12 @@ def test_the_premium_is_a_third_of_overtime_and_a_quarter_of_double_time(spark,
 
 
 def test_rates_round_half_cents_to_even_under_any_multipliers(mill):
-    lines = [line(1, 2, 20.01), line(9, 1, 30), line(1, 2, 20.03, employee=2), line(9, 1, 30, employee=2)]
+    lines = [
+        line(1, 2, 20.01),
+        line(9, 1, 30),
+        line(1, 2, 20.03, employee=2),
+        line(9, 1, 30, employee=2),
+    ]
     audit = overtime.audit_rates(mill(pay_lines=lines).pay_lines, {1: 1, 9: 3})
     rows = audit.select("employee", "status", "paid_rate", "rate_difference").collect()
     assert_same_rows(rows, [(1, "single", 10, 0), (2, "Multiple Rates", None, Decimal("0.02"))])
@@ -44,12 +49,17 @@ def test_rates_round_half_cents_to_even_under_any_multipliers(mill):
 
 def test_the_pay_data_report_follows_its_parameters_and_names_nobody(spark, mill, out):
     person = {"unit": 7, "on_roster": "Y", "pay_freq": "W", "sex": "F"}
-    lines = [line(1, 100, 0, n, job_code=n, wages=wages, **person) for n, wages in enumerate([1000, 2000, 6000], 1)]
+    lines = [
+        line(1, 100, 0, n, job_code=n, wages=wages, **person)
+        for n, wages in enumerate([1000, 2000, 6000], 1)
+    ]
     parameters = PayDataParameters(
         plants=(Plant(7, "North"),), weekly_snapshot=date(2025, 6, 6), pay_bands=(Band(9, 0),)
     )
     report = jobs.publish_pay_data_report(mill(pay_lines=lines), out, parameters)
-    assert report.select("establishment", "pay_band", "establishment_total").collect() == [("North", 9, 3)] * 3
+    assert report.select(
+        "establishment", "pay_band", "establishment_total"
+    ).collect() == [("North", 9, 3)] * 3
     assert {row.on_snapshot for row in read_published(spark, out, "line_detail").collect()} == {"Y"}
     text = published_text(spark, out)
     assert "Made Up" not in text and "1234" not in text
@@ -58,16 +68,24 @@ def test_the_pay_data_report_follows_its_parameters_and_names_nobody(spark, mill
     filing = pay_data.state_filing(
         read_published(spark, out, "employees"),
         spark.createDataFrame(job_codes, "job_code int, job_category string, ordinal int"),
-        spark.createDataFrame([("M", 0, "B1", 1)], "sex string, ethnicity_code int, demographic string, ordinal int"),
-        spark.createDataFrame([("North", "Anytown", 1)], "establishment string, city string, ordinal int"),
+        spark.createDataFrame(
+            [("M", 0, "B1", 1)], "sex string, ethnicity_code int, demographic string, ordinal int"
+        ),
+        spark.createDataFrame(
+            [("North", "Anytown", 1)], "establishment string, city string, ordinal int"
+        ),
         parameters,
     )
-    figures = filing.select("job_category", "demographic", "city", "employees", "mean_rate", "median_rate")
+    figures = filing.select(
+        "job_category", "demographic", "city", "employees", "mean_rate", "median_rate"
+    )
     assert figures.collect() == [("A", None, "Anytown", 3, 30.0, 20.0)]
 
 
 def test_deductions_follow_the_order_of_the_list(mill, out):
-    lines = [{"employee": 1, "plan": plan, "amount": 5} for plan in ["A", "B", "B", "C", "unlisted"]]
+    lines = [
+        {"employee": 1, "plan": plan, "amount": 5} for plan in ["A", "B", "B", "C", "unlisted"]
+    ]
     plans = BenefitPlan("C", "second"), BenefitPlan("B", "first"), BenefitPlan("A", "first")
     report = jobs.publish_deduction_summary(mill(pay_lines=lines), out, DeductionParameters(plans))
     rows = report.select("sort_no", "plan", "amount").collect()
@@ -85,11 +103,17 @@ def test_blank_ids_match_nothing_and_bad_rosters_are_listed(spark, mill, out):
         "rosters/empty.xlsx": b"",
         "enrollment/a.csv": b"Tax ID,Employee\r\nX1,1\r\n,2\r\nx1,3\r\n",
     }
-    tables = mill(inbox_files=[{"path": path, "content": content} for path, content in files.items()])
+    tables = mill(
+        inbox_files=[{"path": path, "content": content} for path, content in files.items()]
+    )
     compared = jobs.audit_enrollment(tables.with_inbox_files("rosters", "enrollment"), out)
     assert_same_rows(
         compared.select("id", "status", "description").collect(),
-        [("X1", "both", "")] * 2 + [("", "billed only", None), ("", "enrolled only", ""), ("x1", "enrolled only", "")],
+        [("X1", "both", "")] * 2 + [
+            ("", "billed only", None),
+            ("", "enrolled only", ""),
+            ("x1", "enrolled only", ""),
+        ],
     )
     assert dict(read_published(spark, out, "unreadable_rosters").collect()) == {
         "rosters/no rate.xlsx": "no column named Rate",

@@ -20,10 +20,22 @@ from tests.comparison import assert_same_rows, defined
 
 def test_the_calendar_of_any_span_has_every_day_and_the_right_long_years(mill, out):
     first, last = date(2016, 1, 1), date(2041, 12, 31)
-    days = {row.day: row for row in jobs.publish_calendar(mill(), out, jobs.CalendarSpan(first, last)).collect()}
+    days = {
+        row.day: row
+        for row in jobs.publish_calendar(mill(), out, jobs.CalendarSpan(first, last)).collect()
+    }
     assert len(days) == (last - first).days + 1
-    assert {row.fiscal_year for row in days.values() if row.week == 53} == {2016, 2022, 2028, 2033, 2039}
-    assert days[date(2025, 12, 28)][-6:] == ("Jan 2026", 202601, "2026 Week 1", "2026W01", "2026 Q1", "2026Q01")
+    assert {
+        row.fiscal_year for row in days.values() if row.week == 53
+    } == {2016, 2022, 2028, 2033, 2039}
+    assert days[date(2025, 12, 28)][-6:] == (
+        "Jan 2026",
+        202601,
+        "2026 Week 1",
+        "2026W01",
+        "2026 Q1",
+        "2026Q01",
+    )
     assert (days[date(2022, 12, 31)].month, days[date(2022, 12, 31)].weeks_in_month) == (12, 5)
     assert days[first].month_start == date(2015, 12, 27)
 
@@ -41,24 +53,42 @@ def test_the_order_history_has_every_week_even_across_a_53_week_year(mill, out):
 
 def test_budget_rows_are_typed_and_what_is_skipped_is_listed(spark, mill, out):
     header = ["Net Posting 02", " FY ", "Business Unit", "Business Unit", "CAT 11"]
-    rows = [header, ["1,200.50", 2026.0, "007", "East", 1.5], ["n/a", "2025"], [9, "Total"], [9, 1899]]
+    rows = [
+        header,
+        ["1,200.50", 2026.0, "007", "East", 1.5],
+        ["n/a", "2025"],
+        [9, "Total"],
+        [9, 1899],
+    ]
     files = [
         {"path": "budgets/good.xlsx", "content": workbook({"Sheet1": rows})},
         # This file is damaged on purpose, made up for the test.
         {"path": "budgets/bad.xlsx", "content": b"PK"},
     ]
     ledger = jobs.load_budgets(mill(inbox_files=files), out)
-    typed = ledger.select("row_no", "fiscal_year", "unit", "unit_name", "territory", "january", "february")
-    expected = [(2, 2026, 7, "East", None, None, Decimal("1200.5")), (3, 2025, None, "", None, None, None)]
+    typed = ledger.select(
+        "row_no", "fiscal_year", "unit", "unit_name", "territory", "january", "february"
+    )
+    expected = [
+        (2, 2026, 7, "East", None, None, Decimal("1200.5")),
+        (3, 2025, None, "", None, None, None),
+    ]
     assert_same_rows(typed.collect(), expected)
     skipped = read_published(spark, out, "skipped").select("path", "row_no").collect()
-    assert_same_rows(skipped, [("budgets/bad.xlsx", None), ("budgets/good.xlsx", 4), ("budgets/good.xlsx", 5)])
+    assert_same_rows(
+        skipped, [("budgets/bad.xlsx", None), ("budgets/good.xlsx", 4), ("budgets/good.xlsx", 5)]
+    )
 
 
 @pytest.mark.usefixtures("many_partitions")
 def test_one_contracts_statement_is_written_in_its_order(spark, odd_dir, out):
-    statement = jobs.publish_rebate_statements(Tables(spark, odd_dir), out, RebateParameters(contract="K1"))
-    assert_same_rows(statement.collect(), [row for row in defined("rebate_statement", odd_dir).rows if row[0] == "K1"])
+    statement = jobs.publish_rebate_statements(
+        Tables(spark, odd_dir), out, RebateParameters(contract="K1")
+    )
+    assert_same_rows(
+        statement.collect(),
+        [row for row in defined("rebate_statement", odd_dir).rows if row[0] == "K1"],
+    )
     files = sorted(Path(out, "statements").glob("*.parquet"))
     numbers = [number for file in files for number in pq.read_table(file)["sort_no"].to_pylist()]
     assert len(files) > 1 and numbers == sorted(numbers)

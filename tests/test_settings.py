@@ -25,7 +25,7 @@ def documents(**texts):
 
 def test_leaves_are_found_at_any_depth_and_the_last_of_a_repeated_name_counts(spark, mill):
     deep = '{"d":' * 60 + "1e2" + "}" * 60
-    text = f'{{"a": 1, "a": " x ", "b.c": true, "b": {{"c": null, "none": {{}}}}, "": "", "d": {deep}}}'
+    text = '{"a": 1, "a": " x ", "b.c": true, "b": {"c": null, "none": {}}, "": "", "d": %s}' % deep
     rows = queries.settings_flatten(spark, mill(inbox_files=documents(one=text, empty="{}")).folder)
     assert_same_rows(
         rows.drop("path").collect(),
@@ -53,14 +53,21 @@ def test_only_valid_documents_are_written_and_they_get_the_templates_types(mill,
     )
     problems = jobs.validate_settings(mill(inbox_files=files), out, TEMPLATE)
     expected = [(name, "mistyped") for name in ["a.weeks", "a.b.on", "max"]]
-    expected += [("a.weeks", "duplicate"), ("name", "missing"), ("Name", "unexpected"), ("", "rejected")]
+    expected += [
+        ("a.weeks", "duplicate"),
+        ("name", "missing"),
+        ("Name", "unexpected"),
+        ("", "rejected"),
+    ]
     assert_same_rows(problems.select("setting", "problem").collect(), expected)
     written = "".join(file.read_text() for file in Path(out, "valid_documents").glob("*.json"))
     typed = {"a": {"weeks": 1200, "b": {"on": False}}, "max": None, "name": "7"}
     assert json.loads(written) == {"path": "settings/valid.json", "settings": typed}
 
 
-@pytest.mark.parametrize("extra", [Setting("a", "string"), Setting("max", "null"), Setting("x", "list")])
+@pytest.mark.parametrize(
+    "extra", [Setting("a", "string"), Setting("max", "null"), Setting("x", "list")]
+)
 def test_a_contradictory_template_is_refused(extra):
     with pytest.raises(ValueError):
         SettingsTemplate((*TEMPLATE.settings, extra))

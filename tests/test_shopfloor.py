@@ -43,7 +43,12 @@ def test_only_the_last_cut_of_a_roll_has_a_remnant_even_across_midnight(mill, ou
     ]
     tables = mill(machines=[MACHINE], floor_events=log)
     summary = jobs.publish_daily_cuts(tables, out, CutParameters(TUESDAY, TUESDAY)).first()
-    assert (summary.report_day, summary.active_hours, summary.cut_ft, summary.rolls) == (TUESDAY, 1, 60, 1)
+    assert (
+        summary.report_day,
+        summary.active_hours,
+        summary.cut_ft,
+        summary.rolls,
+    ) == (TUESDAY, 1, 60, 1)
     detail = read_published(tables.spark, out, "cut_detail").orderBy("event_id")
     assert_same_rows(
         detail.select("is_first", "is_last", "giveaway", "gave_away_ft", "cut_min").collect(),
@@ -104,11 +109,17 @@ def test_standards_are_null_where_the_cuts_do_not_determine_them(spark, mill):
     log += [cut("too few", n, parent_roll=str(n // 2), feet=n) for n in range(20)]
     machines = [MACHINE | {"machine": name} for name in ["all first", "one length", "too few"]]
     fits = queries.cut_time_standards_fit(spark, mill(machines=machines, floor_events=log).folder)
-    assert_same_rows(fits.collect(), [(name, 20, *[None] * 4) for name in ["all first", "one length"]])
+    assert_same_rows(
+        fits.collect(), [(name, 20, *[None] * 4) for name in ["all first", "one length"]]
+    )
 
 
 def test_feeds_survive_a_stop_and_pick_up_late_events_once(spark, mill, out, monkeypatch):
-    log = [scan(code, f"{day} 10:00") for day in (MONDAY, TUESDAY) for code in ["MSR", "WASTE", "LOC", "CUT"]]
+    log = [
+        scan(code, f"{day} 10:00")
+        for day in (MONDAY, TUESDAY)
+        for code in ["MSR", "WASTE", "LOC", "CUT"]
+    ]
     parameters = FeedParameters(today=date(2026, 1, 8), first_mark=MONDAY, overlap_days=2)
 
     def stop(*_):
@@ -122,6 +133,8 @@ def test_feeds_survive_a_stop_and_pick_up_late_events_once(spark, mill, out, mon
     assert ActivityFeeds(spark, out).mark() == TUESDAY
 
     log += [scan("MSR", f"{MONDAY} 11:00"), scan("MSR", f"{TUESDAY} 11:00")]
-    feeds = jobs.extract_roll_activity(mill(floor_events=log), out, replace(parameters, today=date(2026, 1, 9)))
+    feeds = jobs.extract_roll_activity(
+        mill(floor_events=log), out, replace(parameters, today=date(2026, 1, 9))
+    )
     assert sorted(row.event_id for row in feeds.collect()) == [1, 2, 5, 6, 7, 8, 10]
     assert len(list(Path(out, "feeds").glob("feed=*"))) == 4

@@ -23,7 +23,9 @@ CELLS = "day date, name string, value int"
 
 def test_the_first_record_of_a_trimmed_key_is_the_master(mill):
     tables = mill(products=[sku("A\t") | {"style_name": " first "}, sku("A") | {"roll_size": 9}])
-    assert tables.products.select("style", "style_name", "roll_size").collect() == [("A", "first", 0)]
+    assert tables.products.select(
+        "style", "style_name", "roll_size"
+    ).collect() == [("A", "first", 0)]
 
 
 def test_kinds_dates_and_columns_reach_the_scan(mill, capsys):
@@ -98,7 +100,12 @@ def stored(spark, out):
 
 
 UPDATE = [(FEB, "a", None), (MAR, "c", 5)]
-MERGED = [(JAN, "a", 1, "kept"), (FEB, "a", None, "updated"), (FEB, "b", 3, "kept"), (MAR, "c", 5, "inserted")]
+MERGED = [
+    (JAN, "a", 1, "kept"),
+    (FEB, "a", None, "updated"),
+    (FEB, "b", 3, "kept"),
+    (MAR, "c", 5, "inserted"),
+]
 
 
 def test_an_upsert_touches_only_its_months_and_can_be_repeated(spark, stored, out):

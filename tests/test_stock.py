@@ -30,7 +30,9 @@ def test_weeks_of_undyed_stock_count_sales_under_other_names(mill, out):
             sale("used", "2026-04-03", 999),
         ],
     )
-    report = jobs.publish_greige_report(tables, out, GreigeParameters(date(2026, 4, 6), min_length_ft=10))
+    report = jobs.publish_greige_report(
+        tables, out, GreigeParameters(date(2026, 4, 6), min_length_ft=10)
+    )
     rows = report.select("sort_no", "style", "grade1_sy", "usage", "weeks", "planned_sy").collect()
     assert rows == [(1, "used", 1000, 100, 6.0, None), (2, "idle", 0, 0, None, None)]
 
@@ -55,6 +57,8 @@ def test_the_drop_report_gives_a_sku_listed_twice_its_figures_twice(spark, mill,
     )
     report = jobs.publish_drop_report(tables, out, DropParameters(("H9",), ("0600",), ("11",)))
     figures = report.select("style", "on_hand", "assigned", "reserved", "on_order", "available")
-    assert_same_rows(figures.collect(), [("007", 200.0, 60.0, 20.0, 7.0, 127.0)] * 2 + [("008", *[0.0] * 5)])
+    assert_same_rows(
+        figures.collect(), [("007", 200.0, 60.0, 20.0, 7.0, 127.0)] * 2 + [("008", *[0.0] * 5)]
+    )
     lots = read_published(spark, out, "on_hand_by_lot").select("lot", "area").collect()
     assert dict(lots) == {"D": 120, "P": 80}

@@ -63,14 +63,18 @@ def test_a_late_scan_counts_but_does_not_move_the_roll(spark, follow, out):
 def test_a_late_cut_corrects_its_shift_and_a_repeated_one_does_not(spark, follow, out):
     late = [cut(1, "12:00"), cut(2, "07:00"), cut(3, "20:00")]
     follow(jobs.follow_shift_totals, scans_file, [cut(1, "12:00")], late)
-    assert scans.shift_totals_table(spark, out).read().collect() == [(DAY, "M1", 1, 2, 20.0, at(7), at(12))]
+    assert scans.shift_totals_table(spark, out).read().collect() == [
+        (DAY, "M1", 1, 2, 20.0, at(7), at(12))
+    ]
 
 
 def test_late_cuts_extend_and_split_stored_runs(spark, follow, out):
     early = [cut(1, "08:00"), cut(2, "10:00"), cut(9, "10:00", machine="M2")]
     late = [cut(2, "10:00"), cut(3, "09:00", parent="Q"), cut(4, "01:00"), cut(5, "23:00")]
     follow(jobs.follow_cut_runs, scans_file, early, late)
-    runs = scans.cut_runs_table(spark, out).read().select("first_event_id", "parent_roll", "ended", "cuts")
+    runs = scans.cut_runs_table(spark, out).read().select(
+        "first_event_id", "parent_roll", "ended", "cuts"
+    )
     expected = [(4, "P", at(8), 2), (3, "Q", at(9), 1), (2, "P", at(23), 2), (9, "P", at(10), 1)]
     assert_same_rows(runs.collect(), expected)
 
@@ -95,8 +99,12 @@ def test_a_broken_page_is_set_aside_and_the_stream_goes_on(spark, follow, out):
     page = json.dumps({"value": [{"field_9": f"{DAY}T10:00:00Z", "field_2": 4, "field_3": "M1"}]})
     # The page that is cut short is made up for the test.
     follow(jobs.follow_weekly_waste, page_files, [page], [page[:-3], page])
-    assert waste.weekly_waste_table(spark, out).read().collect() == [(date(2026, 1, 4), "Cabling", "", 2, 8)]
-    assert waste.set_aside_table(spark, out).read().collect() == [("waste/late0.json", None, "broken page")]
+    assert waste.weekly_waste_table(spark, out).read().collect() == [
+        (date(2026, 1, 4), "Cabling", "", 2, 8)
+    ]
+    assert waste.set_aside_table(spark, out).read().collect() == [
+        ("waste/late0.json", None, "broken page")
+    ]
 
 
 @pytest.mark.parametrize(
@@ -110,7 +118,10 @@ def test_a_broken_page_is_set_aside_and_the_stream_goes_on(spark, follow, out):
 def test_compaction_changes_no_row_and_spares_reading_old_batches(spark, out, merge, expected):
     table = LiveTable(spark, out, "key string, n long", ["key"], merge, compact_every=2)
     for batch in [0, 1, 2, 2, 3]:
-        rows = [("all", batch), ("odd" if batch % 2 else "even", batch)] + [("once", 7)] * (batch == 0)
+        rows = [
+            ("all", batch),
+            ("odd" if batch % 2 else "even", batch),
+        ] + [("once", 7)] * (batch == 0)
         table.upsert(spark.createDataFrame(rows, "key string, n long"), batch)
     assert_same_rows(table.read().collect(), expected)
     batches = {Path(file).parent.name[-9:] for file in table.read().inputFiles()}

@@ -33,7 +33,11 @@ def test_broken_pages_and_entries_without_a_time_are_set_aside(spark, mill, out)
         "two pages": good["content"] * 2,
         "no list": b'{"value": {}}',
     }
-    files = [good, page("empty"), *(page(name) | {"content": text} for name, text in damaged.items())]
+    files = [
+        good,
+        page("empty"),
+        *(page(name) | {"content": text} for name, text in damaged.items()),
+    ]
     entries = jobs.load_waste_feed(mill(inbox_files=files), out)
     assert_same_rows(entries.select("entry_no", "lbs").collect(), [(2, 1000), (5, None)])
     expected = [("waste/good.json", number, "no valid time") for number in (1, 3, 4)]
@@ -58,7 +62,9 @@ def test_a_week_that_is_backfilled_again_is_replaced_and_others_stay(spark, mill
         )
 
     jobs.backfill_cost_history(plant("Old"), out, CostingParameters(date(2025, 8, 31), WEEK_2))
-    stored = jobs.backfill_cost_history(plant("New"), out, CostingParameters(date(2025, 9, 7), WEEK_2))
+    stored = jobs.backfill_cost_history(
+        plant("New"), out, CostingParameters(date(2025, 9, 7), WEEK_2)
+    )
     assert stored.count() == 2 * (len(STANDING_ITEMS) + 1)
     sheet = read_published(spark, out, "by_week")
     assert sheet.columns == ["week_end", *STANDING_ITEMS, "New..", "Old.."]
@@ -69,7 +75,9 @@ def test_a_week_that_is_backfilled_again_is_replaced_and_others_stay(spark, mill
 def test_late_pages_add_cells_and_columns_however_often_they_are_merged(spark, mill, out):
     since = date(2025, 10, 1)
     early = page("early", entry(WEEK_1, 5), entry(WEEK_1, 1, ""))
-    late = page("late", entry(WEEK_1, "0.5"), entry(WEEK_2, 3, "New"), modified=datetime(2025, 10, 2))
+    late = page(
+        "late", entry(WEEK_1, "0.5"), entry(WEEK_2, 3, "New"), modified=datetime(2025, 10, 2)
+    )
     tables = mill(inbox_files=[early, late])
     jobs.merge_waste_history(tables.as_of(since), out)
     assert read_published(spark, out, "by_week").columns == ["week_end", "Cabling..", "Undefined"]

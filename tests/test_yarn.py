@@ -80,7 +80,9 @@ def test_each_planner_needs_what_the_one_before_published(spark, mill, out):
     assert (group.remaining, group.rec_w01, group.rec_w02, group.rec_w08) == (-20, 0, -7, -6)
 
 
-@pytest.mark.parametrize("wrong", [{"min_lot_lbs": -1}, {"order_span": 0}, {"first_order_week": 18}])
+@pytest.mark.parametrize(
+    "wrong", [{"min_lot_lbs": -1}, {"order_span": 0}, {"first_order_week": 18}]
+)
 def test_senseless_parameters_are_refused(wrong):
     with pytest.raises(ValueError):
         YarnParameters(**wrong)
