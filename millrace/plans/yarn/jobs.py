@@ -1,12 +1,15 @@
 """Running the yarn planner and the yarn mill's planner, each on what the one before published."""
 
+from datetime import date
+
+from millrace.functions.dates import sunday_of
 from millrace.operators.columns import conform
 from millrace.plans.yarn import mill, outputs, reports, specs
 from millrace.plans.yarn.blends import listed_yarns
 from millrace.plans.yarn.parameters import MillParameters, YarnParameters
 from millrace.plans.yarn.planner import YarnPlanner
 from millrace.plans.yarn.supply import with_design_counts
-from millrace.sources.publication import publishing, read_published
+from millrace.sources.publication import publishing, read_manifest, read_published
 from millrace.sources.tables import Tables
 
 
@@ -15,11 +18,13 @@ def refresh_yarn_plan(
 ) -> None:
     """Plan yarn orders for the demand published in ``carpet_folder``.
 
-    Without that demand the run fails. Without the recipes it only shows no designs per yarn.
+    The run fails without that demand, or if it was planned in another week. Without the recipes
+    it only shows no designs per yarn.
     """
     spark = tables.spark
     with publishing(spark, folder, parameters) as out:
         tables.require(*YarnPlanner.INPUTS)
+        _require_same_week(read_manifest(spark, carpet_folder), parameters.today)
         demand = read_published(spark, carpet_folder, "yarn_demand", outputs.CARPET_DEMAND)
         recipes = read_published(
             spark, carpet_folder, "recipes", outputs.CARPET_RECIPES, missing_ok=True
@@ -54,3 +59,10 @@ def publish_spec_matrix(tables: Tables, folder: str) -> None:
     """Publish every process spec with its yarn's components, beam by beam."""
     with publishing(tables.spark, folder) as out:
         out.table("spec_matrix", specs.spec_matrix(tables.yarns))
+
+
+def _require_same_week(upstream: dict, today: date) -> None:
+    """Week numbers count from a run's own today, so runs of different weeks do not line up."""
+    planned_on = upstream["parameters"].get("today")
+    if planned_on and sunday_of(date.fromisoformat(planned_on)) != sunday_of(today):
+        raise ValueError(f"the carpet plan is of {planned_on}, not of the week of {today}")

@@ -1,11 +1,13 @@
 """The yarn planner on hand-worked cases, and the quality of the yarn clusters."""
 
+from datetime import date
 from decimal import Decimal
 
 import numpy as np
 import pytest
 
 from millrace.functions.units import PARTS_PER_POUND
+from millrace.plans.carpet.parameters import CarpetParameters
 from millrace.plans.yarn import jobs, outputs, specs, supply
 from millrace.plans.yarn.parameters import MillParameters, YarnParameters
 from millrace.plans.yarn.planner import YarnPlanner
@@ -80,6 +82,13 @@ def test_each_planner_needs_what_the_one_before_published(spark, mill, out):
     assert (group.remaining, group.rec_w01, group.rec_w02, group.rec_w08) == (-20, 0, -7, -6)
 
 
+def test_demand_that_was_planned_in_another_week_is_refused(spark, mill, out):
+    with publishing(spark, f"{out}/carpet", CarpetParameters(date(2026, 1, 17))) as last_week:
+        last_week.table("yarn_demand", weekly_demand(spark, "N", PARTS_PER_POUND))
+    with pytest.raises(ValueError, match="not of the week of 2026-01-23"):
+        jobs.refresh_yarn_plan(mill(), f"{out}/plan", f"{out}/carpet")
+
+
 @pytest.mark.parametrize(
     "wrong", [{"min_lot_lbs": -1}, {"order_span": 0}, {"first_order_week": 18}]
 )
