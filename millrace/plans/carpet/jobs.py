@@ -19,7 +19,7 @@ def refresh_carpet_plan(
     with publishing(tables.spark, folder, parameters) as out:
         tables.require(*CarpetPlanner.INPUTS)
         planner = CarpetPlanner(tables, parameters)
-        planner.keep("production", "sku_forecast", "recipes")
+        planner.keep_inputs()
         out.meanwhile(lambda: _publish_extracts(planner, out))
         planner.keep("schedule")
         out.csv("planned_orders", conform(planner.planned_orders, outputs.PLANNED_ORDERS))
@@ -36,10 +36,19 @@ def refresh_yarn_demand(
     with publishing(tables.spark, folder, parameters) as out:
         tables.require(*CarpetPlanner.INPUTS)
         planner = CarpetPlanner(tables, parameters)
-        planner.keep("production", "recipes")
+        planner.keep_inputs()
         _publish_yarn_demand(planner, out)
 
 
+def publish_cycle_report(
+    tables: Tables, folder: str, parameters: CarpetParameters = CarpetParameters()
+) -> None:
+    """Publish every SKU's position and recommendation, with totals and in report order."""
+    with publishing(tables.spark, folder, parameters) as out:
+        report = conform(CarpetPlanner(tables, parameters).report, outputs.CYCLE_REPORT)
+        out.csv("report", report.orderBy("planning_group", "sort_no"))
+
+
 def load_forecast(tables: Tables, folder: str) -> DataFrame:
     """Publish the weekly forecast of planned SKUs, noting how many sheet rows match none."""
     with publishing(tables.spark, folder) as out:

@@ -4,7 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from millrace.model import SKU
+from millrace.model import GROUP, SKU
 from millrace.operators.joins import within
 from millrace.plans.carpet import (
     catalog,
@@ -13,6 +13,7 @@ from millrace.plans.carpet import (
     materials,
     position,
     replenishment,
+    reports,
     schedule,
     supply,
 )
@@ -31,20 +32,27 @@ class CarpetPlanner(Stages):
         self.tables = tables
         self.parameters = parameters
 
+    @cached_property
+    def products(self) -> DataFrame:
+        """The part of the product master that planning needs."""
+        described = ["style_name", "color_name", "dye_type", "roll_size", "face_wt"]
+        made_as = ["spec_style", "specs", "aliases", "recipe"]
+        return self.tables.products.select("rec_no", *SKU, *GROUP, *described, *made_as)
+
     @cached_property
     def planned(self) -> DataFrame:
         """The products on the planning list."""
-        return catalog.planned_products(self.tables.products)
+        return catalog.planned_products(self.products)
 
     @cached_property
     def specs(self) -> DataFrame:
         """How each planned SKU is made."""
-        return catalog.product_specs(self.tables.products, self.tables.machines)
+        return catalog.product_specs(self.products, self.tables.machines)
 
     @cached_property
     def recipes(self) -> DataFrame:
         """The yarns of each planned design."""
-        return catalog.yarn_recipes(self.tables.products)
+        return catalog.yarn_recipes(self.products)
 
     @cached_property
     def sku_forecast(self) -> DataFrame:
@@ -115,6 +123,11 @@ class CarpetPlanner(Stages):
         """The position with the rolls to make now."""
         return replenishment.recommend_rolls(self.position, self.parameters.cover)
 
+    @cached_property
+    def report(self) -> DataFrame:
+        """The recommendations with their totals, the most urgent color group first."""
+        return reports.cycle_report(self.recommendations, self.run_sizes)
+
     @cached_property
     def schedule(self) -> DataFrame:
         """The recommendations with the rolls to make over the whole horizon."""
@@ -137,6 +150,11 @@ class CarpetPlanner(Stages):
             self.planned_orders, self.production, self.position, self.recipes, self.parameters.today
         )
 
+    def keep_inputs(self) -> None:
+        """Materialize the inputs that a run reads again and again on its way to the yarn demand."""
+        self.keep("products", "sku_forecast")
+        self.keep("production", "recipes")
+
     def yarn_demand_for(self, planned_orders: DataFrame) -> DataFrame:
         """Yarn per week for the open orders and any list of planned ones."""
         return materials.yarn_demand(

@@ -10,7 +10,6 @@ from millrace.plans.carpet import (
     outputs,
     position,
     replenishment,
-    reports,
     schedule,
     supply,
 )
@@ -131,9 +130,7 @@ def production_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cycle_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position and recommendation per SKU, with color group and planning group totals."""
-    planner = _planner(spark, data_dir)
-    report = reports.cycle_report(planner.recommendations, planner.run_sizes)
-    return conform(report, outputs.CYCLE_REPORT)
+    return conform(_planner(spark, data_dir).report, outputs.CYCLE_REPORT)
 
 
 def yarn_demand(spark: SparkSession, data_dir: str) -> DataFrame:

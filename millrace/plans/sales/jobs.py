@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from millrace.model import DEFAULT_TODAY
 from millrace.operators.reshape import date_spine
 from millrace.plans.sales import budgets, calendar, forecasting, orders, rebates, revenue
 from millrace.plans.sales.forecasting import ForecastParameters
@@ -17,11 +18,12 @@ from millrace.workspace import materialize
 
 
 @dataclass(frozen=True)
-class CalendarSpan:
+class CalendarParameters:
     """The calendar's first and last day; by default the years around the latest invoice."""
 
     first: date | None = None
     last: date | None = None
+    today: date = DEFAULT_TODAY
 
     def __post_init__(self) -> None:
         if (self.first is None) != (self.last is None):
@@ -29,15 +31,16 @@ class CalendarSpan:
 
 
 def publish_calendar(
-    tables: Tables, folder: str, parameters: CalendarSpan = CalendarSpan()
+    tables: Tables, folder: str, parameters: CalendarParameters = CalendarParameters()
 ) -> DataFrame:
-    """Publish the fiscal date dimension as a table for other jobs."""
+    """Publish the fiscal date dimension for other jobs, and each day's flags against today."""
     with publishing(tables.spark, folder, parameters) as out:
         if parameters.first and parameters.last:
             days = date_spine(tables.spark, parameters.first, parameters.last)
         else:
-            days = calendar.days_around_sales(tables.invoice_lines)
+            days = materialize(calendar.days_around_sales(tables.invoice_lines))
         out.table("calendar", calendar.fiscal_calendar(days))
+        out.table("relative_periods", calendar.relative_periods(days, parameters.today))
     return read_published(tables.spark, folder, "calendar")
 
 

@@ -2,6 +2,8 @@
 
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from millrace.functions.dates import sunday_of
 from millrace.operators.columns import conform
 from millrace.plans.yarn import mill, outputs, reports, specs
@@ -21,15 +23,8 @@ def refresh_yarn_plan(
     The run fails without that demand, or if it was planned in another week. Without the recipes
     it only shows no designs per yarn.
     """
-    spark = tables.spark
-    with publishing(spark, folder, parameters) as out:
-        tables.require(*YarnPlanner.INPUTS)
-        _require_same_week(read_manifest(spark, carpet_folder), parameters.today)
-        demand = read_published(spark, carpet_folder, "yarn_demand", outputs.CARPET_DEMAND)
-        recipes = read_published(
-            spark, carpet_folder, "recipes", outputs.CARPET_RECIPES, missing_ok=True
-        )
-        planner = YarnPlanner(tables, demand, parameters)
+    with publishing(tables.spark, folder, parameters) as out:
+        planner, recipes = _open_planner(tables, carpet_folder, parameters)
         out.table("stock", conform(planner.stock, outputs.STOCK))
         planner.keep_supply()
         out.table("pending_orders", conform(planner.pending, outputs.PENDING_ORDERS))
@@ -37,10 +32,20 @@ def refresh_yarn_plan(
         ledger = with_design_counts(planner.lots, recipes)
         out.table("lot_ledger", conform(ledger, outputs.LOT_LEDGER))
         out.table("blend_demand", conform(planner.blend_demand, outputs.BLEND_DEMAND))
-        out.csv("balance_sheet", reports.balance_sheet(planner.balance, demand, recipes))
+        out.csv("balance_sheet", reports.balance_sheet(planner.balance, planner.demand, recipes))
         out.csv("recommendations", conform(planner.orders, outputs.RECOMMENDATIONS))
 
 
+def publish_yarn_report(
+    tables: Tables, folder: str, carpet_folder: str, parameters: YarnParameters = YarnParameters()
+) -> None:
+    """Publish the weekly yarn balances with totals and one week's orders, in report order."""
+    with publishing(tables.spark, folder, parameters) as out:
+        planner, recipes = _open_planner(tables, carpet_folder, parameters)
+        report = conform(planner.report(recipes), outputs.YARN_REPORT)
+        out.csv("report", report.orderBy("planning_group", "sort_no"))
+
+
 def refresh_yarn_production(
     tables: Tables, folder: str, yarn_folder: str, parameters: MillParameters = MillParameters()
 ) -> None:
@@ -61,6 +66,20 @@ def publish_spec_matrix(tables: Tables, folder: str) -> None:
         out.table("spec_matrix", specs.spec_matrix(tables.yarns))
 
 
+def _open_planner(
+    tables: Tables, carpet_folder: str, parameters: YarnParameters
+) -> tuple[YarnPlanner, DataFrame]:
+    """Check all inputs, and return a planner on the published demand, and the recipes."""
+    spark = tables.spark
+    tables.require(*YarnPlanner.INPUTS)
+    _require_same_week(read_manifest(spark, carpet_folder), parameters.today)
+    demand = read_published(spark, carpet_folder, "yarn_demand", outputs.CARPET_DEMAND)
+    recipes = read_published(
+        spark, carpet_folder, "recipes", outputs.CARPET_RECIPES, missing_ok=True
+    )
+    return YarnPlanner(tables, demand, parameters), recipes
+
+
 def _require_same_week(upstream: dict, today: date) -> None:
     """Week numbers count from a run's own today, so runs of different weeks do not line up."""
     planned_on = upstream["parameters"].get("today")

@@ -4,7 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from millrace.plans.yarn import balance, blends, supply
+from millrace.plans.yarn import balance, blends, reports, supply
 from millrace.plans.yarn.parameters import YarnParameters
 from millrace.sources.tables import Tables
 from millrace.workspace import Stages, materialize
@@ -79,3 +79,8 @@ class YarnPlanner(YarnSupply):
     def orders(self) -> DataFrame:
         """What each yarn group should order in each week."""
         return balance.recommend_orders(self.balance, self.parameters)
+
+    def report(self, recipes: DataFrame) -> DataFrame:
+        """The balances with their totals, which carry the report week's orders."""
+        week = self.parameters.report_week
+        return reports.yarn_report(self.balance, self.demand, recipes, self.orders, week)

@@ -65,12 +65,16 @@ def yarn_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(yarn.balance, outputs.BALANCE)
 
 
+def yarn_balance_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per yarn with its stock and demand, and its arrivals and balance for each week."""
+    carpet, yarn = _planners(spark, data_dir)
+    return reports.balance_sheet(yarn.balance, yarn.demand, carpet.recipes)
+
+
 def yarn_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yarn balances with totals that carry the first order week's recommendation."""
+    """Yarn balances with totals that carry one week's order recommendation."""
     carpet, yarn = _planners(spark, data_dir)
-    week = yarn.parameters.first_order_week
-    report = reports.yarn_report(yarn.balance, yarn.demand, carpet.recipes, yarn.orders, week)
-    return conform(report, outputs.YARN_REPORT)
+    return conform(yarn.report(carpet.recipes), outputs.YARN_REPORT)
 
 
 def yarn_shortage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,6 +120,7 @@ def blend_explosion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _planners(spark: SparkSession, data_dir: str) -> tuple[CarpetPlanner, YarnPlanner]:
     carpet = CarpetPlanner(Tables(spark, data_dir))
+    carpet.keep_inputs()
     return carpet, YarnPlanner(carpet.tables, carpet.yarn_demand)
 
 

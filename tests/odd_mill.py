@@ -5,19 +5,24 @@ padded, blank or null; numbers are null, zero or negative; lists hold nulls; lin
 names, tax ids and damaged files in it are made up for the tests.
 """
 
+import csv
+import io
 import json
 import random
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
 from millrace.functions.series import week_names
+from millrace.plans.payroll.enrollment import ENROLLMENT_HEADERS, ROSTER_HEADERS
+from millrace.plans.settings.documents import SettingsTemplate
 from millrace.plans.waste.tufting import CATEGORIES
 from millrace.plans.yarn.specs import SETTINGS
-from tests.builders import serial, write_tables
+from tests.builders import serial, workbook, write_tables
 
 TODAY = serial("2026-01-23")
 PADDING = ["  ", "\t", "\N{NO-BREAK SPACE}", "\r\n"]
 MACHINES = ["M1", "M2", "M3", "M4", "m1", ""]
+PEOPLE = ["X1", " X1", "x1", "X2", "007", " "]
 AWKWARD_TEXT = ["Ábaco", 'say "hi", twice', "two\nlines", "a\r\nb\rc", "back\\slash", "#1", "null"]
 
 
@@ -38,7 +43,7 @@ def write_odd_mill(folder: Path, seed: int) -> str:
         pay_lines=[mill.pay_line() for _ in range(900)],
         floor_events=events + mill.choices(events, k=300),
         machines=[mill.machine() for _ in range(9)],
-        inbox_files=[mill.waste_page(number) for number in range(20)],
+        inbox_files=[build(number) for build in mill.file_builders() for number in range(20)],
     )
 
 
@@ -372,6 +377,93 @@ class _OddMill(random.Random):
             "np": self.text("N", "P"),
         }
 
+    def file_builders(self) -> list:
+        return [
+            self.roster,
+            self.enrollment,
+            self.position,
+            self.budget,
+            self.settings,
+            self.waste_page,
+        ]
+
+    def file(self, stem: str, extensions: list[str], content: bytes) -> dict:
+        """A file that is now and then hidden, misnamed, cut short or empty."""
+        return {
+            "path": f"{stem}.{self.choice([*extensions * 5, 'txt'])}",
+            "hidden": self.random() < 0.1,
+            "content": self.choice([*[content] * 12, content[: len(content) // 2], b""]),
+        }
+
+    def sheet(self, stem: str, name: str, banner_rows: int, columns: list[tuple]) -> dict:
+        """A workbook with most of the columns, each a header and its values, in any order."""
+        columns = [column for column in [*columns, (None, ["filler"])] if self.random() < 0.97]
+        self.shuffle(columns)
+        header = [title and self.code(title) for title, _ in columns]
+        rows = [[self.one(*values) for _, values in columns] for _ in range(self.randrange(6))]
+        cells = [*[["banner"]] * banner_rows, header, [], *rows]
+        content = workbook({"Cover": [], self.one(name) or "Other": cells}, self.random() < 0.5)
+        return self.file(stem, ["xlsx", "XLSM", "xls"], content)
+
+    def roster(self, number: int) -> dict:
+        columns = [(header, [*PEOPLE, 12.15, "1,000"]) for header in ROSTER_HEADERS.values()]
+        return self.sheet(
+            f"rosters/{number}", "FULL MONTH LIST", 10, [*columns, ("Plan", ["again"])]
+        )
+
+    def enrollment(self, number: int) -> dict:
+        header = self.sample(list(ENROLLMENT_HEADERS.values()), self.choice([5, 6, 6]))
+        rows = [[self.text(*PEOPLE, *AWKWARD_TEXT, "€") for _ in header] for _ in range(4)]
+        text = io.StringIO()
+        csv.writer(text).writerows([header, rows[0][:2], [], *rows])
+        return self.file(f"enrollment/{number}", ["csv", "CSV"], text.getvalue().encode("cp1252"))
+
+    def position(self, number: int) -> dict:
+        skus = [
+            f"{style}- 0748-H1-{color}" for style in ["01", "A", "B"] for color in ["", "001-x"]
+        ]
+        columns = [
+            ("SKU", [*skus, "A", 7]),
+            ("Active/Drop", ["DROPPING", "\N{NO-BREAK SPACE}DROPPING ", "dropping"]),
+            *(
+                (header, ["Ábaco", " a & b "])
+                for header in ["Vendor", "Collection Name", "Color Name"]
+            ),
+        ]
+        return self.sheet(f"positions/{number}", "Position Report", 2, columns)
+
+    def budget(self, number: int) -> dict:
+        numbers = [1, 2, "002", 1.5, "1,200.00005", "n/a", "-3", "1E3"]
+        headers = ["Business Unit", "Business Unit", "Obj Acct", "Description", "CAT 11"]
+        headers += [f"Net Posting {period:02d}" for period in range(1, 15)]
+        columns = [
+            ("FY", [2025, "2,026.0", 1899, "Total"]),
+            *((header, numbers) for header in headers),
+        ]
+        return self.sheet(f"budgets/{number}", "Sheet1", 0, columns)
+
+    def settings(self, number: int) -> dict:
+        values = [
+            0,
+            1.0,
+            2.5,
+            True,
+            None,
+            "",
+            " Null ",
+            " Y ",
+            "1,000",
+            "x",
+            {},
+            {"deep": {"er": 1}},
+        ]
+        document: dict = {}
+        for name, _ in self.choices(SettingsTemplate().settings, k=12):
+            section, _, key = name.partition(".")
+            holder, key = self.choice([(document, name), (document.setdefault(section, {}), key)])
+            holder[key] = [] if self.random() < 0.01 else self.choice(values)
+        return self.file(f"settings/{number}", ["json", "Json"], json.dumps(document).encode())
+
     def waste_page(self, number: int) -> dict:
         def entry():
             day = date(2025, 8, 1) + timedelta(days=self.choice([1, 2, 8, 9, 60, 169, 170]))

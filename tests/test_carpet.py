@@ -240,6 +240,23 @@ def test_a_refresh_replaces_every_output_and_a_failed_one_leaves_none_current(sp
         read_published(spark, out, "plan_sheet")
 
 
+def test_the_report_puts_the_most_urgent_group_first_and_totals_after_their_rows(spark, mill, out):
+    tables = mill(
+        products=[product("A", "calm"), product("B", "urgent")],
+        forecasts=[forecast("A", 100), forecast("B", 100)],
+        stock_units=[roll("A", 750)],
+    )
+    jobs.publish_cycle_report(tables, out, CarpetParameters(cover=CoverPolicy(target=4)))
+    report = read_published(spark, out, "report").select("color_group", "style", "cover", "rolls")
+    assert report.collect() == [
+        ("urgent", "B", 0, 3),
+        ("urgent", "", 0, 3),
+        ("calm", "A", 10, 0),
+        ("calm", "", 10, 0),
+        ("", "", 5, 3),
+    ]
+
+
 def test_forecast_jobs_report_what_did_not_match(spark, mill, out):
     sheet = [forecast(style, 1) for style in ["Z", "A", "B", "Z"]]
     tables = mill(products=[product("A"), sku("B")], forecasts=sheet)

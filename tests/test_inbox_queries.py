@@ -1,4 +1,4 @@
-"""The queries on hand-kept files, against a plain reading of the sample's files in Python."""
+"""The queries on hand-kept files, against a plain reading of the same files in Python."""
 
 import csv
 import io
@@ -29,6 +29,11 @@ SHEETS = {
 ROSTER = ["Subscriber ID", "Client ID", "Last Name", "First Name", "Billing Tier", "Plan", "Rate"]
 
 
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 def files(data_dir, folder, extensions):
     rows = connect(data_dir).execute("SELECT path, content FROM inbox_files WHERE NOT hidden")
     pattern = re.compile(rf"{folder}/.*\.({extensions})", re.IGNORECASE)
@@ -42,8 +47,7 @@ def read_grid(content, sheet):
     archive = zipfile.ZipFile(io.BytesIO(content))
 
     def tags(part, name):
-        there = part in archive.namelist()
-        return minidom.parseString(archive.read(part)).getElementsByTagName(name) if there else []
+        return minidom.parseString(archive.read(part)).getElementsByTagName(name)
 
     def text(node, name):
         return "".join(
@@ -59,7 +63,8 @@ def read_grid(content, sheet):
     target = next(
         r.getAttribute("Target") for r in relations if r.getAttribute("Id") == links[sheet]
     )
-    shared = [text(item, "t") for item in tags("xl/sharedStrings.xml", "si")]
+    strings = [part for part in archive.namelist() if part.lower().endswith("strings.xml")]
+    shared = [text(item, "t") for part in strings for item in tags(part, "si")]
     grid = defaultdict(dict)
     for cell in tags(f"xl/{target}", "c"):
         letters, row = re.fullmatch(r"([A-Z]+)(\d+)", cell.getAttribute("r")).groups()
@@ -99,13 +104,13 @@ def whole(text):
 
 
 @pytest.fixture(scope="module")
-def roster(sample_dir):
+def roster(data_dir):
     rows = []
-    for path, content in files(sample_dir, "rosters", "xls[xmb]?"):
+    for path, content in files(data_dir, "rosters", "xls[xmb]?"):
         header = (read_grid(content, "FULL MONTH LIST") or {}).get(11, {})
         if not set(ROSTER) <= set(header.values()):
             rows.append((f"<PARSE FAILED> {path}", *[None] * 8))
-    for path, row_no, header, cells in sheet_rows(sample_dir, "rosters"):
+    for path, row_no, header, cells in sheet_rows(data_dir, "rosters"):
         *texts, rate = (pick(header, cells, name) for name in ROSTER)
         if set(ROSTER) <= set(header.values()) and texts[0]:
             rows.append((path, row_no, *texts, number(rate)))
@@ -113,9 +118,9 @@ def roster(sample_dir):
 
 
 @pytest.fixture(scope="module")
-def dropping(sample_dir):
+def dropping(data_dir):
     rows = []
-    for path, row_no, header, cells in sheet_rows(sample_dir, "positions"):
+    for path, row_no, header, cells in sheet_rows(data_dir, "positions"):
         if pick(header, cells, "Active/Drop") == "DROPPING":
             pieces = [piece.strip(BLANKS) for piece in pick(header, cells, "SKU").split("-")]
             style, size, back, color = (pieces + [""] * 3)[:4]
@@ -127,9 +132,9 @@ def dropping(sample_dir):
 
 
 @pytest.fixture(scope="module")
-def ledger(sample_dir):
+def ledger(data_dir):
     rows = []
-    for path, row_no, header, cells in sheet_rows(sample_dir, "budgets"):
+    for path, row_no, header, cells in sheet_rows(data_dir, "budgets"):
         names = ["FY", "Business Unit", "Obj Acct", "CAT 11"]
         year, unit, account, territory = (whole(pick(header, cells, name)) for name in names)
         texts = pick(header, cells, "Business Unit", use=1), pick(header, cells, "Description")
@@ -140,7 +145,7 @@ def ledger(sample_dir):
 
 
 @pytest.fixture(scope="module")
-def leaves(sample_dir):
+def leaves(data_dir):
     """The full names and values of each settings document; None for a rejected one."""
 
     def flat(value, name):
@@ -151,7 +156,7 @@ def leaves(sample_dir):
         return [(".".join(name), value)]
 
     documents = {}
-    for path, content in files(sample_dir, "settings", "json"):
+    for path, content in files(data_dir, "settings", "json"):
         try:
             documents[path] = flat(json.loads(content), [])
         except ValueError:
@@ -159,29 +164,29 @@ def leaves(sample_dir):
     return documents
 
 
-def test_workbook_cells(spark, sample_dir):
+def test_workbook_cells(spark, data_dir):
     expected = []
     for folder in SHEETS:
-        for path, row_no, header, cells in sheet_rows(sample_dir, folder):
+        for path, row_no, header, cells in sheet_rows(data_dir, folder):
             for column, value in cells.items():
                 name = header.get(column, f"Column{column}")
                 earlier = sum(other == name for at, other in header.items() if at < column)
                 expected.append(
                     (path, row_no, column, f"{name}_{earlier}" if earlier else name, value)
                 )
-    assert_same_rows(exchange.workbook_cells(spark, sample_dir).collect(), expected)
+    assert_same_rows(exchange.workbook_cells(spark, data_dir).collect(), expected)
 
 
-def test_billing_roster(spark, sample_dir, roster):
+def test_billing_roster(spark, data_dir, roster):
     assert any(row[1] is None for row in roster)
-    assert_same_rows(payroll.billing_roster_load(spark, sample_dir).collect(), roster)
+    assert_same_rows(payroll.billing_roster_load(spark, data_dir).collect(), roster)
 
 
-def test_enrollment_audit(spark, sample_dir, roster):
+def test_enrollment_audit(spark, data_dir, roster):
     names = ["Tax ID", "Employee", "Plan ID", "Name", "Option", "Description"]
     enrolled = [
         [(record.get(name) or "").strip(BLANKS) for name in names]
-        for _, content in files(sample_dir, "enrollment", "csv")
+        for _, content in files(data_dir, "enrollment", "csv")
         for record in csv.DictReader(io.StringIO(content.decode("cp1252"), newline=""))
     ]
     billed = [(row[3], row[6], row[8]) for row in roster if row[1]]
@@ -193,29 +198,29 @@ def test_enrollment_audit(spark, sample_dir, roster):
     expected += [
         (e[0], "enrolled only", None, None, *e[1:]) for e in enrolled if e[0] not in paired
     ]
-    assert_same_rows(payroll.enrollment_audit(spark, sample_dir).collect(), expected)
+    assert_same_rows(payroll.enrollment_audit(spark, data_dir).collect(), expected)
 
 
-def test_dropping_skus(spark, sample_dir, dropping):
-    assert_same_rows(stock.dropping_skus(spark, sample_dir).collect(), dropping)
+def test_dropping_skus(spark, data_dir, dropping):
+    assert_same_rows(stock.dropping_skus(spark, data_dir).collect(), dropping)
 
 
-def test_drop_report(spark, sample_dir, dropping):
-    figures = {row[:4]: row[4:] for row in defined("hard_floor_availability", sample_dir).rows}
+def test_drop_report(spark, data_dir, dropping):
+    figures = {row[:4]: row[4:] for row in defined("hard_floor_availability", data_dir).rows}
     expected = [(*row[:8], *figures.get(row[2:6], [0.0] * 5)) for row in dropping]
-    assert_same_rows(stock.drop_report(spark, sample_dir).collect(), expected)
+    assert_same_rows(stock.drop_report(spark, data_dir).collect(), expected)
 
 
-def test_monthly_budget(spark, sample_dir, ledger):
-    assert_same_rows(sales.monthly_budget_load(spark, sample_dir).collect(), ledger)
+def test_monthly_budget(spark, data_dir, ledger):
+    assert_same_rows(sales.monthly_budget_load(spark, data_dir).collect(), ledger)
 
 
-def test_sales_vs_budget(spark, sample_dir, ledger):
+def test_sales_vs_budget(spark, data_dir, ledger):
     years = defaultdict(lambda: defaultdict(lambda: [0, 0]))
     for row in ledger:
         for month, amount in enumerate(row[8:], 1):
             years[row[7] or 0, row[2]][month][1] += amount or 0
-    for territory, year, month, amount in defined("monthly_sales", sample_dir).rows:
+    for territory, year, month, amount in defined("monthly_sales", data_dir).rows:
         years[territory, year][month][0] += amount
     expected = []
     for key, months in years.items():
@@ -224,10 +229,10 @@ def test_sales_vs_budget(spark, sample_dir, ledger):
         for (month, (sold, budget)), gap in zip(in_order, running):
             attainment = float(sold / budget) if budget else None
             expected.append((*key, month, sold, budget, sold - budget, attainment, gap))
-    assert_same_rows(sales.sales_vs_budget(spark, sample_dir).collect(), expected)
+    assert_same_rows(sales.sales_vs_budget(spark, data_dir).collect(), expected)
 
 
-def test_settings_flatten(spark, sample_dir, leaves):
+def test_settings_flatten(spark, data_dir, leaves):
     def described(value):
         if value is None or isinstance(value, str):
             return "null" if value is None else "string", value, None
@@ -244,10 +249,10 @@ def test_settings_flatten(spark, sample_dir, leaves):
             expected.append((path, None, None, "rejected", None, None))
         for name, value in document or []:
             expected.append((path, *name.rpartition(".")[::2], *described(value)))
-    assert_same_rows(settings.settings_flatten(spark, sample_dir).collect(), expected)
+    assert_same_rows(settings.settings_flatten(spark, data_dir).collect(), expected)
 
 
-def test_settings_validate(spark, sample_dir, leaves):
+def test_settings_validate(spark, data_dir, leaves):
     template = dict(SettingsTemplate().settings)
 
     def fits(value, kind):
@@ -275,4 +280,4 @@ def test_settings_validate(spark, sample_dir, leaves):
             expected |= {(path, name, "unexpected") for name in uses if name not in template}
             expected |= {(path, name, "duplicate") for name in uses if uses[name] > 1}
             expected |= {(path, n, "mistyped") for n, v in document if not fits(v, template.get(n))}
-    assert_same_rows(settings.settings_validate(spark, sample_dir).collect(), expected)
+    assert_same_rows(settings.settings_validate(spark, data_dir).collect(), expected)

@@ -22,7 +22,9 @@ def test_the_calendar_of_any_span_has_every_day_and_the_right_long_years(mill, o
     first, last = date(2016, 1, 1), date(2041, 12, 31)
     days = {
         row.day: row
-        for row in jobs.publish_calendar(mill(), out, jobs.CalendarSpan(first, last)).collect()
+        for row in jobs.publish_calendar(
+            mill(), out, jobs.CalendarParameters(first, last)
+        ).collect()
     }
     assert len(days) == (last - first).days + 1
     assert {

@@ -78,6 +78,10 @@ def test_each_planner_needs_what_the_one_before_published(spark, mill, out):
     jobs.refresh_yarn_production(tables, production, plan, MillParameters("R2"))
     sheet = read_published(spark, plan, "balance_sheet").first()
     assert (sheet.sku_count, sheet.arrivals_w20, sheet.w20) == (0, 0, -20)
+    parameters = YarnParameters(report_week=9)
+    jobs.publish_yarn_report(tables, f"{out}/report", carpet, parameters)
+    report = read_published(spark, f"{out}/report", "report").select("level", "recommended")
+    assert report.collect() == [("yarn", None), ("color_group", -4), ("planning_group", -4)]
     group = read_published(spark, production, "by_group").first()
     assert (group.remaining, group.rec_w01, group.rec_w02, group.rec_w08) == (-20, 0, -7, -6)
 
