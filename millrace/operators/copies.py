@@ -1,0 +1,24 @@
+"""Dropping repeated deliveries of a row, however many there are of one."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def drop_copies(rows: DataFrame, identifier: str) -> DataFrame:
+    """Keep one row of each numeric ``identifier``, given that rows which share it are identical.
+
+    In a batch, Spark drops each task's own copies before the shuffle. In a stream, where it keeps
+    the identifiers seen so far as state, it does not, and would send all copies to one task. There
+    they are first thinned out, one Arrow batch at a time.
+    """
+    if not rows.isStreaming:
+        return rows.distinct()
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[identifier].to_numpy(), return_index=True)[1])
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates([identifier])

@@ -18,7 +18,7 @@ MAX_SHEET_COLUMNS = 16384
 
 
 def date_spine(spark: SparkSession, first: date, last: date, step_days: int = 1) -> DataFrame:
-    """A ``day`` column from ``first`` to ``last``; empty if they are the wrong way round."""
+    """A ``day`` column from ``first`` to ``last``; empty if ``last`` comes first."""
     steps = spark.range(0, (last - first).days + 1, step_days, numPartitions=1)
     return project(steps, day=F.date_add(F.lit(first), F.col("id").cast("int")))
 

@@ -14,6 +14,7 @@ from millrace.functions.units import inches_to_feet, total_inches
 from millrace.model import SKU
 from millrace.operators.aggregates import summarize
 from millrace.operators.columns import derive, explode_entries, project
+from millrace.operators.copies import drop_copies
 from millrace.operators.joins import interval_join
 from millrace.operators.timeline import DEFAULT_SLICE_SECONDS, Timeline, with_previous
 
@@ -30,8 +31,7 @@ NIGHT_SHIFT = 3
 def timed_events(log: DataFrame, *columns: str) -> DataFrame:
     """Each event with a real time once, with its ``second``, its length ``inches`` and ``columns``.
 
-    Deliveries of an event are exact copies, and each task drops its own before the shuffle. On a
-    stream the events seen so far are kept as state.
+    The log may be a batch or a stream.
     """
     events = project(
         log.where(serial_between("event_day")),
@@ -40,7 +40,7 @@ def timed_events(log: DataFrame, *columns: str) -> DataFrame:
         second=serial_second("event_day", "hhmmss"),
         inches=total_inches("feet", "inches"),
     ).where("second IS NOT NULL")
-    return events.dropDuplicates(["event_id"]) if events.isStreaming else events.distinct()
+    return drop_copies(events, "event_id")
 
 
 def with_time_and_length(events: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
 """The yarn plant's waste list, which arrives as pages of JSON."""
 
-from dataclasses import dataclass
-from datetime import date
+from dataclasses import dataclass, replace
+from datetime import date, timedelta
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.dates import sunday_of
 from millrace.functions.numbers import QUANTITY, parse_number
 from millrace.functions.text import clean_text
 from millrace.operators.columns import derive, project
@@ -45,6 +47,11 @@ class WastePeriod:
         if self.first > self.last:
             raise ValueError("first is after last")
 
+    def in_whole_weeks(self) -> Self:
+        """The period widened to a Sunday and a Saturday, so that no history gets half a week."""
+        saturday = sunday_of(self.last) + timedelta(days=6)
+        return replace(self, first=sunday_of(self.first), last=saturday)
+
 
 def parse_pages(files: DataFrame) -> DataFrame:
     """One typed row per entry of the JSON files, with its ``entry_no`` on the page.

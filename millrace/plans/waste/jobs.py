@@ -32,7 +32,8 @@ def entries_of(tables: Tables, period: WastePeriod) -> DataFrame:
 
 
 def weekly_costs_of(tables: Tables, parameters: CostingParameters) -> DataFrame:
-    """The items of the weekly cost history for a period."""
+    """The items of the weekly cost history for every week that a period touches."""
+    parameters = parameters.in_whole_weeks()
     production = costing.costed_production(tables.yarn_records("TXN"), tables.yarns, parameters)
     return costing.weekly_costs(production, entries_of(tables, parameters), parameters)
 
@@ -91,7 +92,7 @@ def merge_waste_history(
     columns = f"week_end date, category string, lbs {TOTAL}"
     history = History(tables.spark, f"{folder}/history", columns, ["week_end", "category"])
     with publishing(tables.spark, folder, parameters) as out:
-        cells = costing.weekly_cells(entries_of(tables, parameters))
+        cells = costing.weekly_cells(entries_of(tables, parameters.in_whole_weeks()))
         if parameters.since:
             cells = cells.where(F.col("modified") >= midnight(parameters.since))
         load = f"since {parameters.since or 'the start'}"

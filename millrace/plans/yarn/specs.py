@@ -1,7 +1,7 @@
 """The machine settings on which yarns are processed."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import ratio
@@ -28,7 +28,7 @@ def spec_matrix(yarns: DataFrame) -> DataFrame:
     """
     numbers = f"filter(array_distinct(blend.beam), beam -> beam BETWEEN 1 AND {LAST_BEAM})"
 
-    def on_beam(beam):
+    def on_beam(beam: Column) -> Column:
         entry = F.element_at("blend", F.array_position("blend.beam", beam).cast("int"))
         fields = [clean_text(entry["yarn_type"]), clean_text(entry["yarn_color"]), entry["pct"]]
         return F.struct(*(field.alias(name) for field, name in zip(fields, BEAM_FIELDS)))
@@ -59,6 +59,7 @@ def cluster_yarns(yarns: DataFrame, clusters: int = 8, seed: int = 0) -> DataFra
         k_means = KMeans(featuresCol="point", predictionCol="label", k=clusters, seed=seed)
         # The default block solver fails when there are fewer distinct points than clusters.
         labelled = k_means.setSolver("row").setMaxIter(200).fit(points).transform(points)
+    labelled = materialize(labelled)
     means = ", ".join(f"avg(point[{index}])" for index in range(len(SETTINGS)))
     centers = summarize(labelled, ["label"], first=F.min(F.struct(*YARN)), center=f"array({means})")
     in_order = centers.selectExpr("sort_array(collect_list(struct(first, label, center))) AS all")

@@ -23,6 +23,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def require_own_folder(spark: SparkSession, folder: str, marker: str) -> None:
+    """Refuse a folder with content unless its ``marker`` shows that an earlier run wrote it.
+
+    Jobs replace their earlier outputs. This keeps them from replacing anybody else's files.
+    """
+    names = list_names(spark, folder)
+    if names and marker not in names:
+        raise FileExistsError(f"{folder} holds other files; give the job a folder of its own")
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless they exist."""
     system, location = _resolve(spark, folder)

@@ -12,7 +12,7 @@ from millrace.operators.columns import conform, derive, empty_table, project, sc
 from millrace.sources import filesystem
 from millrace.workspace import materialize_and_measure, parallelism
 
-_PENDING = "pending"
+_JOURNAL, _PENDING = "_journal", "pending"
 
 
 class UpsertCounts(NamedTuple):
@@ -35,7 +35,7 @@ class History:
         self._spark, self._columns, self._keys = spark, columns, list(keys)
         self._stored_columns = f"{columns}, first_load string, last_load string, month date"
         self._rows, self._stage = f"{folder}/rows", f"{folder}/stage"
-        self._journal = f"{folder}/_journal"
+        self._folder, self._journal = folder, f"{folder}/{_JOURNAL}"
 
     def read(self) -> DataFrame:
         """All rows, with their ``first_load`` and ``last_load``."""
@@ -57,8 +57,7 @@ class History:
         ``updates`` must hold each key once, and no null in a key. With ``replace_dates``, a date
         that it mentions also loses the rows that it does not mention.
         """
-        if self._is_pending():
-            self._install()
+        self._begin()
         day = self._keys[0]
         updates = derive(conform(updates, self._columns), month=F.trunc(day, "month"))
         updates, found = materialize_and_measure(updates, months="collect_set(month)")
@@ -77,6 +76,14 @@ class History:
         self._install()
         return UpsertCounts(**counts.get)
 
+    def _begin(self) -> None:
+        """Take the folder for this history, and finish an upsert that was stopped."""
+        filesystem.require_own_folder(self._spark, self._folder, _JOURNAL)
+        if self._is_pending():
+            self._install()
+        else:
+            filesystem.write_text(self._spark, self._journal)
+
     def _merge(self, stored: DataFrame, updates: DataFrame, load: str) -> DataFrame:
         keys = [*self._keys, "month"]
         values = [name for name in schema_of(self._columns).names if name not in keys]

@@ -68,7 +68,7 @@ def load_files(
 def restore_files(files: DataFrame, root: str, subfolder: str) -> int:
     """Write archived files back under ``root/subfolder``, from the executors; returns how many.
 
-    A retried task writes the same bytes to the same names again.
+    A retried task writes the same bytes to the same names again. The files count as modified now.
     """
     spark = files.sparkSession
     filesystem.make_folder(spark, f"{root}/{subfolder}")

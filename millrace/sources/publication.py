@@ -89,6 +89,7 @@ class Publication:
 @contextmanager
 def publishing(spark: SparkSession, folder: str, parameters: Any = None) -> Iterator[Publication]:
     """Run a job that writes to ``folder``. ``parameters`` is a dataclass, kept for the record."""
+    filesystem.require_own_folder(spark, folder, MANIFEST)
     manifest = {"complete": False, "parameters": asdict(parameters) if parameters else {}}
     _write_manifest(spark, folder, manifest)
     pool = ThreadPoolExecutor(CONCURRENT_WRITES)

@@ -98,6 +98,13 @@ def test_runs_are_labelled_across_slices(spark, slice_seconds):
     assert_same_rows(labelled.collect(), expected)
 
 
+def test_a_hot_timeline_is_spread_over_tasks_even_if_it_arrives_in_one(spark):
+    in_one_task = frame(spark, skewed_events()).repartition("key")
+    pieces = Runs(Timeline(["key"], slice_seconds=2), "value", "opens").label_pieces(in_one_task)
+    sizes = pieces.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if("opens")).collect()
+    assert max(size for _, size, _ in sizes) < 150
+
+
 def test_roots_are_traced_through_long_chains_and_not_through_loops(spark):
     chain = [(node, node - 1) for node in range(1, 131)]
     loop = [(200, 201), (201, 202), (202, 200), (203, 200)]

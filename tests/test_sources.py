@@ -91,6 +91,16 @@ def test_only_outputs_of_the_last_run_are_published(spark, out):
         read_published(spark, out, "old")
 
 
+def test_a_folder_with_other_files_is_never_written_to(spark, tmp_path):
+    (tmp_path / "stage").write_text("somebody's notes")
+    with pytest.raises(FileExistsError), publishing(spark, str(tmp_path)) as run:
+        run.table("stage", spark.range(1))
+    with pytest.raises(FileExistsError):
+        cells = spark.createDataFrame([(JAN, "a", 1)], CELLS)
+        History(spark, str(tmp_path), CELLS, ["day"]).upsert(cells, "first")
+    assert [file.read_text() for file in tmp_path.iterdir()] == ["somebody's notes"]
+
+
 @pytest.fixture
 def stored(spark, out):
     table = History(spark, out, CELLS, ["day", "name"])

@@ -62,8 +62,9 @@ def test_a_week_that_is_backfilled_again_is_replaced_and_others_stay(spark, mill
         )
 
     jobs.backfill_cost_history(plant("Old"), out, CostingParameters(date(2025, 8, 31), WEEK_2))
+    midweek = date(2025, 9, 10)
     stored = jobs.backfill_cost_history(
-        plant("New"), out, CostingParameters(date(2025, 9, 7), WEEK_2)
+        plant("New"), out, CostingParameters(midweek, midweek)
     )
     assert stored.count() == 2 * (len(STANDING_ITEMS) + 1)
     sheet = read_published(spark, out, "by_week")
