@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from millrace.operators.aggregates import summarize
 from millrace.operators.columns import derive, project, stack
+from millrace.operators.joins import within
 from millrace.workspace import materialize, materialize_and_measure
 
 EDGE = ["source", "target"]
@@ -33,32 +34,29 @@ def trace_roots(links: DataFrame) -> DataFrame:
     Both are null for a node that lies on a loop or leads into one.
     """
     links = materialize(links)
-    inner = project(links, ancestor="node", climbing="true")
-    start = derive(links, ancestor="parent", depth="1L").join(inner, "ancestor", "left")
-    start = start.fillna({"climbing": False})
-    rooted: list[DataFrame] = []
+    nodes = project(links, ancestor="node", climbing="true")
+    state = derive(links, ancestor="parent", depth="1L").join(nodes, "ancestor", "left")
+    state = materialize(state.fillna({"climbing": False}))
+    next_to_root, climbing = state.where("NOT climbing"), state.where("climbing")
+    # Most nodes hang directly on a root, and only those with children are looked up again.
+    stems = materialize(within(next_to_root, project(climbing, node="parent"), ["node"]))
+    arrived: list[DataFrame] = []
     while True:
+        known = stack(stems, climbing, *arrived)
+        above = project(known, next="struct(ancestor, depth, climbing)", ancestor="node")
+        jump = {"ancestor": "next.ancestor", "depth": "depth + next.depth"}
         state, counts = materialize_and_measure(
-            start, climbing="count_if(climbing)", arrived="count_if(NOT climbing)"
+            derive(climbing.join(above, "ancestor"), **jump, climbing="next.climbing").drop("next"),
+            climbing="count_if(climbing)",
+            arrived="count_if(NOT climbing)",
         )
-        rooted.append(state.where("NOT climbing"))
+        arrived.append(state.where("NOT climbing"))
         climbing = state.where("climbing")
         # A chain that is still longer would have had a node arrive in this pass as well.
         if not counts["climbing"] or not counts["arrived"]:
             break
-        above = project(
-            stack(climbing, *rooted), next="struct(ancestor, depth, climbing)", ancestor="node"
-        )
-        start = project(
-            climbing.join(above, "ancestor"),
-            "node",
-            "parent",
-            ancestor="next.ancestor",
-            depth="depth + next.depth",
-            climbing="next.climbing",
-        )
-    found = project(stack(*rooted), "node", "parent", "depth", root="ancestor")
-    return stack(found, climbing.select("node", "parent"))
+    rooted = project(stack(next_to_root, *arrived), "node", "parent", "depth", root="ancestor")
+    return stack(rooted, climbing.select("node", "parent"))
 
 
 def sum_paths_to_leaves(edges: DataFrame) -> DataFrame:
