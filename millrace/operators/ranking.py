@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.expressions import Expression, as_column
+from millrace.functions.expressions import Expression
 from millrace.operators.aggregates import attach_group_values, summarize
 from millrace.operators.columns import derive, project
 from millrace.operators.joins import join_null_safe
@@ -45,6 +45,15 @@ def top_k(df: DataFrame, measure: str, tiebreak: Sequence[str], k: int) -> DataF
     return ranked.selectExpr("index + 1 AS rank", "place.row.*")
 
 
+def in_ranges(df: DataFrame, order: Order, name: str) -> DataFrame:
+    """Cut the rows, in ``order``, into ranges of even size, and add each one's number as ``name``.
+
+    The bounds come from sampling, so the result is materialized: a retried task, or a second
+    reader, must not see other bounds.
+    """
+    return materialize(df.repartitionByRange(*order).withColumn(name, F.spark_partition_id()))
+
+
 def running_sum(
     df: DataFrame, keys: Sequence[str], order: Order, value: Expression, name: str
 ) -> DataFrame:
@@ -52,14 +61,10 @@ def running_sum(
 
     A plain window would sort each group in one task. Here the rows are cut into ranges of even
     size, each range is summed on its own, and a table with one row per group and range supplies
-    what came before. The ranges come from sampling, so they are materialized: a retried task must
-    not see other bounds. ``order`` must not be tied over a large part of the rows.
+    what came before. ``order`` must not be tied over a large part of the rows.
     """
-    ranged = df.repartitionByRange(*keys, *order)
-    group = F.struct(*keys) if keys else F.lit(0)
-    ranged = materialize(
-        derive(ranged, _group=group, _range=F.spark_partition_id(), _value=as_column(value))
-    )
+    rows = derive(df, _group=F.struct(*keys) if keys else F.lit(0), _value=value)
+    ranged = in_ranges(rows, [*keys, *order], "_range")
     offsets = project(
         summarize(ranged, ["_group", "_range"], _sum="sum(_value)"),
         "_group",

@@ -116,7 +116,7 @@ def describe_cutting_events(log: DataFrame, machines: DataFrame, products: DataF
     )
 
 
-def attribute_waste(log: DataFrame, slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
+def attribute_waste(log: DataFrame, slice_seconds: int | None = DEFAULT_SLICE_SECONDS) -> DataFrame:
     """Charge each waste cut to the machine at which its operator last scanned, however long ago."""
     at_machine = "code IN ('CUT', 'CBL') AND machine <> '' AND user_code <> ''"
     relevant = log.where(f"code = 'WASTE' OR {at_machine}")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from millrace.sources.tables import Tables
 from millrace.streaming import orders, scans, waste
-from millrace.streaming.runner import stream_inbox, stream_table
+from millrace.streaming.runner import many_small_files, stream_inbox, stream_table
 
 
 @dataclass(frozen=True)
@@ -67,8 +67,9 @@ def follow_weekly_waste(
     if not root:
         raise ValueError("name the inbox in which the pages arrive")
     pages = stream_inbox(tables.spark, root, "waste", parameters.batch_files)
-    query = waste.track_weekly_waste(pages, tables.machines, folder, **parameters.trigger)
-    query.awaitTermination()
+    with many_small_files(tables.spark):
+        query = waste.track_weekly_waste(pages, tables.machines, folder, **parameters.trigger)
+        query.awaitTermination()
 
 
 def _stream(tables: Tables, name: str, parameters: StreamParameters) -> DataFrame:

@@ -1,7 +1,9 @@
 """Opening the sources as streams, and starting a stream."""
 
 import math
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,15 @@ from millrace.workspace import parallelism
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# The ids of all events seen so far do not fit on the heap, so state is kept in RocksDB.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+_STARTING = threading.Lock()
+
 
 def stream_table(spark: SparkSession, name: str, landing: str, batch_files: int) -> DataFrame:
     """The cleaned rows of a source table, as Parquet files of it arrive in a ``landing`` folder."""
@@ -58,23 +69,30 @@ def start(
     """
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
     writer = writer.option("checkpointLocation", f"{folder}/checkpoint")
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    # The stream takes its own copy of the settings as it starts.
+    with _STARTING, _default_settings(stream.sparkSession, STATE_SETTINGS):
+        return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Run a stream inside this to keep Spark from starting a task per file, just to list it."""
+    tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark))}
+    return _default_settings(spark, tasks)
 
 
 def _file_reader(spark: SparkSession, batch_files: int) -> DataStreamReader:
-    """A reader in a session of the stream's own, so that the caller's settings stay as they are."""
-    defaults = {
-        # The ids of all events seen so far do not fit on the heap.
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        # Spark would otherwise start a task for every single file of a batch, just to list it.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark)),
-    }
-    session = spark.newSession()
-    inherited = session.conf.getAll
-    for key, value in (defaults | spark.conf.getAll).items():
-        if inherited.get(key) != value:
-            session.conf.set(key, value)
     # By default a stream ignores a file that is a week older than the newest one it has seen.
-    return session.readStream.options(maxFilesPerTrigger=batch_files, maxFileAge="36500d")
+    return spark.readStream.options(maxFilesPerTrigger=batch_files, maxFileAge="36500d")
+
+
+@contextmanager
+def _default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for a while, those settings that the caller has not made."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -70,7 +70,7 @@ def test_top_rows_break_ties_by_name(spark):
     assert ranking.top_k(rows, "x", ["name"], 2).collect() == [(1, "d", 9), (2, "b", 5)]
 
 
-@pytest.mark.parametrize("slice_seconds", [1, 7, 1000])
+@pytest.mark.parametrize("slice_seconds", [1, 7, 1000, None])
 def test_the_previous_value_is_found_across_slices(spark, slice_seconds):
     rows = skewed_events()
     timeline = Timeline(["key"], slice_seconds)
@@ -83,7 +83,7 @@ def test_the_previous_value_is_found_across_slices(spark, slice_seconds):
     assert_same_rows(found.collect(), expected)
 
 
-@pytest.mark.parametrize("slice_seconds", [1, 7, 1000])
+@pytest.mark.parametrize("slice_seconds", [1, 7, 1000, None])
 def test_runs_are_labelled_across_slices(spark, slice_seconds):
     rows = skewed_events()
     stretches = []

@@ -57,9 +57,10 @@ def test_only_the_last_cut_of_a_roll_has_a_remnant_even_across_midnight(mill, ou
 
 
 @pytest.mark.usefixtures("many_partitions")
-def test_neither_the_slices_nor_the_range_of_days_change_a_cut(spark, odd_dir):
+@pytest.mark.parametrize("slice_seconds", [1, None])
+def test_neither_the_slices_nor_the_range_of_days_change_a_cut(spark, odd_dir, slice_seconds):
     tables, day = Tables(spark, odd_dir), date(2025, 12, 2)
-    parameters = CutParameters(day, day, slice_seconds=1)
+    parameters = CutParameters(day, day, slice_seconds=slice_seconds)
     classified = cuts.classify_cuts(tables.floor_events(), tables.machines, parameters)
     expected = [row for row in defined("cut_classification", odd_dir).rows if row[2] == day]
     assert expected
