@@ -38,8 +38,3 @@ def split_fields(
     """
     pieces = F.split(as_column(text), re.escape(separator), len(names) if keep_rest else -1)
     return {name: clean_text(F.get(pieces, index)) for index, name in enumerate(names)}
-
-
-def file_extension(path: Expression) -> Column:
-    """The lower-case extension of a path, without its dot; blank if it has none."""
-    return F.lower(F.regexp_extract(as_column(path), r"\.([^./]*)\z", 1))

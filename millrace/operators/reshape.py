@@ -35,18 +35,12 @@ def running_balance(keys: Sequence[str], opening: Expression, change: Expression
 
 
 def pivot_weeks(
-    df: DataFrame, keys: Sequence[str], weeks: int = HORIZON, /, **values: str
+    df: DataFrame, keys: Sequence[str], value: str, prefix: str = "w", weeks: int = HORIZON
 ) -> DataFrame:
-    """Sum by ``week`` into a fixed set of columns; an empty week is 0, other weeks add nothing.
-
-    Each keyword names a prefix and the column to sum: ``w="qty"`` gives w01, w02 and so on.
-    """
-    names = {prefix: week_names(prefix, weeks) for prefix in values}
-    pivoted = df.groupBy(*keys).pivot("week", list(range(1, weeks + 1)))
-    wide = pivoted.agg(*(F.sum(value).alias(prefix) for prefix, value in values.items()))
-    wide = wide.toDF(*keys, *(name for week in zip(*names.values()) for name in week))
-    filled = {name: f"coalesce({name}, 0)" for series in names.values() for name in series}
-    return project(wide, *keys, **filled)
+    """Sum by ``week`` into the columns w01, w02, ...; an empty week is 0, others add nothing."""
+    wide = df.groupBy(*keys).pivot("week", list(range(1, weeks + 1))).sum(value)
+    names = enumerate(week_names(prefix, weeks), 1)
+    return project(wide, *keys, **{name: f"coalesce(`{week}`, 0)" for week, name in names})
 
 
 def unpivot_weeks(df: DataFrame, series: str, name: str) -> DataFrame:

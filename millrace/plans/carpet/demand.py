@@ -101,4 +101,4 @@ def weekly_flows(production: DataFrame, demand: DataFrame) -> DataFrame:
 
 def flow_sheet(flows: DataFrame) -> DataFrame:
     """:func:`weekly_flows` with one row per flow and SKU, and one column per week."""
-    return pivot_weeks(flows, ["flow", *SKU], w="qty")
+    return pivot_weeks(flows, ["flow", *SKU], "qty")

@@ -58,7 +58,7 @@ def yarn_demand(
 
 def yarn_demand_sheet(demand: DataFrame) -> DataFrame:
     """:func:`yarn_demand` with one row per yarn and one column per week."""
-    return pivot_weeks(demand, [*YARN, "lbs_per_week"], w="lbs")
+    return pivot_weeks(demand, [*YARN, "lbs_per_week"], "lbs")
 
 
 def tufting_demand(
@@ -93,5 +93,5 @@ def tufting_demand(
 
 def tufting_demand_sheet(demand: DataFrame, today: date) -> DataFrame:
     """:func:`tufting_demand` with one row per yarn and one column per week."""
-    sheet = pivot_weeks(derive(demand, week=plan_week("due", today)), YARN, w="parts")
+    sheet = pivot_weeks(derive(demand, week=plan_week("due", today)), YARN, "parts")
     return project(sheet, *YARN, **{week: parts_to_pounds(week) for week in week_names()})

@@ -25,34 +25,9 @@ def inventory_position(
     """Net stock, open production and customer demand for each SKU in ``specs``.
 
     Lengths are exact decimals; pounds and ``cover``, in weeks of average forecast, are doubles.
-    The other inputs may hold SKUs that are not planned. They are stacked and reduced to one row
-    per SKU in a single shuffle, so no source multiplies another and a hot SKU costs nothing extra.
+    The other inputs may hold SKUs that are not planned.
     """
-    movements = stack(
-        project(rolls, *SKU, roll_ft="balance_ft"),
-        project(production.where(f"weeks_out <= {HORIZON}"), *SKU, due_ft="qty"),
-        project(assignments, *SKU, "pending", "reserved"),
-        project(
-            backorders,
-            *SKU,
-            owed_ft="IF(uom = 'RL', NULL, qty)",
-            owed_rolls="IF(uom = 'RL', qty, NULL)",
-        ),
-    )
-    by_sku = summarize(
-        movements,
-        SKU,
-        stock="sum(roll_ft)",
-        max_roll="max(roll_ft)",
-        on_order="sum(due_ft)",
-        assigned="sum(pending)",
-        reserved="sum(reserved)",
-        owed_ft="sum(owed_ft)",
-        owed_rolls="sum(owed_rolls)",
-        most_ft="max(owed_ft)",
-        most_rolls="max(owed_rolls)",
-        fewest_rolls="min(owed_rolls)",
-    )
+    by_sku = _totals_by_sku(rolls, production, assignments, backorders)
     sums = ["stock", "max_roll", "on_order", "assigned", "reserved", "owed_ft", "owed_rolls"]
     skus = specs.join(by_sku, SKU, "left").fillna(0, sums).join(forecast, SKU, "left")
     skus = derive(skus, weekly_sy=f"coalesce(weekly_sy, array_repeat(0, {HORIZON}))")
@@ -106,3 +81,37 @@ def inventory_projection(position: DataFrame, flows: DataFrame) -> DataFrame:
         phased_close=running_balance(SKU, "stock", "change"),
     )
     return derive(projected, phased_open="phased_close - change")
+
+
+def _totals_by_sku(
+    rolls: DataFrame, production: DataFrame, assignments: DataFrame, backorders: DataFrame
+) -> DataFrame:
+    """Reduce all sources to one row per SKU in a single shuffle, so that none multiplies another.
+
+    Backorders in rolls are kept apart, to be converted once the SKU's roll size is joined in.
+    """
+    movements = stack(
+        project(rolls, *SKU, roll_ft="balance_ft"),
+        project(production.where(f"weeks_out <= {HORIZON}"), *SKU, due_ft="qty"),
+        project(assignments, *SKU, "pending", "reserved"),
+        project(
+            backorders,
+            *SKU,
+            owed_ft="IF(uom = 'RL', NULL, qty)",
+            owed_rolls="IF(uom = 'RL', qty, NULL)",
+        ),
+    )
+    return summarize(
+        movements,
+        SKU,
+        stock="sum(roll_ft)",
+        max_roll="max(roll_ft)",
+        on_order="sum(due_ft)",
+        assigned="sum(pending)",
+        reserved="sum(reserved)",
+        owed_ft="sum(owed_ft)",
+        owed_rolls="sum(owed_rolls)",
+        most_ft="max(owed_ft)",
+        most_rolls="max(owed_rolls)",
+        fewest_rolls="min(owed_rolls)",
+    )

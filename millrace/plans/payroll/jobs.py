@@ -6,6 +6,7 @@ from millrace.plans.payroll import benefits, enrollment, overtime, pay_data
 from millrace.plans.payroll.benefits import DeductionParameters
 from millrace.plans.payroll.pay_data import PayDataParameters
 from millrace.sources.documents import unreadable_files
+from millrace.sources.exports import read_csv
 from millrace.sources.publication import publishing, read_published
 from millrace.sources.tables import Tables
 from millrace.workspace import materialize
@@ -32,6 +33,23 @@ def publish_pay_data_report(
     return read_published(tables.spark, folder, "report")
 
 
+def publish_state_filing(
+    tables: Tables, folder: str, parameters: PayDataParameters = PayDataParameters()
+) -> DataFrame:
+    """Publish the pay data report in the state's own codes, with each establishment's address.
+
+    The lookups are read from the files ``lookups/<name>.csv`` beside the source tables.
+    """
+    with publishing(tables.spark, folder, parameters) as out:
+        lookups = {
+            name: read_csv(tables.spark, f"{tables.folder}/lookups/{name}.csv", columns)
+            for name, columns in pay_data.LOOKUPS.items()
+        }
+        employees = pay_data.employee_summary(tables.pay_lines, parameters)
+        out.csv("filing", pay_data.state_filing(employees, **lookups, parameters=parameters))
+    return read_published(tables.spark, folder, "filing")
+
+
 def publish_retirement_summary(tables: Tables, folder: str) -> DataFrame:
     """Publish each employee's retirement contributions so far."""
     with publishing(tables.spark, folder) as out:

@@ -41,6 +41,14 @@ REPORT = f"""
     employees bigint, weeks bigint, hours {TOTAL}, mean_rate double, median_rate double,
     remote bigint, not_remote bigint, establishment_total bigint"""
 
+# The hand-kept lookup tables of the state filing.
+LOOKUPS = {
+    "job_codes": "ordinal int, job_code int, job_category string",
+    "demographic_codes": "ordinal int, sex string, ethnicity_code int, demographic string",
+    "establishments": """ordinal int, establishment string, address string, city string,
+                         state string, zip_code string, industry_code string, activity string""",
+}
+
 
 class Plant(NamedTuple):
     """A business unit that is reported as an establishment."""

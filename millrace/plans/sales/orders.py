@@ -60,7 +60,8 @@ def order_history(
         & F.col("dye_type").isin(*parameters.dye_types)
         & F.col("product_type").isin(*parameters.product_types)
     )
-    sheet = pivot_weeks(lines, SKU, weeks, w="net_sy").join(forecast_products, SKU, "left_semi")
+    sheet = pivot_weeks(lines, SKU, "net_sy", weeks=weeks)
+    sheet = sheet.join(forecast_products, SKU, "left_semi")
     names = week_names("w", weeks)
     floored = project(sheet, *SKU, **{name: f"greatest({name}, 0)::{TOTAL}" for name in names})
     return derive(floored, total=row_total(names))

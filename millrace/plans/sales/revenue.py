@@ -36,13 +36,14 @@ def daily_sales(invoices: DataFrame) -> DataFrame:
 def compare_periods(invoices: DataFrame, periods: DataFrame) -> DataFrame:
     """Net sales of the current, prior, rolling and last-year periods per category and salesperson.
 
-    ``periods`` holds the calendar's relative flags. ``growth`` compares the two years to date.
+    ``growth`` compares the two years to date. ``periods`` holds the calendar's relative flags, one
+    row per day, and so is small enough to broadcast at any scale.
     """
     dated = project(
         invoices, "category", "salesperson", "net_sales", day=parse_yyyymmdd("calendar_day")
     )
     sums = summarize(
-        dated.join(periods, "day", "left"),
+        dated.join(F.broadcast(periods), "day", "left"),
         ["category", "salesperson"],
         **{name: f"{total('net_sales', flag)}::{TOTAL}" for name, flag in COMPARED_PERIODS.items()},
     )

@@ -41,5 +41,5 @@ def work_by_yarn(work: DataFrame, listed: DataFrame) -> DataFrame:
 def work_by_group(by_yarn: DataFrame, recommendations: DataFrame) -> DataFrame:
     """The open work of each yarn group, beside the orders recommended for it week by week."""
     groups = summarize(by_yarn, GROUP, **totals(*WORK_MEASURES))
-    weekly = pivot_weeks(recommendations, GROUP, rec_w="recommended")
+    weekly = pivot_weeks(recommendations, GROUP, "recommended", prefix="rec_w")
     return groups.join(weekly, GROUP, "left").fillna(0, week_names("rec_w"))

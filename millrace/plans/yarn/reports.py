@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.series import week_names
+from millrace.functions.series import week_columns, week_names
 from millrace.functions.units import parts_to_pounds
 from millrace.model import GROUP, YARN
 from millrace.operators.aggregates import subtotals, summarize, totals
-from millrace.operators.columns import derive, stack
+from millrace.operators.columns import derive, project, stack
 from millrace.operators.ranking import number_rows
-from millrace.operators.reshape import pivot_weeks
 from millrace.plans.yarn.mill import WORK_MEASURES
 from millrace.plans.yarn.supply import with_design_counts
 
@@ -18,16 +17,14 @@ _LEVELS = {"yarn": [*GROUP, *YARN], "color_group": GROUP, "planning_group": ["pl
 
 def balance_sheet(balance: DataFrame, demand: DataFrame, recipes: DataFrame) -> DataFrame:
     """One row per yarn, with a column per week for its arrivals and for its balance."""
-    overview = _overview(balance, demand, recipes)
-    weeks = pivot_weeks(balance, YARN, arrivals_w="arrivals", w="balance")
-    sheet = derive(overview.join(weeks, YARN), demand=parts_to_pounds("demand_parts"))
-    return sheet.select(
+    return project(
+        _by_yarn(balance, demand, recipes),
         *GROUP,
         *YARN,
         "supplier", "sku_count", "lbs_per_week", "fin_lbs", "wip_lbs", "inventory", "pending",
-        "demand",
-        *week_names("arrivals_w"),
-        *week_names(),
+        demand=parts_to_pounds("demand_parts"),
+        **week_columns("weeks.arrivals", "arrivals_w"),
+        **{name: parts_to_pounds(week) for name, week in week_columns("weeks.parts").items()},
     )
 
 
@@ -35,8 +32,7 @@ def yarn_report(
     balance: DataFrame, demand: DataFrame, recipes: DataFrame, orders: DataFrame, week: int
 ) -> DataFrame:
     """Weekly balances per yarn with totals, which carry the order recommended for ``week``."""
-    yarns = _overview(balance, demand, recipes)
-    yarns = yarns.join(pivot_weeks(balance, YARN, w="balance_parts"), YARN)
+    yarns = derive(_by_yarn(balance, demand, recipes), **week_columns("weeks.parts"))
     recommended = orders.where(F.col("week") == week).select(*GROUP, "recommended_parts")
     # Orders belong to a group. They join the totals as rows without a yarn, which are not shown.
     rows = subtotals(
@@ -61,13 +57,14 @@ def production_report(work_by_yarn: DataFrame) -> DataFrame:
     return _in_report_order(derive(rows, supplier="IF(level = 'yarn', supplier, NULL)"))
 
 
-def _overview(balance: DataFrame, demand: DataFrame, recipes: DataFrame) -> DataFrame:
-    """The figures of each yarn that do not depend on the week."""
+def _by_yarn(balance: DataFrame, demand: DataFrame, recipes: DataFrame) -> DataFrame:
+    """One row per yarn with its overall figures, and its ``weeks`` as a series."""
     yarns = summarize(
         balance,
         [*YARN, *GROUP, "supplier", "fin_lbs", "wip_lbs"],
         pending="sum(arrivals)",
         demand_parts="sum(demand_parts)",
+        weeks="sort_array(collect_list(struct(week, arrivals, balance_parts AS parts)))",
     )
     rates = summarize(demand, YARN, lbs_per_week="max(lbs_per_week)")
     rated = yarns.join(rates, YARN, "left").fillna({"lbs_per_week": 0})

@@ -38,7 +38,6 @@ def read_csv(
     schema: str,
     optional: Collection[str] = (),
     missing_ok: bool = False,
-    line_end: str = "\n",
 ) -> DataFrame:
     """Read the columns of ``schema``, by name, from CSV files that share one header.
 
@@ -50,9 +49,15 @@ def read_csv(
             return empty_table(spark, schema)
         raise FileNotFoundError(f"there is no export at {path}")
     declared = schema_of(schema)
-    options = {**_DIALECT, "lineSep": line_end, "multiLine": True}
+    options = {**_DIALECT, "lineSep": _line_end(spark, path), "multiLine": True}
     header = spark.read.options(**options).csv(path).columns
     require_columns(header, (name for name in declared.names if name not in optional), path)
     fields = [declared[n] if n in declared.names else StructField(n, StringType()) for n in header]
     reader = spark.read.options(**options, enforceSchema=False, mode="FAILFAST")
     return conform(reader.schema(StructType(fields)).csv(path), schema, optional).fillna("")
+
+
+def _line_end(spark: SparkSession, path: str) -> str:
+    """How the header ends. Left to find that out itself, Spark rewrites line ends in values too."""
+    header = spark.read.text(path, lineSep="\n").first()
+    return "\r\n" if header and header.value.endswith("\r") else "\n"

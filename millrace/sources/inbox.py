@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from millrace.functions.text import file_extension
 from millrace.operators.columns import empty_table, project
 from millrace.sources import filesystem
 from millrace.workspace import parallelism
@@ -33,8 +32,8 @@ def archived_files(archive: DataFrame, subfolder: str) -> DataFrame:
 
 
 def with_extension(files: DataFrame, extensions: Collection[str]) -> DataFrame:
-    """The files with one of some lower-case extensions, written in any case."""
-    return files.where(file_extension("path").isin(*extensions))
+    """The files with one of some extensions, written in any case."""
+    return files.where(F.col("path").rlike(rf"(?i)\.({'|'.join(extensions)})\z"))
 
 
 def read_folder(spark: SparkSession, root: str, subfolder: str) -> DataFrame:

@@ -69,8 +69,10 @@ def start(
     """
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
     writer = writer.option("checkpointLocation", f"{folder}/checkpoint")
-    # The stream takes its own copy of the settings as it starts.
-    with _STARTING, _default_settings(stream.sparkSession, STATE_SETTINGS):
+    # The stream takes its own copy of the settings as it starts, and its state keeps the number of
+    # partitions for good.
+    partitions = {"spark.sql.shuffle.partitions": str(parallelism(stream.sparkSession))}
+    with _STARTING, _default_settings(stream.sparkSession, STATE_SETTINGS | partitions):
         return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 

@@ -33,12 +33,8 @@ def forecast(style, *weekly_sy):
 
 
 def roll(style, feet, **columns):
-    return sku(style) | {
-        "kind": "FIN",
-        "quality": 1,
-        "available_ft": 99,
-        "balance_ft": feet,
-    } | columns
+    free = {"kind": "FIN", "quality": 1, "available_ft": 99, "balance_ft": feet}
+    return sku(style) | free | columns
 
 
 def test_the_position_nets_every_source_once(mill):
@@ -229,9 +225,8 @@ def test_a_refresh_replaces_every_output_and_a_failed_one_leaves_none_current(sp
     sheet = read_published(spark, out, "plan_sheet").select("style", "style_name", "rolls", "w01")
     assert sheet.collect() == [("007", "", 6, 525.0)]
     assert read_published(spark, out, "yarn_demand_by_week").first().w01 == pytest.approx(1320)
-    assert read_published(
-        spark, out, "tufting_demand"
-    ).orderBy("due").first().due == date(2026, 3, 1)
+    first_order = read_published(spark, out, "tufting_demand").orderBy("due").first()
+    assert first_order.due == date(2026, 3, 1)
 
     pq.write_table(pq.read_table(tables.path("forecasts")).drop("back"), tables.path("forecasts"))
     with pytest.raises(MissingColumnsError, match="table forecasts lacks required columns: back"):

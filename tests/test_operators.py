@@ -48,6 +48,14 @@ def test_rows_are_numbered_overall_without_passing_through_one_task(spark):
     assert max(size for _, size in sizes) < 2500
 
 
+def test_numbers_stay_the_same_when_all_shuffle_output_is_lost(spark):
+    numbered = ranking.number_rows(spark.range(5000), [], [F.xxhash64("id")])
+    before = numbered.collect()
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(numbered.collect(), before)
+
+
 def test_tied_rows_share_a_dense_number(spark):
     rows = spark.createDataFrame(
         [("a", None), ("a", None), ("a", 5), ("b", 9)], "key string, x int"

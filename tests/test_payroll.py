@@ -3,11 +3,12 @@
 from bisect import bisect_left, bisect_right
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from millrace.operators.joins import Band
-from millrace.plans.payroll import jobs, overtime, pay_data, queries
+from millrace.plans.payroll import jobs, overtime, queries
 from millrace.plans.payroll.benefits import BenefitPlan, DeductionParameters
 from millrace.plans.payroll.enrollment import ROSTER_HEADERS
 from millrace.plans.payroll.pay_data import PayDataParameters, Plant
@@ -56,30 +57,30 @@ def test_the_pay_data_report_follows_its_parameters_and_names_nobody(spark, mill
     parameters = PayDataParameters(
         plants=(Plant(7, "North"),), weekly_snapshot=date(2025, 6, 6), pay_bands=(Band(9, 0),)
     )
-    report = jobs.publish_pay_data_report(mill(pay_lines=lines), out, parameters)
-    assert report.select(
-        "establishment", "pay_band", "establishment_total"
-    ).collect() == [("North", 9, 3)] * 3
+    tables = mill(pay_lines=lines)
+    report = jobs.publish_pay_data_report(tables, out, parameters)
+    groups = report.select("establishment", "pay_band", "establishment_total")
+    assert groups.collect() == [("North", 9, 3)] * 3
     assert {row.on_snapshot for row in read_published(spark, out, "line_detail").collect()} == {"Y"}
     text = published_text(spark, out)
     assert "Made Up" not in text and "1234" not in text
 
-    job_codes = [(1, "late", 9), (1, "A", 1), (2, "A", 2), (3, "A", 3)]
-    filing = pay_data.state_filing(
-        read_published(spark, out, "employees"),
-        spark.createDataFrame(job_codes, "job_code int, job_category string, ordinal int"),
-        spark.createDataFrame(
-            [("M", 0, "B1", 1)], "sex string, ethnicity_code int, demographic string, ordinal int"
-        ),
-        spark.createDataFrame(
-            [("North", "Anytown", 1)], "establishment string, city string, ordinal int"
-        ),
-        parameters,
-    )
+    lookups = {
+        "job_codes": ["job_code,job_category,ordinal", "1,late,9", "1,A,1", "2,A,2", "3,A,3"],
+        "demographic_codes": ["sex,ethnicity_code,demographic,ordinal", "M,0,B1,1"],
+        "establishments": [
+            "establishment,city,ordinal,address,state,zip_code,industry_code,activity",
+            "North,Anytown,1,,,,,",
+        ],
+    }
+    Path(tables.folder, "lookups").mkdir()
+    for name, rows in lookups.items():
+        Path(tables.folder, "lookups", f"{name}.csv").write_text("\r\n".join(rows))
+    filing = jobs.publish_state_filing(tables, out, parameters)
     figures = filing.select(
         "job_category", "demographic", "city", "employees", "mean_rate", "median_rate"
     )
-    assert figures.collect() == [("A", None, "Anytown", 3, 30.0, 20.0)]
+    assert figures.collect() == [("A", "", "Anytown", 3, 30.0, 20.0)]
 
 
 def test_deductions_follow_the_order_of_the_list(mill, out):

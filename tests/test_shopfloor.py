@@ -43,12 +43,8 @@ def test_only_the_last_cut_of_a_roll_has_a_remnant_even_across_midnight(mill, ou
     ]
     tables = mill(machines=[MACHINE], floor_events=log)
     summary = jobs.publish_daily_cuts(tables, out, CutParameters(TUESDAY, TUESDAY)).first()
-    assert (
-        summary.report_day,
-        summary.active_hours,
-        summary.cut_ft,
-        summary.rolls,
-    ) == (TUESDAY, 1, 60, 1)
+    assert summary.report_day == TUESDAY
+    assert (summary.active_hours, summary.cut_ft, summary.rolls) == (1, 60, 1)
     detail = read_published(tables.spark, out, "cut_detail").orderBy("event_id")
     assert_same_rows(
         detail.select("is_first", "is_last", "giveaway", "gave_away_ft", "cut_min").collect(),

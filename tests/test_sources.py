@@ -23,9 +23,8 @@ CELLS = "day date, name string, value int"
 
 def test_the_first_record_of_a_trimmed_key_is_the_master(mill):
     tables = mill(products=[sku("A\t") | {"style_name": " first "}, sku("A") | {"roll_size": 9}])
-    assert tables.products.select(
-        "style", "style_name", "roll_size"
-    ).collect() == [("A", "first", 0)]
+    products = tables.products.select("style", "style_name", "roll_size")
+    assert products.collect() == [("A", "first", 0)]
 
 
 def test_kinds_dates_and_columns_reach_the_scan(mill, capsys):
@@ -57,10 +56,10 @@ def test_csv_columns_are_found_by_name_and_checked(spark, tmp_path):
     path = tmp_path / "list.csv"
     path.write_bytes(b"qty,extra,code\r\n5,x,007\r\n")
     schema = "code string, qty int, note string"
-    rows = exports.read_csv(spark, str(path), schema, optional=["note"], line_end="\r\n")
+    rows = exports.read_csv(spark, str(path), schema, optional=["note"])
     assert rows.collect() == [("007", 5, "")]
     with pytest.raises(MissingColumnsError, match="note"):
-        exports.read_csv(spark, str(path), schema, line_end="\r\n")
+        exports.read_csv(spark, str(path), schema)
 
 
 def test_a_missing_export_is_an_error_unless_it_is_optional(spark, out):

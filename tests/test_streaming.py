@@ -118,10 +118,9 @@ def test_a_broken_page_is_set_aside_and_the_stream_goes_on(spark, follow, out):
 def test_compaction_changes_no_row_and_spares_reading_old_batches(spark, out, merge, expected):
     table = LiveTable(spark, out, "key string, n long", ["key"], merge, compact_every=2)
     for batch in [0, 1, 2, 2, 3]:
-        rows = [
-            ("all", batch),
-            ("odd" if batch % 2 else "even", batch),
-        ] + [("once", 7)] * (batch == 0)
+        rows = [("all", batch), ("odd" if batch % 2 else "even", batch)]
+        if batch == 0:
+            rows.append(("once", 7))
         table.upsert(spark.createDataFrame(rows, "key string, n long"), batch)
     assert_same_rows(table.read().collect(), expected)
     batches = {Path(file).parent.name[-9:] for file in table.read().inputFiles()}
