@@ -1,7 +1,7 @@
 """Following links to any depth, in tables that may hold loops.
 
 Every pass doubles the distance covered, so a chain of length n takes about log2(n) passes. Each
-pass is materialized, which keeps the plans short and makes a lost executor cheap.
+pass is stored, which keeps the plans short and makes a lost executor cheap.
 """
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from millrace.operators.aggregates import summarize
 from millrace.operators.columns import derive, project, stack
 from millrace.operators.joins import within
-from millrace.workspace import materialize, materialize_and_measure
+from millrace.workspace import materialize, store_and_measure
 
 EDGE = ["source", "target"]
 
@@ -45,7 +45,7 @@ def trace_roots(links: DataFrame) -> DataFrame:
         known = stack(stems, climbing, *arrived)
         above = project(known, next="struct(ancestor, depth, climbing)", ancestor="node")
         jump = {"ancestor": "next.ancestor", "depth": "depth + next.depth"}
-        state, counts = materialize_and_measure(
+        state, counts = store_and_measure(
             derive(climbing.join(above, "ancestor"), **jump, climbing="next.climbing").drop("next"),
             climbing="count_if(climbing)",
             arrived="count_if(NOT climbing)",
@@ -76,7 +76,7 @@ def sum_paths_to_leaves(edges: DataFrame) -> DataFrame:
     edges = materialize(derive(edges, paths="1L", min_depth="1", max_depth="1"))
     reach = _without_loops(edges)
     while True:
-        reach, counts = materialize_and_measure(reach, onward="count_if(onward)")
+        reach, counts = store_and_measure(reach, onward="count_if(onward)")
         if not counts["onward"]:
             return reach.drop("onward")
         longer = _follow(reach.where("onward"), reach)
@@ -98,7 +98,7 @@ def _without_loops(edges: DataFrame) -> DataFrame:
     returns = project(
         _reachable(edges.where("onward")), source="target", target="source", looping="true"
     )
-    edges, counts = materialize_and_measure(
+    edges, counts = store_and_measure(
         edges.join(returns, EDGE, "left").fillna({"looping": False}), looping="count_if(looping)"
     )
     leaving = [edges.where("NOT looping")]
@@ -110,7 +110,7 @@ def _without_loops(edges: DataFrame) -> DataFrame:
             looping="next.looping",
             visited="IF(next.looping, sort_array(concat(visited, array(target))), NULL)",
         )
-        steps, counts = materialize_and_measure(
+        steps, counts = store_and_measure(
             _merge(steps, "looping", "visited"), looping="count_if(looping)"
         )
         leaving.append(steps.where("NOT looping"))
@@ -125,7 +125,7 @@ def _reachable(edges: DataFrame) -> DataFrame:
         onward = project(pairs, next="struct(target, distance)", target="source")
         farthest = pairs.where(f"distance = {stride}").join(onward, "target")
         longer = derive(farthest, target="next.target", distance="distance + next.distance")
-        pairs, found = materialize_and_measure(
+        pairs, found = store_and_measure(
             summarize(stack(pairs, longer), EDGE, distance="min(distance)"), longest="max(distance)"
         )
         stride *= 2
