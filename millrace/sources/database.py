@@ -46,10 +46,10 @@ class Database:
         """
         spark, stage = rows.sparkSession, f"{table}_{uuid.uuid4().hex[:12]}"
         writer = materialize(rows).write.options(numPartitions=self.connections, batchsize=10_000)
-        if column_types:
-            writer = writer.option("createTableColumnTypes", column_types)
-        writer.jdbc(self.url, stage, "errorifexists", dict(self.properties))
+        types = {"createTableColumnTypes": column_types} if column_types else {}
+        rows.limit(0).write.jdbc(self.url, stage, "errorifexists", {**self.properties, **types})
         try:
+            writer.jdbc(self.url, stage, "append", dict(self.properties))
             self.execute(spark, f"INSERT INTO {table} SELECT DISTINCT * FROM {stage}")
         finally:
             self.execute(spark, f"DROP TABLE {stage}")

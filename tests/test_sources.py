@@ -164,6 +164,17 @@ def test_database_loads_add_up_and_are_extracted_in_parallel_with_the_filter(spa
     assert "numPartitions=8" in plan and "Not(EqualTo(NAME,b))" in plan
 
 
+def test_a_load_that_fails_midway_adds_no_row_and_leaves_no_staging_table(spark):
+    database = session_database(spark)
+    database.execute(spark, "CREATE TABLE NAMES (NAME VARCHAR(4))")
+    load = spark.createDataFrame([("fits",), ("does not fit",)], "NAME string")
+    with pytest.raises(Exception, match="truncation"):
+        database.append(load, "NAMES", "NAME VARCHAR(4)")
+    assert database.extract(spark, "NAMES").isEmpty()
+    tables = database.extract(spark, "SYS.SYSTABLES").where("TABLETYPE = 'T'")
+    assert [table.TABLENAME for table in tables.collect()] == ["NAMES"]
+
+
 def test_a_connection_does_not_print_its_credentials():
     # The address and the password are made up for the test.
     database = Database("jdbc:example://host;password=made-up", {"password": "made-up"})
