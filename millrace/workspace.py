@@ -63,15 +63,22 @@ def materialize_and_measure(
     return stored, observation.get
 
 
+def store(df: DataFrame, purpose: str = "table") -> DataFrame:
+    """Like :func:`materialize`, but as a compressed table whose columns can be read singly."""
+    path = run_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def store_and_measure(df: DataFrame, **measures: Expression) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize_and_measure`, but as a table, for the passes of a loop.
 
     A checkpoint inherits the size that Spark guessed for its plan, and a self-join squares that
     guess in every pass until merely computing it takes minutes. A table has a real size.
     """
-    observation, path = Observation(), run_folder(df.sparkSession, "pass")
-    df.observe(observation, *named(measures)).write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path), observation.get
+    observation = Observation()
+    stored = store(df.observe(observation, *named(measures)), "pass")
+    return stored, observation.get
 
 
 class Stages:
