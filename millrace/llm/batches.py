@@ -1,22 +1,18 @@
 """Running Arrow and NumPy code over the texts of a table, a few megabytes at a time."""
 
-import io
 import uuid
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from millrace.functions.expressions import Expression, named
 from millrace.operators.columns import schema_of
-from millrace.sources.filesystem import write_bytes
-from millrace.workspace import run_folder
+from millrace.shipping import share_code
 
 # A result: one list or array for each of its columns.
 Columns = Sequence[Sequence | np.ndarray | pa.Array]
@@ -24,8 +20,6 @@ Columns = Sequence[Sequence | np.ndarray | pa.Array]
 # The text that a task works on at once. A longer text is a slice of its own.
 SLICE_BYTES = 2 << 20
 
-_applications_with_code: set[str] = set()
-
 
 def text_or_empty() -> Column:
     """The ``text`` column, with null as empty and bytes that are not UTF-8 as U+FFFD."""
@@ -90,24 +84,6 @@ def lists_of_structs(offsets: np.ndarray, **fields: np.ndarray | pa.Array) -> pa
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), entries)
 
 
-def share_code(spark: SparkSession) -> None:
-    """Make the library importable on the executors, once per application."""
-    context = spark.sparkContext
-    if context.applicationId in _applications_with_code:
-        return
-    package = Path(__file__).parents[1]
-    # A library that is itself an archive came with --py-files, which has shared it already.
-    if package.is_dir():
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for module in sorted(package.rglob("*.py")):
-                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        path = f"{run_folder(spark, 'code')}.zip"
-        write_bytes(spark, path, content.getvalue())
-        context.addPyFile(path)
-    _applications_with_code.add(context.applicationId)
-
-
 def _as_batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
     arrays = [
         values.cast(field.type) if isinstance(values, pa.Array) else pa.array(values, field.type)

@@ -7,10 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.llm.batches import share_code
 from millrace.llm.collision_index import CollisionIndex, Hashing
 from millrace.operators.columns import derive, project
 from millrace.operators.ranking import first_per_key
+from millrace.shipping import share_code
 from millrace.workspace import materialize_and_measure
 
 _USABLE = """
