@@ -8,7 +8,7 @@ from millrace.functions.numbers import TOTAL, parse_number, parse_whole_number,
 from millrace.operators.aggregates import summarize, totals
 from millrace.operators.columns import conform, derive, project, stack
 from millrace.plans.sales.calendar import fiscal_period
-from millrace.sources.documents import read_rows, sheet_layout
+from millrace.sources.documents import Repeat, read_rows, sheet_layout
 
 BUDGET_SHEET = sheet_layout("Sheet1")
 
@@ -31,7 +31,7 @@ MONTHS = (
 HEADERS = {
     "fiscal_year": "FY",
     "unit": "Business Unit",
-    "unit_name": "Business Unit_1",
+    "unit_name": Repeat("Business Unit", 2),
     "account": "Obj Acct",
     "description": "Description",
     "territory": "CAT 11",

@@ -56,10 +56,9 @@ def read_documents(files: DataFrame) -> DataFrame:
 
     This is done in Python because Spark's JSON functions need to know how deep a document goes.
     """
-    read_leaves = decoders.read_json_leaves
     return decode_files(
         with_extension(files, ["json"]),
-        lambda content: [(read_leaves(content),)],
+        lambda content: [(decoders.read_json_leaves(content),)],
         "leaves array<struct<setting string, value_type string, text string>>",
     )
 

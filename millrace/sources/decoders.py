@@ -1,18 +1,13 @@
-"""Decoding one file, on an executor, for the formats that Spark cannot read from a column.
+"""Decoding one file, on an executor, for the formats that Spark cannot read from a column."""
 
-This module imports nothing from the package. It travels with the tasks, so executors need no
-installation.
-"""
-
-import csv
 import io
 import json
 import posixpath
 import re
 import zipfile
 import zlib
-from collections import Counter
 from collections.abc import Iterator
+from itertools import count
 from string import ascii_uppercase
 from xml.etree import ElementTree
 
@@ -30,6 +25,16 @@ _DAMAGED = (
     ValueError,
 )
 _ESCAPED_CHARACTER = re.compile("_x(?!d[89a-f])([0-9a-f]{4})_", re.IGNORECASE)
+_CSV_FIELD = re.compile(
+    r'(?:"(?P<quoted>(?:[^"]++|"")*+)"?)?(?P<plain>(?:[^,\r\n]++|\r(?!\n))*+)(?P<end>,|\r?\n|\Z)'
+)
+_JSON_TOKEN = re.compile(
+    r"""[ \t\r\n]*(?:
+        (?P<sign>[{}\[:,]) | (?P<string>"(?:[^"\\]++|\\.)*+") | (?P<boolean>true|false)
+        | (?P<number>-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?) | (?P<null>null)
+        | (?P<end>\Z) | (?P<other>.))""",
+    re.VERBOSE,
+)
 
 
 class UnreadableFile(Exception):
@@ -53,63 +58,86 @@ def read_sheet(content: bytes, blanks: str, sheet: str) -> Grid:
 
 
 def read_delimited(content: bytes, blanks: str, encoding: str) -> Grid:
-    """The records of a CSV file, not counting empty lines."""
-    text = content.decode(encoding, errors="replace")
-    csv.field_size_limit(max(csv.field_size_limit(), len(text)))
-    lines = csv.reader(io.StringIO(text, newline=""))
-    return {
-        row_no: {n: cell for n, field in enumerate(record, 1) if (cell := field.strip(blanks))}
-        for row_no, record in enumerate(filter(None, lines), 1)
-    }
+    """The records of a CSV file, not counting empty lines.
+
+    A record ends in LF or CRLF. A quoted field that is never closed runs to the end of the file.
+    """
+    grid: Grid = {}
+    fields: list[str] = []
+    for field in _CSV_FIELD.finditer(content.decode(encoding, errors="replace")):
+        fields.append((field["quoted"] or "").replace('""', '"') + field["plain"])
+        if field["end"] != ",":
+            if fields != [""] or field["quoted"] is not None:
+                cells = enumerate((text.strip(blanks) for text in fields), 1)
+                grid[len(grid) + 1] = {number: text for number, text in cells if text}
+            fields = []
+    return grid
 
 
 def column_names(header: dict[int, str], width: int) -> dict[int, str]:
-    """Name columns 1 to ``width``: a blank header gives ColumnN, and repeats get _1, _2, ..."""
-    uses: Counter[str] = Counter()
-    names = {}
-    for number in range(1, width + 1):
-        name = header.get(number, f"Column{number}")
-        names[number] = f"{name}_{uses[name]}" if uses[name] else name
-        uses[name] += 1
+    """Unique names for columns 1 to ``width``. A blank header gives ColumnN.
+
+    Each repeat gets the next number of one counter that gives no other column's name.
+    """
+    names = {number: header.get(number, f"Column{number}") for number in range(1, width + 1)}
+    taken, seen, counter = set(names.values()), set(), count(1)
+    for number, name in names.items():
+        if name in seen:
+            names[number] = next(new for n in counter if (new := f"{name}_{n}") not in taken)
+        seen.add(name)
     return names
 
 
-class _JsonNumber(str):
-    """A JSON number as it is written."""
-
-
 def read_json_leaves(content: bytes) -> list[tuple[str, str, str | None]]:
-    """The dotted name, type and text of every leaf of a JSON object that holds no array."""
+    """The dotted name, type and text of every leaf of a JSON object, however deep.
+
+    The object must hold no array, and no name twice in one object.
+    """
     try:
-        document = json.loads(
-            content.decode("utf-8-sig"),
-            parse_int=_JsonNumber,
-            parse_float=_JsonNumber,
-            parse_constant=_refuse_constant,
-        )
-    except (ValueError, RecursionError) as error:
-        raise UnreadableFile("not valid JSON") from error
-    if not isinstance(document, dict):
-        raise UnreadableFile("not a JSON object")
-    leaves, pending = [], list(document.items())
-    while pending:
-        name, value = pending.pop()
-        if isinstance(value, list):
+        return list(_json_leaves(_json_tokens(content.decode("utf-8-sig"))))
+    except ValueError as error:
+        raise UnreadableFile("not a valid JSON object") from error
+
+
+def _json_tokens(text: str) -> Iterator[tuple[str, str]]:
+    for token in _JSON_TOKEN.finditer(text):
+        kind, written = token.lastgroup, token[token.lastgroup]
+        value = json.loads(written) if kind == "string" else written
+        yield written if kind == "sign" else kind, value
+
+
+def _json_leaves(tokens: Iterator[tuple[str, str]]) -> Iterator[tuple[str, str, str | None]]:
+    """Walk the tokens with a stack of our own; the standard parser recurses, and so has a limit."""
+
+    def take(*kinds: str) -> tuple[str, str]:
+        token = next(tokens)
+        if token[0] not in kinds:
+            raise ValueError(f"{token[0]} is out of place")
+        return token
+
+    take("{")
+    path, names = [], [set()]
+    while names:
+        kind, name = take("}", "," if names[-1] else "string")
+        if kind == "}":
+            del path[-1:], names[-1]
+            continue
+        if kind == ",":
+            _, name = take("string")
+        if name in names[-1]:
+            raise UnreadableFile("repeats a name")
+        names[-1].add(name)
+        take(":")
+        kind, text = take("{", "[", "string", "number", "boolean", "null")
+        if kind == "[":
             raise UnreadableFile("holds an array")
-        if isinstance(value, dict):
-            pending.extend((f"{name}.{key}", inner) for key, inner in value.items())
-        elif value is None:
-            leaves.append((_encodable(name), "null", None))
-        elif isinstance(value, bool):
-            leaves.append((_encodable(name), "boolean", str(value).lower()))
+        if kind == "{":
+            path.append(name)
+            names.append(set())
         else:
-            kind = "number" if isinstance(value, _JsonNumber) else "string"
-            leaves.append((_encodable(name), kind, _encodable(value)))
-    return leaves
-
-
-def _refuse_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
+            value = None if kind == "null" else _encodable(text)
+            yield _encodable(".".join([*path, name])), kind, value
+    take("end")
 
 
 def _encodable(text: str) -> str:

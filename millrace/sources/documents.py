@@ -4,23 +4,22 @@ Spark deals the files out and each is decoded where it lands. A file that cannot
 one row with its ``problem``, and never affects another.
 """
 
+from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from functools import partial
 from itertools import islice
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from millrace.functions.text import BLANKS
 from millrace.operators.columns import schema_of
+from millrace.shipping import share_code
 from millrace.sources import decoders
 from millrace.sources.inbox import spread, with_extension
 
-cloudpickle.register_pickle_by_value(decoders)
-
 WORKBOOK_EXTENSIONS = ("xlsx", "xlsm", "xlsb", "xls")
 
 _BATCH_ROWS = 20_000
@@ -34,6 +33,13 @@ class Layout(NamedTuple):
     skip_rows: int = 0
 
 
+class Repeat(NamedTuple):
+    """A column whose header others have too: the one with its ``use``, counted from 1."""
+
+    header: str
+    use: int
+
+
 def sheet_layout(sheet: str, skip_rows: int = 0) -> Layout:
     """A named sheet of a workbook, below ``skip_rows`` banner rows."""
     decode = partial(decoders.read_sheet, blanks=BLANKS, sheet=sheet)
@@ -64,26 +70,27 @@ def read_cells(files: DataFrame, layout: Layout) -> DataFrame:
 def read_rows(
     files: DataFrame,
     layout: Layout,
-    columns: Mapping[str, str | int],
+    columns: Mapping[str, str | Repeat | int],
     required: Collection[str] = (),
 ) -> DataFrame:
     """One row per row below the header, with its ``row_no`` and the declared text ``columns``.
 
-    Each column is found by its header, in any order, or by its number. The second use of a header
-    is written ``Name_1``. A missing column reads as blank, unless it is ``required``: then the
-    file counts as unreadable.
+    Each column is found by its header, in any order, or by its number. A missing column reads as
+    blank, unless it is ``required``: then the file counts as unreadable.
     """
     decode, header_row = layout.decode, layout.skip_rows + 1
     headers, needed = list(columns.values()), [columns[name] for name in required]
 
     def rows(content: bytes) -> Iterator[tuple]:
         grid = decode(content)
-        header = grid.get(header_row, {})
-        names = decoders.column_names(header, max(header, default=0))
-        numbers = {name: number for number, name in reversed(names.items())}
-        if missing := [name for name in needed if name not in numbers]:
+        numbers, uses = {}, Counter()
+        for number, name in sorted(grid.get(header_row, {}).items()):
+            uses[name] += 1
+            numbers.setdefault(name, number)
+            numbers[Repeat(name, uses[name])] = number
+        if missing := [str(name) for name in needed if name not in numbers]:
             raise decoders.UnreadableFile(f"no column named {', '.join(missing)}")
-        picks = [numbers.get(name) if isinstance(name, str) else name for name in headers]
+        picks = [name if isinstance(name, int) else numbers.get(name) for name in headers]
         for row_no, row in grid.items():
             if row_no > header_row:
                 yield (row_no, *(row.get(number, "") for number in picks))
@@ -96,6 +103,7 @@ def decode_files(
     files: DataFrame, decode: Callable[[bytes], Iterable[tuple]], columns: str
 ) -> DataFrame:
     """The rows that ``decode`` finds in each file, after the file's ``path`` and ``problem``."""
+    share_code(files.sparkSession)
     schema = schema_of(f"path string, problem string, {columns}")
     arrow_schema = to_arrow_schema(schema)
     nothing = (None,) * (len(schema) - 2)
@@ -104,6 +112,8 @@ def decode_files(
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
                 try:
+                    if not content.is_valid:
+                        raise decoders.UnreadableFile("could not be opened")
                     yield from [(path, None, *row) for row in decode(content.as_py())]
                 except decoders.UnreadableFile as problem:
                     yield (path, str(problem), *nothing)

@@ -2,27 +2,32 @@
 
 The files come from the folder itself or from an archive table with one row per file. Either way
 ``path`` is relative to the top of the shared folder, and hidden files are left out.
+
+Spark's own file sources pass over empty files and names that start with an underscore, both of
+which people do make. So executors list the folder and open the listed files themselves.
 """
 
 from collections.abc import Collection, Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from millrace.operators.columns import empty_table, project
+from millrace.operators.columns import derive, empty_table, project, schema_of
+from millrace.shipping import share_code
 from millrace.sources import filesystem
-from millrace.workspace import parallelism
-
-FILE_COLUMNS = "path string, modified timestamp_ntz, content binary"
+from millrace.workspace import materialize, parallelism
 
-_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+# A file, and the name under which it lies in its folder.
+LISTING = "path string, modified timestamp_ntz, stored string"
 
-# Starts the stored name of a restored file whose own name Spark would skip or misread.
-_ESCAPED = "escaped~"
+# Where a restored inbox keeps the real path and time of each file.
+_NAMES = ".names"
+_ENTRIES = "stored string, touched timestamp, is_folder boolean"
+_BATCH_BYTES = 16 << 20
 
 
 def archived_files(archive: DataFrame, subfolder: str) -> DataFrame:
@@ -37,59 +42,104 @@ def with_extension(files: DataFrame, extensions: Collection[str]) -> DataFrame:
 
 
 def read_folder(spark: SparkSession, root: str, subfolder: str) -> DataFrame:
-    """The files under ``root/subfolder``; none if it is missing.
+    """The files under ``root/subfolder``; none if it is missing."""
+    return open_files(list_folder(spark, root, subfolder), root, subfolder)
 
-    Names that start with a dot or an underscore are hidden. Spark passes over empty files.
-    """
+
+def list_folder(spark: SparkSession, root: str, subfolder: str) -> DataFrame:
+    """The :data:`LISTING` of a folder as it is now. Names that start with a dot are hidden."""
     if not filesystem.exists(spark, f"{root}/{subfolder}"):
-        return empty_table(spark, FILE_COLUMNS)
-    return load_files(spark, spark.read, root, subfolder)
-
-
-def load_files(
-    spark: SparkSession, reader: DataFrameReader | DataStreamReader, root: str, subfolder: str
-) -> DataFrame:
-    """The files of an existing folder, through a batch or a stream reader."""
-    folder = filesystem.qualified(spark, f"{root}/{subfolder}")
-    reader = reader.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", True)
-    name = F.substr("path", F.lit(len(folder) + 2))
-    original = F.try_url_decode(F.substr(name, F.lit(len(_ESCAPED) + 1)))
-    name = F.coalesce(F.when(name.startswith(_ESCAPED), original), name)
-    # Spark allows for megabytes per file, and would give each task only a few dozen small ones.
-    return project(
-        reader.load(folder).coalesce(parallelism(spark)),
-        path=F.concat(F.lit(f"{subfolder}/"), name),
-        modified="CAST(modificationTime AS timestamp_ntz)",
-        content="content",
-    )
-
-
-def restore_files(files: DataFrame, root: str, subfolder: str) -> int:
-    """Write archived files back under ``root/subfolder``, from the executors; returns how many.
-
-    A retried task writes the same bytes to the same names again. The files count as modified now.
+        return empty_table(spark, LISTING)
+    address = _address(spark, root, subfolder)
+    top = project(spark.range(1), stored="''", touched="timestamp(NULL)", is_folder="true")
+    # One task lists the top, and the folders in it are then listed side by side.
+    entries = _look_inside(top, address, recursive=False).repartition(parallelism(spark), "stored")
+    found = _look_inside(entries, address, recursive=True)
+    found = found.where("NOT is_folder AND NOT contains('/' || stored, '/.')")
+    names = f"{root}/{_NAMES}/{subfolder}"
+    if filesystem.exists(spark, names):
+        listing = found.join(spark.read.schema(LISTING).parquet(names), "stored")
+    else:
+        path = F.concat(F.lit(f"{subfolder}/"), "stored")
+        listing = derive(found, path=path, modified="CAST(touched AS timestamp_ntz)")
+    return materialize(listing.select("path", "modified", "stored"))
+
+
+def open_files(listing: DataFrame, root: str, subfolder: str) -> DataFrame:
+    """The listed files with their ``content``, which is null for one that is gone or locked."""
+    address = _address(listing.sparkSession, root, subfolder)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, folder = FileSystem.from_uri(address)
+        for batch in batches:
+            contents, size = [], 0
+            for end, name in enumerate(batch["stored"].to_pylist(), 1):
+                contents.append(_content(system, f"{folder}/{name}"))
+                size += len(contents[-1] or b"")
+                if size > _BATCH_BYTES or end == len(batch):
+                    files = batch[end - len(contents) : end]
+                    yield files.append_column("content", pa.array(contents, pa.binary()))
+                    contents, size = [], 0
+
+    return spread(listing).mapInArrow(read, f"{LISTING}, content binary").drop("stored")
+
+
+def restore_files(files: DataFrame, root: str, subfolder: str) -> None:
+    """Write archived files, byte for byte, to a new folder ``root/subfolder``, from the executors.
+
+    Not every path is a legal file name, so a file is stored under the hash of its path, and a table
+    beside the folder keeps the real one. A retried task writes the same bytes to the same names.
     """
-    spark = files.sparkSession
-    filesystem.make_folder(spark, f"{root}/{subfolder}")
-    # Arrow knows Amazon S3 under another scheme than Hadoop does.
-    target = filesystem.qualified(spark, f"{root}/{subfolder}").replace("s3a://", "s3://", 1)
+    filesystem.make_folder(files.sparkSession, f"{root}/{subfolder}")
+    address = _address(files.sparkSession, root, subfolder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, folder = FileSystem.from_uri(quote(target, safe=":/@"))
+        system, folder = FileSystem.from_uri(address)
         for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                name = path.removeprefix(f"{subfolder}/")
-                if name != quote(name, safe="") or not name[:1].isalnum() or _ESCAPED in name:
-                    name = _ESCAPED + quote(name, safe="")
+            for name, content in zip(batch["stored"].to_pylist(), batch["content"]):
                 with system.open_output_stream(f"{folder}/{name}", compression=None) as stream:
-                    # An empty file would go unnoticed; a blank one is reported as unreadable.
-                    stream.write(content.as_py() or b"\n")
-            yield pa.record_batch({"written": [len(batch)]})
+                    stream.write(content.as_py())
+            yield batch.drop_columns("content")
 
-    written = spread(files.select("path", "content")).mapInArrow(write, "written long")
-    return written.selectExpr("coalesce(sum(written), 0)").first()[0]
+    named = project(files, "path", "modified", "content", stored="sha2(path, 256)")
+    spread(named).mapInArrow(write, LISTING).write.parquet(f"{root}/{_NAMES}/{subfolder}")
 
 
 def spread(files: DataFrame) -> DataFrame:
     """Deal files out evenly. Decoding costs far more per byte than Spark's split sizes assume."""
     return files.repartition(parallelism(files.sparkSession), "path")
+
+
+def _address(spark: SparkSession, root: str, subfolder: str) -> str:
+    """Prepare the executors to work in a folder, and give its address as Arrow spells it."""
+    share_code(spark)
+    address = filesystem.qualified(spark, f"{root}/{subfolder}").replace("s3a://", "s3://", 1)
+    return quote(address, safe=":/@")
+
+
+def _look_inside(entries: DataFrame, address: str, recursive: bool) -> DataFrame:
+    """Replace each folder among the entries by what is in it."""
+    schema = to_arrow_schema(schema_of(_ENTRIES))
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, top = FileSystem.from_uri(address)
+        for batch in batches:
+            rows = [tuple(row.values()) for row in batch.to_pylist() if not row["is_folder"]]
+            for name in batch.filter(batch["is_folder"])["stored"].to_pylist():
+                inside = FileSelector(f"{top}/{name}".rstrip("/"), recursive=recursive)
+                rows += [
+                    (found.path[len(top) + 1 :], found.mtime, found.type == FileType.Directory)
+                    for found in system.get_file_info(inside)
+                ]
+            if rows:
+                yield pa.record_batch(list(zip(*rows)), schema=schema)
+
+    return entries.mapInArrow(look, _ENTRIES)
+
+
+def _content(system: FileSystem, path: str) -> bytes | None:
+    try:
+        with system.open_input_file(path) as file:
+            return file.read()
+    except (FileNotFoundError, PermissionError):
+        return None

@@ -66,6 +66,20 @@ def test_cells_get_unique_column_names_and_bad_files_are_listed(spark, mill, out
     ] == ["in/old.xls"]
 
 
+@pytest.mark.parametrize(
+    ("header", "names"), [("A A B B", "A A_1 B B_2"), ("A A A_1", "A A_2 A_1"), ("a A", "a A")]
+)
+def test_repeated_headers_share_one_counter(header, names):
+    numbered = dict(enumerate(header.split(), 1))
+    assert list(decoders.column_names(numbered, len(numbered)).values()) == names.split()
+
+
+def test_a_lone_carriage_return_ends_no_record_and_an_open_quote_takes_the_rest():
+    content = b'a\rb,c"d\\\n\n""\r\n"open,\n""end'
+    expected = {1: {1: "a\rb", 2: 'c"d\\'}, 2: {}, 3: {1: 'open,\n"end'}}
+    assert decoders.read_delimited(content, BLANKS, "utf-8") == expected
+
+
 def test_each_csv_file_is_read_by_its_own_header(mill):
     first = '\r\nId,Name\r\n1,"Müller, ""Jo""\r\n€"\r\n\r\n,\r\n2\r\n'.encode("cp1252")
     files = [
@@ -81,17 +95,24 @@ def test_each_csv_file_is_read_by_its_own_header(mill):
 def test_a_real_folder_is_read_without_its_hidden_files(spark, tmp_path):
     root = tmp_path / "shared folder"
     (root / "in/2026").mkdir(parents=True)
-    for name in ["a b%20.txt", "2026/c.txt", ".hidden.txt"]:
-        (root / "in" / name).write_text(name)
+    visible = {"a b%20.txt": "a", "2026/_c.txt": "c", "_march.txt": "m", "empty.txt": ""}
+    for name, text in (visible | {".hidden.txt": "h", "2026/.lock": "l"}).items():
+        (root / "in" / name).write_text(text)
     files = inbox.read_folder(spark, str(root), "in").selectExpr("path", "content::string")
-    expected = [("in/a b%20.txt", "a b%20.txt"), ("in/2026/c.txt", "2026/c.txt")]
+    expected = [(f"in/{name}", text) for name, text in visible.items()]
     assert_same_rows(files.collect(), expected)
     assert inbox.read_folder(spark, str(root), "missing").isEmpty()
 
 
-def test_restored_files_keep_any_name(mill):
-    names = ["a.json", "_b.json", ".c", "d e+f.gz", "../up", "x/y:[1]*.csv", "é%41", "escaped~z"]
-    files = [{"path": f"in/{name}", "content": name.encode()} for name in names]
-    restored = mill(inbox_files=files).with_inbox_files("in")
-    rows = restored.inbox("in").selectExpr("path", "content::string").collect()
-    assert_same_rows(rows, [(f"in/{name}", name) for name in names])
+def test_a_file_that_is_gone_when_it_is_opened_is_reported(spark, tmp_path):
+    listing = spark.createDataFrame([("in/gone.csv", None, "gone.csv")], inbox.LISTING)
+    rows = read_rows(inbox.open_files(listing, str(tmp_path), "in"), csv_layout(), {"id": "Id"})
+    assert rows.collect() == [("in/gone.csv", "could not be opened", None, None)]
+
+
+def test_restored_files_keep_any_name_and_their_exact_content(mill):
+    names = ["a.json", "_b.json", ".c", "d e+f.gz", "../up", "x/y:[1]*.csv", "é%41", "名" * 300, ""]
+    tables = mill(inbox_files=[{"path": f"in/{name}", "content": name.encode()} for name in names])
+    restored = tables.with_inbox_files("in").inbox("in").collect()
+    assert len(restored) == len(names)
+    assert_same_rows(restored, tables.inbox("in").collect())

@@ -23,9 +23,9 @@ def documents(**texts):
     return [{"path": f"settings/{n}.json", "content": text.encode()} for n, text in texts.items()]
 
 
-def test_leaves_are_found_at_any_depth_and_the_last_of_a_repeated_name_counts(spark, mill):
-    deep = '{"d":' * 60 + "1e2" + "}" * 60
-    text = '{"a": 1, "a": " x ", "b.c": true, "b": {"c": null, "none": {}}, "": "", "d": %s}' % deep
+def test_leaves_are_found_at_any_depth(spark, mill):
+    deep = '{"d":' * 20_000 + "1e2" + "}" * 20_000
+    text = '{"a": " x ", "b.c": true, "b": {"c": null, "none": {}}, "": "", "d": %s}' % deep
     rows = queries.settings_flatten(spark, mill(inbox_files=documents(one=text, empty="{}")).folder)
     assert_same_rows(
         rows.drop("path").collect(),
@@ -34,13 +34,15 @@ def test_leaves_are_found_at_any_depth_and_the_last_of_a_repeated_name_counts(sp
             ("b", "c", "boolean", "true", None),
             ("b", "c", "null", None, None),
             ("", "", "string", "", None),
-            (".".join("d" * 60), "d", "number", None, 100.0),
+            (".".join("d" * 20_000), "d", "number", None, 100.0),
         ],
     )
 
 
-def test_anything_but_one_object_without_arrays_is_rejected(spark, mill):
+def test_anything_but_one_object_without_arrays_and_repeated_names_is_rejected(spark, mill):
     files = documents(a='{"a": {"b": []}}', b='{"a": 1', c="7", d='{"a": NaN}', e="{} {}", f="")
+    files += documents(g='{"a": [1], "a": 2}', h='{"a": {}, "\\u0061": 2}', i='{"a": 1,}', j="{,}")
+    files += documents(k='{"a": 01}', m='{"a": "\t"}', n='{"a": truer}', o='{"a": {}}}')
     rows = queries.settings_flatten(spark, mill(inbox_files=files).folder).collect()
     assert_same_rows(rows, [(file["path"], None, None, "rejected", None, None) for file in files])
 
