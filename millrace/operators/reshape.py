@@ -1,6 +1,5 @@
 """Moving between long tables and the wide sheets that people read."""
 
-from collections import Counter
 from collections.abc import Mapping, Sequence
 from datetime import date
 
@@ -11,10 +10,9 @@ from millrace.functions.expressions import Expression, as_column
 from millrace.functions.series import horizon_weeks, week_names
 from millrace.model import HORIZON
 from millrace.operators.aggregates import summarize
-from millrace.operators.columns import project
-
-# No spreadsheet opens a wider table.
-MAX_SHEET_COLUMNS = 16384
+from millrace.operators.columns import derive, project, stack
+from millrace.operators.ranking import number_rows
+from millrace.workspace import materialize
 
 
 def date_spine(spark: SparkSession, first: date, last: date, step_days: int = 1) -> DataFrame:
@@ -59,25 +57,32 @@ def pivot_categories(
 
 
 def pivot_open_categories(
-    df: DataFrame, key: str, category: str, value: str, first: Sequence[str] = ()
+    df: DataFrame,
+    key: str,
+    category: str,
+    value: str,
+    first: Sequence[str] = (),
+    block_columns: int = 1000,
 ) -> DataFrame:
-    """One column per category found in the data: those in ``first``, then the others by name.
+    """Sum into one column per category, however many: those in ``first``, then the others by name.
 
-    Raises if there are more than a sheet can hold. Spark cannot tell apart names that differ only
-    in case, so the later ones get a number in brackets.
+    The columns come in numbered blocks that a spreadsheet can open. Each ``block`` has a header row,
+    and a row for each key with a value in it. A row's ``cells`` are texts, null where there is no
+    value, and ``place`` is its key, or null for the header. The names never pass through Python.
     """
-    found = [row[0] for row in df.select(category).distinct().take(MAX_SHEET_COLUMNS)]
-    if len(found) >= MAX_SHEET_COLUMNS:
-        raise ValueError(f"too many values of {category} for one sheet; use the long table")
-    labels = [*first, *sorted(set(found) - set(first))]
-    uses, names = Counter([key.lower()]), []
-    for label in labels:
-        uses[label.lower()] += 1
-        names.append(label if uses[label.lower()] == 1 else f"{label} ({uses[label.lower()]})")
-    position = F.array_position(F.lit(labels).cast("array<string>"), F.col(category))
-    numbered = project(df, key, value, _column=position)
-    wide = numbered.groupBy(key).pivot("_column", list(range(1, len(labels) + 1))).sum(value)
-    return wide.toDF(key, *names)
+    cells = summarize(project(df, place=key, name=category, x=value), ["place", "name"], x="sum(x)")
+    leading = F.array_position(F.lit(list(reversed(first))).cast("array<string>"), F.col("name"))
+    numbered = number_rows(cells.select("name").distinct(), [], [leading.desc(), "name"])
+    columns = materialize(derive(numbered, block=f"(sort_no - 1) DIV {block_columns} + 1"))
+    names = "sort_array(collect_list(struct(sort_no, name))).name"
+    headers = summarize(columns, ["block"], names=names)
+    filled = "map_from_entries(collect_list(struct(name, string(x))))"
+    rows = summarize(cells.join(columns, "name"), ["block", "place"], filled=filled)
+    values = "array(string(place)) || transform(names, name -> try_element_at(filled, name))"
+    return stack(
+        project(rows.join(headers, "block"), "block", "place", cells=values),
+        project(headers, "block", cells=F.array_prepend("names", key)),
+    )
 
 
 def pivot_slots(df: DataFrame, entries: str, slots: int) -> DataFrame:

@@ -1,10 +1,13 @@
 """Headered CSV that other planners and spreadsheets read, and that comes back unchanged."""
 
+import codecs
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from millrace.functions.expressions import quoted
 from millrace.operators.columns import conform, empty_table, require_columns, schema_of
 from millrace.sources import filesystem
 
@@ -17,10 +20,32 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A record ends at LF, and a CR before it goes with the blanks at the end of an unquoted value.
+_ANY_LINE_END = {**_DIALECT, "ignoreTrailingWhiteSpace": True, "multiLine": True}
+_MALFORMED = "_corrupt_record"
+
+_HIGH_BYTES = bytes(range(128, 256))
+
 
 def write_csv(df: DataFrame, folder: str, name: str) -> None:
     """Write the export ``folder/name`` as UTF-8, in place of an earlier one of that name."""
-    df.write.mode("overwrite").options(**_DIALECT).csv(f"{folder}/{name}")
+    df.write.mode("overwrite").options(**_DIALECT, quoteAll=True).csv(f"{folder}/{name}")
+
+
+def write_sheets(blocks: DataFrame, folder: str, name: str) -> None:
+    """Write each numbered ``block`` as a CSV file of its own, in place of an earlier export.
+
+    A row's ``cells`` are texts, and rows go by ``place``.
+    """
+    line = F.array_join(F.transform("cells", _as_field), ",", "")
+    lines = blocks.repartition("block").sortWithinPartitions("block", "place").select("block", line)
+    writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy("block").text(f"{folder}/{name}")
+
+
+def read_sheet(spark: SparkSession, path: str, block: int) -> DataFrame:
+    """One block that :func:`write_sheets` wrote, as text under the names in its first row."""
+    return spark.read.options(**_DIALECT, multiLine=True).csv(f"{path}/block={block}")
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -38,26 +63,54 @@ def read_csv(
     schema: str,
     optional: Collection[str] = (),
     missing_ok: bool = False,
+    encoding: str = "utf-8",
 ) -> DataFrame:
     """Read the columns of ``schema``, by name, from CSV files that share one header.
 
     No type is inferred. A missing column is an error unless it is ``optional``. A missing path is
     an error too, unless ``missing_ok``: then the result is an empty table with these columns.
+    Records may end in LF or CRLF, mixed freely; empty lines are skipped, and a malformed record is an
+    error. Only a quoted value can end in blanks. ``encoding`` is UTF-8 or a code page of one byte
+    per character, such as ``cp1252``, whose undefined bytes become U+FFFD.
     """
     if not filesystem.exists(spark, path):
         if missing_ok:
             return empty_table(spark, schema)
         raise FileNotFoundError(f"there is no export at {path}")
-    declared = schema_of(schema)
-    options = {**_DIALECT, "lineSep": _line_end(spark, path), "multiLine": True}
-    header = spark.read.options(**options).csv(path).columns
+    declared, letters = schema_of(schema), _code_page(encoding)
+    # Spark knows few code pages. Latin-1 hands every byte through, to be translated afterwards.
+    options = {**_ANY_LINE_END, "encoding": "iso-8859-1" if letters else "utf-8"}
+    stand_ins = _HIGH_BYTES.decode("latin-1") if letters else ""
+    written = spark.read.options(**options).csv(path).columns
+    header = [name.translate(str.maketrans(stand_ins, letters)) for name in written]
     require_columns(header, (name for name in declared.names if name not in optional), path)
-    fields = [declared[n] if n in declared.names else StructField(n, StringType()) for n in header]
-    reader = spark.read.options(**options, enforceSchema=False, mode="FAILFAST")
-    return conform(reader.schema(StructType(fields)).csv(path), schema, optional).fillna("")
+    types = [declared[name].dataType if name in declared.names else StringType() for name in header]
+    fields = StructType([*map(StructField, written, types), StructField(_MALFORMED, StringType())])
+    rows = _well_formed(spark.read.options(**options, enforceSchema=False).schema(fields).csv(path))
+    rows = conform(rows.toDF(*header), schema, optional).fillna("")
+    texts = [name for name, kind in rows.dtypes if letters and kind == "string"]
+    return rows.withColumns({name: F.translate(quoted(name), stand_ins, letters) for name in texts})
+
+
+def _well_formed(records: DataFrame) -> DataFrame:
+    """Skip the lines that hold only a CR, and fail on any other record that does not fit."""
+    raw = F.col(_MALFORMED)
+    is_empty = (raw == "") & F.isnull(quoted(records.columns[0]))
+    failure = F.raise_error(F.concat(F.lit("malformed CSV record in "), "_metadata.file_path"))
+    kept = F.when(raw.isNull(), True).when(is_empty, False).otherwise(failure)
+    return records.where(kept).drop(_MALFORMED)
+
+
+def _code_page(encoding: str) -> str:
+    """The characters that the bytes from 128 on stand for; none for UTF-8."""
+    if codecs.lookup(encoding).name == "utf-8":
+        return ""
+    letters = [bytes([byte]).decode(encoding, errors="replace") for byte in range(256)]
+    if "".join(letters) != bytes(range(128)).decode() + _HIGH_BYTES.decode(encoding, "replace"):
+        raise ValueError(f"{encoding} is neither UTF-8 nor an ASCII code page of single bytes")
+    return "".join(letters[128:])
 
 
-def _line_end(spark: SparkSession, path: str) -> str:
-    """How the header ends. Left to find that out itself, Spark rewrites line ends in values too."""
-    header = spark.read.text(path, lineSep="\n").first()
-    return "\r\n" if header and header.value.endswith("\r") else "\n"
+def _as_field(text: Column) -> Column:
+    in_quotes = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike(r'[",\r\n]'), in_quotes).otherwise(text)

@@ -55,6 +55,10 @@ class Publication:
         """Write an output as headered CSV, for people."""
         self._start(name, df, "csv", lambda: exports.write_csv(df, self._folder, name))
 
+    def sheets(self, name: str, blocks: DataFrame) -> None:
+        """Write a table of any width as numbered CSV sheets; see :func:`read_published_sheet`."""
+        self._start(name, blocks, "sheets", lambda: exports.write_sheets(blocks, self._folder, name))
+
     def days(
         self, name: str, df: DataFrame, day: str, first: date | None, last: date | None
     ) -> None:
@@ -134,5 +138,12 @@ def read_published(
     return conform(rows, schema, source=path) if schema else rows
 
 
+def read_published_sheet(spark: SparkSession, folder: str, name: str, block: int = 1) -> DataFrame:
+    """One block of columns of an output that the last run wrote as sheets."""
+    if name not in read_manifest(spark, folder)["outputs"]:
+        raise NotPublishedError(f"the last run in {folder} did not write {name}")
+    return exports.read_sheet(spark, f"{folder}/{name}", block)
+
+
 def _write_manifest(spark: SparkSession, folder: str, manifest: dict) -> None:
     filesystem.write_text(spark, f"{folder}/{MANIFEST}", json.dumps(manifest, default=str))
