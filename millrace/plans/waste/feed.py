@@ -13,9 +13,6 @@ from millrace.functions.text import clean_text
 from millrace.operators.columns import derive, project
 from millrace.sources.inbox import with_extension
 
-# A page. Entries are read as variants, so that a mistyped one does not spoil its neighbors.
-PAGE = "value array<variant>"
-
 # The list's own field names.
 TIME_FIELD = "field_9"
 TEXT_FIELDS = {
@@ -58,13 +55,17 @@ def parse_pages(files: DataFrame) -> DataFrame:
 
     ``problem`` is filled on the single row of a broken page, and for an entry without a real time.
     """
-    # Spark stops reading at the end of the first value. A field after the page proves that the
-    # page ended where the file does.
     text = F.btrim(F.try_validate_utf8(F.col("content").cast("string")), F.lit(_BYTE_ORDER_MARK))
-    wrapped = F.concat(F.lit('{"page": '), text, F.lit(', "whole": true}'))
-    parsed = F.from_json(wrapped, f"page struct<{PAGE}>, whole boolean", _STRICT_JSON)
-    pages = with_extension(files, ["json"]).select("path", "modified", F.inline(F.array(parsed)))
-    pages = derive(pages, entries="IF(whole, page.value, NULL)", broken="entries IS NULL")
+    pages = project(with_extension(files, ["json"]), "path", "modified", text=text)
+    # Entries are variants, so that a mistyped one does not spoil its neighbors. A variant cannot
+    # hold a name twice; the entries of such a page are read one by one, and the last value counts.
+    fields = [TIME_FIELD, *TEXT_FIELDS.values(), *NUMBER_FIELDS.values()]
+    declared = ", ".join(f"{field} variant" for field in fields)
+    one_by_one = F.transform(
+        _page_entries("string"), lambda entry: F.to_variant_object(F.from_json(entry, declared))
+    )
+    parsed = F.explode_outer(F.array(F.coalesce(_page_entries("variant"), one_by_one)))
+    pages = derive(project(pages, "path", "modified", entries=parsed), broken="entries IS NULL")
     entries = pages.selectExpr("*", "posexplode_outer(entries) AS (index, entry)")
     written = F.regexp_extract(_text(TIME_FIELD), _TIME_PATTERN, 1)
     typed = project(
@@ -102,6 +103,22 @@ def waste_entries(
     )
 
 
+def _page_entries(entry_type: str) -> Column:
+    """The entries of the page in ``text``; null unless the text is one such page and nothing else.
+
+    Spark stops reading after the first value. So the text is put in a list before a seal, which it
+    cannot forge because the seal is its own hash, and the seal must come second.
+    """
+    seal = F.xxhash64("text")
+    listed = F.concat(F.lit("["), "text", F.lit(', {"seal": '), seal.cast("string"), F.lit("}]"))
+    schema = f"array<struct<value array<{entry_type}>, seal string>>"
+    sealed = F.filter(
+        F.array(F.from_json(listed, schema, _STRICT_JSON)),
+        lambda parts: F.get(parts, 1)["seal"] == seal.cast("string"),
+    )
+    return F.get(sealed, 0)[0]["value"]
+
+
 def _text(field: str) -> Column:
     return clean_text(f"try_variant_get(entry, '$.{field}', 'string')")
 

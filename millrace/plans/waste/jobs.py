@@ -70,13 +70,13 @@ def backfill_cost_history(
     columns = "week_end date, item string, value double"
     history = History(tables.spark, f"{folder}/history", columns, ["week_end", "item"])
     with publishing(tables.spark, folder, parameters) as out:
-        load = f"{parameters.first}/{parameters.last}"
-        counts = history.upsert(weekly_costs_of(tables, parameters), load, replace_dates=True)
+        label = f"{parameters.first}/{parameters.last}"
+        counts = history.upsert(weekly_costs_of(tables, parameters), label, replace_dates=True)
         stored = history.read().select("week_end", "item", "value")
         sheet = pivot_open_categories(
             stored, "week_end", "item", "value", list(costing.STANDING_ITEMS)
         )
-        out.csv("by_week", sheet)
+        out.sheets("by_week", sheet)
         out.note(**counts._asdict())
     return stored
 
@@ -95,10 +95,10 @@ def merge_waste_history(
         cells = costing.weekly_cells(entries_of(tables, parameters.in_whole_weeks()))
         if parameters.since:
             cells = cells.where(F.col("modified") >= midnight(parameters.since))
-        load = f"since {parameters.since or 'the start'}"
-        out.note(**history.upsert(cells, load)._asdict())
-        merged = history.changes(load)
-        out.csv("by_week", pivot_open_categories(merged, "week_end", "category", "lbs"))
+        label = f"since {parameters.since or 'the start'}"
+        out.note(**history.upsert(cells, label)._asdict())
+        merged = history.changes()
+        out.sheets("by_week", pivot_open_categories(merged, "week_end", "category", "lbs"))
     flagged = attach_group_values(merged, ["category"], new_category="every(action = 'inserted')")
     return flagged.select("week_end", "category", "lbs", "action", "new_category")
 

@@ -1,10 +1,11 @@
 """Histories on plain Parquet that are kept up to date, run after run. Each has one writer."""
 
+import hashlib
 from collections.abc import Iterable, Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.expressions import named
@@ -27,8 +28,10 @@ class History:
 
     An upsert rewrites only the months that it touches. Replacing partitions is not atomic, so the
     merged months are staged first and a journal notes that they are pending. Readers take pending
-    months from the stage, and the next upsert finishes the job. Every row remembers the load that
-    first wrote its key and the one that last did, so repeating a load changes nothing at all.
+    months from the stage, and the next upsert finishes the job.
+
+    Every row remembers the load that first wrote its key and the one that last did. A load with the
+    label and the content of the one just before it is a repeat of that one, and changes nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str, columns: str, keys: Sequence[str]):
@@ -36,6 +39,7 @@ class History:
         self._stored_columns = f"{columns}, first_load string, last_load string, month date"
         self._rows, self._stage = f"{folder}/rows", f"{folder}/stage"
         self._folder, self._journal = folder, f"{folder}/{_JOURNAL}"
+        self._loads = f"{folder}/loads"
 
     def read(self) -> DataFrame:
         """All rows, with their ``first_load`` and ``last_load``."""
@@ -45,14 +49,15 @@ class History:
             rows = stack(rows.join(staged.select("month").distinct(), "month", "left_anti"), staged)
         return rows.drop("month")
 
-    def changes(self, load: str) -> DataFrame:
-        """All rows, with the ``action`` that a load took on them: inserted, updated or kept."""
+    def changes(self) -> DataFrame:
+        """All rows, with the ``action`` of the latest load on them: inserted, updated or kept."""
+        load = max(filesystem.list_names(self._spark, self._loads), default="")
         action = F.when(F.col("last_load") != load, "kept")
         action = action.when(F.col("first_load") == load, "inserted").otherwise("updated")
         return self.read().withColumn("action", action).drop("first_load", "last_load")
 
-    def upsert(self, updates: DataFrame, load: str, replace_dates: bool = False) -> UpsertCounts:
-        """Replace the rows whose key is in ``updates`` and add the rest, as the named ``load``.
+    def upsert(self, updates: DataFrame, label: str, replace_dates: bool = False) -> UpsertCounts:
+        """Replace the rows whose key is in ``updates`` and add the rest. ``label`` says what was run.
 
         ``updates`` must hold each key once, and no null in a key. With ``replace_dates``, a date
         that it mentions also loses the rows that it does not mention.
@@ -60,7 +65,10 @@ class History:
         self._begin()
         day = self._keys[0]
         updates = derive(conform(updates, self._columns), month=F.trunc(day, "month"))
-        updates, found = materialize_and_measure(updates, months="collect_set(month)")
+        updates, found = materialize_and_measure(
+            updates, months="collect_set(month)", checksum=_checksum(updates)
+        )
+        load = self._name_load(f"{label} {replace_dates} {found['checksum']}")
         if not found["months"]:
             return UpsertCounts(0, 0)
         stored = self._read(self._rows).where(F.col("month").isin(found["months"]))
@@ -84,6 +92,15 @@ class History:
         else:
             filesystem.write_text(self._spark, self._journal)
 
+    def _name_load(self, identity: str) -> str:
+        """A load's number and digest. It is the name of an empty file, which cannot be half written."""
+        digest = hashlib.sha256(identity.encode()).hexdigest()[:16]
+        loads = filesystem.list_names(self._spark, self._loads)
+        if not loads or not loads[-1].endswith(digest):
+            loads.append(f"{len(loads) + 1:09d}-{digest}")
+            filesystem.write_text(self._spark, f"{self._loads}/{loads[-1]}")
+        return loads[-1]
+
     def _merge(self, stored: DataFrame, updates: DataFrame, load: str) -> DataFrame:
         keys = [*self._keys, "month"]
         values = [name for name in schema_of(self._columns).names if name not in keys]
@@ -128,6 +145,12 @@ def replace_days(
             nothing.write.mode("overwrite").parquet(f"{table}/{day}={stale}")
 
 
+def _checksum(rows: DataFrame) -> Column:
+    """An aggregate over distinct rows. It ignores the last bits of doubles, which vary in sums."""
+    coarse = (F.col(n).cast("float" if kind == "double" else kind) for n, kind in rows.dtypes)
+    return F.bit_xor(F.xxhash64(*(F.struct(value.isNull(), value) for value in coarse)))
+
+
 def _stored_days(names: Iterable[str], day: str) -> list[date]:
     prefix = f"{day}="
     return [date.fromisoformat(n.removeprefix(prefix)) for n in names if n.startswith(prefix)]

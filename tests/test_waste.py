@@ -7,7 +7,7 @@ from decimal import Decimal
 from millrace.plans.waste import jobs
 from millrace.plans.waste.costing import STANDING_ITEMS, CostingParameters
 from millrace.plans.waste.jobs import MergeParameters
-from millrace.sources.publication import read_published
+from millrace.sources.publication import read_manifest, read_published, read_published_sheet
 from millrace.sources.tables import Tables
 from tests.builders import serial
 from tests.comparison import assert_same_rows
@@ -31,6 +31,9 @@ def test_broken_pages_and_entries_without_a_time_are_set_aside(spark, mill, out)
         "single quotes": good["content"].replace(b'"', b"'"),
         "trailing text": good["content"] + b" and more",
         "two pages": good["content"] * 2,
+        "more members": good["content"] + b', "next": 2',
+        "more pages": good["content"] + b', {"seal": 0}]',
+        "in a list": b"[" + good["content"] + b"]",
         "no list": b'{"value": {}}',
     }
     files = [
@@ -45,6 +48,19 @@ def test_broken_pages_and_entries_without_a_time_are_set_aside(spark, mill, out)
     assert_same_rows(read_published(spark, out, "set_aside").collect(), expected)
 
 
+def test_an_entry_that_repeats_a_field_spoils_nothing(mill, out):
+    twice = page("twice", entry(WEEK_1, 1), 7, entry(WEEK_1, "2,000"), entry(WEEK_1, 0.25))
+    twice["content"] = twice["content"].replace(b'"field_2": 1', b'"field_2": 1, "field_2": 5')
+    entries = jobs.load_waste_feed(mill(inbox_files=[twice]), out)
+    assert_same_rows(entries.select("entry_no", "lbs").collect(), [(1, 5), (3, 2000), (4, 0.25)])
+
+
+def test_a_nightly_merge_of_changed_pages_updates_its_cells(mill, out):
+    jobs.merge_waste_history(mill(inbox_files=[page("a", entry(WEEK_1, 5))]), out)
+    merged = jobs.merge_waste_history(mill(inbox_files=[page("a", entry(WEEK_1, 6))]), out)
+    assert merged.collect() == [(WEEK_1, "Cabling..", 6, "updated", False)]
+
+
 def test_a_missing_feed_gives_a_typed_empty_table(spark, empty_dir, tmp_path, out):
     entries = jobs.load_waste_feed(Tables(spark, empty_dir, str(tmp_path / "no inbox")), out)
     assert entries.isEmpty() and ("lbs", "decimal(19,4)") in entries.dtypes
@@ -67,10 +83,12 @@ def test_a_week_that_is_backfilled_again_is_replaced_and_others_stay(spark, mill
         plant("New"), out, CostingParameters(midweek, midweek)
     )
     assert stored.count() == 2 * (len(STANDING_ITEMS) + 1)
-    sheet = read_published(spark, out, "by_week")
+    sheet = read_published_sheet(spark, out, "by_week")
     assert sheet.columns == ["week_end", *STANDING_ITEMS, "New..", "Old.."]
     weeks = [(row.week_end, row["Actual Waste Cost"], *row[-2:]) for row in sheet.collect()]
-    assert_same_rows(weeks, [(WEEK_1, 10.0, None, 10.0), (WEEK_2, 14.0, 14.0, None)])
+    assert weeks == [(str(WEEK_1), "10.0", None, "10.0"), (str(WEEK_2), "14.0", "14.0", None)]
+    jobs.backfill_cost_history(plant("Newer"), out, CostingParameters(midweek, midweek))
+    assert read_manifest(spark, out)["notes"] == {"inserted": 1, "updated": len(STANDING_ITEMS)}
 
 
 def test_late_pages_add_cells_and_columns_however_often_they_are_merged(spark, mill, out):
@@ -81,7 +99,7 @@ def test_late_pages_add_cells_and_columns_however_often_they_are_merged(spark, m
     )
     tables = mill(inbox_files=[early, late])
     jobs.merge_waste_history(tables.as_of(since), out)
-    assert read_published(spark, out, "by_week").columns == ["week_end", "Cabling..", "Undefined"]
+    assert read_published_sheet(spark, out, "by_week").columns == ["week_end", "Cabling..", "Undefined"]
     for _ in range(2):
         assert_same_rows(
             jobs.merge_waste_history(tables, out, MergeParameters(since=since)).collect(),
@@ -91,4 +109,4 @@ def test_late_pages_add_cells_and_columns_however_often_they_are_merged(spark, m
                 (WEEK_2, "New..", 3, "inserted", True),
             ],
         )
-    assert "New.." in read_published(spark, out, "by_week").columns
+    assert "New.." in read_published_sheet(spark, out, "by_week").columns
