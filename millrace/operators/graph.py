@@ -1,15 +1,16 @@
 """Following links to any depth, in tables that may hold loops.
 
-Every pass doubles the distance covered, so a chain of length n takes about log2(n) passes. Each
-pass is stored, which keeps the plans short and makes a lost executor cheap.
+Every pass doubles the distance covered or takes out a share of the nodes, so the passes over a chain
+grow with the logarithm of its length. Each pass is stored, which keeps the plans short and makes a
+lost executor cheap.
 """
 
 from pyspark.sql import DataFrame
 
-from millrace.operators.aggregates import summarize
+from millrace.operators.aggregates import per_key, summarize
 from millrace.operators.columns import derive, project, stack
-from millrace.operators.joins import within
-from millrace.workspace import materialize, store_and_measure
+from millrace.operators.joins import flag_matches, within
+from millrace.workspace import materialize, store, store_and_measure
 
 EDGE = ["source", "target"]
 
@@ -83,6 +84,52 @@ def sum_paths_to_leaves(edges: DataFrame) -> DataFrame:
         reach = _merge(stack(reach.where("NOT onward"), longer))
 
 
+def label_loops(edges: DataFrame) -> DataFrame:
+    """Each ``node`` on a loop, with a ``loop`` label shared by the nodes that reach one another.
+
+    A pass peels off the nodes that no edge enters or none leaves. It then bypasses nodes that are
+    not adjacent, those first that need the fewest new edges. Going back through the passes, a
+    bypassed node is on a loop if it has an edge from that loop and one into it. No pass lists all
+    that a node can reach.
+    """
+    labels = project(edges, node="source", loop="source").limit(0)
+    passes: list[tuple[DataFrame, DataFrame]] = []
+    while True:
+        edges = edges.select(EDGE).where("source <> target").distinct()
+        inner, found = store_and_measure(_peel(edges, seed=len(passes)), edges="count(*)")
+        if not found["edges"]:
+            break
+        flagged = inner
+        for end in EDGE:
+            flagged = flag_matches(flagged, inner.select("costlier").toDF(end), [end], f"{end}_stays")
+        flagged = store(flagged, "pass")
+        into = project(flagged.where("NOT target_stays"), node="target", neighbor="source")
+        out_of = project(flagged.where("NOT source_stays"), node="source", neighbor="target")
+        bypasses = into.toDF("node", "source").join(out_of.toDF("node", "target"), "node")
+        edges = stack(flagged.where("source_stays AND target_stays"), bypasses)
+        passes.append((into, out_of))
+    for sides in reversed(passes):
+        known = labels.toDF("neighbor", "loop")
+        entering, leaving = (
+            project(side.join(known, "neighbor", "left"), "node", loop="coalesce(loop, neighbor)")
+            for side in sides
+        )
+        members = entering.join(leaving, ["node", "loop"], "left_semi")
+        members = project(members, node="explode(array(node, loop))", loop="loop")
+        labels = store(stack(labels, members).distinct(), "pass")
+    return labels
+
+
+def _peel(edges: DataFrame, seed: int) -> DataFrame:
+    """The edges whose ends both have a way in and out, with the end that is ``costlier`` to bypass."""
+    ends = edges.selectExpr("posexplode(array(source, target)) AS (enters, node)")
+    nodes = per_key(ends, ["node"], bypasses="sum(enters) * sum(1 - enters)").where("bypasses > 0")
+    costs = project(nodes, "node", cost=f"struct(bypasses, xxhash64(node, {seed}), node)")
+    for end in EDGE:
+        edges = edges.join(costs.toDF(end, f"{end}_cost"), end)
+    return project(edges, *EDGE, costlier="IF(source_cost > target_cost, source, target)")
+
+
 def _follow(paths: DataFrame, edges: DataFrame) -> DataFrame:
     """Extend each bundle of paths by every edge that leaves its target, kept as ``next``."""
     joined = paths.join(project(edges, next="struct(*)", target="source"), "target")
@@ -95,11 +142,12 @@ def _merge(paths: DataFrame, *also_by: str) -> DataFrame:
 
 def _without_loops(edges: DataFrame) -> DataFrame:
     """Replace the edges inside loops by direct edges to wherever a path can leave the loop."""
-    returns = project(
-        _reachable(edges.where("onward")), source="target", target="source", looping="true"
-    )
+    loops = label_loops(edges.where("onward"))
+    for end in EDGE:
+        edges = edges.join(loops.toDF(end, f"{end}_loop"), end, "left")
+    edges = derive(edges, looping="coalesce(source_loop = target_loop, false)")
     edges, counts = store_and_measure(
-        edges.join(returns, EDGE, "left").fillna({"looping": False}), looping="count_if(looping)"
+        edges.drop("source_loop", "target_loop"), looping="count_if(looping)"
     )
     leaving = [edges.where("NOT looping")]
     walks = derive(edges.where("looping"), visited="array(source, target)")
@@ -116,18 +164,3 @@ def _without_loops(edges: DataFrame) -> DataFrame:
         leaving.append(steps.where("NOT looping"))
         walks = steps.where("looping")
     return _merge(stack(*leaving))
-
-
-def _reachable(edges: DataFrame) -> DataFrame:
-    """Every ``source`` and ``target`` that some path joins."""
-    pairs, stride = project(edges, *EDGE, distance="1"), 1
-    while True:
-        onward = project(pairs, next="struct(target, distance)", target="source")
-        farthest = pairs.where(f"distance = {stride}").join(onward, "target")
-        longer = derive(farthest, target="next.target", distance="distance + next.distance")
-        pairs, found = store_and_measure(
-            summarize(stack(pairs, longer), EDGE, distance="min(distance)"), longest="max(distance)"
-        )
-        stride *= 2
-        if found["longest"] != stride:
-            return pairs

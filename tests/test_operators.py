@@ -1,5 +1,6 @@
 """The shared operators against brute force, with one key that holds most of the rows."""
 
+import csv
 import random
 import statistics
 from collections import defaultdict
@@ -8,8 +9,10 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from millrace import workspace
 from millrace.operators import aggregates, columns, graph, joins, ranking, reshape
 from millrace.operators.timeline import Runs, Timeline, with_previous
+from millrace.sources import exports
 from tests.comparison import assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -30,6 +33,15 @@ def frame(spark, rows):
     return spark.createDataFrame(shuffled, "key string, second long, event_id long, value int")
 
 
+@pytest.fixture(params=[1, 8, 150])
+def slices(request, spark):
+    """Cuts timelines into so many slices."""
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", request.param)
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
 def by_key(rows):
     return [list(group) for _, group in groupby(rows, key=lambda row: row[0])]
 
@@ -78,10 +90,10 @@ def test_top_rows_break_ties_by_name(spark):
     assert ranking.top_k(rows, "x", ["name"], 2).collect() == [(1, "d", 9), (2, "b", 5)]
 
 
-@pytest.mark.parametrize("slice_seconds", [1, 7, 1000, None])
-def test_the_previous_value_is_found_across_slices(spark, slice_seconds):
+@pytest.mark.usefixtures("slices")
+def test_the_previous_value_is_found_across_slices(spark):
     rows = skewed_events()
-    timeline = Timeline(["key"], slice_seconds)
+    timeline = Timeline(["key"])
     found = with_previous(frame(spark, rows), timeline, "IF(value = 3, event_id, NULL)", "previous")
     expected = [
         (*row, next((earlier[2] for earlier in reversed(group[:n]) if earlier[3] == 3), None))
@@ -91,8 +103,8 @@ def test_the_previous_value_is_found_across_slices(spark, slice_seconds):
     assert_same_rows(found.collect(), expected)
 
 
-@pytest.mark.parametrize("slice_seconds", [1, 7, 1000, None])
-def test_runs_are_labelled_across_slices(spark, slice_seconds):
+@pytest.mark.usefixtures("slices")
+def test_runs_are_labelled_across_slices(spark):
     rows = skewed_events()
     stretches = []
     for before, row in zip([None, *rows], rows):
@@ -101,16 +113,17 @@ def test_runs_are_labelled_across_slices(spark, slice_seconds):
         stretches[-1].append(row)
     expected = [(row[2], row is run[0], len(run), run[-1][1]) for run in stretches for row in run]
     totals = {"size": (F.sum, "1"), "end": (F.max, "second")}
-    runs = Runs(Timeline(["key"], slice_seconds), "value", "opens", totals, "event_id % 11 = 0")
+    runs = Runs(Timeline(["key"]), "value", "opens", totals, "event_id % 11 = 0")
     labelled = runs.label(frame(spark, rows)).select("event_id", "opens", "size", "end")
     assert_same_rows(labelled.collect(), expected)
 
 
-def test_a_hot_timeline_is_spread_over_tasks_even_if_it_arrives_in_one(spark):
-    in_one_task = frame(spark, skewed_events()).repartition("key")
-    pieces = Runs(Timeline(["key"], slice_seconds=2), "value", "opens").label_pieces(in_one_task)
-    sizes = pieces.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if("opens")).collect()
-    assert max(size for _, size, _ in sizes) < 150
+def test_a_flood_of_one_key_and_second_is_sliced_even_if_it_arrives_in_one_task(spark):
+    flood = frame(spark, [("a", 0, number, 1) for number in range(600)]).repartition("key")
+    pieces = Runs(Timeline(["key"]), "value", "opens").label_pieces(flood)
+    assert max(size for _, size in pieces.groupBy("_slice").count().collect()) < 150
+    tasks = pieces.groupBy(F.spark_partition_id()).agg(F.count_if("opens")).collect()
+    assert len(tasks) >= 4
 
 
 def test_roots_are_traced_through_long_chains_and_not_through_loops(spark):
@@ -148,6 +161,30 @@ def test_path_sums_equal_a_listing_of_all_simple_paths(spark, seed):
     assert_same_rows(graph.sum_paths_to_leaves(edges).select(PATH_COLUMNS).collect(), expected)
 
 
+def test_a_long_chain_costs_rows_in_proportion_to_its_length(spark, settings, monkeypatch):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "true"})
+    stored, store = [], workspace.store
+
+    def counting(df, purpose):
+        table = store(df, purpose)
+        stored.append(table.count())
+        return table
+
+    monkeypatch.setattr(workspace, "store", counting)
+    monkeypatch.setattr(graph, "store", counting)
+    chain = spark.range(1500).selectExpr("id AS source", "id + 1 AS target", "1D AS weight")
+    rows = graph.sum_paths_to_leaves(chain).select("source", "target", "max_depth").collect()
+    assert_same_rows(rows, [(node, 1500, 1500 - node) for node in range(1500)])
+    assert max(stored) <= 1500 and sum(stored) < 25 * 1500
+
+
+def test_loops_are_told_from_the_path_between_them(spark):
+    links = [(1, 2), (2, 3), (3, 1), (3, 4), (4, 5), (5, 6), (6, 7), (7, 6), (7, 8), (9, 9)]
+    labels = graph.label_loops(spark.createDataFrame(links, "source int, target int"))
+    loops = labels.groupBy("loop").agg(F.sort_array(F.collect_list("node"))).collect()
+    assert sorted(nodes for _, nodes in loops) == [[1, 2, 3], [6, 7]]
+
+
 def test_half_a_trillion_paths_are_summed_without_listing_them(spark):
     ladder = [(node, node // 2 * 2 + step, 0.5) for node in range(80) for step in (2, 3)]
     edges = spark.createDataFrame(ladder, "source int, target int, weight double")
@@ -198,11 +235,28 @@ def test_the_first_band_wins_and_gaps_have_none(spark):
 
 
 def test_open_categories_become_columns_even_if_they_differ_only_in_case(spark):
-    cells = [(1, "b.x", 2), (1, "B.X", 3), (2, "z", 4)]
+    cells = [(1, "b.x", 2), (1, "B.X", 3), (2, "z", 4), (2, "z", 1)]
     cells = spark.createDataFrame(cells, "week int, item string, value int")
     sheet = reshape.pivot_open_categories(cells, "week", "item", "value", first=["z"])
-    assert sheet.columns == ["week", "z", "B.X", "b.x (2)"]
-    assert_same_rows(sheet.collect(), [(1, None, 3, 2), (2, 4, None, None)])
+    assert [row.cells for row in sheet.orderBy("place").collect()] == [
+        ["week", "z", "B.X", "b.x"],
+        ["1", None, "3", "2"],
+        ["2", "5", None, None],
+    ]
+
+
+def test_more_categories_than_one_sheet_holds_are_written_in_blocks(spark, tmp_path):
+    item = """format_string('"%05d",\n', id) AS item"""
+    cells = spark.range(17_000).selectExpr("id % 2 AS week", item, "id AS value")
+    exports.write_sheets(reshape.pivot_open_categories(cells, *cells.columns), str(tmp_path), "wide")
+    found = []
+    for block in range(1, 18):
+        (file,) = tmp_path.glob(f"wide/block={block}/part-*")
+        with file.open(newline="") as lines:
+            for row in csv.DictReader(lines):
+                week = row.pop("week")
+                found += [(week, name, value) for name, value in row.items() if value]
+    assert_same_rows(found, [(str(n % 2), f'"{n:05d}",\n', str(n)) for n in range(17_000)])
 
 
 def test_conforming_adds_optional_columns_and_names_missing_ones(spark):
