@@ -13,10 +13,9 @@ from millrace.functions.dates import (
 from millrace.functions.units import inches_to_feet, total_inches
 from millrace.model import SKU
 from millrace.operators.aggregates import summarize
-from millrace.operators.columns import derive, explode_entries, project
-from millrace.operators.copies import drop_copies
-from millrace.operators.joins import interval_join
-from millrace.operators.timeline import DEFAULT_SLICE_SECONDS, Timeline, with_previous
+from millrace.operators.columns import derive, explode_entries, project, stack
+from millrace.operators.joins import interval_join, within
+from millrace.operators.timeline import Timeline, with_previous
 
 # The warehouse in which rolls are cut to order.
 CUTTING_WAREHOUSE = "80"
@@ -28,19 +27,20 @@ SCANNER_LAG_SECONDS = 3600
 NIGHT_SHIFT = 3
 
 
-def timed_events(log: DataFrame, *columns: str) -> DataFrame:
-    """Each event with a real time once, with its ``second``, its length ``inches`` and ``columns``.
-
-    The log may be a batch or a stream.
-    """
-    events = project(
+def timed_deliveries(log: DataFrame, *columns: str) -> DataFrame:
+    """The rows with a real time, with their ``second``, their length ``inches`` and ``columns``."""
+    return project(
         log.where(serial_between("event_day")),
         "event_id",
         *columns,
         second=serial_second("event_day", "hhmmss"),
         inches=total_inches("feet", "inches"),
     ).where("second IS NOT NULL")
-    return drop_copies(events, "event_id")
+
+
+def timed_events(log: DataFrame, *columns: str) -> DataFrame:
+    """Like :func:`timed_deliveries`, but each event once."""
+    return timed_deliveries(log, *columns).distinct()
 
 
 def with_time_and_length(events: DataFrame) -> DataFrame:
@@ -99,10 +99,20 @@ def with_shifts(events: DataFrame, machines: DataFrame) -> DataFrame:
     return dated.drop("on_duty")
 
 
+def cutting_log(log: DataFrame) -> DataFrame:
+    """The cuts (CUT) and remaining balances (CBL) of the cutting warehouse."""
+    return log.where(f"code IN ('CUT', 'CBL') AND warehouse = '{CUTTING_WAREHOUSE}'")
+
+
 def cutting_events(log: DataFrame, machines: DataFrame, *columns: str) -> DataFrame:
-    """The cuts (CUT) and remaining balances (CBL) of the cutting warehouse, with their shifts."""
-    cutting = log.where(f"code IN ('CUT', 'CBL') AND warehouse = '{CUTTING_WAREHOUSE}'")
-    return with_shifts(timed_events(cutting, "machine", *columns), machines)
+    """The events of :func:`cutting_log`, with their shifts."""
+    return with_shifts(timed_events(cutting_log(log), "machine", *columns), machines)
+
+
+def cutting_machines(log: DataFrame, machines: DataFrame) -> DataFrame:
+    """The machines that have ever made a cut in one of their shifts."""
+    cuts = with_shifts(timed_deliveries(cutting_log(log).where("code = 'CUT'"), "machine"), machines)
+    return within(machines, cuts.where("shift IS NOT NULL"), ["machine"])
 
 
 def describe_cutting_events(log: DataFrame, machines: DataFrame, products: DataFrame) -> DataFrame:
@@ -116,13 +126,13 @@ def describe_cutting_events(log: DataFrame, machines: DataFrame, products: DataF
     )
 
 
-def attribute_waste(log: DataFrame, slice_seconds: int | None = DEFAULT_SLICE_SECONDS) -> DataFrame:
+def attribute_waste(log: DataFrame) -> DataFrame:
     """Charge each waste cut to the machine at which its operator last scanned, however long ago."""
-    at_machine = "code IN ('CUT', 'CBL') AND machine <> '' AND user_code <> ''"
-    relevant = log.where(f"code = 'WASTE' OR {at_machine}")
+    relevant = log.where("code = 'WASTE' OR code IN ('CUT', 'CBL') AND machine <> ''")
     events = timed_events(relevant, "code", "machine", "user_code")
     scan = "IF(code = 'WASTE', NULL, struct(machine, event_id, second))"
-    traced = with_previous(events, Timeline(["user_code"], slice_seconds), scan, "source")
+    signed = with_previous(events.where("user_code <> ''"), Timeline(["user_code"]), scan, "source")
+    traced = stack(signed, events.where("user_code = ''"))
     return project(
         with_time_and_length(traced.where("code = 'WASTE'")),
         "event_id", "user_code", "event_time", "length_ft",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.columns import conform
-from millrace.plans.shopfloor import cuts, events, jobs, productivity, rolls
+from millrace.plans.shopfloor import capacity, cuts, events, jobs, productivity, rolls
 from millrace.plans.shopfloor.cuts import CutParameters
 from millrace.plans.shopfloor.rolls import FeedParameters
 from millrace.sources.database import session_database
@@ -54,10 +54,16 @@ def cut_time_standards_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def shift_results_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of shift results after two runs, with what the second did to each row."""
     tables, folder = Tables(spark, data_dir), run_folder(spark, "shift-results")
-    reload = CutParameters(first_day=RELOAD_FROM)
     jobs.load_shift_results(tables.as_of(FIRST_RUN), folder)
-    jobs.load_shift_results(tables, folder, reload)
-    return jobs.shift_history(spark, folder).changes(reload.label)
+    jobs.load_shift_results(tables, folder, CutParameters(first_day=RELOAD_FROM))
+    return jobs.shift_history(spark, folder).changes()
+
+
+def shift_capacity_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every staffed cutting shift, idle ones included, with its available and earned minutes."""
+    folder = run_folder(spark, "shift-capacity")
+    jobs.load_shift_capacity(Tables(spark, data_dir), folder)
+    return conform(jobs.capacity_history(spark, folder).read(), capacity.CAPACITY)
 
 
 def database_extract_and_append(spark: SparkSession, data_dir: str) -> DataFrame:

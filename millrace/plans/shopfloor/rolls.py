@@ -6,13 +6,14 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.dates import serial_between, serial_date
+from millrace.functions.dates import midnight, serial_between, serial_date, sunday_of, week_start
 from millrace.functions.units import inches_to_feet, total_inches
 from millrace.model import DEFAULT_TODAY
 from millrace.operators.aggregates import per_key, summarize
 from millrace.operators.columns import conform, derive, empty_table, project
 from millrace.operators.graph import trace_roots
 from millrace.sources import filesystem
+from millrace.workspace import materialize_and_measure
 
 ACTIVITY = """
     event_id bigint, feed string, event_date date, code string, roll string, parent_roll string,
@@ -70,28 +71,63 @@ class ActivityFeeds:
     """The four feeds and their high-water mark, kept in a folder from one run to the next.
 
     A run appends only events that the feeds lack, and moves the mark last. Overlapping runs
-    therefore add nothing twice, and a run that stopped midway can simply be repeated.
+    therefore add nothing twice, and a run that stopped midway can simply be repeated. The feeds
+    are stored by week, and a run opens only the weeks that it can overlap with.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._feeds, self._marks = spark, f"{folder}/feeds", f"{folder}/marks"
+        self._missed = f"{folder}/missed"
 
     def mark(self) -> date | None:
         """The stored mark. It is the name of an empty file, which cannot be half written."""
         names = filesystem.list_names(self._spark, self._marks)
         return date.fromisoformat(names[-1]) if names else None
 
-    def read(self) -> DataFrame:
-        """The events of all feeds."""
-        if not filesystem.exists(self._spark, self._feeds):
+    def read(self, since: date | None = None) -> DataFrame:
+        """The events of all feeds: all of them, or those from the week of a day on."""
+        weeks = [
+            f"{self._feeds}/{feed}/{week}"
+            for feed in filesystem.list_names(self._spark, self._feeds)
+            if feed.startswith("feed=")
+            for week in filesystem.list_names(self._spark, f"{self._feeds}/{feed}")
+            if week >= f"week={sunday_of(since) if since else ''}"
+        ]
+        return self._load(self._feeds, weeks)
+
+    def missed(self) -> DataFrame:
+        """The events that no feed has, because the mark had passed their day when they arrived."""
+        found = [self._missed] if filesystem.exists(self._spark, self._missed) else []
+        return self._load(self._missed, found).distinct()
+
+    def extract(self, log: DataFrame, parameters: FeedParameters) -> int:
+        """Add the log's events past the mark to the feeds, and move the mark forward.
+
+        Returns how many of the events posted since the day of the last run were :meth:`missed`.
+        """
+        mark, overlap = self.mark() or parameters.first_mark, timedelta(parameters.overlap_days)
+        new = activity_since(log, mark).join(self.read(mark), "event_id", "left_anti")
+        by_week = derive(new, week=week_start("event_date")).hint("rebalance", "feed", "week")
+        by_week.write.mode("append").partitionBy("feed", "week").parquet(self._feeds)
+        missed = 0
+        if mark > parameters.first_mark:
+            posted_since = log.where(F.col("posted_at") >= midnight(mark + overlap))
+            late = posted_since.where(serial_between("event_day", last=mark))
+            missed = self._set_aside(activity_since(late, parameters.first_mark))
+        filesystem.write_text(self._spark, f"{self._marks}/{max(mark, parameters.today - overlap)}")
+        return missed
+
+    def _set_aside(self, late: DataFrame) -> int:
+        late, found = materialize_and_measure(late, earliest="min(event_date)")
+        if not found["earliest"]:
+            return 0
+        missed = late.join(self.read(found["earliest"]), "event_id", "left_anti")
+        missed, found = materialize_and_measure(missed, events="count(*)")
+        missed.write.mode("append").parquet(self._missed)
+        return found["events"]
+
+    def _load(self, table: str, folders: list[str]) -> DataFrame:
+        if not folders:
             return empty_table(self._spark, ACTIVITY)
-        return conform(self._spark.read.schema(ACTIVITY).parquet(self._feeds), ACTIVITY)
-
-    def extract(self, log: DataFrame, parameters: FeedParameters) -> None:
-        """Add the log's events past the mark to the feeds, and move the mark forward."""
-        mark = self.mark() or parameters.first_mark
-        taken = self.read().where(F.col("event_date") >= mark)
-        new = activity_since(log, mark).join(taken, "event_id", "left_anti")
-        new.write.mode("append").partitionBy("feed").parquet(self._feeds)
-        next_mark = max(mark, parameters.today - timedelta(days=parameters.overlap_days))
-        filesystem.write_text(self._spark, f"{self._marks}/{next_mark}")
+        reader = self._spark.read.schema(ACTIVITY).option("basePath", table)
+        return conform(reader.parquet(*folders), ACTIVITY)

@@ -7,8 +7,10 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from millrace.operators import timeline
 from millrace.operators.columns import conform
 from millrace.plans.shopfloor import cuts, events, jobs, queries
+from millrace.plans.shopfloor.capacity import CapacityParameters, HoursOverride
 from millrace.plans.shopfloor.cuts import CutParameters
 from millrace.plans.shopfloor.rolls import ActivityFeeds, FeedParameters
 from millrace.sources import filesystem
@@ -53,16 +55,33 @@ def test_only_the_last_cut_of_a_roll_has_a_remnant_even_across_midnight(mill, ou
 
 
 @pytest.mark.usefixtures("many_partitions")
-@pytest.mark.parametrize("slice_seconds", [1, None])
-def test_neither_the_slices_nor_the_range_of_days_change_a_cut(spark, odd_dir, slice_seconds):
-    tables, day = Tables(spark, odd_dir), date(2025, 12, 2)
-    parameters = CutParameters(day, day, slice_seconds=slice_seconds)
+@pytest.mark.parametrize("day", [date(2025, 10, 31), date(2025, 11, 30), date(2025, 12, 2)])
+def test_neither_the_slices_nor_the_range_of_days_change_a_cut(spark, odd_dir, day):
+    tables, parameters = Tables(spark, odd_dir), CutParameters(day, day)
     classified = cuts.classify_cuts(tables.floor_events(), tables.machines, parameters)
     expected = [row for row in defined("cut_classification", odd_dir).rows if row[2] == day]
     assert expected
     assert_same_rows(conform(classified, cuts.CLASSIFIED).collect(), expected)
 
 
+def test_a_run_for_one_day_sorts_no_later_week(mill, monkeypatch):
+    sorted_ids, in_ranges = [], timeline.in_ranges
+
+    def watched(events, *arguments):
+        sorted_ids.extend(row.event_id for row in events.collect())
+        return in_ranges(events, *arguments)
+
+    monkeypatch.setattr(timeline, "in_ranges", watched)
+    log = [scan("CUT", f"{MONDAY} 10:00", parent_roll="P")]
+    for day in range(12, 20):
+        log += [scan("CBL", f"2026-01-{day} 10:00", roll="P", feet=day)]
+        log += [scan("CUT", f"2026-01-{day} 10:00", parent_roll="P")]
+    tables = mill(machines=[MACHINE], floor_events=log)
+    found = cuts.classify_cuts(tables.floor_events(), tables.machines, CutParameters(MONDAY, MONDAY))
+    assert found.select("event_id", "ejected_ft").collect() == [(1, 12)]
+    assert sorted(sorted_ids) == [1, 2, 3]
+
+
 def two_days(mill, cuts_a_day):
     log = [scan("CUT", f"{day} 10:0{n}") for day in (MONDAY, TUESDAY) for n in range(cuts_a_day)]
     return mill(machines=[MACHINE], floor_events=log)
@@ -83,6 +102,31 @@ def test_shift_results_are_upserted_and_counted(spark, mill, out):
     assert_same_rows(history.collect(), [(MONDAY, 3, 1), (TUESDAY, 3, 1)])
 
 
+@pytest.mark.parametrize(("job", "rows"), [(jobs.load_shift_results, 2), (jobs.load_shift_capacity, 6)])
+def test_the_same_days_with_other_cuts_count_as_updates(mill, out, job, rows):
+    counts = [job(two_days(mill, cuts_a_day), out) for cuts_a_day in (1, 1, 3)]
+    assert counts == [(rows, 0), (rows, 0), (0, rows)]
+
+
+def test_idle_shifts_have_capacity_and_overrides_move_no_bound(spark, mill, out):
+    log = [scan("CUT", f"{MONDAY} 10:00", machine="M2"), scan("CUT", f"{TUESDAY} 10:00", feet=60)]
+    one_shift = {"shifts": SHIFTS[:1]}
+    machines = [MACHINE, one_shift | {"machine": "M2"}, one_shift | {"machine": "never used"}]
+    overrides = HoursOverride("M1", 1, 0.5, first_day=TUESDAY), HoursOverride("M1", 2, 1, None, MONDAY)
+    parameters = CapacityParameters(TUESDAY, TUESDAY, overrides=overrides)
+    jobs.load_shift_capacity(mill(machines=machines, floor_events=log), out, parameters)
+    figures = ["machine", "shift_start", "shift_end", "available_min", "cuts", "efficiency"]
+    assert_same_rows(
+        jobs.capacity_history(spark, out).read().select(figures).collect(),
+        [
+            ("M1", datetime(2026, 1, 6, 7), datetime(2026, 1, 6, 15), 30.0, 1, (6 + 3) / 30),
+            ("M1", datetime(2026, 1, 6, 14), datetime(2026, 1, 6, 22), 480.0, 0, 0.0),
+            ("M1", datetime(2026, 1, 5, 23), datetime(2026, 1, 6, 7), 480.0, 0, 0.0),
+            ("M2", datetime(2026, 1, 6, 7), datetime(2026, 1, 6, 15), 480.0, 0, 0.0),
+        ],
+    )
+
+
 def test_fitted_standards_are_the_least_squares_solution(spark, sample_dir):
     samples = defined("cut_time_samples", sample_dir).rows
     expected = []
@@ -135,3 +179,5 @@ def test_feeds_survive_a_stop_and_pick_up_late_events_once(spark, mill, out, mon
     )
     assert sorted(row.event_id for row in feeds.collect()) == [1, 2, 5, 6, 7, 8, 10]
     assert len(list(Path(out, "feeds").glob("feed=*"))) == 4
+    assert [row.event_id for row in ActivityFeeds(spark, out).missed().collect()] == [9]
+    assert ActivityFeeds(spark, out).read(since=date(2026, 1, 11)).inputFiles() == []
