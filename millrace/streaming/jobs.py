@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame
 
 from millrace.sources.tables import Tables
 from millrace.streaming import orders, scans, waste
-from millrace.streaming.runner import many_small_files, stream_inbox, stream_table
+from millrace.streaming.runner import InboxArrivals, stream_table
+
+# How often a running stream looks into the inbox.
+LOOK_SECONDS = 30
 
 
 @dataclass(frozen=True)
@@ -66,10 +69,15 @@ def follow_weekly_waste(
     root = parameters.landing or tables.inbox_root
     if not root:
         raise ValueError("name the inbox in which the pages arrive")
-    pages = stream_inbox(tables.spark, root, "waste", parameters.batch_files)
-    with many_small_files(tables.spark):
-        query = waste.track_weekly_waste(pages, tables.machines, folder, **parameters.trigger)
+    arrivals = InboxArrivals(tables.spark, root, "waste", folder)
+    arrivals.announce(parameters.batch_files)
+    query = waste.track_weekly_waste(arrivals.stream(), tables.machines, folder, **parameters.trigger)
+    try:
+        while parameters.every and not query.awaitTermination(LOOK_SECONDS):
+            arrivals.announce(parameters.batch_files)
         query.awaitTermination()
+    finally:
+        query.stop()
 
 
 def _stream(tables: Tables, name: str, parameters: StreamParameters) -> DataFrame:

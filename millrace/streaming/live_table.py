@@ -2,12 +2,12 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.aggregates import summarize, totals
 from millrace.operators.columns import conform, derive, empty_table, stack
-from millrace.operators.ranking import first_per_key, rows_at_max
+from millrace.operators.ranking import first_per_key
 from millrace.sources import filesystem
 from millrace.workspace import materialize
 
@@ -20,11 +20,6 @@ def replace_row(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return first_per_key(rows, keys, [F.desc("batch")])
 
 
-def replace_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A key has many rows, and a batch brings all of them anew."""
-    return rows_at_max(rows, keys, "batch")
-
-
 def add_to_row(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A key has one row of totals, and a batch brings what to add to them."""
     return summarize(rows, keys, **totals(*rows.drop("batch", *keys).columns))
@@ -37,7 +32,8 @@ class LiveTable:
     every time. Instead each batch stores just its changes, and reading merges them. Every
     ``compact_every`` batches the whole table is stored, after which older batches are no longer
     read and may be expired. A batch counts only once its marker exists, and one that is replayed
-    after a stop is recognized by that marker.
+    after a stop is recognized by that marker. Columns that start with an underscore serve only the
+    merge, and readers do not see them.
     """
 
     def __init__(
@@ -52,9 +48,11 @@ class LiveTable:
         self._spark, self._folder, self._columns, self._keys = spark, folder, columns, list(keys)
         self._merge, self._compact_every = merge, compact_every
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return conform(self._merge(self._stored(), self._keys), self._columns)
+    def read(self, only: Column | None = None) -> DataFrame:
+        """The current rows, or those that pass a test of columns which never change for a key."""
+        stored = self._stored() if only is None else self._stored().where(only)
+        rows = conform(self._merge(stored, self._keys), self._columns)
+        return rows.drop(*(name for name in rows.columns if name.startswith("_")))
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a batch has been applied."""
@@ -63,8 +61,6 @@ class LiveTable:
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Apply a batch: merge its rows into those of the same key, and insert the others."""
         if self.has_batch(batch_id):
-            # The stream's own state still has to see the replayed batch.
-            changes.write.format("noop").mode("append").save()
             return
         rows, kind = self._of_batch(changes, batch_id), "changes"
         if len(self._current_batches()) >= self._compact_every:

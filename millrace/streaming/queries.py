@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.sources.tables import Tables
 from millrace.streaming import orders, scans, waste
-from millrace.streaming.runner import many_small_files, replay_inbox, replay_table
+from millrace.streaming.runner import replay_inbox, replay_table
 from millrace.workspace import run_folder
 
 
@@ -43,7 +43,6 @@ def stream_trailing_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_weekly_waste(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly waste per machine type and reason."""
     tables, folder = Tables(spark, data_dir), run_folder(spark, "weekly-waste")
-    pages = replay_inbox(tables, "waste", f"{folder}/inbox")
-    with many_small_files(spark):
-        waste.track_weekly_waste(pages, tables.machines, folder).awaitTermination()
+    pages = replay_inbox(tables, "waste", folder)
+    waste.track_weekly_waste(pages, tables.machines, folder).awaitTermination()
     return waste.weekly_waste_table(spark, folder).read()

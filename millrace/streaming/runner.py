@@ -2,99 +2,100 @@
 
 import math
 import threading
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from millrace.sources import inbox
+from millrace.sources import filesystem, inbox
 from millrace.sources.schemas import SCHEMAS
 from millrace.sources.tables import Tables, clean_table
-from millrace.workspace import parallelism
+from millrace.workspace import materialize_and_measure, parallelism
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-# The ids of all events seen so far do not fit on the heap, so state is kept in RocksDB.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+# A replay has at least so many batches, and gives a task at most so many rows of each.
+REPLAY_BATCHES, REPLAY_TASK_ROWS = 3, 2_000_000
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STARTING = threading.Lock()
 
 
 def stream_table(spark: SparkSession, name: str, landing: str, batch_files: int) -> DataFrame:
-    """The cleaned rows of a source table, as Parquet files of it arrive in a ``landing`` folder."""
-    rows = _file_reader(spark, batch_files).schema(SCHEMAS[name]).parquet(landing)
-    return clean_table(rows, name)
+    """The cleaned rows of a source table, from a Parquet file or a folder in which such arrive."""
+    return clean_table(_stream_files(spark, landing, SCHEMAS[name], batch_files), name)
+
 
+def replay_table(tables: Tables, name: str, landing: str) -> DataFrame:
+    """A stored table as a stream of batches of bounded size, however its own files are cut.
 
-def stream_inbox(spark: SparkSession, root: str, subfolder: str, batch_files: int) -> DataFrame:
-    """The files of one folder of the inbox as they arrive, each once."""
-    return inbox.load_files(spark, _file_reader(spark, batch_files), root, subfolder)
+    It is first split into ``landing``, so that each batch has one file for each task.
+    """
+    stored, tasks = tables.raw(name), parallelism(tables.spark)
+    file_rows = min(math.ceil(stored.count() / (REPLAY_BATCHES * tasks)), REPLAY_TASK_ROWS)
+    stored.write.option("maxRecordsPerFile", file_rows).parquet(landing)
+    return stream_table(tables.spark, name, landing, batch_files=tasks)
 
 
-def replay_table(tables: Tables, name: str, landing: str, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of several batches, to backfill a live table.
+class InboxArrivals:
+    """The files of one folder of the inbox as a stream, each once, whatever its name and size.
 
-    A table with enough files is streamed where it lies. Any other is first split into ``landing``,
-    finely enough for every batch to be read in parallel.
+    :meth:`announce` adds the files that are new to a stored list, and the stream follows that list.
     """
-    stored, spark = tables.raw(name), tables.spark
-    files = len(stored.inputFiles())
-    if files >= batches:
-        return stream_table(spark, name, tables.path(name), math.ceil(files / batches))
-    rows_per_file = math.ceil(stored.count() / (batches * parallelism(spark)))
-    stored.write.option("maxRecordsPerFile", rows_per_file).parquet(landing)
-    files = len(spark.read.schema(stored.schema).parquet(landing).inputFiles())
-    return stream_table(spark, name, landing, math.ceil(files / batches))
 
+    def __init__(self, spark: SparkSession, root: str, subfolder: str, folder: str):
+        self._spark, self._inbox, self._list = spark, (root, subfolder), f"{folder}/arrivals"
+        filesystem.make_folder(spark, self._list)
+
+    def announce(self, batch_files: int, min_batches: int = 1) -> None:
+        """Look for new files, and hand them to the stream about ``batch_files`` at a time."""
+        known = self._spark.read.schema(inbox.LISTING).parquet(self._list)
+        new = inbox.list_folder(self._spark, *self._inbox).join(known, "path", "left_anti")
+        new, found = materialize_and_measure(new, files="count(*)")
+        if found["files"]:
+            batches = max(math.ceil(found["files"] / batch_files), min_batches)
+            in_order = new.repartitionByRange(batches, "modified", "path")
+            in_order.write.mode("append").parquet(self._list)
+
+    def stream(self) -> DataFrame:
+        """The announced files with their content."""
+        listing = _stream_files(self._spark, self._list, inbox.LISTING, batch_files=1)
+        return inbox.open_files(listing, *self._inbox)
 
-def replay_inbox(tables: Tables, subfolder: str, root: str, batches: int = 3) -> DataFrame:
-    """The archived files of a folder, restored under ``root``, as a stream of several batches."""
-    files = inbox.restore_files(tables.inbox(subfolder), root, subfolder)
-    return stream_inbox(tables.spark, root, subfolder, max(math.ceil(files / batches), 1))
+
+def replay_inbox(tables: Tables, subfolder: str, folder: str, batch_files: int = 10_000) -> DataFrame:
+    """The archived files of a folder of the inbox, restored, as a stream of several batches."""
+    root = tables.with_inbox_files(subfolder).inbox_root
+    arrivals = InboxArrivals(tables.spark, root, subfolder, folder)
+    arrivals.announce(batch_files, REPLAY_BATCHES)
+    return arrivals.stream()
 
 
 def start(
     stream: DataFrame, folder: str, on_batch: Callable[[DataFrame, int], None], **trigger: Any
 ) -> StreamingQuery:
-    """Hand each batch's changed rows to ``on_batch``.
+    """Hand each batch to ``on_batch``.
 
     Without a ``trigger``, such as ``processingTime="1 minute"``, the stream takes what has arrived
     and stops.
     """
-    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
+    spark = stream.sparkSession
+    writer = stream.writeStream.foreachBatch(on_batch).trigger(**(trigger or {"availableNow": True}))
     writer = writer.option("checkpointLocation", f"{folder}/checkpoint")
-    # The stream takes its own copy of the settings as it starts, and its state keeps the number of
-    # partitions for good.
-    partitions = {"spark.sql.shuffle.partitions": str(parallelism(stream.sparkSession))}
-    with _STARTING, _default_settings(stream.sparkSession, STATE_SETTINGS | partitions):
-        return writer.trigger(**(trigger or {"availableNow": True})).start()
-
-
-def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
-    """Run a stream inside this to keep Spark from starting a task per file, just to list it."""
-    tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark))}
-    return _default_settings(spark, tasks)
-
-
-def _file_reader(spark: SparkSession, batch_files: int) -> DataStreamReader:
+    with _STARTING:
+        if spark.conf.get(_PARTITIONS, None):
+            return writer.start()
+        # The stream takes its own copy of the settings as it starts.
+        spark.conf.set(_PARTITIONS, parallelism(spark))
+        try:
+            return writer.start()
+        finally:
+            spark.conf.unset(_PARTITIONS)
+
+
+def _stream_files(spark: SparkSession, path: str, schema: str, batch_files: int) -> DataFrame:
+    # Spark streams a single file only if it is named by a pattern, which suits a folder as well.
+    parent, _, name = filesystem.qualified(spark, path).rpartition("/")
+    reader = spark.readStream.schema(schema).option("basePath", f"{parent}/")
     # By default a stream ignores a file that is a week older than the newest one it has seen.
-    return spark.readStream.options(maxFilesPerTrigger=batch_files, maxFileAge="36500d")
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for a while, those settings that the caller has not made."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    reader = reader.options(maxFilesPerTrigger=batch_files, maxFileAge="36500d")
+    return reader.parquet(f"{parent}/{{{name}}}")

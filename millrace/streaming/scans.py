@@ -1,5 +1,6 @@
 """Live tables from the stream of shop-floor scans."""
 
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,103 +9,135 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.dates import second_timestamp
 from millrace.functions.units import inches_to_feet
-from millrace.operators.aggregates import summarize
-from millrace.operators.columns import derive
-from millrace.operators.joins import within
+from millrace.operators.aggregates import per_key, summarize, totals
+from millrace.operators.columns import derive, project, stack
 from millrace.operators.timeline import Runs, Timeline
-from millrace.plans.shopfloor.events import cutting_events, timed_events
+from millrace.plans.shopfloor.events import cutting_events, timed_events, with_time_and_length
 from millrace.plans.shopfloor.productivity import SHIFT
-from millrace.streaming.live_table import LiveTable, replace_rows
+from millrace.streaming.ledger import EventLedger
+from millrace.streaming.live_table import LiveTable, replace_row
 from millrace.streaming.runner import start
-from millrace.workspace import materialize_and_measure
+from millrace.workspace import materialize
 
 MACHINE_DAY = ["machine", "event_day"]
 
+_TIMED = ["event_id", "event_day", "hhmmss", "feet", "inches"]
+_PLACE = ["code", "location", "warehouse"]
+
 
 def roll_status_table(spark: SparkSession, folder: str) -> LiveTable:
     """Where each roll was last seen, and how long it then was."""
     columns = """roll string, events bigint, first_seen timestamp_ntz, last_seen timestamp_ntz,
-                 code string, location string, warehouse string, length_ft double"""
-    return LiveTable(spark, f"{folder}/table", columns, ["roll"])
+                 code string, location string, warehouse string, length_ft double, _event_id bigint"""
+    return LiveTable(spark, f"{folder}/table", columns, ["roll"], _latest_status)
 
 
 def track_roll_status(log: DataFrame, folder: str, **trigger: Any) -> StreamingQuery:
     """Keep :func:`roll_status_table` current. A late scan counts but never replaces a newer one."""
-    events = timed_events(log.where("roll <> ''"), "roll", "code", "location", "warehouse")
-    rolls = summarize(
-        events,
-        ["roll"],
-        events="count(*)",
-        first_seen=second_timestamp("min(second)"),
-        latest="max(struct(second, event_id, code, location, warehouse, inches))",
-    ).select("*", "latest.*")
-    status = derive(rolls, last_seen=second_timestamp("second"), length_ft=inches_to_feet("inches"))
-    return start(status, folder, roll_status_table(log.sparkSession, folder).upsert, **trigger)
+    table, ledger = roll_status_table(log.sparkSession, folder), EventLedger(folder)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        new, _ = ledger.admit(timed_events(batch, "event_day", "roll", *_PLACE), batch_id)
+        seen = {"first_seen": "event_time", "last_seen": "event_time", "_event_id": "event_id"}
+        scans = derive(with_time_and_length(new), events="1L", **seen)
+        table.upsert(_latest_status(scans, ["roll"]), batch_id)
+
+    scanned = log.where("roll <> ''").select(*_TIMED, "roll", *_PLACE)
+    return start(scanned, folder, on_batch, **trigger)
 
 
 def shift_totals_table(spark: SparkSession, folder: str) -> LiveTable:
     """Cuts and feet per report day, machine and shift."""
     columns = """report_day date, machine string, shift int, cuts bigint, cut_ft double,
-                 first_cut timestamp_ntz, last_cut timestamp_ntz"""
-    return LiveTable(spark, f"{folder}/table", columns, SHIFT)
+                 first_cut timestamp_ntz, last_cut timestamp_ntz, _inches bigint"""
+    return LiveTable(spark, f"{folder}/table", columns, SHIFT, _add_cuts)
 
 
 def track_shift_totals(
     log: DataFrame, machines: DataFrame, folder: str, **trigger: Any
 ) -> StreamingQuery:
     """Keep :func:`shift_totals_table` current. A late cut corrects its own shift."""
-    cuts = cutting_events(log.where("code = 'CUT'"), machines).where("shift IS NOT NULL")
-    totals = summarize(
-        cuts,
-        SHIFT,
-        cuts="count(*)",
-        cut_ft=inches_to_feet("sum(inches)"),
-        first_cut=second_timestamp("min(second)"),
-        last_cut=second_timestamp("max(second)"),
-    )
-    return start(totals, folder, shift_totals_table(log.sparkSession, folder).upsert, **trigger)
+    table, ledger = shift_totals_table(log.sparkSession, folder), EventLedger(folder)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        in_shifts = cutting_events(batch, machines, "event_day").where("shift IS NOT NULL")
+        new, _ = ledger.admit(in_shifts, batch_id)
+        times = {"first_cut": "event_time", "last_cut": "event_time"}
+        cuts = derive(with_time_and_length(new), cuts="1L", _inches="inches", **times)
+        table.upsert(_add_cuts(cuts, SHIFT), batch_id)
+
+    scanned = log.where("code = 'CUT'").select(*_TIMED, "machine", "code", "warehouse")
+    return start(scanned, folder, on_batch, **trigger)
 
 
 def cut_runs_table(spark: SparkSession, folder: str) -> LiveTable:
     """The stretches of cuts from one parent roll, per machine and calendar day."""
     columns = """first_event_id bigint, machine string, parent_roll string, started timestamp_ntz,
                  ended timestamp_ntz, cuts bigint, cut_ft double, event_day int"""
-    return LiveTable(spark, f"{folder}/table", columns, MACHINE_DAY, replace_rows)
+    return LiveTable(spark, f"{folder}/table", columns, ["first_event_id"], _standing_runs)
 
 
 def track_cut_runs(log: DataFrame, folder: str, **trigger: Any) -> StreamingQuery:
     """Keep :func:`cut_runs_table` current.
 
     A late cut can split a run anywhere, so no summary of a run is enough as state. The cuts are
-    kept on disk instead, and each batch redoes the runs of just the machine days that it touches.
-    That extends open runs and corrects closed ones alike.
+    kept on disk instead, and a batch redoes each machine day that it touches from the run before
+    its earliest new cut. That extends open runs and corrects closed ones alike.
     """
-    table, ledger = cut_runs_table(log.sparkSession, folder), f"{folder}/cuts"
+    table = cut_runs_table(log.sparkSession, folder)
+    ledger = EventLedger(folder, "machine", "parent_roll", "second", "inches")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived = derive(timed_events(batch, *MACHINE_DAY, "parent_roll"), week="event_day DIV 7")
-        arrived, touched = materialize_and_measure(arrived, days="collect_set(event_day)")
-        if not touched["days"] or table.has_batch(batch_id):
+        if table.has_batch(batch_id):
             return
-        # A replayed batch may append its cuts again. They are copies, and dropped on reading.
-        by_day = arrived.sortWithinPartitions("week", "event_day")
-        by_day.write.mode("append").partitionBy("week").parquet(ledger)
-        stored = batch.sparkSession.read.schema(arrived.schema).parquet(ledger)
-        weeks = {day // 7 for day in touched["days"]}
-        nearby = stored.where(F.col("week").isin(weeks) & F.col("event_day").isin(touched["days"]))
-        table.upsert(_runs(within(nearby, arrived, MACHINE_DAY).distinct()), batch_id)
+        new, days = ledger.admit(timed_events(batch, *MACHINE_DAY, "parent_roll"), batch_id)
+        if days:
+            runs = table.read(F.col("event_day").isin(days))
+            old = _cuts_to_redo(ledger.before(batch_id, days, new), runs, new)
+            cuts = stack(derive(old, is_new="false"), derive(new, is_new="true"))
+            table.upsert(_changed_runs(cuts), batch_id)
+
+    scanned = log.where("code = 'CUT'").select(*_TIMED, "machine", "parent_roll")
+    return start(scanned, folder, on_batch, **trigger)
+
+
+def _latest_status(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    latest = F.max(F.struct("last_seen", "_event_id", *_PLACE, "length_ft"))
+    merged = summarize(rows, keys, **totals("events"), first_seen="min(first_seen)", latest=latest)
+    return merged.select("*", "latest.*")
+
+
+def _add_cuts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    times = {"first_cut": "min(first_cut)", "last_cut": "max(last_cut)"}
+    merged = summarize(rows, keys, **totals("cuts", "_inches"), **times)
+    return derive(merged, cut_ft=inches_to_feet("_inches"))
+
+
+def _standing_runs(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return replace_row(rows, keys).where("cuts > 0")
+
 
-    scanned = ["event_id", *MACHINE_DAY, "hhmmss", "parent_roll", "feet", "inches"]
-    return start(log.where("code = 'CUT'").select(scanned), folder, on_batch, **trigger)
+def _cuts_to_redo(stored: DataFrame, runs: DataFrame, new: DataFrame) -> DataFrame:
+    """The stored cuts of each machine day with a new cut, from the start of the run before it."""
+    place = F.struct(second_timestamp("second").alias("time"), "event_id")
+    earliest = per_key(new, MACHINE_DAY, earliest=F.min(place))
+    starts = project(runs, *MACHINE_DAY, start="struct(started AS time, first_event_id AS event_id)")
+    since = "coalesce(max(IF(start < earliest, start, NULL)), min(earliest))"
+    bounds = summarize(earliest.join(starts, MACHINE_DAY, "left"), MACHINE_DAY, since=since)
+    later = stored.join(materialize(bounds), MACHINE_DAY).where(place >= F.col("since"))
+    return later.drop("since").distinct()
 
 
-def _runs(cuts: DataFrame) -> DataFrame:
-    totals = {"cuts": (F.sum, "1"), "run_inches": (F.sum, "inches"), "end": (F.max, "second")}
-    labelled = Runs(Timeline(MACHINE_DAY), "parent_roll", "is_first", totals).label(cuts)
+def _changed_runs(cuts: DataFrame) -> DataFrame:
+    """The runs of some cuts. A row of no cuts withdraws a run that now starts with an earlier cut."""
+    sums = {"size": (F.sum, "1"), "run_inches": (F.sum, "inches"), "end": (F.max, "second")}
+    after = {"follows_new": "is_new"}
+    labelled = Runs(Timeline(MACHINE_DAY), "parent_roll", "is_first", sums, previous=after).label(cuts)
     return derive(
-        labelled.where("is_first"),
+        labelled.where("is_first OR follows_new AND NOT is_new"),
         first_event_id="event_id",
         started=second_timestamp("second"),
         ended=second_timestamp("end"),
+        cuts="IF(is_first, size, 0)",
         cut_ft=inches_to_feet("run_inches"),
     )

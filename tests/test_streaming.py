@@ -6,7 +6,8 @@ from pathlib import Path
 
 import pytest
 
-from millrace.streaming import jobs, live_table, orders, scans, waste
+from millrace.sources.tables import Tables
+from millrace.streaming import jobs, live_table, orders, runner, scans, waste
 from millrace.streaming.jobs import StreamParameters
 from millrace.streaming.live_table import LiveTable
 from tests.builders import scan, serial, write_table
@@ -94,24 +95,62 @@ def test_a_broken_page_is_set_aside_and_the_stream_goes_on(spark, follow, out):
     def page_files(landing, name, texts):
         (landing / "waste").mkdir(exist_ok=True)
         for number, text in enumerate(texts):
-            (landing / "waste" / f"{name}{number}.json").write_text(text)
+            (landing / "waste" / f"_{name}{number}.json").write_text(text)
 
     page = json.dumps({"value": [{"field_9": f"{DAY}T10:00:00Z", "field_2": 4, "field_3": "M1"}]})
     # The page that is cut short is made up for the test.
-    follow(jobs.follow_weekly_waste, page_files, [page], [page[:-3], page])
+    follow(jobs.follow_weekly_waste, page_files, [page], [page[:-3], page, ""])
     assert waste.weekly_waste_table(spark, out).read().collect() == [
         (date(2026, 1, 4), "Cabling", "", 2, 8)
     ]
-    assert waste.set_aside_table(spark, out).read().collect() == [
-        ("waste/late0.json", None, "broken page")
-    ]
+    set_aside = waste.set_aside_table(spark, out).read().collect()
+    assert_same_rows(set_aside, [(f"waste/_late{n}.json", None, "broken page") for n in (0, 2)])
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "rows"),
+    [
+        (jobs.follow_roll_status, scans.roll_status_table, 1),
+        (jobs.follow_shift_totals, scans.shift_totals_table, 1),
+        (jobs.follow_cut_runs, scans.cut_runs_table, 1),
+        (jobs.follow_trailing_orders, orders.trailing_orders_table, 26),
+    ],
+)
+def test_a_table_that_is_a_single_file_is_followed_by_default(spark, mill, out, job, table, rows):
+    tables = mill(
+        machines=[{"machine": "M1", "shifts": [{"shift": 1, "hours": 24}]}],
+        floor_events=[cut(1, "12:00", roll="R")],
+        order_lines=[{"order_class": "EXTERNAL", "entry_day": serial(str(DAY))}],
+    )
+    job(tables, out)
+    assert table(spark, out).read().count() == rows
+
+
+@pytest.mark.parametrize("files", [1, 5])
+def test_a_replay_has_bounded_batches_however_the_table_is_stored(spark, tmp_path, monkeypatch, files):
+    (stored := tmp_path / "floor_events.parquet").mkdir()
+    for file in range(files):
+        scans_file(stored, str(file), [cut(n, "12:00") for n in range(file, 40, files)])
+    monkeypatch.setattr(runner, "parallelism", lambda spark: 2)
+    monkeypatch.setattr(runner, "REPLAY_TASK_ROWS", 4)
+    sizes = []
+    log = runner.replay_table(Tables(spark, tmp_path), "floor_events", f"{tmp_path}/landing")
+    runner.start(log, str(tmp_path), lambda batch, _: sizes.append(batch.count())).awaitTermination()
+    assert sizes == [8] * 5
+
+
+def test_a_new_cut_redoes_only_the_runs_from_the_one_before_it(spark, follow, out):
+    early = [cut(n, f"0{n}:00", parent=str(n)) for n in range(1, 8)]
+    follow(jobs.follow_cut_runs, scans_file, early, [cut(9, "06:30", parent="7")])
+    redone = spark.read.parquet(str(max(Path(out, "table/batches").iterdir())))
+    assert dict(redone.select("first_event_id", "cuts").collect()) == {6: 1, 9: 2, 7: 0}
+    assert scans.cut_runs_table(spark, out).read().count() == 7
 
 
 @pytest.mark.parametrize(
     ("merge", "expected"),
     [
         (live_table.replace_row, [("all", 3), ("even", 2), ("odd", 3), ("once", 7)]),
-        (live_table.replace_rows, [("all", 3), ("even", 2), ("odd", 3), ("once", 7)]),
         (live_table.add_to_row, [("all", 6), ("even", 2), ("odd", 4), ("once", 7)]),
     ],
 )
