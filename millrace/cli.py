@@ -11,7 +11,10 @@ from decimal import Decimal
 from typing import Any, get_args, get_origin, get_type_hints
 
 from millrace import catalog
+from millrace.plans.carpet.planner import CarpetPlanner
 from millrace.session import build_session
+from millrace.sources.database import Database
+from millrace.sources.relational import DatabaseTables
 from millrace.sources.tables import Tables
 
 
@@ -36,7 +39,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         arguments = _job_arguments(job, args.upstream, args.parameters)
     except (TypeError, ValueError) as error:
         parser.error(str(error))
-    job(Tables(build_session(args.master), args.data, args.inbox), args.out, **arguments)
+    job(_open_tables(args), args.out, **arguments)
 
 
 def from_json(value: Any, kind: Any) -> Any:
@@ -58,6 +61,14 @@ def from_json(value: Any, kind: Any) -> Any:
     raise ValueError(f"{value!r} is not a {getattr(kind, '__name__', kind)}")
 
 
+def _open_tables(args: argparse.Namespace) -> Tables:
+    spark = build_session(args.master)
+    if not args.database:
+        return Tables(spark, args.data, args.inbox)
+    database, columns = Database(args.database), CarpetPlanner.DATABASE_INPUTS
+    return DatabaseTables(spark, database, columns, folder=args.data, inbox_root=args.inbox)
+
+
 def _job_arguments(job: Callable, upstream: str | None, parameters: str | None) -> dict[str, Any]:
     arguments = {}
     for name in list(inspect.signature(job).parameters)[2:]:
@@ -92,6 +103,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     run.add_argument("--out", required=True, help="the folder that the job publishes to")
     run.add_argument("--inbox", help="the shared folder of hand-kept files; else their archive")
+    run.add_argument("--database", help="a JDBC URL from which to read the carpet planner's tables")
     run.add_argument("--upstream", help="the folder that the preceding planner published to")
     run.add_argument("--parameters", help='a JSON object, such as {"today": "2026-01-23"}')
     query.add_argument("--out", help="a new folder for the result; else its first rows are shown")

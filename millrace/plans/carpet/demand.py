@@ -11,6 +11,18 @@ from millrace.operators.aggregates import per_key
 from millrace.operators.columns import derive, explode_entries, project, stack
 from millrace.operators.reshape import pivot_weeks
 
+# An order line is a backorder only if all of these are 0.
+PROGRESS = ["cancel_code", "closed_day", "assigned_qty", "assigned_day"]
+
+_UNTOUCHED = " AND ".join(f"{name} = 0" for name in PROGRESS)
+_ASSIGNED = "coalesce(array_size(array_compact(assignments)), 0) > 0"
+
+
+def live_lines(order_lines: DataFrame) -> DataFrame:
+    """The rows and columns that :func:`production_assignments` and :func:`backorders` look at."""
+    columns = [*SKU, *ORDER_LINE, "qty", "uom", "promise_day", *PROGRESS, "assignments"]
+    return order_lines.where(f"{_UNTOUCHED} OR {_ASSIGNED}").select(columns)
+
 
 def production_assignments(order_lines: DataFrame, finished_rolls: DataFrame) -> DataFrame:
     """Production promised to order lines, split into feet ``reserved`` on rolls and ``pending``.
@@ -51,10 +63,7 @@ def roll_reservations(finished_rolls: DataFrame, order_lines: DataFrame) -> Data
 
 def backorders(order_lines: DataFrame) -> DataFrame:
     """Open order lines to which neither stock nor production has been assigned."""
-    untouched = order_lines.where(
-        """cancel_code = 0 AND closed_day = 0 AND assigned_qty = 0 AND assigned_day = 0
-           AND coalesce(array_size(array_compact(assignments)), 0) = 0"""
-    )
+    untouched = order_lines.where(f"{_UNTOUCHED} AND NOT {_ASSIGNED}")
     return project(
         untouched, *SKU, *ORDER_LINE, "qty", "uom", promise_date=planner_date("promise_day")
     )

@@ -1,13 +1,15 @@
 """Running the carpet planner from source tables to published files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators.aggregates import total
 from millrace.operators.columns import conform
-from millrace.plans.carpet import demand, forecast, materials, outputs, reports
+from millrace.plans.carpet import audit, demand, forecast, materials, outputs, reports
 from millrace.plans.carpet.parameters import CarpetParameters
 from millrace.plans.carpet.planner import CarpetPlanner
-from millrace.sources.publication import Publication, publishing
+from millrace.sources.database import Database
+from millrace.sources.publication import Publication, publishing, read_published
+from millrace.sources.relational import DatabaseTables
 from millrace.sources.tables import Tables
 from millrace.workspace import materialize, materialize_and_measure
 
@@ -58,10 +60,56 @@ def load_forecast(tables: Tables, folder: str) -> DataFrame:
 def audit_forecast(tables: Tables, folder: str) -> DataFrame:
     """Publish how the forecast sheet and the planning list match, noting the main findings."""
     with publishing(tables.spark, folder) as out:
-        audit = materialize(forecast.match_audit(tables.raw("forecasts"), tables.products))
-        out.csv("forecast_audit", audit)
-        out.note(**forecast.audit_findings(audit))
-    return audit
+        matches = materialize(forecast.match_audit(tables.raw("forecasts"), tables.products))
+        out.csv("forecast_audit", matches)
+        out.note(**forecast.audit_findings(matches))
+    return matches
+
+
+def audit_planning_list(tables: Tables, folder: str) -> DataFrame:
+    """Publish the master-data faults that would drop or misplace a planned SKU, and count them."""
+    with publishing(tables.spark, folder) as out:
+        planner = CarpetPlanner(tables)
+        planner.keep("products")
+        planner.keep("recipes")
+        faults = audit.planning_faults(
+            planner.planned, tables.clean("products"), planner.specs, planner.recipes, tables.yarns
+        )
+        weekly = forecast.weekly_forecast(planner.matched_forecast)
+        findings = materialize(audit.with_forecast_at_stake(faults, weekly))
+        out.csv("findings", findings)
+        out.note(skus_per_problem=audit.skus_per_problem(findings))
+    return findings
+
+
+def publish_planner_extracts(
+    tables: Tables, folder: str, parameters: CarpetParameters = CarpetParameters()
+) -> DataFrame:
+    """Publish the planner's six extracts, and return their control totals as read back."""
+    with publishing(tables.spark, folder, parameters) as out:
+        tables.require(*CarpetPlanner.DATABASE_INPUTS)
+        planner = CarpetPlanner(tables, parameters)
+        planner.keep("products")
+        out.table("product_specs", planner.specs)
+        out.table("available_rolls", planner.available_rolls)
+        out.table("production_assignments", conform(planner.assignments, outputs.ASSIGNMENTS))
+        out.table("outgoing_demand", conform(planner.outgoing_demand, outputs.OUTGOING_DEMAND))
+        out.table("open_production", planner.production)
+        out.table("yarn_recipes", planner.recipes)
+    names = audit.EXTRACT_MEASURES
+    return audit.control_totals({name: read_published(tables.spark, folder, name) for name in names})
+
+
+def extract_from_database(
+    spark: SparkSession,
+    database: Database,
+    folder: str,
+    parameters: CarpetParameters = CarpetParameters(),
+    prefix: str = "",
+) -> DataFrame:
+    """:func:`publish_planner_extracts` from a database alone, which is only read."""
+    tables = DatabaseTables(spark, database, CarpetPlanner.DATABASE_INPUTS, prefix)
+    return publish_planner_extracts(tables, folder, parameters)
 
 
 def _publish_extracts(planner: CarpetPlanner, out: Publication) -> None:

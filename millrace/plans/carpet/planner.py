@@ -4,7 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from millrace.model import GROUP, SKU
+from millrace.model import GROUP, ORDER_LINE, SKU
 from millrace.operators.joins import within
 from millrace.plans.carpet import (
     catalog,
@@ -21,12 +21,34 @@ from millrace.plans.carpet.parameters import CarpetParameters
 from millrace.sources.tables import Tables
 from millrace.workspace import Stages, materialize
 
+_PRODUCT = [
+    "rec_no", *SKU, *GROUP, "style_name", "color_name", "dye_type", "roll_size", "face_wt",
+    "spec_style", "specs", "aliases", "recipe",
+]
+_HELD_ROLL = ["roll", *SKU, *ORDER_LINE, "status", "balance_ft"]
+
 
 class CarpetPlanner(Stages):
     """Every stage of one planner run."""
 
     INPUTS = ("products", "machines", "forecasts", "stock_units", "order_lines", "mill_orders")
 
+    # What planning needs of the tables that a database can supply. The forecast is a kept sheet.
+    DATABASE_INPUTS = {
+        "products": _PRODUCT,
+        "machines": ["rec_no", "machine", "description"],
+        "stock_units": [
+            *_HELD_ROLL, "kind", "quality", "sales_flag", "available_ft", "dye_lot", "warehouse",
+            "location",
+        ],
+        "order_lines": [
+            *ORDER_LINE, *SKU, "qty", "uom", "promise_day", *demand.PROGRESS, "assignments"
+        ],
+        "mill_orders": [
+            "prod_order", "kind", *SKU, "qty", "promise_day", "warehouse", "seq", "complete"
+        ],
+    }
+
     def __init__(self, tables: Tables, parameters: CarpetParameters = CarpetParameters()):
         super().__init__(tables.spark)
         self.tables = tables
@@ -35,9 +57,7 @@ class CarpetPlanner(Stages):
     @cached_property
     def products(self) -> DataFrame:
         """The part of the product master that planning needs."""
-        described = ["style_name", "color_name", "dye_type", "roll_size", "face_wt"]
-        made_as = ["spec_style", "specs", "aliases", "recipe"]
-        return self.tables.products.select("rec_no", *SKU, *GROUP, *described, *made_as)
+        return self.tables.products.select(_PRODUCT)
 
     @cached_property
     def planned(self) -> DataFrame:
@@ -152,8 +172,8 @@ class CarpetPlanner(Stages):
 
     def keep_inputs(self) -> None:
         """Materialize the inputs that a run reads again and again on its way to the yarn demand."""
-        self.keep("products", "sku_forecast")
-        self.keep("production", "recipes")
+        self.keep("products", "sku_forecast", "_free_rolls", "_finished_rolls", "_live_lines")
+        self.keep("production", "recipes", "_assignments")
 
     def yarn_demand_for(self, planned_orders: DataFrame) -> DataFrame:
         """Yarn per week for the open orders and any list of planned ones."""
@@ -171,15 +191,21 @@ class CarpetPlanner(Stages):
 
     @cached_property
     def _finished_rolls(self) -> DataFrame:
-        return self.tables.stock_units("FIN")
+        return self.tables.stock_units("FIN").select(_HELD_ROLL)
+
+    @cached_property
+    def _live_lines(self) -> DataFrame:
+        return demand.live_lines(self.tables.order_lines)
 
     @cached_property
     def _free_rolls(self) -> DataFrame:
-        return supply.free_rolls(self._finished_rolls, self.parameters.roll_cutoff_ft)
+        cutoff = self.parameters.roll_cutoff_ft
+        likely = self.tables.stock_units("FIN", stored_as=supply.may_be_free(cutoff))
+        return supply.free_rolls(likely, cutoff)
 
     @cached_property
     def _assignments(self) -> DataFrame:
-        return demand.production_assignments(self.tables.order_lines, self._finished_rolls)
+        return demand.production_assignments(self._live_lines, self._finished_rolls)
 
     @cached_property
     def _reservations(self) -> DataFrame:
@@ -187,4 +213,4 @@ class CarpetPlanner(Stages):
 
     @cached_property
     def _backorders(self) -> DataFrame:
-        return demand.backorders(self.tables.order_lines)
+        return demand.backorders(self._live_lines)

@@ -1,5 +1,7 @@
 """The carpet planner's results, each from a folder of source tables with the default settings."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators.columns import conform
@@ -15,7 +17,9 @@ from millrace.plans.carpet import (
 )
 from millrace.plans.carpet.parameters import COVER_POLICIES
 from millrace.plans.carpet.planner import CarpetPlanner
+from millrace.sources.database import session_database
 from millrace.sources.publication import read_published
+from millrace.sources.relational import fill_database
 from millrace.sources.tables import Tables
 from millrace.workspace import run_folder
 
@@ -27,6 +31,19 @@ def carpet_planner_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_published(spark, folder, "plan_sheet", outputs.PLAN_OVERVIEW)
 
 
+def planning_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The master-data faults of each planned SKU, with the forecast at stake."""
+    return jobs.audit_planning_list(Tables(spark, data_dir), run_folder(spark, "planning-audit"))
+
+
+def planner_database_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the planner's tables in a database, extract from it, and total the extracts by design."""
+    database, prefix = session_database(spark), f"PLAN_{uuid.uuid4().hex[:8]}_"
+    folder = run_folder(spark, "planner-extracts")
+    with fill_database(Tables(spark, data_dir), database, CarpetPlanner.DATABASE_INPUTS, prefix):
+        return jobs.extract_from_database(spark, database, folder, prefix=prefix)
+
+
 def product_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll size, face weight and machine of each planned SKU."""
     return _planner(spark, data_dir).specs

@@ -16,6 +16,12 @@ from millrace.operators.ranking import first_per_key, rows_at_max
 MADE_DESIGN = ["made_style", "made_color", "made_size"]
 
 
+def may_be_free(cutoff_ft: Number) -> Column:
+    """The part of the test of :func:`free_rolls` that a scan can make on rows as they are stored."""
+    long_enough = F.isnull("available_ft") | (F.col("available_ft") > exact(cutoff_ft))
+    return (F.col("quality") == 1) & long_enough
+
+
 def free_rolls(finished_rolls: DataFrame, cutoff_ft: Number) -> DataFrame:
     """First-quality rolls that are free to sell and longer than a remnant."""
     free = finished_rolls.where("status = 0 AND quality = 1 AND sales_flag = ''")

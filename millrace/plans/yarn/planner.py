@@ -23,7 +23,7 @@ class YarnSupply(Stages):
     @cached_property
     def listed(self) -> DataFrame:
         """The yarns on the planning list."""
-        return blends.listed_yarns(self.tables.yarns)
+        return blends.listed_yarns(self.tables.yarns).drop("costs", "process_specs")
 
     @cached_property
     def stock(self) -> DataFrame:
@@ -33,13 +33,13 @@ class YarnSupply(Stages):
     @cached_property
     def pending(self) -> DataFrame:
         """Purchases and work orders still to arrive."""
-        records = self.tables.yarn_records
-        return supply.pending_orders(records("PO"), records("STEP"), self.parameters)
+        purchases, steps = (self._open_records.where(f"kind = '{kind}'") for kind in ("PO", "STEP"))
+        return supply.pending_orders(purchases, steps, self.parameters)
 
     @cached_property
     def adjustments(self) -> DataFrame:
         """Yarn still to be issued to orders, or to come back from them."""
-        return supply.issue_adjustments(self.tables.yarn_records("ISSUE"), self.parameters)
+        return supply.issue_adjustments(self._open_records.where("kind = 'ISSUE'"), self.parameters)
 
     @cached_property
     def lots(self) -> DataFrame:
@@ -47,10 +47,16 @@ class YarnSupply(Stages):
         return supply.lot_ledger(self.stock, self.pending, self.adjustments)
 
     def keep_supply(self) -> None:
-        """Materialize the pending orders and then the ledger, which builds on them."""
+        """Materialize one extract of each source, and the stages that are built on more than once."""
+        self.keep("listed", "stock", "_open_records")
         self.keep("pending")
         self.keep("lots")
 
+    @cached_property
+    def _open_records(self) -> DataFrame:
+        records = self.tables.yarn_records("PO", "STEP", "ISSUE").where("status = 0")
+        return records.drop("cones", "quality", "location", "completed_day", "complete", "txn_type")
+
 
 class YarnPlanner(YarnSupply):
     """Sets the yarn supply against the carpet planner's weekly ``demand``."""

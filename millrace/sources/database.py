@@ -6,12 +6,16 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.workspace import is_local, materialize
 
 # The session setting in which a caller can name the database for jobs that take no connection.
 URL_SETTING = "spark.millrace.jdbc.url"
 
+# Tells a row that a retried task wrote again from another row with the same values.
+ROW_ID = "ROW_ID"
+
 
 @dataclass(frozen=True)
 class Database:
@@ -38,22 +42,34 @@ class Database:
         return reader.option("dbtable", table).load()
 
     def append(self, rows: DataFrame, table: str, column_types: str | None = None) -> None:
-        """Add distinct ``rows`` to an existing table with the same columns: all of them, or none.
+        """Add ``rows`` to an existing table with the same columns: all of them, or none.
 
         A task may commit its rows and then be run again because its executor was lost. So the
-        tasks fill a staging table of this call's own, and one statement copies its distinct rows.
-        ``column_types`` overrides Spark's choice of types for the staging table.
+        tasks fill a staging table of this call's own with numbered rows, and one statement copies
+        each number once. ``column_types`` overrides Spark's choice of types for the staging table.
         """
         spark, stage = rows.sparkSession, f"{table}_{uuid.uuid4().hex[:12]}"
-        writer = materialize(rows).write.options(numPartitions=self.connections, batchsize=10_000)
-        types = {"createTableColumnTypes": column_types} if column_types else {}
-        rows.limit(0).write.jdbc(self.url, stage, "errorifexists", {**self.properties, **types})
+        dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+        columns = ", ".join(map(dialect.quoteIdentifier, rows.columns))
+        staged = with_row_ids(rows)
+        self.create(staged, stage, column_types)
         try:
-            writer.jdbc(self.url, stage, "append", dict(self.properties))
-            self.execute(spark, f"INSERT INTO {table} SELECT DISTINCT * FROM {stage}")
+            self.insert(staged, stage)
+            once = f"(SELECT DISTINCT * FROM {stage}) staged"
+            self.execute(spark, f"INSERT INTO {table} SELECT {columns} FROM {once}")
         finally:
             self.execute(spark, f"DROP TABLE {stage}")
 
+    def create(self, like: DataFrame, table: str, column_types: str | None = None) -> None:
+        """Make an empty table with the columns of ``like``. It is an error if the table exists."""
+        types = {"createTableColumnTypes": column_types} if column_types else {}
+        like.limit(0).write.jdbc(self.url, table, "errorifexists", {**self.properties, **types})
+
+    def insert(self, rows: DataFrame, table: str) -> None:
+        """Write rows from the executors, each at least once."""
+        writer = rows.write.options(numPartitions=self.connections, batchsize=10_000)
+        writer.jdbc(self.url, table, "append", dict(self.properties))
+
     def execute(self, spark: SparkSession, statement: str) -> None:
         """Run one statement that returns no rows, as its own transaction."""
         with self._connect(spark) as connection:
@@ -71,6 +87,11 @@ class Database:
             connection.close()
 
 
+def with_row_ids(rows: DataFrame) -> DataFrame:
+    """Materialize rows with a :data:`ROW_ID` that no retry can change."""
+    return materialize(rows.withColumn(ROW_ID, F.monotonically_increasing_id()))
+
+
 def session_database(spark: SparkSession) -> Database:
     """The database named by the setting ``spark.millrace.jdbc.url``.
 

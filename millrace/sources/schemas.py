@@ -1,4 +1,4 @@
-"""The declared columns of the twelve source tables. Codes are text, so leading zeros survive."""
+"""The declared columns of the source tables. Codes are text, so leading zeros survive."""
 
 from millrace.functions.numbers import QUANTITY as DEC
 from millrace.functions.series import week_fields
@@ -71,6 +71,11 @@ SCHEMAS = {
         np string, std_knots {DEC}, std_setup {DEC}, std_weight {DEC}, std_header {DEC},
         std_beam {DEC}""",
     "inbox_files": "path string, modified timestamp_ntz, hidden boolean, content binary",
+    "job_categories": "rec_no bigint, job_code int, job_category int",
+    "demographic_codes": "rec_no bigint, sex string, ethnicity_code int, demo_code string",
+    "establishments": """
+        rec_no bigint, establishment string, address_1 string, address_2 string, city string,
+        state string, zip string, industry_code int, activity string""",
 }
 
 # Numbers whose nulls are not turned into 0 on reading. For most, a report tells "unknown" from

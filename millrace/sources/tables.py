@@ -10,7 +10,7 @@ from datetime import date
 from functools import cached_property, reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.dates import midnight
@@ -31,8 +31,8 @@ class Tables:
     """The tables of one folder, each stored as ``<name>.parquet``.
 
     Hand-kept files are read from the shared folder ``inbox_root`` if that is given, and otherwise
-    from its archive, the table ``inbox_files``. To read the tables from elsewhere, such as a
-    database, override :meth:`load`.
+    from its archive, the table ``inbox_files``. For tables in a database, see
+    :class:`~millrace.sources.relational.DatabaseTables`.
     """
 
     def __init__(self, spark: SparkSession, folder: str, inbox_root: str | None = None):
@@ -47,15 +47,15 @@ class Tables:
         return f"{self.folder}/{name}.parquet"
 
     def load(self, name: str) -> DataFrame:
-        """Open a table."""
-        return self.spark.read.parquet(self.path(name))
+        """Open a table. Raises if it lacks a declared column."""
+        table = self.spark.read.parquet(self.path(name))
+        require_columns(table.columns, schema_of(SCHEMAS[name]).names, f"table {name}")
+        return table
 
     def raw(self, name: str) -> DataFrame:
-        """A table as stored. Raises if it lacks a declared column."""
+        """A table as stored."""
         if name not in self._raw:
-            table = self.load(name)
-            require_columns(table.columns, schema_of(SCHEMAS[name]).names, f"table {name}")
-            self._raw[name] = table
+            self._raw[name] = self.load(name)
         return self._raw[name]
 
     def require(self, *names: str) -> None:
@@ -97,9 +97,12 @@ class Tables:
         """The lines of all paychecks."""
         return self.clean("pay_lines")
 
-    def stock_units(self, *kinds: str) -> DataFrame:
-        """Stock of some kinds: FIN and GRG rolls, CASE boxed stock, RSV its reservations."""
-        return self._rows_with("stock_units", "kind", kinds)
+    def stock_units(self, *kinds: str, stored_as: Column | None = None) -> DataFrame:
+        """Stock of some kinds: FIN and GRG rolls, CASE boxed stock, RSV its reservations.
+
+        ``stored_as`` tests the rows before they are cleaned, so that the test reaches the scan.
+        """
+        return self._rows_with("stock_units", "kind", kinds, stored_as)
 
     def mill_orders(self, *kinds: str) -> DataFrame:
         """Mill orders of some kinds: PRD production, TFT tufting."""
@@ -140,9 +143,12 @@ class Tables:
     def _arrived(self, rows: DataFrame, arrival: str) -> DataFrame:
         return rows.where(F.col(arrival) < midnight(self._cutoff)) if self._cutoff else rows
 
-    def _rows_with(self, name: str, column: str, codes: Sequence[str]) -> DataFrame:
+    def _rows_with(
+        self, name: str, column: str, codes: Sequence[str], stored_as: Column | None = None
+    ) -> DataFrame:
+        rows = self.raw(name) if stored_as is None else self.raw(name).where(stored_as)
         if not codes:
-            return self.clean(name)
+            return clean_table(rows, name)
         # Parquet cannot test trimmed text, but it can skip row groups without the substring.
-        likely = self.raw(name).where(reduce(or_, map(F.col(column).contains, codes)))
+        likely = rows.where(reduce(or_, map(F.col(column).contains, codes)))
         return clean_table(likely, name).where(F.col(column).isin(*codes))

@@ -86,6 +86,18 @@ def test_phased_balances_count_each_flow_in_its_week(spark, mill):
     assert_same_rows(weeks.collect(), [(1, 1000, 1050, 925), (12, 1550, 1600, 100)])
 
 
+def test_stock_that_is_used_up_goes_below_zero(spark, mill):
+    tables = mill(
+        products=[product("A")], forecasts=[forecast("A", 200)], stock_units=[roll("A", 500)]
+    )
+    flows = [sku("A") | {"flow": "production", "week": week, "qty": 100} for week in range(1, 13)]
+    projected = position.inventory_projection(
+        CarpetPlanner(tables).position, spark.createDataFrame(flows)
+    )
+    closes = dict(projected.select("week", "phased_close").collect())
+    assert [closes[week] for week in (1, 10, 11, 12)] == [450, 0, -50, -100]
+
+
 def test_run_sizes_follow_the_tiers_and_their_gaps(mill):
     demands = ["1500", "1499", "1499.5", "0"]
     tables = mill(

@@ -62,6 +62,25 @@ def test_csv_columns_are_found_by_name_and_checked(spark, tmp_path):
         exports.read_csv(spark, str(path), schema)
 
 
+def test_csv_records_end_either_way_within_and_between_files(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'qty,code\n1,x\r\n2,"a\r\nb\r"\n3,"y"\r\n')
+    (tmp_path / "b.csv").write_bytes(b'qty,code\r\n4,z\n5,"c\nd"\r\n6,\r\n\r\n')
+    rows = exports.read_csv(spark, str(tmp_path), "qty int, code string")
+    assert_same_rows(rows.collect(), enumerate(["x", "a\r\nb\r", "y", "z", "c\nd", ""], 1))
+    assert rows.count() == 6
+    with pytest.raises(Exception, match="malformed CSV record"):
+        exports.read_csv(spark, str(tmp_path), "code int").collect()
+
+
+def test_csv_is_read_in_a_legacy_code_page(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes("€ a yard,name\r\n2,Müller’s".encode("cp1252") + b"\x81")
+    schema = "name string, `€ a yard` int"
+    rows = exports.read_csv(spark, str(tmp_path), schema, encoding="cp1252")
+    assert rows.collect() == [("Müller’s�", 2)]
+    with pytest.raises(ValueError, match="single bytes"):
+        exports.read_csv(spark, str(tmp_path), schema, encoding="utf-16")
+
+
 def test_a_missing_export_is_an_error_unless_it_is_optional(spark, out):
     nothing = exports.read_csv(spark, out, "code string, qty int", missing_ok=True)
     assert nothing.dtypes == [("code", "string"), ("qty", "int")] and nothing.isEmpty()
@@ -121,10 +140,17 @@ def test_an_upsert_touches_only_its_months_and_can_be_repeated(spark, stored, ou
     january = sorted(Path(out, "rows/month=2026-01-01").iterdir())
     for _ in range(2):
         assert stored.upsert(spark.createDataFrame(UPDATE, CELLS), "second") == (1, 1)
-        assert_same_rows(stored.changes("second").collect(), MERGED)
+        assert_same_rows(stored.changes().collect(), MERGED)
     assert sorted(Path(out, "rows/month=2026-01-01").iterdir()) == january
 
 
+def test_a_load_is_a_repeat_only_of_the_one_just_before_it(spark, stored):
+    loads = [spark.createDataFrame([(MAR, "c", value)], CELLS) for value in (1, 2, 1)]
+    assert [stored.upsert(load, "nightly") for load in loads] == [(1, 0), (0, 1), (0, 1)]
+    assert stored.upsert(loads[0].limit(0), "nightly") == (0, 0)
+    assert {row.action for row in stored.changes().collect()} == {"kept"}
+
+
 def test_an_upsert_that_stops_while_replacing_a_month_loses_nothing(spark, stored, monkeypatch):
     def lose_february(rows, table, partition):
         rows.drop(partition).limit(0).write.mode("overwrite").parquet(f"{table}/month=2026-02-01")
@@ -133,14 +159,14 @@ def test_an_upsert_that_stops_while_replacing_a_month_loses_nothing(spark, store
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(history, "_overwrite_partitions", lose_february)
         stored.upsert(spark.createDataFrame(UPDATE, CELLS), "second")
-    assert_same_rows(stored.changes("second").collect(), MERGED)
+    assert_same_rows(stored.changes().collect(), MERGED)
     stored.upsert(spark.createDataFrame(UPDATE, CELLS), "second")
-    assert_same_rows(stored.changes("second").collect(), MERGED)
+    assert_same_rows(stored.changes().collect(), MERGED)
 
 
 def test_an_upsert_can_replace_whole_dates(spark, stored):
     stored.upsert(spark.createDataFrame(UPDATE, CELLS), "second", replace_dates=True)
-    assert_same_rows(stored.changes("second").collect(), [row for row in MERGED if row[1] != "b"])
+    assert_same_rows(stored.changes().collect(), [row for row in MERGED if row[1] != "b"])
 
 
 def test_replacing_days_empties_those_in_the_range_that_have_no_rows(spark, out):
@@ -151,14 +177,18 @@ def test_replacing_days_empties_those_in_the_range_that_have_no_rows(spark, out)
     assert_same_rows(rows, [(JAN, "a", 1), (MAR, "b", 4)])
 
 
-def test_database_loads_add_up_and_are_extracted_in_parallel_with_the_filter(spark, capsys):
+def test_database_loads_add_up_and_are_extracted_in_parallel_with_the_filter(
+    spark, capsys, monkeypatch
+):
     database, schema = session_database(spark), "SOLD date, NAME string"
     database.execute(spark, "CREATE TABLE SALES (SOLD DATE, NAME VARCHAR(9))")
     # A task that is run twice writes its rows twice.
+    insert = Database.insert
+    monkeypatch.setattr(Database, "insert", lambda *load: (insert(*load), insert(*load)))
     for load in ([(JAN, ""), (JAN, ""), (FEB, "b")], [(MAR, "c")]):
         database.append(spark.createDataFrame(load, schema), "SALES", "NAME VARCHAR(9)")
     extract = database.extract(spark, "SALES", split_by="SOLD").where("NAME <> 'b'")
-    assert_same_rows(extract.collect(), [(JAN, ""), (MAR, "c")])
+    assert_same_rows(extract.collect(), [(JAN, ""), (JAN, ""), (MAR, "c")])
     extract.explain("formatted")
     plan = capsys.readouterr().out
     assert "numPartitions=8" in plan and "Not(EqualTo(NAME,b))" in plan
