@@ -1,6 +1,11 @@
 """The people an insurer bills for, set beside the people who are enrolled."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from millrace.functions.numbers import parse_number
 from millrace.operators.columns import derive, project, stack
@@ -8,9 +13,8 @@ from millrace.operators.joins import reconcile
 from millrace.sources.documents import csv_layout, read_rows, readable_rows, sheet_layout
 
 ROSTER_SHEET = sheet_layout("FULL MONTH LIST", skip_rows=10)
-ENROLLMENT_FILE = csv_layout("cp1252")
 
-# The columns that are read from each kind of file, and their headers.
+# The columns that are read from a premium workbook, and their headers.
 ROSTER_HEADERS = {
     "subscriber_id": "Subscriber ID",
     "client_id": "Client ID",
@@ -20,18 +24,34 @@ ROSTER_HEADERS = {
     "plan": "Plan",
     "rate": "Rate",
 }
-ENROLLMENT_HEADERS = {
-    "id": "Tax ID",
-    "employee": "Employee",
-    "plan": "Plan ID",
-    "name": "Name",
-    "plan_option": "Option",
-    "description": "Description",
-}
 
 FAILURE_MARK = "<PARSE FAILED> "
 
 
+class ExportColumn(NamedTuple):
+    """A column of the typed table, and its header in the files. It is text unless ``numeric``."""
+
+    name: str
+    header: str
+    numeric: bool = False
+
+
+@dataclass(frozen=True)
+class ExportParameters:
+    """The folder of the inbox that holds the exports, their code page, and what to read of them."""
+
+    folder: str = "enrollment"
+    encoding: str = "cp1252"
+    columns: tuple[ExportColumn, ...] = (
+        ExportColumn("tax_id", "Tax ID"),
+        ExportColumn("employee", "Employee", numeric=True),
+        ExportColumn("plan", "Plan ID"),
+        ExportColumn("name", "Name"),
+        ExportColumn("plan_option", "Option"),
+        ExportColumn("description", "Description"),
+    )
+
+
 def read_rosters(files: DataFrame) -> DataFrame:
     """The subscribers in the premium workbooks, and one row with a ``problem`` per bad workbook."""
     rows = read_rows(files, ROSTER_SHEET, ROSTER_HEADERS, required=ROSTER_HEADERS)
@@ -45,10 +65,23 @@ def combined_roster(rosters: DataFrame) -> DataFrame:
     return marked.select("source_file", "row_no", *ROSTER_HEADERS)
 
 
+def read_exports(files: DataFrame, parameters: ExportParameters = ExportParameters()) -> DataFrame:
+    """The records of CSV files, each by its own header, as text. A missing column is blank."""
+    headers = {column.name: column.header for column in parameters.columns}
+    return read_rows(files, csv_layout(parameters.encoding), headers).drop("row_no")
+
+
+def typed_exports(records: DataFrame, columns: Sequence[ExportColumn]) -> DataFrame:
+    """The rows of :func:`read_exports`. A numeric column is null unless it is 1 to 18 digits."""
+    digits = F.lit(r"^[0-9]{1,18}\z")
+    numeric = (column.name for column in columns if column.numeric)
+    numbers = {name: F.regexp_substr(name, digits).cast("bigint") for name in numeric}
+    return derive(readable_rows(records), **numbers)
+
+
 def read_enrollment(files: DataFrame) -> DataFrame:
-    """The records of the enrollment files, as text. A column that a file lacks is blank."""
-    records = readable_rows(read_rows(files, ENROLLMENT_FILE, ENROLLMENT_HEADERS))
-    return records.select(*ENROLLMENT_HEADERS)
+    """The enrolled people, as text, with the tax id as their ``id``."""
+    return readable_rows(read_exports(files)).drop("path").withColumnRenamed("tax_id", "id")
 
 
 def compare(rosters: DataFrame, enrolled: DataFrame) -> DataFrame:

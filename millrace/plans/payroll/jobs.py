@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 
 from millrace.plans.payroll import benefits, enrollment, overtime, pay_data
 from millrace.plans.payroll.benefits import DeductionParameters
+from millrace.plans.payroll.enrollment import ExportParameters
 from millrace.plans.payroll.pay_data import PayDataParameters
 from millrace.sources.documents import unreadable_files
-from millrace.sources.exports import read_csv
 from millrace.sources.publication import publishing, read_published
 from millrace.sources.tables import Tables
 from millrace.workspace import materialize
@@ -26,8 +26,9 @@ def publish_pay_data_report(
 ) -> DataFrame:
     """Publish the pay data report, and the lines and employees behind it."""
     with publishing(tables.spark, folder, parameters) as out:
-        out.table("line_detail", pay_data.line_detail(tables.pay_lines, parameters))
-        employees = materialize(pay_data.employee_summary(tables.pay_lines, parameters))
+        lines = materialize(pay_data.relevant_lines(tables.pay_lines, parameters))
+        out.table("line_detail", pay_data.line_detail(lines, parameters))
+        employees = materialize(pay_data.employee_summary(lines, parameters))
         out.table("employees", employees)
         out.csv("report", pay_data.group_report(employees, parameters))
     return read_published(tables.spark, folder, "report")
@@ -38,15 +39,15 @@ def publish_state_filing(
 ) -> DataFrame:
     """Publish the pay data report in the state's own codes, with each establishment's address.
 
-    The lookups are read from the files ``lookups/<name>.csv`` beside the source tables.
+    Beside it go the employees with their codes, and the keys that the three lookups lack.
     """
     with publishing(tables.spark, folder, parameters) as out:
-        lookups = {
-            name: read_csv(tables.spark, f"{tables.folder}/lookups/{name}.csv", columns)
-            for name, columns in pay_data.LOOKUPS.items()
-        }
         employees = pay_data.employee_summary(tables.pay_lines, parameters)
-        out.csv("filing", pay_data.state_filing(employees, **lookups, parameters=parameters))
+        codes = tables.clean("job_categories"), tables.clean("demographic_codes")
+        coded = materialize(pay_data.with_state_codes(employees, *codes))
+        out.table("employees", coded)
+        out.csv("lookup_gaps", pay_data.lookup_gaps(coded, tables.clean("establishments")))
+        out.table("filing", pay_data.state_filing(coded, tables.clean("establishments"), parameters))
     return read_published(tables.spark, folder, "filing")
 
 
@@ -75,6 +76,17 @@ def load_billing_rosters(tables: Tables, folder: str) -> DataFrame:
     return read_published(tables.spark, folder, "roster")
 
 
+def load_enrollment_exports(
+    tables: Tables, folder: str, parameters: ExportParameters = ExportParameters()
+) -> DataFrame:
+    """Publish a folder of CSV exports as one typed table, and list the files that are unreadable."""
+    with publishing(tables.spark, folder, parameters) as out:
+        records = materialize(enrollment.read_exports(tables.inbox(parameters.folder), parameters))
+        out.table("enrollment", enrollment.typed_exports(records, parameters.columns))
+        out.csv("unreadable", unreadable_files(records))
+    return read_published(tables.spark, folder, "enrollment")
+
+
 def audit_enrollment(tables: Tables, folder: str) -> DataFrame:
     """Publish billed beside enrolled people, and list the rosters that could not be read."""
     with publishing(tables.spark, folder) as out:

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from millrace.functions.numbers import QUANTITY, TOTAL, exact, ratio
 from millrace.operators.aggregates import distinct_count, summarize, totals
-from millrace.operators.columns import conform, derive, project
+from millrace.operators.columns import conform, derive, project, stack
 from millrace.operators.joins import Band, band_of, flag_matches, join_null_safe, within
-from millrace.operators.ranking import exact_median, first_per_key, lookup_first
-from millrace.workspace import materialize
+from millrace.operators.ranking import exact_median, lookup_first
 
 MAX_WEEKS = 53
 
@@ -41,13 +40,18 @@ REPORT = f"""
     employees bigint, weeks bigint, hours {TOTAL}, mean_rate double, median_rate double,
     remote bigint, not_remote bigint, establishment_total bigint"""
 
-# The hand-kept lookup tables of the state filing.
-LOOKUPS = {
-    "job_codes": "ordinal int, job_code int, job_category string",
-    "demographic_codes": "ordinal int, sex string, ethnicity_code int, demographic string",
-    "establishments": """ordinal int, establishment string, address string, city string,
-                         state string, zip_code string, industry_code string, activity string""",
-}
+FILING = """
+    establishment string, address_1 string, address_2 string, city string, state string, zip string,
+    industry_code int, activity string, headquarters string, filed_last_year string,
+    establishment_total bigint, job_category int, demo_code string, pay_band int, status string,
+    employment_type string, employees bigint, hours bigint, weeks bigint, mean_rate double,
+    median_rate double, not_remote bigint, remote bigint"""
+
+# The filing's answers that are the same on every row.
+STANDING_ANSWERS = {"headquarters": "No", "filed_last_year": "Yes", "employment_type": "Full-time"}
+
+# What describes a person on their first line.
+_PERSONAL = ["job_code", "job_name", "sex", "ethnicity_code", "employment_status", "wages", "weeks"]
 
 
 class Plant(NamedTuple):
@@ -73,6 +77,16 @@ class PayDataParameters:
     pay_bands: tuple[Band, ...] = PAY_BANDS
 
 
+def relevant_lines(pay_lines: DataFrame, parameters: PayDataParameters) -> DataFrame:
+    """The rows and columns that :func:`line_detail` and :func:`employee_summary` look at."""
+    units = [unit for unit, _ in parameters.plants]
+    reported = F.col("unit").isin(units) | (F.col("state") == parameters.state)
+    return pay_lines.where(reported | (F.col("on_roster") == "Y")).select(
+        "trans_no", "employee", "unit", "state", "on_roster", "pay_freq", "check_date", "hours_paid",
+        *_PERSONAL,
+    )
+
+
 def reported_lines(pay_lines: DataFrame, parameters: PayDataParameters) -> DataFrame:
     """The pay lines that belong to an ``establishment``, with weeks capped at a year's."""
     on_site = ~F.col("job_code").isin(*parameters.field_job_codes)
@@ -110,10 +124,13 @@ def employee_summary(pay_lines: DataFrame, parameters: PayDataParameters) -> Dat
     Wages and weeks are yearly totals that every line repeats, so they come from the first line.
     """
     lines, person = reported_lines(pay_lines, parameters), ["employee", "establishment"]
-    worked = summarize(
-        lines, person, paychecks=distinct_count("check_date"), hours="sum(hours_paid)"
-    )
-    people = first_per_key(lines, person, ["trans_no"]).join(worked, person)
+    people = summarize(
+        lines,
+        person,
+        paychecks=distinct_count("check_date"),
+        hours="sum(hours_paid)",
+        first=F.min_by(F.struct(*_PERSONAL), "trans_no"),
+    ).select("*", "first.*")
     credited = F.col("paychecks") * exact(SALES_HOURS_PER_CHECK)
     described = derive(
         within(people, pay_lines.where("on_roster = 'Y'"), ["employee"]),
@@ -132,25 +149,42 @@ def group_report(employees: DataFrame, parameters: PayDataParameters) -> DataFra
     return conform(_group_figures(employees, REPORT_GROUP, parameters), REPORT)
 
 
+def with_state_codes(
+    employees: DataFrame, job_categories: DataFrame, demographic_codes: DataFrame
+) -> DataFrame:
+    """Add the state's ``job_category`` and ``demo_code``; null where a lookup lacks the key."""
+    coded = lookup_first(employees, job_categories, ["job_code"], "rec_no")
+    coded = lookup_first(coded, demographic_codes, ["sex", "ethnicity_code"], "rec_no")
+    return coded.select(*employees.columns, "job_category", "demo_code")
+
+
+def lookup_gaps(coded: DataFrame, establishments: DataFrame) -> DataFrame:
+    """The keys that each ``lookup`` lacks, with the number of ``employees`` that have them."""
+    unplaced = coded.join(establishments, "establishment", "left_anti")
+    gaps = {
+        "job_categories": coded.where("job_category IS NULL").select("job_code"),
+        "demographic_codes": coded.where("demo_code IS NULL").select("sex", "ethnicity_code"),
+        "establishments": unplaced.select("establishment"),
+    }
+    keys = stack(*(rows.select(F.lit(name).alias("lookup"), "*") for name, rows in gaps.items()))
+    return summarize(keys, keys.columns, employees="count(*)")
+
+
 def state_filing(
-    employees: DataFrame,
-    job_codes: DataFrame,
-    demographic_codes: DataFrame,
-    establishments: DataFrame,
-    parameters: PayDataParameters,
+    coded: DataFrame, establishments: DataFrame, parameters: PayDataParameters
 ) -> DataFrame:
-    """:func:`group_report` in the state's own codes, with each establishment's details.
+    """:func:`group_report` in the state's own codes, rounded, with each establishment's address.
 
-    ``job_codes`` maps ``job_code`` to ``job_category``; ``demographic_codes`` maps ``sex`` and
-    ``ethnicity_code`` to ``demographic``; ``establishments`` adds any columns, such as an address,
-    to ``establishment``. In each the lowest ``ordinal`` of a key counts. People are regrouped,
-    since several of our codes may share one of the state's.
+    People are regrouped, since several of our codes may share one of the state's. Halves are
+    rounded to even. ``coded`` is read three times, so it should be materialized.
     """
-    coded = lookup_first(employees, job_codes, ["job_code"], "ordinal")
-    coded = lookup_first(coded, demographic_codes, ["sex", "ethnicity_code"], "ordinal")
-    group = ["establishment", "job_category", "demographic", "pay_band", "status"]
-    figures = _group_figures(materialize(coded), group, parameters)
-    return lookup_first(figures, establishments, ["establishment"], "ordinal")
+    group = ["establishment", "job_category", "demo_code", "pay_band", "status"]
+    figures = _group_figures(coded, group, parameters)
+    # Ten decimals drop the error of the division, which could tip an exact half either way.
+    rates = {rate: f"bround({rate}::decimal(38,10), 4)" for rate in ("mean_rate", "median_rate")}
+    answers = {question: F.lit(answer) for question, answer in STANDING_ANSWERS.items()}
+    rounded = derive(figures, hours="bround(hours, 0)", **rates, **answers)
+    return conform(lookup_first(rounded, establishments, ["establishment"], "rec_no"), FILING)
 
 
 def rate_quantiles(pay_lines: DataFrame, accuracy: int = 1000) -> DataFrame:

@@ -38,6 +38,11 @@ def pay_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.publish_pay_data_report(Tables(spark, data_dir), run_folder(spark, "pay-data"))
 
 
+def state_pay_filing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pay data report in the state's job and demographic codes, with each site's address."""
+    return jobs.publish_state_filing(Tables(spark, data_dir), run_folder(spark, "state-filing"))
+
+
 def approx_pay_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated spread of hourly pay per job and sex."""
     return pay_data.rate_quantiles(Tables(spark, data_dir).pay_lines)
@@ -59,6 +64,12 @@ def billing_roster_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.load_billing_rosters(tables, run_folder(spark, "rosters"))
 
 
+def enrollment_export_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enrollment exports, which are CSV files in code page 1252, as one typed table."""
+    tables = Tables(spark, data_dir).with_inbox_files("enrollment")
+    return jobs.load_enrollment_exports(tables, run_folder(spark, "enrollment-exports"))
+
+
 def enrollment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billed and enrolled people side by side."""
     tables = Tables(spark, data_dir).with_inbox_files("rosters", "enrollment")

@@ -13,7 +13,7 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 
 from millrace.functions.series import week_names
-from millrace.plans.payroll.enrollment import ENROLLMENT_HEADERS, ROSTER_HEADERS
+from millrace.plans.payroll.enrollment import ROSTER_HEADERS, ExportParameters
 from millrace.plans.settings.documents import SettingsTemplate
 from millrace.plans.waste.tufting import CATEGORIES
 from millrace.plans.yarn.specs import SETTINGS
@@ -44,6 +44,9 @@ def write_odd_mill(folder: Path, seed: int) -> str:
         floor_events=events + mill.choices(events, k=300),
         machines=[mill.machine() for _ in range(9)],
         inbox_files=[build(number) for build in mill.file_builders() for number in range(20)],
+        job_categories=[mill.job_category() for _ in range(3)],
+        demographic_codes=[mill.demographic_code() for _ in range(4)],
+        establishments=[mill.establishment() for _ in range(4)],
     )
 
 
@@ -332,6 +335,21 @@ class _OddMill(random.Random):
             "amount": self.amount(),
         }
 
+    def job_category(self) -> dict:
+        return {"job_code": self.one(0, 1, 1, 7), "job_category": self.one(3, 5)}
+
+    def demographic_code(self) -> dict:
+        key = {"sex": self.text("F", "F", "m", ""), "ethnicity_code": self.one(0, 1, 1)}
+        return key | {"demo_code": self.text("A10", "")}
+
+    def establishment(self) -> dict:
+        return {
+            "establishment": self.text("Plant 60", "PLANT 22", "Remote CA"),
+            **{name: self.text(*AWKWARD_TEXT) for name in ["address_1", "address_2", "activity"]},
+            "zip": self.text("00501"),
+            "industry_code": self.one(314110),
+        }
+
     def event(self, number: int) -> dict:
         days = [serial(day) for day in ["2025-10-31", "2025-11-30", "2025-12-01", "2025-12-02"]]
         time = self.randrange(24) * 10000 + self.choice([0, 0, 404, 1000, 1500, 3000, 5959])
@@ -412,7 +430,8 @@ class _OddMill(random.Random):
         )
 
     def enrollment(self, number: int) -> dict:
-        header = self.sample(list(ENROLLMENT_HEADERS.values()), self.choice([5, 6, 6]))
+        headers = [column.header for column in ExportParameters().columns]
+        header = self.sample(headers, self.choice([5, 6, 6]))
         rows = [[self.text(*PEOPLE, *AWKWARD_TEXT, "€") for _ in header] for _ in range(4)]
         text = io.StringIO()
         csv.writer(text).writerows([header, rows[0][:2], [], *rows])

@@ -155,10 +155,15 @@ def leaves(data_dir):
             return [leaf for key, inner in value.items() for leaf in flat(inner, [*name, key])]
         return [(".".join(name), value)]
 
+    def once_each(members):
+        if len(dict(members)) < len(members):
+            raise ValueError("a repeated name")
+        return dict(members)
+
     documents = {}
     for path, content in files(data_dir, "settings", "json"):
         try:
-            documents[path] = flat(json.loads(content), [])
+            documents[path] = flat(json.loads(content, object_pairs_hook=once_each), [])
         except ValueError:
             documents[path] = None
     return documents
@@ -168,12 +173,12 @@ def test_workbook_cells(spark, data_dir):
     expected = []
     for folder in SHEETS:
         for path, row_no, header, cells in sheet_rows(data_dir, folder):
+            firsts = {name: column for column, name in sorted(header.items(), reverse=True)}
+            repeats = sorted(set(header) - set(firsts.values()))
             for column, value in cells.items():
                 name = header.get(column, f"Column{column}")
-                earlier = sum(other == name for at, other in header.items() if at < column)
-                expected.append(
-                    (path, row_no, column, f"{name}_{earlier}" if earlier else name, value)
-                )
+                suffix = f"_{repeats.index(column) + 1}" if column in repeats else ""
+                expected.append((path, row_no, column, name + suffix, value))
     assert_same_rows(exchange.workbook_cells(spark, data_dir).collect(), expected)
 
 
@@ -182,13 +187,23 @@ def test_billing_roster(spark, data_dir, roster):
     assert_same_rows(payroll.billing_roster_load(spark, data_dir).collect(), roster)
 
 
-def test_enrollment_audit(spark, data_dir, roster):
+@pytest.fixture(scope="module")
+def exported(data_dir):
     names = ["Tax ID", "Employee", "Plan ID", "Name", "Option", "Description"]
-    enrolled = [
-        [(record.get(name) or "").strip(BLANKS) for name in names]
-        for _, content in files(data_dir, "enrollment", "csv")
+    return [
+        (path, *((record.get(name) or "").strip(BLANKS) for name in names))
+        for path, content in files(data_dir, "enrollment", "csv")
         for record in csv.DictReader(io.StringIO(content.decode("cp1252"), newline=""))
     ]
+
+
+def test_enrollment_exports(spark, data_dir, exported):
+    expected = [(*r[:2], int(r[2]) if r[2].isdigit() else None, *r[3:]) for r in exported]
+    assert_same_rows(payroll.enrollment_export_load(spark, data_dir).collect(), expected)
+
+
+def test_enrollment_audit(spark, data_dir, roster, exported):
+    enrolled = [row[1:] for row in exported]
     billed = [(row[3], row[6], row[8]) for row in roster if row[1]]
     paired = {row[0] for row in billed} & {row[0] for row in enrolled} - {""}
     expected = [

@@ -3,7 +3,6 @@
 from bisect import bisect_left, bisect_right
 from datetime import date
 from decimal import Decimal
-from pathlib import Path
 
 import pytest
 
@@ -13,6 +12,7 @@ from millrace.plans.payroll.benefits import BenefitPlan, DeductionParameters
 from millrace.plans.payroll.enrollment import ROSTER_HEADERS
 from millrace.plans.payroll.pay_data import PayDataParameters, Plant
 from millrace.sources.publication import read_manifest, read_published
+from millrace.sources.tables import Tables
 from tests.builders import workbook
 from tests.comparison import assert_same_rows, defined
 
@@ -65,22 +65,44 @@ def test_the_pay_data_report_follows_its_parameters_and_names_nobody(spark, mill
     text = published_text(spark, out)
     assert "Made Up" not in text and "1234" not in text
 
-    lookups = {
-        "job_codes": ["job_code,job_category,ordinal", "1,late,9", "1,A,1", "2,A,2", "3,A,3"],
-        "demographic_codes": ["sex,ethnicity_code,demographic,ordinal", "M,0,B1,1"],
-        "establishments": [
-            "establishment,city,ordinal,address,state,zip_code,industry_code,activity",
-            "North,Anytown,1,,,,,",
+
+def test_the_filing_regroups_people_by_the_states_codes_and_rounds_halves_to_even(spark, mill, out):
+    people = [(1, 60, 100, 1000), (2, 60, 100, 2000), (3, 60, 100, 6000), (5, 22, 2.5, 25.0001)]
+    people += [(6, 22, 2, 20.0005)]
+    tables = mill(
+        pay_lines=[
+            line(1, hours, 0, job, job_code=job, unit=unit, wages=wages, sex="F", on_roster="Y")
+            for job, unit, hours, wages in people
+        ],
+        job_categories=[
+            {"job_code": job, "job_category": category}
+            for job, category in [(1, 7), (1, 9), (2, 7), (3, 7), (6, None)]
+        ],
+        demographic_codes=[{"sex": "f", "demo_code": "no"}, {"sex": " F", "demo_code": "A10 "}],
+        establishments=[{"establishment": "Plant 60 ", "zip": code} for code in ("00501", "later")],
+    )
+    figures = ["zip", "job_category", "demo_code", "employees", "hours", "mean_rate", "median_rate"]
+    assert_same_rows(
+        jobs.publish_state_filing(tables, out).select(figures).collect(),
+        [
+            ("00501", 7, "A10", 3, 300, 30.0, 20.0),
+            (None, None, "A10", 1, 2, 10.0, 10.0),
+            (None, 0, "A10", 1, 2, 10.0002, 10.0002),
         ],
-    }
-    Path(tables.folder, "lookups").mkdir()
-    for name, rows in lookups.items():
-        Path(tables.folder, "lookups", f"{name}.csv").write_text("\r\n".join(rows))
-    filing = jobs.publish_state_filing(tables, out, parameters)
-    figures = filing.select(
-        "job_category", "demographic", "city", "employees", "mean_rate", "median_rate"
     )
-    assert figures.collect() == [("A", "", "Anytown", 3, 30.0, 20.0)]
+    gaps = read_published(spark, out, "lookup_gaps").select("lookup", "job_code", "establishment")
+    assert_same_rows(gaps.collect(), [("job_categories", 5, ""), ("establishments", None, "Plant 22")])
+    assert "Made Up" not in published_text(spark, out)
+
+
+def test_exports_are_typed_and_keep_their_accents(spark, empty_dir, tmp_path, out):
+    tables = Tables(spark, empty_dir, str(tmp_path / "inbox"))
+    assert ("employee", "bigint") in jobs.load_enrollment_exports(tables, out).dtypes
+    (tmp_path / "inbox/enrollment").mkdir(parents=True)
+    rows = b' Employee,Name,Name\n007,"\x80\r\n\x81",b,c\r\n\n+1\n' + b"1" * 19
+    (tmp_path / "inbox/enrollment/_late.CSV").write_bytes(rows)
+    loaded = jobs.load_enrollment_exports(tables, out).select("tax_id", "employee", "name")
+    assert_same_rows(loaded.collect(), [("", 7, "€\r\n\ufffd"), *[("", None, "")] * 2])
 
 
 def test_deductions_follow_the_order_of_the_list(mill, out):
