@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql.classic.dataframe import DataFrame
 
 from millrace.session import build_session
 from millrace.sources.tables import Tables
@@ -18,6 +19,7 @@ def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving time shows up any result that depends on the zone.
         "spark.sql.session.timeZone": "America/New_York",
@@ -31,6 +33,8 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The supplied tables at a small scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -73,6 +77,21 @@ def settings(spark) -> Iterator[Callable[[dict], None]]:
         spark.conf.unset(key)
 
 
+@pytest.fixture
+def plans(monkeypatch) -> list[str]:
+    """Collects the physical plan of everything that is written or materialized."""
+    recorded: list[str] = []
+    checkpoint, write = DataFrame.checkpoint, DataFrame.write.fget
+
+    def record(df: DataFrame) -> DataFrame:
+        recorded.append(df._jdf.queryExecution().executedPlan().toString())
+        return df
+
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda df: checkpoint(record(df)))
+    monkeypatch.setattr(DataFrame, "write", property(lambda df: write(record(df))))
+    return recorded
+
+
 @pytest.fixture
 def many_partitions(settings) -> None:
     """Stops Spark from merging small partitions, so that tiny inputs span several tasks."""
