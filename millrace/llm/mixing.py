@@ -1,9 +1,9 @@
 """Interleaving sources to target weights by proportionate-fair scheduling (Baruah et al., 1996).
 
-Each source is shuffled and cut into blocks of documents, and the mix takes one block per slot. Block
-j of a source with weight w, counted from 0, is released at slot floor(j / w) and is due before slot
-ceil((j + 1) / w). Every slot goes to the released block that is due first. After any t slots, each
-source has then had within less than one block of w * t, so training can stop anywhere.
+Each source is shuffled and cut into blocks of documents, and the mix takes one block per slot.
+Block j of a source with weight w, counted from 0, is released at slot floor(j / w) and is due
+before slot ceil((j + 1) / w). Every slot goes to the released block that is due first. After any t
+slots, each source has then had within less than one block of w * t, so training can stop anywhere.
 
 Weights are whole slots of a frame. At the end of a frame all sources are level and the schedule
 repeats, so one frame, of a length that a parameter bounds, places any number of blocks.
@@ -38,8 +38,8 @@ def fixed_targets(
 def tempered_targets(docs: DataFrame, temperature: float = 2.0) -> DataFrame:
     """Targets that keep large sources from drowning out the rest, without repeating a document.
 
-    A source of up to the mean size is taken whole. One of r times the mean gives the mean times r to
-    the power of 1 / ``temperature``.
+    A source of up to the mean size is taken whole. One of r times the mean gives the mean times r
+    to the power of 1 / ``temperature``.
     """
     sizes = summarize(docs, ["source"], size="count(*)")
     mean = sizes.select(F.avg("size")).scalar()
@@ -53,8 +53,8 @@ def schedule_sources(
     """Place every document in a mix, given each ``source`` with its ``target`` in documents.
 
     A row has ``doc_id``, ``source``, its ``weight`` as scheduled, the document's ``block`` with its
-    ``release``, ``deadline`` and ``slot``, its ``position`` and its ``key``. ``in_mix`` marks the
-    slots up to the sum of the targets; later ones continue at the same weights.
+    ``release``, ``deadline`` and ``slot``, its ``position`` and its ``key``. Targets are rounded up
+    to whole blocks. ``in_mix`` marks the slots up to their sum; later ones keep the same weights.
 
     A source that runs out leaves its slots empty, and one without a positive target is not placed.
     A null source is a source like any other, and several targets of one source add up. Rows with
@@ -82,7 +82,8 @@ def schedule_sources(
         position=f"slot * {block_size} + (sort_no - 1) % {block_size}",
         in_mix=f"slot < {n_slots}",
     )
-    everything = stack(placed, project(rows.where("stream IS NULL"), "key", "source", in_mix="false"))
+    unplaced = project(rows.where("stream IS NULL"), "key", "source", in_mix="false")
+    everything = stack(placed, unplaced)
     return everything.select(F.col("key.id").alias("doc_id"), *everything.columns[1:], "key")
 
 
@@ -120,16 +121,18 @@ def _plan(
     heavy = wanted.where(is_heavy).orderBy("source").collect()
     pooled = wanted.where(~is_heavy).select(F.sum("target")).first()[0]
     amounts = [row.target for row in heavy] + ([pooled] if pooled else [])
-    # Rounding down asks no source for more than its target. A small mix needs no rounding at all.
-    scale = frame // total if 0 < total <= frame else frame / max(total, 1)
-    shares = [max(math.floor(round(amount * scale, 6)), 1) for amount in amounts]
+    blocks = [max(math.ceil(round(amount / block_size, 6)), 1) for amount in amounts]
+    # A mix that is longer than a frame is scaled down, so that no source is asked for too much.
+    period = min(sum(blocks), frame)
+    shares = [max(count * period // sum(blocks), 1) for count in blocks]
     own = spark.createDataFrame(
         [((row.source,), stream) for stream, row in enumerate(heavy)],
         "origin struct<source: string>, stream int",
     )
     streams = project(wanted, origin="struct(source)").join(F.broadcast(own), "origin", "left")
-    plans = spark.createDataFrame(
-        [(stream, slots, sum(shares)) for stream, slots in enumerate(earliest_deadline_first(shares))],
-        "stream int, slots array<int>, period long",
+    plans = [(*stream, sum(shares)) for stream in enumerate(earliest_deadline_first(shares))]
+    return (
+        streams.fillna({"stream": len(heavy)}),
+        spark.createDataFrame(plans, "stream int, slots array<int>, period long"),
+        sum(blocks) * sum(shares) // max(period, 1),
     )
-    return streams.fillna({"stream": len(heavy)}), plans, math.ceil(sum(shares) / scale / block_size)

@@ -68,7 +68,8 @@ def test_a_source_that_runs_out_leaves_gaps_and_repeated_rows_count_once(spark):
     rows = [(1, "x", "a"), (1, "x", "a"), (1, "y", "b"), (None, None, "b"), (None, "z", "b")]
     targets = fixed_targets(spark, {"a": 1, "b": 1, "absent": 0}, 6)
     placed = schedule_sources(spark.createDataFrame(rows, SCHEMA), targets, block_size=1).collect()
-    assert sorted((row.slot, row.source) for row in placed) == [(0, "a"), (1, "b"), (3, "b"), (5, "b")]
+    assert len(placed) == 4
+    assert {row.slot: row.source for row in placed} == {0: "a", 1: "b", 3: "b", 5: "b"}
 
 
 def test_an_empty_table_gives_no_rows(spark):
