@@ -6,9 +6,9 @@ decides how long the job takes and which rule gets the credit, never what is kep
 """
 
 import time
-from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property, partial
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -55,12 +55,12 @@ class Text:
     @cached_property
     def n_repeat_words(self) -> int:
         """Words in a three-word window that occurs more than once, the first time included."""
-        windows = list(zip(self.words, self.words[1:], self.words[2:]))
-        counts = Counter(windows)
-        if len(counts) == len(windows):
-            return 0
-        starts = np.flatnonzero(np.fromiter(map(counts.get, windows), int, len(windows)) > 1)
-        return int(np.minimum(np.diff(starts), 3).sum()) + 3
+        codes = np.fromiter(map({}.setdefault, self.words, count()), np.int64, self.n_words)
+        _, pairs = np.unique(codes[:-2] * self.n_words + codes[1:-1], return_inverse=True)
+        windows = pairs * self.n_words + codes[2:]
+        _, which, times = np.unique(windows, return_inverse=True, return_counts=True)
+        starts = np.flatnonzero(times[which] > 1)
+        return int(np.minimum(np.diff(starts), 3).sum()) + 3 if len(starts) else 0
 
     @cached_property
     def n_capital_words(self) -> int:

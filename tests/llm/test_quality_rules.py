@@ -33,7 +33,8 @@ def test_counts_equal_their_definitions(content):
     words, text = words_of(content), Text(content.encode())
     lines = [line for line in content.split("\n") if words_of(line)]
     windows = [words[start : start + 3] for start in range(len(words) - 2)]
-    repeated = {i + k for i, three in enumerate(windows) if windows.count(three) > 1 for k in range(3)}
+    starts = [start for start, three in enumerate(windows) if windows.count(three) > 1]
+    repeated = {start + step for start in starts for step in range(3)}
     assert text.n_words == len(words)
     assert text.word_chars == sum(map(len, words))
     assert text.n_symbols == content.count("#") + content.count("|")
@@ -81,7 +82,8 @@ def test_the_cheaper_of_two_equal_rules_runs_first_and_spares_the_other(spark):
 def test_verdicts_do_not_depend_on_the_sample(spark):
     texts = [prose(0), prose(1, 200_000), *JUNK.values(), *ODD_TEXTS]
     for sample_size in (0, 5):
-        rows = by_id(apply_rules(documents(spark, texts), report=["n_words"], sample_size=sample_size))
+        docs = documents(spark, texts)
+        rows = by_id(apply_rules(docs, report=["n_words"], sample_size=sample_size))
         assert [row.kept for row in rows] == [True, True] + [False] * (len(texts) - 2)
         assert [row.n_words for row in rows] == [len(words_of(text)) for text in texts]
 
