@@ -42,7 +42,7 @@ class TurnOrder:
 class Template:
     """A turn is ``opening``, the role, ``separator``, the text and ``closing``.
 
-    Inside roles and texts, ``escape`` is doubled, and is put after the first character of each
+    Inside roles and texts, ``escape_sign`` is doubled, and is put after the first character of each
     marker and ``reserved`` string. No text can then pose as the template's own, and
     :meth:`unescape` gives it back. The loss covers the texts of the ``trained_roles``, and with
     ``train_closing`` also the marker that ends their turns.
@@ -62,13 +62,10 @@ class Template:
         if len(self.escape_sign) != 1:
             raise ValueError("the escape sign must be one character")
         if any(len(control) < 2 or self.escape_sign in control for control in self._controls):
-            raise ValueError("a control string needs two characters, and none may be the escape sign")
-        if any(
-            marker.startswith(other[cut:]) or marker in other[cut:]
-            for marker in markers
-            for other in markers
-            for cut in range(1, len(other))
-        ) or sum(other.startswith(marker) for marker in markers for other in markers) > len(markers):
+            raise ValueError("a control string needs two characters, none of them the escape sign")
+        tails = [marker[cut:] for marker in markers for cut in range(len(marker))]
+        meetings = (a.startswith(b) or b.startswith(a) for a in markers for b in tails)
+        if sum(meetings) > len(markers):
             raise ValueError("markers must not overlap themselves or one another")
 
     @property
@@ -89,7 +86,8 @@ class Template:
         """The turns of a formatted conversation, as a list of ``role`` and ``text``."""
 
         def turn(piece: Column) -> Column:
-            parts = F.split(F.substr(piece, F.lit(len(self.opening) + 1)), re.escape(self.separator))
+            inside = F.substr(piece, F.lit(len(self.opening) + 1))
+            parts = F.split(inside, re.escape(self.separator))
             role, text = self.unescape(parts[0]), self.unescape(parts[1])
             return F.struct(role.alias("role"), text.alias("text"))
 
@@ -97,7 +95,7 @@ class Template:
 
 
 def check_turns(turns: DataFrame, order: TurnOrder, slice_turns: int = 1024) -> DataFrame:
-    """Run the machine over each conversation of a table of ``conv_id``, ``turn``, ``role``, ``text``.
+    """Run the machine over a table of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     Each row gets its ``position`` from 0, whether it is ``in_order``, and whether its conversation
     is ``valid``: all in order, and ended by a role that may end it. After a turn that is out of
@@ -130,15 +128,16 @@ def check_turns(turns: DataFrame, order: TurnOrder, slice_turns: int = 1024) ->
 
 
 def format_segments(turns: DataFrame, template: Template = Template()) -> DataFrame:
-    """Three rows for each row of :func:`check_turns`: the header, the body and the footer of a turn.
+    """Three rows for each row of :func:`check_turns`: a turn's header, body and footer.
 
     ``segment`` numbers them through the conversation, ``text`` is the escaped output and ``loss``
     says whether it is trained on. Invalid conversations are formatted too; filter on ``valid``.
     """
     trained = _among(F.col("role"), template.trained_roles)
     role = template.escape(F.col("role"))
+    header = F.concat(F.lit(template.opening), role, F.lit(template.separator))
     parts = {
-        "header": (F.concat(F.lit(template.opening), role, F.lit(template.separator)), F.lit(False)),
+        "header": (header, F.lit(False)),
         "body": (template.escape(F.col("text")), trained),
         "footer": (F.lit(template.closing), trained & F.lit(template.train_closing)),
     }
@@ -170,7 +169,7 @@ def assemble(segments: DataFrame) -> DataFrame:
 
 
 def _slice_entries(rows: DataFrame, order: TurnOrder) -> DataFrame:
-    """Per slice: its ``entry_state``, the ``turns_before`` it, and whether the whole is ``valid``."""
+    """Per slice: its ``entry_state``, the ``turns_before`` it, and if the whole is ``valid``."""
     state = F.lag("role").over(Window.partitionBy("slice").orderBy("turn", "role"))
     summaries = summarize(
         derive(rows, state=state),

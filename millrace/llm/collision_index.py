@@ -25,7 +25,8 @@ _SMALLEST_RADIUS = 1e-6
 class Hashing:
     """The number of sorted arrays, a window's half width in radii, and the radius's least growth.
 
-    A vector within the radius stays under the threshold with a probability of ``miss_rate`` at most.
+    A vector within the radius stays under the threshold with a probability of ``miss_rate`` at
+    most.
     """
 
     projections: int = 192

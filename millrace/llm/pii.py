@@ -1,8 +1,8 @@
 """Finding and redacting personal data by weak supervision, without hand-labelled spans.
 
 Pattern, gazetteer and context labelers vote on candidate spans. Expectation-maximisation estimates
-each labeler's reliability from how the votes agree over the whole corpus. The weighted votes are the
-soft labels of a final classifier, which also sees each span's shape and neighbouring words.
+each labeler's reliability from how the votes agree over the whole corpus. The weighted votes are
+the soft labels of a final classifier, which also sees each span's shape and neighbouring words.
 """
 
 import zlib

@@ -32,7 +32,7 @@ GIVEN_NAMES = set(
     pierre richard robert sabine sarah sophie stefan susan thomas ursula william""".split()
 )
 TITLES = {"dr", "frau", "herr", "madame", "monsieur", "mr", "mrs", "ms", "prof", "señor", "señora"}
-STREET_TYPES = ("Avenue", "Boulevard", "Court", "Drive", "Lane", "Road", "Street", "Ave", "Rd", "St")
+STREET_TYPES = tuple("Ave Avenue Boulevard Court Drive Lane Rd Road St Street".split())
 # Words that announce each kind, and words that announce a harmless look-alike.
 CUES = {
     "email": {"contact", "correo", "courriel", "email", "mail", "write"},
@@ -82,8 +82,9 @@ class Candidate(NamedTuple):
 class Form(NamedTuple):
     """A way to write one kind of personal data.
 
-    Only texts that hold ``trigger``, which Arrow finds fast, are searched for ``pattern``. ``check``
-    gives the vote of the form's own rules on a match, or None if it is no candidate at all.
+    Only texts that hold ``trigger``, which Arrow finds fast, are searched for ``pattern``.
+    ``check`` gives the vote of the form's own rules on a match, or None if it is no candidate at
+    all.
     """
 
     kind: str

@@ -33,7 +33,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "labels").where(f"NOT {held_out}")
     model = fit_quality_model(docs, project(labels, "doc_id", label="quality"))
     scored = score_quality(docs, model)
-    return project(scored, "doc_id", held_out=held_out, score="score", predicted="int(score >= 0.7)")
+    predicted = "int(score >= 0.7)"
+    return project(scored, "doc_id", held_out=held_out, score="score", predicted=predicted)
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +107,8 @@ def chat_read_back(turns: DataFrame, template: Template = Template()) -> DataFra
     """Format conversations, and digest the turns and the trained text as read from the output."""
     formatted = assemble(format_segments(turns, template))
     trained = F.expr("array_join(filter(segments, segment -> segment.loss).text, '')")
-    read = derive(formatted, turns=template.parse(F.col("text")), trained=template.unescape(trained))
+    parsed = template.parse(F.col("text"))
+    read = derive(formatted, turns=parsed, trained=template.unescape(trained))
     lines = r"transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n'))"
     return project(
         read,

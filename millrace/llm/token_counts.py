@@ -55,7 +55,7 @@ def split_sections(docs: DataFrame, ending: str = PARAGRAPH_END, name: str = "bo
 
 
 def join_fields(docs: DataFrame, fields: list[str], separator: str = "\n\n") -> DataFrame:
-    """Set ``text`` to several columns joined, null as empty, and ``sections`` to where each lies."""
+    """Make ``text`` of several columns, null as empty, and ``sections`` of where each lies."""
     values = [F.coalesce(F.col(quoted(name)), F.lit("")) for name in fields]
     sections, start = [], F.lit(0)
     for name, value in zip(fields, values):
@@ -75,9 +75,9 @@ def count_tokens(
     Bounds are in code points, without the end. Where sections overlap, the one that starts first
     owns the characters; one with a null bound is ignored.
 
-    Tokens outside all sections are counted in a row whose section is null, which is also the one row
-    of a document without sections. So a row's counts always add up to ``doc_tokens``. A null text
-    has no tokens, repeated rows are each counted, and other columns are ignored.
+    Tokens outside all sections are counted in a row whose section is null, which is also the one
+    row of a document without sections. So a row's counts always add up to ``doc_tokens``. A null
+    text has no tokens, repeated rows are each counted, and other columns are ignored.
     """
     bounded = "filter(coalesce(sections, array()), s -> s.start IS NOT NULL AND s.end IS NOT NULL)"
     in_order = f"array_sort(transform({bounded}, s -> struct(s.start, s.end, s.name)))"

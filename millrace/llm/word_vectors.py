@@ -22,7 +22,7 @@ _COUNT_FEATURES = 3
 
 @dataclass(frozen=True)
 class IndexSpace:
-    """The shape of the table, an index vector's entries of 1 or -1, and how far neighbours reach."""
+    """The table's shape, an index vector's entries of 1 or -1, and how far neighbours reach."""
 
     rows: int = 1 << 15
     dimensions: int = 64
@@ -63,7 +63,7 @@ def pooled_width(vectors: np.ndarray) -> int:
 
 
 def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
-    """One row per text: the mean, spread, number and variety of its words' vectors; zero if none."""
+    """Per text: the mean, spread, number and variety of its words' vectors; zero if it has none."""
     words = split_words(texts)
     hashes = words.hashes()
     rows, pairs = hashes % len(vectors), combine(hashes[:-1], hashes[1:])

@@ -19,8 +19,8 @@ ODD_TEXTS = [
     " \t\n\x0b\x0c\r ",
     "one",
     " padded  twice \r\n\r\nand\tagain ",
-    "no break em space next\x85line file\x1cseparator nul\x00byte",
-    "ÉCOLE École STRASSE İstanbul ΟΔΟΣ 日本語のテキスト 🙂🙃 é ́e",
+    "no\N{NO-BREAK SPACE}break em\N{EM SPACE}space next\x85line file\x1cseparator nul\x00byte",
+    "ÉCOLE École İstanbul ΟΔΟΣ 日本語のテキスト 🙂🙃 é ́e",
     "it's we'LL 12345 a<|endoftext|>b <|ENDOFTEXT|> # $ % & | < > *",
 ]
 

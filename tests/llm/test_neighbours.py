@@ -28,7 +28,8 @@ def exact_best(points: np.ndarray, query: int, k: int) -> list[int]:
 def test_recall_against_brute_force(shape):
     points = cloud(shape)
     asked = np.arange(0, len(points), 30)
-    found = CollisionIndex(np.arange(len(points)), points, Hashing()).search(asked, points[asked], 20)
+    index = CollisionIndex(np.arange(len(points)), points, Hashing())
+    found = index.search(asked, points[asked], 20)
     hits = [len(set(ids) & set(exact_best(points, q, 20))) for q, (ids, _) in zip(asked, found)]
     assert sum(hits) >= 0.95 * 20 * len(asked)
 
@@ -53,7 +54,8 @@ def test_shards_and_blocks_merge_into_exact_ranks(spark):
     asked = vectors.where("vec_id % 20 = 0")
     rows = sorted(nearest_neighbours(vectors, asked, 10, shard_size=200, block_size=16).collect())
     assert [row[:2] for row in rows] == [(q, r) for q in range(0, 600, 20) for r in range(1, 11)]
-    assert all(row.score == pytest.approx(points[row.query_id] @ points[row.vec_id]) for row in rows)
+    products = [points[row.query_id] @ points[row.vec_id] for row in rows]
+    assert [row.score for row in rows] == pytest.approx(products)
     assert np.mean([row.vec_id in exact_best(points, row.query_id, 10) for row in rows]) >= 0.95
 
 

@@ -89,7 +89,8 @@ def test_groups_equal_brute_force(spark):
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     a, b, c = prose(1), prose(2), prose(3)
-    docs = rows_of(spark, [(5, a), (5, a), (7, a), (None, a), (5, b), (None, c), (9, None), (8, "")])
+    copies = [(5, a), (5, a), (7, a), (None, a)]
+    docs = rows_of(spark, [*copies, (5, b), (None, c), (9, None), (8, "")])
     docs = docs.withColumns({name: F.lit("mine") for name in ("fingerprint", "key", "leader")})
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
