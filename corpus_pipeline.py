@@ -4,11 +4,14 @@ Each stage takes the session, the documents that the stage before it kept, and t
 Its result is written as Parquet and read again, so a lost executor never costs more than a stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm import mixing, packing, pii, quality_rules, simhash
 from millrace.llm.queries import END_OF_DOCUMENT, read_table, training_vocabulary
+from millrace.session import build_session
 from millrace.workspace import store
 
 
@@ -58,3 +61,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--out", required=True, help="a new folder for the sequences")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.partitionBy("bucket").parquet(args.out)
