@@ -1,8 +1,8 @@
 """Following links to any depth, in tables that may hold loops.
 
-Every pass doubles the distance covered or takes out a share of the nodes, so the passes over a chain
-grow with the logarithm of its length. Each pass is stored, which keeps the plans short and makes a
-lost executor cheap.
+Every pass doubles the distance covered or takes out a share of the nodes, so the passes over a
+chain grow with the logarithm of its length. Each pass is stored, which keeps the plans short and
+makes a lost executor cheap.
 """
 
 from pyspark.sql import DataFrame
@@ -101,7 +101,8 @@ def label_loops(edges: DataFrame) -> DataFrame:
             break
         flagged = inner
         for end in EDGE:
-            flagged = flag_matches(flagged, inner.select("costlier").toDF(end), [end], f"{end}_stays")
+            staying = inner.select("costlier").toDF(end)
+            flagged = flag_matches(flagged, staying, [end], f"{end}_stays")
         flagged = store(flagged, "pass")
         into = project(flagged.where("NOT target_stays"), node="target", neighbor="source")
         out_of = project(flagged.where("NOT source_stays"), node="source", neighbor="target")
@@ -121,7 +122,7 @@ def label_loops(edges: DataFrame) -> DataFrame:
 
 
 def _peel(edges: DataFrame, seed: int) -> DataFrame:
-    """The edges whose ends both have a way in and out, with the end that is ``costlier`` to bypass."""
+    """The edges whose ends both have a way in and out, with the end ``costlier`` to bypass."""
     ends = edges.selectExpr("posexplode(array(source, target)) AS (enters, node)")
     nodes = per_key(ends, ["node"], bypasses="sum(enters) * sum(1 - enters)").where("bypasses > 0")
     costs = project(nodes, "node", cost=f"struct(bypasses, xxhash64(node, {seed}), node)")

@@ -66,9 +66,9 @@ def pivot_open_categories(
 ) -> DataFrame:
     """Sum into one column per category, however many: those in ``first``, then the others by name.
 
-    The columns come in numbered blocks that a spreadsheet can open. Each ``block`` has a header row,
-    and a row for each key with a value in it. A row's ``cells`` are texts, null where there is no
-    value, and ``place`` is its key, or null for the header. The names never pass through Python.
+    The columns come in numbered blocks that a spreadsheet can open. Each ``block`` has a header
+    row, and a row for each key with a value in it. A row's ``cells`` are texts, null where there is
+    no value, and ``place`` is its key, or null for the header. The names never pass through Python.
     """
     cells = summarize(project(df, place=key, name=category, x=value), ["place", "name"], x="sum(x)")
     leading = F.array_position(F.lit(list(reversed(first))).cast("array<string>"), F.col("name"))

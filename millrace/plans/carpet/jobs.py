@@ -97,7 +97,8 @@ def publish_planner_extracts(
         out.table("open_production", planner.production)
         out.table("yarn_recipes", planner.recipes)
     names = audit.EXTRACT_MEASURES
-    return audit.control_totals({name: read_published(tables.spark, folder, name) for name in names})
+    extracts = {name: read_published(tables.spark, folder, name) for name in names}
+    return audit.control_totals(extracts)
 
 
 def extract_from_database(

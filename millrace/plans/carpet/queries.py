@@ -37,7 +37,7 @@ def planning_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def planner_database_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the planner's tables in a database, extract from it, and total the extracts by design."""
+    """Store the planner's tables in a database, extract from it, and total the extracts."""
     database, prefix = session_database(spark), f"PLAN_{uuid.uuid4().hex[:8]}_"
     folder = run_folder(spark, "planner-extracts")
     with fill_database(Tables(spark, data_dir), database, CarpetPlanner.DATABASE_INPUTS, prefix):

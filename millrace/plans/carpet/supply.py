@@ -17,7 +17,7 @@ MADE_DESIGN = ["made_style", "made_color", "made_size"]
 
 
 def may_be_free(cutoff_ft: Number) -> Column:
-    """The part of the test of :func:`free_rolls` that a scan can make on rows as they are stored."""
+    """The part of the test of :func:`free_rolls` that a scan can make on the stored rows."""
     long_enough = F.isnull("available_ft") | (F.col("available_ft") > exact(cutoff_ft))
     return (F.col("quality") == 1) & long_enough
 

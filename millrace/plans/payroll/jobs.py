@@ -46,8 +46,9 @@ def publish_state_filing(
         codes = tables.clean("job_categories"), tables.clean("demographic_codes")
         coded = materialize(pay_data.with_state_codes(employees, *codes))
         out.table("employees", coded)
-        out.csv("lookup_gaps", pay_data.lookup_gaps(coded, tables.clean("establishments")))
-        out.table("filing", pay_data.state_filing(coded, tables.clean("establishments"), parameters))
+        establishments = tables.clean("establishments")
+        out.csv("lookup_gaps", pay_data.lookup_gaps(coded, establishments))
+        out.table("filing", pay_data.state_filing(coded, establishments, parameters))
     return read_published(tables.spark, folder, "filing")
 
 
@@ -79,7 +80,7 @@ def load_billing_rosters(tables: Tables, folder: str) -> DataFrame:
 def load_enrollment_exports(
     tables: Tables, folder: str, parameters: ExportParameters = ExportParameters()
 ) -> DataFrame:
-    """Publish a folder of CSV exports as one typed table, and list the files that are unreadable."""
+    """Publish a folder of CSV exports as one typed table, and list the unreadable files."""
     with publishing(tables.spark, folder, parameters) as out:
         records = materialize(enrollment.read_exports(tables.inbox(parameters.folder), parameters))
         out.table("enrollment", enrollment.typed_exports(records, parameters.columns))

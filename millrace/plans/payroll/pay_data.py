@@ -82,8 +82,8 @@ def relevant_lines(pay_lines: DataFrame, parameters: PayDataParameters) -> DataF
     units = [unit for unit, _ in parameters.plants]
     reported = F.col("unit").isin(units) | (F.col("state") == parameters.state)
     return pay_lines.where(reported | (F.col("on_roster") == "Y")).select(
-        "trans_no", "employee", "unit", "state", "on_roster", "pay_freq", "check_date", "hours_paid",
-        *_PERSONAL,
+        "trans_no", "employee", "unit", "state", "on_roster", "pay_freq", "check_date",
+        "hours_paid", *_PERSONAL,
     )
 
 

@@ -111,7 +111,8 @@ def cutting_events(log: DataFrame, machines: DataFrame, *columns: str) -> DataFr
 
 def cutting_machines(log: DataFrame, machines: DataFrame) -> DataFrame:
     """The machines that have ever made a cut in one of their shifts."""
-    cuts = with_shifts(timed_deliveries(cutting_log(log).where("code = 'CUT'"), "machine"), machines)
+    scanned = timed_deliveries(cutting_log(log).where("code = 'CUT'"), "machine")
+    cuts = with_shifts(scanned, machines)
     return within(machines, cuts.where("shift IS NOT NULL"), ["machine"])
 
 

@@ -47,7 +47,7 @@ class YarnSupply(Stages):
         return supply.lot_ledger(self.stock, self.pending, self.adjustments)
 
     def keep_supply(self) -> None:
-        """Materialize one extract of each source, and the stages that are built on more than once."""
+        """Materialize the extracts of the sources, and the stages that several others build on."""
         self.keep("listed", "stock", "_open_records")
         self.keep("pending")
         self.keep("lots")

@@ -69,9 +69,9 @@ def read_csv(
 
     No type is inferred. A missing column is an error unless it is ``optional``. A missing path is
     an error too, unless ``missing_ok``: then the result is an empty table with these columns.
-    Records may end in LF or CRLF, mixed freely; empty lines are skipped, and a malformed record is an
-    error. Only a quoted value can end in blanks. ``encoding`` is UTF-8 or a code page of one byte
-    per character, such as ``cp1252``, whose undefined bytes become U+FFFD.
+    Records may end in LF or CRLF, mixed freely; empty lines are skipped, and a malformed record is
+    an error. Only a quoted value can end in blanks. ``encoding`` is UTF-8 or a code page of one
+    byte per character, such as ``cp1252``, whose undefined bytes become U+FFFD.
     """
     if not filesystem.exists(spark, path):
         if missing_ok:

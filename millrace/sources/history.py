@@ -57,7 +57,7 @@ class History:
         return self.read().withColumn("action", action).drop("first_load", "last_load")
 
     def upsert(self, updates: DataFrame, label: str, replace_dates: bool = False) -> UpsertCounts:
-        """Replace the rows whose key is in ``updates`` and add the rest. ``label`` says what was run.
+        """Replace the rows whose key is in ``updates`` and add the rest, as a load with a label.
 
         ``updates`` must hold each key once, and no null in a key. With ``replace_dates``, a date
         that it mentions also loses the rows that it does not mention.
@@ -93,7 +93,7 @@ class History:
             filesystem.write_text(self._spark, self._journal)
 
     def _name_load(self, identity: str) -> str:
-        """A load's number and digest. It is the name of an empty file, which cannot be half written."""
+        """A load's number and digest, kept as a file name, which cannot be half written."""
         digest = hashlib.sha256(identity.encode()).hexdigest()[:16]
         loads = filesystem.list_names(self._spark, self._loads)
         if not loads or not loads[-1].endswith(digest):

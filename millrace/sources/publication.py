@@ -12,6 +12,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict
 from datetime import date
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -57,7 +58,8 @@ class Publication:
 
     def sheets(self, name: str, blocks: DataFrame) -> None:
         """Write a table of any width as numbered CSV sheets; see :func:`read_published_sheet`."""
-        self._start(name, blocks, "sheets", lambda: exports.write_sheets(blocks, self._folder, name))
+        write = partial(exports.write_sheets, blocks, self._folder, name)
+        self._start(name, blocks, "sheets", write)
 
     def days(
         self, name: str, df: DataFrame, day: str, first: date | None, last: date | None

@@ -71,7 +71,8 @@ def follow_weekly_waste(
         raise ValueError("name the inbox in which the pages arrive")
     arrivals = InboxArrivals(tables.spark, root, "waste", folder)
     arrivals.announce(parameters.batch_files)
-    query = waste.track_weekly_waste(arrivals.stream(), tables.machines, folder, **parameters.trigger)
+    pages = arrivals.stream()
+    query = waste.track_weekly_waste(pages, tables.machines, folder, **parameters.trigger)
     try:
         while parameters.every and not query.awaitTermination(LOOK_SECONDS):
             arrivals.announce(parameters.batch_files)

@@ -21,7 +21,7 @@ class EventLedger:
         self._folder, self._columns = f"{folder}/ledger", ["event_id", "event_day", *columns]
 
     def admit(self, events: DataFrame, batch_id: int) -> tuple[DataFrame, list[int]]:
-        """Record those of some distinct events that no earlier batch had; gives them and their days.
+        """Record those of some distinct events that are new; gives them and their days.
 
         A batch that is replayed after a stop finds the same events new again.
         """
@@ -42,4 +42,5 @@ class EventLedger:
             return nothing
         reader = spark.read.schema(derive(nothing, batch="0L").schema)
         entries = reader.parquet(*(f"{self._folder}/{week}" for week in weeks))
-        return entries.where(F.col("event_day").isin(days)).where(f"batch < {batch_id}").drop("batch")
+        earlier = entries.where(f"batch < {batch_id}").drop("batch")
+        return earlier.where(F.col("event_day").isin(days))

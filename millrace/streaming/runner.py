@@ -62,7 +62,9 @@ class InboxArrivals:
         return inbox.open_files(listing, *self._inbox)
 
 
-def replay_inbox(tables: Tables, subfolder: str, folder: str, batch_files: int = 10_000) -> DataFrame:
+def replay_inbox(
+    tables: Tables, subfolder: str, folder: str, batch_files: int = 10_000
+) -> DataFrame:
     """The archived files of a folder of the inbox, restored, as a stream of several batches."""
     root = tables.with_inbox_files(subfolder).inbox_root
     arrivals = InboxArrivals(tables.spark, root, subfolder, folder)
@@ -79,8 +81,8 @@ def start(
     and stops.
     """
     spark = stream.sparkSession
-    writer = stream.writeStream.foreachBatch(on_batch).trigger(**(trigger or {"availableNow": True}))
-    writer = writer.option("checkpointLocation", f"{folder}/checkpoint")
+    writer = stream.writeStream.trigger(**(trigger or {"availableNow": True}))
+    writer = writer.foreachBatch(on_batch).option("checkpointLocation", f"{folder}/checkpoint")
     with _STARTING:
         if spark.conf.get(_PARTITIONS, None):
             return writer.start()

@@ -28,7 +28,8 @@ _PLACE = ["code", "location", "warehouse"]
 def roll_status_table(spark: SparkSession, folder: str) -> LiveTable:
     """Where each roll was last seen, and how long it then was."""
     columns = """roll string, events bigint, first_seen timestamp_ntz, last_seen timestamp_ntz,
-                 code string, location string, warehouse string, length_ft double, _event_id bigint"""
+                 code string, location string, warehouse string, length_ft double,
+                 _event_id bigint"""
     return LiveTable(spark, f"{folder}/table", columns, ["roll"], _latest_status)
 
 
@@ -121,7 +122,8 @@ def _cuts_to_redo(stored: DataFrame, runs: DataFrame, new: DataFrame) -> DataFra
     """The stored cuts of each machine day with a new cut, from the start of the run before it."""
     place = F.struct(second_timestamp("second").alias("time"), "event_id")
     earliest = per_key(new, MACHINE_DAY, earliest=F.min(place))
-    starts = project(runs, *MACHINE_DAY, start="struct(started AS time, first_event_id AS event_id)")
+    first_cut = "struct(started AS time, first_event_id AS event_id)"
+    starts = project(runs, *MACHINE_DAY, start=first_cut)
     since = "coalesce(max(IF(start < earliest, start, NULL)), min(earliest))"
     bounds = summarize(earliest.join(starts, MACHINE_DAY, "left"), MACHINE_DAY, since=since)
     later = stored.join(materialize(bounds), MACHINE_DAY).where(place >= F.col("since"))
@@ -129,10 +131,11 @@ def _cuts_to_redo(stored: DataFrame, runs: DataFrame, new: DataFrame) -> DataFra
 
 
 def _changed_runs(cuts: DataFrame) -> DataFrame:
-    """The runs of some cuts. A row of no cuts withdraws a run that now starts with an earlier cut."""
+    """The runs of some cuts. A row of no cuts withdraws a run that now starts earlier."""
     sums = {"size": (F.sum, "1"), "run_inches": (F.sum, "inches"), "end": (F.max, "second")}
     after = {"follows_new": "is_new"}
-    labelled = Runs(Timeline(MACHINE_DAY), "parent_roll", "is_first", sums, previous=after).label(cuts)
+    runs = Runs(Timeline(MACHINE_DAY), "parent_roll", "is_first", sums, previous=after)
+    labelled = runs.label(cuts)
     return derive(
         labelled.where("is_first OR follows_new AND NOT is_new"),
         first_event_id="event_id",

@@ -248,7 +248,8 @@ def test_open_categories_become_columns_even_if_they_differ_only_in_case(spark):
 def test_more_categories_than_one_sheet_holds_are_written_in_blocks(spark, tmp_path):
     item = """format_string('"%05d",\n', id) AS item"""
     cells = spark.range(17_000).selectExpr("id % 2 AS week", item, "id AS value")
-    exports.write_sheets(reshape.pivot_open_categories(cells, *cells.columns), str(tmp_path), "wide")
+    blocks = reshape.pivot_open_categories(cells, *cells.columns)
+    exports.write_sheets(blocks, str(tmp_path), "wide")
     found = []
     for block in range(1, 18):
         (file,) = tmp_path.glob(f"wide/block={block}/part-*")

@@ -91,7 +91,8 @@ def test_the_filing_regroups_people_by_the_states_codes_and_rounds_halves_to_eve
         ],
     )
     gaps = read_published(spark, out, "lookup_gaps").select("lookup", "job_code", "establishment")
-    assert_same_rows(gaps.collect(), [("job_categories", 5, ""), ("establishments", None, "Plant 22")])
+    expected = [("job_categories", 5, ""), ("establishments", None, "Plant 22")]
+    assert_same_rows(gaps.collect(), expected)
     assert "Made Up" not in published_text(spark, out)
 
 

@@ -17,7 +17,8 @@ PLANNED = {"planning_group": "P", "color_group": "C", "roll_size": 100, "face_wt
 
 
 def uses(*yarn_types, ounces=12):
-    return {"recipe": [{"yarn_type": name, "yarn_color": "1", "oz_per_sy": ounces} for name in yarn_types]}
+    entry = {"yarn_color": "1", "oz_per_sy": ounces}
+    return {"recipe": [entry | {"yarn_type": name} for name in yarn_types]}
 
 
 def test_each_fault_is_found_once_with_the_forecast_at_stake(spark, mill, out):

@@ -77,7 +77,8 @@ def test_a_run_for_one_day_sorts_no_later_week(mill, monkeypatch):
         log += [scan("CBL", f"2026-01-{day} 10:00", roll="P", feet=day)]
         log += [scan("CUT", f"2026-01-{day} 10:00", parent_roll="P")]
     tables = mill(machines=[MACHINE], floor_events=log)
-    found = cuts.classify_cuts(tables.floor_events(), tables.machines, CutParameters(MONDAY, MONDAY))
+    one_day = CutParameters(MONDAY, MONDAY)
+    found = cuts.classify_cuts(tables.floor_events(), tables.machines, one_day)
     assert found.select("event_id", "ejected_ft").collect() == [(1, 12)]
     assert sorted(sorted_ids) == [1, 2, 3]
 
@@ -102,7 +103,9 @@ def test_shift_results_are_upserted_and_counted(spark, mill, out):
     assert_same_rows(history.collect(), [(MONDAY, 3, 1), (TUESDAY, 3, 1)])
 
 
-@pytest.mark.parametrize(("job", "rows"), [(jobs.load_shift_results, 2), (jobs.load_shift_capacity, 6)])
+@pytest.mark.parametrize(
+    ("job", "rows"), [(jobs.load_shift_results, 2), (jobs.load_shift_capacity, 6)]
+)
 def test_the_same_days_with_other_cuts_count_as_updates(mill, out, job, rows):
     counts = [job(two_days(mill, cuts_a_day), out) for cuts_a_day in (1, 1, 3)]
     assert counts == [(rows, 0), (rows, 0), (0, rows)]
@@ -112,7 +115,7 @@ def test_idle_shifts_have_capacity_and_overrides_move_no_bound(spark, mill, out)
     log = [scan("CUT", f"{MONDAY} 10:00", machine="M2"), scan("CUT", f"{TUESDAY} 10:00", feet=60)]
     one_shift = {"shifts": SHIFTS[:1]}
     machines = [MACHINE, one_shift | {"machine": "M2"}, one_shift | {"machine": "never used"}]
-    overrides = HoursOverride("M1", 1, 0.5, first_day=TUESDAY), HoursOverride("M1", 2, 1, None, MONDAY)
+    overrides = HoursOverride("M1", 1, 0.5, TUESDAY), HoursOverride("M1", 2, 1, last_day=MONDAY)
     parameters = CapacityParameters(TUESDAY, TUESDAY, overrides=overrides)
     jobs.load_shift_capacity(mill(machines=machines, floor_events=log), out, parameters)
     figures = ["machine", "shift_start", "shift_end", "available_min", "cuts", "efficiency"]

@@ -127,7 +127,7 @@ def test_a_table_that_is_a_single_file_is_followed_by_default(spark, mill, out,
 
 
 @pytest.mark.parametrize("files", [1, 5])
-def test_a_replay_has_bounded_batches_however_the_table_is_stored(spark, tmp_path, monkeypatch, files):
+def test_a_replay_has_bounded_batches_of_one_file_or_many(spark, tmp_path, monkeypatch, files):
     (stored := tmp_path / "floor_events.parquet").mkdir()
     for file in range(files):
         scans_file(stored, str(file), [cut(n, "12:00") for n in range(file, 40, files)])
@@ -135,7 +135,8 @@ def test_a_replay_has_bounded_batches_however_the_table_is_stored(spark, tmp_pat
     monkeypatch.setattr(runner, "REPLAY_TASK_ROWS", 4)
     sizes = []
     log = runner.replay_table(Tables(spark, tmp_path), "floor_events", f"{tmp_path}/landing")
-    runner.start(log, str(tmp_path), lambda batch, _: sizes.append(batch.count())).awaitTermination()
+    query = runner.start(log, str(tmp_path), lambda batch, _: sizes.append(batch.count()))
+    query.awaitTermination()
     assert sizes == [8] * 5
 
 

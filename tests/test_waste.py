@@ -99,7 +99,8 @@ def test_late_pages_add_cells_and_columns_however_often_they_are_merged(spark, m
     )
     tables = mill(inbox_files=[early, late])
     jobs.merge_waste_history(tables.as_of(since), out)
-    assert read_published_sheet(spark, out, "by_week").columns == ["week_end", "Cabling..", "Undefined"]
+    first_sheet = read_published_sheet(spark, out, "by_week")
+    assert first_sheet.columns == ["week_end", "Cabling..", "Undefined"]
     for _ in range(2):
         assert_same_rows(
             jobs.merge_waste_history(tables, out, MergeParameters(since=since)).collect(),
