@@ -12,6 +12,8 @@ repeats, so one frame, of a length that a parameter bounds, places any number of
 import heapq
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,38 +21,61 @@ from pyspark.sql import functions as F
 from millrace.llm.identity import document_key, pick_documents, spare_name
 from millrace.operators.aggregates import per_key, summarize
 from millrace.operators.columns import derive, project, stack
-from millrace.operators.ranking import number_rows
+from millrace.operators.ranking import running_sum
 from millrace.workspace import materialize, materialize_and_measure
 
 # Sources with less weight than this are scheduled together, as if they were one.
 POOLED_BELOW = 0.001
 
 
+@dataclass(frozen=True)
+class Blocks:
+    """What a mix is measured in: how much each document counts, and how much makes a block.
+
+    To mix by characters, say ``Blocks("length(text)", 100_000)``. A document counts at least 1, and
+    belongs to the block in which it starts.
+    """
+
+    measure: str = "1"
+    size: int = 4
+
+    @property
+    def amount(self) -> str:
+        """SQL for how much a document counts."""
+        return f"greatest(bigint({self.measure}), 1)"
+
+
 def fixed_targets(
-    spark: SparkSession, weights: Mapping[str | None, float], documents: int
+    spark: SparkSession, weights: Mapping[str | None, float], total: int
 ) -> DataFrame:
-    """Targets for a mix of so many ``documents``, in the proportions of ``weights``."""
-    total = sum(weights.values())
-    targets = [(source, documents * weight / total) for source, weight in weights.items()]
+    """Targets for a mix of a ``total`` amount, in the proportions of ``weights``."""
+    whole = sum(weights.values())
+    targets = [(source, total * weight / whole) for source, weight in weights.items()]
     return spark.createDataFrame(targets, "source string, target double")
 
 
-def tempered_targets(docs: DataFrame, temperature: float = 2.0) -> DataFrame:
+def tempered_targets(
+    docs: DataFrame, temperature: float = 2.0, blocks: Blocks = Blocks()
+) -> DataFrame:
     """Targets that keep large sources from drowning out the rest, without repeating a document.
 
     A source of up to the mean size is taken whole. One of r times the mean gives the mean times r
     to the power of 1 / ``temperature``.
     """
-    sizes = summarize(docs, ["source"], size="count(*)")
+    sizes = summarize(docs, ["source"], size=f"sum({blocks.amount})")
     mean = sizes.select(F.avg("size")).scalar()
     tempered = mean * F.pow(F.col("size") / mean, 1 / temperature)
     return project(sizes, "source", target=F.least(F.col("size"), F.round(tempered)))
 
 
 def schedule_sources(
-    docs: DataFrame, targets: DataFrame, block_size: int = 4, frame: int = 100_000, seed: int = 0
+    docs: DataFrame,
+    targets: DataFrame,
+    blocks: Blocks = Blocks(),
+    frame: int = 100_000,
+    seed: int = 0,
 ) -> DataFrame:
-    """Place every document in a mix, given each ``source`` with its ``target`` in documents.
+    """Place every document in a mix, given each ``source`` with its ``target`` amount.
 
     A row has ``doc_id``, ``source``, its ``weight`` as scheduled, the document's ``block`` with its
     ``release``, ``deadline`` and ``slot``, its ``position`` and its ``key``. Targets are rounded up
@@ -61,36 +86,34 @@ def schedule_sources(
     the same id and text are one document, of the source that sorts first. Sources lighter than
     ``POOLED_BELOW`` share their blocks and one weight, in proportion to their sizes.
     """
-    if block_size < 1 or frame * POOLED_BELOW < 1:
-        raise ValueError(f"a block needs a document, and a frame {1 / POOLED_BELOW:.0f} slots")
-    wanted = per_key(targets.where("target > 0"), ["source"], target="double(sum(target))")
-    wanted, found = materialize_and_measure(wanted, total="coalesce(sum(target), 0)")
-    streams, plans, n_slots = _plan(wanted, found["total"], block_size, frame)
-    rows = summarize(project(docs, "source", key=document_key()), ["key"], source="min(source)")
+    if blocks.size < 1 or frame * POOLED_BELOW < 1:
+        raise ValueError(f"a block needs a size of 1, and a frame {1 / POOLED_BELOW:.0f} slots")
+    streams, amounts = _streams(targets)
+    counts = [max(math.ceil(round(amount / blocks.size, 6)), 1) for amount in amounts]
+    # A mix that is longer than a frame is scaled down, so that no source is asked for too much.
+    frames = max(Fraction(sum(counts), frame), 1)
+    shares = [max(count // frames, 1) for count in counts]
+    rows = project(docs, "source", key=document_key(), amount=blocks.amount)
+    rows = summarize(rows, ["key"], source="min(source)", amount="min(amount)")
     rows = materialize(derive(rows, origin="struct(source)").join(streams, "origin", "left"))
     shuffled = derive(rows.where("stream IS NOT NULL"), draw=f"xxhash64(key, {seed})")
-    ranked = number_rows(shuffled, ["stream"], ["draw", "key"]).join(F.broadcast(plans), "stream")
-    placed = project(
-        derive(ranked, block=f"(sort_no - 1) DIV {block_size}", share="size(slots)"),
-        "key",
-        "source",
-        weight="share / period",
-        block="block",
-        release="block * period DIV share",
-        deadline="((block + 1) * period + share - 1) DIV share",
-        slot="block DIV share * period + slots[int(block % share)]",
-        position=f"slot * {block_size} + (sort_no - 1) % {block_size}",
-        in_mix=f"slot < {n_slots}",
+    queued = running_sum(shuffled, ["stream"], ["draw", "key"], "amount", "through")
+    queued = derive(queued, before="through - amount", block=f"before DIV {blocks.size}")
+    placed = derive(
+        _with_slots(queued, shares),
+        position=f"slot * {blocks.size} + before % {blocks.size}",
+        in_mix=f"slot < {math.floor(frames * sum(shares))}",
+    )
+    return stack(placed, derive(rows.where("stream IS NULL"), in_mix="false")).selectExpr(
+        "key.id AS doc_id", "source", "weight", "block", "release", "deadline", "slot", "position",
+        "in_mix", "key",
     )
-    unplaced = project(rows.where("stream IS NULL"), "key", "source", in_mix="false")
-    everything = stack(placed, unplaced)
-    return everything.select(F.col("key.id").alias("doc_id"), *everything.columns[1:], "key")
 
 
-def mix_sources(docs: DataFrame, targets: DataFrame, block_size: int = 4) -> DataFrame:
+def mix_sources(docs: DataFrame, targets: DataFrame, blocks: Blocks = Blocks()) -> DataFrame:
     """The documents that :func:`schedule_sources` takes into the mix, in the order of the mix."""
     position = spare_name(docs, "_position")
-    taken = schedule_sources(docs, targets, block_size).where("in_mix")
+    taken = schedule_sources(docs, targets, blocks).where("in_mix")
     picked = pick_documents(docs, project(taken, "key", **{position: "position"}))
     return picked.orderBy(position).drop(position)
 
@@ -110,29 +133,33 @@ def earliest_deadline_first(shares: Sequence[int]) -> list[list[int]]:
     return slots
 
 
-def _plan(
-    wanted: DataFrame, total: float, block_size: int, frame: int
-) -> tuple[DataFrame, DataFrame, int]:
-    """The stream of each source, the slots of each stream in a frame, and the slots of the mix.
+def _streams(targets: DataFrame) -> tuple[DataFrame, list[float]]:
+    """The ``stream`` in which each source is scheduled, and the target of each stream.
 
     There are at most ``1 / POOLED_BELOW`` streams besides the pool, however many sources there are.
     """
-    spark, is_heavy = wanted.sparkSession, F.col("target") >= total * POOLED_BELOW
+    wanted = per_key(targets.where("target > 0"), ["source"], target="double(sum(target))")
+    wanted, found = materialize_and_measure(wanted, total="coalesce(sum(target), 0)")
+    is_heavy = F.col("target") >= found["total"] * POOLED_BELOW
     heavy = wanted.where(is_heavy).orderBy("source").collect()
     pooled = wanted.where(~is_heavy).select(F.sum("target")).first()[0]
-    amounts = [row.target for row in heavy] + ([pooled] if pooled else [])
-    blocks = [max(math.ceil(round(amount / block_size, 6)), 1) for amount in amounts]
-    # A mix that is longer than a frame is scaled down, so that no source is asked for too much.
-    period = min(sum(blocks), frame)
-    shares = [max(count * period // sum(blocks), 1) for count in blocks]
-    own = spark.createDataFrame(
-        [((row.source,), stream) for stream, row in enumerate(heavy)],
-        "origin struct<source: string>, stream int",
+    own = (F.when(F.col("source").eqNullSafe(row.source), n) for n, row in enumerate(heavy))
+    streams = project(wanted, origin="struct(source)", stream=F.coalesce(*own, F.lit(len(heavy))))
+    return streams, [row.target for row in heavy] + ([pooled] if pooled else [])
+
+
+def _with_slots(rows: DataFrame, shares: list[int]) -> DataFrame:
+    """Add the ``weight`` of each row's ``stream``, and the window and ``slot`` of its ``block``."""
+    period = sum(shares)
+    frame = rows.sparkSession.createDataFrame(
+        list(enumerate(earliest_deadline_first(shares))), "stream int, slots array<int>"
     )
-    streams = project(wanted, origin="struct(source)").join(F.broadcast(own), "origin", "left")
-    plans = [(*stream, sum(shares)) for stream in enumerate(earliest_deadline_first(shares))]
-    return (
-        streams.fillna({"stream": len(heavy)}),
-        spark.createDataFrame(plans, "stream int, slots array<int>, period long"),
-        sum(blocks) * sum(shares) // max(period, 1),
+    rows = rows.join(F.broadcast(project(frame, "stream", share="size(slots)")), "stream")
+    turns = frame.selectExpr("stream", "posexplode(slots) AS (turn, slot_in_frame)")
+    return derive(
+        derive(rows, turn="block % share").join(F.broadcast(turns), ["stream", "turn"]),
+        weight=f"share / {period}",
+        release=f"block * {period} DIV share",
+        deadline=f"((block + 1) * {period} + share - 1) DIV share",
+        slot=f"block DIV share * {period} + slot_in_frame",
     )

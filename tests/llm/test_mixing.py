@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from millrace.llm.mixing import (
+    Blocks,
     earliest_deadline_first,
     fixed_targets,
     mix_sources,
@@ -33,7 +34,8 @@ def test_no_source_is_ever_a_whole_block_ahead_or_behind(shares):
 def test_the_schedule_holds_over_many_frames(spark, many_partitions):
     weights = {"web": 0.5, "books": 0.3, None: 0.2}
     docs = sourced(spark, {"web": 4000, "books": 1500, None: 1000, "unwanted": 5})
-    rows = schedule_sources(docs, fixed_targets(spark, weights, 5000), 2, frame=1000).collect()
+    targets = fixed_targets(spark, weights, 5000)
+    rows = schedule_sources(docs, targets, Blocks(size=2), frame=1000).collect()
     assert sorted(row.doc_id for row in rows) == list(range(6505))
     assert {(row.slot, row.in_mix) for row in rows if row.source == "unwanted"} == {(None, False)}
     mix = sorted((row for row in rows if row.in_mix), key=lambda row: row.position)
@@ -50,12 +52,19 @@ def test_tempering_thins_out_only_large_sources(spark):
     docs = docs.withColumns({name: F.lit("mine") for name in ("_position", "size", "target")})
     expected = {"huge": 200, "a": 40, "b": 39, None: 20, "tiny": 1}
     assert dict(tempered_targets(docs).collect()) == expected
-    mixed = mix_sources(docs, tempered_targets(docs), block_size=1)
+    mixed = mix_sources(docs, tempered_targets(docs), Blocks(size=1))
     order = [row.source for row in mixed.collect()]
     assert mixed.columns == docs.columns and Counter(order) == expected
     assert all(abs(order[:n].count("huge") - n * 2 / 3) < 1 for n in range(len(order)))
 
 
+def test_a_mix_by_characters_takes_more_of_the_shorter_documents(spark):
+    rows = [(n, "x" * (10 if n < 50 else 2), "long" if n < 50 else "short") for n in range(200)]
+    targets = fixed_targets(spark, {"long": 1, "short": 1}, total=200)
+    mixed = mix_sources(spark.createDataFrame(rows, SCHEMA), targets, Blocks("length(text)", 10))
+    assert [row.source for row in mixed.collect()] == (["long"] + ["short"] * 5) * 10
+
+
 def test_any_number_of_light_sources_is_scheduled(spark):
     docs = sourced(spark, {"main": 1500, **{f"site {n}": 1 for n in range(1500)}})
     targets = docs.groupBy("source").agg(F.count("*").alias("target"))
@@ -67,7 +76,8 @@ def test_any_number_of_light_sources_is_scheduled(spark):
 def test_a_source_that_runs_out_leaves_gaps_and_repeated_rows_count_once(spark):
     rows = [(1, "x", "a"), (1, "x", "a"), (1, "y", "b"), (None, None, "b"), (None, "z", "b")]
     targets = fixed_targets(spark, {"a": 1, "b": 1, "absent": 0}, 6)
-    placed = schedule_sources(spark.createDataFrame(rows, SCHEMA), targets, block_size=1).collect()
+    docs = spark.createDataFrame(rows, SCHEMA)
+    placed = schedule_sources(docs, targets, Blocks(size=1)).collect()
     assert len(placed) == 4
     assert {row.slot: row.source for row in placed} == {0: "a", 1: "b", 3: "b", 5: "b"}
 
