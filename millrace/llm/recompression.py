@@ -18,6 +18,8 @@ from millrace.llm.words import combine, scramble
 # The anchor of windows in which no symbol forms, such as those inside a long run.
 NO_ANCHOR = 0
 
+_WINDOWS_AT_ONCE = 1 << 19
+
 
 class Symbols(NamedTuple):
     """Symbols with their lengths in words, and their contexts from word ``low`` up to ``high``."""
@@ -45,13 +47,23 @@ def anchor_windows(words: np.ndarray, owners: np.ndarray, window: int, rounds: i
     """Cover every window by a stretch, given the hash and the text number of each word.
 
     A window that occurs twice is in two stretches with the same anchor, or else both times in
-    stretches with ``NO_ANCHOR``.
+    stretches with ``NO_ANCHOR``. An anchor depends on its window alone, so a very long text is
+    taken in overlapping parts.
     """
+    parts = []
+    for start in range(0, max(len(words), 1), _WINDOWS_AT_ONCE):
+        own = slice(start, start + _WINDOWS_AT_ONCE + window - 1)
+        part = _anchor_part(words[own], owners[own], window, rounds)
+        parts.append(part._replace(first=part.first + start))
+    return Stretches(*map(np.concatenate, zip(*parts)))
+
+
+def _anchor_part(words: np.ndarray, owners: np.ndarray, window: int, rounds: int) -> Stretches:
     n_starts = max(len(words) - window + 1, 0)
     starts = np.flatnonzero(owners[:n_starts] == owners[window - 1 :])
     if not len(starts):
         return Stretches(starts, starts, starts)
-    symbols = interior_symbols(words, window, rounds)
+    symbols = _interior_symbols(words, window, rounds)
     best = _longest_per_window(symbols, len(words), window)[starts]
     anchored, loose = starts[best >= 0], starts[best < 0]
     first, last = np.full(len(symbols.name), len(words)), np.full(len(symbols.name), -1)
@@ -70,7 +82,7 @@ def anchor_windows(words: np.ndarray, owners: np.ndarray, window: int, rounds: i
     )
 
 
-def interior_symbols(words: np.ndarray, window: int, rounds: int) -> Symbols:
+def _interior_symbols(words: np.ndarray, window: int, rounds: int) -> Symbols:
     """The symbols of all rounds whose context fits in a window, in the order of their making."""
     places = np.arange(len(words), dtype=np.int32)
     symbols, made = Symbols(words, np.ones_like(places), places, places + 1), []

@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from millrace.llm import recompression
 from millrace.llm.recompression import NO_ANCHOR, anchor_windows
 from millrace.llm.substrings import remove_repeats
 from millrace.llm.words import split_words
@@ -61,6 +62,16 @@ def test_fresh_prose_has_few_anchors_and_shares_none():
     assert len(set(anchors)) == len(anchors)
 
 
+def test_a_text_that_is_taken_in_parts_has_the_same_anchors(monkeypatch):
+    texts = [prose(0, 3000), "la " * 500]
+    whole = anchors_of(texts, 35, 3)
+    monkeypatch.setattr(recompression, "_WINDOWS_AT_ONCE", 100)
+    in_parts = anchors_of(texts, 35, 3)
+    assert {stretch[:2] for stretch in in_parts} == {stretch[:2] for stretch in whole}
+    covered = {(text, start) for _, text, starts in in_parts for start in starts}
+    assert covered == {(text, at) for text, n in enumerate([3000, 500]) for at in range(n - 34)}
+
+
 @pytest.mark.parametrize("window, rounds", [(35, 3), (35, 6), (4, 2), (1, 1)])
 def test_removal_equals_brute_force(spark, window, rounds):
     draw = random.Random(window)
