@@ -49,8 +49,7 @@ class Database:
         each number once. ``column_types`` overrides Spark's choice of types for the staging table.
         """
         spark, stage = rows.sparkSession, f"{table}_{uuid.uuid4().hex[:12]}"
-        dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
-        columns = ", ".join(map(dialect.quoteIdentifier, rows.columns))
+        columns = ", ".join(self.quoted(spark, column) for column in rows.columns)
         staged = with_row_ids(rows)
         self.create(staged, stage, column_types)
         try:
@@ -70,6 +69,11 @@ class Database:
         writer = rows.write.options(numPartitions=self.connections, batchsize=10_000)
         writer.jdbc(self.url, table, "append", dict(self.properties))
 
+    def quoted(self, spark: SparkSession, column: str) -> str:
+        """The name of a column that Spark made, as this database spells it."""
+        dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+        return dialect.quoteIdentifier(column)
+
     def execute(self, spark: SparkSession, statement: str) -> None:
         """Run one statement that returns no rows, as its own transaction."""
         with self._connect(spark) as connection:

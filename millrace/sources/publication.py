@@ -132,6 +132,8 @@ def read_published(
         if missing_ok and schema:
             return empty_table(spark, schema)
         raise NotPublishedError(f"the last run in {folder} did not write {name}")
+    if output["format"] == "sheets":
+        raise ValueError(f"{name} is in blocks of columns; use read_published_sheet")
     path, written = f"{folder}/{name}", StructType.fromJson(output["schema"])
     if output["format"] == "csv":
         rows = exports.read_export(spark, path, written)

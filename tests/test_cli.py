@@ -10,7 +10,11 @@ import pytest
 
 from millrace import catalog, cli
 from millrace.plans.carpet.parameters import CarpetParameters, CoverPolicy, RunSize
+from millrace.plans.carpet.planner import CarpetPlanner
+from millrace.sources.database import session_database
 from millrace.sources.publication import read_published
+from millrace.sources.relational import fill_database
+from tests.builders import sku
 
 
 @pytest.fixture(autouse=True)
@@ -30,6 +34,14 @@ def test_a_job_runs_with_the_given_parameters(spark, empty_dir, out):
     assert read_published(spark, out, "calendar").count() == 10
 
 
+def test_the_planner_takes_its_tables_from_a_database(spark, mill, empty_dir, out):
+    database, tables = session_database(spark), mill(products=[sku("A") | {"planning_group": "P"}])
+    with fill_database(tables, database, CarpetPlanner.DATABASE_INPUTS):
+        sources = ["--data", empty_dir, "--database", database.url]
+        cli.main(["run", "publish_cycle_report", *sources, "--out", out])
+    assert read_published(spark, out, "report").where("style = 'A'").count() == 1
+
+
 def test_a_query_is_saved(spark, odd_dir, out):
     cli.main(["query", "open_yarn_work", "--data", odd_dir, "--out", out])
     assert "remaining" in spark.read.parquet(out).columns

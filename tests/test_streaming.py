@@ -1,6 +1,8 @@
 """Each stream over two runs, between which it loses the record of its last batch and replays it."""
 
 import json
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from pathlib import Path
 
@@ -107,6 +109,30 @@ def test_a_broken_page_is_set_aside_and_the_stream_goes_on(spark, follow, out):
     assert_same_rows(set_aside, [(f"waste/_late{n}.json", None, "broken page") for n in (0, 2)])
 
 
+def test_a_running_stream_finds_pages_that_arrive_later(spark, mill, tmp_path, out, monkeypatch):
+    monkeypatch.setattr(jobs, "LOOK_SECONDS", 1)
+    tables, parameters = mill(), StreamParameters(str(tmp_path), every="1 second")
+    table = waste.weekly_waste_table(spark, out)
+
+    def wait_until(holds):
+        deadline = time.monotonic() + 120
+        while not holds() and not running.done() and time.monotonic() < deadline:
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(jobs.follow_weekly_waste, tables, out, parameters)
+        wait_until(lambda: spark.streams.active)
+        (tmp_path / "coming").mkdir()
+        page = {"value": [{"field_9": f"{DAY}T10:00:00Z", "field_2": 4}]}
+        (tmp_path / "coming/page.json").write_text(json.dumps(page))
+        (tmp_path / "coming").rename(tmp_path / "waste")
+        wait_until(lambda: Path(out, "checkpoint/commits/0").exists())
+        for query in spark.streams.active:
+            query.stop()
+        running.result()
+    assert [row.lbs for row in table.read().collect()] == [4]
+
+
 @pytest.mark.parametrize(
     ("job", "table", "rows"),
     [
