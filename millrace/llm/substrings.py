@@ -1,6 +1,6 @@
 """Cutting out every passage that occurs more than once in a corpus.
 
-Recompression anchors each window of words on a high-level symbol, about one for ten words. Only
+Recompression anchors each window of words on a high-level symbol, about one in a dozen words. Only
 these anchors are shuffled for the whole corpus. A window whose anchor occurs once is unique. The
 others are suspects, and are verified one by one on 128-bit fingerprints of all their words.
 """
@@ -8,7 +8,9 @@ others are suspects, and are verified one by one on 128-bit fingerprints of all
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from millrace.functions.expressions import quoted
 from millrace.llm.batches import Columns, add_columns, lists_of_structs, map_texts
 from millrace.llm.identity import document_key, spare_name
 from millrace.llm.recompression import NO_ANCHOR, anchor_windows
@@ -36,7 +38,10 @@ def remove_repeats(docs: DataFrame, window: int = 35, rounds: int = 3) -> DataFr
     keyed = docs.withColumn(key, document_key())
     stretches = _suspect_stretches(project(keyed, "text", key=key), window, rounds)
     marked = keyed.join(stretches.toDF(key, suspects), key, "left")
-    unique = _unique_windows(project(marked, "text", key=key, suspects=suspects), window)
+    # Verifying and cutting share one shuffle of the texts only if both ask for the same columns.
+    every_column = F.array(*(F.isnull(quoted(name)) for name in docs.columns))
+    verified = project(marked, "text", key=key, suspects=suspects, unused=every_column)
+    unique = _unique_windows(verified, window)
     judged = marked.join(unique.toDF(key, cleared), key, "left")
     schema = (
         "n_words long, n_removed long, removed array<struct<start: long, end: long>>,"
@@ -90,7 +95,7 @@ def _unique_windows(docs: DataFrame, window: int) -> DataFrame:
         return *(half.view(np.int64) for half in halves), *key, starts - words.offsets[texts]
 
     schema = "high long, low long, id long, variant long, start int"
-    windows = map_texts(docs, fingerprint, schema, "key", "suspects")
+    windows = map_texts(docs, fingerprint, schema, *docs.drop("text").columns)
     only = {name: f"min({name})" for name in ("id", "variant", "start")}
     unique = summarize(windows, ["high", "low"], n="count(*)", **only).where("n = 1")
     return summarize(project(unique, "start", key=_KEY), ["key"], cleared="collect_list(start)")
@@ -132,7 +137,8 @@ def _cut(batch: pa.RecordBatch, window: int) -> Columns:
         cuts = [0, *np.append(starts, len(content))[own], len(content)]
         kept.append(b"".join(content[start:end] for start, end in zip(cuts[::2], cuts[1::2])))
     flat = np.concatenate(edges)
-    spans = lists_of_structs(offsets_of(list(map(len, edges))) // 2, start=flat[::2], end=flat[1::2])
+    counts = [len(own) // 2 for own in edges]
+    spans = lists_of_structs(offsets_of(counts), start=flat[::2], end=flat[1::2])
     return np.diff(offsets), [np.count_nonzero(own) for own in removed], spans, kept
 
 
