@@ -6,14 +6,15 @@ copy. Each Python worker builds a tokenizer once and keeps it for its later task
 
 import base64
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -28,9 +29,11 @@ BYTE_LEVEL_SPLIT = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?>\s{1,1000}(?!\S))+|\s+"
 )
 
-_REMEMBERED_BYTES = 96 << 20
-_BYTES_PER_ENTRY = 130
+_REMEMBERED_BYTES = 64 << 20
+_KNOWN_WORDS = pa.schema({"word": pa.binary(), "ids": pa.binary()})
 _WORDS_PER_CALL = 256
+# A rare word that is put between others, so that one call encodes many.
+_DIVIDER = "\x07"
 
 Spans = tuple[np.ndarray, np.ndarray]
 
@@ -107,37 +110,46 @@ class _RankEncoder:
 
 
 class _WordEncoder:
-    """Encodes each distinct word once, and starts afresh when it remembers too many."""
+    """Encodes each distinct word once. When it knows too many, it keeps only those now in use."""
 
     def __init__(self, content: str):
         self._tokenizer = _tokenizer(content)
-        self._known: dict[bytes, bytes] = {}
-        self._size = 0
+        self._divider = self._ids(_DIVIDER)
+        self._known = _KNOWN_WORDS.empty_table()
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
-        if self._size > _REMEMBERED_BYTES:
-            self._known, self._size = {}, 0
         words = split_words(texts)
-        unknown = [word for word in words.vocabulary if word not in self._known]
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            self._learn(unknown[start : start + _WORDS_PER_CALL])
-        encoded = np.array(list(map(self._known.get, words.vocabulary)), object)[words.codes]
-        return [
-            np.frombuffer(b"".join(encoded[start:end].tolist()), ID_TYPE)
-            for start, end in pairwise(words.offsets)
-        ]
-
-    def _learn(self, words: list[bytes]) -> None:
-        spelled = [word.decode() for word in words]
-        encoding = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        ends = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
-        self._known.update(zip(words, (ids[start:end] for start, end in pairwise(ends.tolist()))))
-        self._size += len(ids) + sum(map(len, words)) + _BYTES_PER_ENTRY * len(words)
+        found = self._known.filter(pc.is_in(self._known["word"], words.vocabulary))
+        new = words.vocabulary.filter(pc.invert(pc.is_in(words.vocabulary, found["word"])))
+        spelled = new.cast(pa.string()).to_numpy(zero_copy_only=False)
+        calls = (spelled[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
+        new_ids = list(chain.from_iterable(map(self._apart, calls)))
+        learned = pa.table([new, new_ids], schema=_KNOWN_WORDS)
+        in_use = pa.concat_tables([found, learned]).combine_chunks()
+        is_full = self._known.nbytes > _REMEMBERED_BYTES
+        self._known = in_use if is_full else pa.concat_tables([self._known, learned])
+        rows = pc.index_in(words.vocabulary, in_use["word"]).take(words.codes)
+        by_text = pa.ListArray.from_arrays(words.offsets, in_use["ids"].take(rows).combine_chunks())
+        return [np.frombuffer(ids, ID_TYPE) for ids in pc.binary_join(by_text, b"").to_pylist()]
+
+    def _apart(self, words: Sequence[str]) -> list[bytes]:
+        """The ids of each word. They are encoded one by one if the dividers are not unambiguous."""
+        ids = self._ids(f" {_DIVIDER} ".join([*words, ""]))
+        ends = np.flatnonzero(np.isin(ids, self._divider)) * ID_TYPE.itemsize
+        if len(self._divider) != 1 or len(ends) != len(words):
+            return [self._ids(word).tobytes() for word in words]
+        packed, bounds = ids.tobytes(), pairwise([-ID_TYPE.itemsize, *ends.tolist()])
+        return [packed[previous + ID_TYPE.itemsize : end] for previous, end in bounds]
+
+    def _ids(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE)
 
 
 @lru_cache(maxsize=2)
 def _tokenizer(content: str) -> Tokenizer:
+    # Spark already runs a task on every core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()

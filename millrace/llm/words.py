@@ -12,15 +12,15 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 
 class Words(NamedTuple):
-    """The words of several texts in one row; text ``i`` has ``offsets[i]`` to ``offsets[i + 1]``."""
+    """The words of several texts in a row; text ``i`` has ``offsets[i]`` to ``offsets[i + 1]``."""
 
-    vocabulary: np.ndarray
+    vocabulary: pa.Array
     codes: np.ndarray
     offsets: np.ndarray
 
     def hashes(self, seed: int = 0) -> np.ndarray:
         """A 64-bit hash for each word, the same in every task."""
-        hashed = map(xxh64_intdigest, self.vocabulary, repeat(seed))
+        hashed = map(xxh64_intdigest, self.vocabulary.to_numpy(zero_copy_only=False), repeat(seed))
         return np.fromiter(hashed, np.uint64, len(self.vocabulary))[self.codes]
 
     def owners(self) -> np.ndarray:
@@ -34,7 +34,7 @@ def split_words(texts: pa.Array) -> Words:
     is_word = pc.binary_length(pieces.flatten()).to_numpy() > 0
     coded = pieces.flatten().filter(is_word).dictionary_encode()
     return Words(
-        coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False),
+        coded.dictionary.cast(pa.binary()),
         coded.indices.to_numpy(),
         offsets_of(is_word)[pieces.offsets.to_numpy()],
     )

@@ -10,7 +10,7 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, rows_of, words_of
 def test_words_split_on_ascii_white_space_only():
     texts = [text or "" for text in ODD_TEXTS]
     words = split_words(pa.array(["skipped", *texts]).slice(1))
-    spelled = [word.decode() for word in words.vocabulary[words.codes]]
+    spelled = [word.decode() for word in words.vocabulary.take(words.codes).to_pylist()]
     found = [spelled[start:end] for start, end in zip(words.offsets, words.offsets[1:])]
     assert found == list(map(words_of, texts))
 

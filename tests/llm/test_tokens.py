@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from millrace.llm import tokenizing
 from millrace.llm.packing import binary_lengths, decompose, into_buckets
 from millrace.llm.token_counts import (
     SECTIONS,
@@ -26,7 +27,8 @@ BYTES = Vocabulary.load("byte_bpe_50k.json")
 RANKS = Vocabulary.load("byte_bpe_50k.tiktoken")
 PLAIN_WORDS, PLAIN_BYTES = Tokenizer.from_str(WORDS.content), Tokenizer.from_str(BYTES.content)
 
-FRAGMENTS = st.sampled_from([" ", "\n", "  ", "'s", "́", "Σ", "<|endoftext|>", *ODD_TEXTS[1:]])
+SIGNS = [" ", "\n", "  ", "'s", "\N{COMBINING ACUTE ACCENT}", "Σ", "\x07", "<|endoftext|>"]
+FRAGMENTS = st.sampled_from([*SIGNS, *ODD_TEXTS[1:]])
 TEXTS = st.lists(FRAGMENTS | st.text(st.characters(max_codepoint=0x52F), max_size=6)).map("".join)
 INTERVALS = st.lists(st.tuples(st.integers(0, 20), st.integers(0, 8)), max_size=8).map(
     lambda pairs: sorted((start, start + size) for start, size in pairs)
@@ -40,6 +42,12 @@ def test_reusing_the_ids_of_words_changes_no_id(texts):
     assert [ids.tolist() for ids in WORDS.encode(pa.array(texts))] == expected
 
 
+def test_forgetting_words_changes_no_id(monkeypatch):
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 1000)
+    for text in map(prose, range(5)):
+        assert WORDS.encode(pa.array([text]))[0].tolist() == PLAIN_WORDS.encode(text).ids
+
+
 @settings(deadline=None)
 @given(TEXTS.map(lambda text: text.replace("<|", "<")))
 def test_offsets_from_ranks_equal_those_of_the_tokenizer(text):
@@ -69,7 +77,8 @@ def test_attribution_equals_a_count_character_by_character(tokens, sections, cro
         counts[chosen] += 1
         crossers[chosen] += len(touched) > 1
     found = attribute(*(np.array(x, int).reshape(-1, 2).T for x in (tokens, sections)), crossing)
-    assert [x.tolist() for x in found] == [[x[i] for i in range(nowhere + 1)] for x in (counts, crossers)]
+    expected = [[tally[section] for section in range(nowhere + 1)] for tally in (counts, crossers)]
+    assert [tally.tolist() for tally in found] == expected
 
 
 @pytest.mark.parametrize(
@@ -77,7 +86,7 @@ def test_attribution_equals_a_count_character_by_character(tokens, sections, cro
     [(Crossing.FIRST, [2, 1]), (Crossing.LAST, [1, 2]), (Crossing.LARGEST_OVERLAP, [1, 2])],
 )
 def test_a_token_across_two_fields_goes_by_the_rule(spark, crossing, expected):
-    docs = spark.createDataFrame([(1, "Hello w", "orld!")], "doc_id long, title string, text string")
+    docs = documents(spark, ["orld!"]).withColumn("title", F.lit("Hello w"))
     rows = count_tokens(join_fields(docs, ["title", "text"], ""), RANKS, crossing).collect()
     assert [(row.name, row.n_tokens) for row in rows] == list(zip(["title", "text"], expected))
     assert [row.n_crossing for row in rows] == [count - 1 for count in expected]
@@ -97,7 +106,8 @@ def test_odd_sections_and_repeated_rows(spark):
     rows = [(None, "one two", sections)] * 2 + [(1, "one", None)]
     docs = spark.createDataFrame(rows, f"doc_id long, text string, sections {SECTIONS}")
     counted = count_tokens(docs.withColumn("n_tokens", F.lit("old")), BYTES)
-    assert Counter(map(tuple, counted.select("doc_id", "section", "name", "n_tokens").collect())) == {
+    found = counted.select("doc_id", "section", "name", "n_tokens").collect()
+    assert Counter(map(tuple, found)) == {
         (None, 0, "late", 1): 2,
         (None, 1, None, 0): 2,
         (None, None, None, 1): 2,
@@ -119,7 +129,8 @@ def test_packed_pieces_give_back_every_document(spark, many_partitions):
     assert [row.sequence_id for row in rows] == list(range(len(rows))) and places == sorted(places)
     assert all(len(row.ids) == 4 * row.length == 4 << row.bucket and not row.offset for row in rows)
     batches = Counter((row.length, row.batch) for row in rows)
-    assert all(n * length == 256 for (length, at), n in batches.items() if (length, at + 1) in batches)
+    full = [n * length for (length, at), n in batches.items() if (length, at + 1) in batches]
+    assert set(full) == {256}
     for doc_id, text in enumerate(texts):
         expected = [*PLAIN_WORDS.encode(text or "", add_special_tokens=False).ids, 2]
         restored = []
