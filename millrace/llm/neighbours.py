@@ -29,7 +29,7 @@ def nearest_neighbours(
     k: int,
     hashing: Hashing = Hashing(),
     shard_size: int = 8192,
-    block_size: int = 2048,
+    block_size: int = 8192,
 ) -> DataFrame:
     """Each query's ``k`` nearest found: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
@@ -69,7 +69,7 @@ def nearest_neighbours(
 
 def _deal(rows: DataFrame, part: str, part_size: int) -> tuple[DataFrame, int]:
     """The usable rows with the number of their part, and how many parts there are."""
-    typed = project(rows, vec_id="bigint(vec_id)", embedding="CAST(embedding AS array<double>)")
+    typed = project(rows, "embedding", vec_id="bigint(vec_id)")
     usable = first_per_key(typed.where(_USABLE), ["vec_id"], ["embedding"])
     usable, found = materialize_and_measure(usable, n="count(*)")
     parts = max(math.ceil(found["n"] / part_size), 1)
@@ -78,5 +78,5 @@ def _deal(rows: DataFrame, part: str, part_size: int) -> tuple[DataFrame, int]:
 
 
 def _as_arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    components = rows["embedding"].combine_chunks().flatten().to_numpy()
+    components = rows["embedding"].combine_chunks().flatten().cast(pa.float64()).to_numpy()
     return rows["vec_id"].to_numpy(), components.reshape(len(rows), -1)
