@@ -1,32 +1,24 @@
-"""Interleaving sources to target weights by proportionate-fair scheduling (Baruah et al., 1996).
+"""Interleaving sources to target weights by proportionate-fair scheduling.
 
-Each source is shuffled and cut into blocks of documents, and the mix takes one block per slot.
-Block j of a source with weight w, counted from 0, is released at slot floor(j / w) and is due
-before slot ceil((j + 1) / w). Every slot goes to the released block that is due first. After any t
-slots, each source has then had within less than one block of w * t, so training can stop anywhere.
-
-Weights are whole slots of a frame. At the end of a frame all sources are level and the schedule
-repeats, so one frame, of a length that a parameter bounds, places any number of blocks.
+Each source is shuffled and cut into blocks of documents, and the mix takes one block per slot, as
+:mod:`millrace.llm.pfair` grants them. No source is ever a whole block ahead of or behind its
+weight, however long the mix, so training can stop anywhere.
 """
 
-import heapq
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
-from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.identity import document_key, pick_documents, spare_name
+from millrace.llm.pfair import grants
 from millrace.operators.aggregates import per_key, summarize
 from millrace.operators.columns import derive, project, stack
 from millrace.operators.ranking import running_sum
 from millrace.workspace import materialize, materialize_and_measure
 
-# Sources with less weight than this are scheduled together, as if they were one.
-POOLED_BELOW = 0.001
-
 
 @dataclass(frozen=True)
 class Blocks:
@@ -72,7 +64,8 @@ def schedule_sources(
     docs: DataFrame,
     targets: DataFrame,
     blocks: Blocks = Blocks(),
-    frame: int = 100_000,
+    pooled_below: float = 1e-5,
+    slots_per_task: int = 1 << 18,
     seed: int = 0,
 ) -> DataFrame:
     """Place every document in a mix, given each ``source`` with its ``target`` amount.
@@ -83,26 +76,28 @@ def schedule_sources(
 
     A source that runs out leaves its slots empty, and one without a positive target is not placed.
     A null source is a source like any other, and several targets of one source add up. Rows with
-    the same id and text are one document, of the source that sorts first. Sources lighter than
-    ``POOLED_BELOW`` share their blocks and one weight, in proportion to their sizes.
+    the same id and text are one document, of the source that sorts first. Null and empty texts are
+    placed like any other, further columns are ignored, and an empty table gives no rows.
+
+    Sources with a weight under ``pooled_below`` share their blocks and one weight, which bounds
+    what a task must know. The bound of one block holds for that pool, in which each of them is
+    spread evenly up to its own target. ``slots_per_task`` has no effect on the result.
     """
-    if blocks.size < 1 or frame * POOLED_BELOW < 1:
-        raise ValueError(f"a block needs a size of 1, and a frame {1 / POOLED_BELOW:.0f} slots")
-    streams, amounts = _streams(targets)
-    counts = [max(math.ceil(round(amount / blocks.size, 6)), 1) for amount in amounts]
-    # A mix that is longer than a frame is scaled down, so that no source is asked for too much.
-    frames = max(Fraction(sum(counts), frame), 1)
-    shares = [max(count // frames, 1) for count in counts]
+    if min(blocks.size, slots_per_task) < 1 or pooled_below <= 0:
+        raise ValueError("the block size, slots_per_task and pooled_below must be positive")
+    streams, amounts, has_pool = _streams(targets, pooled_below)
+    shares = [max(math.ceil(round(amount / blocks.size, 6)), 1) for amount in amounts]
     rows = project(docs, "source", key=document_key(), amount=blocks.amount)
     rows = summarize(rows, ["key"], source="min(source)", amount="min(amount)")
     rows = materialize(derive(rows, origin="struct(source)").join(streams, "origin", "left"))
-    shuffled = derive(rows.where("stream IS NOT NULL"), draw=f"xxhash64(key, {seed})")
-    queued = running_sum(shuffled, ["stream"], ["draw", "key"], "amount", "through")
+    shuffled = derive(rows.where("stream IS NOT NULL"), pace="0D", draw=f"xxhash64(key, {seed})")
+    shuffled = _pace_pool(shuffled, seed) if has_pool else shuffled
+    queued = running_sum(shuffled, ["stream"], ["pace", "draw", "key"], "amount", "through")
     queued = derive(queued, before="through - amount", block=f"before DIV {blocks.size}")
     placed = derive(
-        _with_slots(queued, shares),
+        _with_slots(queued, shares, slots_per_task),
         position=f"slot * {blocks.size} + before % {blocks.size}",
-        in_mix=f"slot < {math.floor(frames * sum(shares))}",
+        in_mix=f"slot < {sum(shares)}",
     )
     return stack(placed, derive(rows.where("stream IS NULL"), in_mix="false")).selectExpr(
         "key.id AS doc_id", "source", "weight", "block", "release", "deadline", "slot", "position",
@@ -118,48 +113,47 @@ def mix_sources(docs: DataFrame, targets: DataFrame, blocks: Blocks = Blocks())
     return picked.orderBy(position).drop(position)
 
 
-def earliest_deadline_first(shares: Sequence[int]) -> list[list[int]]:
-    """The slots that each source gets in a frame, given how many it is to get."""
-    period, slots = sum(shares), [[] for _ in shares]
-    unreleased, released = [(0, source) for source in range(len(shares))], []
-    for slot in range(period):
-        while unreleased and unreleased[0][0] <= slot:
-            _, source = heapq.heappop(unreleased)
-            deadline = math.ceil((len(slots[source]) + 1) * period / shares[source])
-            heapq.heappush(released, (deadline, source))
-        _, source = heapq.heappop(released)
-        slots[source].append(slot)
-        heapq.heappush(unreleased, (len(slots[source]) * period // shares[source], source))
-    return slots
-
+def _streams(targets: DataFrame, pooled_below: float) -> tuple[DataFrame, list[float], bool]:
+    """The ``stream`` of each source, the target of each stream, and whether the last is a pool.
 
-def _streams(targets: DataFrame) -> tuple[DataFrame, list[float]]:
-    """The ``stream`` in which each source is scheduled, and the target of each stream.
-
-    There are at most ``1 / POOLED_BELOW`` streams besides the pool, however many sources there are.
+    There are at most ``1 / pooled_below`` streams besides the pool, however many sources there are.
+    The sources in the pool have a ``pooled_target``.
     """
     wanted = per_key(targets.where("target > 0"), ["source"], target="double(sum(target))")
     wanted, found = materialize_and_measure(wanted, total="coalesce(sum(target), 0)")
-    is_heavy = F.col("target") >= found["total"] * POOLED_BELOW
-    heavy = wanted.where(is_heavy).orderBy("source").collect()
-    pooled = wanted.where(~is_heavy).select(F.sum("target")).first()[0]
-    own = (F.when(F.col("source").eqNullSafe(row.source), n) for n, row in enumerate(heavy))
-    streams = project(wanted, origin="struct(source)", stream=F.coalesce(*own, F.lit(len(heavy))))
-    return streams, [row.target for row in heavy] + ([pooled] if pooled else [])
-
-
-def _with_slots(rows: DataFrame, shares: list[int]) -> DataFrame:
-    """Add the ``weight`` of each row's ``stream``, and the window and ``slot`` of its ``block``."""
-    period = sum(shares)
-    frame = rows.sparkSession.createDataFrame(
-        list(enumerate(earliest_deadline_first(shares))), "stream int, slots array<int>"
-    )
-    rows = rows.join(F.broadcast(project(frame, "stream", share="size(slots)")), "stream")
-    turns = frame.selectExpr("stream", "posexplode(slots) AS (turn, slot_in_frame)")
-    return derive(
-        derive(rows, turn="block % share").join(F.broadcast(turns), ["stream", "turn"]),
-        weight=f"share / {period}",
-        release=f"block * {period} DIV share",
-        deadline=f"((block + 1) * {period} + share - 1) DIV share",
-        slot=f"block DIV share * {period} + slot_in_frame",
+    is_heavy = F.col("target") >= found["total"] * pooled_below
+    heavy, light = wanted.where(is_heavy).orderBy("source").collect(), wanted.where(~is_heavy)
+    pooled = light.select(F.sum("target")).first()[0]
+    own = targets.sparkSession.createDataFrame(
+        [(row.source, stream) for stream, row in enumerate(heavy)],
+        project(wanted, "source", stream="0").schema,
     )
+    streams = stack(own, project(light, "source", stream=f"{len(heavy)}", pooled_target="target"))
+    streams = project(streams, "stream", "pooled_target", origin="struct(source)")
+    return streams, [row.target for row in heavy] + ([pooled] if pooled else []), bool(pooled)
+
+
+def _pace_pool(rows: DataFrame, seed: int) -> DataFrame:
+    """Set the ``pace`` of pooled documents to the part of their source's target that they reach.
+
+    Each source has a phase of its own, so that sources with equal targets do not come in a clump.
+    """
+    pooled = rows.where("pooled_target IS NOT NULL")
+    pooled = running_sum(pooled, ["origin"], ["draw", "key"], "amount", "reached")
+    phase = f"(pmod(xxhash64(source, {seed}), 65536) + 0.5D) / 65536"
+    paced = derive(pooled, pace=f"(reached - amount * {phase}) / pooled_target")
+    return stack(rows.where("pooled_target IS NULL"), paced.select(rows.columns))
+
+
+def _with_slots(rows: DataFrame, shares: list[int], slots_per_task: int) -> DataFrame:
+    """Add the ``weight`` of each row's ``stream``, and the window and ``slot`` of its ``block``.
+
+    Once every stream has had its share, all are level and the schedule starts another lap.
+    """
+    spark, period = rows.sparkSession, sum(shares)
+    listed = spark.createDataFrame(list(enumerate(shares)), "stream int, share long")
+    rows = derive(rows.join(F.broadcast(listed), "stream"), turn="block % share")
+    granted = rows.join(grants(spark, shares, slots_per_task), ["stream", "turn"])
+    lap = f"block DIV share * {period}"
+    times = {name: f"{lap} + {name}" for name in ("release", "deadline", "slot")}
+    return derive(granted, weight=f"share / {period}", **times)

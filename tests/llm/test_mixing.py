@@ -1,13 +1,9 @@
 from collections import Counter
-from fractions import Fraction
 
-from hypothesis import given
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from millrace.llm.mixing import (
     Blocks,
-    earliest_deadline_first,
     fixed_targets,
     mix_sources,
     schedule_sources,
@@ -22,20 +18,11 @@ def sourced(spark, sizes: dict[str | None, int]):
     return spark.createDataFrame([(i, f"text {i}", s) for i, s in enumerate(sources)], SCHEMA)
 
 
-@given(st.lists(st.integers(1, 30), min_size=1, max_size=7))
-def test_no_source_is_ever_a_whole_block_ahead_or_behind(shares):
-    slots, period = earliest_deadline_first(shares), sum(shares)
-    assert sorted(slot for own in slots for slot in own) == list(range(period))
-    for share, own in zip(shares, slots):
-        for time in range(period + 1):
-            assert abs(sum(slot < time for slot in own) - Fraction(share * time, period)) < 1
-
-
-def test_the_schedule_holds_over_many_frames(spark, many_partitions):
+def test_the_schedule_holds_over_many_tasks(spark, many_partitions):
     weights = {"web": 0.5, "books": 0.3, None: 0.2}
     docs = sourced(spark, {"web": 4000, "books": 1500, None: 1000, "unwanted": 5})
     targets = fixed_targets(spark, weights, 5000)
-    rows = schedule_sources(docs, targets, Blocks(size=2), frame=1000).collect()
+    rows = schedule_sources(docs, targets, Blocks(size=2), slots_per_task=333).collect()
     assert sorted(row.doc_id for row in rows) == list(range(6505))
     assert {(row.slot, row.in_mix) for row in rows if row.source == "unwanted"} == {(None, False)}
     mix = sorted((row for row in rows if row.in_mix), key=lambda row: row.position)
@@ -68,11 +55,33 @@ def test_a_mix_by_characters_takes_more_of_the_shorter_documents(spark):
 def test_any_number_of_light_sources_is_scheduled(spark):
     docs = sourced(spark, {"main": 1500, **{f"site {n}": 1 for n in range(1500)}})
     targets = docs.groupBy("source").agg(F.count("*").alias("target"))
-    rows = schedule_sources(docs, targets, frame=1000).collect()
+    rows = schedule_sources(docs, targets, pooled_below=0.001).collect()
     assert {(row.weight, row.in_mix) for row in rows} == {(0.5, True)}
     assert sorted(row.position for row in rows) == list(range(3000))
 
 
+def test_pooled_sources_follow_their_targets_and_not_their_sizes(spark, many_partitions):
+    wanted = {"main": 360, "plenty": 10, None: 30}
+    docs = sourced(spark, {"main": 360, "plenty": 900, None: 30})
+    placed = schedule_sources(docs, fixed_targets(spark, wanted, 400), pooled_below=0.1)
+    order = [row.source for row in placed.where("in_mix").orderBy("position").collect()]
+    assert Counter(order) == wanted
+    for source, target in wanted.items():
+        assert all(abs(order[:n].count(source) - n * target / 400) < 4 for n in range(400))
+
+
+def test_a_long_mix_keeps_the_exact_weights_and_takes_a_small_source_whole(spark):
+    wanted = {"vast": 300_007, "small": 401, "tiny": 7}
+    total = sum(wanted.values())
+    docs = sourced(spark, {"vast": 5, "small": 401, "tiny": 7})
+    rows = schedule_sources(docs, fixed_targets(spark, wanted, total), Blocks(size=1)).collect()
+    assert len(rows) == 413 and all(row.in_mix for row in rows)
+    for row in rows:
+        share = wanted[row.source]
+        assert row.weight == share / total
+        assert row.block * total // share <= row.slot < (row.block + 1) * total / share
+
+
 def test_a_source_that_runs_out_leaves_gaps_and_repeated_rows_count_once(spark):
     rows = [(1, "x", "a"), (1, "x", "a"), (1, "y", "b"), (None, None, "b"), (None, "z", "b")]
     targets = fixed_targets(spark, {"a": 1, "b": 1, "absent": 0}, 6)
