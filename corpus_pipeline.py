@@ -2,6 +2,9 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder.
 Its result is written as Parquet and read again, so a lost executor never costs more than a stage.
+
+Every stage reads whole texts of any length, and gives no rows for an empty table. All but the last
+return the columns that they were given, whatever further ones there are and however they are named.
 """
 
 import argparse
@@ -16,29 +19,47 @@ from millrace.workspace import store
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a quality rule rejects, which includes null and empty texts."""
+    """Drop the documents that a quality rule rejects, which includes null and empty texts.
+
+    Only the text is judged, so repeated rows all stay or all go, and other nulls have no effect.
+    """
     return quality_rules.drop_rejected(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of copies and near copies."""
+    """Keep one row, that with the smallest id, of each group of copies and near copies.
+
+    Repeated rows are copies, and so are all texts without words, null ones included. A null id
+    comes last, and equal ids are told apart by a hash of the text and then by the other columns.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind and bring ``n_chars`` up to date. Every row stays."""
+    """Replace personal data by its kind and bring ``n_chars`` up to date.
+
+    Every row stays, repeated ones too. A null text stays null and has a null length.
+    """
     return pii.redact(docs, pii.fit_span_model(docs)).withColumn(
         "n_chars", F.length("text").cast("long")
     )
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out sources of more than the mean size, and interleave all at their target weights."""
+    """Thin out sources of more than the mean size, and interleave all at their target weights.
+
+    A null source, id or text counts like any other. Rows with the same id and text are taken once,
+    and of two blocks that are due together, that of the source that sorts first goes first.
+    """
     return mixing.mix_sources(docs, mixing.tempered_targets(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every row into sequences with their token ids. Each bucket keeps the order of the mix."""
+    """Cut every row into sequences with their token ids. Each bucket keeps the order of the mix.
+
+    A null or empty text is the end token alone, and repeated rows are each cut. Of the other
+    columns only ``doc_id`` and ``source`` are carried along, null or not.
+    """
     file = F.input_file_name()
     place = [F.length(file), file, F.input_file_block_start(), F.monotonically_increasing_id()]
     stored = docs.select("doc_id", "source", "text", F.struct(place).alias("stored_at"))
