@@ -7,7 +7,7 @@ differ. No link is lost, whether buckets fill up by chance in a large corpus or
 """
 
 from collections.abc import Iterator
-from itertools import pairwise, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ from millrace.workspace import materialize, store_and_measure
 HASH_SEED = 42
 _BUCKET = ["mask", "bits"]
 _SHINGLES_AT_ONCE = 1 << 16
+_DISTANCES_AT_ONCE = 1 << 18
 
 
 def fingerprint(text: str, shingle_words: int) -> int:
@@ -126,19 +127,34 @@ def _verify(members: DataFrame, max_distance: int) -> DataFrame:
         for batch in batches:
             values = batch["members"].values.to_numpy()
             roots = values.copy()
-            for start, end in pairwise(batch["members"].offsets.to_numpy()):
-                roots[start:end] = _smallest_reachable(values[start:end], max_distance)
+            for places in _buckets_by_size(batch["members"].offsets.to_numpy()):
+                roots[places] = _smallest_reachable(values[places], max_distance)
             yield values[values != roots], roots[values != roots]
 
     buckets = summarize(members, _BUCKET, members="sort_array(collect_list(fingerprint))")
     return map_batches(buckets.where("size(members) > 1").select("members"), link, "a long, b long")
 
 
-def _smallest_reachable(values: np.ndarray, max_distance: int) -> np.ndarray:
-    bits = values.view(np.uint64)
-    left, right = np.nonzero(np.bitwise_count(bits[:, None] ^ bits) <= max_distance)
-    labels = np.arange(len(values))
+def _buckets_by_size(offsets: np.ndarray) -> Iterator[np.ndarray]:
+    """The places of the buckets' members, as matrices with a row for each bucket.
+
+    Split buckets are tiny and far outnumber the documents, so they are not verified one by one.
+    """
+    sizes = np.diff(offsets)
+    for size in np.unique(sizes).tolist():
+        starts, step = offsets[:-1][sizes == size], max(_DISTANCES_AT_ONCE // size**2, 1)
+        for at in range(0, len(starts), step):
+            yield starts[at : at + step, None] + np.arange(size)
+
+
+def _smallest_reachable(buckets: np.ndarray, max_distance: int) -> np.ndarray:
+    """For each fingerprint, the first of its sorted row that a chain of close ones leads to."""
+    bits, size = buckets.view(np.uint64), buckets.shape[1]
+    close = np.flatnonzero(np.bitwise_count(bits[:, :, None] ^ bits[:, None, :]) <= max_distance)
+    left = close // size
+    right = left - left % size + close % size
+    labels = np.arange(buckets.size)
     while not np.array_equal(labels[left], labels[right]):
         np.minimum.at(labels, labels[left], labels[right])
         labels = labels[labels]
-    return values[labels]
+    return buckets.ravel()[labels].reshape(buckets.shape)
