@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.operators.aggregates import summarize
-from millrace.operators.columns import derive, project
+from millrace.operators.columns import derive, project, stack
 
 
 @dataclass(frozen=True)
@@ -104,7 +104,8 @@ def check_turns(turns: DataFrame, order: TurnOrder, slice_turns: int = 1024) ->
     text; repeated rows all count. Other columns are dropped.
 
     A long conversation is run in slices of ``slice_turns`` turn numbers. A summary of each slice,
-    made without reading the texts, tells the next one in which state to start.
+    made without reading the texts, tells the next one in which state to start. Each row also names
+    its ``slice`` and its conversation's ``n_slices``.
     """
     rows = project(
         turns,
@@ -124,6 +125,8 @@ def check_turns(turns: DataFrame, order: TurnOrder, slice_turns: int = 1024) ->
         text="text",
         in_order=order.allows(F.coalesce("state", "entry_state"), F.col("role")),
         valid="valid",
+        slice="slice",
+        n_slices="n_slices",
     )
 
 
@@ -150,26 +153,27 @@ def format_segments(turns: DataFrame, template: Template = Template()) -> DataFr
         )
         for index, (part, (text, loss)) in enumerate(parts.items())
     ]
-    checked = check_turns(turns, template.order)
-    return checked.select("conv_id", "role", "in_order", "valid", F.inline(F.array(segments)))
+    of_turn = "conv_id", "role", "in_order", "valid", "slice", "n_slices"
+    return check_turns(turns, template.order).select(*of_turn, F.inline(F.array(segments)))
 
 
 def assemble(segments: DataFrame) -> DataFrame:
     """One row per conversation: ``valid``, its ``segments`` in order, and its whole ``text``.
 
-    A conversation must fit in a row. For those that do not, use the segments as they are.
+    A conversation must fit in a row. For those that do not, use the segments as they are. The
+    segments of a slice lie together already, so only conversations of several are shuffled again.
     """
-    gathered = summarize(
-        segments,
-        ["conv_id"],
-        valid="bool_and(valid)",
-        segments="sort_array(collect_list(struct(segment, text, loss)))",
-    )
-    return derive(gathered, text="array_join(segments.text, '')")
+    gathered = {
+        "valid": "bool_and(valid)",
+        "segments": "sort_array(collect_list(struct(segment, text, loss)))",
+    }
+    short = summarize(segments.where("n_slices = 1"), ["conv_id", "slice"], **gathered)
+    long = summarize(segments.where("n_slices > 1"), ["conv_id"], **gathered)
+    return derive(stack(short.drop("slice"), long), text="array_join(segments.text, '')")
 
 
 def _slice_entries(rows: DataFrame, order: TurnOrder) -> DataFrame:
-    """Per slice: its ``entry_state``, the ``turns_before`` it, and if the whole is ``valid``."""
+    """Each slice's ``entry_state`` and ``turns_before``; the whole's ``valid`` and ``n_slices``."""
     state = F.lag("role").over(Window.partitionBy("slice").orderBy("turn", "role"))
     summaries = summarize(
         derive(rows, state=state),
@@ -188,7 +192,8 @@ def _slice_entries(rows: DataFrame, order: TurnOrder) -> DataFrame:
     )
     sound = F.col("sound") & order.allows(F.col("entry_state"), F.col("first_role"))
     valid = F.bool_and(sound).over(whole) & _among(F.last("last_role").over(whole), order.last)
-    return project(entered, "slice", "entry_state", "turns_before", valid=valid)
+    n_slices = F.count("*").over(whole)
+    return project(entered, "slice", "entry_state", "turns_before", valid=valid, n_slices=n_slices)
 
 
 def _among(role: Column, roles: Collection[str]) -> Column:

@@ -71,6 +71,16 @@ def test_tied_and_repeated_turns_all_count(spark):
     ]
 
 
+def test_a_conversation_of_several_slices_is_assembled_like_a_short_one(spark, many_partitions):
+    said = [("user", "a"), ("assistant", "b"), ("user", "c"), ("assistant", "d")]
+    steps = {1: 1, 2: 700, None: 5000}
+    rows = [(own, n * step, *turn) for own, step in steps.items() for n, turn in enumerate(said)]
+    assembled = assemble(format_segments(spark.createDataFrame(rows, SCHEMA))).collect()
+    text = "".join(f"<turn>{role}<text>{words}</turn>" for role, words in said)
+    assert len(assembled) == len(steps)
+    assert {row.conv_id: row.text for row in assembled if row.valid} == dict.fromkeys(steps, text)
+
+
 def test_no_python_runs_on_the_executors(spark, capsys):
     turns = spark.range(3).selectExpr("id AS conv_id", "id AS turn", "'user' AS role", "'' AS text")
     assemble(format_segments(turns)).explain()
