@@ -6,7 +6,7 @@ copy. Each Python worker builds a tokenizer once and keeps it for its later task
 
 import base64
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import lru_cache
 from itertools import chain, pairwise
@@ -29,11 +29,11 @@ BYTE_LEVEL_SPLIT = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?>\s{1,1000}(?!\S))+|\s+"
 )
 
-_REMEMBERED_BYTES = 64 << 20
+_REMEMBERED_BYTES = 32 << 20
+# How much a word's uses still count after a clear-out, so that words once common can give way.
+_FADING = 0.7
 _KNOWN_WORDS = pa.schema({"word": pa.binary(), "ids": pa.binary()})
 _WORDS_PER_CALL = 256
-# A rare word that is put between others, so that one call encodes many.
-_DIVIDER = "\x07"
 
 Spans = tuple[np.ndarray, np.ndarray]
 
@@ -110,40 +110,41 @@ class _RankEncoder:
 
 
 class _WordEncoder:
-    """Encodes each distinct word once. When it knows too many, it keeps only those now in use."""
+    """Encodes each distinct word once. When it knows too many, it forgets those least in use."""
 
     def __init__(self, content: str):
         self._tokenizer = _tokenizer(content)
-        self._divider = self._ids(_DIVIDER)
         self._known = _KNOWN_WORDS.empty_table()
+        self._uses = np.zeros(0, np.float32)
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         words = split_words(texts)
-        found = self._known.filter(pc.is_in(self._known["word"], words.vocabulary))
+        is_used = pc.is_in(self._known["word"], words.vocabulary)
+        found = self._known.filter(is_used)
         new = words.vocabulary.filter(pc.invert(pc.is_in(words.vocabulary, found["word"])))
-        spelled = new.cast(pa.string()).to_numpy(zero_copy_only=False)
+        spelled = new.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
         calls = (spelled[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
-        new_ids = list(chain.from_iterable(map(self._apart, calls)))
+        new_ids = list(chain.from_iterable(map(self._ids_of_each, calls)))
         learned = pa.table([new, new_ids], schema=_KNOWN_WORDS)
+        self._remember(is_used.to_numpy(), learned)
         in_use = pa.concat_tables([found, learned]).combine_chunks()
-        is_full = self._known.nbytes > _REMEMBERED_BYTES
-        self._known = in_use if is_full else pa.concat_tables([self._known, learned])
         rows = pc.index_in(words.vocabulary, in_use["word"]).take(words.codes)
         by_text = pa.ListArray.from_arrays(words.offsets, in_use["ids"].take(rows).combine_chunks())
         return [np.frombuffer(ids, ID_TYPE) for ids in pc.binary_join(by_text, b"").to_pylist()]
 
-    def _apart(self, words: Sequence[str]) -> list[bytes]:
-        """The ids of each word. They are encoded one by one if the dividers are not unambiguous."""
-        ids = self._ids(f" {_DIVIDER} ".join([*words, ""]))
-        ends = np.flatnonzero(np.isin(ids, self._divider)) * ID_TYPE.itemsize
-        if len(self._divider) != 1 or len(ends) != len(words):
-            return [self._ids(word).tobytes() for word in words]
-        packed, bounds = ids.tobytes(), pairwise([-ID_TYPE.itemsize, *ends.tolist()])
-        return [packed[previous + ID_TYPE.itemsize : end] for previous, end in bounds]
-
-    def _ids(self, text: str) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, ID_TYPE)
+    def _ids_of_each(self, words: list[str]) -> list[bytes]:
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        packed = np.array(encoding.ids, ID_TYPE).tobytes()
+        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
+        return [packed[start:end] for start, end in pairwise(bounds.tolist())]
+
+    def _remember(self, is_used: np.ndarray, learned: pa.Table) -> None:
+        known = pa.concat_tables([self._known, learned])
+        uses = np.concatenate([self._uses + is_used, np.ones(len(learned), np.float32)])
+        if known.nbytes > _REMEMBERED_BYTES:
+            stays = uses > np.median(uses)
+            known, uses = known.filter(stays), uses[stays] * _FADING
+        self._known, self._uses = known, uses
 
 
 @lru_cache(maxsize=2)

@@ -48,6 +48,14 @@ def test_forgetting_words_changes_no_id(monkeypatch):
         assert WORDS.encode(pa.array([text]))[0].tolist() == PLAIN_WORDS.encode(text).ids
 
 
+def test_a_common_word_outlasts_a_flood_of_rare_ones(monkeypatch):
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 2000)
+    encoder = tokenizing._WordEncoder(WORDS.content)
+    for text in ["common"] * 5 + [" ".join(map(str, range(n, 900, 3))) for n in range(3)]:
+        encoder.encode(pa.array([text]))
+    assert encoder._known["word"].to_pylist() == [b"common"]
+
+
 @settings(deadline=None)
 @given(TEXTS.map(lambda text: text.replace("<|", "<")))
 def test_offsets_from_ranks_equal_those_of_the_tokenizer(text):
