@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -68,6 +68,12 @@ def map_texts(
     return map_batches(texts, lambda batches: map(compute, slices(batches)), schema)
 
 
+def small_table(spark: SparkSession, columns: Columns, schema: str) -> DataFrame:
+    """A table of values at hand. One made of Python rows would start a second pool of workers."""
+    batch = _as_batch(columns, to_arrow_schema(schema_of(schema)))
+    return spark.createDataFrame(pa.Table.from_batches([batch]), schema_of(schema))
+
+
 def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that memory does not depend on the session's batch size."""
     for batch in batches:

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.llm.batches import small_table
 from millrace.llm.identity import document_key, pick_documents, spare_name
 from millrace.llm.pfair import grants
 from millrace.operators.aggregates import per_key, summarize
@@ -42,8 +43,8 @@ def fixed_targets(
 ) -> DataFrame:
     """Targets for a mix of a ``total`` amount, in the proportions of ``weights``."""
     whole = sum(weights.values())
-    targets = [(source, total * weight / whole) for source, weight in weights.items()]
-    return spark.createDataFrame(targets, "source string, target double")
+    targets = [total * weight / whole for weight in weights.values()]
+    return small_table(spark, [list(weights), targets], "source string, target double")
 
 
 def tempered_targets(
@@ -124,10 +125,9 @@ def _streams(targets: DataFrame, pooled_below: float) -> tuple[DataFrame, list[f
     is_heavy = F.col("target") >= found["total"] * pooled_below
     heavy, light = wanted.where(is_heavy).orderBy("source").collect(), wanted.where(~is_heavy)
     pooled = light.select(F.sum("target")).first()[0]
-    own = targets.sparkSession.createDataFrame(
-        [(row.source, stream) for stream, row in enumerate(heavy)],
-        project(wanted, "source", stream="0").schema,
-    )
+    numbered = [row.source for row in heavy], range(len(heavy))
+    schema = f"source {dict(wanted.dtypes)['source']}, stream int"
+    own = small_table(targets.sparkSession, numbered, schema)
     streams = stack(own, project(light, "source", stream=f"{len(heavy)}", pooled_target="target"))
     streams = project(streams, "stream", "pooled_target", origin="struct(source)")
     return streams, [row.target for row in heavy] + ([pooled] if pooled else []), bool(pooled)
@@ -151,7 +151,7 @@ def _with_slots(rows: DataFrame, shares: list[int], slots_per_task: int) -> Data
     Once every stream has had its share, all are level and the schedule starts another lap.
     """
     spark, period = rows.sparkSession, sum(shares)
-    listed = spark.createDataFrame(list(enumerate(shares)), "stream int, share long")
+    listed = small_table(spark, [range(len(shares)), shares], "stream int, share long")
     rows = derive(rows.join(F.broadcast(listed), "stream"), turn="block % share")
     granted = rows.join(grants(spark, shares, slots_per_task), ["stream", "turn"])
     lap = f"block DIV share * {period}"
