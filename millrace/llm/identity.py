@@ -12,7 +12,7 @@ def document_key() -> Column:
 
 
 def spare_name(df: DataFrame, name: str) -> str:
-    """A name for a working column that ``df`` does not have."""
+    """A name for a temporary column that ``df`` does not have."""
     taken = {column.lower() for column in df.columns}
     while name in taken:
         name = f"_{name}"
