@@ -68,6 +68,17 @@ def map_texts(
     return map_batches(texts, lambda batches: map(compute, slices(batches)), schema)
 
 
+def map_groups(
+    df: DataFrame, key: str, compute: Callable[[pa.RecordBatch], Columns], schema: str
+) -> DataFrame:
+    """The rows that ``compute`` makes of slices of whole groups, sorted by their integer ``key``.
+
+    Many small groups share one call. The caller must see to it that no group is large.
+    """
+    grouped = df.repartition(key).sortWithinPartitions(key)
+    return map_batches(grouped, lambda batches: map(compute, _whole_groups(batches, key)), schema)
+
+
 def small_table(spark: SparkSession, columns: Columns, schema: str) -> DataFrame:
     """A table of values at hand. One made of Python rows would start a second pool of workers."""
     batch = _as_batch(columns, to_arrow_schema(schema_of(schema)))
@@ -90,6 +101,21 @@ def lists_of_structs(offsets: np.ndarray, **fields: np.ndarray | pa.Array) -> pa
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), entries)
 
 
+def _whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    held: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        keys, taken = batch[key].to_numpy(), 0
+        before = held[-1][key][-1].as_py() if held else keys[0]
+        starts = np.flatnonzero(keys != np.append(before, keys[:-1]))
+        rows_at_once = max(SLICE_BYTES * len(batch) // batch.nbytes, 1)
+        for start in starts[np.diff(starts // rows_at_once, prepend=-1) > 0].tolist():
+            yield pa.concat_batches([*held, batch.slice(taken, start - taken)])
+            held, taken = [], start
+        held.append(batch.slice(taken))
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _as_batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
     arrays = [
         values.cast(field.type) if isinstance(values, pa.Array) else pa.array(values, field.type)
