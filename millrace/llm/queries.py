@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm import mixing, packing, pii, simhash, token_counts
+from millrace.llm import merkle, minhash, mixing, packing, pii, simhash, token_counts, whitening
 from millrace.llm.chat import Template, assemble, format_segments
 from millrace.llm.neighbours import nearest_neighbours
 from millrace.llm.quality_classifier import fit_quality_model, score_quality
@@ -122,6 +122,64 @@ def chat_read_back(turns: DataFrame, template: Template = Template()) -> DataFra
     )
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 32 strongest whitened components of every embedding, taken in steps of 1/64.
+
+    ``deviation`` is exactly n squared times the squared distance from the mean, or null where that
+    exceeds a long. A vector whose steps exceed a long is dropped like one that is not finite.
+    """
+    step = "IF(abs(double(c)) < 1e17, floor(64 * double(c)) + 1000000, NULL)"
+    embeddings = read_table(spark, data_dir, "embeddings")
+    stepped = project(embeddings, "vec_id", x=f"transform(embedding, c -> {step})")
+    vectors = whitening.index_vectors(stepped, "x")
+    model = whitening.fit_whitening(vectors, n_components=32)
+    whitened = whitening.whiten(vectors, model)
+    gaps = "zip_with(x, sums, (entry, total) -> try_subtract(try_multiply(n, entry), total))"
+    rows = derive(
+        whitened.rows,
+        n=F.lit(vectors.n).cast("long"),
+        sums=F.lit(vectors.sums).cast("array<long>"),
+        shares=F.lit(model.explained).cast("array<double>"),
+    )
+    squares = f"aggregate({gaps}, 0L, (total, gap) -> try_add(total, try_multiply(gap, gap)))"
+    rows = derive(rows, deviation=squares).selectExpr("*", "posexplode(whitened) AS (place, value)")
+    return project(
+        rows,
+        "vec_id",
+        component="place + 1",
+        n="n",
+        deviation="deviation",
+        whitened="value",
+        explained="shares[place]",
+        identity_error=F.lit(whitening.identity_error(whitened)),
+    )
+
+
+def minhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of shingles, and the smallest id among its near duplicates."""
+    docs = read_table(spark, data_dir, "documents")
+    groups = minhash.near_duplicate_groups(docs, minhash.Similarity(shingle_words=4, percent=80))
+    return project(groups, "doc_id", "n_shingles", "component_id", kept="doc_id <=> component_id")
+
+
+def checked_copies(docs: DataFrame, copied_text: Column) -> DataFrame:
+    """Build the manifest of documents, and hold a copy of each, with another text, to its proof."""
+    copy = merkle.leaf_hash([*merkle.DOCUMENT_FIELDS[:-1], copied_text])
+    changed = F.when(~copied_text.eqNullSafe(F.col("text")), copy)
+    proven = merkle.build_manifest(docs, kept=changed).proofs()
+    siblings = "array_join(transform(proof, step -> concat(step.before, step.after)), '')"
+    checked = project(
+        proven.withColumnRenamed("id", "doc_id"),
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        proof_sha256=f"sha2({siblings}, 256)",
+        folded_root=merkle.fold_proof("coalesce(kept, leaf)"),
+    )
+    return derive(checked, verified="folded_root = root")
+
+
 def _listed(spans: str) -> Column:
     each = f"transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end))"
     return F.expr(f"array_join({each}, ',')")
