@@ -45,13 +45,14 @@ def top_k(df: DataFrame, measure: str, tiebreak: Sequence[str], k: int) -> DataF
     return ranked.selectExpr("index + 1 AS rank", "place.row.*")
 
 
-def in_ranges(df: DataFrame, order: Order, name: str) -> DataFrame:
+def in_ranges(df: DataFrame, order: Order, name: str, count: int | None = None) -> DataFrame:
     """Cut the rows, in ``order``, into ranges of even size, and add each one's number as ``name``.
 
     The bounds come from sampling, so the result is materialized: a retried task, or a second
-    reader, must not see other bounds.
+    reader, must not see other bounds. Without a ``count`` of ranges, Spark chooses one.
     """
-    return materialize(df.repartitionByRange(*order).withColumn(name, F.spark_partition_id()))
+    ranged = df.repartitionByRange(count, *order) if count else df.repartitionByRange(*order)
+    return materialize(ranged.withColumn(name, F.spark_partition_id()))
 
 
 def running_sum(
