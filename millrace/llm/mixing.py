@@ -5,7 +5,6 @@ Each source is shuffled and cut into blocks of documents, and the mix takes one
 weight, however long the mix, so training can stop anywhere.
 """
 
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -13,12 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.batches import small_table
-from millrace.llm.identity import document_key, pick_documents, spare_name
-from millrace.llm.pfair import grants
+from millrace.llm.identity import document_key, pick_documents
+from millrace.llm.pfair import earliest_deadline_first, with_windows
 from millrace.operators.aggregates import per_key, summarize
-from millrace.operators.columns import derive, project, stack
+from millrace.operators.columns import derive, project
 from millrace.operators.ranking import running_sum
-from millrace.workspace import materialize, materialize_and_measure
+from millrace.workspace import materialize, materialize_and_measure, parallelism
+
+# Targets are taken to a millionth, so that weights are ratios of whole numbers.
+_SHARES_PER_UNIT = 10**6
 
 
 @dataclass(frozen=True)
@@ -38,6 +40,10 @@ class Blocks:
         return f"greatest(bigint({self.measure}), 1)"
 
 
+# Training consumes tokens, which follow a text's bytes. A block is about one long sequence.
+BY_LENGTH = Blocks("octet_length(text)", 16_384)
+
+
 def fixed_targets(
     spark: SparkSession, weights: Mapping[str | None, float], total: int
 ) -> DataFrame:
@@ -65,95 +71,73 @@ def schedule_sources(
     docs: DataFrame,
     targets: DataFrame,
     blocks: Blocks = Blocks(),
-    pooled_below: float = 1e-5,
     slots_per_task: int = 1 << 18,
     seed: int = 0,
 ) -> DataFrame:
     """Place every document in a mix, given each ``source`` with its ``target`` amount.
 
-    A row has ``doc_id``, ``source``, its ``weight`` as scheduled, the document's ``block`` with its
-    ``release``, ``deadline`` and ``slot``, its ``position`` and its ``key``. Targets are rounded up
-    to whole blocks. ``in_mix`` marks the slots up to their sum; later ones keep the same weights.
+    A row has ``doc_id``, ``source``, the source's ``weight``, the document's ``amount``, its
+    ``block`` with that one's ``release``, ``deadline`` and ``slot``, its ``position`` and its
+    ``key``. A weight is exactly the source's part of all targets, however many sources there are.
+    ``in_mix`` marks the slots up to the sum of the targets; later ones keep the same weights.
 
-    A source that runs out leaves its slots empty, and one without a positive target is not placed.
-    A null source is a source like any other, and several targets of one source add up. Rows with
-    the same id and text are one document, of the source that sorts first. Null and empty texts are
-    placed like any other, further columns are ignored, and an empty table gives no rows.
-
-    Sources with a weight under ``pooled_below`` share their blocks and one weight, which bounds
-    what a task must know. The bound of one block holds for that pool, in which each of them is
-    spread evenly up to its own target. ``slots_per_task`` has no effect on the result.
+    A source that runs out leaves slots empty, and one without a positive target is not placed. A
+    null source is a source like any other, and several targets of one source add up. Rows with the
+    same id and text are one document, of the source that sorts first. Null, empty and very long
+    texts are placed like any other, further columns are ignored, and an empty table gives no rows.
+    ``slots_per_task`` has no effect on the result.
     """
-    if min(blocks.size, slots_per_task) < 1 or pooled_below <= 0:
-        raise ValueError("the block size, slots_per_task and pooled_below must be positive")
-    streams, amounts, has_pool = _streams(targets, pooled_below)
-    shares = [max(math.ceil(round(amount / blocks.size, 6)), 1) for amount in amounts]
+    if min(blocks.size, slots_per_task) < 1:
+        raise ValueError("the block size and slots_per_task must be positive")
+    shares, period = _shares(targets)
     rows = project(docs, "source", key=document_key(), amount=blocks.amount)
     rows = summarize(rows, ["key"], source="min(source)", amount="min(amount)")
-    rows = materialize(derive(rows, origin="struct(source)").join(streams, "origin", "left"))
-    shuffled = derive(rows.where("stream IS NOT NULL"), pace="0D", draw=f"xxhash64(key, {seed})")
-    shuffled = _pace_pool(shuffled, seed) if has_pool else shuffled
-    queued = running_sum(shuffled, ["stream"], ["pace", "draw", "key"], "amount", "through")
+    rows = materialize(derive(rows, stream="struct(source)", draw=f"xxhash64(key, {seed})"))
+    queued = running_sum(rows, ["stream"], ["draw", "key"], "amount", "through")
     queued = derive(queued, before="through - amount", block=f"before DIV {blocks.size}")
+    queued = materialize(queued.join(shares, "stream", "left"))
+    due = with_windows(_blocks(queued, shares, blocks.size, slots_per_task), period)
+    # Spark would size the slots by the few streams and broadcast them, but they grow with the mix.
+    slots = earliest_deadline_first(due, slots_per_task).hint("merge")
     placed = derive(
-        _with_slots(queued, shares, slots_per_task),
-        position=f"slot * {blocks.size} + before % {blocks.size}",
-        in_mix=f"slot < {sum(shares)}",
+        queued.join(slots, ["stream", "block"], "left"),
+        doc_id="key.id",
+        weight=f"double(share) / {max(period, 1)}D",
+        position=f"try_add(try_multiply(slot, {blocks.size}), before % {blocks.size})",
+        in_mix=f"coalesce(slot < {-(-period // (blocks.size * _SHARES_PER_UNIT))}, false)",
     )
-    return stack(placed, derive(rows.where("stream IS NULL"), in_mix="false")).selectExpr(
-        "key.id AS doc_id", "source", "weight", "block", "release", "deadline", "slot", "position",
+    return placed.select(
+        "doc_id", "source", "weight", "amount", "block", "release", "deadline", "slot", "position",
         "in_mix", "key",
     )
 
 
 def mix_sources(docs: DataFrame, targets: DataFrame, blocks: Blocks = Blocks()) -> DataFrame:
-    """The documents that :func:`schedule_sources` takes into the mix, in the order of the mix."""
-    position = spare_name(docs, "_position")
-    taken = schedule_sources(docs, targets, blocks).where("in_mix")
-    picked = pick_documents(docs, project(taken, "key", **{position: "position"}))
-    return picked.orderBy(position).drop(position)
-
+    """The documents that :func:`schedule_sources` takes into the mix, in the order of the mix.
 
-def _streams(targets: DataFrame, pooled_below: float) -> tuple[DataFrame, list[float], bool]:
-    """The ``stream`` of each source, the target of each stream, and whether the last is a pool.
-
-    There are at most ``1 / pooled_below`` streams besides the pool, however many sources there are.
-    The sources in the pool have a ``pooled_target``.
-    """
-    wanted = per_key(targets.where("target > 0"), ["source"], target="double(sum(target))")
-    wanted, found = materialize_and_measure(wanted, total="coalesce(sum(target), 0)")
-    is_heavy = F.col("target") >= found["total"] * pooled_below
-    heavy, light = wanted.where(is_heavy).orderBy("source").collect(), wanted.where(~is_heavy)
-    pooled = light.select(F.sum("target")).first()[0]
-    numbered = [row.source for row in heavy], range(len(heavy))
-    schema = f"source {dict(wanted.dtypes)['source']}, stream int"
-    own = small_table(targets.sparkSession, numbered, schema)
-    streams = stack(own, project(light, "source", stream=f"{len(heavy)}", pooled_target="target"))
-    streams = project(streams, "stream", "pooled_target", origin="struct(source)")
-    return streams, [row.target for row in heavy] + ([pooled] if pooled else []), bool(pooled)
-
-
-def _pace_pool(rows: DataFrame, seed: int) -> DataFrame:
-    """Set the ``pace`` of pooled documents to the part of their source's target that they reach.
-
-    Each source has a phase of its own, so that sources with equal targets do not come in a clump.
+    That order is also in the column ``mix_position``, which is added or replaced.
     """
-    pooled = rows.where("pooled_target IS NOT NULL")
-    pooled = running_sum(pooled, ["origin"], ["draw", "key"], "amount", "reached")
-    phase = f"(pmod(xxhash64(source, {seed}), 65536) + 0.5D) / 65536"
-    paced = derive(pooled, pace=f"(reached - amount * {phase}) / pooled_target")
-    return stack(rows.where("pooled_target IS NULL"), paced.select(rows.columns))
-
+    taken = schedule_sources(docs, targets, blocks).where("in_mix")
+    places = project(taken, "key", mix_position="position")
+    return pick_documents(docs.drop("mix_position"), places).orderBy("mix_position")
 
-def _with_slots(rows: DataFrame, shares: list[int], slots_per_task: int) -> DataFrame:
-    """Add the ``weight`` of each row's ``stream``, and the window and ``slot`` of its ``block``.
 
-    Once every stream has had its share, all are level and the schedule starts another lap.
-    """
-    spark, period = rows.sparkSession, sum(shares)
-    listed = small_table(spark, [range(len(shares)), shares], "stream int, share long")
-    rows = derive(rows.join(F.broadcast(listed), "stream"), turn="block % share")
-    granted = rows.join(grants(spark, shares, slots_per_task), ["stream", "turn"])
-    lap = f"block DIV share * {period}"
-    times = {name: f"{lap} + {name}" for name in ("release", "deadline", "slot")}
-    return derive(granted, weight=f"share / {period}", **times)
+def _shares(targets: DataFrame) -> tuple[DataFrame, int]:
+    """Each wanted source as a ``stream`` with its whole ``share``, and the sum of all shares."""
+    share = f"sum((target::decimal(26,6) * {_SHARES_PER_UNIT})::decimal(26,0))"
+    shares = per_key(targets.where("target > 0"), ["source"], share=share).where("share > 0")
+    shares, found = materialize_and_measure(
+        project(shares, "share", stream="struct(source)"), period="string(coalesce(sum(share), 0))"
+    )
+    return shares, int(found["period"])
+
+
+def _blocks(queued: DataFrame, shares: DataFrame, size: int, at_once: int) -> DataFrame:
+    """Every block of every stream, up to the end of its documents or of its target."""
+    supplies = per_key(queued, ["stream"], filled=f"(max(through) - 1) DIV {size}")
+    last = f"greatest(filled, (share - 1) DIV {size * _SHARES_PER_UNIT})"
+    streams = derive(shares.join(supplies, "stream", "left"), last=last)
+    parts = derive(streams, first=f"explode(sequence(0, last, {at_once}))")
+    parts = parts.repartition(parallelism(queued.sparkSession), "stream", "first")
+    numbers = f"explode(sequence(first, least(first + {at_once - 1}, last)))"
+    return project(parts, "stream", "share", block=numbers)

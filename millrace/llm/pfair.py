@@ -4,82 +4,130 @@ Block j of a stream with weight w, counted from 0, is released at slot floor(j /
 before slot ceil((j + 1) / w). Every slot goes to the released block that is due first. After any t
 slots, each stream has then had within less than one block of w * t.
 
-Who has been served at a given slot follows from the weights alone. So tasks fill stretches of slots
-side by side, and together give just what one pass over all slots would.
+That rule is one queue over all blocks. It is shared out so that no task sees all blocks, all slots
+or all streams, and yet the slots are just those of a single pass:
+
+1. The blocks are cut into *bands* by deadline, and time into *stretches* by release.
+2. A band waits only for the bands before it, so the backlog of the first k bands is that of a plain
+   queue. A running maximum over a summary of each stretch gives it at the start of the next.
+3. From those backlogs, each stretch works out which of its slots go to which band.
+4. Each band hands its slots to its own blocks.
 """
 
 import heapq
-from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+import math
+from collections import Counter
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-
-from millrace.llm.batches import Columns, map_batches
-
-
-class Grant(NamedTuple):
-    """The slot of a stream's block number ``turn``, and the window in which it had to fall."""
-
-    stream: int
-    turn: int
-    release: int
-    deadline: int
-    slot: int
-
-
-def grants(spark: SparkSession, shares: Sequence[int], slots_per_task: int) -> DataFrame:
-    """One :class:`Grant` per slot, given how many blocks each stream is to get."""
-    period = sum(shares)
-
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            for start in batch["id"].to_pylist():
-                end = min(start + slots_per_task, period)
-                yield list(zip(*earliest_deadline_first(shares, start, end)))
-
-    tasks = max(_ceil_div(period, slots_per_task), 1)
-    schema = "stream int, turn long, release long, deadline long, slot long"
-    # Spark would size this table by its few starts and broadcast it, but it grows with the mix.
-    return map_batches(spark.range(0, period, slots_per_task, tasks), fill, schema).hint("merge")
-
-
-def earliest_deadline_first(shares: Sequence[int], start: int, end: int) -> Iterator[Grant]:
-    """The grants of the slots from ``start`` up to ``end``. Ties go to the stream listed first."""
-    period = sum(shares)
-    since, served = _lead_in(shares, start)
-    unreleased = sorted((n * period // shares[stream], stream) for stream, n in enumerate(served))
-    released = []
-    for slot in range(since, end):
-        while unreleased and unreleased[0][0] <= slot:
-            release, stream = heapq.heappop(unreleased)
-            deadline = _ceil_div((served[stream] + 1) * period, shares[stream])
-            heapq.heappush(released, (deadline, stream, release))
-        deadline, stream, release = heapq.heappop(released)
-        if slot >= start:
-            yield Grant(stream, served[stream], release, deadline, slot)
-        served[stream] += 1
-        heapq.heappush(unreleased, (served[stream] * period // shares[stream], stream))
-
-
-def _lead_in(shares: Sequence[int], start: int) -> tuple[int, list[int]]:
-    """An earlier slot and the blocks served by then, from which the state at ``start`` follows.
-
-    Blocks that are due by ``start`` go before all others, and their order does not change which
-    slots they leave free. They leave none until two streams have released a later block, as one
-    stream alone is never owed a whole slot. Up to there, any of them may count as served. So the
-    lead-in is no longer than a window of the second lightest stream.
+from pyspark.sql import DataFrame
+
+from millrace.llm.words import ranges
+from millrace.operators.aggregates import summarize
+from millrace.operators.columns import derive, project, stack
+from millrace.operators.ranking import in_ranges
+from millrace.shipping import share_code
+from millrace.workspace import materialize_and_measure
+
+# A slot, and a stretch, after all others.
+_END = 1 << 62
+_RUNS = pa.schema({"band": pa.int32(), "start": pa.int64(), "length": pa.int64()})
+
+
+def with_windows(blocks: DataFrame, period: int) -> DataFrame:
+    """Each ``stream`` and ``block`` with its ``release`` and ``deadline``, in whole numbers.
+
+    A stream's weight is its ``share`` of ``period``. A block due after 2**62 slots gets no window.
     """
-    period = sum(shares)
-    due = [share * start // period for share in shares]
-    since = max(heapq.nsmallest(2, (n * period // share for n, share in zip(due, shares))))
-    served = [share * since // period for share in shares]
-    ready = [min(_ceil_div(share * since, period), n) for n, share in zip(due, shares)]
-    waiting = [stream for stream, n in enumerate(served) if n < ready[stream]]
-    for stream in waiting[: since - sum(served)]:
-        served[stream] += 1
-    return since, served
-
-
-def _ceil_div(dividend: int, divisor: int) -> int:
-    return -(-dividend // divisor)
+    whole = f"{period}BD"
+    return project(
+        blocks.where(f"(block + 1D) * {period}D / share < {_END}"),
+        "stream",
+        "block",
+        release=f"block * {whole} DIV share",
+        deadline=f"((block + 1) * {whole} - 1) DIV share + 1",
+    )
+
+
+def earliest_deadline_first(blocks: DataFrame, slots_per_task: int) -> DataFrame:
+    """Add each block's ``slot``. Ties go to the stream that sorts first."""
+    share_code(blocks.sparkSession)
+    blocks, found = materialize_and_measure(blocks, n="count(*)")
+    parts = max(math.ceil(found["n"] / slots_per_task), 1)
+    banded = in_ranges(blocks, ["deadline", "stream"], "band", parts)
+    arrivals = summarize(banded, ["release", "band"], n="count(*)")
+    arrivals = in_ranges(arrivals, ["release"], "stretch", parts)
+    waiting = stack(arrivals, _backlogs(arrivals, parts))
+    runs = waiting.groupBy("stretch").applyInArrow(_runs, "band int, start long, length long")
+    ranked = derive(banded, turn="row_number() OVER (PARTITION BY band ORDER BY deadline, stream)")
+    paired = ranked.groupBy("band").cogroup(runs.groupBy("band"))
+    return paired.applyInArrow(_hand_out, derive(blocks, slot="release").schema)
+
+
+def _backlogs(arrivals: DataFrame, n_bands: int) -> DataFrame:
+    """The blocks of each band that wait at the end of a stretch, as arrivals of the next."""
+
+    def summary(stretch: pa.Table) -> pa.Table:
+        until = stretch["release"].to_numpy().max()
+        left = _serve(stretch, until)[1]
+        arrived = np.zeros(n_bands, np.int64)
+        np.add.at(arrived, stretch["band"].to_numpy(), stretch["n"].to_numpy())
+        return pa.table(
+            {
+                "stretch": pa.repeat(stretch["stretch"][0], n_bands),
+                "release": np.full(n_bands, until),
+                "band": np.arange(n_bands, dtype=np.int32),
+                "arrived": arrived.cumsum(),
+                "left_alone": np.cumsum([left[band] for band in range(n_bands)]),
+            }
+        )
+
+    # All counts here are of a band together with those before it.
+    schema = "stretch int, release long, band int, arrived long, left_alone long"
+    summaries = arrivals.groupBy("stretch").applyInArrow(summary, schema)
+    so_far = "OVER (PARTITION BY band ORDER BY stretch)"
+    net = derive(summaries, surplus=f"sum(arrived) {so_far} - release")
+    carried = project(
+        net,
+        "release",
+        "band",
+        backlog=f"surplus + max(left_alone - surplus) {so_far}",
+        stretch=f"coalesce(lead(stretch) {so_far}, {_END})",
+    )
+    own = "backlog - lag(backlog, 1, 0) OVER (PARTITION BY stretch ORDER BY band)"
+    return project(carried, "stretch", "release", "band", n=own).where("n > 0")
+
+
+def _runs(stretch: pa.Table) -> pa.Table:
+    is_final = stretch["stretch"][0].as_py() == _END
+    runs, _ = _serve(stretch, _END if is_final else stretch["release"].to_numpy().max())
+    return pa.table(list(map(list, zip(*runs))), schema=_RUNS) if runs else _RUNS.empty_table()
+
+
+def _serve(arrivals: pa.Table, until: int) -> tuple[list[tuple[int, int, int]], Counter]:
+    """The runs of slots before ``until`` as band, start and length, and what then still waits."""
+    events = sorted(zip(*(arrivals[name].to_pylist() for name in ("release", "band", "n"))))
+    runs, waiting, bands = [], Counter(), []
+    for (slot, band, n), (following, *_) in zip(events, [*events[1:], (until,)]):
+        if not waiting[band]:
+            heapq.heappush(bands, band)
+        waiting[band] += n
+        while bands and slot < following:
+            length = min(waiting[bands[0]], following - slot)
+            runs.append((bands[0], slot, length))
+            slot += length
+            waiting[bands[0]] -= length
+            if not waiting[bands[0]]:
+                heapq.heappop(bands)
+    return runs, waiting
+
+
+def _hand_out(band: pa.Table, runs: pa.Table) -> pa.Table:
+    band, runs = band.sort_by("turn").drop_columns(["band", "turn"]), runs.sort_by("start")
+    unreleased = sorted(zip(band["release"].to_pylist(), range(len(band))), reverse=True)
+    released, slots = [], np.empty(len(band), np.int64)
+    for slot in ranges(runs["start"].to_numpy(), runs["length"].to_numpy()).tolist():
+        while unreleased and unreleased[-1][0] <= slot:
+            heapq.heappush(released, unreleased.pop()[1])
+        slots[heapq.heappop(released)] = slot
+    return band.append_column("slot", pa.array(slots))

@@ -74,9 +74,10 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's place in a mix in which the large sources are tempered."""
+    """Every document's place in a mix by length in which the large sources are tempered."""
     docs = read_table(spark, data_dir, "documents")
-    return mixing.schedule_sources(docs, mixing.tempered_targets(docs)).drop("key")
+    targets = mixing.tempered_targets(docs, blocks=mixing.BY_LENGTH)
+    return mixing.schedule_sources(docs, targets, mixing.BY_LENGTH).drop("key")
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

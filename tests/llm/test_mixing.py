@@ -1,5 +1,7 @@
 from collections import Counter
+from fractions import Fraction
 
+import pytest
 from pyspark.sql import functions as F
 
 from millrace.llm.mixing import (
@@ -9,6 +11,7 @@ from millrace.llm.mixing import (
     schedule_sources,
     tempered_targets,
 )
+from tests.llm.test_pfair import slot_by_slot
 
 SCHEMA = "doc_id long, text string, source string"
 
@@ -41,7 +44,7 @@ def test_tempering_thins_out_only_large_sources(spark):
     assert dict(tempered_targets(docs).collect()) == expected
     mixed = mix_sources(docs, tempered_targets(docs), Blocks(size=1))
     order = [row.source for row in mixed.collect()]
-    assert mixed.columns == docs.columns and Counter(order) == expected
+    assert mixed.columns == [*docs.columns, "mix_position"] and Counter(order) == expected
     assert all(abs(order[:n].count("huge") - n * 2 / 3) < 1 for n in range(len(order)))
 
 
@@ -55,19 +58,37 @@ def test_a_mix_by_characters_takes_more_of_the_shorter_documents(spark):
 def test_any_number_of_light_sources_is_scheduled(spark):
     docs = sourced(spark, {"main": 1500, **{f"site {n}": 1 for n in range(1500)}})
     targets = docs.groupBy("source").agg(F.count("*").alias("target"))
-    rows = schedule_sources(docs, targets, pooled_below=0.001).collect()
-    assert {(row.weight, row.in_mix) for row in rows} == {(0.5, True)}
+    rows = schedule_sources(docs, targets, Blocks(size=1), slots_per_task=200).collect()
+    assert Counter((row.weight, row.in_mix) for row in rows) == {
+        (1 / 2, True): 1500,
+        (1 / 3000, True): 1500,
+    }
     assert sorted(row.position for row in rows) == list(range(3000))
 
 
-def test_pooled_sources_follow_their_targets_and_not_their_sizes(spark, many_partitions):
+def test_light_sources_follow_their_targets_and_not_their_sizes(spark, many_partitions):
     wanted = {"main": 360, "plenty": 10, None: 30}
     docs = sourced(spark, {"main": 360, "plenty": 900, None: 30})
-    placed = schedule_sources(docs, fixed_targets(spark, wanted, 400), pooled_below=0.1)
+    placed = schedule_sources(docs, fixed_targets(spark, wanted, 400), Blocks(size=2))
     order = [row.source for row in placed.where("in_mix").orderBy("position").collect()]
     assert Counter(order) == wanted
     for source, target in wanted.items():
-        assert all(abs(order[:n].count(source) - n * target / 400) < 4 for n in range(400))
+        assert all(abs(order[:n].count(source) - n * target / 400) < 2 for n in range(400))
+
+
+@pytest.mark.parametrize("total", [1000, 1237])
+def test_targets_that_are_no_whole_blocks_keep_the_requested_weights(spark, total):
+    shares = {"main": 900, **{f"site {n:03d}": 1 for n in range(100)}}
+    docs = sourced(spark, {source: max(2 * share, 8) for source, share in shares.items()})
+    placed = schedule_sources(docs, fixed_targets(spark, shares, total), slots_per_task=50)
+    rows = placed.orderBy("position").collect()
+    order, served = [row.source for row in rows if row.in_mix], Counter()
+    assert total <= len(order) < total + 4 and abs(order.count("main") - 0.9 * total) < 4
+    for taken, source in enumerate(order, 1):
+        served[source] += 1
+        assert all(abs(served[s] - Fraction(n * taken, 1000)) < 4 for s, n in shares.items())
+    expected = slot_by_slot(shares, {s: max(2 * share, 8) // 4 for s, share in shares.items()})
+    assert {(row.source, row.block): row.slot for row in rows} == expected
 
 
 def test_a_long_mix_keeps_the_exact_weights_and_takes_a_small_source_whole(spark):

@@ -1,44 +1,70 @@
+import math
+import random
+from collections import Counter
 from fractions import Fraction
+from itertools import count
 
-from hypothesis import given, settings
-from hypothesis import strategies as st
+import pytest
 
-from millrace.llm.pfair import earliest_deadline_first, grants
+from millrace.llm.pfair import earliest_deadline_first, with_windows
 
-SHARES = st.lists(st.integers(1, 30) | st.integers(1, 3), min_size=1, max_size=9)
+BLOCKS = "stream int, share long, block long"
 
 
-@settings(deadline=None)
-@given(SHARES)
-def test_no_stream_is_ever_a_whole_block_ahead_or_behind(shares):
-    period, served = sum(shares), [0] * len(shares)
-    for slot, grant in enumerate(earliest_deadline_first(shares, 0, period)):
-        assert grant.release <= grant.slot == slot < grant.deadline
-        assert grant.turn == served[grant.stream]
-        served[grant.stream] += 1
-        for n, share in zip(served, shares):
-            assert abs(n - Fraction(share * (slot + 1), period)) < 1
-    assert served == shares
+def slot_by_slot(shares: dict, n_blocks: dict) -> dict[tuple, int]:
+    """The slot of each stream and block, by looking at every stream in every slot."""
+    weights = {stream: Fraction(share, sum(shares.values())) for stream, share in shares.items()}
+    served, slots = Counter(), {}
+    for slot in count():
+        if len(slots) == sum(n_blocks.values()):
+            return slots
+        ready = [
+            (math.ceil((served[stream] + 1) / weight), stream)
+            for stream, weight in weights.items()
+            if served[stream] < n_blocks[stream] and math.floor(served[stream] / weight) <= slot
+        ]
+        if ready:
+            _, stream = min(ready)
+            slots[stream, served[stream]] = slot
+            served[stream] += 1
 
 
-@settings(deadline=None)
-@given(SHARES)
-def test_starting_at_any_slot_gives_what_one_pass_does(shares):
-    period = sum(shares)
-    whole = list(earliest_deadline_first(shares, 0, period))
-    for start in range(period):
-        assert list(earliest_deadline_first(shares, start, period)) == whole[start:]
+def scheduled(spark, shares: dict, n_blocks: dict, slots_per_task: int) -> list:
+    rows = [(s, share, block) for s, share in shares.items() for block in range(n_blocks[s])]
+    due = with_windows(spark.createDataFrame(rows, BLOCKS), sum(shares.values()))
+    return earliest_deadline_first(due, slots_per_task).orderBy("slot").collect()
 
 
-def test_a_stretch_far_into_a_vast_mix_needs_no_pass_over_what_came_before():
-    shares, start = [7_000_000_000_003, 2_999_999_999_989, 10_000_000_019, 1], 6_543_210_987_654
-    whole = list(earliest_deadline_first(shares, start, start + 5000))
-    assert all(grant.release <= grant.slot < grant.deadline for grant in whole)
-    assert list(earliest_deadline_first(shares, start + 3000, start + 5000)) == whole[3000:]
+@pytest.mark.parametrize("seed, slots_per_task", [(0, 10**6), (1, 7), (2, 20), (3, 50)])
+def test_no_stream_is_ever_a_whole_block_ahead_or_behind(spark, seed, slots_per_task):
+    draw = random.Random(seed)
+    shares = dict(enumerate(draw.choices([1, 1, 1, 2, 3, 5, 17, 61], k=30)))
+    period, served = sum(shares.values()), Counter()
+    rows = scheduled(spark, shares, shares, slots_per_task)
+    for slot, row in enumerate(rows):
+        assert row.release <= row.slot == slot < row.deadline and row.block == served[row.stream]
+        served[row.stream] += 1
+        assert all(abs(served[s] - Fraction(n * (slot + 1), period)) < 1 for s, n in shares.items())
+    assert {(row.stream, row.block): row.slot for row in rows} == slot_by_slot(shares, shares)
+
 
+@pytest.mark.parametrize("seed", range(3))
+def test_streams_that_run_out_or_go_on_get_the_slots_of_one_pass(spark, seed):
+    draw = random.Random(seed)
+    shares = {stream: draw.randint(1, 40) for stream in range(12)}
+    n_blocks = {stream: draw.randint(0, 30) for stream in shares}
+    rows = scheduled(spark, shares, n_blocks, slots_per_task=9)
+    assert {(row.stream, row.block): row.slot for row in rows} == slot_by_slot(shares, n_blocks)
 
-def test_the_table_of_grants_is_whole_and_is_not_broadcast(spark, capsys):
-    table = grants(spark, [50, 31, 3, 1], slots_per_task=16)
-    assert table.collect() == list(earliest_deadline_first([50, 31, 3, 1], 0, 85))
-    spark.range(10**9).toDF("turn").join(table, "turn").explain()
-    assert "Broadcast" not in capsys.readouterr().out
+
+def test_windows_far_into_a_vast_mix_are_exact(spark):
+    shares, start = [7_000_000_000_003, 2_999_999_999_989, 10_000_000_019, 1], 6_543_210_987_654
+    period = sum(shares)
+    rows = [(s, n, n * start // period + j) for s, n in enumerate(shares) for j in range(50)]
+    due = with_windows(spark.createDataFrame(rows, BLOCKS), period)
+    found = earliest_deadline_first(due, 16).collect()
+    assert len({row.slot for row in found}) == len(rows)
+    for row in found:
+        weight = Fraction(shares[row.stream], period)
+        assert math.floor(row.block / weight) == row.release <= row.slot
+        assert math.ceil((row.block + 1) / weight) == row.deadline > row.slot

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from millrace.llm.mixing import BY_LENGTH
 from millrace.llm.tokenizing import ID_TYPE
 from millrace.workspace import store
 from tests.llm.corpus import ODD_TEXTS, prose
@@ -16,6 +17,10 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 CLASHING = "kept key leader fingerprint spans missing position block stream length ids stored_at"
 
 
+def bytes_by_source(rows) -> Counter:
+    return sum((Counter({row.source: len(row.text.encode())}) for row in rows), Counter())
+
+
 def test_the_decisions_of_every_stage_reach_the_sequences(spark, many_partitions):
     texts = {n: prose(n, 300) for n in range(60)}
     texts |= {60: texts[0], 61: texts[1].title().replace("É", "é"), 62: prose(62).upper(), 63: None}
@@ -25,13 +30,17 @@ def test_the_decisions_of_every_stage_reach_the_sequences(spark, many_partitions
     for name, stage in corpus_pipeline.STAGES:
         docs = store(stage(spark, docs, "unused"), name)
         results.append(docs.orderBy("_metadata.file_name", "_metadata.row_index").collect())
+        # No stage may depend on how the one before it was stored.
+        docs = docs.repartition(5, "doc_id")
     filtered, distinct, redacted, mixed, pieces = results
     assert sorted(row.doc_id for row in filtered) == list(range(62))
     assert sorted(row.doc_id for row in distinct) == list(range(60))
     changed = [row for row in redacted if row.text != texts[row.doc_id]]
     assert [(row.text[-8:], row.n_chars) for row in changed] == [(" [EMAIL]", len(texts[2]) - 6)]
-    sources = Counter(row.source for row in mixed)
-    assert abs(sources["small"] - 10) < 4 and abs(sources["large"] - (50 * 30) ** 0.5) < 4
+    offered, taken = bytes_by_source(redacted), bytes_by_source(mixed)
+    tempered = (offered["large"] * offered.total() / 2) ** 0.5
+    assert abs(taken["small"] - offered["small"]) < BY_LENGTH.size
+    assert abs(taken["large"] - tempered) < BY_LENGTH.size < offered["large"] - tempered
     for row in mixed:
         own = sorted((piece.start, piece.ids) for piece in pieces if piece.doc_id == row.doc_id)
         ids = np.frombuffer(b"".join(ids for _, ids in own), ID_TYPE)
@@ -48,6 +57,8 @@ def test_a_stage_takes_odd_rows_and_leaves_other_columns_alone(spark, name):
     docs = spark.createDataFrame(rows, DOCUMENTS)
     docs = docs.withColumns(dict.fromkeys(CLASHING.split(), F.lit("mine")))
     result = dict(corpus_pipeline.STAGES)[name](spark, docs, "unused")
+    if name == "source_mixing":
+        result = result.where("mix_position >= 0").drop("mix_position")
     found = result.collect()
     assert {50, None} <= {row.doc_id for row in found}
     if name != "packing":
@@ -55,6 +66,11 @@ def test_a_stage_takes_odd_rows_and_leaves_other_columns_alone(spark, name):
         assert {value for row in found for value in row[5:]} == {"mine"}
 
 
+def test_redaction_adds_no_length_to_a_table_without_one(spark):
+    docs = spark.createDataFrame([(1, "a@example.com")], "doc_id long, text string")
+    assert corpus_pipeline.redact_personal_data(spark, docs, "unused").collect() == [(1, "[EMAIL]")]
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     spark.createDataFrame([], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).select("sequence_id", "ids").collect() == []
