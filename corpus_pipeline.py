@@ -5,6 +5,7 @@ Its result is written as Parquet and read again, so a lost executor never costs
 
 Every stage reads whole texts of any length, and gives no rows for an empty table. All but the last
 return the columns that they were given, whatever further ones there are and however they are named.
+Mixing also sets ``mix_position``, which carries the order of the mix to the packing.
 """
 
 import argparse
@@ -36,35 +37,35 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind and bring ``n_chars`` up to date.
+    """Replace personal data by its kind, and bring ``n_chars`` up to date if the table has it.
 
     Every row stays, repeated ones too. A null text stays null and has a null length.
     """
-    return pii.redact(docs, pii.fit_span_model(docs)).withColumn(
-        "n_chars", F.length("text").cast("long")
-    )
+    lengths = {"n_chars": F.length("text").cast("long")} if "n_chars" in docs.columns else {}
+    return pii.redact(docs, pii.fit_span_model(docs)).withColumns(lengths)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out sources of more than the mean size, and interleave all at their target weights.
+    """Thin out sources with more text than the mean, and interleave all at their target weights.
 
     A null source, id or text counts like any other. Rows with the same id and text are taken once,
     and of two blocks that are due together, that of the source that sorts first goes first.
     """
-    return mixing.mix_sources(docs, mixing.tempered_targets(docs))
+    targets = mixing.tempered_targets(docs, blocks=mixing.BY_LENGTH)
+    return mixing.mix_sources(docs, targets, mixing.BY_LENGTH)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every row into sequences with their token ids. Each bucket keeps the order of the mix.
 
     A null or empty text is the end token alone, and repeated rows are each cut. Of the other
-    columns only ``doc_id`` and ``source`` are carried along, null or not.
+    columns only ``doc_id``, ``source`` and ``mix_position`` are carried along, null or not.
+    Documents that were not mixed go by their ids.
     """
-    file = F.input_file_name()
-    place = [F.length(file), file, F.input_file_block_start(), F.monotonically_increasing_id()]
-    stored = docs.select("doc_id", "source", "text", F.struct(place).alias("stored_at"))
-    pieces = packing.decompose(stored, training_vocabulary(), END_OF_DOCUMENT)
-    return packing.into_buckets(pieces, order=["stored_at"]).drop("stored_at")
+    order = ["mix_position", "doc_id"] if "mix_position" in docs.columns else ["doc_id"]
+    texts = docs.select(*reversed(order), "source", "text")
+    pieces = packing.decompose(texts, training_vocabulary(), END_OF_DOCUMENT)
+    return packing.into_buckets(pieces, order)
 
 
 STAGES = [
