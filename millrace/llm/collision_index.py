@@ -3,22 +3,34 @@
 The vectors are sorted along many random directions. Around a query's own place in each sorted array
 lies a window, and a vector collides with the query wherever it is inside. A near vector collides in
 most arrays, so those that reach a threshold are verified. The windows widen in place ("virtual
-rehashing") until the best verified vectors lie within the radius that the windows stand for.
+rehashing"), counting only what newly enters, until the best verified vectors lie within the radius
+that the windows stand for.
+
+One more coordinate brings vectors to the same length, which turns the largest inner product into
+the smallest distance. That blurs vectors much shorter than the longest, so each tier of lengths has
+arrays of its own (Huang et al., 2018).
 """
 
+import io
 import math
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 
-# Each sorted array is cut into so many pages, and a window takes whole pages.
-_PAGES = 256
-_QUERIES_AT_ONCE = 32
-# So many of an index's own vectors stand in for queries, to choose the first radius.
+from millrace.llm.words import ranges
+
+# A window takes whole pages of a sorted array.
+_PAGE = 32
+# No vector of a tier is shorter than this part of its longest.
+_TIER_RATIO = 0.8
+# So many of a tier's own vectors stand in for queries, to choose the first radius.
 _PROBES = 32
 _SMALLEST_RADIUS = 1e-6
+# Bounds on scores are widened by this part, so that rounding never costs a tie.
+SLACK = 1e-6
 
 
 @dataclass(frozen=True)
@@ -42,75 +54,146 @@ class Hashing:
         at_most = accumulate(math.comb(n, i) * p**i * (1 - p) ** (n - i) for i in range(n + 1))
         return next(count for count, chance in enumerate(at_most) if chance > self.miss_rate)
 
+    def directions(self, dimensions: int) -> np.ndarray:
+        """One row for each array, with a last entry for the added coordinate."""
+        return np.random.default_rng(self.seed).standard_normal((self.projections, dimensions + 1))
 
-class CollisionIndex:
-    """Vectors that are finite and not zero, under distinct ids.
 
-    One more coordinate brings them all to the same length. The largest inner product with a query
-    is then the smallest distance from it.
+class Tier(NamedTuple):
+    """The sorted arrays of ``size`` vectors, from number ``first`` of an index.
+
+    ``pages`` holds the pages of all arrays, one array after the other; the last of each is filled
+    up with the number ``size``. ``fences`` has a row per array with the first value of each page.
     """
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, hashing: Hashing):
-        by_id = np.argsort(ids)
-        self._ids, self._vectors, self._hashing = ids[by_id], vectors[by_id], hashing
-        self._longest = _lengths(vectors).max()
-        scaled = self._vectors / self._longest
+    first: int
+    size: int
+    longest: float
+    first_radius: float
+    pages: np.ndarray
+    fences: np.ndarray
+
+    @classmethod
+    def of(cls, vectors: np.ndarray, first: int, directions: np.ndarray) -> "Tier":
+        """Sort vectors of similar length."""
+        size, longest = len(vectors), lengths_of(vectors).max()
+        scaled = vectors / longest
         lift = np.sqrt(np.maximum(1 - np.square(scaled).sum(axis=1), 0))
-        shape = hashing.projections, vectors.shape[1] + 1
-        self._directions = np.random.default_rng(hashing.seed).standard_normal(shape)
-        projected = self._directions @ np.column_stack([scaled, lift]).T
+        projected = directions @ np.column_stack([scaled, lift]).T
         order = np.argsort(projected, axis=1)
-        self._sorted = np.take_along_axis(projected, order, axis=1)
-        self._page_at = (np.arange(len(ids)) * _PAGES // len(ids)).astype(np.uint8)
-        self._pages = np.empty(order.shape, np.uint8)
-        np.put_along_axis(self._pages, order, self._page_at, axis=1)
+        fences = np.take_along_axis(projected, order[:, ::_PAGE], axis=1).astype(np.float32)
+        pages = np.pad(order, [(0, 0), (0, -size % _PAGE)], constant_values=size)
+        scores = np.sort(units_of(scaled[:: math.ceil(size / _PROBES)]) @ scaled.T, axis=1)
+        radius = _distance(np.median(scores[:, max(size - 2, 0)]))
+        pages = pages.reshape(-1, _PAGE).astype(np.min_scalar_type(size))
+        return cls(first, size, longest, max(radius, _SMALLEST_RADIUS), pages, fences)
+
+    def collisions(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """How often each vector occurs from page ``low`` up to page ``high`` of each array."""
+        starts = np.arange(len(low)) * self.fences.shape[1] + low
+        entries = self.pages[ranges(starts, high - low)]
+        return np.bincount(entries.ravel(), minlength=self.size + 1)[:-1]
+
+
+class Windows:
+    """One query's two cursors in each array of a tier, and the ``counts`` between them."""
+
+    def __init__(self, tier: Tier, centers: np.ndarray, half_width: float):
+        self._tier, self._centers = tier, centers[:, None].astype(np.float32)
+        self._low, self._high = low, high = self._cursors(half_width)
+        start, end = np.zeros_like(low), np.full_like(low, tier.fences.shape[1])
+        if 2 * (high - low).sum() <= end.sum():
+            self.counts = tier.collisions(low, high)
+        else:
+            # It is shorter to walk what the windows leave out.
+            self.counts = len(low) - tier.collisions(start, low) - tier.collisions(high, end)
+
+    def widen(self, half_width: float) -> None:
+        """Move the cursors outwards, and count the entries that they pass."""
+        low, high = self._cursors(half_width)
+        self.counts += self._tier.collisions(low, self._low)
+        self.counts += self._tier.collisions(self._high, high)
+        self._low, self._high = low, high
+
+    def _cursors(self, half_width: float) -> tuple[np.ndarray, np.ndarray]:
+        inner, half = self._tier.fences[:, 1:], np.float32(half_width)
+        low = (inner < self._centers - half).sum(axis=1, dtype=np.int32)
+        return low, (inner <= self._centers + half).sum(axis=1, dtype=np.int32) + 1
+
+
+class CollisionIndex:
+    """Vectors that are finite and not zero, under distinct ids."""
+
+    def __init__(
+        self, ids: np.ndarray, vectors: np.ndarray, hashing: Hashing, tiers: list | None = None
+    ):
+        lengths = lengths_of(vectors)
+        order = np.lexsort((ids, -lengths))
+        self._ids, self._vectors, self._hashing = ids[order], vectors[order], hashing
+        self._directions = hashing.directions(vectors.shape[1])
+        self._tiers = tiers or list(self._sort_tiers(lengths[order]))
+
+    def to_bytes(self) -> bytes:
+        """The vectors with their sorted arrays."""
+        content = io.BytesIO()
+        np.savez(content, self._ids, self._vectors, *(part for t in self._tiers for part in t))
+        return content.getvalue()
+
+    @classmethod
+    def from_bytes(cls, content: bytes, hashing: Hashing) -> "CollisionIndex":
+        """An index that was built with ``hashing``. Nothing is projected again."""
+        ids, vectors, *parts = (part[()] for part in np.load(io.BytesIO(content)).values())
+        width = len(Tier._fields)
+        tiers = [Tier(*parts[at : at + width]) for at in range(0, len(parts), width)]
+        return cls(ids, vectors, hashing, tiers)
 
     def search(
-        self, query_ids: np.ndarray, queries: np.ndarray, k: int
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int, floors: np.ndarray | None = None
     ) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each query, the ids and exact scores of the ``k`` best found, without its own id."""
-        lengths = _lengths(queries)
-        centers = self._directions[:, :-1] @ (queries / lengths[:, None]).T
-        radii = np.full(len(queries), self._first_radius(k))
-        found = [(np.empty(0, np.int64), np.empty(0))] * len(queries)
-        settled = self._ids == query_ids[:, None]
-        active = np.arange(len(queries))
-        while len(active):
-            unfinished = []
-            for query, counts in zip(active, self._collisions(centers[:, active], radii[active])):
-                fresh = np.flatnonzero((counts >= self._hashing.threshold) & ~settled[query])
-                settled[query, fresh] = True
-                _, scores = found[query] = self._verify(queries[query], fresh, *found[query], k)
-                reach = self._distance(scores[-1] / lengths[query]) if len(scores) == k else np.inf
-                if reach > radii[query] and not settled[query].all():
-                    radii[query] = min(reach, radii[query] * self._growth(counts, k))
-                    unfinished.append(query)
-            active = np.array(unfinished, int)
-        return found
-
-    def _collisions(self, centers: np.ndarray, radii: np.ndarray):
-        """For each query in turn, in how many of its windows each vector lies."""
-        halves, last = self._hashing.half_width * radii, len(self._ids) - 1
-        lows, widths = np.empty(centers.shape, np.uint8), np.empty(centers.shape, np.uint8)
-        for array, center, low, width in zip(self._sorted, centers, lows, widths):
-            first = np.minimum(np.searchsorted(array, center - halves), last)
-            final = np.maximum(np.searchsorted(array, center + halves, "right") - 1, first)
-            low[:], width[:] = self._page_at[first], self._page_at[final] - self._page_at[first]
-        for start in range(0, len(radii), _QUERIES_AT_ONCE):
-            some = slice(start, start + _QUERIES_AT_ONCE)
-            shape = len(radii[some]), len(self._ids)
-            counts = np.zeros(shape, np.min_scalar_type(self._hashing.projections))
-            for pages, low, width in zip(self._pages, lows[:, some, None], widths[:, some, None]):
-                # A page before the window wraps around to a large number.
-                counts += (pages - low <= width).view(np.uint8)
-            yield from counts
+        """For each query, the ids and exact scores of the ``k`` best found, without its own id.
+
+        Scores under a query's floor are not looked for.
+        """
+        floors = np.full(len(queries), -np.inf) if floors is None else floors
+        asked = zip(query_ids, queries.astype(float), lengths_of(queries), floors)
+        return [self._search(*query, k) for query in asked]
+
+    def _search(
+        self, own_id: int, query: np.ndarray, length: float, floor: float, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        centers, half_width = self._directions[:, :-1] @ (query / length), self._hashing.half_width
+        ids, scores = np.empty(0, np.int64), np.empty(0)
+        for tier in self._tiers:
+            if floor / length / tier.longest > 1 + SLACK:
+                break
+            radius = min(tier.first_radius, _distance(floor / length / tier.longest))
+            windows = Windows(tier, centers, half_width * radius)
+            unverified = self._ids[tier.first : tier.first + tier.size] != own_id
+            while True:
+                fresh = np.flatnonzero((windows.counts >= self._hashing.threshold) & unverified)
+                unverified[fresh] = False
+                ids, scores = self._verify(query, tier.first + fresh, ids, scores, floor, k)
+                floor = scores[-1] if len(scores) == k else floor
+                reach = _distance(floor / length / tier.longest)
+                if reach <= radius or not unverified.any():
+                    break
+                radius = min(reach, radius * self._growth(windows.counts, k))
+                windows.widen(half_width * radius)
+        return ids, scores
 
     def _verify(
-        self, query: np.ndarray, fresh: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int
+        self,
+        query: np.ndarray,
+        fresh: np.ndarray,
+        ids: np.ndarray,
+        scores: np.ndarray,
+        floor: float,
+        k: int,
     ) -> tuple[np.ndarray, np.ndarray]:
         # Unlike a matrix product, this gives equal vectors equal scores wherever they stand.
-        scores = np.concatenate([scores, (self._vectors[fresh] * query).sum(axis=1)])
-        ids = np.concatenate([ids, self._ids[fresh]])
+        exact = (self._vectors[fresh] * query).sum(axis=1)
+        scores = np.concatenate([scores, exact[exact >= floor]])
+        ids = np.concatenate([ids, self._ids[fresh[exact >= floor]]])
         best = np.lexsort((ids, -scores))[:k]
         return ids[best], scores[best]
 
@@ -120,17 +203,25 @@ class CollisionIndex:
         runner_up = max(int(np.partition(counts, place)[place]), 1)
         return max(self._hashing.growth, self._hashing.threshold / runner_up)
 
-    def _first_radius(self, k: int) -> float:
-        probes = self._vectors[:: math.ceil(len(self._ids) / _PROBES)]
-        scores = np.sort(probes / _lengths(probes)[:, None] @ self._vectors.T, axis=1)
-        typical = np.median(scores[:, max(len(self._ids) - k - 1, 0)])
-        return max(self._distance(typical), _SMALLEST_RADIUS)
+    def _sort_tiers(self, lengths: np.ndarray):
+        first = 0
+        while first < len(lengths):
+            end = np.searchsorted(-lengths, -_TIER_RATIO * lengths[first], "right")
+            yield Tier.of(self._vectors[first:end], first, self._directions)
+            first = end
 
-    def _distance(self, unit_score: float) -> float:
-        return math.sqrt(max(2 - 2 * unit_score / self._longest, 0))
 
-
-def _lengths(vectors: np.ndarray) -> np.ndarray:
+def lengths_of(vectors: np.ndarray) -> np.ndarray:
     """Euclidean lengths, also of vectors whose squares a double cannot hold."""
-    largest = np.abs(vectors).max(axis=1)
+    largest = np.abs(vectors).max(axis=1).astype(float)
     return largest * np.linalg.norm(vectors / largest[:, None], axis=1)
+
+
+def units_of(vectors: np.ndarray) -> np.ndarray:
+    """The vectors scaled to length 1."""
+    return vectors / lengths_of(vectors)[:, None]
+
+
+def _distance(unit_score: float) -> float:
+    """How far apart two vectors of length 1 are, given their inner product."""
+    return math.sqrt(max(2 - 2 * unit_score, 0))

@@ -1,26 +1,164 @@
-"""Approximate nearest neighbours by inner product, over shards of a collision-counting index."""
+"""Approximate nearest neighbours by inner product, over shards of a collision-counting index.
+
+Vectors of similar direction form a region, which is cut into shards, the longest vectors first. A
+query searches the first shard of its own region. What it finds there sets a floor, and it then
+visits only the shards whose cones could hold a score at or above that floor. Where vectors have no
+structure, that is still every shard.
+"""
 
 import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.llm.collision_index import CollisionIndex, Hashing
-from millrace.operators.columns import derive, project
-from millrace.operators.ranking import first_per_key
+from millrace.llm.collision_index import CollisionIndex, Hashing, units_of
+from millrace.llm.cones import Cones, fit_axes
+from millrace.operators.aggregates import per_key
+from millrace.operators.columns import derive, project, stack
+from millrace.operators.ranking import first_per_key, running_sum
 from millrace.shipping import share_code
-from millrace.workspace import materialize_and_measure
+from millrace.workspace import materialize, materialize_and_measure, parallelism, store
 
-_USABLE = """
-    vec_id IS NOT NULL AND exists(embedding, x -> x <> 0)
-    AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('Infinity'))
-"""
-_CELL = ["shard", "block", "dimensions"]
+_REGION = ["dimensions", "region"]
+_SHARD = [*_REGION, "part"]
+_SHARD_FIELDS = "dimensions int, region int, part long"
+_CONES_FIELD = "cones array<struct<axis: array<double>, angle: double, longest: double>>"
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-# With more cells than this, a task takes several of them, one after the other.
-_MOST_TASKS = 100_000
+_VECTORS_PER_CONE, _SHARDS_PER_PAGE = 64, 256
+
+
+@dataclass(frozen=True)
+class Sharding:
+    """A task holds up to ``shard_size`` vectors and about ``block_size`` queries.
+
+    The axes of at most ``max_regions`` regions are fitted on ``sample_size`` vectors drawn by hash.
+    They only decide which vectors share a shard: every vector is indexed.
+    """
+
+    shard_size: int = 8192
+    block_size: int = 2048
+    max_regions: int = 1024
+    sample_size: int = 16_384
+
+
+@dataclass(frozen=True)
+class VectorIndex:
+    """Stored ``shards``, the ``directory`` of their cones, and the regions' axes by dimensions."""
+
+    shards: DataFrame
+    directory: DataFrame
+    axes: dict[int, np.ndarray]
+    hashing: Hashing
+    sharding: Sharding
+
+    def search(self, queries: DataFrame, k: int) -> DataFrame:
+        """See :func:`nearest_neighbours`."""
+        if k < 1:
+            raise ValueError("k must be at least 1")
+        queries = materialize(_with_regions(_usable(queries), self.axes))
+        at_home = store(self._visit(derive(queries, part="0L", floor="double('-inf')"), k))
+        floors = per_key(at_home, ["query_id"], floor=f"IF(count(*) = {k}, min(score), NULL)")
+        floored = queries.join(floors.withColumnRenamed("query_id", "vec_id"), "vec_id", "left")
+        visits = self.route(derive(floored, floor="coalesce(floor, double('-inf'))"))
+        found = stack(at_home, self._visit(visits, k))
+        best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(best_first).alias("rank")
+        return found.select("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
+
+    def route(self, queries: DataFrame) -> DataFrame:
+        """Each query once for every shard, other than its first, that may reach its ``floor``."""
+
+        def choose(page: pa.Table, block: pa.Table) -> pa.Table:
+            asked, floors, visits = _matrix(block), block["floor"].to_numpy(), []
+            for shard in page.to_batches(1):
+                cones = shard["cones"].flatten()
+                axes = cones.field("axis").flatten().to_numpy().reshape(len(cones), -1)
+                cones = Cones(axes, *(cones.field(name).to_numpy() for name in Cones._fields[1:]))
+                wanted = cones.bounds(asked).max(axis=1) >= floors
+                place = {name: pa.repeat(shard[name][0], wanted.sum()) for name in _SHARD}
+                askers = {name: block[name].filter(wanted) for name in ("vec_id", "home")}
+                visits.append(pa.table(place | askers))
+            return pa.concat_tables(visits)
+
+        queries = materialize(queries.withColumnRenamed("region", "home"))
+        askers = queries.join(per_key(self.directory, ["dimensions", "page"]), "dimensions")
+        schema = f"{_SHARD_FIELDS}, vec_id long, home int"
+        chosen = self._in_blocks(self.directory, askers, ["dimensions", "page"], choose, schema)
+        chosen = store(chosen.where("region <> home OR part > 0").drop("home"), "visits")
+        return chosen.join(queries.select("vec_id", "embedding", "floor"), "vec_id")
+
+    def _visit(self, visits: DataFrame, k: int) -> DataFrame:
+        hashing = self.hashing
+
+        def search(shard: pa.Table, block: pa.Table) -> pa.Table:
+            if not len(shard):
+                return _FOUND.empty_table()
+            index = CollisionIndex.from_bytes(shard["content"][0].as_py(), hashing)
+            query_ids, floors = block["vec_id"].to_numpy(), block["floor"].to_numpy()
+            ids, scores = zip(*index.search(query_ids, _matrix(block), k, floors))
+            askers = np.repeat(query_ids, [len(found) for found in ids])
+            return pa.table([askers, np.concatenate(ids), np.concatenate(scores)], schema=_FOUND)
+
+        schema = "query_id long, vec_id long, score double"
+        return self._in_blocks(self.shards, visits, _SHARD, search, schema)
+
+    def _in_blocks(
+        self,
+        stored: DataFrame,
+        queries: DataFrame,
+        keys: list[str],
+        answer: Callable[[pa.Table, pa.Table], pa.Table],
+        schema: str,
+    ) -> DataFrame:
+        """Bring the stored rows of each key together with each block of its queries."""
+        counts = per_key(queries, keys, blocks=f"ceil(count(*) / {self.sharding.block_size})")
+        dealt = derive(queries.join(counts, keys), block="pmod(xxhash64(vec_id), blocks)")
+        blocks, found = materialize_and_measure(per_key(dealt, [*keys, "block"]), n="count(*)")
+        # Spark would size the tasks by bytes, which says little about a search.
+        tasks = max(min(2 * found["n"], 64 * parallelism(queries.sparkSession)), 1)
+        left, right = (
+            side.toDF(*side.columns).repartition(tasks, *blocks.columns).groupBy(*blocks.columns)
+            for side in (stored.join(blocks, keys), dealt)
+        )
+        return left.cogroup(right).applyInArrow(answer, schema)
+
+
+def build_index(
+    vectors: DataFrame, hashing: Hashing = Hashing(), sharding: Sharding = Sharding()
+) -> VectorIndex:
+    """Index every usable vector, once, for any number of searches."""
+
+    def build(rows: pa.Table) -> pa.Table:
+        matrix = _matrix(rows)
+        content = CollisionIndex(rows["vec_id"].to_numpy(), matrix, hashing).to_bytes()
+        cones = Cones.around(matrix, math.ceil(len(rows) / _VECTORS_PER_CONE))
+        listed = [dict(zip(Cones._fields, cone)) for cone in zip(*cones)]
+        place = {name: rows[name][:1] for name in _SHARD}
+        return pa.table({**place, "content": [content], "cones": pa.array([listed], cone_lists)})
+
+    cone = {"axis": pa.list_(pa.float64()), "angle": pa.float64(), "longest": pa.float64()}
+    cone_lists = pa.list_(pa.struct(cone))
+    share_code(vectors.sparkSession)
+    vectors, found = materialize_and_measure(_usable(vectors), n="count(*)")
+    n_shards = max(math.ceil(found["n"] / sharding.shard_size), 1)
+    sample = vectors.orderBy(F.xxhash64("vec_id")).limit(sharding.sample_size).toArrow()
+    axes = {
+        dimensions: fit_axes(_matrix(rows), min(n_shards, sharding.max_regions))
+        for dimensions, rows in _by_dimensions(sample)
+    }
+    parts = _cut_regions(materialize(_with_regions(vectors, axes)), sharding.shard_size)
+    schema = f"{_SHARD_FIELDS}, content binary, {_CONES_FIELD}"
+    grouped = parts.repartition(2 * n_shards, *_SHARD).groupBy(*_SHARD)
+    shards = materialize(grouped.applyInArrow(build, schema))
+    page = f"pmod(xxhash64(region, part), {math.ceil(n_shards / _SHARDS_PER_PAGE)})"
+    directory = store(project(shards, *_SHARD, "cones", page=page), "directory")
+    # A checkpoint has no size of its own, and a few rows of it are many megabytes.
+    return VectorIndex(shards.drop("cones").hint("merge"), directory, axes, hashing, sharding)
 
 
 def nearest_neighbours(
@@ -28,8 +166,7 @@ def nearest_neighbours(
     queries: DataFrame,
     k: int,
     hashing: Hashing = Hashing(),
-    shard_size: int = 8192,
-    block_size: int = 8192,
+    sharding: Sharding = Sharding(),
 ) -> DataFrame:
     """Each query's ``k`` nearest found: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
@@ -37,46 +174,46 @@ def nearest_neighbours(
     inner product in double precision, and ties go to the smaller id. A query never finds its own
     id, nor a vector of another length; it gets all others if there are no more than ``k``. A row
     takes no part if its id or vector is null, or the vector is zero or has a null or non-finite
-    component. Of rows with one id, that with the vector that sorts first counts.
-
-    Every vector is indexed. A task holds one shard of about ``shard_size`` vectors and one block of
-    about ``block_size`` queries. Both are dealt by id, so a crowd of copies is spread evenly.
+    component. Of rows with one id, that with the vector that sorts first counts. If either table is
+    empty, so is the result.
     """
-    if k < 1:
-        raise ValueError("k must be at least 1")
-    share_code(vectors.sparkSession)
-    vectors, shards = _deal(vectors, "shard", shard_size)
-    queries, blocks = _deal(queries, "block", block_size)
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not len(shard) or not len(block):
-            return _FOUND.empty_table()
-        query_ids, asked = _as_arrays(block)
-        ids, scores = zip(*CollisionIndex(*_as_arrays(shard), hashing).search(query_ids, asked, k))
-        askers = np.repeat(query_ids, [len(found) for found in ids])
-        return pa.table([askers, np.concatenate(ids), np.concatenate(scores)], schema=_FOUND)
-
-    def in_cells(rows: DataFrame, across: str, count: int):
-        copies = rows.withColumn(across, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
-        # Spark would size the tasks by bytes, which says little about a search.
-        return copies.repartition(min(4 * shards * blocks, _MOST_TASKS), *_CELL).groupBy(*_CELL)
+    return build_index(vectors, hashing, sharding).search(queries, k)
+
+
+def _usable(rows: DataFrame) -> DataFrame:
+    typed = project(rows, "embedding", vec_id="bigint(vec_id)", dimensions="size(embedding)")
+    usable = typed.where(
+        """vec_id IS NOT NULL AND exists(embedding, x -> x <> 0)
+           AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('Infinity'))"""
+    )
+    return first_per_key(usable, ["vec_id"], ["embedding"])
+
+
+def _with_regions(vectors: DataFrame, axes: dict[int, np.ndarray]) -> DataFrame:
+    """Add the nearest axis as ``region``. Vectors of a length that has no axes share one."""
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for dimensions, rows in _by_dimensions(batch):
+                own = axes.get(dimensions, np.ones((1, dimensions)))
+                nearest = (units_of(_matrix(rows)) @ own.T).argmax(axis=1)
+                yield rows.append_column("region", pa.array(nearest, pa.int32()))
+
+    return vectors.mapInArrow(assign, derive(vectors, region="dimensions").schema)
+
 
-    cells = in_cells(vectors, "block", blocks).cogroup(in_cells(queries, "shard", shards))
-    found = cells.applyInArrow(search, "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")
+def _cut_regions(vectors: DataFrame, shard_size: int) -> DataFrame:
+    """Cut each region into even parts, however many copies of a vector it holds."""
+    order = [F.desc(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x)), "vec_id"]
+    counted = running_sum(vectors, _REGION, order, "1L", "n")
+    parts = derive(counted, part=f"(n - 1) * ceil(n_total / {shard_size}) DIV n_total")
+    return parts.select(*_SHARD, "vec_id", "embedding")
 
 
-def _deal(rows: DataFrame, part: str, part_size: int) -> tuple[DataFrame, int]:
-    """The usable rows with the number of their part, and how many parts there are."""
-    typed = project(rows, "embedding", vec_id="bigint(vec_id)")
-    usable = first_per_key(typed.where(_USABLE), ["vec_id"], ["embedding"])
-    usable, found = materialize_and_measure(usable, n="count(*)")
-    parts = max(math.ceil(found["n"] / part_size), 1)
-    place = {part: f"int(pmod(xxhash64('{part}', vec_id), {parts}))"}
-    return derive(usable, dimensions="size(embedding)", **place), parts
+def _by_dimensions(rows: pa.Table | pa.RecordBatch):
+    for dimensions in rows["dimensions"].unique().to_pylist():
+        yield dimensions, rows.filter(pc.equal(rows["dimensions"], dimensions))
 
 
-def _as_arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    components = rows["embedding"].combine_chunks().flatten().cast(pa.float64()).to_numpy()
-    return rows["vec_id"].to_numpy(), components.reshape(len(rows), -1)
+def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return pc.list_flatten(rows["embedding"]).to_numpy().reshape(len(rows), -1)

@@ -1,10 +1,12 @@
 import numpy as np
 import pytest
 
-from millrace.llm.collision_index import CollisionIndex, Hashing
-from millrace.llm.neighbours import nearest_neighbours
+from millrace.llm.collision_index import CollisionIndex, Hashing, Tier, Windows
+from millrace.llm.cones import Cones
+from millrace.llm.neighbours import Sharding, VectorIndex, build_index, nearest_neighbours
 
 SCHEMA = "vec_id long, embedding array<double>"
+SHAPES = ["even", "clusters", "uneven lengths", "mostly copies", "one long"]
 
 
 def cloud(shape: str, count: int = 3000) -> np.ndarray:
@@ -16,6 +18,8 @@ def cloud(shape: str, count: int = 3000) -> np.ndarray:
         return points * random.lognormal(0, 1, (count, 1))
     if shape == "mostly copies":
         points[: 2 * count // 3] = points[0]
+    if shape == "one long":
+        points[7] *= 100
     return points
 
 
@@ -24,7 +28,7 @@ def exact_best(points: np.ndarray, query: int, k: int) -> list[int]:
     return order[order != query][:k].tolist()
 
 
-@pytest.mark.parametrize("shape", ["even", "clusters", "uneven lengths", "mostly copies"])
+@pytest.mark.parametrize("shape", SHAPES)
 def test_recall_against_brute_force(shape):
     points = cloud(shape)
     asked = np.arange(0, len(points), 30)
@@ -34,7 +38,28 @@ def test_recall_against_brute_force(shape):
     assert sum(hits) >= 0.95 * 20 * len(asked)
 
 
-def test_few_vectors_are_verified_where_neighbours_stand_out():
+@pytest.mark.parametrize("shape", SHAPES)
+def test_no_score_exceeds_the_bound_of_its_cones(shape):
+    points, asked = cloud(shape, 500), np.vstack([cloud("even", 100), cloud(shape, 500)])
+    bounds = Cones.around(points, 8).bounds(asked)
+    assert (bounds.max(axis=1) >= (asked @ points.T).max(axis=1)).all()
+
+
+def test_widening_walks_each_entry_once_and_counts_what_a_new_window_would(monkeypatch):
+    points, directions = cloud("clusters", 1024), Hashing().directions(32)
+    tier = Tier.of(points, 0, directions)
+    centers = directions[:, :-1] @ points[0] / np.linalg.norm(points[0])
+    expected = {half: Windows(tier, centers, half).counts for half in (0.2, 0.7, 2.5)}
+    walked, collisions = [], Tier.collisions
+    monkeypatch.setattr(Tier, "collisions", lambda *a: walked.append(collisions(*a)) or +walked[-1])
+    windows = Windows(tier, centers, 0.01)
+    for half, counts in expected.items():
+        windows.widen(half)
+        assert (windows.counts == counts).all() and np.sum(walked) == counts.sum()
+
+
+@pytest.mark.parametrize("outlier", [1, 10])
+def test_few_vectors_are_verified_where_neighbours_stand_out(outlier):
     verified = []
 
     class Counting(CollisionIndex):
@@ -44,6 +69,7 @@ def test_few_vectors_are_verified_where_neighbours_stand_out():
 
     points = cloud("clusters")
     points /= np.linalg.norm(points, axis=1, keepdims=True)
+    points[-1] *= outlier
     Counting(np.arange(len(points)), points, Hashing()).search(np.arange(50), points[:50], 20)
     assert sum(verified) < 0.05 * 50 * len(points)
 
@@ -52,13 +78,24 @@ def test_shards_and_blocks_merge_into_exact_ranks(spark):
     points = cloud("even", 600)
     vectors = spark.createDataFrame(list(enumerate(points.tolist())), SCHEMA)
     asked = vectors.where("vec_id % 20 = 0")
-    rows = sorted(nearest_neighbours(vectors, asked, 10, shard_size=200, block_size=16).collect())
+    rows = sorted(nearest_neighbours(vectors, asked, 10, sharding=Sharding(200, 16)).collect())
     assert [row[:2] for row in rows] == [(q, r) for q in range(0, 600, 20) for r in range(1, 11)]
     products = [points[row.query_id] @ points[row.vec_id] for row in rows]
     assert [row.score for row in rows] == pytest.approx(products)
     assert np.mean([row.vec_id in exact_best(points, row.query_id, 10) for row in rows]) >= 0.95
 
 
+def test_among_clusters_a_query_visits_few_shards(spark, monkeypatch):
+    points, visits, route = cloud("clusters"), [], VectorIndex.route
+    monkeypatch.setattr(VectorIndex, "route", lambda *a: visits.append(route(*a)) or visits[-1])
+    vectors = spark.createDataFrame(list(enumerate(points.tolist())), SCHEMA)
+    index = build_index(vectors, sharding=Sharding(shard_size=200, sample_size=1000))
+    rows = index.search(vectors.where("vec_id % 20 = 0"), 10).collect()
+    assert index.shards.count() >= 15 and visits[0].count() < 2 * 150
+    assert len(rows) == 1500
+    assert np.mean([row.vec_id in exact_best(points, row.query_id, 10) for row in rows]) >= 0.95
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     good = [(0, [1.0, 0.0]), (3, [2.0, 1.0]), (2, [2.0, 1.0]), (2, [2.0, 1.0]), (4, [-1.0, 0.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
