@@ -1,8 +1,9 @@
 """Finding and redacting personal data by weak supervision, without hand-labelled spans.
 
-Pattern, gazetteer and context labelers vote on candidate spans. Expectation-maximisation estimates
-each labeler's reliability from how the votes agree over the whole corpus. The weighted votes are
-the soft labels of a final classifier, which also sees each span's shape and neighbouring words.
+Pattern, gazetteer and context labelers vote on candidate spans. For each form of each kind,
+expectation-maximisation estimates how many candidates are personal and how reliable each labeler
+is, from how the votes agree over the whole corpus. The weighted votes are the soft labels of a
+final classifier, which also sees each span's shape and neighbouring words.
 """
 
 import zlib
@@ -15,15 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.batches import Columns, add_columns, map_texts
+from millrace.llm.label_model import LabelModel, fit_label_model
 from millrace.llm.network import sigmoid
-from millrace.llm.pii_labelers import KINDS, LABELERS, Candidate, propose
+from millrace.llm.pii_labelers import FORMS, KINDS, LABELERS, Candidate, propose
 from millrace.operators.aggregates import summarize
 from millrace.workspace import materialize
 
-# Before any evidence, a labeler counts as having been right in 80% of 50 votes.
-PRIOR_RELIABILITY, PRIOR_VOTES = 0.8, 50
-_RELIABILITY_RANGE = 0.55, 0.99
-_TRAITS, _TRAIT_SLOTS = 5, 1 << 14
+_TRAITS, _TRAIT_SLOTS = 4, 1 << 16
 _SHAPES = [(regex.compile(run), sign) for run, sign in [(r"\p{L}+", "a"), (r"\p{N}+", "9")]]
 
 
@@ -38,57 +37,45 @@ class Span(NamedTuple):
 
 
 class SpanModel(NamedTuple):
-    """Each labeler's reliability, and the classifier's weights for votes and for hashed traits."""
+    """The label model of each form, and the classifier that was trained on their labels.
 
-    reliabilities: np.ndarray
+    It has a bias for each form, a weight for each form, labeler and vote, and one for each trait.
+    """
+
+    label_models: list[LabelModel]
+    biases: np.ndarray
     vote_weights: np.ndarray
     trait_weights: np.ndarray
 
     def probability(self, candidate: Candidate) -> float:
         """How likely a candidate is personal data."""
-        votes, traits = _describe(candidate)
-        return float(sigmoid(self.vote_weights @ votes + self.trait_weights[traits].sum()))
+        form, votes, traits = _describe(candidate)
+        voted = self.vote_weights[form, range(len(votes)), np.add(votes, 1)].sum()
+        return float(sigmoid(self.biases[form] + voted + self.trait_weights[traits].sum()))
 
 
 def fit_span_model(docs: DataFrame, max_examples: int = 100_000) -> SpanModel:
     """Learn from the candidates in ``docs``. Without any, the model is a vote of equals.
 
-    Reliabilities come from all candidates, counted per pattern of votes, of which there are a few
-    thousand at most. The classifier is fitted on at most ``max_examples`` distinct descriptions,
-    drawn by hash.
+    The label models come from all candidates, counted per form and pattern of votes, of which there
+    are a few thousand at most. The classifier is fitted on at most ``max_examples`` distinct
+    descriptions, drawn by hash.
     """
 
     def describe(batch: pa.RecordBatch) -> Columns:
         described = [_describe(candidate) for _, candidate in propose(batch["text"])]
-        return [votes for votes, _ in described], [traits for _, traits in described]
-
-    described = map_texts(docs, describe, "votes array<tinyint>, traits array<int>")
-    counted = materialize(summarize(described, ["votes", "traits"], n="count(*)"))
-    patterns = sorted(summarize(counted, ["votes"], n="sum(n)").collect())
-    reliabilities = estimate_reliabilities(
-        np.array([row.votes for row in patterns]).reshape(-1, len(LABELERS)),
-        np.array([row.n for row in patterns]),
-    )
-    voted_on = counted.where("exists(votes, vote -> vote <> 0)")
-    drawn = voted_on.orderBy(F.xxhash64("votes", "traits")).limit(max_examples).toArrow()
-    votes, traits = _matrix(drawn["votes"], len(LABELERS)), _matrix(drawn["traits"], _TRAITS)
-    return SpanModel(reliabilities, *_fit_classifier(votes, traits, _log_odds(reliabilities)))
+        return [[parts[column] for parts in described] for column in range(3)]
 
-
-def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray, steps: int = 200) -> np.ndarray:
-    """How often each labeler is right when it votes, given the count of each pattern of votes.
-
-    Labelers are taken to err independently, and to be better than chance.
-    """
-    reliabilities = np.full(votes.shape[1], PRIOR_RELIABILITY)
-    # A lone vote says nothing about who is right, and would only slow the estimate down.
-    counts = counts * (np.count_nonzero(votes, axis=1) > 1)
-    for _ in range(steps):
-        is_personal = sigmoid(votes @ _log_odds(reliabilities))[:, None]
-        right = counts @ ((votes > 0) * is_personal + (votes < 0) * (1 - is_personal))
-        share = (right + PRIOR_RELIABILITY * PRIOR_VOTES) / (counts @ (votes != 0) + PRIOR_VOTES)
-        reliabilities = np.clip(share, *_RELIABILITY_RANGE)
-    return reliabilities
+    described = map_texts(docs, describe, "form int, votes array<tinyint>, traits array<int>")
+    counted = materialize(summarize(described, described.columns, n="count(*)"))
+    patterns = summarize(counted, ["form", "votes"], n="sum(n)").orderBy("votes").toArrow()
+    forms, votes = patterns["form"].to_numpy(), _matrix(patterns["votes"], len(LABELERS))
+    label_models = [
+        fit_label_model(votes[forms == form], patterns["n"].to_numpy()[forms == form])
+        for form in range(len(FORMS))
+    ]
+    drawn = counted.orderBy(F.xxhash64(*described.columns)).limit(max_examples).toArrow()
+    return _fit_classifier(drawn, label_models)
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel, threshold: float = 0.6) -> DataFrame:
@@ -96,7 +83,8 @@ def find_personal_data(docs: DataFrame, model: SpanModel, threshold: float = 0.6
 
     Emails, IPv4 addresses, card numbers and international phone numbers that pass their checks are
     certain and always there. The classifier adds the candidates that reach ``threshold`` and do not
-    lie within another span. A null or empty text has no spans. Each row is treated on its own.
+    lie within another span. A null or empty text has no spans, and a very long one is searched
+    whole. Each row is treated on its own, repeated ones too, and an empty table gives no rows.
     """
     fields = "kind: string, start: long, end: long, certain: boolean, probability: double"
     return add_columns(
@@ -146,43 +134,56 @@ def _redacted(text: str, spans: list[Span]) -> str:
     return "".join(parts) + text[reached:]
 
 
-def _describe(candidate: Candidate) -> tuple[list[int], list[int]]:
-    """A candidate's votes, and the slots of the traits that the classifier sees besides them."""
+def _describe(candidate: Candidate) -> tuple[int, list[int], list[int]]:
+    """A candidate's form, its votes, and the slots of the traits that the classifier also sees."""
     shape = candidate.value
     for run, sign in _SHAPES:
         shape = run.sub(sign, shape)
-    length = (candidate.end - candidate.start).bit_length()
-    traits = "", shape, length, candidate.before[-1:], candidate.after[:1]
-    named = (f"{candidate.kind} {candidate.check} {place} {x}" for place, x in enumerate(traits))
+    if candidate.kind == "name":
+        own = candidate.value.split()
+    else:
+        own = shape, (candidate.end - candidate.start).bit_length()
+    traits = *own, candidate.before[-1:], candidate.after[:1]
+    named = (f"{candidate.form} {candidate.check} {place} {x}" for place, x in enumerate(traits))
     slots = [zlib.crc32(name.encode()) % _TRAIT_SLOTS for name in named]
-    return [labeler(candidate) for labeler in LABELERS], slots
+    return candidate.form, [labeler(candidate) for labeler in LABELERS], slots
 
 
-def _fit_classifier(
-    votes: np.ndarray, traits: np.ndarray, log_odds: np.ndarray, steps: int = 100, pull: float = 2.0
-) -> tuple[np.ndarray, np.ndarray]:
-    """Logistic regression on soft labels, drawn by ``pull`` towards the plain weighted vote.
+def _fit_classifier(examples: pa.Table, label_models: list[LabelModel]) -> SpanModel:
+    """Logistic regression on soft labels, starting from the label models themselves.
 
-    Every example is also shown without its votes. The traits so learn to judge spans on which the
-    labelers abstain or tie.
+    An example with votes is also shown without them, under a bias of its own. The traits so learn
+    from the votes to judge spans on which the labelers abstain or tie.
     """
-    labels = np.tile(sigmoid(votes @ log_odds), 2)
-    votes, traits = np.vstack([votes, np.zeros(votes.shape)]), np.vstack([traits, traits])
-    vote_weights, trait_weights = log_odds.copy(), np.zeros(_TRAIT_SLOTS)
+    forms, votes = examples["form"].to_numpy(), _matrix(examples["votes"], len(LABELERS))
+    biases = np.array([model.silence for model in label_models])
+    vote_weights = np.array([model.weights for model in label_models])
+    start = np.concatenate([np.zeros(_TRAIT_SLOTS), biases, 0 * biases, vote_weights.ravel()])
+    bounds = np.cumsum([_TRAIT_SLOTS, len(FORMS), len(FORMS)])
+    cast = forms[:, None], range(len(LABELERS)), votes + 1
+    places = np.ravel_multi_index(cast, vote_weights.shape)
+    traits, voted = _matrix(examples["traits"], _TRAITS), votes.any(axis=1)
+    shown = np.column_stack([traits, bounds[0] + forms, np.where(votes, bounds[2] + places, -1)])
+    hidden = np.column_stack([traits, bounds[1] + forms, np.full(votes.shape, -1)])
+    labels = sigmoid(np.where(shown < 0, 0, start[shown]).sum(axis=1))
+    fitted = _regress(np.vstack([shown, hidden[voted]]), np.append(labels, labels[voted]), start)
+    trait_weights, biases, _, by_vote = np.split(fitted, bounds)
+    return SpanModel(label_models, biases, by_vote.reshape(vote_weights.shape), trait_weights)
+
+
+def _regress(
+    features: np.ndarray, labels: np.ndarray, start: np.ndarray, steps: int = 100, pull: float = 2.0
+) -> np.ndarray:
+    """Weights drawn by ``pull`` towards ``start``. A row lists its weights' places, or -1."""
+    rows, places = np.nonzero(features >= 0)[0], features[features >= 0]
     # Upper bounds on the curvature along each weight make every step a safe one.
-    bound = (_TRAITS + np.abs(votes).sum(axis=1)) / 4
-    vote_curvature = bound @ np.abs(votes) + pull
-    trait_curvature = np.bincount(traits.ravel(), np.repeat(bound, _TRAITS), _TRAIT_SLOTS) + pull
+    curvature = np.bincount(places, np.bincount(rows)[rows] / 4, len(start)) + pull
+    weights = start.copy()
     for _ in range(steps):
-        error = sigmoid(votes @ vote_weights + trait_weights[traits].sum(axis=1)) - labels
-        by_trait = np.bincount(traits.ravel(), np.repeat(error, _TRAITS), _TRAIT_SLOTS)
-        vote_weights -= (error @ votes + pull * (vote_weights - log_odds)) / vote_curvature
-        trait_weights -= (by_trait + pull * trait_weights) / trait_curvature
-    return vote_weights, trait_weights
-
-
-def _log_odds(probabilities: np.ndarray) -> np.ndarray:
-    return np.log(probabilities / (1 - probabilities))
+        error = sigmoid(np.bincount(rows, weights[places], len(labels))) - labels
+        gradient = np.bincount(places, error[rows], len(start)) + pull * (weights - start)
+        weights -= gradient / curvature
+    return weights
 
 
 def _matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:

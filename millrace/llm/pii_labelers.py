@@ -6,6 +6,7 @@ against it, or abstains. None is trusted by hand: :mod:`millrace.llm.pii` learns
 
 import ipaddress
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -43,16 +44,22 @@ CUES = {
     "national_id": {"security", "social", "ssn", "taxpayer"},
     "secret": {"apikey", "key", "passwd", "password", "secret", "token"},
     "address": {"address", "deliver", "live", "lives", "ship"},
-    "name": {"contact", "dear", "name", "patient", "regards", "signed"} | TITLES,
+    "name": {"contact", "dear", "name", "patient", "regards", "signed", "sincerely"} | TITLES,
 }
 COUNTER_CUES = {"build", "invoice", "isbn", "order", "part", "release", "serial", "sku", "version"}
+# Words that follow a person, words that come before a thing, and words that end a body's name.
+DEEDS = {"added", "asked", "born", "died", "replied", "said", "says", "told", "who", "wrote"}
+ARTICLES = {"a", "an", "das", "der", "die", "el", "la", "le", "les", "los", "the"}
+BODIES = {"Company", "Corporation", "Foundation", "Inc", "Institute", "License", "University"}
 
+# A capitalized word of any cased script, also one like O'Neil, McCoy or Al-Sayed.
+_NAME_WORD = r"(?:\p{Lu}\p{Ll}{0,20}['’-]?)?\p{Lu}[\p{Ll}\p{M}]{1,20}"
 _LETTERS = regex.compile(r"\p{L}+")
 _NOT_DIGITS = regex.compile(r"[^0-9]+")
 
 
 class Candidate(NamedTuple):
-    """A proposed span. It is ``certain`` if it has a standard form and passes that form's check."""
+    """A span in one of the ``FORMS``. It is ``certain`` if it passes a standard form's check."""
 
     text: str
     kind: str
@@ -60,6 +67,7 @@ class Candidate(NamedTuple):
     end: int
     check: int
     certain: bool
+    form: int
 
     @property
     def value(self) -> str:
@@ -84,7 +92,7 @@ class Form(NamedTuple):
 
     Only texts that hold ``trigger``, which Arrow finds fast, are searched for ``pattern``.
     ``check`` gives the vote of the form's own rules on a match, or None if it is no candidate at
-    all.
+    all. A form is ``announced`` if its pattern itself demands a cue, which is then no evidence.
     """
 
     kind: str
@@ -92,6 +100,7 @@ class Form(NamedTuple):
     pattern: str
     check: Callable[[str], int | None] = lambda value: ABSTAIN
     standard: bool = False
+    announced: bool = False
 
 
 def digits_of(value: str) -> str:
@@ -146,6 +155,10 @@ def _check_secret(value: str) -> int:
     return _vote(bool(digits_of(value)) and bool(_LETTERS.search(value)))
 
 
+def _check_name(value: str) -> int | None:
+    return ABSTAIN if CUES["name"].isdisjoint(value.lower().split()) else None
+
+
 # (*SKIP) and the look-behinds only keep a failed match from being retried inside the same run of
 # characters, where it would fail again, in quadratic time.
 FORMS = (
@@ -189,6 +202,7 @@ FORMS = (
         r"[=:] ?[^ ]{8}",
         r"""(?i)(?:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?\K[^\s"',;]{8,}""",
         _check_secret,
+        announced=True,
     ),
     Form(
         "address",
@@ -198,15 +212,16 @@ FORMS = (
     # A pair is tried at every capitalized word, so that "Dear John Smith" yields "John Smith" too.
     Form(
         "name",
-        r"[A-ZÀ-Þ][a-zß-ÿ]+ [A-ZÀ-Þ][a-zß-ÿ]",
-        r"\b(?=(?P<span>[A-ZÀ-Þ][a-zß-ÿ]{1,20} [A-ZÀ-Þ][a-zß-ÿ]{1,20})\b)",
+        r"[\p{Ll}\p{M}] \p{Lu}",
+        rf"(?<![\w'’-])(?=(?P<span>{_NAME_WORD} {_NAME_WORD})\b)",
+        _check_name,
     ),
 )
 
 
 def propose(texts: pa.Array) -> Iterator[tuple[int, Candidate]]:
     """The candidates in whole texts, each with the number of its text."""
-    for form in FORMS:
+    for number, form in enumerate(FORMS):
         pattern = regex.compile(form.pattern)
         span = pattern.groupindex.get("span", 0)
         for index in np.flatnonzero(pc.match_substring_regex(texts, form.trigger)).tolist():
@@ -214,7 +229,8 @@ def propose(texts: pa.Array) -> Iterator[tuple[int, Candidate]]:
             for match in pattern.finditer(text):
                 if (check := form.check(match[span])) is not None:
                     certain = form.standard and check == FOR
-                    yield index, Candidate(text, form.kind, *match.span(span), check, certain)
+                    start, end = match.span(span)
+                    yield index, Candidate(text, form.kind, start, end, check, certain, number)
 
 
 def valid_form(span: Candidate) -> int:
@@ -235,7 +251,10 @@ def placeholder(span: Candidate) -> int:
 
 
 def gazetteer(span: Candidate) -> int:
-    """Gazetteer: whether the domain, issuer, country, prefix or given name is a known one."""
+    """Gazetteer: whether the domain, issuer, country or prefix is a known one.
+
+    No list holds all given names, so one that is not listed says nothing.
+    """
     value = span.value
     match span.kind:
         case "email":
@@ -251,24 +270,43 @@ def gazetteer(span: Candidate) -> int:
             return FOR
         case "address":
             return _vote(value.endswith(STREET_TYPES))
-        case "name":
-            return _vote(value.split()[0].lower() in GIVEN_NAMES)
+        case "name" if value.split()[-1] in (*BODIES, *STREET_TYPES):
+            return AGAINST
+        case "name" if value.split()[0].lower() in GIVEN_NAMES:
+            return FOR
     return ABSTAIN
 
 
+def common_word(span: Candidate) -> int:
+    """Pattern: the words of a name are seldom written in lower case in the same text."""
+    if span.kind != "name":
+        return ABSTAIN
+    return ABSTAIN if _words_in(span.text).isdisjoint(span.value.lower().split()) else AGAINST
+
+
 def cue(span: Candidate) -> int:
-    """Context: a word shortly before the span announces its kind."""
-    return ABSTAIN if CUES[span.kind].isdisjoint(span.before) else FOR
+    """Context: a word shortly before the span announces its kind, and a name directly."""
+    before = span.before
+    if span.kind == "name":
+        before = [word for word in before[-2:] if word != "is"][-1:]
+    return ABSTAIN if FORMS[span.form].announced or CUES[span.kind].isdisjoint(before) else FOR
 
 
-def title(span: Candidate) -> int:
-    """Context: a name follows a title directly."""
-    return FOR if span.kind == "name" and not TITLES.isdisjoint(span.before[-1:]) else ABSTAIN
+def deed(span: Candidate) -> int:
+    """Context: the word after a name tells of a person."""
+    return FOR if span.kind == "name" and not DEEDS.isdisjoint(span.after[:1]) else ABSTAIN
 
 
 def counter_cue(span: Candidate) -> int:
-    """Context: one of the two words before the span announces something harmless."""
-    return ABSTAIN if COUNTER_CUES.isdisjoint(span.before[-2:]) else AGAINST
+    """Context: one of the two words before the span announces something harmless, or a thing."""
+    before = span.before[-2:]
+    is_thing = span.kind == "name" and not ARTICLES.isdisjoint(before[-1:])
+    return AGAINST if is_thing or not COUNTER_CUES.isdisjoint(before) else ABSTAIN
+
+
+@lru_cache(maxsize=1)
+def _words_in(text: str) -> frozenset[str]:
+    return frozenset(_LETTERS.findall(text))
 
 
-LABELERS = (valid_form, whole_token, placeholder, gazetteer, cue, title, counter_cue)
+LABELERS = (valid_form, whole_token, placeholder, common_word, gazetteer, cue, deed, counter_cue)
