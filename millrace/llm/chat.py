@@ -101,7 +101,8 @@ def check_turns(turns: DataFrame, order: TurnOrder, slice_turns: int = 1024) ->
     is ``valid``: all in order, and ended by a role that may end it. After a turn that is out of
     order the machine goes on from that turn's role. Null roles and texts are empty, and a null
     ``conv_id`` is a conversation like any other. Rows go by turn, null first, then by role and
-    text; repeated rows all count. Other columns are dropped.
+    text; repeated rows all count. Texts of any length stay whole, other columns are dropped, and an
+    empty table gives no rows.
 
     A long conversation is run in slices of ``slice_turns`` turn numbers. A summary of each slice,
     made without reading the texts, tells the next one in which state to start. Each row also names

@@ -37,7 +37,8 @@ def decompose(
 
     The text gives way to ``doc_tokens``, ``start`` (the tokens before the piece), ``length`` and
     ``ids`` (little-endian unsigned 32-bit numbers), which replace columns of these names. A null or
-    empty text is ``end_id`` alone. Repeated rows are each cut. Nothing is shuffled.
+    empty text is ``end_id`` alone, and a very long one gives as many pieces as it needs. Repeated
+    rows are each cut, and an empty table gives no rows. Nothing is shuffled.
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError("max_length must be a power of two")

@@ -56,7 +56,8 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add or replace ``score``: how likely the label is 1, judged by the whole text alone.
 
-    Null and empty texts are scored as texts without words. Nothing is shuffled.
+    Null and empty texts are scored as texts without words, and very long ones whole. Repeated rows
+    are each scored, other columns stay, and an empty table gives no rows. Nothing is shuffled.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -107,9 +107,10 @@ def apply_rules(
 ) -> DataFrame:
     """Add ``kept``, ``rejected_by`` and the counts of :class:`Text` that ``report`` names.
 
-    Every row is judged on its own whole text; a null text has no words. ``rejected_by`` is the
-    first rule of the cascade that rejects it. That order rests on measured times, so where several
-    rules would, another run may name another. Columns of these names are replaced.
+    Every row is judged on its own whole text, however long, and repeated rows alike. A null text
+    has no words, and an empty table gives no rows. ``rejected_by`` is the first rule of the cascade
+    that rejects a text. That order rests on measured times, so where several rules would, another
+    run may name another. Columns of these names are replaced.
     """
     judge = partial(_judge, plan_cascade(docs, rules, sample_size), report)
     columns = ["kept boolean", "rejected_by string", *(f"{name} long" for name in report)]

@@ -55,7 +55,8 @@ def near_duplicate_groups(
     is named by the smallest id that links lead to; it is null only if all its ids are. Null and
     empty texts have fingerprint 0 and are linked like any other. ``key`` tells rows with the same
     id apart, and ``leader`` is the key of the document that stands for the group. ``bucket_size``
-    bounds what is compared in one piece and has no effect on the result.
+    bounds what is compared in one piece and has no effect on the result. Very long texts are read
+    whole, repeated rows are copies, further columns are ignored, and an empty table gives no rows.
     """
 
     def fingerprints(batch: pa.RecordBatch) -> Columns:

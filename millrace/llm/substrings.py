@@ -29,8 +29,9 @@ def remove_repeats(docs: DataFrame, window: int = 35, rounds: int = 3) -> DataFr
     All occurrences go, and windows are judged on the input. Each row gets ``n_words``,
     ``n_removed``, the word ranges ``removed`` (from 0, without their ends) and ``kept_text``, in
     which what stays has its own white space. Columns of these names are replaced. A null text has
-    no words, and a row that comes twice repeats itself. More ``rounds`` give more and rarer
-    anchors; they change the cost, not the result.
+    no words, a very long one is searched whole, a row that comes twice repeats itself, and an empty
+    table gives no rows. More ``rounds`` give more and rarer anchors; they change the cost, not the
+    result.
     """
     if window < 1 or rounds < 1:
         raise ValueError("window and rounds must be at least 1")

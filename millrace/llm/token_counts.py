@@ -77,7 +77,8 @@ def count_tokens(
 
     Tokens outside all sections are counted in a row whose section is null, which is also the one
     row of a document without sections. So a row's counts always add up to ``doc_tokens``. A null
-    text has no tokens, repeated rows are each counted, and other columns are ignored.
+    text has no tokens, a very long one is encoded whole, repeated rows are each counted, other
+    columns are ignored, and an empty table gives no rows.
     """
     bounded = "filter(coalesce(sections, array()), s -> s.start IS NOT NULL AND s.end IS NOT NULL)"
     in_order = f"array_sort(transform({bounded}, s -> struct(s.start, s.end, s.name)))"

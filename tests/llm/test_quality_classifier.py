@@ -1,17 +1,60 @@
+from collections import Counter
+from functools import cache
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from millrace.llm.network import Training, best_temperature, fit_network, sigmoid
 from millrace.llm.quality_classifier import fit_quality_model, score_quality
 from millrace.llm.word_vectors import IndexSpace, learn_word_vectors, pool
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, rows_of
+from millrace.llm.words import combine
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, rows_of, words_of
 
 LABELS = "doc_id long, label int"
 SMALL = IndexSpace(rows=4096, dimensions=32)
 
 
+def hashes_of(text: str) -> list[int]:
+    return [xxh64_intdigest(word.encode()) for word in words_of(text)]
+
+
+def plain_word_vectors(texts, space: IndexSpace = IndexSpace()) -> np.ndarray:
+    """The word vectors, one pair of neighbours at a time."""
+
+    @cache
+    def index_vector(word: int) -> np.ndarray:
+        vector = np.zeros(space.dimensions)
+        for entry in range(space.nonzeros):
+            place, sign = divmod(int(combine(np.array([word], np.uint64), entry)[0]), 2)
+            vector[place % space.dimensions] += 1 if sign else -1
+        return vector
+
+    pairs = Counter()
+    for words in map(hashes_of, texts):
+        for distance in range(1, space.reach + 1):
+            pairs.update([*zip(words, words[distance:]), *zip(words[distance:], words)])
+    sums, counts = np.zeros((space.rows, space.dimensions)), np.zeros((space.rows, 1))
+    for (word, neighbour), n in pairs.items():
+        sums[word % space.rows] += n * index_vector(neighbour)
+        counts[word % space.rows] += n
+    excess = sums - counts * sums.sum(axis=0) / counts.sum()
+    return excess / np.maximum(np.linalg.norm(excess, axis=1, keepdims=True), 1e-9)
+
+
+def plain_pool(text: str, vectors: np.ndarray) -> np.ndarray:
+    """A text's features, from one vector for each of its words."""
+    words = hashes_of(text)
+    rows, n = [word % len(vectors) for word in words], len(words)
+    if not n:
+        return np.zeros(2 * vectors.shape[1] + 3)
+    variety = [np.log(n + 1), len(set(rows)) / n, (len(set(pairwise(words))) + 1) / n]
+    return np.concatenate([vectors[rows].mean(axis=0), vectors[rows].std(axis=0), variety])
+
+
 def test_words_in_like_company_get_like_vectors(spark):
     texts = [f"my small {pet} sleeps well" for pet in ("cat", "dog")]
     texts += ["a rusty bolt holds nothing", prose(0)]

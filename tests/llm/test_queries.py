@@ -5,15 +5,20 @@ import zlib
 from collections import Counter, defaultdict
 from hashlib import sha256
 from itertools import combinations
+from statistics import mode
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from millrace.llm import queries
+from millrace.llm.mixing import BY_LENGTH
 from millrace.llm.tokenizing import ID_TYPE
 from tests.comparison import assert_same_rows, connect, defined
 from tests.llm.test_neighbours import exact_best
+from tests.llm.test_pfair import slot_by_slot
 from tests.llm.test_pii import STANDARD_FORMS
+from tests.llm.test_quality_classifier import plain_pool, plain_word_vectors
 from tests.llm.test_simhash import is_close, plain_fingerprint, smallest_reachable
 from tests.llm.test_tokens import PLAIN_BYTES, PLAIN_WORDS
 
@@ -48,6 +53,30 @@ def test_held_out_labels_are_predicted(spark, sample_dir, fetch, texts):
     assert np.mean([row.predicted == labels[row.doc_id] for row in judged]) >= 0.95
 
 
+def test_held_out_labels_and_other_columns_change_no_score(spark, sample_dir, tmp_path):
+    flipped = F.expr("IF(crc32(string(doc_id)) % 4 = 2, 1 - quality, quality)")
+    labels = queries.read_table(spark, sample_dir, "labels").withColumn("quality", flipped)
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    docs = queries.read_table(spark, sample_dir, "documents").select("doc_id", "text")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    scored = [queries.quality_scores(spark, folder).collect() for folder in (sample_dir, tmp_path)]
+    assert_same_rows(*scored)
+
+
+def test_scores_equal_plain_sums_pooling_and_a_forward_pass(spark, sample_dir, texts, monkeypatch):
+    models, score = [], queries.score_quality
+    monkeypatch.setattr(queries, "score_quality", lambda d, m: models.append(m) or score(d, m))
+    scores = dict(queries.quality_scores(spark, sample_dir).select("doc_id", "score").collect())
+    vectors, network = plain_word_vectors(texts.values()), models[0].network
+    np.testing.assert_allclose(models[0].vectors, vectors, atol=1e-6)
+    first, first_bias, second, second_bias = network.weights
+    for doc_id, text in texts.items():
+        features = np.clip((plain_pool(text, vectors) - network.center) / network.scale, -8, 8)
+        (logit,) = np.maximum(features @ first + first_bias, 0) @ second + second_bias
+        expected = 1 / (1 + np.exp(-logit / network.temperature))
+        assert scores[doc_id] == pytest.approx(expected, abs=1e-3)
+
+
 def test_neighbours_are_recalled(spark, sample_dir, fetch):
     points = np.array([row[0] for row in fetch("SELECT embedding FROM embeddings ORDER BY vec_id")])
     best = {(q, near) for q in range(0, len(points), 20) for near in exact_best(points, q, 20)}
@@ -68,6 +97,17 @@ def test_paragraphs_hold_all_tokens(spark, sample_dir, texts):
     assert dict(totals.collect()) == {n: len(PLAIN_BYTES.encode(text)) for n, text in texts.items()}
 
 
+def test_each_token_counts_for_the_paragraph_with_most_of_it(spark, sample_dir, texts):
+    expected = Counter()
+    for doc_id, text in texts.items():
+        paragraphs = re.findall(r"[^\n]*\n+|[^\n]+", text)
+        owners = [number for number, paragraph in enumerate(paragraphs) for _ in paragraph]
+        for start, end in PLAIN_BYTES.encode(text).offsets:
+            expected[doc_id, mode(owners[start : max(end, start + 1)])] += 1
+    rows = queries.paragraph_tokens(spark, sample_dir).where("n_tokens > 0").collect()
+    assert {(row.doc_id, row.section): row.n_tokens for row in rows} == expected
+
+
 def test_pieces_hold_all_tokens(spark, sample_dir, texts):
     ids = {n: np.array([*PLAIN_WORDS.encode(text).ids, 2], ID_TYPE) for n, text in texts.items()}
     packed = Counter()
@@ -85,6 +125,18 @@ def test_every_document_has_a_place_of_its_own_in_its_window(spark, sample_dir,
     assert all(row.release <= row.slot < row.deadline for row in rows)
 
 
+def test_the_mix_follows_the_tempered_weights_slot_by_slot(spark, sample_dir, fetch):
+    sizes = dict(fetch("SELECT source, sum(greatest(strlen(text), 1)) FROM documents GROUP BY 1"))
+    mean = np.mean(list(sizes.values()))
+    targets = {source: min(size, round((size * mean) ** 0.5)) for source, size in sizes.items()}
+    slots = slot_by_slot(targets, {s: -(-size // BY_LENGTH.size) for s, size in sizes.items()})
+    total = sum(targets.values())
+    for row in queries.source_schedule(spark, sample_dir).collect():
+        assert (row.weight, row.slot) == (targets[row.source] / total, slots[row.source, row.block])
+        assert row.in_mix == (row.slot * BY_LENGTH.size < total)
+        assert row.weight * row.slot < row.block + 1 < row.weight * (row.slot + 1) + 1
+
+
 def test_certain_personal_data(spark, sample_dir, texts):
     rows = queries.personal_data(spark, sample_dir).collect()
     assert sorted(row.doc_id for row in rows) == sorted(texts)

@@ -107,3 +107,11 @@ def test_repeated_and_null_ids_and_clashing_columns(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
+
+
+def test_verifying_and_cutting_share_one_shuffle_of_the_texts(spark, settings, out):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    documents(spark, [prose(0)] * 2).withColumn("source", F.lit("web")).write.parquet(out)
+    plan = remove_repeats(spark.read.parquet(out))._jdf.queryExecution().executedPlan().toString()
+    assert sum("FileScan" in line and "text#" in line for line in plan.splitlines()) == 1
+    assert any("ReusedExchange" in line and "text#" in line for line in plan.splitlines())
