@@ -5,21 +5,18 @@ the scatter, which has one row per dimension and is decomposed locally. X times
 then gives vectors whose components are uncorrelated and have unit variance.
 """
 
-import math
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.mllib.linalg import DenseMatrix
-from pyspark.mllib.linalg.distributed import BlockMatrix, IndexedRowMatrix
-from pyspark.mllib.util import MLUtils
+from pyspark.mllib.linalg.distributed import BlockMatrix
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.expressions import quoted
+from millrace.llm import block_matrices
+from millrace.llm.block_matrices import Blocking
 from millrace.llm.identity import spare_name
 from millrace.operators.aggregates import summarize
 from millrace.operators.columns import project, stack
@@ -31,25 +28,15 @@ _IDS_PER_PARTITION = 1 << 33
 
 
 @dataclass(frozen=True)
-class Blocking:
-    """The numbers in a block, the blocks in a task, and the blocks in a panel.
+class IndexedVectors:
+    """``n`` stored ``rows``, numbered from 0 without gaps in the column ``index``.
 
-    MLlib plans a product from a list of all its blocks. A taller matrix is therefore multiplied in
-    panels, one after the other. None of these sizes changes a result beyond rounding.
+    ``vectors`` is the narrow table of just each row's ``index`` and ``vector``.
     """
 
-    block_entries: int = 1 << 18
-    task_blocks: int = 8
-    panel_blocks: int = 1 << 16
-
-
-@dataclass(frozen=True)
-class IndexedVectors:
-    """``n`` stored rows with vectors in ``column``, numbered from 0 without gaps in ``index``."""
-
     rows: DataFrame
-    column: str
     index: str
+    vectors: DataFrame
     n: int
     dimensions: int
     blocking: Blocking
@@ -57,7 +44,7 @@ class IndexedVectors:
     @cached_property
     def sums(self) -> list[int | float]:
         """The sum of each dimension, which is exact for whole numbers."""
-        entries = self.rows.select(F.posexplode(quoted(self.column)).alias("dimension", "entry"))
+        entries = self.vectors.selectExpr("posexplode(vector) AS (dimension, entry)")
         summed = summarize(entries, ["dimension"], total="sum(entry)")
         return [total for _, total in sorted(summed.collect())]
 
@@ -68,32 +55,19 @@ class IndexedVectors:
 
     def covariance(self) -> np.ndarray:
         """The covariance with divisor ``n``. Rows are centred first, so no digits cancel."""
-        scatter = np.zeros((self.dimensions, self.dimensions))
-        for _, panel in self.panels(self.mean):
-            scatter += _scatter(panel, self._tasks(panel.numRows()))
-        return scatter / max(self.n, 1)
-
-    def panels(self, centre: list[float]) -> Iterator[tuple[int, BlockMatrix]]:
-        """The vectors less ``centre`` as block matrices, each with the index of its first row."""
-        if not self.dimensions:
-            return
-        centred = F.zip_with(quoted(self.column), F.lit(centre), lambda x, mean: x - mean)
-        index, height = F.col(self.index), self._block_rows * self.blocking.panel_blocks
-        for first in range(0, self.n, height):
-            count = min(height, self.n - first)
-            rows = self.rows.where(index.between(first, first + count - 1))
-            rows = project(rows, index=index - first, vector=array_to_vector(centred))
-            # A block matrix keeps the number of partitions of its rows, whatever their size.
-            rows = MLUtils.convertVectorColumnsFromML(rows.repartition(self._tasks(count), "index"))
-            indexed = IndexedRowMatrix(rows, count, self.dimensions)
-            yield first, indexed.toBlockMatrix(self._block_rows, self.dimensions)
+        scatters = (block_matrices.scatter(panel) for panel in self._centred.values())
+        return sum(scatters, np.zeros((self.dimensions, self.dimensions))) / max(self.n, 1)
 
-    @property
-    def _block_rows(self) -> int:
-        return max(self.blocking.block_entries // self.dimensions, 1)
+    def around(self, centre: list[float]) -> dict[int, BlockMatrix]:
+        """The vectors less ``centre`` as block matrices, by the index of their first row."""
+        return self._centred if centre == self.mean else self._panels(centre)
+
+    @cached_property
+    def _centred(self) -> dict[int, BlockMatrix]:
+        return self._panels(self.mean) if self.dimensions else {}
 
-    def _tasks(self, n_rows: int) -> int:
-        return math.ceil(n_rows / (self._block_rows * self.blocking.task_blocks))
+    def _panels(self, centre: list[float]) -> dict[int, BlockMatrix]:
+        return block_matrices.centred_panels(self.vectors, self.n, centre, self.blocking)
 
 
 class Whitening(NamedTuple):
@@ -134,7 +108,8 @@ def index_vectors(
         usable.withColumn(index, F.monotonically_increasing_id()), n="count(*)"
     )
     rows = _close_gaps(stored, index)
-    return IndexedVectors(rows, column, index, found["n"], dimensions, blocking)
+    vectors = project(rows, index=index, vector=vector)
+    return IndexedVectors(rows, index, vectors, found["n"], dimensions, blocking)
 
 
 def fit_whitening(vectors: IndexedVectors, n_components: int) -> Whitening:
@@ -161,18 +136,17 @@ def whiten(vectors: IndexedVectors, model: Whitening, name: str = "whitened") ->
     spark, (height, width) = vectors.rows.sparkSession, model.components.shape
     if vectors.n and vectors.dimensions != height:
         raise ValueError(f"the model is for {height} dimensions, not for {vectors.dimensions}")
-    if not vectors.n or not width:
-        rows = vectors.rows.withColumn(name, F.array().cast("array<double>"))
-        return replace(vectors, rows=rows, column=name, dimensions=0)
-    block = DenseMatrix(height, width, model.matrix.ravel(order="F"))
-    matrix = BlockMatrix(spark.sparkContext.parallelize([((0, 0), block)], 1), *(height, width) * 2)
-    schema = f"{vectors.index} long, {quoted(name)} array<double>"
-    products = [
-        store(spark.createDataFrame(_rows(panel.multiply(matrix), first), schema, None, False))
-        for first, panel in vectors.panels(model.mean)
-    ]
-    rows = vectors.rows.drop(name).join(stack(*products), vectors.index)
-    return replace(vectors, rows=rows, column=name, dimensions=width)
+    if vectors.n and width:
+        matrix = block_matrices.single_block(spark, model.matrix)
+        products = [
+            store(block_matrices.rows_of(panel.multiply(matrix), first), "whitened")
+            for first, panel in vectors.around(model.mean).items()
+        ]
+    else:
+        products, width = [project(vectors.vectors, "index", vector="array()::array<double>")], 0
+    whitened = stack(*products)
+    rows = vectors.rows.drop(name).join(whitened.toDF(vectors.index, name), vectors.index)
+    return replace(vectors, rows=rows, vectors=whitened, dimensions=width)
 
 
 def identity_error(whitened: IndexedVectors) -> float:
@@ -187,25 +161,3 @@ def _close_gaps(rows: DataFrame, index: str) -> DataFrame:
     ends = running_sum(summarize(rows, [part], n="count(*)"), [], [part], "n", "end")
     shifts = store(project(ends, part, **{shift: f"{part} * {_IDS_PER_PARTITION} - (end - n)"}))
     return rows.join(shifts, part).withColumn(index, F.col(index) - F.col(shift)).drop(part, shift)
-
-
-def _scatter(tall: BlockMatrix, tasks: int) -> np.ndarray:
-    """The transpose of a matrix times itself.
-
-    The product is one block, so a plain ``multiply`` would gather the whole matrix in one task.
-    MLlib can split the inner dimension over tasks, but offers that argument only in the JVM.
-    """
-    left, right = tall.transpose()._java_matrix_wrapper, tall._java_matrix_wrapper
-    product = left.call("multiply", right._java_model, tasks)
-    return BlockMatrix(product, tall.colsPerBlock, tall.colsPerBlock).toLocalMatrix().toArray()
-
-
-def _rows(matrix: BlockMatrix, first: int):
-    """The rows of a matrix that is one block wide, numbered from ``first``."""
-    height = matrix.rowsPerBlock
-
-    def of_block(entry: tuple[tuple[int, int], DenseMatrix]):
-        (number, _), block = entry
-        return enumerate(block.toArray().tolist(), first + number * height)
-
-    return matrix.blocks.flatMap(of_block)

@@ -29,7 +29,7 @@ def test_blocks_tasks_and_panels_give_the_plain_result_far_from_the_origin(spark
     points = random.normal(size=(403, 6)) @ random.normal(size=(6, 6)) + 1e8
     points[:150] = points[0]
     table = spark.createDataFrame(list(enumerate(points.tolist())), SCHEMA)
-    vectors = index_vectors(table, blocking=Blocking(60, task_blocks=4, panel_blocks=25))
+    vectors = index_vectors(table, blocking=Blocking(60, file_blocks=4, panel_blocks=25))
     assert sorted(row[0] for row in vectors.rows.select(vectors.index).collect()) == [*range(403)]
     model = fit_whitening(vectors, 4)
     whitened, (expected, shares) = whiten(vectors, model), plain_whitening(points, 4)
