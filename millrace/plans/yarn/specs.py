@@ -1,6 +1,8 @@
 """The machine settings on which yarns are processed."""
 
-from pyspark.ml.clustering import KMeans
+from operator import itemgetter
+
+from pyspark.mllib.clustering import KMeans, KMeansModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,8 @@ SPEC = [*YARN, "file_no", *SETTINGS]
 BEAM_FIELDS = ["component_type", "component_color", "pct"]
 LAST_BEAM = 99
 
-_POINTS_PER_TASK = 1_000_000
+# So many points are drawn for each seed of the clusters, and the best of them is taken.
+_DRAWS_PER_SEED = 8
 
 
 def spec_matrix(yarns: DataFrame) -> DataFrame:
@@ -53,13 +56,14 @@ def cluster_yarns(yarns: DataFrame, clusters: int = 8, seed: int = 0) -> DataFra
     if clusters < 1:
         raise ValueError("clusters must be at least 1")
     points, count = _standardized_points(yarns)
-    if min(clusters, count) < 2:
-        labelled = derive(points, label="0")
-    else:
-        k_means = KMeans(featuresCol="point", predictionCol="label", k=clusters, seed=seed)
-        # The default block solver fails when there are fewer distinct points than clusters.
-        labelled = k_means.setSolver("row").setMaxIter(200).fit(points).transform(points)
-    labelled = materialize(labelled)
+    centers = _seeds(points, clusters, seed) if count else [[0.0] * len(SETTINGS)]
+    if len(centers) > 1:
+        vectors, start = points.rdd.map(itemgetter("point")), KMeansModel(centers)
+        model = KMeans.train(vectors, len(centers), maxIterations=200, initialModel=start)
+        centers = [center.tolist() for center in model.clusterCenters]
+    distances = _squared_distances(centers)
+    nearest = F.array_position(distances, F.array_min(distances))
+    labelled = materialize(derive(points, label=nearest))
     means = ", ".join(f"avg(point[{index}])" for index in range(len(SETTINGS)))
     centers = summarize(labelled, ["label"], first=F.min(F.struct(*YARN)), center=f"array({means})")
     in_order = centers.selectExpr("sort_array(collect_list(struct(first, label, center))) AS all")
@@ -94,8 +98,30 @@ def _standardized_points(yarns: DataFrame) -> tuple[DataFrame, int]:
     for name in SETTINGS:
         mean, deviation = found[name]
         scores.append(ratio(F.col(name) - (mean or 0.0), F.lit(deviation or 0.0), on_zero=0))
-    points = project(means, *YARN, "specs", point=F.array(*scores))
-    # The seeding samples partition by partition. Laying the points out by their own content makes
-    # the result independent of how the input was split, and of the size of the cluster.
-    arranged = points.repartition(8 + found["count"] // _POINTS_PER_TASK, *YARN)
-    return materialize(arranged.sortWithinPartitions(*YARN)), found["count"]
+    return project(means, *YARN, "specs", point=F.array(*scores)), found["count"]
+
+
+def _seeds(points: DataFrame, clusters: int, seed: int) -> list[list[float]]:
+    """Up to so many distinct points that lie far apart, by greedy k-means++.
+
+    A point is drawn in proportion to its squared distance from the seeds so far. Its luck is a hash
+    of its yarn, so the seeds do not depend on how the points are split into tasks.
+    """
+    seeds, gap = [], F.lit(None).cast("double")
+    while len(seeds) < clusters:
+        yarn = f"{seed}, {len(seeds)}, {', '.join(YARN)}"
+        hashes = (f"xxhash64({draw}, {yarn})" for draw in range(_DRAWS_PER_SEED))
+        waits = (f"-ln((shiftrightunsigned({luck}, 12) + 0.5D) / {2**52}) / gap" for luck in hashes)
+        apart = project(points, *YARN, "point", gap=gap if seeds else "1D").where("gap > 0")
+        drawn = apart.selectExpr(*(f"min_by(point, {wait})" for wait in waits)).first()
+        if drawn[0] is None:
+            break
+        costs = points.select(*(F.sum(F.least(gap, _squared_distances([at])[0])) for at in drawn))
+        seeds.append(min(zip(costs.first(), drawn))[1])
+        gap = F.array_min(_squared_distances(seeds))
+    return seeds
+
+
+def _squared_distances(centers: list[list[float]]) -> Column:
+    terms = ((f"pow(point[{n}] - ({x!r}D), 2)" for n, x in enumerate(center)) for center in centers)
+    return F.expr(f"array({', '.join(map(' + '.join, terms))})")
