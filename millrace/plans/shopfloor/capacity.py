@@ -9,11 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import QUANTITY, Number, exact, ratio
-from millrace.operators.aggregates import summarize, total
+from millrace.operators.aggregates import summarize
 from millrace.operators.columns import conform, derive
+from millrace.operators.joins import within
 from millrace.plans.shopfloor.cuts import CutParameters
-from millrace.plans.shopfloor.events import SCANNER_LAG_SECONDS, staffed_shifts
-from millrace.plans.shopfloor.productivity import SHIFT
+from millrace.plans.shopfloor.events import SCANNER_LAG_SECONDS, machines_by_file, staffed_shifts
+from millrace.plans.shopfloor.productivity import EARNED_MINUTES, SHIFT
+from millrace.sources.progress import FileProgress
+from millrace.sources.tables import Tables
 from millrace.workspace import materialize
 
 CAPACITY = f"""
@@ -42,6 +45,19 @@ class CapacityParameters(CutParameters):
     )
 
 
+def cutting_machines(tables: Tables, folder: str) -> DataFrame:
+    """The machines that have ever made a cut in one of their shifts.
+
+    That is remembered for each file of the log, and found anew only if the shifts change.
+    """
+    shifts = staffed_shifts(tables.machines)
+    basis = str(shifts.selectExpr("bit_xor(xxhash64(machine, shift, opens, length))").first()[0])
+    progress = FileProgress(tables, "floor_events", folder, "machines array<string>", basis=basis)
+    seen = machines_by_file(progress.unread.floor_events("CUT"), tables.machines)
+    used = progress.record(seen).selectExpr("explode(machines) AS machine")
+    return within(tables.machines, used, ["machine"])
+
+
 def shift_capacity(
     earned: DataFrame, machines: DataFrame, overrides: Sequence[HoursOverride]
 ) -> DataFrame:
@@ -50,8 +66,7 @@ def shift_capacity(
     A shift starts and ends as it is listed, not by the scanners' clock. An override changes the
     minutes available and nothing else; with none available, the efficiency is null.
     """
-    minutes = total("cut_min + eject_min + measure_min")
-    worked = materialize(summarize(earned, SHIFT, cuts="count(*)", earned_min=minutes))
+    worked = materialize(summarize(earned, SHIFT, cuts="count(*)", earned_min=EARNED_MINUTES))
     # The calendar bounds the number of days, so they fit in one value.
     shifts = derive(staffed_shifts(machines), days=worked.agg(F.collect_set("report_day")).scalar())
     shifts = derive(shifts, report_day="explode(days)").drop("days")

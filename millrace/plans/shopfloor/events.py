@@ -14,7 +14,7 @@ from millrace.functions.units import inches_to_feet, total_inches
 from millrace.model import SKU
 from millrace.operators.aggregates import summarize
 from millrace.operators.columns import derive, explode_entries, project, stack
-from millrace.operators.joins import interval_join, within
+from millrace.operators.joins import interval_join
 from millrace.operators.timeline import Timeline, with_previous
 
 # The warehouse in which rolls are cut to order.
@@ -109,11 +109,11 @@ def cutting_events(log: DataFrame, machines: DataFrame, *columns: str) -> DataFr
     return with_shifts(timed_events(cutting_log(log), "machine", *columns), machines)
 
 
-def cutting_machines(log: DataFrame, machines: DataFrame) -> DataFrame:
-    """The machines that have ever made a cut in one of their shifts."""
-    scanned = timed_deliveries(cutting_log(log).where("code = 'CUT'"), "machine")
-    cuts = with_shifts(scanned, machines)
-    return within(machines, cuts.where("shift IS NOT NULL"), ["machine"])
+def machines_by_file(log: DataFrame, machines: DataFrame) -> DataFrame:
+    """For each ``file`` of the log, the ``machines`` that made a cut in one of their shifts."""
+    scanned = timed_deliveries(cutting_log(log).where("code = 'CUT'"), "machine", "file")
+    cuts = with_shifts(scanned, machines).where("shift IS NOT NULL")
+    return summarize(cuts, ["file"], machines="collect_set(machine)")
 
 
 def describe_cutting_events(log: DataFrame, machines: DataFrame, products: DataFrame) -> DataFrame:

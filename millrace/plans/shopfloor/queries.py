@@ -10,7 +10,7 @@ from millrace.operators.columns import conform
 from millrace.plans.shopfloor import capacity, cuts, events, jobs, productivity, rolls
 from millrace.plans.shopfloor.cuts import CutParameters
 from millrace.plans.shopfloor.rolls import FeedParameters
-from millrace.sources.database import session_database
+from millrace.sources.database import load_ledger, session_database
 from millrace.sources.tables import Tables
 from millrace.workspace import materialize, run_folder
 
@@ -19,6 +19,9 @@ from millrace.workspace import materialize, run_folder
 FIRST_RUN = date(2026, 1, 1)
 RELOAD_FROM = date(2025, 12, 1)
 
+# The cutting history is shown as published on these days, and once more today.
+PUBLISHED_ON = date(2025, 10, 1), date(2025, 12, 1), date(2026, 1, 1)
+
 
 def cut_shift_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cutting event with its report day, shift, length and product type."""
@@ -59,6 +62,15 @@ def shift_results_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.shift_history(spark, folder).changes()
 
 
+def history_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shift's figures over four published versions, showing what late scans restated."""
+    tables, folder = Tables(spark, data_dir), run_folder(spark, "cutting-history")
+    loads = [(str(day), tables.as_of(day)) for day in PUBLISHED_ON] + [("today", tables)]
+    for load_id, seen in [*loads, loads[1]]:
+        jobs.load_cutting_history(seen, folder, jobs.LoadParameters(load_id=load_id))
+    return jobs.cutting_history(spark, folder).stretches()
+
+
 def shift_capacity_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staffed cutting shift, idle ones included, with its available and earned minutes."""
     folder = run_folder(spark, "shift-capacity")
@@ -73,11 +85,13 @@ def database_extract_and_append(spark: SparkSession, data_dir: str) -> DataFrame
     database.execute(spark, f"CREATE TABLE {table} {jobs.SUMMARY_TABLE}")
     try:
         earlier = F.col("report_day") < RELOAD_FROM
-        jobs.append_summaries(output.where(earlier), database, table)
-        jobs.append_summaries(output.where(~earlier), database, table)
+        jobs.append_summaries(output.where(earlier), database, table, f"before {RELOAD_FROM}")
+        jobs.append_summaries(output.where(~earlier), database, table, f"from {RELOAD_FROM}")
         return materialize(jobs.extract_summaries(spark, database, table).where("shift IN (1, 2)"))
     finally:
-        database.execute(spark, f"DROP TABLE {table}")
+        for made in (table, load_ledger(table)):
+            if database.has_table(spark, made):
+                database.execute(spark, f"DROP TABLE {made}")
 
 
 def waste_cut_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +104,16 @@ def roll_genealogy(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolls.genealogy(Tables(spark, data_dir).floor_events("CUT"))
 
 
+def roll_footage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each roll's balances against the cuts and waste between them."""
+    return jobs.audit_roll_footage(Tables(spark, data_dir), run_folder(spark, "roll-footage"))
+
+
+def roll_shrinkage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The length, width and area that each roll lost in a process, beside what is usual."""
+    return jobs.publish_shrinkage(Tables(spark, data_dir), run_folder(spark, "shrinkage"))
+
+
 def roll_activity_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four roll activity feeds after two overlapping runs."""
     tables, folder = Tables(spark, data_dir), run_folder(spark, "roll-activity")

@@ -13,6 +13,8 @@ from millrace.operators.aggregates import per_key, summarize
 from millrace.operators.columns import conform, derive, empty_table, project
 from millrace.operators.graph import trace_roots
 from millrace.sources import filesystem
+from millrace.sources.progress import FileProgress
+from millrace.sources.tables import Tables
 from millrace.workspace import materialize_and_measure
 
 ACTIVITY = """
@@ -72,12 +74,13 @@ class ActivityFeeds:
 
     A run appends only events that the feeds lack, and moves the mark last. Overlapping runs
     therefore add nothing twice, and a run that stopped midway can simply be repeated. The feeds
-    are stored by week, and a run opens only the weeks that it can overlap with.
+    are stored by week, and a run opens only the weeks that it can overlap with. The mark never goes
+    back, so of the log it opens only new files, and those that were posted to since the last run.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._feeds, self._marks = spark, f"{folder}/feeds", f"{folder}/marks"
-        self._missed = f"{folder}/missed"
+        self._missed, self._files = f"{folder}/missed", f"{folder}/files"
 
     def mark(self) -> date | None:
         """The stored mark. It is the name of an empty file, which cannot be half written."""
@@ -100,21 +103,26 @@ class ActivityFeeds:
         found = [self._missed] if filesystem.exists(self._spark, self._missed) else []
         return self._load(self._missed, found).distinct()
 
-    def extract(self, log: DataFrame, parameters: FeedParameters) -> int:
+    def extract(self, tables: Tables, parameters: FeedParameters) -> int:
         """Add the log's events past the mark to the feeds, and move the mark forward.
 
         Returns how many of the events posted since the day of the last run were :meth:`missed`.
         """
         mark, overlap = self.mark() or parameters.first_mark, timedelta(parameters.overlap_days)
+        last_run = midnight(mark + overlap)
+        reopen, columns = F.col("posted") >= last_run, "posted timestamp_ntz"
+        progress = FileProgress(tables, "floor_events", self._files, columns, reopen)
+        log = progress.unread.floor_events()
         new = activity_since(log, mark).join(self.read(mark), "event_id", "left_anti")
         by_week = derive(new, week=week_start("event_date")).hint("rebalance", "feed", "week")
         by_week.write.mode("append").partitionBy("feed", "week").parquet(self._feeds)
         missed = 0
         if mark > parameters.first_mark:
-            posted_since = log.where(F.col("posted_at") >= midnight(mark + overlap))
+            posted_since = log.where(F.col("posted_at") >= last_run)
             late = posted_since.where(serial_between("event_day", last=mark))
             missed = self._set_aside(activity_since(late, parameters.first_mark))
         filesystem.write_text(self._spark, f"{self._marks}/{max(mark, parameters.today - overlap)}")
+        progress.record(summarize(log, ["file"], posted="max(posted_at)"))
         return missed
 
     def _set_aside(self, late: DataFrame) -> int:

@@ -1,9 +1,12 @@
--- The cuts with their remnants and minutes, as seen before 2026 ('early') and now ('all').
+-- The cuts with their remnants and minutes, as seen on three earlier days and now ('all').
 -- uses: shifted_events, machine_master
 WITH RECURSIVE ordered AS (
     SELECT *, row_number() OVER (PARTITION BY seen, machine ORDER BY event_time, event_id) AS n
-    FROM shifted_events, (VALUES ('early'), ('all')) AS t(seen)
-    WHERE seen = 'all' OR posted_at < TIMESTAMP '2026-01-01'
+    FROM shifted_events, (
+        VALUES ('october', DATE '2025-10-01'), ('december', DATE '2025-12-01'),
+            ('early', DATE '2026-01-01'), ('all', NULL)
+    ) AS t(seen, cutoff)
+    WHERE seen = 'all' OR posted_at < cutoff
 ), ends AS (
     SELECT *, parent_roll IS DISTINCT FROM lag(parent_roll) OVER a_day AS is_first,
         parent_roll IS DISTINCT FROM lead(parent_roll) OVER a_day AS is_last

@@ -9,7 +9,7 @@ WITH loads AS (
         count(*) FILTER (is_last AND run_cuts BETWEEN 3 AND 5) AS runs_3_to_5,
         count(*) FILTER (is_last AND run_cuts > 5) AS runs_6_up
     FROM cuts_by_view JOIN machine_shifts USING (machine, shift)
-    WHERE seen = 'early' OR report_day >= DATE '2025-12-01'
+    WHERE seen = 'early' OR seen = 'all' AND report_day >= DATE '2025-12-01'
     GROUP BY seen, report_day, machine, shift, hours
 )
 SELECT * EXCLUDE (seen),

@@ -71,13 +71,13 @@ def backfill_cost_history(
     history = History(tables.spark, f"{folder}/history", columns, ["week_end", "item"])
     with publishing(tables.spark, folder, parameters) as out:
         label = f"{parameters.first}/{parameters.last}"
-        counts = history.upsert(weekly_costs_of(tables, parameters), label, replace_dates=True)
-        stored = history.read().select("week_end", "item", "value")
+        load = history.upsert(weekly_costs_of(tables, parameters), label, replace_dates=True)
+        stored = history.read(load.version)
         sheet = pivot_open_categories(
             stored, "week_end", "item", "value", list(costing.STANDING_ITEMS)
         )
         out.sheets("by_week", sheet)
-        out.note(**counts._asdict())
+        out.note(**load.counts._asdict())
     return stored
 
 
@@ -96,8 +96,9 @@ def merge_waste_history(
         if parameters.since:
             cells = cells.where(F.col("modified") >= midnight(parameters.since))
         label = f"since {parameters.since or 'the start'}"
-        out.note(**history.upsert(cells, label)._asdict())
-        merged = history.changes()
+        load = history.upsert(cells, label)
+        out.note(**load.counts._asdict())
+        merged = history.changes(load.version)
         out.sheets("by_week", pivot_open_categories(merged, "week_end", "category", "lbs"))
     flagged = attach_group_values(merged, ["category"], new_category="every(action = 'inserted')")
     return flagged.select("week_end", "category", "lbs", "action", "new_category")

@@ -1,10 +1,12 @@
 """Extracting from and appending to a relational database over JDBC."""
 
+import hashlib
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,23 +43,60 @@ class Database:
                 reader = reader.options(lowerBound=str(low), upperBound=str(high))
         return reader.option("dbtable", table).load()
 
-    def append(self, rows: DataFrame, table: str, column_types: str | None = None) -> None:
+    def append(
+        self,
+        rows: DataFrame,
+        table: str,
+        column_types: str | None = None,
+        load_id: str | None = None,
+    ) -> bool:
         """Add ``rows`` to an existing table with the same columns: all of them, or none.
 
         A task may commit its rows and then be run again because its executor was lost. So the
         tasks fill a staging table of this call's own with numbered rows, and one statement copies
         each number once. ``column_types`` overrides Spark's choice of types for the staging table.
+
+        A ``load_id`` goes into the table's :func:`load_ledger` in the same transaction as the rows.
+        If it is there already, be it from a run that is going on now, the result is false and
+        nothing is added.
         """
         spark, stage = rows.sparkSession, f"{table}_{uuid.uuid4().hex[:12]}"
+        if load_id is not None:
+            self._create_ledger(spark, table)
+        if self.has_load(spark, table, load_id):
+            return False
         columns = ", ".join(self.quoted(spark, column) for column in rows.columns)
         staged = with_row_ids(rows)
         self.create(staged, stage, column_types)
         try:
             self.insert(staged, stage)
-            once = f"(SELECT DISTINCT * FROM {stage}) staged"
-            self.execute(spark, f"INSERT INTO {table} SELECT {columns} FROM {once}")
+            with self._transaction(spark) as run:
+                if load_id is not None:
+                    run(f"INSERT INTO {load_ledger(table)} VALUES (?)", _digest(load_id))
+                run(f"INSERT INTO {table} SELECT {columns} FROM (SELECT DISTINCT * FROM {stage}) s")
+        except Py4JJavaError:
+            if not self.has_load(spark, table, load_id):
+                raise
+            return False
         finally:
             self.execute(spark, f"DROP TABLE {stage}")
+        return True
+
+    def has_load(self, spark: SparkSession, table: str, load_id: str | None) -> bool:
+        """Whether a load with this id has been appended to a table."""
+        if load_id is None or not self.has_table(spark, load_ledger(table)):
+            return False
+        with self._transaction(spark) as run:
+            found = run(f"SELECT 1 FROM {load_ledger(table)} WHERE DIGEST = ?", _digest(load_id))
+            return found.next()
+
+    def has_table(self, spark: SparkSession, table: str) -> bool:
+        """Whether a table can be read. Raises if the database cannot be reached."""
+        with self._connect(spark) as connection:
+            try:
+                return connection.createStatement().execute(f"SELECT 1 FROM {table} WHERE 1 = 0")
+            except Py4JJavaError:
+                return False
 
     def create(self, like: DataFrame, table: str, column_types: str | None = None) -> None:
         """Make an empty table with the columns of ``like``. It is an error if the table exists."""
@@ -76,8 +115,35 @@ class Database:
 
     def execute(self, spark: SparkSession, statement: str) -> None:
         """Run one statement that returns no rows, as its own transaction."""
+        with self._transaction(spark) as run:
+            run(statement)
+
+    def _create_ledger(self, spark: SparkSession, table: str) -> None:
+        ledger = load_ledger(table)
+        try:
+            self.execute(spark, f"CREATE TABLE {ledger} (DIGEST CHAR(64) NOT NULL PRIMARY KEY)")
+        except Py4JJavaError:
+            if not self.has_table(spark, ledger):
+                raise
+
+    @contextmanager
+    def _transaction(self, spark: SparkSession) -> Iterator[Callable]:
+        """Yields a function that runs a statement with texts for its ``?`` and returns its rows."""
+
+        def run(statement: str, *texts: str):
+            prepared = connection.prepareStatement(statement)
+            for place, text in enumerate(texts, 1):
+                prepared.setString(place, text)
+            return prepared.getResultSet() if prepared.execute() else None
+
         with self._connect(spark) as connection:
-            connection.createStatement().executeUpdate(statement)
+            connection.setAutoCommit(False)
+            try:
+                yield run
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
 
     @contextmanager
     def _connect(self, spark: SparkSession) -> Iterator:
@@ -91,6 +157,11 @@ class Database:
             connection.close()
 
 
+def load_ledger(table: str) -> str:
+    """The table that lists the loads which have been appended to ``table``."""
+    return f"{table}_LOADS"
+
+
 def with_row_ids(rows: DataFrame) -> DataFrame:
     """Materialize rows with a :data:`ROW_ID` that no retry can change."""
     return materialize(rows.withColumn(ROW_ID, F.monotonically_increasing_id()))
@@ -110,3 +181,8 @@ def session_database(spark: SparkSession) -> Database:
     if system.getProperty("derby.stream.error.method") is None:
         system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+
+
+def _digest(load_id: str) -> str:
+    """A load's key, which no database's rules for length, case or padding can confuse."""
+    return hashlib.sha256(load_id.encode()).hexdigest()

@@ -39,6 +39,19 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(location)
 
 
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The bytes in a file, or None for a folder."""
+    system, location = _resolve(spark, path)
+    status = system.getFileStatus(location)
+    return status.getLen() if status.isFile() else None
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder another path on its file system."""
+    system, location = _resolve(spark, path)
+    system.rename(location, _resolve(spark, new_path)[1])
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small UTF-8 file, or None if it is missing."""
     system, location = _resolve(spark, path)

@@ -1,19 +1,21 @@
-"""Histories on plain Parquet that are kept up to date, run after run. Each has one writer."""
+"""Histories on plain Parquet that are kept up to date, run after run."""
 
-import hashlib
 from collections.abc import Iterable, Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.expressions import named
-from millrace.operators.columns import conform, derive, empty_table, project, schema_of, stack
+from millrace.operators.aggregates import summarize
+from millrace.operators.columns import conform, derive, project, schema_of
 from millrace.sources import filesystem
+from millrace.sources.versions import Version, VersionedTable
 from millrace.workspace import materialize_and_measure, parallelism
 
-_JOURNAL, _PENDING = "_journal", "pending"
+# The versions in which a row's key came, its values last changed, and a load last held it.
+_MARKS = ["_added", "_changed", "_loaded"]
 
 
 class UpsertCounts(NamedTuple):
@@ -23,103 +25,160 @@ class UpsertCounts(NamedTuple):
     updated: int
 
 
-class History:
-    """A keyed table, partitioned by the month of its first key, which must be a date.
+class Load(NamedTuple):
+    """The version that a load made, and how many rows it found new, changed and so on."""
+
+    version: int
+    new: int
+    changed: int
+    unchanged: int
+    removed: int
+
+    @property
+    def counts(self) -> UpsertCounts:
+        """The same for those who count every key that was there already as updated."""
+        return UpsertCounts(self.new, self.changed + self.unchanged)
+
 
-    An upsert rewrites only the months that it touches. Replacing partitions is not atomic, so the
-    merged months are staged first and a journal notes that they are pending. Readers take pending
-    months from the stage, and the next upsert finishes the job.
+class History:
+    """A keyed table whose first key is a date. Every load makes a version, which stays readable.
 
-    Every row remembers the load that first wrote its key and the one that last did. A load with the
-    label and the content of the one just before it is a repeat of that one, and changes nothing.
+    A load rewrites only the files whose dates it touches. See :mod:`millrace.sources.versions` for
+    what readers and other writers see meanwhile.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, columns: str, keys: Sequence[str]):
-        self._spark, self._columns, self._keys = spark, columns, list(keys)
-        self._stored_columns = f"{columns}, first_load string, last_load string, month date"
-        self._rows, self._stage = f"{folder}/rows", f"{folder}/stage"
-        self._folder, self._journal = folder, f"{folder}/{_JOURNAL}"
-        self._loads = f"{folder}/loads"
-
-    def read(self) -> DataFrame:
-        """All rows, with their ``first_load`` and ``last_load``."""
-        rows = self._read(self._rows)
-        if self._is_pending():
-            staged = self._read(self._stage)
-            rows = stack(rows.join(staged.select("month").distinct(), "month", "left_anti"), staged)
-        return rows.drop("month")
-
-    def changes(self) -> DataFrame:
-        """All rows, with the ``action`` of the latest load on them: inserted, updated or kept."""
-        load = max(filesystem.list_names(self._spark, self._loads), default="")
-        action = F.when(F.col("last_load") != load, "kept")
-        action = action.when(F.col("first_load") == load, "inserted").otherwise("updated")
-        return self.read().withColumn("action", action).drop("first_load", "last_load")
-
-    def upsert(self, updates: DataFrame, label: str, replace_dates: bool = False) -> UpsertCounts:
-        """Replace the rows whose key is in ``updates`` and add the rest, as a load with a label.
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        columns: str,
+        keys: Sequence[str],
+        rows_per_file: int = VersionedTable.rows_per_file,
+    ):
+        self._columns, self._keys = columns, list(keys)
+        self._values = [name for name in schema_of(columns).names if name not in keys]
+        stored = ", ".join([columns, *(f"{mark} int" for mark in _MARKS)])
+        day = f"unix_date({keys[0]})"
+        self._table = VersionedTable(spark, folder, stored, keys, day, rows_per_file)
+
+    def version(self) -> int:
+        """The number of the latest version; 0 before the first load."""
+        return self._table.latest().number
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows of one version, or of the latest."""
+        return self._table.read(self._version(version).files).drop(*_MARKS)
+
+    def changes(self, version: int | None = None) -> DataFrame:
+        """The same rows, with the ``action`` of that version's load: inserted, updated or kept."""
+        chosen = self._version(version)
+        action = F.when(F.col("_loaded") != chosen.number, "kept")
+        action = action.when(F.col("_added") == chosen.number, "inserted").otherwise("updated")
+        return self._table.read(chosen.files).withColumn("action", action).drop(*_MARKS)
+
+    def loads(self) -> list[Load]:
+        """What each load so far did."""
+        return [Load(**self._table.notes(number + 1)["load"]) for number in range(self.version())]
+
+    def stretches(self) -> DataFrame:
+        """All versions at once: a row per key and longest run of versions with the same values.
+
+        ``from_version`` and ``to_version`` are both included, and every stretch but a key's first
+        is ``restated``. A file is read once, however many versions share it.
+        """
+        last_seen = {file: seen.number for seen in self._table.versions() for file in seen.files}
+        rows = derive(self._table.read(last_seen), from_version="_changed")
+        if last_seen:
+            files = {"_file": [file.name for file in last_seen], "_seen": list(last_seen.values())}
+            files = rows.sparkSession.createDataFrame(pa.table(files))
+            rows = derive(rows, _file="_metadata.file_name").join(files, "_file")
+        else:
+            rows = derive(rows, _seen="0")
+        stretch = [*self._keys, "from_version"]
+        rows = summarize(rows, [*stretch, *self._values], to_version="max(_seen)::int")
+        first = F.min("from_version").over(Window.partitionBy(self._keys))
+        rows = derive(rows, restated=F.col("from_version") > first)
+        return rows.select(*stretch, "to_version", "restated", *self._values)
+
+    def upsert(
+        self,
+        updates: DataFrame,
+        label: str = "",
+        load_id: str | None = None,
+        replace_dates: bool = False,
+        begun_on: int | None = None,
+    ) -> Load:
+        """Replace the rows whose key is in ``updates`` and add the rest, as the next version.
 
         ``updates`` must hold each key once, and no null in a key. With ``replace_dates``, a date
-        that it mentions also loses the rows that it does not mention.
+        that it mentions also loses the rows that it does not mention. Values are compared exactly.
+
+        A repeated load changes nothing and reports what it did the first time. That is one with the
+        ``load_id`` of any earlier load or, without an id, one with the ``label`` and exactly the
+        rows of the load just before it.
+
+        The load fails, changing nothing, if another is committed after the version that it was
+        ``begun_on``, which is by default the latest at the time of this call.
         """
-        self._begin()
-        day = self._keys[0]
-        updates = derive(conform(updates, self._columns), month=F.trunc(day, "month"))
+        base = self._version(begun_on)
+        if earlier := self.find_load(load_id):
+            return earlier
         updates, found = materialize_and_measure(
-            updates, months="collect_set(month)", checksum=_checksum(updates)
+            conform(updates, self._columns),
+            days=f"collect_set({self._table.ranged_by})",
+            keyless=f"count(*) - count({', '.join(self._keys)})",
+        )
+        if found["keyless"]:
+            raise ValueError(f"{found['keyless']} rows have a null in {', '.join(self._keys)}")
+        touched, number = base.touching(found["days"]), base.number + 1
+        cleared = found["days"] if replace_dates else []
+        merged, found = materialize_and_measure(
+            self._merge(self._table.read(touched), updates, number, cleared),
+            **{fate: f"count_if(_fate = '{fate}')" for fate in Load._fields[1:]},
+            reloaded=f"count_if(_fate = 'unchanged' AND _loaded_before = {base.number})",
+        )
+        reloaded, load = found.pop("reloaded"), Load(number, **found)
+        if load_id is None and base.number and base.notes["label"] == label and not load.removed:
+            previous = Load(**base.notes["load"])
+            if reloaded == sum(load.counts) == sum(previous.counts):
+                return previous
+        added = self._table.write(merged.where("_fate <> 'removed'"))
+        self._table.commit(base, added, touched, id=load_id, label=label, load=load._asdict())
+        return load
+
+    def find_load(self, load_id: str | None) -> Load | None:
+        """What the load with an id did, if there has been one."""
+        for number in () if load_id is None else range(self.version(), 0, -1):
+            if (notes := self._table.notes(number))["id"] == load_id:
+                return Load(**notes["load"])
+        return None
+
+    def _version(self, number: int | None) -> Version:
+        return self._table.latest() if number is None else self._table.version(number)
+
+    def _merge(
+        self, stored: DataFrame, updates: DataFrame, number: int, cleared: list[int]
+    ) -> DataFrame:
+        """The rows of both, each key once, with the ``_fate`` that the load deals it."""
+        values = F.struct(*self._values)
+        joined = stored.join(project(updates, *self._keys, _new=values), self._keys, "full")
+        is_cleared = F.expr(self._table.ranged_by).isin(cleared)
+        fate = (
+            F.when(F.isnull("_new"), F.when(is_cleared, "removed").otherwise("kept"))
+            .when(F.isnull("_added"), "new")
+            .when(F.col("_new").eqNullSafe(values), "unchanged")
+            .otherwise("changed")
+        )
+        return project(
+            derive(joined, _fate=fate),
+            *self._keys,
+            "_fate",
+            **{name: f"IF(_new IS NULL, {name}, _new.{name})" for name in self._values},
+            _loaded_before="_loaded",
+            _added=f"coalesce(_added, {number})",
+            _changed=f"IF(_fate IN ('new', 'changed'), {number}, _changed)",
+            _loaded=f"IF(_new IS NULL, _loaded, {number})",
         )
-        load = self._name_load(f"{label} {replace_dates} {found['checksum']}")
-        if not found["months"]:
-            return UpsertCounts(0, 0)
-        stored = self._read(self._rows).where(F.col("month").isin(found["months"]))
-        if replace_dates:
-            other_dates = stored.join(updates.select(day).distinct(), day, "left_anti")
-            stored = stack(other_dates, stored.join(updates, self._keys, "left_semi"))
-        counts = Observation()
-        loaded, new = F.col("last_load") == load, F.col("first_load") == load
-        actions = {"inserted": F.count_if(loaded & new), "updated": F.count_if(loaded & ~new)}
-        merged = self._merge(stored, updates, load).hint("rebalance", "month")
-        merged.observe(counts, *named(actions)).write.mode("overwrite").parquet(self._stage)
-        filesystem.write_text(self._spark, self._journal, _PENDING)
-        self._install()
-        return UpsertCounts(**counts.get)
-
-    def _begin(self) -> None:
-        """Take the folder for this history, and finish an upsert that was stopped."""
-        filesystem.require_own_folder(self._spark, self._folder, _JOURNAL)
-        if self._is_pending():
-            self._install()
-        else:
-            filesystem.write_text(self._spark, self._journal)
-
-    def _name_load(self, identity: str) -> str:
-        """A load's number and digest, kept as a file name, which cannot be half written."""
-        digest = hashlib.sha256(identity.encode()).hexdigest()[:16]
-        loads = filesystem.list_names(self._spark, self._loads)
-        if not loads or not loads[-1].endswith(digest):
-            loads.append(f"{len(loads) + 1:09d}-{digest}")
-            filesystem.write_text(self._spark, f"{self._loads}/{loads[-1]}")
-        return loads[-1]
-
-    def _merge(self, stored: DataFrame, updates: DataFrame, load: str) -> DataFrame:
-        keys = [*self._keys, "month"]
-        values = [name for name in schema_of(self._columns).names if name not in keys]
-        incoming = project(derive(updates, last_load=F.lit(load)), *keys, new="struct(*)")
-        newest = {name: f"IF(new IS NULL, {name}, new.{name})" for name in [*values, "last_load"]}
-        first_load = F.coalesce("first_load", F.lit(load))
-        return project(stored.join(incoming, keys, "full"), *keys, **newest, first_load=first_load)
-
-    def _install(self) -> None:
-        _overwrite_partitions(self._read(self._stage), self._rows, "month")
-        filesystem.write_text(self._spark, self._journal)
-
-    def _is_pending(self) -> bool:
-        return filesystem.read_text(self._spark, self._journal) == _PENDING
-
-    def _read(self, path: str) -> DataFrame:
-        if not filesystem.exists(self._spark, path):
-            return empty_table(self._spark, self._stored_columns)
-        return self._spark.read.schema(self._stored_columns).parquet(path)
 
 
 def replace_days(
@@ -145,12 +204,6 @@ def replace_days(
             nothing.write.mode("overwrite").parquet(f"{table}/{day}={stale}")
 
 
-def _checksum(rows: DataFrame) -> Column:
-    """An aggregate over distinct rows. It ignores the last bits of doubles, which vary in sums."""
-    coarse = (F.col(n).cast("float" if kind == "double" else kind) for n, kind in rows.dtypes)
-    return F.bit_xor(F.xxhash64(*(F.struct(value.isNull(), value) for value in coarse)))
-
-
 def _stored_days(names: Iterable[str], day: str) -> list[date]:
     prefix = f"{day}="
     return [date.fromisoformat(n.removeprefix(prefix)) for n in names if n.startswith(prefix)]

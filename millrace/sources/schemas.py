@@ -64,6 +64,11 @@ SCHEMAS = {
         event_id bigint, roll string, parent_roll string, machine string, code string,
         event_day int, hhmmss int, user_code string, feet int, inches int, lbs {DEC},
         location string, warehouse string, {SKU_FIELDS}, posted_at timestamp_ntz""",
+    "roll_measurements": """
+        measure_no bigint, roll string, greige_roll string, process string, measure_day int,
+        user_code string, warehouse string, style string, color string,
+        before_length_ft int, before_length_in int, before_width_ft int, before_width_in int,
+        after_length_ft int, after_length_in int, after_width_ft int, after_width_in int""",
     "machines": f"""
         rec_no bigint, machine string, machine_type string, description string, plant string,
         shifts array<struct<shift int, start_sec int, end_sec int, hours {DEC}>>,
@@ -87,5 +92,6 @@ KEEP_NULL = {
     "invoice_lines": {"invoice_day", "sy", "price", "net_sales"},
     "pay_lines": {"pay_code", "rate"},
     "floor_events": {"event_day", "hhmmss"},
+    "roll_measurements": {"measure_day"},
     "machines": {"std_knots", "std_setup", "std_weight", "std_header", "std_beam"},
 }

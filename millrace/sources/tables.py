@@ -4,11 +4,10 @@ Text is trimmed and null text is blank. Null numbers are 0. Of a product, yarn o
 listed twice, only the record with the lowest ``rec_no`` counts. All other repeats count.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from copy import copy
 from datetime import date
-from functools import cached_property, reduce
-from operator import or_
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +17,7 @@ from millrace.model import SKU, YARN
 from millrace.operators.columns import clean_columns, require_columns, schema_of
 from millrace.operators.ranking import first_per_key
 from millrace.sources import inbox
+from millrace.sources.pushdown import SourceFilter, may_be
 from millrace.sources.schemas import KEEP_NULL, SCHEMAS
 from millrace.workspace import run_folder
 
@@ -40,7 +40,7 @@ class Tables:
         self.folder = str(folder).rstrip("/")
         self.inbox_root = inbox_root
         self._raw: dict[str, DataFrame] = {}
-        self._cutoff: date | None = None
+        self.cutoff: date | None = None
 
     def path(self, name: str) -> str:
         """Where a table is stored."""
@@ -63,6 +63,10 @@ class Tables:
         for name in names:
             self.raw(name)
 
+    def filtered(self, filters: Mapping[str, SourceFilter]) -> "Tables":
+        """These tables for a job that needs only some rows. For files, its own tests suffice."""
+        return self
+
     def clean(self, name: str) -> DataFrame:
         """Every row of a table, cleaned."""
         return clean_table(self.raw(name), name)
@@ -127,9 +131,16 @@ class Tables:
     def as_of(self, day: date) -> "Tables":
         """These tables with only the scans and files that had arrived before a day began."""
         earlier = copy(self)
-        earlier._cutoff = day
+        earlier.cutoff = day
         return earlier
 
+    def only_files(self, name: str, files: Sequence[str]) -> "Tables":
+        """These tables with only some files of one, whose rows then also name their ``file``."""
+        file, narrowed = F.col("_metadata.file_path"), copy(self)
+        rows = self.raw(name).where(file.isin(*files)).withColumn("file", file)
+        narrowed._raw = {**self._raw, name: rows}
+        return narrowed
+
     def with_inbox_files(self, *subfolders: str) -> "Tables":
         """These tables with an inbox of real files, restored from some folders of the archive."""
         if self.inbox_root:
@@ -141,7 +152,7 @@ class Tables:
         return restored
 
     def _arrived(self, rows: DataFrame, arrival: str) -> DataFrame:
-        return rows.where(F.col(arrival) < midnight(self._cutoff)) if self._cutoff else rows
+        return rows.where(F.col(arrival) < midnight(self.cutoff)) if self.cutoff else rows
 
     def _rows_with(
         self, name: str, column: str, codes: Sequence[str], stored_as: Column | None = None
@@ -150,5 +161,5 @@ class Tables:
         if not codes:
             return clean_table(rows, name)
         # Parquet cannot test trimmed text, but it can skip row groups without the substring.
-        likely = rows.where(reduce(or_, map(F.col(column).contains, codes)))
+        likely = rows.where(may_be(column, *codes))
         return clean_table(likely, name).where(F.col(column).isin(*codes))

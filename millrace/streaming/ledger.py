@@ -2,23 +2,28 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators.columns import derive
-from millrace.sources import filesystem
+from millrace.operators.columns import derive, stack
+from millrace.sources.versions import VersionedTable
 from millrace.workspace import materialize_and_measure
 
 
 class EventLedger:
-    """Some columns of every event, stored by week and in the order of ``event_day``.
+    """The id, the day and some further ``columns`` of every event, in runs sorted by day.
 
-    Copies of an event share its day, so a batch is compared only with the days that it touches,
-    however late a copy comes.
+    Copies of an event share its day, so a batch is compared only with the files that hold its days,
+    however late a copy comes. Each batch adds a run. Once ``fan_in`` runs stand for equally many
+    batches they become one, so both the number of runs and the number of times that an event is
+    written grow only with the logarithm of the number of batches.
     """
 
-    def __init__(self, folder: str, *columns: str):
-        self._folder, self._columns = f"{folder}/ledger", ["event_id", "event_day", *columns]
+    def __init__(self, spark: SparkSession, folder: str, *columns: str, fan_in: int = 8):
+        fields = ", ".join(["event_id bigint", "event_day int", *columns, "batch bigint"])
+        order = ["event_day", "event_id"]
+        self._table = VersionedTable(spark, f"{folder}/ledger", fields, order, "event_day")
+        self._fan_in = fan_in
 
     def admit(self, events: DataFrame, batch_id: int) -> tuple[DataFrame, list[int]]:
         """Record those of some distinct events that are new; gives them and their days.
@@ -26,21 +31,29 @@ class EventLedger:
         A batch that is replayed after a stop finds the same events new again.
         """
         events, touched = materialize_and_measure(events, days="collect_set(event_day)")
-        new = events.join(self.before(batch_id, touched["days"], events), "event_id", "left_anti")
+        new = events.join(self.before(batch_id, touched["days"]), "event_id", "left_anti")
         new, touched = materialize_and_measure(new, days="collect_set(event_day)")
-        entries = derive(new.select(self._columns), batch=f"{batch_id}L", week="event_day DIV 7")
-        by_day = entries.sortWithinPartitions("week", "event_day")
-        by_day.write.mode("append").partitionBy("week").parquet(self._folder)
+        if touched["days"]:
+            self.record(new, batch_id)
         return new, touched["days"]
 
-    def before(self, batch_id: int, days: Collection[int], like: DataFrame) -> DataFrame:
-        """The events of some days from earlier batches. Those of a replayed batch come twice."""
-        spark, nothing = like.sparkSession, like.select(self._columns).limit(0)
-        stored = filesystem.list_names(spark, self._folder)
-        weeks = sorted({f"week={day // 7}" for day in days}.intersection(stored))
-        if not weeks:
-            return nothing
-        reader = spark.read.schema(derive(nothing, batch="0L").schema)
-        entries = reader.parquet(*(f"{self._folder}/{week}" for week in weeks))
+    def record(self, new: DataFrame, batch_id: int) -> None:
+        """Add events that the ledger lacks, unless their batch is in it already."""
+        base = self._table.latest()
+        if base.notes.get("batch", -1) >= batch_id:
+            return
+        # Each run with the number of batches that it stands for.
+        runs, size = dict(base.notes.get("runs", {})), 1
+        while len(peers := [run for run in runs if runs[run] == size]) + 1 >= self._fan_in:
+            size += sum(map(runs.pop, peers))
+        merged = [file for file in base.files if file.run not in runs]
+        entries = derive(new, batch=f"{batch_id}L")
+        added = self._table.write(stack(entries, self._table.read(merged)))
+        runs |= {file.run: size for file in added}
+        self._table.commit(base, added, merged, batch=batch_id, runs=runs)
+
+    def before(self, batch_id: int, days: Collection[int]) -> DataFrame:
+        """The events of some days from earlier batches."""
+        entries = self._table.read(self._table.latest().touching(days))
         earlier = entries.where(f"batch < {batch_id}").drop("batch")
         return earlier.where(F.col("event_day").isin(days))

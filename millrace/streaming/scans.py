@@ -35,7 +35,8 @@ def roll_status_table(spark: SparkSession, folder: str) -> LiveTable:
 
 def track_roll_status(log: DataFrame, folder: str, **trigger: Any) -> StreamingQuery:
     """Keep :func:`roll_status_table` current. A late scan counts but never replaces a newer one."""
-    table, ledger = roll_status_table(log.sparkSession, folder), EventLedger(folder)
+    table = roll_status_table(log.sparkSession, folder)
+    ledger = EventLedger(log.sparkSession, folder)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         new, _ = ledger.admit(timed_events(batch, "event_day", "roll", *_PLACE), batch_id)
@@ -58,7 +59,8 @@ def track_shift_totals(
     log: DataFrame, machines: DataFrame, folder: str, **trigger: Any
 ) -> StreamingQuery:
     """Keep :func:`shift_totals_table` current. A late cut corrects its own shift."""
-    table, ledger = shift_totals_table(log.sparkSession, folder), EventLedger(folder)
+    table = shift_totals_table(log.sparkSession, folder)
+    ledger = EventLedger(log.sparkSession, folder)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         in_shifts = cutting_events(batch, machines, "event_day").where("shift IS NOT NULL")
@@ -86,7 +88,8 @@ def track_cut_runs(log: DataFrame, folder: str, **trigger: Any) -> StreamingQuer
     its earliest new cut. That extends open runs and corrects closed ones alike.
     """
     table = cut_runs_table(log.sparkSession, folder)
-    ledger = EventLedger(folder, "machine", "parent_roll", "second", "inches")
+    columns = "machine string", "parent_roll string", "second bigint", "inches bigint"
+    ledger = EventLedger(log.sparkSession, folder, *columns)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if table.has_batch(batch_id):
@@ -94,7 +97,7 @@ def track_cut_runs(log: DataFrame, folder: str, **trigger: Any) -> StreamingQuer
         new, days = ledger.admit(timed_events(batch, *MACHINE_DAY, "parent_roll"), batch_id)
         if days:
             runs = table.read(F.col("event_day").isin(days))
-            old = _cuts_to_redo(ledger.before(batch_id, days, new), runs, new)
+            old = _cuts_to_redo(ledger.before(batch_id, days), runs, new)
             cuts = stack(derive(old, is_new="false"), derive(new, is_new="true"))
             table.upsert(_changed_runs(cuts), batch_id)
 
@@ -127,7 +130,7 @@ def _cuts_to_redo(stored: DataFrame, runs: DataFrame, new: DataFrame) -> DataFra
     since = "coalesce(max(IF(start < earliest, start, NULL)), min(earliest))"
     bounds = summarize(earliest.join(starts, MACHINE_DAY, "left"), MACHINE_DAY, since=since)
     later = stored.join(materialize(bounds), MACHINE_DAY).where(place >= F.col("since"))
-    return later.drop("since").distinct()
+    return later.drop("since")
 
 
 def _changed_runs(cuts: DataFrame) -> DataFrame:

@@ -47,6 +47,7 @@ def write_odd_mill(folder: Path, seed: int) -> str:
         job_categories=[mill.job_category() for _ in range(3)],
         demographic_codes=[mill.demographic_code() for _ in range(4)],
         establishments=[mill.establishment() for _ in range(4)],
+        roll_measurements=mill.choices([mill.measurement(number) for number in range(400)], k=600),
     )
 
 
@@ -372,6 +373,19 @@ class _OddMill(random.Random):
             "posted_at": datetime(2026, 1, 1) + timedelta(seconds=self.choice([-1, -1, -1, 0, 1])),
         }
 
+    def measurement(self, number: int) -> dict:
+        sides = [f"{when}_{side}" for when in ("before", "after") for side in ("length", "width")]
+        return {
+            "measure_no": number,
+            **{name: self.text("R1", "R2", "") for name in ("roll", "greige_roll", "user_code")},
+            "process": self.text("DYE", "DYE", "dye", "COT"),
+            "measure_day": self.one(serial("2025-08-02"), serial("2025-08-03"), self.day(100, 0)),
+            "warehouse": self.text("80", "59"),
+            "style": self.text("A", "A", "A", "01", "1"),
+            **{f"{side}_ft": self.one(12, 12, 12, 11, 100, 0, -1, 2**31 - 1) for side in sides},
+            **{f"{side}_in": self.one(0, 0, 6, 12, 150) for side in sides},
+        }
+
     def machine(self) -> dict:
         def shift():
             bounds = [0, 1800, *range(3600, 86400, 7200), 86399, 86400, -1]

@@ -1,5 +1,6 @@
 """Cutting on hand-worked cases, the fitted standards, and the jobs that run again and again."""
 
+import os
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -9,14 +10,16 @@ import pytest
 
 from millrace.operators import timeline
 from millrace.operators.columns import conform
-from millrace.plans.shopfloor import cuts, events, jobs, queries
+from millrace.plans.shopfloor import capacity, cuts, events, jobs, queries
 from millrace.plans.shopfloor.capacity import CapacityParameters, HoursOverride
 from millrace.plans.shopfloor.cuts import CutParameters
 from millrace.plans.shopfloor.rolls import ActivityFeeds, FeedParameters
+from millrace.plans.shopfloor.shrinkage import ShrinkageParameters
 from millrace.sources import filesystem
+from millrace.sources.history import Load
 from millrace.sources.publication import read_published
 from millrace.sources.tables import Tables
-from tests.builders import scan
+from tests.builders import scan, serial, write_table
 from tests.comparison import assert_same_rows, defined
 
 MONDAY, TUESDAY = date(2026, 1, 5), date(2026, 1, 6)
@@ -184,3 +187,127 @@ def test_feeds_survive_a_stop_and_pick_up_late_events_once(spark, mill, out, mon
     assert len(list(Path(out, "feeds").glob("feed=*"))) == 4
     assert [row.event_id for row in ActivityFeeds(spark, out).missed().collect()] == [9]
     assert ActivityFeeds(spark, out).read(since=date(2026, 1, 11)).inputFiles() == []
+
+
+@pytest.fixture
+def growing_log(spark, tmp_path, monkeypatch):
+    """Adds a file to a scan log. Gives the tables, and the files that each run has opened."""
+    (folder := tmp_path / "floor_events.parquet").mkdir()
+    write_table(folder / "0 columns.parquet", "floor_events", [])
+    machines = [MACHINE, MACHINE | {"machine": "M2"}]
+    write_table(tmp_path / "machines.parquet", "machines", machines)
+    opened, only_files = [], Tables.only_files
+
+    def watched(tables, name, files):
+        opened.append(sorted(Path(file).stem for file in files if "columns" not in file))
+        return only_files(tables, name, files)
+
+    def add(name, rows=None):
+        path = folder / f"{name}.parquet"
+        if rows is None:
+            # Damage that keeps the file's size and time would fail any run that opens it.
+            before = path.stat()
+            path.write_bytes(bytes(before.st_size))
+            os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+        else:
+            write_table(path, "floor_events", rows)
+        return Tables(spark, str(tmp_path)), opened
+
+    monkeypatch.setattr(Tables, "only_files", watched)
+    return add
+
+
+def test_a_feed_run_opens_only_new_files_and_the_overlap(spark, growing_log, out):
+    def measured(event_id, day, posted):
+        posted_at = datetime(2026, 1, posted)
+        return scan("MSR", f"2026-01-{day:02d} 10:00", event_id=event_id, posted_at=posted_at)
+
+    def run(tables, day):
+        return feeds.extract(tables, FeedParameters(date(2026, 1, day), MONDAY, overlap_days=2))
+
+    feeds = ActivityFeeds(spark, out)
+    growing_log("a", [measured(1, 5, posted=5)])
+    tables, opened = growing_log("b", [measured(2, 8, posted=8)])
+    assert run(tables, 8) == 0
+    growing_log("a")
+    tables, _ = growing_log("c", [measured(2, 8, posted=9), measured(3, 5, posted=9)])
+    assert run(tables, 10) == 1
+    growing_log("b")
+    tables, _ = growing_log("c", [measured(4, 10, posted=10)])
+    assert run(tables, 11) == 0 and run(tables, 12) == 0
+    assert opened == [["a", "b"], ["b", "c"], ["c"], []]
+    assert sorted(row.event_id for row in feeds.read().collect()) == [1, 2, 4]
+
+
+def test_a_capacity_run_finds_the_machines_of_old_files_without_them(growing_log, out):
+    def machines(tables):
+        return sorted(row.machine for row in capacity.cutting_machines(tables, out).collect())
+
+    tables, opened = growing_log("a", [scan("CUT", "2025-09-01 10:00", machine="M2")])
+    assert machines(tables) == ["M2"]
+    tables, _ = growing_log("b", [scan("CUT", f"{MONDAY} 10:00", event_id=2)])
+    assert machines(tables) == ["M1", "M2"]
+    nights = [MACHINE, {"machine": "M2", "shifts": SHIFTS[2:]}]
+    write_table(Path(tables.path("machines")), "machines", nights)
+    assert machines(Tables(tables.spark, tables.folder)) == ["M1"]
+    assert opened == [["a"], ["b"], ["a", "b"]]
+
+
+def test_a_late_scan_restates_only_its_own_shift(spark, mill, out):
+    on_time, late = datetime(2026, 1, 7), datetime(2026, 1, 9)
+    log = [
+        scan("CUT", f"{MONDAY} 10:00", parent_roll="P", feet=10, inches=1, posted_at=on_time),
+        scan("CUT", f"{TUESDAY} 10:00", parent_roll="Q", feet=2, posted_at=on_time),
+        scan("CBL", f"{MONDAY} 10:01", roll="P", feet=3, posted_at=late),
+    ]
+    tables = mill(machines=[MACHINE], floor_events=log)
+    loads = [("one", tables.as_of(date(2026, 1, 8))), ("two", tables), ("one", tables)]
+    counts = [jobs.load_cutting_history(t, out, jobs.LoadParameters(load_id=n)) for n, t in loads]
+    assert counts == [Load(1, 2, 0, 0, 0), Load(2, 0, 1, 1, 0), Load(1, 2, 0, 0, 0)]
+    assert_same_rows(
+        jobs.cutting_history(spark, out).stretches().drop("machine", "shift").collect(),
+        [
+            (MONDAY, 1, 1, False, 1, 1, 0, 121),
+            (MONDAY, 2, 2, True, 1, 1, 1, 121),
+            (TUESDAY, 1, 2, False, 1, 1, 0, 24),
+        ],
+    )
+
+
+def test_footage_that_vanishes_or_appears_is_listed_with_its_later_balance(spark, mill, out):
+    trail = [("CUT", 9), ("CBL", 100), ("CUT", 30), ("WASTE", 1), ("CBL", 65), ("CBL", 65)]
+    trail += [("CUT", 10), ("CBL", 57), ("WASTE", 9)]
+    tags = {"CUT": {"roll": "piece", "parent_roll": "P"}, "CBL": {"roll": "P"}}
+    tags["WASTE"] = {"roll": " P"}
+    log = [scan(code, f"{MONDAY} 10:00", feet=feet, **tags[code]) for code, feet in trail]
+    log += [log[2] | {"event_id": 3}, scan("CBL", f"{MONDAY} 10:00", roll="alone", parent_roll="P")]
+    audit = jobs.audit_roll_footage(mill(floor_events=log), out)
+    assert audit.collect() == [("P", 4, 1200, 684, 480, 12, 48, 24, 2)]
+    gaps = read_published(spark, out, "gaps").select("event_id", "machine", "expected", "gap")
+    assert_same_rows(gaps.collect(), [(5, "M1", 828, 48), (8, "M1", 660, -24)])
+
+
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize("query", [queries.roll_footage_audit, queries.roll_shrinkage_report])
+def test_a_roll_or_style_with_most_rows_spans_tasks_and_changes_nothing(spark, odd_dir, query):
+    assert_same_rows(query(spark, odd_dir).collect(), defined(query.__name__, odd_dir).rows)
+
+
+def test_shrinkage_is_set_beside_the_median_and_incomplete_rolls_are_listed(spark, mill, out):
+    def dyed(length_after, day=TUESDAY, style="A"):
+        sides = {"before_length_ft": 100, "before_width_ft": 9, "after_width_in": 108}
+        when = {"style": style, "process": "DYE", "measure_day": serial(str(day))}
+        return when | sides | {"after_length_ft": length_after}
+
+    rows = [dyed(90), dyed(104), dyed(None), dyed(0, style="B"), dyed(10, MONDAY)]
+    tables = mill(roll_measurements=[*rows, rows[0] | {"measure_no": 1}])
+    report = jobs.publish_shrinkage(tables, out, ShrinkageParameters(TUESDAY))
+    assert_same_rows(
+        report.select("measure_no", "after_sy", "area_shrink", "usual_shrink").collect(),
+        [(1, 90.0, 0.1, 0.03), (2, 104.0, -0.04, 0.03), (3, *[None] * 3), (4, *[None] * 3)],
+    )
+    assert_same_rows(
+        read_published(spark, out, "summary").collect(),
+        [("A", "DYE", 2, 200.0, 194.0, 0.03), ("B", "DYE", 0, 0.0, 0.0, None)],
+    )
+    assert {row.measure_no for row in read_published(spark, out, "incomplete").collect()} == {3, 4}

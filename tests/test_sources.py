@@ -2,7 +2,6 @@
 
 from datetime import date
 from decimal import Decimal
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from millrace import workspace
 from millrace.operators.columns import MissingColumnsError
 from millrace.plans.sales.orders import external_orders
-from millrace.sources import exports, history
+from millrace.sources import exports
 from millrace.sources.database import Database, session_database
 from millrace.sources.history import History, replace_days
 from millrace.sources.publication import NotPublishedError, publishing, read_published
@@ -119,56 +118,6 @@ def test_a_folder_with_other_files_is_never_written_to(spark, tmp_path):
     assert [file.read_text() for file in tmp_path.iterdir()] == ["somebody's notes"]
 
 
-@pytest.fixture
-def stored(spark, out):
-    table = History(spark, out, CELLS, ["day", "name"])
-    first = spark.createDataFrame([(JAN, "a", 1), (FEB, "a", 2), (FEB, "b", 3)], CELLS)
-    assert table.upsert(first, "first") == (3, 0)
-    return table
-
-
-UPDATE = [(FEB, "a", None), (MAR, "c", 5)]
-MERGED = [
-    (JAN, "a", 1, "kept"),
-    (FEB, "a", None, "updated"),
-    (FEB, "b", 3, "kept"),
-    (MAR, "c", 5, "inserted"),
-]
-
-
-def test_an_upsert_touches_only_its_months_and_can_be_repeated(spark, stored, out):
-    january = sorted(Path(out, "rows/month=2026-01-01").iterdir())
-    for _ in range(2):
-        assert stored.upsert(spark.createDataFrame(UPDATE, CELLS), "second") == (1, 1)
-        assert_same_rows(stored.changes().collect(), MERGED)
-    assert sorted(Path(out, "rows/month=2026-01-01").iterdir()) == january
-
-
-def test_a_load_is_a_repeat_only_of_the_one_just_before_it(spark, stored):
-    loads = [spark.createDataFrame([(MAR, "c", value)], CELLS) for value in (1, 2, 1)]
-    assert [stored.upsert(load, "nightly") for load in loads] == [(1, 0), (0, 1), (0, 1)]
-    assert stored.upsert(loads[0].limit(0), "nightly") == (0, 0)
-    assert {row.action for row in stored.changes().collect()} == {"kept"}
-
-
-def test_an_upsert_that_stops_while_replacing_a_month_loses_nothing(spark, stored, monkeypatch):
-    def lose_february(rows, table, partition):
-        rows.drop(partition).limit(0).write.mode("overwrite").parquet(f"{table}/month=2026-02-01")
-        raise OSError("stopped")
-
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(history, "_overwrite_partitions", lose_february)
-        stored.upsert(spark.createDataFrame(UPDATE, CELLS), "second")
-    assert_same_rows(stored.changes().collect(), MERGED)
-    stored.upsert(spark.createDataFrame(UPDATE, CELLS), "second")
-    assert_same_rows(stored.changes().collect(), MERGED)
-
-
-def test_an_upsert_can_replace_whole_dates(spark, stored):
-    stored.upsert(spark.createDataFrame(UPDATE, CELLS), "second", replace_dates=True)
-    assert_same_rows(stored.changes().collect(), [row for row in MERGED if row[1] != "b"])
-
-
 def test_replacing_days_empties_those_in_the_range_that_have_no_rows(spark, out):
     first = spark.createDataFrame([(JAN, "a", 1), (FEB, "a", 2), (MAR, "a", 3)], CELLS)
     replace_days(first, out, "t", "day", None, None)
@@ -205,6 +154,45 @@ def test_a_load_that_fails_midway_adds_no_row_and_leaves_no_staging_table(spark)
     assert [table.TABLENAME for table in tables.collect()] == ["NAMES"]
 
 
+@pytest.fixture
+def sales(spark):
+    database = session_database(spark)
+    database.execute(spark, "CREATE TABLE SALES (QTY INTEGER CHECK (QTY > 0))")
+    return database
+
+
+def quantities(spark, *values):
+    return spark.createDataFrame([(value,) for value in values], "QTY int")
+
+
+def test_a_repeated_load_id_adds_nothing_and_equal_rows_of_one_load_all_stay(spark, sales):
+    loads = [("it's a", 1, 1), ("IT'S A ", 1), ("it's a", 2)]
+    added = [sales.append(quantities(spark, *rows), "SALES", None, name) for name, *rows in loads]
+    assert added == [True, True, False]
+    assert sales.extract(spark, "SALES").collect() == [(1,)] * 3
+
+
+def test_a_load_that_the_table_refuses_is_not_in_the_ledger(spark, sales):
+    with pytest.raises(Exception, match="check constraint"):
+        sales.append(quantities(spark, 1, -1), "SALES", load_id="monday")
+    assert not sales.has_load(spark, "SALES", "monday")
+    assert sales.append(quantities(spark, 1), "SALES", load_id="monday")
+    assert sales.extract(spark, "SALES").count() == 1
+
+
+def test_of_two_runs_of_one_load_only_the_first_to_commit_adds_rows(spark, sales, monkeypatch):
+    insert = Database.insert
+
+    def overtaken(*staging):
+        monkeypatch.undo()
+        assert sales.append(quantities(spark, 7), "SALES", load_id="monday")
+        insert(*staging)
+
+    monkeypatch.setattr(Database, "insert", overtaken)
+    assert not sales.append(quantities(spark, 7), "SALES", load_id="monday")
+    assert sales.extract(spark, "SALES").collect() == [(7,)]
+
+
 def test_a_connection_does_not_print_its_credentials():
     # The address and the password are made up for the test.
     database = Database("jdbc:example://host;password=made-up", {"password": "made-up"})

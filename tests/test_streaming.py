@@ -11,6 +11,7 @@ import pytest
 from millrace.sources.tables import Tables
 from millrace.streaming import jobs, live_table, orders, runner, scans, waste
 from millrace.streaming.jobs import StreamParameters
+from millrace.streaming.ledger import EventLedger
 from millrace.streaming.live_table import LiveTable
 from tests.builders import scan, serial, write_table
 from tests.comparison import assert_same_rows
@@ -191,3 +192,20 @@ def test_compaction_changes_no_row_and_spares_reading_old_batches(spark, out, me
     assert_same_rows(table.read().collect(), expected)
     batches = {Path(file).parent.name[-9:] for file in table.read().inputFiles()}
     assert batches == {"002-whole", "3-changes"}
+
+
+def test_after_200_batches_few_files_are_read_and_a_very_late_copy_counts_once(spark, out):
+    def events(first, end):
+        ids = spark.range(first, end, numPartitions=1)
+        return ids.selectExpr("id AS event_id", "int(id % 2) AS event_day")
+
+    ledger, most_files = EventLedger(spark, out), 0
+    for batch in range(200):
+        ledger.record(events(2 * batch, 2 * batch + 2), batch)
+        most_files = max(most_files, len(ledger.before(batch + 1, [0, 1]).inputFiles()))
+    assert most_files <= 16
+    for _ in range(2):
+        new, days = ledger.admit(events(0, 2).union(events(399, 401)), 200)
+        assert (new.collect(), days) == ([(400, 0)], [0])
+    assert sorted(row.event_id for row in ledger.before(201, [0, 1]).collect()) == [*range(401)]
+    assert ledger.before(201, [2]).inputFiles() == []
