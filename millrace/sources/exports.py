@@ -1,15 +1,16 @@
 """Headered CSV that other planners and spreadsheets read, and that comes back unchanged."""
 
 import codecs
+import csv
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
-from millrace.functions.expressions import quoted
 from millrace.operators.columns import conform, empty_table, require_columns, schema_of
 from millrace.sources import filesystem
+from millrace.sources.csv_records import PIECE_BYTES, read_records
 
 # RFC 4180 quoting. A fixed line end keeps carriage returns inside values as they are.
 _DIALECT = {
@@ -20,9 +21,13 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A record ends at LF, and a CR before it goes with the blanks at the end of an unquoted value.
-_ANY_LINE_END = {**_DIALECT, "ignoreTrailingWhiteSpace": True, "multiLine": True}
+# How one record is split into values. A quote that closes none is plain text.
 _MALFORMED = "_corrupt_record"
+_ONE_RECORD = {
+    "escape": '"',
+    "ignoreTrailingWhiteSpace": True,
+    "columnNameOfCorruptRecord": _MALFORMED,
+}
 
 _HIGH_BYTES = bytes(range(128, 256))
 
@@ -64,6 +69,7 @@ def read_csv(
     optional: Collection[str] = (),
     missing_ok: bool = False,
     encoding: str = "utf-8",
+    piece_bytes: int = PIECE_BYTES,
 ) -> DataFrame:
     """Read the columns of ``schema``, by name, from CSV files that share one header.
 
@@ -72,43 +78,50 @@ def read_csv(
     Records may end in LF or CRLF, mixed freely; empty lines are skipped, and a malformed record is
     an error. Only a quoted value can end in blanks. ``encoding`` is UTF-8 or a code page of one
     byte per character, such as ``cp1252``, whose undefined bytes become U+FFFD.
+
+    Files must not be compressed. They are read in pieces of about ``piece_bytes``, side by side. In
+    a folder, names that start with a dot or an underscore are passed over.
     """
     if not filesystem.exists(spark, path):
         if missing_ok:
             return empty_table(spark, schema)
         raise FileNotFoundError(f"there is no export at {path}")
-    declared, letters = schema_of(schema), _code_page(encoding)
-    # Spark knows few code pages. Latin-1 hands every byte through, to be translated afterwards.
-    options = {**_ANY_LINE_END, "encoding": "iso-8859-1" if letters else "utf-8"}
-    stand_ins = _HIGH_BYTES.decode("latin-1") if letters else ""
-    written = spark.read.options(**options).csv(path).columns
-    header = [name.translate(str.maketrans(stand_ins, letters)) for name in written]
+    _require_ascii_marks(encoding)
+    records, opening = read_records(spark, path, encoding, piece_bytes)
+    header = next(csv.reader(row.record for row in opening.where("first").collect()), [])
+    declared = schema_of(schema)
     require_columns(header, (name for name in declared.names if name not in optional), path)
     types = [declared[name].dataType if name in declared.names else StringType() for name in header]
-    fields = StructType([*map(StructField, written, types), StructField(_MALFORMED, StringType())])
-    rows = _well_formed(spark.read.options(**options, enforceSchema=False).schema(fields).csv(path))
-    rows = conform(rows.toDF(*header), schema, optional).fillna("")
-    texts = [name for name, kind in rows.dtypes if letters and kind == "string"]
-    return rows.withColumns({name: F.translate(quoted(name), stand_ins, letters) for name in texts})
+    names, values = _values([StringType()] * len(header)), _values(types)
+    is_header = names.eqNullSafe(F.struct(*map(F.lit, header), F.lit(None).cast("string")))
+    is_kept = (
+        F.when(F.col("first"), F.when(is_header, False).otherwise(_failure("another header")))
+        .when(F.col("values")[_MALFORMED].isNull(), True)
+        .otherwise(_failure("malformed CSV record"))
+    )
+    # Behind a generator the record is parsed once, and not again for the test.
+    parsed = records.select("file", "first", "record", F.explode(F.array(values)).alias("values"))
+    rows = parsed.where(is_kept).select("values.*").drop(_MALFORMED)
+    return conform(rows.toDF(*header), schema, optional).fillna("")
+
+
+def _values(types: list[DataType]) -> Column:
+    fields = [StructField(f"value{place}", kind) for place, kind in enumerate(types)]
+    schema = StructType([*fields, StructField(_MALFORMED, StringType())])
+    return F.from_csv("record", schema.toDDL(), _ONE_RECORD)
 
 
-def _well_formed(records: DataFrame) -> DataFrame:
-    """Skip the lines that hold only a CR, and fail on any other record that does not fit."""
-    raw = F.col(_MALFORMED)
-    is_empty = (raw == "") & F.isnull(quoted(records.columns[0]))
-    failure = F.raise_error(F.concat(F.lit("malformed CSV record in "), "_metadata.file_path"))
-    kept = F.when(raw.isNull(), True).when(is_empty, False).otherwise(failure)
-    return records.where(kept).drop(_MALFORMED)
+def _failure(problem: str) -> Column:
+    return F.raise_error(F.concat(F.lit(f"{problem} in "), "file"))
 
 
-def _code_page(encoding: str) -> str:
-    """The characters that the bytes from 128 on stand for; none for UTF-8."""
+def _require_ascii_marks(encoding: str) -> None:
+    """Records are found before they are decoded, so the bytes below 128 must mean themselves."""
     if codecs.lookup(encoding).name == "utf-8":
-        return ""
+        return
     letters = [bytes([byte]).decode(encoding, errors="replace") for byte in range(256)]
     if "".join(letters) != bytes(range(128)).decode() + _HIGH_BYTES.decode(encoding, "replace"):
         raise ValueError(f"{encoding} is neither UTF-8 nor an ASCII code page of single bytes")
-    return "".join(letters[128:])
 
 
 def _as_field(text: Column) -> Column:

@@ -7,18 +7,16 @@ Spark's own file sources pass over empty files and names that start with an unde
 which people do make. So executors list the folder and open the listed files themselves.
 """
 
+import math
 from collections.abc import Collection, Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from millrace.operators.columns import derive, empty_table, project, schema_of
-from millrace.shipping import share_code
-from millrace.sources import filesystem
+from millrace.operators.columns import derive, project
+from millrace.sources import filesystem, folders
 from millrace.workspace import materialize, parallelism
 
 # A file, and the name under which it lies in its folder.
@@ -26,7 +24,8 @@ LISTING = "path string, modified timestamp_ntz, stored string"
 
 # Where a restored inbox keeps the real path and time of each file.
 _NAMES = ".names"
-_ENTRIES = "stored string, touched timestamp, is_folder boolean"
+# Restored files are spread over as many levels of folders as keep each to about so many entries.
+_FOLDER_ENTRIES = 256
 _BATCH_BYTES = 16 << 20
 
 
@@ -48,26 +47,24 @@ def read_folder(spark: SparkSession, root: str, subfolder: str) -> DataFrame:
 
 def list_folder(spark: SparkSession, root: str, subfolder: str) -> DataFrame:
     """The :data:`LISTING` of a folder as it is now. Names that start with a dot are hidden."""
-    if not filesystem.exists(spark, f"{root}/{subfolder}"):
-        return empty_table(spark, LISTING)
-    address = _address(spark, root, subfolder)
-    top = project(spark.range(1), stored="''", touched="timestamp(NULL)", is_folder="true")
-    # One task lists the top, and the folders in it are then listed side by side.
-    entries = _look_inside(top, address, recursive=False).repartition(parallelism(spark), "stored")
-    found = _look_inside(entries, address, recursive=True)
-    found = found.where("NOT is_folder AND NOT contains('/' || stored, '/.')")
-    names = f"{root}/{_NAMES}/{subfolder}"
+    found = folders.list_tree(spark, f"{root}/{subfolder}").files
+    return materialize(as_listing(found, root, subfolder))
+
+
+def as_listing(found: DataFrame, root: str, subfolder: str) -> DataFrame:
+    """The :data:`LISTING` of files that were found under ``root/subfolder``."""
+    spark, names = found.sparkSession, f"{root}/{_NAMES}/{subfolder}"
     if filesystem.exists(spark, names):
         listing = found.join(spark.read.schema(LISTING).parquet(names), "stored")
     else:
         path = F.concat(F.lit(f"{subfolder}/"), "stored")
         listing = derive(found, path=path, modified="CAST(touched AS timestamp_ntz)")
-    return materialize(listing.select("path", "modified", "stored"))
+    return listing.select("path", "modified", "stored")
 
 
 def open_files(listing: DataFrame, root: str, subfolder: str) -> DataFrame:
     """The listed files with their ``content``, which is null for one that is gone or locked."""
-    address = _address(listing.sparkSession, root, subfolder)
+    address = folders.executor_address(listing.sparkSession, f"{root}/{subfolder}")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, folder = FileSystem.from_uri(address)
@@ -88,20 +85,25 @@ def restore_files(files: DataFrame, root: str, subfolder: str) -> None:
     """Write archived files, byte for byte, to a new folder ``root/subfolder``, from the executors.
 
     Not every path is a legal file name, so a file is stored under the hash of its path, and a table
-    beside the folder keeps the real one. A retried task writes the same bytes to the same names.
+    beside the folder keeps the real one. The first digits of the hash name its folders, which many
+    tasks can then list. A retried task writes the same bytes to the same names.
     """
     filesystem.make_folder(files.sparkSession, f"{root}/{subfolder}")
-    address = _address(files.sparkSession, root, subfolder)
+    address = folders.executor_address(files.sparkSession, f"{root}/{subfolder}")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, folder = FileSystem.from_uri(address)
         for batch in batches:
             for name, content in zip(batch["stored"].to_pylist(), batch["content"]):
+                system.create_dir(f"{folder}/{name.rpartition('/')[0]}")
                 with system.open_output_stream(f"{folder}/{name}", compression=None) as stream:
                     stream.write(content.as_py())
             yield batch.drop_columns("content")
 
-    named = project(files, "path", "modified", "content", stored="sha2(path, 256)")
+    digits = math.ceil(math.log(max(files.count() / _FOLDER_ENTRIES, 16), 16))
+    digest = F.sha2("path", 256)
+    levels = [digest.substr(at + 1, min(2, digits - at)) for at in range(0, digits, 2)]
+    named = project(files, "path", "modified", "content", stored=F.concat_ws("/", *levels, digest))
     spread(named).mapInArrow(write, LISTING).write.parquet(f"{root}/{_NAMES}/{subfolder}")
 
 
@@ -110,33 +112,6 @@ def spread(files: DataFrame) -> DataFrame:
     return files.repartition(parallelism(files.sparkSession), "path")
 
 
-def _address(spark: SparkSession, root: str, subfolder: str) -> str:
-    """Prepare the executors to work in a folder, and give its address as Arrow spells it."""
-    share_code(spark)
-    address = filesystem.qualified(spark, f"{root}/{subfolder}").replace("s3a://", "s3://", 1)
-    return quote(address, safe=":/@")
-
-
-def _look_inside(entries: DataFrame, address: str, recursive: bool) -> DataFrame:
-    """Replace each folder among the entries by what is in it."""
-    schema = to_arrow_schema(schema_of(_ENTRIES))
-
-    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, top = FileSystem.from_uri(address)
-        for batch in batches:
-            rows = [tuple(row.values()) for row in batch.to_pylist() if not row["is_folder"]]
-            for name in batch.filter(batch["is_folder"])["stored"].to_pylist():
-                inside = FileSelector(f"{top}/{name}".rstrip("/"), recursive=recursive)
-                rows += [
-                    (found.path[len(top) + 1 :], found.mtime, found.type == FileType.Directory)
-                    for found in system.get_file_info(inside)
-                ]
-            if rows:
-                yield pa.record_batch(list(zip(*rows)), schema=schema)
-
-    return entries.mapInArrow(look, _ENTRIES)
-
-
 def _content(system: FileSystem, path: str) -> bytes | None:
     try:
         with system.open_input_file(path) as file:

@@ -8,9 +8,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.sources import filesystem, inbox
+from millrace.sources import filesystem, folders, inbox
 from millrace.sources.schemas import SCHEMAS
 from millrace.sources.tables import Tables, clean_table
+from millrace.sources.versions import VersionedTable
 from millrace.workspace import materialize_and_measure, parallelism
 
 # A replay has at least so many batches, and gives a task at most so many rows of each.
@@ -40,21 +41,29 @@ class InboxArrivals:
     """The files of one folder of the inbox as a stream, each once, whatever its name and size.
 
     :meth:`announce` adds the files that are new to a stored list, and the stream follows that list.
+    The folders are remembered too, so a look lists only those in which something has happened.
     """
 
     def __init__(self, spark: SparkSession, root: str, subfolder: str, folder: str):
         self._spark, self._inbox, self._list = spark, (root, subfolder), f"{folder}/arrivals"
+        self._folders = VersionedTable(spark, f"{folder}/folders", folders.FOLDERS, ["stored"])
         filesystem.make_folder(spark, self._list)
 
     def announce(self, batch_files: int, min_batches: int = 1) -> None:
         """Look for new files, and hand them to the stream about ``batch_files`` at a time."""
+        base = self._folders.latest()
+        remembered = self._folders.read(base.files)
+        tree = folders.list_tree(self._spark, "/".join(self._inbox), remembered)
         known = self._spark.read.schema(inbox.LISTING).parquet(self._list)
-        new = inbox.list_folder(self._spark, *self._inbox).join(known, "path", "left_anti")
+        new = inbox.as_listing(tree.files, *self._inbox).join(known, "path", "left_anti")
         new, found = materialize_and_measure(new, files="count(*)")
         if found["files"]:
             batches = max(math.ceil(found["files"] / batch_files), min_batches)
             in_order = new.repartitionByRange(batches, "modified", "path")
             in_order.write.mode("append").parquet(self._list)
+        # The folders are noted last, so that a stop before this only makes the next look longer.
+        if not tree.folders.subtract(remembered).isEmpty():
+            self._folders.replace(base, tree.folders)
 
     def stream(self) -> DataFrame:
         """The announced files with their content."""
