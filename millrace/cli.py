@@ -12,11 +12,15 @@ from typing import Any, get_args, get_origin, get_type_hints
 
 from millrace import catalog
 from millrace.plans.carpet.planner import CarpetPlanner
+from millrace.plans.exchange.plant import PLANT_INPUTS
 from millrace.session import build_session
 from millrace.sources.database import Database
 from millrace.sources.relational import DatabaseTables
 from millrace.sources.tables import Tables
 
+# The tables and columns that each kind of database holds.
+DATABASES = {"planner": CarpetPlanner.DATABASE_INPUTS, "plant": PLANT_INPUTS}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Do what the arguments say. A job that fails raises, so the process ends with an error."""
@@ -65,7 +69,7 @@ def _open_tables(args: argparse.Namespace) -> Tables:
     spark = build_session(args.master)
     if not args.database:
         return Tables(spark, args.data, args.inbox)
-    database, columns = Database(args.database), CarpetPlanner.DATABASE_INPUTS
+    database, columns = Database(args.database), DATABASES[args.holds]
     return DatabaseTables(spark, database, columns, folder=args.data, inbox_root=args.inbox)
 
 
@@ -103,7 +107,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     run.add_argument("--out", required=True, help="the folder that the job publishes to")
     run.add_argument("--inbox", help="the shared folder of hand-kept files; else their archive")
-    run.add_argument("--database", help="a JDBC URL from which to read the carpet planner's tables")
+    run.add_argument("--database", help="a JDBC URL from which to read tables instead")
+    run.add_argument("--holds", choices=DATABASES, default="planner", help="which tables those are")
     run.add_argument("--upstream", help="the folder that the preceding planner published to")
     run.add_argument("--parameters", help='a JSON object, such as {"today": "2026-01-23"}')
     query.add_argument("--out", help="a new folder for the result; else its first rows are shown")

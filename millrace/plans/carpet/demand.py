@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from millrace.functions.dates import planner_date, weeks_out
 from millrace.functions.numbers import exact_product
@@ -72,8 +72,12 @@ def backorders(order_lines: DataFrame) -> DataFrame:
 def backorder_feet(unassigned: DataFrame, specs: DataFrame) -> DataFrame:
     """:func:`backorders` of the SKUs in ``specs``, with their length ``lf`` whatever the unit."""
     sized = unassigned.join(specs.select(*SKU, "roll_size"), SKU)
-    feet = exact_product("qty", "IF(uom = 'RL', roll_size, 1)")
-    return derive(sized, lf=feet.cast("double")).drop("roll_size")
+    return derive(sized, lf=ordered_feet().cast("double")).drop("roll_size")
+
+
+def ordered_feet() -> Column:
+    """The exact length of an order line, which may be ordered in rolls."""
+    return exact_product("qty", "IF(uom = 'RL', roll_size, 1)")
 
 
 def outgoing_demand(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators.aggregates import total
 from millrace.operators.columns import conform
-from millrace.plans.carpet import audit, demand, forecast, materials, outputs, reports
+from millrace.plans.carpet import audit, availability, demand, forecast, materials, outputs, reports
 from millrace.plans.carpet.parameters import CarpetParameters
 from millrace.plans.carpet.planner import CarpetPlanner
 from millrace.sources.database import Database
@@ -51,6 +51,21 @@ def publish_cycle_report(
         out.csv("report", report.orderBy("planning_group", "sort_no"))
 
 
+def publish_backorder_availability(
+    tables: Tables, folder: str, parameters: CarpetParameters = CarpetParameters()
+) -> DataFrame:
+    """Publish when each backorder can be served, noting the late and the uncovered ones."""
+    with publishing(tables.spark, folder, parameters) as out:
+        tables.require(*CarpetPlanner.INPUTS)
+        planner = CarpetPlanner(tables, parameters)
+        planner.keep_inputs()
+        lines = conform(planner.availability, outputs.AVAILABILITY)
+        lines, findings = materialize_and_measure(lines, **availability.FINDINGS)
+        out.csv("backorders", lines)
+        out.note(**findings)
+    return lines
+
+
 def load_forecast(tables: Tables, folder: str) -> DataFrame:
     """Publish the weekly forecast of planned SKUs, noting how many sheet rows match none."""
     with publishing(tables.spark, folder) as out:

@@ -36,6 +36,10 @@ POLICY_COMPARISON = """
 
 PLANNED_ORDERS = f"{GROUP_FIELDS}, {SKU_FIELDS}, week int, order_type string, order_lf double"
 
+AVAILABILITY = f"""
+    order_no bigint, order_line int, {SKU_FIELDS}, promise_date date, weeks_out int, feet double,
+    queued_ft double, ready_week int, firm_week int, weeks_late int"""
+
 PLAN_OVERVIEW = f"""
     {GROUP_FIELDS}, {SKU_FIELDS}, sort_no bigint, style_name string, machine_description string,
     avg_lf double, position_lf double, cover double, run_size string, group_cover double,

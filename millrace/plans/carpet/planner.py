@@ -2,11 +2,15 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from millrace.functions.dates import weeks_out
 from millrace.model import GROUP, ORDER_LINE, SKU
+from millrace.operators.columns import derive
 from millrace.operators.joins import within
 from millrace.plans.carpet import (
+    availability,
     catalog,
     demand,
     forecast,
@@ -18,6 +22,7 @@ from millrace.plans.carpet import (
     supply,
 )
 from millrace.plans.carpet.parameters import CarpetParameters
+from millrace.sources.pushdown import SourceFilter, may_be, may_be_among, may_be_zero
 from millrace.sources.tables import Tables
 from millrace.workspace import Stages, materialize
 
@@ -51,7 +56,7 @@ class CarpetPlanner(Stages):
 
     def __init__(self, tables: Tables, parameters: CarpetParameters = CarpetParameters()):
         super().__init__(tables.spark)
-        self.tables = tables
+        self.tables = tables.filtered(_source_filters(parameters))
         self.parameters = parameters
 
     @cached_property
@@ -158,6 +163,14 @@ class CarpetPlanner(Stages):
         """The schedule as dated orders."""
         return schedule.planned_orders(self.schedule)
 
+    @cached_property
+    def availability(self) -> DataFrame:
+        """The week in which each backordered line can be served."""
+        lines = derive(self._backorders, weeks_out=weeks_out("promise_date", self.parameters.today))
+        return availability.backorder_availability(
+            lines, self.position, self.production, self.planned_orders
+        )
+
     @cached_property
     def yarn_demand(self) -> DataFrame:
         """Yarn per week for the open and the planned orders; materialized."""
@@ -214,3 +227,19 @@ class CarpetPlanner(Stages):
     @cached_property
     def _backorders(self) -> DataFrame:
         return demand.backorders(self._live_lines)
+
+
+def _source_filters(parameters: CarpetParameters) -> dict[str, SourceFilter]:
+    """The tests by which a database can spare the planner most rolls and mill orders."""
+
+    def free_or_held(tables: Tables) -> Column:
+        planned = may_be_among("style", catalog.planned_products(tables.products))
+        free = may_be_zero("status") & supply.may_be_free(parameters.roll_cutoff_ft) & planned
+        # A roll that is held for no order has the number 0, and counts for a line of that number.
+        only_held = tables.order_lines.where("order_no = 0").isEmpty()
+        return may_be("kind", "FIN") & (free | (F.col("order_no") != 0) | F.lit(not only_held))
+
+    return {
+        "stock_units": SourceFilter(free_or_held, ["style"]),
+        "mill_orders": SourceFilter(lambda _: may_be("kind", "PRD")),
+    }

@@ -145,6 +145,12 @@ def production_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(_planner(spark, data_dir).planned_orders, outputs.PLANNED_ORDERS)
 
 
+def backorder_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The week in which stock, open production or the plan will cover each backordered line."""
+    folder = run_folder(spark, "backorders")
+    return jobs.publish_backorder_availability(Tables(spark, data_dir), folder)
+
+
 def cycle_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position and recommendation per SKU, with color group and planning group totals."""
     return conform(_planner(spark, data_dir).report, outputs.CYCLE_REPORT)

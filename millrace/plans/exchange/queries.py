@@ -1,8 +1,13 @@
 """The exchange results, each from a folder of source tables."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.plans.exchange import jobs
+from millrace.plans.exchange.plant import PLANT_INPUTS
+from millrace.sources.database import session_database
+from millrace.sources.relational import fill_database
 from millrace.sources.tables import Tables
 from millrace.workspace import run_folder
 
@@ -15,3 +20,11 @@ def workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_export_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product records after an export to CSV and back."""
     return jobs.export_products(Tables(spark, data_dir), run_folder(spark, "product-export"))
+
+
+def plant_database_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the plant's tables in a database, extract from it, and total the extracts."""
+    database, prefix = session_database(spark), f"PLANT_{uuid.uuid4().hex[:8]}_"
+    folder = run_folder(spark, "plant-extracts")
+    with fill_database(Tables(spark, data_dir), database, PLANT_INPUTS, prefix):
+        return jobs.extract_from_plant_database(spark, database, folder, prefix=prefix)

@@ -81,3 +81,31 @@ def test_extracts_come_from_the_database_alone_and_fail_loudly(spark, mill, out,
         jobs.extract_from_database(spark, database, out)
     with pytest.raises(NotPublishedError):
         read_published(spark, out, "yarn_recipes")
+
+
+def test_backorders_queue_for_stock_then_production_then_the_plan(spark, mill, out):
+    def line(qty, due=None, uom="LF"):
+        return sku("A") | {"qty": qty, "uom": uom, "promise_day": due and serial(due)}
+
+    in_week_3, free = serial("2026-02-10"), {"kind": "FIN", "quality": 1, "available_ft": 50}
+    tables = mill(
+        products=[sku("A") | PLANNED],
+        forecasts=[sku("A") | {"fc_w01": "1"}],
+        stock_units=[sku("A") | free | {"balance_ft": 50}],
+        mill_orders=[sku("A") | {"kind": "PRD", "qty": 100, "promise_day": in_week_3}],
+        order_lines=[line(0.0001, "2026-03-10"), line(1, "2026-01-26", "RL"), line(50), line(0)],
+    )
+    lines = jobs.publish_backorder_availability(tables, out)
+    assert_same_rows(
+        lines.select("order_no", "queued_ft", "ready_week", "firm_week", "weeks_late").collect(),
+        [(3, 50.0, 0, 0, 0), (2, 150.0, 1, 3, 0), (1, 150.0001, 3, None, 0)],
+    )
+    unforecast = mill(
+        products=[sku("A") | PLANNED],
+        mill_orders=[sku("A") | {"kind": "PRD", "qty": 100, "promise_day": in_week_3}],
+        order_lines=[line(70), line(40)],
+    )
+    jobs.publish_backorder_availability(unforecast, out)
+    findings = {"late_lines": 1, "late_feet": 70, "uncovered_lines": 1, "uncovered_feet": 40}
+    assert read_manifest(spark, out)["notes"] == findings
+    assert read_published(spark, out, "backorders").count() == 2
