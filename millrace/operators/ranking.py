@@ -9,19 +9,22 @@ from millrace.functions.expressions import Expression
 from millrace.operators.aggregates import attach_group_values, summarize
 from millrace.operators.columns import derive, project
 from millrace.operators.joins import join_null_safe
-from millrace.workspace import materialize
+from millrace.workspace import materialize, store
 
 Order = Sequence[Column | str]
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+def first_per_key(
+    df: DataFrame, keys: Sequence[str], order: Order, splittable: bool = True
+) -> DataFrame:
     """The first row of each key. ``order`` must leave no ties between rows that differ.
 
     Spark drops all but each task's best row before the shuffle, so a hot key is harmless. Leading
-    with a hash makes the sort compare integers, and keeps a later join on the keys splittable for
-    the reason given at :func:`~millrace.operators.aggregates.per_key`.
+    with a hash makes the sort compare integers, and keeps a later join on the keys ``splittable``
+    for the reason given at :func:`~millrace.operators.aggregates.per_key`. Otherwise such a join
+    shares this shuffle.
     """
-    window = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)
+    window = Window.partitionBy([F.xxhash64(*keys), *keys] if splittable else keys).orderBy(*order)
     return df.withColumn("_rank", F.row_number().over(window)).where("_rank = 1").drop("_rank")
 
 
@@ -83,7 +86,14 @@ def running_sum(
 
 def number_rows(df: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Add ``sort_no``, counting from 1 within each group, or over all rows without keys."""
-    return running_sum(df, keys, order, "1L", "sort_no").drop("sort_no_total")
+    ranged = derive(df, _group=F.struct(*keys) if keys else F.lit(0)).orderBy(*keys, *order)
+    # The ids of a sorted range are consecutive, so the rows need not be sorted a second time.
+    ranged = derive(ranged, _range="spark_partition_id()", _id="monotonically_increasing_id()")
+    ranged = store(ranged)
+    ranges = summarize(ranged, ["_group", "_range"], _count="count(*)", _last="max(_id)")
+    shift = "sum(_count) OVER (PARTITION BY _group ORDER BY _range) - _last"
+    numbered = ranged.join(project(ranges, "_group", "_range", _shift=shift), ["_group", "_range"])
+    return derive(numbered, sort_no="_id + _shift").drop("_group", "_range", "_id", "_shift")
 
 
 def number_rows_densely(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from millrace.functions.expressions import Expression, as_column
 from millrace.functions.series import horizon_weeks, week_names
 from millrace.model import HORIZON
-from millrace.operators.aggregates import summarize
+from millrace.operators.aggregates import summarize, total
 from millrace.operators.columns import derive, project, stack
 from millrace.operators.ranking import number_rows
 from millrace.workspace import materialize
@@ -36,9 +36,8 @@ def pivot_weeks(
     df: DataFrame, keys: Sequence[str], value: str, prefix: str = "w", weeks: int = HORIZON
 ) -> DataFrame:
     """Sum by ``week`` into the columns w01, w02, ...; an empty week is 0, others add nothing."""
-    wide = df.groupBy(*keys).pivot("week", list(range(1, weeks + 1))).sum(value)
     names = enumerate(week_names(prefix, weeks), 1)
-    return project(wide, *keys, **{name: f"coalesce(`{week}`, 0)" for week, name in names})
+    return summarize(df, keys, **{name: total(value, f"week = {week}") for week, name in names})
 
 
 def unpivot_weeks(df: DataFrame, series: str, name: str) -> DataFrame:

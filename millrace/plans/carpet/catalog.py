@@ -61,7 +61,8 @@ def yarn_recipes(products: DataFrame) -> DataFrame:
 
     A design takes the recipe of its first product, whatever the backing.
     """
-    designs = first_per_key(products.select(*DESIGN, "rec_no", "recipe"), DESIGN, ["rec_no"])
+    records = products.select(*DESIGN, "rec_no", "recipe")
+    designs = first_per_key(records, DESIGN, ["rec_no"], splittable=False)
     planned = within_wildcard(designs, planned_products(products), ["style", "size"], "color")
     entries = explode_entries(derive(planned, recipe="array_compact(recipe)"), "recipe")
     primary = entries.where("entry.alternate = 0")

@@ -3,12 +3,14 @@
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from millrace.functions.dates import planner_date, weeks_out
 from millrace.functions.numbers import exact_product
+from millrace.functions.text import clean_text_sql
 from millrace.model import HORIZON, ORDER_LINE, SKU
 from millrace.operators.aggregates import per_key
-from millrace.operators.columns import derive, explode_entries, project, stack
+from millrace.operators.columns import derive, project, stack
 from millrace.operators.reshape import pivot_weeks
 
 # An order line is a backorder only if all of these are 0.
@@ -24,21 +26,26 @@ def live_lines(order_lines: DataFrame) -> DataFrame:
     return order_lines.where(f"{_UNTOUCHED} OR {_ASSIGNED}").select(columns)
 
 
+def held_rolls(finished_rolls: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """The rolls, of whatever SKU, that may be held for one of the lines.
+
+    Most rolls are held for nothing and bear the order number 0. They matter only if a line does.
+    """
+    some_line_is_0 = order_lines.where("order_no = 0").exists()
+    return finished_rolls.where((F.col("order_no") != 0) | some_line_is_0)
+
+
 def production_assignments(order_lines: DataFrame, finished_rolls: DataFrame) -> DataFrame:
     """Production promised to order lines, split into feet ``reserved`` on rolls and ``pending``.
 
     Repeats of an assignment count once. Each of a line's assignments is set against all the rolls
     held for that line.
     """
-    entries = explode_entries(order_lines.select(*SKU, *ORDER_LINE, "assignments"), "assignments")
-    promised = project(
-        entries.where("entry.flag <> 'Y'"),
-        *SKU,
-        *ORDER_LINE,
-        prod_order="entry.prod_order",
-        promise_day="entry.promise_day",
-        assigned="entry.qty",
-    ).distinct()
+    undone = f"filter(assignments, a -> a IS NOT NULL AND {clean_text_sql('a.flag')} <> 'Y')"
+    entry = """struct(coalesce(a.prod_order, 0) AS prod_order,
+                      coalesce(a.promise_day, 0) AS promise_day, coalesce(a.qty, 0) AS assigned)"""
+    entries = f"inline(array_distinct(transform({undone}, a -> {entry})))"
+    promised = order_lines.selectExpr(*SKU, *ORDER_LINE, entries)
     held = per_key(finished_rolls, ORDER_LINE, reserved="sum(balance_ft)")
     return project(
         promised.join(held, ORDER_LINE, "left").fillna({"reserved": 0}),

@@ -21,9 +21,9 @@ def refresh_carpet_plan(
     with publishing(tables.spark, folder, parameters) as out:
         tables.require(*CarpetPlanner.INPUTS)
         planner = CarpetPlanner(tables, parameters)
-        planner.keep_inputs()
+        planner.will_reuse(*planner.FOR_EXTRACTS)
         out.meanwhile(lambda: _publish_extracts(planner, out))
-        planner.keep("schedule")
+        planner.keep(*planner.FOR_EXTRACTS, "schedule")
         out.csv("planned_orders", conform(planner.planned_orders, outputs.PLANNED_ORDERS))
         out.meanwhile(lambda: _publish_yarn_demand(planner, out))
         out.meanwhile(lambda: _publish_tufting_demand(planner, out))
@@ -38,7 +38,7 @@ def refresh_yarn_demand(
     with publishing(tables.spark, folder, parameters) as out:
         tables.require(*CarpetPlanner.INPUTS)
         planner = CarpetPlanner(tables, parameters)
-        planner.keep_inputs()
+        planner.keep(*planner.FOR_YARN)
         _publish_yarn_demand(planner, out)
 
 
@@ -58,7 +58,7 @@ def publish_backorder_availability(
     with publishing(tables.spark, folder, parameters) as out:
         tables.require(*CarpetPlanner.INPUTS)
         planner = CarpetPlanner(tables, parameters)
-        planner.keep_inputs()
+        planner.keep("products", "production", "position")
         lines = conform(planner.availability, outputs.AVAILABILITY)
         lines, findings = materialize_and_measure(lines, **availability.FINDINGS)
         out.csv("backorders", lines)
@@ -85,8 +85,7 @@ def audit_planning_list(tables: Tables, folder: str) -> DataFrame:
     """Publish the master-data faults that would drop or misplace a planned SKU, and count them."""
     with publishing(tables.spark, folder) as out:
         planner = CarpetPlanner(tables)
-        planner.keep("products")
-        planner.keep("recipes")
+        planner.keep("products", "recipes")
         faults = audit.planning_faults(
             planner.planned, tables.clean("products"), planner.specs, planner.recipes, tables.yarns
         )
@@ -132,7 +131,6 @@ def _publish_extracts(planner: CarpetPlanner, out: Publication) -> None:
     out.table("rolls", planner.available_rolls)
     out.table("specs", planner.specs)
     out.table("production", planner.production)
-    planner.keep("outgoing_demand")
     out.table("demand", conform(planner.outgoing_demand, outputs.OUTGOING_DEMAND))
     out.table("weekly_flows", conform(demand.flow_sheet(planner.flows), outputs.FLOWS))
     _publish_forecast(planner, out)

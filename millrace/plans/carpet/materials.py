@@ -3,17 +3,16 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from millrace.functions.dates import plan_week, plan_week_start
 from millrace.functions.numbers import Number
 from millrace.functions.series import week_names
 from millrace.functions.units import FEET_PER_SQUARE_YARD, parts_to_pounds, yarn_parts
 from millrace.model import DESIGN, HORIZON, YARN
-from millrace.operators.aggregates import summarize
+from millrace.operators.aggregates import summarize, total
 from millrace.operators.columns import derive, project, stack
 from millrace.operators.ranking import first_per_key
-from millrace.operators.reshape import pivot_weeks
+from millrace.operators.reshape import pivot_weeks, unpivot_weeks
 from millrace.plans.carpet.supply import MADE_DESIGN
 
 _AS_MADE = dict(zip(DESIGN, MADE_DESIGN))
@@ -37,17 +36,13 @@ def yarn_demand(
         project(production, **_AS_MADE, week=plan_week("promise_date", today), amount="qty"),
         project(position, *DESIGN, amount="forecast_sy"),
     )
-    by_design = summarize(carpet, [*DESIGN, "week"], amount="sum(amount)")
-    needs = summarize(
-        by_design.join(recipes, DESIGN),
-        [*YARN, "week"],
-        parts=F.sum(yarn_parts("amount", "oz_per_sy", waste_pct)),
-    )
-    forecast = f"max(IF(week IS NULL, parts, NULL)) OVER (PARTITION BY {', '.join(YARN)})"
-    weekly_feet = FEET_PER_SQUARE_YARD / HORIZON
-    rated = derive(needs, lbs_per_week=f"coalesce({parts_to_pounds(forecast)} * {weekly_feet}, 0)")
+    needs = derive(carpet.join(recipes, DESIGN), parts=yarn_parts("amount", "oz_per_sy", waste_pct))
+    weeks = ", ".join(total("parts", where=f"week = {week + 1}") for week in range(HORIZON))
+    forecast = parts_to_pounds(total("parts", where="week IS NULL"))
+    rate = f"{forecast} * {FEET_PER_SQUARE_YARD / HORIZON}"
+    yarns = summarize(needs, YARN, weekly=f"array({weeks})", lbs_per_week=rate)
     return project(
-        rated.where("week IS NOT NULL AND parts > 0"),
+        unpivot_weeks(yarns, "weekly", "parts").where("parts > 0"),
         *YARN,
         "week",
         lbs=parts_to_pounds("parts"),

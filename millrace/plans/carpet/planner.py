@@ -1,14 +1,13 @@
 """The carpet planner's steps, wired together."""
 
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.dates import weeks_out
-from millrace.model import GROUP, ORDER_LINE, SKU
+from millrace.model import DESIGN, GROUP, ORDER_LINE, SKU
 from millrace.operators.columns import derive
-from millrace.operators.joins import within
+from millrace.operators.ranking import first_per_key
+from millrace.operators.scopes import KeyFilter
 from millrace.plans.carpet import (
     availability,
     catalog,
@@ -24,7 +23,7 @@ from millrace.plans.carpet import (
 from millrace.plans.carpet.parameters import CarpetParameters
 from millrace.sources.pushdown import SourceFilter, may_be, may_be_among, may_be_zero
 from millrace.sources.tables import Tables
-from millrace.workspace import Stages, materialize
+from millrace.workspace import Stages, stage
 
 _PRODUCT = [
     "rec_no", *SKU, *GROUP, "style_name", "color_name", "dye_type", "roll_size", "face_wt",
@@ -54,116 +53,127 @@ class CarpetPlanner(Stages):
         ],
     }
 
+    # Only tables with a few rows per key lie in buckets. The rolls and order lines of a hot SKU are
+    # added up in the tasks that read them, or meet the planning list in a join Spark can split.
+    BUCKETS = {"products": SKU, "sku_forecast": SKU, "recipes": DESIGN}
+
+    # The stages that are read more than once on the way to the yarn demand, and to the extracts.
+    FOR_YARN = ("products", "production", "recipes", "position")
+    FOR_EXTRACTS = (
+        *FOR_YARN, "specs", "sku_forecast", "outgoing_demand", "_planned_skus", "_free_rolls",
+        "_live_lines", "_held_rolls", "_assignments",
+    )
+
     def __init__(self, tables: Tables, parameters: CarpetParameters = CarpetParameters()):
         super().__init__(tables.spark)
         self.tables = tables.filtered(_source_filters(parameters))
         self.parameters = parameters
+        self.will_reuse("position", "yarn_demand")
 
-    @cached_property
+    @stage
     def products(self) -> DataFrame:
         """The part of the product master that planning needs."""
-        return self.tables.products.select(_PRODUCT)
+        records = self.tables.clean("products").select(_PRODUCT)
+        return first_per_key(records, SKU, ["rec_no"], splittable=False)
 
-    @cached_property
+    @stage
     def planned(self) -> DataFrame:
         """The products on the planning list."""
         return catalog.planned_products(self.products)
 
-    @cached_property
+    @stage
     def specs(self) -> DataFrame:
         """How each planned SKU is made."""
         return catalog.product_specs(self.products, self.tables.machines)
 
-    @cached_property
+    @stage
     def recipes(self) -> DataFrame:
         """The yarns of each planned design."""
         return catalog.yarn_recipes(self.products)
 
-    @cached_property
+    @stage
     def sku_forecast(self) -> DataFrame:
         """The forecast of every SKU on the sheet."""
         return forecast.forecast_by_sku(self.tables.raw("forecasts"))
 
-    @cached_property
+    @stage
     def matched_forecast(self) -> DataFrame:
         """The same, with the SKU's group if it is planned."""
         return forecast.match_forecast(self.sku_forecast, self.planned)
 
-    @cached_property
+    @stage
     def available_rolls(self) -> DataFrame:
         """Rolls of planned SKUs that are free to sell."""
-        return within(self._free_rolls, self.planned, SKU)
+        return self._if_planned(self._free_rolls)
 
-    @cached_property
+    @stage
     def production(self) -> DataFrame:
         """Open production, credited to planned SKUs."""
         orders = self.tables.mill_orders("PRD")
         return supply.open_production(orders, self.planned, self.parameters.today)
 
-    @cached_property
+    @stage
     def assignments(self) -> DataFrame:
         """Production of planned SKUs that is promised to customers."""
-        return within(self._assignments, self.planned, SKU)
+        return self._if_planned(self._assignments)
 
-    @cached_property
+    @stage
     def reservations(self) -> DataFrame:
         """Rolls of planned SKUs that are held for customers."""
-        return within(self._reservations, self.planned, SKU)
+        return self._if_planned(self._reservations)
 
-    @cached_property
+    @stage
     def outgoing_demand(self) -> DataFrame:
         """All customer demand for planned SKUs."""
         everything = demand.outgoing_demand(
             self._assignments, self._reservations, self._backorders, self.parameters.today
         )
-        return within(everything, self.planned, SKU)
+        return self._if_planned(everything)
 
-    @cached_property
+    @stage
     def flows(self) -> DataFrame:
         """Receipts and shipments by the week in which they are due."""
         return demand.weekly_flows(self.production, self.outgoing_demand)
 
-    @cached_property
+    @stage
     def position(self) -> DataFrame:
-        """Each planned SKU's net position. It is materialized: all that follows builds on it."""
-        return materialize(
-            position.inventory_position(
-                self.specs,
-                self.sku_forecast.drop("forecast_rows"),
-                self._free_rolls,
-                self.production,
-                self._assignments,
-                self._backorders,
-            )
+        """Each planned SKU's net position. It is always stored: all that follows builds on it."""
+        return position.inventory_position(
+            self.specs,
+            self.sku_forecast.drop("forecast_rows"),
+            self._free_rolls,
+            self.production,
+            self._assignments,
+            self._backorders,
         )
 
-    @cached_property
+    @stage
     def run_sizes(self) -> DataFrame:
         """Cover and size of run per color group."""
         sizes, target = self.parameters.run_sizes, self.parameters.cover.target
         return replenishment.group_run_sizes(self.position, sizes, target)
 
-    @cached_property
+    @stage
     def recommendations(self) -> DataFrame:
         """The position with the rolls to make now."""
         return replenishment.recommend_rolls(self.position, self.parameters.cover)
 
-    @cached_property
+    @stage
     def report(self) -> DataFrame:
         """The recommendations with their totals, the most urgent color group first."""
         return reports.cycle_report(self.recommendations, self.run_sizes)
 
-    @cached_property
+    @stage
     def schedule(self) -> DataFrame:
         """The recommendations with the rolls to make over the whole horizon."""
         return schedule.schedule_runs(self.recommendations, self.parameters.cover)
 
-    @cached_property
+    @stage
     def planned_orders(self) -> DataFrame:
         """The schedule as dated orders."""
         return schedule.planned_orders(self.schedule)
 
-    @cached_property
+    @stage
     def availability(self) -> DataFrame:
         """The week in which each backordered line can be served."""
         lines = derive(self._backorders, weeks_out=weeks_out("promise_date", self.parameters.today))
@@ -171,23 +181,18 @@ class CarpetPlanner(Stages):
             lines, self.position, self.production, self.planned_orders
         )
 
-    @cached_property
+    @stage
     def yarn_demand(self) -> DataFrame:
-        """Yarn per week for the open and the planned orders; materialized."""
-        return materialize(self.yarn_demand_for(self.planned_orders))
+        """Yarn per week for the open and the planned orders; always stored."""
+        return self.yarn_demand_for(self.planned_orders)
 
-    @cached_property
+    @stage
     def tufting_demand(self) -> DataFrame:
         """Yarn per open or planned order."""
         return materials.tufting_demand(
             self.planned_orders, self.production, self.position, self.recipes, self.parameters.today
         )
 
-    def keep_inputs(self) -> None:
-        """Materialize the inputs that a run reads again and again on its way to the yarn demand."""
-        self.keep("products", "sku_forecast", "_free_rolls", "_finished_rolls", "_live_lines")
-        self.keep("production", "recipes", "_assignments")
-
     def yarn_demand_for(self, planned_orders: DataFrame) -> DataFrame:
         """Yarn per week for the open orders and any list of planned ones."""
         return materials.yarn_demand(
@@ -199,32 +204,51 @@ class CarpetPlanner(Stages):
             self.parameters.yarn_waste_pct,
         )
 
-    # The stages below hold all SKUs. The position reduces them to one row per SKU before it meets
-    # the planning list, which is much cheaper than first joining every roll and order line to it.
+    def _if_planned(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._planned_skus, SKU, "left_semi")
 
-    @cached_property
-    def _finished_rolls(self) -> DataFrame:
-        return self.tables.stock_units("FIN").select(_HELD_ROLL)
+    def _thinned(self, name: str, rows: DataFrame) -> DataFrame:
+        """The rows of a stage, without nearly all of unplanned SKUs if they are to be stored."""
+        return rows.where(self._scope.passes) if self.is_reused(name) else rows
 
-    @cached_property
+    @stage
+    def _planned_skus(self) -> DataFrame:
+        return self.planned.select(SKU)
+
+    @stage
+    def _scope(self) -> KeyFilter:
+        return KeyFilter.of(catalog.planned_products(self.tables.clean("products")), SKU)
+
+    # The stages below may hold SKUs that are not planned. The position reduces them to one row per
+    # SKU before it meets the planning list, which is much cheaper than first joining all to it.
+
+    @stage
     def _live_lines(self) -> DataFrame:
-        return demand.live_lines(self.tables.order_lines)
+        return self._thinned("_live_lines", demand.live_lines(self.tables.order_lines))
 
-    @cached_property
+    @stage
     def _free_rolls(self) -> DataFrame:
         cutoff = self.parameters.roll_cutoff_ft
         likely = self.tables.stock_units("FIN", stored_as=supply.may_be_free(cutoff))
-        return supply.free_rolls(likely, cutoff)
+        return self._thinned("_free_rolls", supply.free_rolls(likely, cutoff))
+
+    @stage
+    def _held_rolls(self) -> DataFrame:
+        finished = self.tables.stock_units("FIN").select(_HELD_ROLL)
+        if self.is_reused("_held_rolls"):
+            return demand.held_rolls(finished, self._live_lines)
+        return finished
 
-    @cached_property
+    @stage
     def _assignments(self) -> DataFrame:
-        return demand.production_assignments(self._live_lines, self._finished_rolls)
+        return demand.production_assignments(self._live_lines, self._held_rolls)
 
-    @cached_property
+    @stage
     def _reservations(self) -> DataFrame:
-        return demand.roll_reservations(self._finished_rolls, self.tables.order_lines)
+        rolls = self._thinned("outgoing_demand", self._held_rolls)
+        return demand.roll_reservations(rolls, self.tables.order_lines)
 
-    @cached_property
+    @stage
     def _backorders(self) -> DataFrame:
         return demand.backorders(self._live_lines)
 

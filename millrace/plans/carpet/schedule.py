@@ -28,12 +28,12 @@ from millrace.operators.reshape import each_week, unpivot_weeks
 from millrace.plans.carpet.parameters import CoverPolicy
 from millrace.plans.carpet.position import netted_balances
 from millrace.plans.carpet.replenishment import can_be_made, gap_to, is_low, run_out_week
-from millrace.workspace import materialize
+from millrace.workspace import store
 
 
 def schedule_runs(recommendations: DataFrame, policy: CoverPolicy) -> DataFrame:
     """Add ``rolls_by_week``, whose element n is the rolls that a SKU has received by week n."""
-    needs = materialize(_weekly_needs(recommendations, policy))
+    needs = store(_weekly_needs(recommendations, policy))
     shortages = per_key(
         _shortages(needs), GROUP, shortages="sort_array(collect_set(struct(week, prevented_by)))"
     )

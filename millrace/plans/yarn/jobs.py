@@ -11,7 +11,7 @@ from millrace.plans.yarn.blends import listed_yarns
 from millrace.plans.yarn.parameters import MillParameters, YarnParameters
 from millrace.plans.yarn.planner import YarnPlanner
 from millrace.plans.yarn.supply import with_design_counts
-from millrace.sources.publication import publishing, read_manifest, read_published
+from millrace.sources.publication import Publication, publishing, read_manifest, read_published
 from millrace.sources.tables import Tables
 
 
@@ -26,12 +26,7 @@ def refresh_yarn_plan(
     with publishing(tables.spark, folder, parameters) as out:
         planner, recipes = _open_planner(tables, carpet_folder, parameters)
         planner.keep_supply()
-        out.table("stock", conform(planner.stock, outputs.STOCK))
-        out.table("pending_orders", conform(planner.pending, outputs.PENDING_ORDERS))
-        out.table("issue_adjustments", planner.adjustments)
-        ledger = with_design_counts(planner.lots, recipes)
-        out.table("lot_ledger", conform(ledger, outputs.LOT_LEDGER))
-        out.table("blend_demand", conform(planner.blend_demand, outputs.BLEND_DEMAND))
+        out.meanwhile(lambda: _publish_extracts(planner, recipes, out))
         out.csv("balance_sheet", reports.balance_sheet(planner.balance, planner.demand, recipes))
         out.csv("recommendations", conform(planner.orders, outputs.RECOMMENDATIONS))
 
@@ -66,6 +61,14 @@ def publish_spec_matrix(tables: Tables, folder: str) -> None:
         out.table("spec_matrix", specs.spec_matrix(tables.yarns))
 
 
+def _publish_extracts(planner: YarnPlanner, recipes: DataFrame, out: Publication) -> None:
+    out.table("stock", conform(planner.stock, outputs.STOCK))
+    out.table("pending_orders", conform(planner.pending, outputs.PENDING_ORDERS))
+    out.table("issue_adjustments", planner.adjustments)
+    out.table("lot_ledger", conform(with_design_counts(planner.lots, recipes), outputs.LOT_LEDGER))
+    out.table("blend_demand", conform(planner.blend_demand, outputs.BLEND_DEMAND))
+
+
 def _open_planner(
     tables: Tables, carpet_folder: str, parameters: YarnParameters
 ) -> tuple[YarnPlanner, DataFrame]:

@@ -1,13 +1,11 @@
 """The yarn planner's steps, wired together."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 
 from millrace.plans.yarn import balance, blends, reports, supply
 from millrace.plans.yarn.parameters import YarnParameters
 from millrace.sources.tables import Tables
-from millrace.workspace import Stages, materialize
+from millrace.workspace import Stages, materialize, stage
 
 
 class YarnSupply(Stages):
@@ -20,39 +18,37 @@ class YarnSupply(Stages):
         self.tables = tables
         self.parameters = parameters
 
-    @cached_property
+    @stage
     def listed(self) -> DataFrame:
         """The yarns on the planning list."""
         return blends.listed_yarns(self.tables.yarns).drop("costs", "process_specs")
 
-    @cached_property
+    @stage
     def stock(self) -> DataFrame:
         """Finished and unfinished yarn by lot and warehouse."""
         return supply.stock_by_lot(self.tables.yarn_records("FIN", "WIP"), self.parameters)
 
-    @cached_property
+    @stage
     def pending(self) -> DataFrame:
         """Purchases and work orders still to arrive."""
         purchases, steps = (self._open_records.where(f"kind = '{kind}'") for kind in ("PO", "STEP"))
         return supply.pending_orders(purchases, steps, self.parameters)
 
-    @cached_property
+    @stage
     def adjustments(self) -> DataFrame:
         """Yarn still to be issued to orders, or to come back from them."""
         return supply.issue_adjustments(self._open_records.where("kind = 'ISSUE'"), self.parameters)
 
-    @cached_property
+    @stage
     def lots(self) -> DataFrame:
         """The three above, per lot."""
         return supply.lot_ledger(self.stock, self.pending, self.adjustments)
 
     def keep_supply(self) -> None:
         """Materialize the extracts of the sources, and the stages that several others build on."""
-        self.keep("listed", "stock", "_open_records")
-        self.keep("pending")
-        self.keep("lots")
+        self.keep("listed", "stock", "_open_records", "pending", "lots")
 
-    @cached_property
+    @stage
     def _open_records(self) -> DataFrame:
         records = self.tables.yarn_records("PO", "STEP", "ISSUE").where("status = 0")
         return records.drop("cones", "quality", "location", "completed_day", "complete", "txn_type")
@@ -67,12 +63,12 @@ class YarnPlanner(YarnSupply):
         super().__init__(tables, parameters)
         self.demand = demand
 
-    @cached_property
+    @stage
     def blend_demand(self) -> DataFrame:
         """The demand that blends pass on to their components."""
         return blends.blend_demand(self.demand, self.listed)
 
-    @cached_property
+    @stage
     def balance(self) -> DataFrame:
         """Each yarn's weekly balance. It is materialized: orders and reports build on it."""
         self.keep_supply()
@@ -81,7 +77,7 @@ class YarnPlanner(YarnSupply):
         )
         return materialize(weeks)
 
-    @cached_property
+    @stage
     def orders(self) -> DataFrame:
         """What each yarn group should order in each week."""
         return balance.recommend_orders(self.balance, self.parameters)

@@ -120,7 +120,7 @@ def blend_explosion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _planners(spark: SparkSession, data_dir: str) -> tuple[CarpetPlanner, YarnPlanner]:
     carpet = CarpetPlanner(Tables(spark, data_dir))
-    carpet.keep_inputs()
+    carpet.keep(*carpet.FOR_YARN)
     return carpet, YarnPlanner(carpet.tables, carpet.yarn_demand)
 
 

@@ -19,7 +19,7 @@ from millrace.operators.ranking import first_per_key
 from millrace.sources import inbox
 from millrace.sources.pushdown import SourceFilter, may_be
 from millrace.sources.schemas import KEEP_NULL, SCHEMAS
-from millrace.workspace import run_folder
+from millrace.workspace import run_folder, side_by_side
 
 
 def clean_table(rows: DataFrame, name: str) -> DataFrame:
@@ -60,8 +60,7 @@ class Tables:
 
     def require(self, *names: str) -> None:
         """Check tables before a job starts on them."""
-        for name in names:
-            self.raw(name)
+        side_by_side(self.spark, self.raw, names)
 
     def filtered(self, filters: Mapping[str, SourceFilter]) -> "Tables":
         """These tables for a job that needs only some rows. For files, its own tests suffice."""

@@ -1,9 +1,12 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
 
 import tempfile
+import threading
 import uuid
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from functools import partial, wraps
+from typing import Any, ClassVar
 from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
@@ -70,6 +73,23 @@ def store(df: DataFrame, purpose: str = "table") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def store_in_buckets(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like :func:`store`, but so that joins and aggregates on ``keys`` need no further shuffle.
+
+    Spark cannot split a bucket, so this is only for tables with few rows per key. It keeps buckets
+    only for named tables, so the files are entered in the catalog just long enough to open them.
+    """
+    spark, name = df.sparkSession, f"millrace_{uuid.uuid4().hex}"
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    count = parallelism(spark) if is_local(spark) else shuffle_partitions
+    writer = df.repartition(*keys).write.bucketBy(count, *keys)
+    writer.saveAsTable(name, "parquet", path=run_folder(spark, "buckets"))
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def store_and_measure(df: DataFrame, **measures: Expression) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize_and_measure`, but as a table, for the passes of a loop.
 
@@ -81,18 +101,49 @@ def store_and_measure(df: DataFrame, **measures: Expression) -> tuple[DataFrame,
     return stored, observation.get
 
 
+def side_by_side(spark: SparkSession, work: Callable[[Any], Any], items: Sequence) -> list:
+    """Do the same work, which may run Spark jobs, on each of a few items at once."""
+    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+        return list(pool.map(inheritable_thread_target(spark)(work), items))
+
+
 class Stages:
-    """A run whose stages are cached properties: each is built when first asked for, and once."""
+    """A run whose steps are marked with :func:`stage`. Several threads may ask for them."""
+
+    # The stages that are kept in buckets, with their keys.
+    BUCKETS: ClassVar[Mapping[str, Sequence[str]]] = {}
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._kept: set[str] = set()
+        self._built: dict[str, Any] = {}
+        self._is_stored: dict[str, bool] = {}
+        self._locks: dict[str, threading.Lock] = {}
+
+    def will_reuse(self, *stages: str) -> None:
+        """Have some stages stored when they are next asked for."""
+        for name in stages:
+            self._is_stored.setdefault(name, False)
+
+    def is_reused(self, name: str) -> bool:
+        """Whether a stage is stored, or will be."""
+        return name in self._is_stored
 
     def keep(self, *stages: str) -> None:
-        """Materialize, side by side, stages that are about to be read several times."""
-        frames = {stage: getattr(self, stage) for stage in stages if stage not in self._kept}
-        with ThreadPoolExecutor() as pool:
-            stored = pool.map(inheritable_thread_target(self._spark)(materialize), frames.values())
-        for stage, frame in zip(frames, stored):
-            setattr(self, stage, frame)
-        self._kept.update(frames)
+        """Store stages now, side by side, each as soon as those that it builds on are stored."""
+        self.will_reuse(*stages)
+        side_by_side(self._spark, partial(getattr, self), stages)
+
+    def _stage(self, name: str, build: Callable[["Stages"], Any]) -> Any:
+        with self._locks.setdefault(name, threading.Lock()):
+            if name not in self._built:
+                self._built[name] = build(self)
+            if not self._is_stored.get(name, True):
+                frame, keys = self._built[name], self.BUCKETS.get(name)
+                self._built[name] = store_in_buckets(frame, keys) if keys else store(frame)
+                self._is_stored[name] = True
+            return self._built[name]
+
+
+def stage(build: Callable[[Any], Any]) -> property:
+    """Make a method of :class:`Stages` a property that is built when first asked for, and once."""
+    return property(wraps(build)(lambda run: run._stage(build.__name__, build)))
