@@ -57,15 +57,16 @@ def earliest_deadline_first(blocks: DataFrame, slots_per_task: int) -> DataFrame
     banded = in_ranges(blocks, ["deadline", "stream"], "band", parts)
     arrivals = summarize(banded, ["release", "band"], n="count(*)")
     arrivals = in_ranges(arrivals, ["release"], "stretch", parts)
-    waiting = stack(arrivals, _backlogs(arrivals, parts))
+    waiting = stack(arrivals, _backlogs(arrivals))
     runs = waiting.groupBy("stretch").applyInArrow(_runs, "band int, start long, length long")
     ranked = derive(banded, turn="row_number() OVER (PARTITION BY band ORDER BY deadline, stream)")
     paired = ranked.groupBy("band").cogroup(runs.groupBy("band"))
     return paired.applyInArrow(_hand_out, derive(blocks, slot="release").schema)
 
 
-def _backlogs(arrivals: DataFrame, n_bands: int) -> DataFrame:
+def _backlogs(arrivals: DataFrame) -> DataFrame:
     """The blocks of each band that wait at the end of a stretch, as arrivals of the next."""
+    n_bands = arrivals.selectExpr("coalesce(max(band), 0) + 1").first()[0]
 
     def summary(stretch: pa.Table) -> pa.Table:
         until = stretch["release"].to_numpy().max()
