@@ -11,6 +11,7 @@ from millrace.plans.shopfloor import capacity, cuts, events, jobs, productivity,
 from millrace.plans.shopfloor.cuts import CutParameters
 from millrace.plans.shopfloor.rolls import FeedParameters
 from millrace.sources.database import load_ledger, session_database
+from millrace.sources.publication import read_published
 from millrace.sources.tables import Tables
 from millrace.workspace import materialize, run_folder
 
@@ -109,16 +110,40 @@ def roll_footage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.audit_roll_footage(Tables(spark, data_dir), run_folder(spark, "roll-footage"))
 
 
+def roll_footage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each balance that the scans before it do not explain, with its time, machine and operator."""
+    folder = run_folder(spark, "roll-footage")
+    jobs.audit_roll_footage(Tables(spark, data_dir), folder)
+    return read_published(spark, folder, "gaps")
+
+
 def roll_shrinkage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The length, width and area that each roll lost in a process, beside what is usual."""
     return jobs.publish_shrinkage(Tables(spark, data_dir), run_folder(spark, "shrinkage"))
 
 
+def shrinkage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Square yards before and after, and the usual loss, per style and process."""
+    folder = run_folder(spark, "shrinkage")
+    jobs.publish_shrinkage(Tables(spark, data_dir), folder)
+    return read_published(spark, folder, "summary")
+
+
 def roll_activity_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four roll activity feeds after two overlapping runs."""
-    tables, folder = Tables(spark, data_dir), run_folder(spark, "roll-activity")
+    return _feeds_after_two_runs(Tables(spark, data_dir)).read()
+
+
+def missed_roll_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that those feeds lack, because the mark had passed their day when they came."""
+    return _feeds_after_two_runs(Tables(spark, data_dir)).missed()
+
+
+def _feeds_after_two_runs(tables: Tables) -> rolls.ActivityFeeds:
+    folder = run_folder(tables.spark, "roll-activity")
     jobs.extract_roll_activity(tables.as_of(FIRST_RUN), folder, FeedParameters(today=FIRST_RUN))
-    return jobs.extract_roll_activity(tables, folder)
+    jobs.extract_roll_activity(tables, folder)
+    return rolls.ActivityFeeds(tables.spark, folder)
 
 
 def _classified(tables: Tables) -> DataFrame:

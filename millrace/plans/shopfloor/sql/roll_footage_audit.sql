@@ -1,21 +1,5 @@
--- Carries running sums along each trail, and takes their differences from balance to balance.
--- uses: scan_events
-WITH trails AS (
-    SELECT if(code = 'CUT', parent_roll, roll) AS tag, event_time, event_id, code,
-        feet::BIGINT * 12 + inches AS size,
-        sum(if(code = 'CUT', feet::BIGINT * 12 + inches, 0)) OVER so_far AS all_cut,
-        sum(if(code = 'WASTE', feet::BIGINT * 12 + inches, 0)) OVER so_far AS all_waste
-    FROM scan_events WHERE event_time IS NOT NULL AND code IN ('CBL', 'CUT', 'WASTE')
-    WINDOW so_far AS (PARTITION BY tag ORDER BY event_time, event_id)
-), balances AS (
-    SELECT tag, size, row_number() OVER trail AS n, all_cut - lag(all_cut) OVER trail AS cut,
-        all_waste - lag(all_waste) OVER trail AS waste, lag(size) OVER trail - size AS fall
-    FROM trails WHERE code = 'CBL' AND tag <> ''
-    WINDOW trail AS (PARTITION BY tag ORDER BY event_time, event_id)
-)
+-- uses: roll_balances
 SELECT tag AS roll, count(*) AS balances, arg_min(size, n) AS opening, arg_max(size, n) AS closing,
-    sum(cut)::BIGINT AS cut, sum(waste)::BIGINT AS waste,
-    sum(greatest(fall - cut - waste, 0))::BIGINT AS lost,
-    sum(greatest(cut + waste - fall, 0))::BIGINT AS gained,
-    count(*) FILTER (fall <> cut + waste) AS mismatches
-FROM balances GROUP BY tag HAVING count(*) > 1
+    sum(cut)::BIGINT AS cut, sum(waste)::BIGINT AS waste, sum(greatest(gap, 0))::BIGINT AS lost,
+    sum(greatest(-gap, 0))::BIGINT AS gained, count(*) FILTER (gap <> 0) AS mismatches
+FROM roll_balances GROUP BY tag HAVING count(*) > 1
