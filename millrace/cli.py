@@ -92,7 +92,7 @@ def _print_catalog() -> None:
     for title, functions in [("Jobs", catalog.jobs()), ("Queries", catalog.queries())]:
         print(f"{title}:")
         for name, function in functions.items():
-            print(f"  {name:30}{inspect.getdoc(function).splitlines()[0]}")
+            print(f"  {name:30} {inspect.getdoc(function).splitlines()[0]}")
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -57,8 +57,8 @@ def conform(
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    """A table with the given columns and no rows."""
-    return conform(spark.range(0).select(), schema, optional=schema_of(schema).names).limit(0)
+    """A table with the given columns and no rows, which the optimizer drops from any join."""
+    return conform(spark.range(0).select(), schema, schema_of(schema).names).where("false")
 
 
 def clean_columns(df: DataFrame, keep_null: Collection[str] = ()) -> DataFrame:

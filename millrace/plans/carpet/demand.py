@@ -31,7 +31,7 @@ def held_rolls(finished_rolls: DataFrame, order_lines: DataFrame) -> DataFrame:
 
     Most rolls are held for nothing and bear the order number 0. They matter only if a line does.
     """
-    some_line_is_0 = order_lines.where("order_no = 0").exists()
+    some_line_is_0 = order_lines.where("order_no = 0").select(F.lit(True)).limit(1).scalar()
     return finished_rolls.where((F.col("order_no") != 0) | some_line_is_0)
 
 

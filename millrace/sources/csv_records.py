@@ -128,7 +128,7 @@ def _read(spans: DataFrame, address: str, encoding: str) -> DataFrame:
             content = (text if span["start"] else text.removeprefix("\N{BYTE ORDER MARK}")).encode()
             ends = record_ends(content).tolist()
             lines = (content[start:end] for start, end in zip([0, *ends], [*ends, len(content)]))
-            records = [record for line in lines if (record := line.rstrip(b"\r\n"))]
+            records = [record for line in lines if (record := line.rstrip())]
             yield pa.record_batch(
                 {
                     "file": pa.repeat(top + span["file"], len(records)),

@@ -15,6 +15,7 @@ from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSy
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from millrace.operators.aggregates import summarize
 from millrace.operators.columns import conform, project, schema_of, stack
 from millrace.shipping import share_code
 from millrace.sources import filesystem
@@ -53,7 +54,8 @@ def list_tree(spark: SparkSession, top: str, known: DataFrame | None = None) ->
     address, levels = executor_address(spark, top), []
     pending = conform(project(spark.range(1), stored="''"), FOLDERS, ["stamp", "settled"])
     if known is not None:
-        pending = stack(known, pending.join(known, "stored", "left_anti"))
+        remembered = {name: f"max({name})" for name in ("stamp", "settled")}
+        pending = summarize(stack(known, pending), ["stored"], **remembered)
     while True:
         entries = _look_inside(pending.repartition(parallelism(spark), "stored"), address)
         entries, found = materialize_and_measure(entries, inner="count_if(kind = 'inner')")
