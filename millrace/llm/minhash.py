@@ -18,6 +18,7 @@ from millrace.llm.signatures import MinHashing, hashed_shingles, numbered_shingl
 from millrace.operators.aggregates import attach_group_values
 from millrace.operators.columns import derive, project
 from millrace.operators.ranking import first_per_key
+from millrace.operators.scopes import KeyFilter
 from millrace.workspace import store
 
 # In a cell, a text weighs one more for each so many shingles.
@@ -131,7 +132,8 @@ def _suspects(texts: DataFrame, similarity: Similarity, cell_size: int) -> DataF
 
 
 def _with_texts(suspects: DataFrame, docs: DataFrame) -> DataFrame:
-    texts = project(docs, key=document_key(), text=text_or_empty()).join(suspects, "key")
+    texts = project(docs, key=document_key(), text=text_or_empty())
+    texts = texts.where(KeyFilter.of(suspects, ["key"]).passes).join(suspects, "key")
     return store(first_per_key(texts.drop("key", "bucket"), ["node"], ["node"]), "suspects")
 
 
