@@ -13,25 +13,33 @@ arrays of its own (Huang et al., 2018).
 
 import io
 import math
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, fields
+from functools import cached_property, reduce
 from itertools import accumulate
-from typing import NamedTuple
+from operator import ixor
 
 import numpy as np
 
+from millrace.llm.bit_sets import count_members, running_unions
 from millrace.llm.words import ranges
 
 # A window takes whole pages of a sorted array.
 _PAGE = 32
 # No vector of a tier is shorter than this part of its longest.
 _TIER_RATIO = 0.8
+# The bit sets of a tier grow with the square of its size; for this one they take 256 KB an array.
+_LARGEST_TIER = 8192
+# Up to this part of a tier's pages, reading their entries is faster than adding up bit sets.
+_FEW_PAGES = 1 / 32
 # So many of a tier's own vectors stand in for queries, to choose the first radius.
 _PROBES = 32
 _SMALLEST_RADIUS = 1e-6
 # Bounds on scores are widened by this part, so that rounding never costs a tie.
 SLACK = 1e-6
 
+# For each array, a first page and the page after the last.
+Stretch = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Hashing:
@@ -59,7 +67,8 @@ class Hashing:
         return np.random.default_rng(self.seed).standard_normal((self.projections, dimensions + 1))
 
 
-class Tier(NamedTuple):
+@dataclass(frozen=True)
+class Tier:
     """The sorted arrays of ``size`` vectors, from number ``first`` of an index.
 
     ``pages`` holds the pages of all arrays, one array after the other; the last of each is filled
@@ -88,38 +97,49 @@ class Tier(NamedTuple):
         pages = pages.reshape(-1, _PAGE).astype(np.min_scalar_type(size))
         return cls(first, size, longest, max(radius, _SMALLEST_RADIUS), pages, fences)
 
-    def collisions(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        """How often each vector occurs from page ``low`` up to page ``high`` of each array."""
-        starts = np.arange(len(low)) * self.fences.shape[1] + low
-        entries = self.pages[ranges(starts, high - low)]
+    def cursors(self, centers: np.ndarray, half_width: float) -> Stretch:
+        """The pages of each array that may hold a value within ``half_width`` of its center."""
+        arrays, half = np.arange(len(centers)), np.float32(half_width)
+        earlier = arrays * (self.fences.shape[1] - 1)
+        low = self._inner_fences.searchsorted(_keyed(arrays, centers - half))
+        high = self._inner_fences.searchsorted(_keyed(arrays, centers + half), "right")
+        return low - earlier, high - earlier + 1
+
+    def collisions(self, *stretches: Stretch) -> np.ndarray:
+        """How often each vector occurs in some stretches, which must not overlap."""
+        lows, highs = np.swapaxes(stretches, 0, 1)
+        arrays, sizes = np.arange(len(self.fences)), (highs - lows).ravel()
+        if sizes.sum() > _FEW_PAGES * len(self.pages):
+            between = reduce(ixor, (self._before[pages, arrays] for pages in (*lows, *highs)))
+            return count_members(between)[: self.size]
+        starts = (arrays * self.fences.shape[1] + lows).ravel()
+        entries = self.pages.take(ranges(starts, sizes), axis=0)
         return np.bincount(entries.ravel(), minlength=self.size + 1)[:-1]
 
+    @cached_property
+    def _inner_fences(self) -> np.ndarray:
+        return _keyed(np.arange(len(self.fences))[:, None], self.fences[:, 1:]).ravel()
+
+    @cached_property
+    def _before(self) -> np.ndarray:
+        """For each page and array, the set of the vectors on earlier pages."""
+        return running_unions(self.pages.reshape(*self.fences.shape, _PAGE), self.size)
+
 
 class Windows:
     """One query's two cursors in each array of a tier, and the ``counts`` between them."""
 
     def __init__(self, tier: Tier, centers: np.ndarray, half_width: float):
-        self._tier, self._centers = tier, centers[:, None].astype(np.float32)
-        self._low, self._high = low, high = self._cursors(half_width)
-        start, end = np.zeros_like(low), np.full_like(low, tier.fences.shape[1])
-        if 2 * (high - low).sum() <= end.sum():
-            self.counts = tier.collisions(low, high)
-        else:
-            # It is shorter to walk what the windows leave out.
-            self.counts = len(low) - tier.collisions(start, low) - tier.collisions(high, end)
+        self._tier, self._centers = tier, centers.astype(np.float32)
+        self._low, self._high = tier.cursors(self._centers, half_width)
+        self.counts = tier.collisions((self._low, self._high))
 
     def widen(self, half_width: float) -> None:
         """Move the cursors outwards, and count the entries that they pass."""
-        low, high = self._cursors(half_width)
-        self.counts += self._tier.collisions(low, self._low)
-        self.counts += self._tier.collisions(self._high, high)
+        low, high = self._tier.cursors(self._centers, half_width)
+        self.counts += self._tier.collisions((low, self._low), (self._high, high))
         self._low, self._high = low, high
 
-    def _cursors(self, half_width: float) -> tuple[np.ndarray, np.ndarray]:
-        inner, half = self._tier.fences[:, 1:], np.float32(half_width)
-        low = (inner < self._centers - half).sum(axis=1, dtype=np.int32)
-        return low, (inner <= self._centers + half).sum(axis=1, dtype=np.int32) + 1
-
 
 class CollisionIndex:
     """Vectors that are finite and not zero, under distinct ids."""
@@ -130,20 +150,22 @@ class CollisionIndex:
         lengths = lengths_of(vectors)
         order = np.lexsort((ids, -lengths))
         self._ids, self._vectors, self._hashing = ids[order], vectors[order], hashing
-        self._directions = hashing.directions(vectors.shape[1])
-        self._tiers = tiers or list(self._sort_tiers(lengths[order]))
+        self._lengths, self._directions = lengths[order], hashing.directions(vectors.shape[1])
+        self._units = (self._vectors / self._lengths[:, None]).astype(np.float32)
+        self._tiers = tiers or list(self._sort_tiers(self._lengths))
 
     def to_bytes(self) -> bytes:
         """The vectors with their sorted arrays."""
         content = io.BytesIO()
-        np.savez(content, self._ids, self._vectors, *(part for t in self._tiers for part in t))
+        parts = (getattr(tier, part.name) for tier in self._tiers for part in fields(Tier))
+        np.savez(content, self._ids, self._vectors, *parts)
         return content.getvalue()
 
     @classmethod
     def from_bytes(cls, content: bytes, hashing: Hashing) -> "CollisionIndex":
         """An index that was built with ``hashing``. Nothing is projected again."""
         ids, vectors, *parts = (part[()] for part in np.load(io.BytesIO(content)).values())
-        width = len(Tier._fields)
+        width = len(fields(Tier))
         tiers = [Tier(*parts[at : at + width]) for at in range(0, len(parts), width)]
         return cls(ids, vectors, hashing, tiers)
 
@@ -190,6 +212,7 @@ class CollisionIndex:
         floor: float,
         k: int,
     ) -> tuple[np.ndarray, np.ndarray]:
+        fresh = self._contenders(query, fresh, floor, k)
         # Unlike a matrix product, this gives equal vectors equal scores wherever they stand.
         exact = (self._vectors[fresh] * query).sum(axis=1)
         scores = np.concatenate([scores, exact[exact >= floor]])
@@ -197,6 +220,16 @@ class CollisionIndex:
         best = np.lexsort((ids, -scores))[:k]
         return ids[best], scores[best]
 
+    def _contenders(self, query: np.ndarray, fresh: np.ndarray, floor: float, k: int) -> np.ndarray:
+        """The candidates that a product in single precision, with its error, cannot rule out."""
+        if len(fresh) <= k:
+            return fresh
+        length, error = math.hypot(*query), (len(query) + 2) * float(np.finfo(np.float32).eps)
+        cosines = self._units.take(fresh, axis=0) @ (query / length).astype(np.float32)
+        scales = self._lengths[fresh] * length
+        floor = max(floor, np.partition((cosines - error) * scales, -k)[-k])
+        return fresh[~((cosines + error) * scales < floor)] if np.isfinite(floor) else fresh
+
     def _growth(self, counts: np.ndarray, k: int) -> float:
         """Collisions grow no faster than the radius, so radii that cannot suffice are skipped."""
         place = max(len(counts) - k - 1, 0)
@@ -207,6 +240,7 @@ class CollisionIndex:
         first = 0
         while first < len(lengths):
             end = np.searchsorted(-lengths, -_TIER_RATIO * lengths[first], "right")
+            end = min(end, first + _LARGEST_TIER)
             yield Tier.of(self._vectors[first:end], first, self._directions)
             first = end
 
@@ -222,6 +256,11 @@ def units_of(vectors: np.ndarray) -> np.ndarray:
     return vectors / lengths_of(vectors)[:, None]
 
 
+def _keyed(arrays: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Complex numbers sort by array and then by value, so that one search serves all arrays."""
+    return (arrays + 1j * values).astype(np.complex64)
+
+
 def _distance(unit_score: float) -> float:
     """How far apart two vectors of length 1 are, given their inner product."""
     return math.sqrt(max(2 - 2 * unit_score, 0))

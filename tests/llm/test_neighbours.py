@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from millrace.llm import collision_index
 from millrace.llm.collision_index import CollisionIndex, Hashing, Tier, Windows
 from millrace.llm.cones import Cones
 from millrace.llm.neighbours import Sharding, VectorIndex, build_index, nearest_neighbours
@@ -58,6 +59,27 @@ def test_widening_walks_each_entry_once_and_counts_what_a_new_window_would(monke
         assert (windows.counts == counts).all() and np.sum(walked) == counts.sum()
 
 
+@pytest.mark.parametrize("projections", [5, 192, 300])
+@pytest.mark.parametrize("size", [1, 63, 64, 255, 256, 1000])
+def test_bit_sets_and_pages_count_what_a_loop_counts(size, projections, monkeypatch):
+    tier = Tier.of(cloud("even", size), 0, Hashing(projections).directions(32))
+    n_pages, arrays = tier.fences.shape[1], np.split(tier.pages, projections)
+    drawn = np.sort(np.random.default_rng(2).integers(n_pages + 1, size=(2, projections)), axis=0)
+    for low, high in (drawn, np.repeat([[0], [n_pages]], projections, axis=1)):
+        inside = (pages[first:end] for pages, first, end in zip(arrays, low, high))
+        expected = sum(np.isin(np.arange(size), entries) for entries in inside)
+        for few_pages in (-1, 1):
+            monkeypatch.setattr(collision_index, "_FEW_PAGES", few_pages)
+            assert tier.collisions(low, high).tolist() == expected.tolist()
+
+
+@pytest.mark.parametrize("scale", [1e-100, 1, 1e100])
+def test_scores_that_differ_only_in_double_precision_are_told_apart(scale):
+    points = scale * (cloud("even", 1)[0] + 1e-9 * cloud("even", 500))
+    ((ids, _),) = CollisionIndex(np.arange(500), points, Hashing()).search([0], points[:1], 20)
+    assert ids.tolist() == exact_best(points, 0, 20)
+
+
 @pytest.mark.parametrize("outlier", [1, 10])
 def test_few_vectors_are_verified_where_neighbours_stand_out(outlier):
     verified = []
