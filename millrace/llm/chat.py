@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 from millrace.operators.aggregates import summarize
 from millrace.operators.columns import derive, project, stack
+from millrace.operators.ranking import in_ranges
+from millrace.workspace import store
+
+_ROW_ORDER = ["turn", "role", "text"]
 
 
 @dataclass(frozen=True)
@@ -94,7 +98,9 @@ class Template:
         return F.transform(F.array_remove(F.split(formatted, re.escape(self.closing)), ""), turn)
 
 
-def check_turns(turns: DataFrame, order: TurnOrder, slice_turns: int = 1024) -> DataFrame:
+def check_turns(
+    turns: DataFrame, order: TurnOrder, slice_turns: int = 1024, slice_rows: int = 4096
+) -> DataFrame:
     """Run the machine over a table of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     Each row gets its ``position`` from 0, whether it is ``in_order``, and whether its conversation
@@ -104,18 +110,20 @@ def check_turns(turns: DataFrame, order: TurnOrder, slice_turns: int = 1024) ->
     text; repeated rows all count. Texts of any length stay whole, other columns are dropped, and an
     empty table gives no rows.
 
-    A long conversation is run in slices of ``slice_turns`` turn numbers. A summary of each slice,
-    made without reading the texts, tells the next one in which state to start. Each row also names
-    its ``slice`` and its conversation's ``n_slices``.
+    A long conversation is run in slices of ``slice_turns`` turn numbers. One that repeated or null
+    numbers fill with more than ``slice_rows`` rows is cut again, into parts of even size. A summary
+    of each slice, made without the texts, tells the next one in which state to start. Each row also
+    names its ``slice`` and its conversation's ``n_slices``; nothing else depends on the cuts.
     """
     rows = project(
         turns,
         "turn",
         role="coalesce(role, '')",
         text="coalesce(text, '')",
-        slice=f"named_struct('conv_id', conv_id, 'number', turn DIV {slice_turns})",
+        slice=f"named_struct('conv_id', conv_id, 'number', turn DIV {slice_turns}, 'part', 0)",
     )
-    in_slice = Window.partitionBy("slice").orderBy("turn", "role", "text")
+    rows = _cut_crowded(rows, slice_rows)
+    in_slice = Window.partitionBy("slice").orderBy(*_ROW_ORDER)
     walked = derive(rows, state=F.lag("role").over(in_slice), rank=F.row_number().over(in_slice))
     return project(
         walked.join(_slice_entries(rows.drop("text"), order), "slice"),
@@ -173,6 +181,17 @@ def assemble(segments: DataFrame) -> DataFrame:
     return derive(stack(short.drop("slice"), long), text="array_join(segments.text, '')")
 
 
+def _cut_crowded(rows: DataFrame, slice_rows: int) -> DataFrame:
+    """Number the ``part`` of each row in a slice of more than ``slice_rows``, in their order."""
+    sizes = summarize(rows, ["slice"], size="count(*)")
+    crowded = store(sizes.where(f"size > {slice_rows}").select("slice"), "crowded")
+    # The last sort key lets even a crowd of equal rows span several parts.
+    crowds = derive(rows.join(crowded, "slice", "left_semi"), copy="monotonically_increasing_id()")
+    parts = in_ranges(crowds, ["slice", *_ROW_ORDER, "copy"], "part")
+    parts = project(parts, *_ROW_ORDER, slice=F.col("slice").withField("part", F.col("part")))
+    return stack(rows.join(crowded, "slice", "left_anti"), parts)
+
+
 def _slice_entries(rows: DataFrame, order: TurnOrder) -> DataFrame:
     """Each slice's ``entry_state`` and ``turns_before``; the whole's ``valid`` and ``n_slices``."""
     state = F.lag("role").over(Window.partitionBy("slice").orderBy("turn", "role"))
@@ -184,7 +203,7 @@ def _slice_entries(rows: DataFrame, order: TurnOrder) -> DataFrame:
         last_role="max(struct(turn, role)).role",
         sound=F.bool_and(F.isnull("state") | order.allows(F.col("state"), F.col("role"))),
     )
-    so_far = Window.partitionBy("slice.conv_id").orderBy("slice.number")
+    so_far = Window.partitionBy("slice.conv_id").orderBy("slice.number", "slice.part")
     whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     entered = derive(
         summaries,

@@ -71,6 +71,25 @@ def test_tied_and_repeated_turns_all_count(spark):
     ]
 
 
+@pytest.mark.parametrize("turn", [None, 5])
+def test_a_crowd_under_one_turn_number_is_spread_and_keeps_its_order(spark, many_partitions, turn):
+    draw, order = random.Random(2), TurnOrder()
+    # Made-up turns, most of them the very same row.
+    crowd = [(draw.choice(["assistant", "tool", "user"]), str(draw.random())) for _ in range(400)]
+    said = [*sorted(crowd + [("tool", "same")] * 1600), ("assistant", "last")]
+    rows = [(1, turn, *row) for row in said[:-1]] + [(1, 6, *said[-1])]
+    rows += [(2, 0, "user", "a"), (2, 1, "assistant", "b")]
+    turns = spark.createDataFrame(draw.sample(rows, len(rows)), SCHEMA)
+    checked = check_turns(turns, order, slice_rows=100)
+    roles = [role for role, _ in said]
+    fine = [roles[0] in order.first, *(move in order.moves for move in zip(roles, roles[1:]))]
+    expected = [(1, at, *row, fine[at], False) for at, row in enumerate(said)]
+    expected += [(2, 0, "user", "a", True, True), (2, 1, "assistant", "b", True, True)]
+    found = checked.select("conv_id", "position", "role", "text", "in_order", "valid").collect()
+    assert sorted(map(tuple, found)) == expected
+    assert max(size for _, size in checked.groupBy("slice").count().collect()) < 500
+
+
 def test_a_conversation_of_several_slices_is_assembled_like_a_short_one(spark, many_partitions):
     said = [("user", "a"), ("assistant", "b"), ("user", "c"), ("assistant", "d")]
     steps = {1: 1, 2: 700, None: 5000}
