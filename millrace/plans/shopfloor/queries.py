@@ -72,6 +72,14 @@ def history_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.cutting_history(spark, folder).stretches()
 
 
+def cutting_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to add to each shift's figures, as published at the turn of the year, to get today's."""
+    tables, folder = Tables(spark, data_dir), run_folder(spark, "cutting-corrections")
+    for load_id, seen in [(str(FIRST_RUN), tables.as_of(FIRST_RUN)), ("today", tables)]:
+        jobs.load_cutting_history(seen, f"{folder}/history", jobs.LoadParameters(load_id=load_id))
+    return jobs.publish_cutting_corrections(tables, f"{folder}/sent", f"{folder}/history")
+
+
 def shift_capacity_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staffed cutting shift, idle ones included, with its available and earned minutes."""
     folder = run_folder(spark, "shift-capacity")

@@ -2,10 +2,11 @@
 
 from collections.abc import Iterable, Sequence
 from datetime import date
+from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.operators.aggregates import summarize
@@ -16,6 +17,7 @@ from millrace.workspace import materialize_and_measure, parallelism
 
 # The versions in which a row's key came, its values last changed, and a load last held it.
 _MARKS = ["_added", "_changed", "_loaded"]
+_EPOCH = date(1970, 1, 1)
 
 
 class UpsertCounts(NamedTuple):
@@ -69,6 +71,28 @@ class History:
         """The rows of one version, or of the latest."""
         return self._table.read(self._version(version).files).drop(*_MARKS)
 
+    def read_days(self, first: date, last: date, version: int | None = None) -> DataFrame:
+        """The same for the dates from ``first`` to ``last``. No file of other dates is opened."""
+        files = self._version(version).between((first - _EPOCH).days, (last - _EPOCH).days)
+        in_range = F.col(self._keys[0]).between(first, last)
+        return self._table.read(files).where(in_range).drop(*_MARKS)
+
+    def differences(self, since: int, version: int | None = None) -> DataFrame:
+        """What a copy of version ``since`` must do to equal another version, or the latest.
+
+        There is a row for each key whose ``change`` is new, changed or removed, with its values
+        ``before`` and ``after`` as records, null where it has none. A value that changed and then
+        changed back makes no row. Files that both versions share are not read.
+        """
+        old, new = self._version(since), self._version(version)
+        values = F.struct(*self._values)
+        before = project(self._table.read(old.without(new)), *self._keys, before=values)
+        after = project(self._table.read(new.without(old)), *self._keys, after=values)
+        differing = before.join(after, self._keys, "full").where("NOT before <=> after")
+        change = F.when(F.isnull("before"), "new").when(F.isnull("after"), "removed")
+        change = change.otherwise("changed").alias("change")
+        return differing.select(*self._keys, change, "before", "after")
+
     def changes(self, version: int | None = None) -> DataFrame:
         """The same rows, with the ``action`` of that version's load: inserted, updated or kept."""
         chosen = self._version(version)
@@ -131,9 +155,9 @@ class History:
         if found["keyless"]:
             raise ValueError(f"{found['keyless']} rows have a null in {', '.join(self._keys)}")
         touched, number = base.touching(found["days"]), base.number + 1
-        cleared = found["days"] if replace_dates else []
+        is_cleared = F.expr(self._table.ranged_by).isin(found["days"] if replace_dates else [])
         merged, found = materialize_and_measure(
-            self._merge(self._table.read(touched), updates, number, cleared),
+            self._merge(self._table.read(touched), updates, number, is_cleared),
             **{fate: f"count_if(_fate = '{fate}')" for fate in Load._fields[1:]},
             reloaded=f"count_if(_fate = 'unchanged' AND _loaded_before = {base.number})",
         )
@@ -146,6 +170,47 @@ class History:
         self._table.commit(base, added, touched, id=load_id, label=label, load=load._asdict())
         return load
 
+    def restore(self, version: int) -> Load:
+        """Undo the loads after ``version`` by publishing its rows again, as the next version.
+
+        Only the files that those loads replaced are written again, and only the rows that differ
+        are counted. The undone versions stay readable and their ids stay known, so a corrected load
+        needs a new id.
+        """
+        base, wanted = self._table.latest(), self._table.version(version)
+        touched, number = base.without(wanted), base.number + 1
+        stored, earlier = self._table.read(touched), self._table.read(wanted.without(base))
+        merged = self._merge(stored, earlier, number, is_cleared=F.lit(True))
+        merged, found = materialize_and_measure(
+            derive(merged, _loaded="IF(_fate = 'unchanged', _loaded_before, _loaded)"),
+            **{fate: f"count_if(_fate = '{fate}')" for fate in ("new", "changed", "removed")},
+        )
+        load = Load(number, unchanged=0, **found)
+        added = self._table.write(merged.where("_fate <> 'removed'"))
+        self._table.commit(base, added, touched, id=None, label=None, load=load._asdict())
+        return load
+
+    def compact(self) -> int:
+        """Merge the small files that daily loads leave side by side; returns the latest version.
+
+        If there are any, that is a new version with the same rows, like a load of nothing. Files
+        that are at least half full stay as they are. A load that commits meanwhile makes this fail.
+        """
+        base = self._table.latest()
+        fragments = base.fragments(self._table.rows_per_file // 2)
+        if not fragments:
+            return base.number
+        added = list(chain.from_iterable(map(self._table.merge, fragments)))
+        notes = {"id": None, "label": None, "load": Load(base.number + 1, 0, 0, 0, 0)._asdict()}
+        return self._table.commit(base, added, chain(*fragments), **notes).number
+
+    def superseded(self, keep_from: int) -> list[str]:
+        """The files that the storage may expire if no version before ``keep_from`` is read again.
+
+        That rules out :meth:`stretches`, which reads all versions. Nothing is deleted here.
+        """
+        return self._table.superseded(keep_from)
+
     def find_load(self, load_id: str | None) -> Load | None:
         """What the load with an id did, if there has been one."""
         for number in () if load_id is None else range(self.version(), 0, -1):
@@ -157,12 +222,11 @@ class History:
         return self._table.latest() if number is None else self._table.version(number)
 
     def _merge(
-        self, stored: DataFrame, updates: DataFrame, number: int, cleared: list[int]
+        self, stored: DataFrame, updates: DataFrame, number: int, is_cleared: Column
     ) -> DataFrame:
         """The rows of both, each key once, with the ``_fate`` that the load deals it."""
         values = F.struct(*self._values)
         joined = stored.join(project(updates, *self._keys, _new=values), self._keys, "full")
-        is_cleared = F.expr(self._table.ranged_by).isin(cleared)
         fate = (
             F.when(F.isnull("_new"), F.when(is_cleared, "removed").otherwise("kept"))
             .when(F.isnull("_added"), "new")

@@ -9,11 +9,12 @@ Keeping writers apart needs a file system that renames a folder atomically, as H
 """
 
 import json
+import math
 import uuid
 from bisect import bisect_left
 from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import count
+from itertools import count, groupby
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,6 +57,22 @@ class Version:
             if bisect_left(values, file.low) < bisect_left(values, file.high + 1)
         ]
 
+    def between(self, low: int, high: int) -> list[DataFile]:
+        """The files whose range overlaps that from ``low`` to ``high``, both included."""
+        return [file for file in self.files if file.low <= high and low <= file.high]
+
+    def without(self, other: "Version") -> list[DataFile]:
+        """The files that another version does not share."""
+        shared = set(other.files)
+        return [file for file in self.files if file not in shared]
+
+    def fragments(self, rows: int) -> list[list[DataFile]]:
+        """Each unbroken series, by range, of two or more files with fewer than ``rows``."""
+        by_range = sorted(self.files, key=lambda file: (file.low, file.high))
+        series = groupby(by_range, lambda file: file.rows < rows)
+        small = (list(files) for is_small, files in series if is_small)
+        return [files for files in small if len(files) > 1]
+
 
 @dataclass(frozen=True)
 class VersionedTable:
@@ -97,7 +114,7 @@ class VersionedTable:
 
     def read(self, files: Iterable[DataFile]) -> DataFrame:
         """The rows of some files."""
-        paths = [f"{self.folder}/runs/{file.run}/{file.name}" for file in files]
+        paths = list(map(self._path, files))
         if not paths:
             return empty_table(self.spark, self.columns)
         return self.spark.read.schema(self.columns).parquet(*paths)
@@ -107,14 +124,21 @@ class VersionedTable:
 
         ``rows`` is read twice, because the ranges are found on a sample.
         """
-        self._take_folder()
-        run, in_order = uuid.uuid4().hex, conform(rows, self.columns).orderBy(*self.order)
-        path = f"{self.folder}/runs/{run}"
-        in_order.write.option("maxRecordsPerFile", self.rows_per_file).parquet(path)
-        written = self.spark.read.schema(self.columns).parquet(path)
-        written = project(written, name="_metadata.file_name", value=self.ranged_by)
-        ranges = summarize(written, ["name"], rows="count(*)", low="min(value)", high="max(value)")
-        return [DataFile(run, *file) for file in sorted(ranges.collect())]
+        return self._write_run(conform(rows, self.columns).orderBy(*self.order))
+
+    def merge(self, files: Sequence[DataFile]) -> list[DataFile]:
+        """Like :meth:`write` for the rows of some files, but into as few as can hold them."""
+        needed = math.ceil(sum(file.rows for file in files) / self.rows_per_file)
+        ranged = self.read(files).repartitionByRange(needed, *self.order)
+        return self._write_run(ranged.sortWithinPartitions(*self.order))
+
+    def superseded(self, keep_from: int) -> list[str]:
+        """The paths of the data files that only versions before ``keep_from`` need.
+
+        A file that a version drops never comes back, so this is safe while others are writing.
+        """
+        kept, older = self.version(keep_from), map(self.version, range(1, keep_from))
+        return sorted({self._path(file) for version in older for file in version.without(kept)})
 
     def commit(
         self, base: Version, added: Sequence[DataFile], removed: Iterable[DataFile], **notes: Any
@@ -136,6 +160,19 @@ class VersionedTable:
         """Make ``rows`` the whole content of the version after ``base``."""
         return self.commit(base, self.write(rows), base.files, **notes)
 
+    def _write_run(self, in_order: DataFrame) -> list[DataFile]:
+        self._take_folder()
+        run = uuid.uuid4().hex
+        path = f"{self.folder}/runs/{run}"
+        in_order.write.option("maxRecordsPerFile", self.rows_per_file).parquet(path)
+        written = self.spark.read.schema(self.columns).parquet(path)
+        written = project(written, name="_metadata.file_name", value=self.ranged_by)
+        ranges = summarize(written, ["name"], rows="count(*)", low="min(value)", high="max(value)")
+        return [DataFile(run, *file) for file in sorted(ranges.collect())]
+
+    def _path(self, file: DataFile) -> str:
+        return f"{self.folder}/runs/{file.run}/{file.name}"
+
     def _take_folder(self) -> None:
         filesystem.require_own_folder(self.spark, self.folder, _VERSIONS)
         filesystem.make_folder(self.spark, f"{self.folder}/{_VERSIONS}")

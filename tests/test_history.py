@@ -7,8 +7,11 @@ from itertools import groupby
 
 import pytest
 
+from millrace.plans.shopfloor import jobs
+from millrace.plans.shopfloor.productivity import SHIFT_FIGURES
 from millrace.sources import filesystem
 from millrace.sources.history import History, Load
+from millrace.sources.publication import read_manifest
 from millrace.sources.versions import ConcurrentWriteError, VersionedTable
 from tests.comparison import assert_same_rows
 
@@ -145,3 +148,59 @@ def test_versions_and_stretches_equal_a_dictionary_that_is_copied_at_each_load(s
         held = [(list(numbers), value) for value, numbers in runs if value != "absent"]
         expected += [(*key, run[0], run[-1], n > 0, value) for n, (run, value) in enumerate(held)]
     assert_same_rows(history.stretches().collect(), expected)
+
+
+def test_differences_and_single_days_leave_other_files_unread(stored, cells):
+    stored.upsert(cells(UPDATE), replace_dates=True)
+    (january,) = stored.read_days(JAN, JAN + timedelta(1)).inputFiles()
+    differences = stored.differences(1)
+    assert sorted(map(tuple, differences.collect())) == [
+        (FEB, "a", "changed", (2.0,), (None,)),
+        (FEB, "b", "removed", (3.0,), None),
+        (MAR, "c", "new", None, (5.0,)),
+    ]
+    assert january not in differences.inputFiles()
+    assert stored.differences(2).inputFiles() == []
+    assert_same_rows(stored.read_days(FEB, MAR, version=1).collect(), FIRST[1:])
+
+
+def test_restoring_undoes_later_loads_and_keeps_them_readable(stored, cells):
+    bad = stored.upsert(cells([*UPDATE, FIRST[0]]), load_id="bad", replace_dates=True)
+    assert stored.restore(1) == Load(3, new=1, changed=1, unchanged=0, removed=1)
+    actions = ["kept", "updated", "inserted"]
+    assert_same_rows(stored.changes().collect(), [(*row, a) for row, a in zip(FIRST, actions)])
+    assert stored.differences(1).collect() == []
+    assert_same_rows(stored.read(2).collect(), [FIRST[0], *UPDATE])
+    assert stored.upsert(cells(UPDATE), load_id="bad") == bad and stored.version() == 3
+
+
+def test_compacting_merges_small_neighbours_and_changes_no_row(spark, cells, out):
+    history = History(spark, out, CELLS, ["day", "name"], rows_per_file=10)
+    loads = [[(JAN, name, 1.0) for name in "abcdef"], FIRST[1:], UPDATE[1:]]
+    for rows in loads:
+        history.upsert(cells(rows))
+    assert [history.compact(), history.compact()] == [4, 4]
+    before, after = (set(history.read(version).inputFiles()) for version in (3, 4))
+    assert (len(before), len(after), len(before & after)) == (3, 2, 1)
+    expected = [(*row[:2], n, 4, False, row[2]) for n, rows in enumerate(loads, 1) for row in rows]
+    assert_same_rows(history.stretches().collect(), expected)
+    assert history.superseded(3) == []
+    assert {f"file://{path}" for path in history.superseded(4)} == before - after
+    assert_same_rows(history.read_days(MAR, MAR).collect(), UPDATE[1:])
+
+
+def test_corrections_lead_from_any_version_to_the_latest(spark, mill, out):
+    tables, history = mill(), jobs.cutting_history(spark, f"{out}/history")
+    folders = f"{out}/sent", f"{out}/history"
+    with pytest.raises(FileNotFoundError, match="no cutting history"):
+        jobs.publish_cutting_corrections(tables, *folders)
+    first = [(JAN, "C1", 1, 5, 2, 0, 600)]
+    late = [(JAN, "C1", 1, 6, 2, 1, 720), (FEB, "C1", 2, 1, 1, 0, 90)]
+    for rows in (first, late):
+        history.upsert(spark.createDataFrame(rows, SHIFT_FIGURES))
+    history.restore(1)
+    undone = [(JAN, "C1", 1, "changed", -1, 0, -1, -120), (FEB, "C1", 2, "removed", -1, -1, 0, -90)]
+    assert_same_rows(jobs.publish_cutting_corrections(tables, *folders).collect(), undone)
+    since_first = jobs.CorrectionParameters(since=1)
+    assert jobs.publish_cutting_corrections(tables, *folders, since_first).collect() == []
+    assert read_manifest(spark, folders[0])["notes"] == {"since": 1, "version": 3}
