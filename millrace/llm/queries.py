@@ -60,8 +60,8 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def paragraph_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The byte-level tokens of every paragraph of every document."""
-    docs = token_counts.split_sections(read_table(spark, data_dir, "documents"))
-    return token_counts.count_tokens(docs, Vocabulary.load("byte_bpe_50k.tiktoken"))
+    docs = read_table(spark, data_dir, "documents")
+    return token_counts.split_and_count(docs, Vocabulary.load("byte_bpe_50k.tiktoken"))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

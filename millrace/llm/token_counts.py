@@ -24,6 +24,11 @@ SECTIONS = "array<struct<name: string, start: long, end: long>>"
 PARAGRAPH_END = r"\n+"
 SENTENCE_END = r"[.!?]\s+|\n+"
 
+_COUNTS = (
+    "doc_id long, section int, name string, start long, end long,"
+    " n_tokens long, n_crossing long, doc_tokens long"
+)
+
 
 class Crossing(Enum):
     """Which section gets a token that touches several."""
@@ -41,15 +46,7 @@ def split_sections(docs: DataFrame, ending: str = PARAGRAPH_END, name: str = "bo
     pattern = regex.compile(ending)
 
     def split(batch: pa.RecordBatch) -> Columns:
-        bounds = [
-            np.unique([0, *(match.end() for match in pattern.finditer(text)), len(text)])
-            for text in batch["text"].to_pylist()
-        ]
-        starts = np.concatenate([own[:-1] for own in bounds])
-        ends = np.concatenate([own[1:] for own in bounds])
-        names = pa.array(["lead", name]).take(np.minimum(starts, 1))
-        offsets = offsets_of([len(own) - 1 for own in bounds])
-        return [lists_of_structs(offsets, name=names, start=starts, end=ends)]
+        return [_sections_of(batch["text"].to_pylist(), pattern, name)]
 
     return add_columns(docs, split, f"sections {SECTIONS}")
 
@@ -85,31 +82,29 @@ def count_tokens(
     typed = f"CAST({in_order} AS array<struct<start: long, end: long, name: string>>)"
 
     def count(batch: pa.RecordBatch) -> Columns:
-        locate, sections = vocabulary.locator(), batch["sections"].flatten()
-        starts, ends = (sections.field(bound).to_numpy() for bound in ("start", "end"))
-        sizes = batch["sections"].value_lengths().to_numpy()
-        offsets = offsets_of(sizes)
-        counts = [
-            attribute(locate(text), (starts[first:end], ends[first:end]), crossing)
-            for text, (first, end) in zip(batch["text"].to_pylist(), pairwise(offsets))
-        ]
-        n_tokens, n_crossing = map(np.concatenate, zip(*counts))
-        owners = np.repeat(np.arange(len(batch)), sizes + 1)
-        place = ranges(np.zeros_like(sizes), sizes + 1)
-        outside = place == sizes[owners]
-        shown = np.flatnonzero(~outside | (n_tokens > 0) | (place == 0))
-        totals = np.array([tokens.sum() for tokens, _ in counts])
-        owners, place, outside = owners[shown], place[shown], outside[shown]
-        start, end, name = sections.take(pa.array(offsets[owners] + place, mask=outside)).flatten()
-        identity = batch["doc_id"].take(owners), pa.array(place, mask=outside), name, start, end
-        return *identity, n_tokens[shown], n_crossing[shown], totals[owners]
-
-    schema = (
-        "doc_id long, section int, name string, start long, end long,"
-        " n_tokens long, n_crossing long, doc_tokens long"
-    )
+        texts = batch["text"].to_pylist()
+        return _counts(batch["doc_id"], texts, batch["sections"], vocabulary, crossing)
+
     rows = project(docs, "doc_id", "text", sections=typed)
-    return map_texts(rows, count, schema, "doc_id", "sections")
+    return map_texts(rows, count, _COUNTS, "doc_id", "sections")
+
+
+def split_and_count(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    ending: str = PARAGRAPH_END,
+    name: str = "body",
+    crossing: Crossing = Crossing.LARGEST_OVERLAP,
+) -> DataFrame:
+    """:func:`count_tokens` of :func:`split_sections`, with each text handed to Python only once."""
+    pattern = regex.compile(ending)
+
+    def count(batch: pa.RecordBatch) -> Columns:
+        texts = batch["text"].to_pylist()
+        sections = _sections_of(texts, pattern, name)
+        return _counts(batch["doc_id"], texts, sections, vocabulary, crossing)
+
+    return map_texts(docs, count, _COUNTS, "doc_id")
 
 
 def attribute(tokens: Spans, sections: Spans, crossing: Crossing) -> tuple[np.ndarray, np.ndarray]:
@@ -131,3 +126,40 @@ def attribute(tokens: Spans, sections: Spans, crossing: Crossing) -> tuple[np.nd
         chosen[shared] = section[np.lexsort((-overlap, token))[offsets_of(touched[shared])[:-1]]]
     owner = np.append(real, nowhere)[chosen]
     return np.bincount(owner, None, nowhere + 1), np.bincount(owner[shared], None, nowhere + 1)
+
+
+def _sections_of(texts: list[str], ending: regex.Pattern, name: str) -> pa.ListArray:
+    bounds = [
+        np.unique([0, *(match.end() for match in ending.finditer(text)), len(text)])
+        for text in texts
+    ]
+    starts = np.concatenate([own[:-1] for own in bounds])
+    ends = np.concatenate([own[1:] for own in bounds])
+    names = pa.array(["lead", name]).take(np.minimum(starts, 1))
+    offsets = offsets_of([len(own) - 1 for own in bounds])
+    return lists_of_structs(offsets, name=names, start=starts, end=ends)
+
+
+def _counts(
+    ids: pa.Array, texts: list[str], lists: pa.ListArray, vocabulary: Vocabulary, crossing: Crossing
+) -> Columns:
+    """The rows of :func:`count_tokens` for some texts and the ``lists`` of their sections."""
+    locate, sections = vocabulary.locator(), lists.flatten()
+    starts, ends = (sections.field(bound).to_numpy() for bound in ("start", "end"))
+    sizes = lists.value_lengths().to_numpy()
+    offsets = offsets_of(sizes)
+    counts = [
+        attribute(locate(text), (starts[first:end], ends[first:end]), crossing)
+        for text, (first, end) in zip(texts, pairwise(offsets))
+    ]
+    n_tokens, n_crossing = map(np.concatenate, zip(*counts))
+    owners = np.repeat(np.arange(len(texts)), sizes + 1)
+    place = ranges(np.zeros_like(sizes), sizes + 1)
+    outside = place == sizes[owners]
+    shown = np.flatnonzero(~outside | (n_tokens > 0) | (place == 0))
+    totals = np.array([tokens.sum() for tokens, _ in counts])
+    owners, place, outside = owners[shown], place[shown], outside[shown]
+    chosen = sections.take(pa.array(offsets[owners] + place, mask=outside))
+    identity = ids.take(owners), pa.array(place, mask=outside)
+    described = map(chosen.field, ("name", "start", "end"))
+    return *identity, *described, n_tokens[shown], n_crossing[shown], totals[owners]

@@ -17,6 +17,7 @@ from millrace.llm.token_counts import (
     attribute,
     count_tokens,
     join_fields,
+    split_and_count,
     split_sections,
 )
 from millrace.llm.tokenizing import ID_TYPE, Vocabulary
@@ -109,6 +110,19 @@ def test_the_counts_of_a_document_add_up_to_its_tokens(spark):
     assert max(totals)[3] > 0
 
 
+@pytest.mark.parametrize("crossing", Crossing)
+def test_one_pass_counts_what_two_passes_count(spark, crossing, capsys):
+    docs = documents(spark, [*ODD_TEXTS, prose(0), prose(1, 5000)]).withColumn("sections", F.lit(1))
+    docs = docs.union(docs)
+    once = split_and_count(docs, RANKS, SENTENCE_END, "sentence", crossing)
+    twice = count_tokens(split_sections(docs, SENTENCE_END, "sentence"), RANKS, crossing)
+    assert Counter(once.collect()) == Counter(twice.collect())
+    assert {row[1:5] for row in once.where("section IS NULL").collect()} == {(None,) * 4}
+    assert split_and_count(docs.limit(0), RANKS).collect() == []
+    once.explain()
+    assert capsys.readouterr().out.count("Arrow") == 1
+
+
 def test_odd_sections_and_repeated_rows(spark):
     sections = [("late", 4, 99), None, ("open", None, 3), (None, 5, 6)]
     rows = [(None, "one two", sections)] * 2 + [(1, "one", None)]
