@@ -70,7 +70,7 @@ def test_bit_sets_and_pages_count_what_a_loop_counts(size, projections, monkeypa
         expected = sum(np.isin(np.arange(size), entries) for entries in inside)
         for few_pages in (-1, 1):
             monkeypatch.setattr(collision_index, "_FEW_PAGES", few_pages)
-            assert tier.collisions(low, high).tolist() == expected.tolist()
+            assert tier.collisions((low, high)).tolist() == expected.tolist()
 
 
 @pytest.mark.parametrize("scale", [1e-100, 1, 1e100])
