@@ -2,10 +2,13 @@
 
 A folder's time of modification changes when an entry comes or goes. A listing that is given the
 folders of the one before therefore looks only into those that have changed.
+
+In a mounted folder, looking up an entry's size and time costs far more than reading its name. So
+one task streams the names of a crowded folder, and all tasks share the looking up.
 """
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 from typing import NamedTuple
 from urllib.parse import quote
@@ -27,6 +30,8 @@ FOLDERS = "stored string, stamp bigint, settled boolean"
 
 _ENTRIES = f"kind string, {FOLDERS}, touched timestamp, bytes bigint"
 _ENTRIES_AT_ONCE = 10_000
+_OPEN_WORK = {kind: f"count_if(kind = '{kind}')" for kind in ("inner", "name")}
+_KINDS = {FileType.Directory: "inner", FileType.File: "file", FileType.Unknown: "name"}
 
 
 class Listing(NamedTuple):
@@ -58,7 +63,11 @@ def list_tree(spark: SparkSession, top: str, known: DataFrame | None = None) ->
         pending = summarize(stack(known, pending), ["stored"], **remembered)
     while True:
         entries = _look_inside(pending.repartition(parallelism(spark), "stored"), address)
-        entries, found = materialize_and_measure(entries, inner="count_if(kind = 'inner')")
+        entries, found = materialize_and_measure(entries, **_OPEN_WORK)
+        if found["name"]:
+            names = entries.where("kind = 'name'").repartition(parallelism(spark), "stored")
+            entries = stack(entries.where("kind <> 'name'"), _look_up(names, address))
+            entries, found = materialize_and_measure(entries, **_OPEN_WORK)
         levels.append(entries)
         if not found["inner"]:
             break
@@ -70,35 +79,58 @@ def list_tree(spark: SparkSession, top: str, known: DataFrame | None = None) ->
 
 
 def _look_inside(folders: DataFrame, address: str) -> DataFrame:
-    """A row for each ``folder`` that exists, and for each ``file`` and ``inner`` one in it."""
-    schema = to_arrow_schema(schema_of(_ENTRIES))
+    """A row for each ``folder`` that exists, and each ``file``, ``inner`` one or ``name`` in it."""
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        system, top = FileSystem.from_uri(address)
-        for folder in (folder for batch in batches for folder in batch.to_pylist()):
+    def rows(system: FileSystem, top: str, batch: pa.RecordBatch) -> Iterator[tuple]:
+        for folder in batch.to_pylist():
             now = system.get_file_info(f"{top}/{folder['stored']}".rstrip("/"))
             if now.type != FileType.Directory:
                 continue
             is_same = now.mtime_ns is not None and now.mtime_ns == folder["stamp"]
             yield "folder", folder["stored"], now.mtime_ns, is_same, None, None
-            for entry in () if is_same and folder["settled"] else _entries(system, now.path):
-                kind = {FileType.Directory: "inner", FileType.File: "file"}.get(entry.type)
-                if kind and not entry.base_name.startswith("."):
-                    yield kind, entry.path[len(top) + 1 :], None, None, entry.mtime, entry.size
+            if not (is_same and folder["settled"]):
+                yield from _visible(_entries(system, now.path), top)
+
+    return _map_entries(folders, address, rows)
+
+
+def _look_up(names: DataFrame, address: str) -> DataFrame:
+    """A row for each of some names that is a ``file`` or an ``inner`` folder."""
+
+    def rows(system: FileSystem, top: str, batch: pa.RecordBatch) -> Iterator[tuple]:
+        found = system.get_file_info([f"{top}/{name}" for name in batch["stored"].to_pylist()])
+        return _visible((entry for entry in found if entry.type != FileType.Unknown), top)
+
+    return _map_entries(names, address, rows)
+
+
+def _map_entries(df: DataFrame, address: str, rows: Callable[..., Iterator[tuple]]) -> DataFrame:
+    """The entries that ``rows`` makes of the file system, the top and each batch."""
+    schema = to_arrow_schema(schema_of(_ENTRIES))
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stream = rows(batches)
+        system, top = FileSystem.from_uri(address)
+        stream = (row for batch in batches for row in rows(system, top, batch))
         while chunk := list(islice(stream, _ENTRIES_AT_ONCE)):
             yield pa.record_batch(list(zip(*chunk)), schema=schema)
 
-    return folders.mapInArrow(look, _ENTRIES)
+    return df.mapInArrow(look, _ENTRIES)
+
+
+def _visible(entries: Iterable[FileInfo], top: str) -> Iterator[tuple]:
+    for entry in entries:
+        if (kind := _KINDS.get(entry.type)) and not entry.base_name.startswith("."):
+            yield kind, entry.path[len(top) + 1 :], None, None, entry.mtime, entry.size
 
 
 def _entries(system: FileSystem, folder: str) -> Iterator[FileInfo]:
-    """What is directly in a folder. A mounted one is streamed; other systems return it whole."""
+    """What is directly in a folder. A mounted one is streamed; other systems return it whole.
+
+    Of a mounted folder, only the first entries are looked up here. The rest have an unknown type.
+    """
     if not isinstance(system, LocalFileSystem):
         yield from system.get_file_info(FileSelector(folder, allow_not_found=True))
         return
     with os.scandir(folder) as stream:
-        while paths := [entry.path for entry in islice(stream, _ENTRIES_AT_ONCE)]:
-            yield from system.get_file_info(paths)
+        yield from system.get_file_info([entry.path for entry in islice(stream, _ENTRIES_AT_ONCE)])
+        yield from (FileInfo(entry.path, FileType.Unknown) for entry in stream)

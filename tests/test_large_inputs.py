@@ -4,6 +4,7 @@ import csv
 import io
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -72,6 +73,17 @@ def test_a_restored_inbox_is_listed_by_several_tasks_from_small_folders(spark, m
     assert sum(by_task) == 5000 and len(by_task) > 1
 
 
+def test_the_entries_of_one_crowded_folder_are_looked_up_by_several_tasks(spark, tmp_path):
+    sizes = {f"{n}.json": n % 3 for n in range(21_000)} | {f"inner{n}/a": 1 for n in range(40)}
+    for name, size in (sizes | {f".hidden{n}": 1 for n in range(40)}).items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(b"x" * size)
+    files = folders.list_tree(spark, str(tmp_path)).files.where("touched IS NOT NULL")
+    found = files.select("stored", "bytes", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in found) == sorted(sizes.items())
+    assert max(Counter(row[2] for row in found).values()) < len(sizes) / 2
+
+
 def test_a_second_listing_looks_only_into_folders_that_have_changed(spark, tmp_path):
     for name in ["a/1", "a/deep/er/2", "b/3", "gone/4", ".hidden/5"]:
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
