@@ -31,10 +31,17 @@ _ONE_RECORD = {
 
 _HIGH_BYTES = bytes(range(128, 256))
 
+# A file of so many rows still opens in a spreadsheet.
+_ROWS_PER_FILE = 1_000_000
 
-def write_csv(df: DataFrame, folder: str, name: str) -> None:
-    """Write the export ``folder/name`` as UTF-8, in place of an earlier one of that name."""
-    df.write.mode("overwrite").options(**_DIALECT, quoteAll=True).csv(f"{folder}/{name}")
+
+def write_csv(df: DataFrame, folder: str, name: str, rows_per_file: int = _ROWS_PER_FILE) -> None:
+    """Write the export ``folder/name`` as UTF-8, in place of an earlier one of that name.
+
+    No file has more than ``rows_per_file``, so even what one task wrote is read back by many.
+    """
+    writer = df.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file)
+    writer.options(**_DIALECT, quoteAll=True).csv(f"{folder}/{name}")
 
 
 def write_sheets(blocks: DataFrame, folder: str, name: str) -> None:

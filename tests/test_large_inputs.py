@@ -54,6 +54,15 @@ def test_one_file_with_quoted_line_breaks_is_read_by_several_tasks(spark, tmp_pa
     assert len({row.task for row in found}) > 1
 
 
+def test_an_export_that_one_task_wrote_is_read_back_by_several(spark, tmp_path):
+    table = spark.range(200, numPartitions=1).withColumn("text", F.lit('two\n"lines"'))
+    exports.write_csv(table, str(tmp_path), "notes", rows_per_file=30)
+    found = exports.read_export(spark, f"{tmp_path}/notes", table.schema)
+    found = found.withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:2] for row in found], table.collect())
+    assert len({row.task for row in found}) > 1
+
+
 def test_files_of_a_folder_must_share_their_header(spark, tmp_path):
     files = {"a.csv": "\N{BYTE ORDER MARK}x,y\n1,2", "b.csv": '"x","y"\n3,4', "_c": "z", "d": ""}
     for name, text in files.items():
