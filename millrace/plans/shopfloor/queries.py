@@ -80,6 +80,13 @@ def cutting_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.publish_cutting_corrections(tables, f"{folder}/sent", f"{folder}/history")
 
 
+def cutting_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every shift's cutting figures, loaded into one history as four periods at once."""
+    tables, folder = Tables(spark, data_dir), run_folder(spark, "cutting-backfill")
+    jobs.backfill_cutting_history(tables, folder, jobs.BackfillParameters(starts=PUBLISHED_ON))
+    return jobs.cutting_history(spark, folder).read()
+
+
 def shift_capacity_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staffed cutting shift, idle ones included, with its available and earned minutes."""
     folder = run_folder(spark, "shift-capacity")

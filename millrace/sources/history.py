@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from millrace.operators.aggregates import summarize
 from millrace.operators.columns import conform, derive, project, schema_of
 from millrace.sources import filesystem
-from millrace.sources.versions import Version, VersionedTable
+from millrace.sources.versions import ConcurrentWriteError, Version, VersionedTable
 from millrace.workspace import materialize_and_measure, parallelism
 
 # The versions in which a row's key came, its values last changed, and a load last held it.
@@ -47,6 +47,10 @@ class History:
 
     A load rewrites only the files whose dates it touches. See :mod:`millrace.sources.versions` for
     what readers and other writers see meanwhile.
+
+    ``columns`` may grow from load to load; rows stored earlier are null in the new ones. A writer
+    with other keys, or that lacks or retypes a stored column, is refused: it would lose values in
+    the files that it rewrites.
     """
 
     def __init__(
@@ -59,6 +63,8 @@ class History:
     ):
         self._columns, self._keys = columns, list(keys)
         self._values = [name for name in schema_of(columns).names if name not in keys]
+        types = {field.name: field.dataType.simpleString() for field in schema_of(columns)}
+        self._layout = {"keys": self._keys, "types": types}
         stored = ", ".join([columns, *(f"{mark} int" for mark in _MARKS)])
         day = f"unix_date({keys[0]})"
         self._table = VersionedTable(spark, folder, stored, keys, day, rows_per_file)
@@ -131,44 +137,39 @@ class History:
         load_id: str | None = None,
         replace_dates: bool = False,
         begun_on: int | None = None,
+        retries: int = 0,
     ) -> Load:
         """Replace the rows whose key is in ``updates`` and add the rest, as the next version.
 
-        ``updates`` must hold each key once, and no null in a key. With ``replace_dates``, a date
-        that it mentions also loses the rows that it does not mention. Values are compared exactly.
+        A key that comes twice or has a null is an error. With ``replace_dates``, a date in
+        ``updates`` also loses the rows that are not there. Values are compared exactly.
 
         A repeated load changes nothing and reports what it did the first time. That is one with the
         ``load_id`` of any earlier load or, without an id, one with the ``label`` and exactly the
         rows of the load just before it.
 
         The load fails, changing nothing, if another is committed after the version that it was
-        ``begun_on``, which is by default the latest at the time of this call.
+        ``begun_on``, which is by default the latest at the time of this call. With ``retries`` it
+        is merged into the newer version instead, up to so many times, unless a row of its own dates
+        has changed. Loads of different dates can thus run at once, and none undoes another.
         """
-        base = self._version(begun_on)
+        base = self._to_build_on(begun_on)
         if earlier := self.find_load(load_id):
             return earlier
-        updates, found = materialize_and_measure(
-            conform(updates, self._columns),
-            days=f"collect_set({self._table.ranged_by})",
-            keyless=f"count(*) - count({', '.join(self._keys)})",
-        )
-        if found["keyless"]:
-            raise ValueError(f"{found['keyless']} rows have a null in {', '.join(self._keys)}")
-        touched, number = base.touching(found["days"]), base.number + 1
-        is_cleared = F.expr(self._table.ranged_by).isin(found["days"] if replace_dates else [])
-        merged, found = materialize_and_measure(
-            self._merge(self._table.read(touched), updates, number, is_cleared),
-            **{fate: f"count_if(_fate = '{fate}')" for fate in Load._fields[1:]},
-            reloaded=f"count_if(_fate = 'unchanged' AND _loaded_before = {base.number})",
-        )
-        reloaded, load = found.pop("reloaded"), Load(number, **found)
-        if load_id is None and base.number and base.notes["label"] == label and not load.removed:
-            previous = Load(**base.notes["load"])
-            if reloaded == sum(load.counts) == sum(previous.counts):
-                return previous
-        added = self._table.write(merged.where("_fate <> 'removed'"))
-        self._table.commit(base, added, touched, id=load_id, label=label, load=load._asdict())
-        return load
+        updates, days = self._checked(updates)
+        is_own = F.expr(self._table.ranged_by).isin(days)
+        is_cleared = is_own & F.lit(replace_dates)
+        while True:
+            try:
+                return self._load(base, updates, days, is_cleared, label, load_id)
+            except ConcurrentWriteError:
+                overtaken, base = base.number, self._to_build_on()
+                if earlier := self.find_load(load_id):
+                    return earlier
+                meanwhile = self.differences(overtaken, base.number)
+                if retries < 1 or not meanwhile.where(is_own).isEmpty():
+                    raise
+                retries -= 1
 
     def restore(self, version: int) -> Load:
         """Undo the loads after ``version`` by publishing its rows again, as the next version.
@@ -177,7 +178,7 @@ class History:
         are counted. The undone versions stay readable and their ids stay known, so a corrected load
         needs a new id.
         """
-        base, wanted = self._table.latest(), self._table.version(version)
+        base, wanted = self._to_build_on(), self._table.version(version)
         touched, number = base.without(wanted), base.number + 1
         stored, earlier = self._table.read(touched), self._table.read(wanted.without(base))
         merged = self._merge(stored, earlier, number, is_cleared=F.lit(True))
@@ -187,7 +188,7 @@ class History:
         )
         load = Load(number, unchanged=0, **found)
         added = self._table.write(merged.where("_fate <> 'removed'"))
-        self._table.commit(base, added, touched, id=None, label=None, load=load._asdict())
+        self._table.commit(base, added, touched, **self._notes(load))
         return load
 
     def compact(self) -> int:
@@ -196,12 +197,12 @@ class History:
         If there are any, that is a new version with the same rows, like a load of nothing. Files
         that are at least half full stay as they are. A load that commits meanwhile makes this fail.
         """
-        base = self._table.latest()
+        base = self._to_build_on()
         fragments = base.fragments(self._table.rows_per_file // 2)
         if not fragments:
             return base.number
         added = list(chain.from_iterable(map(self._table.merge, fragments)))
-        notes = {"id": None, "label": None, "load": Load(base.number + 1, 0, 0, 0, 0)._asdict()}
+        notes = self._notes(Load(base.number + 1, 0, 0, 0, 0))
         return self._table.commit(base, added, chain(*fragments), **notes).number
 
     def superseded(self, keep_from: int) -> list[str]:
@@ -221,6 +222,59 @@ class History:
     def _version(self, number: int | None) -> Version:
         return self._table.latest() if number is None else self._table.version(number)
 
+    def _to_build_on(self, number: int | None = None) -> Version:
+        """A version, once it is certain that this writer can carry all its columns on."""
+        base = self._version(number)
+        if (keys := base.notes.get("keys", self._keys)) != self._keys:
+            raise ValueError(f"{self._table.folder} is keyed by {', '.join(keys)}")
+        if lost := base.notes.get("types", {}).items() - self._layout["types"].items():
+            columns = ", ".join(map(" ".join, sorted(lost)))
+            raise ValueError(f"{self._table.folder} has columns that would be lost: {columns}")
+        return base
+
+    def _notes(self, load: Load, label: str | None = None, load_id: str | None = None) -> dict:
+        return {"id": load_id, "label": label, "load": load._asdict(), **self._layout}
+
+    def _checked(self, updates: DataFrame) -> tuple[DataFrame, list[int]]:
+        """The rows of a load, materialized, and their days. Raises unless their keys are sound."""
+        keys, values = ", ".join(self._keys), {name: F.first(name) for name in self._values}
+        updates, found = materialize_and_measure(
+            summarize(conform(updates, self._columns), self._keys, **values, _rows="count(*)"),
+            days=f"collect_set({self._table.ranged_by})",
+            keyless=f"count(*) - count({keys})",
+            repeated="count_if(_rows > 1)",
+        )
+        if found["keyless"]:
+            raise ValueError(f"{found['keyless']} keys have a null in {keys}")
+        if found["repeated"]:
+            raise ValueError(f"{found['repeated']} keys of {keys} come more than once")
+        return updates.drop("_rows"), found["days"]
+
+    def _load(
+        self,
+        base: Version,
+        updates: DataFrame,
+        days: Sequence[int],
+        is_cleared: Column,
+        label: str,
+        load_id: str | None,
+    ) -> Load:
+        """One attempt to make the version after ``base``."""
+        touched, number = base.touching(days), base.number + 1
+        merged, found = materialize_and_measure(
+            self._merge(self._table.read(touched), updates, number, is_cleared),
+            **{fate: f"count_if(_fate = '{fate}')" for fate in Load._fields[1:]},
+            reloaded=f"count_if(_fate = 'unchanged' AND _loaded_before = {base.number})",
+        )
+        reloaded, load = found.pop("reloaded"), Load(number, **found)
+        if load_id is None and base.number and base.notes["label"] == label and not load.removed:
+            previous = Load(**base.notes["load"])
+            if reloaded == sum(load.counts) == sum(previous.counts):
+                return previous
+        added = self._table.write(merged.where("_fate <> 'removed'"))
+        self._table.commit(base, added, touched, **self._notes(load, label, load_id))
+        return load
+
     def _merge(
         self, stored: DataFrame, updates: DataFrame, number: int, is_cleared: Column
     ) -> DataFrame:

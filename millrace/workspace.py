@@ -101,9 +101,11 @@ def store_and_measure(df: DataFrame, **measures: Expression) -> tuple[DataFrame,
     return stored, observation.get
 
 
-def side_by_side(spark: SparkSession, work: Callable[[Any], Any], items: Sequence) -> list:
-    """Do the same work, which may run Spark jobs, on each of a few items at once."""
-    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+def side_by_side(
+    spark: SparkSession, work: Callable[[Any], Any], items: Sequence, at_once: int | None = None
+) -> list:
+    """Do the same work, which may run Spark jobs, on some items ``at_once``, by default on all."""
+    with ThreadPoolExecutor(at_once or max(len(items), 1)) as pool:
         return list(pool.map(inheritable_thread_target(spark)(work), items))
 
 

@@ -8,6 +8,7 @@ from itertools import groupby
 import pytest
 
 from millrace.plans.shopfloor import jobs
+from millrace.plans.shopfloor.cuts import CutParameters
 from millrace.plans.shopfloor.productivity import SHIFT_FIGURES
 from millrace.sources import filesystem
 from millrace.sources.history import History, Load
@@ -108,6 +109,59 @@ def test_of_two_loads_begun_on_one_version_the_later_fails(stored, cells, monkey
     assert stored.upsert(cells([(JAN, "a", 9.0)]), load_id="slow") == Load(3, 0, 1, 0, 0)
 
 
+def test_an_overtaken_load_goes_on_only_if_its_own_dates_are_unchanged(spark, cells, out):
+    history = History(spark, out, CELLS, ["day", "name"])
+    history.upsert(cells(FIRST))
+    history.upsert(cells(UPDATE))
+    with pytest.raises(ConcurrentWriteError):
+        history.upsert(cells([(FEB, "b", 9.0)]), begun_on=1, retries=5)
+    assert history.upsert(cells([(JAN, "a", 9.0)]), begun_on=1, retries=1) == Load(3, 0, 1, 0, 0)
+    assert_same_rows(history.read().collect(), [(JAN, "a", 9.0), FIRST[2], *UPDATE])
+
+
+def test_columns_can_be_added_but_not_lost(spark, stored, cells, out):
+    columns = f"{CELLS}, remark string"
+    wider = History(spark, out, columns, ["day", "name"])
+    assert wider.upsert(spark.createDataFrame([(*FIRST[1], "checked")], columns)).changed == 1
+    remarked = [(*row, remark) for row, remark in zip(FIRST, [None, "checked", None])]
+    assert_same_rows(wider.read().collect(), remarked)
+    assert_same_rows(stored.read().collect(), FIRST)
+    for write in (lambda: stored.upsert(cells(UPDATE)), lambda: stored.restore(1), stored.compact):
+        with pytest.raises(ValueError, match="would be lost: remark string"):
+            write()
+    with pytest.raises(ValueError, match="would be lost: value double"):
+        History(spark, out, columns.replace("double", "int"), ["day", "name"]).compact()
+    with pytest.raises(ValueError, match="keyed by day, name"):
+        History(spark, out, columns, ["day"]).compact()
+
+
+def test_the_periods_of_a_backfill_cover_its_days_once():
+    days = CutParameters(first_day=JAN, last_day=MAR, giveaway_ft=2)
+    loads = jobs.BackfillParameters((MAR, FEB, JAN, FEB, MAR + timedelta(1)), cuts=days).loads
+    spans = [(JAN, FEB - timedelta(1)), (FEB, MAR - timedelta(1)), (MAR, MAR)]
+    assert [(load.first_day, load.last_day) for load in loads] == spans
+    assert {load.giveaway_ft for load in loads} == {2}
+
+
+def test_a_stopped_backfill_works_out_only_the_missing_periods(spark, mill, out, monkeypatch):
+    begun = []
+
+    def figures(scans, machines, period):
+        begun.append(period.first_day)
+        if begun == [None, FEB]:
+            raise OSError("stopped")
+        row = period.first_day or JAN, "C1", 1, 5, 2, 0, 600
+        return spark.createDataFrame([row], SHIFT_FIGURES)
+
+    monkeypatch.setattr(jobs.cuts, "classify_cuts", figures)
+    monkeypatch.setattr(jobs.productivity, "shift_figures", lambda rows: rows)
+    tables, parameters = mill(), jobs.BackfillParameters((FEB,), at_once=1)
+    with pytest.raises(OSError, match="stopped"):
+        jobs.backfill_cutting_history(tables, out, parameters)
+    loads = jobs.backfill_cutting_history(tables, out, parameters)
+    assert (begun, loads) == ([None, FEB, FEB], [Load(1, 1, 0, 0, 0), Load(2, 1, 0, 0, 0)])
+
+
 def test_of_many_writers_at_once_exactly_one_gets_each_version(spark, out):
     table = VersionedTable(spark, out, CELLS, ["day"])
     with ThreadPoolExecutor(8) as pool:
@@ -130,6 +184,12 @@ def test_a_null_key_is_refused(stored, cells):
         stored.upsert(cells([(JAN, None, 1.0)]))
 
 
+def test_a_repeated_key_is_refused(stored, cells):
+    with pytest.raises(ValueError, match="1 keys of day, name come more than once"):
+        stored.upsert(cells([*UPDATE, (MAR, "c", 6.0)]))
+    assert stored.version() == 1
+
+
 def test_versions_and_stretches_equal_a_dictionary_that_is_copied_at_each_load(spark, cells, out):
     history, draw = History(spark, out, CELLS, ["day", "name"], 4), random.Random(1)
     keys, states = [(JAN + timedelta(n), name) for n in range(6) for name in "ab"], [{}]
