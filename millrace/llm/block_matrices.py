@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from millrace.llm.batches import Columns, map_groups
 from millrace.operators.columns import derive, project
-from millrace.workspace import run_folder
+from millrace.workspace import run_folder, store
 
 _BLOCKS = StructType().add("block", "long").add("matrix", MatrixUDT())
 
@@ -70,12 +70,27 @@ def scatter(tall: BlockMatrix) -> np.ndarray:
     MLlib can split the inner dimension over tasks, but offers that argument only in the JVM.
     """
     left, right = tall.transpose()._java_matrix_wrapper, tall._java_matrix_wrapper._java_model
-    product = left.call("multiply", right, right.blocks().getNumPartitions())
-    return BlockMatrix(product, tall.colsPerBlock, tall.colsPerBlock).toLocalMatrix().toArray()
+    split = left.call("multiply", right, right.blocks().getNumPartitions())
+    product = BlockMatrix(split, tall.colsPerBlock, tall.colsPerBlock)
+    entries = product.toLocalMatrix().toArray()
+    _release(product)
+    return entries
 
 
-def rows_of(product: BlockMatrix, first: int) -> DataFrame:
+def store_product(tall: BlockMatrix, small: BlockMatrix, first: int) -> DataFrame:
     """Each row of a product as a ``vector``, with an ``index`` that counts from ``first``."""
+    product = tall.multiply(small)
+    rows = store(_rows_of(product, first), "product")
+    _release(product)
+    return rows
+
+
+def _release(product: BlockMatrix) -> None:
+    """Free the shuffled copies of the factors, which would stay until a garbage collection."""
+    product._java_matrix_wrapper._java_model.blocks().cleanShuffleDependencies(False)
+
+
+def _rows_of(product: BlockMatrix, first: int) -> DataFrame:
     blocks = callMLlibFunc("getMatrixBlocks", product._java_matrix_wrapper._java_model)
     blocks = project(blocks, block="_1._1", matrix=F.unwrap_udt("_2")).select("block", "matrix.*")
     # The entries of a product lie column after column.

@@ -134,24 +134,18 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     stepped = project(embeddings, "vec_id", x=f"transform(embedding, c -> {step})")
     vectors = whitening.index_vectors(stepped, "x")
     model = whitening.fit_whitening(vectors, n_components=32)
-    whitened = whitening.whiten(vectors, model)
-    gaps = "zip_with(x, sums, (entry, total) -> try_subtract(try_multiply(n, entry), total))"
-    rows = derive(
-        whitened.rows,
-        n=F.lit(vectors.n).cast("long"),
-        sums=F.lit(vectors.sums).cast("array<long>"),
-        shares=F.lit(model.explained).cast("array<double>"),
-    )
+    n, sums = f"{vectors.n}L", f"array({', '.join(map(str, vectors.sums))})::array<long>"
+    gaps = f"zip_with(x, {sums}, (entry, total) -> try_subtract(try_multiply({n}, entry), total))"
     squares = f"aggregate({gaps}, 0L, (total, gap) -> try_add(total, try_multiply(gap, gap)))"
-    rows = derive(rows, deviation=squares).selectExpr("*", "posexplode(whitened) AS (place, value)")
+    whitened = whitening.whiten(vectors.with_columns(deviation=squares), model)
     return project(
-        rows,
+        whitened.rows.selectExpr("*", "posexplode(whitened) AS (place, value)"),
         "vec_id",
         component="place + 1",
-        n="n",
+        n=n,
         deviation="deviation",
         whitened="value",
-        explained="shares[place]",
+        explained=F.lit(model.explained).cast("array<double>")[F.col("place")],
         identity_error=F.lit(whitening.identity_error(whitened)),
     )
 

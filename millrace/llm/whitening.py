@@ -5,21 +5,25 @@ the scatter, which has one row per dimension and is decomposed locally. X times
 then gives vectors whose components are uncorrelated and have unit variance.
 """
 
+from collections.abc import Iterator
+from copy import copy
 from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.mllib.linalg.distributed import BlockMatrix
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.expressions import quoted
+from millrace.functions.expressions import Expression, quoted
 from millrace.llm import block_matrices
+from millrace.llm.batches import Columns, map_batches
 from millrace.llm.block_matrices import Blocking
 from millrace.llm.identity import spare_name
 from millrace.operators.aggregates import summarize
-from millrace.operators.columns import project, stack
+from millrace.operators.columns import derive, project, stack
 from millrace.operators.ranking import running_sum
 from millrace.workspace import store, store_and_measure
 
@@ -27,7 +31,7 @@ from millrace.workspace import store, store_and_measure
 _IDS_PER_PARTITION = 1 << 33
 
 
-@dataclass(frozen=True)
+@dataclass
 class IndexedVectors:
     """``n`` stored ``rows``, numbered from 0 without gaps in the column ``index``.
 
@@ -58,6 +62,12 @@ class IndexedVectors:
         scatters = (block_matrices.scatter(panel) for panel in self._centred.values())
         return sum(scatters, np.zeros((self.dimensions, self.dimensions))) / max(self.n, 1)
 
+    def with_columns(self, **columns: Expression) -> "IndexedVectors":
+        """Add columns to the rows. Those made from the vectors then travel in their place."""
+        extended = copy(self)
+        extended.rows = derive(self.rows, **columns)
+        return extended
+
     def around(self, centre: list[float]) -> dict[int, BlockMatrix]:
         """The vectors less ``centre`` as block matrices, by the index of their first row."""
         return self._centred if centre == self.mean else self._panels(centre)
@@ -99,17 +109,21 @@ def index_vectors(
     null or have any name, and an empty table gives no rows and no dimensions.
     """
     vector, index = quoted(column), spare_name(df, "_index")
-    finite = f"forall({vector}, x -> x IS NOT NULL AND abs(double(x)) < double('Infinity'))"
-    usable = df.where(f"array_size({vector}) > 0 AND {finite}")
-    lengths = summarize(project(usable, length=f"size({vector})"), ["length"], n="count(*)")
-    dimensions = lengths.selectExpr("coalesce(max(struct(n, length)).length, 0)").first()[0]
-    usable = usable.where(F.size(vector) == dimensions)
-    stored, found = store_and_measure(
-        usable.withColumn(index, F.monotonically_increasing_id()), n="count(*)"
-    )
+    length = f"size({vector})"
+
+    def numbered(rows: DataFrame) -> tuple[DataFrame, dict]:
+        rows = rows.withColumn(index, F.monotonically_increasing_id())
+        return store_and_measure(rows, n="count(*)", least=f"min({length})", most=f"max({length})")
+
+    # One test, which is null without entries: Spark computes a derived vector anew for each.
+    finite = "ok IS NOT FALSE AND (abs(double(x)) < double('Infinity')) IS TRUE"
+    stored, found = numbered(df.where(f"aggregate({vector}, boolean(NULL), (ok, x) -> {finite})"))
+    if found["least"] != found["most"]:
+        commonest = stored.select(-F.mode(-F.expr(length), deterministic=True)).first()[0]
+        stored, found = numbered(stored.where(f"{length} = {commonest}"))
     rows = _close_gaps(stored, index)
     vectors = project(rows, index=index, vector=vector)
-    return IndexedVectors(rows, index, vectors, found["n"], dimensions, blocking)
+    return IndexedVectors(rows, index, vectors, found["n"], found["most"] or 0, blocking)
 
 
 def fit_whitening(vectors: IndexedVectors, n_components: int) -> Whitening:
@@ -139,7 +153,7 @@ def whiten(vectors: IndexedVectors, model: Whitening, name: str = "whitened") ->
     if vectors.n and width:
         matrix = block_matrices.single_block(spark, model.matrix)
         products = [
-            store(block_matrices.rows_of(panel.multiply(matrix), first), "whitened")
+            block_matrices.store_product(panel, matrix, first)
             for first, panel in vectors.around(model.mean).items()
         ]
     else:
@@ -150,8 +164,27 @@ def whiten(vectors: IndexedVectors, model: Whitening, name: str = "whitened") ->
 
 
 def identity_error(whitened: IndexedVectors) -> float:
-    """The largest absolute entry of the vectors' covariance less the identity; 0 without any."""
-    return float(np.abs(whitened.covariance() - np.eye(whitened.dimensions)).max(initial=0))
+    """The largest absolute entry of the vectors' covariance less the identity; 0 without any.
+
+    Each task multiplies its own centred rows. So no vector is shuffled, and the check does not
+    rest on the block products whose result it checks.
+    """
+    width = whitened.dimensions
+    if not width:
+        return 0.0
+    mean = np.array(whitened.mean)
+
+    def own_scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        scatter = np.zeros((width, width))
+        for batch in batches:
+            centred = batch["vector"].flatten().to_numpy().reshape(-1, width) - mean
+            scatter += centred.T @ centred
+        yield np.arange(scatter.size), scatter.ravel()
+
+    parts = map_batches(whitened.vectors.select("vector"), own_scatter, "entry int, part double")
+    entries = sorted(summarize(parts, ["entry"], total="sum(part)").collect())
+    covariance = np.reshape([total for _, total in entries], (width, width)) / whitened.n
+    return float(np.abs(covariance - np.eye(width)).max())
 
 
 def _close_gaps(rows: DataFrame, index: str) -> DataFrame:

@@ -51,6 +51,19 @@ def test_unusable_vectors_go_and_other_columns_stay(spark):
     assert whitened.rows.select(clashing[:-1]).distinct().collect() == [("mine",) * 5]
 
 
+def test_of_two_equally_frequent_lengths_the_longer_is_kept(spark):
+    rows = [[1.0], [2.0], [1.0, 2.0], [3.0, 5.0], [1.0, 2.0, 3.0], [None, 1.0]]
+    vectors = index_vectors(spark.createDataFrame(list(enumerate(rows)), SCHEMA))
+    assert (vectors.n, vectors.dimensions, vectors.sums) == (2, 2, [4.0, 7.0])
+
+
+def test_the_identity_error_shows_vectors_that_are_not_white(spark):
+    points = np.random.default_rng(1).normal(size=(90, 3)) * [1, 2, 3] + 1e7
+    vectors = index_vectors(spark.createDataFrame(list(enumerate(points.tolist())), SCHEMA))
+    expected = np.abs(np.cov(points.T, bias=True) - np.eye(3)).max()
+    assert identity_error(vectors) == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("count", [0, 1, 7])
 def test_without_variance_there_are_no_components(spark, tmp_path, count):
     table = spark.createDataFrame([(n, [0.1, 0.7]) for n in range(count)], SCHEMA)
