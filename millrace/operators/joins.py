@@ -14,6 +14,9 @@ from millrace.functions.expressions import Expression, as_column
 from millrace.functions.numbers import Number, exact
 from millrace.operators.aggregates import per_key
 
+# The most rows of a narrow table that are worth a broadcast: about 10 MB as a hash table.
+BROADCAST_ROWS = 100_000
+
 
 class Band(NamedTuple):
     """A range that includes both bounds; without ``high`` it is open at the top."""
@@ -35,6 +38,15 @@ def band_of(value: Expression, bands: Sequence[Band]) -> Column:
     return F.coalesce(*labels, F.lit(None))
 
 
+def shuffled_if_long(df: DataFrame) -> DataFrame:
+    """One side of a join, marked to be shuffled and merged if it has too many rows to broadcast.
+
+    Spark takes a few columns of a wide table for their share of its compressed files, which can be
+    a hundredth of their size in memory. ``df`` is counted, so it should be a plain scan or stored.
+    """
+    return df.hint("merge") if df.count() > BROADCAST_ROWS else df
+
+
 def within(df: DataFrame, scope: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``scope``, however often it does."""
     return df.join(per_key(scope, keys), list(keys), "left_semi")

@@ -11,6 +11,7 @@ from millrace.functions.text import clean_text_sql
 from millrace.model import HORIZON, ORDER_LINE, SKU
 from millrace.operators.aggregates import per_key
 from millrace.operators.columns import derive, project, stack
+from millrace.operators.joins import shuffled_if_long
 from millrace.operators.reshape import pivot_weeks
 
 # An order line is a backorder only if all of these are 0.
@@ -62,7 +63,8 @@ def production_assignments(order_lines: DataFrame, finished_rolls: DataFrame) ->
 def roll_reservations(finished_rolls: DataFrame, order_lines: DataFrame) -> DataFrame:
     """Rolls held for an order and not yet shipped, with their line's promise date if it has one."""
     held = finished_rolls.where("status < 7 AND order_no <> 0")
-    dated = held.join(order_lines.select(*ORDER_LINE, "promise_day"), ORDER_LINE, "left")
+    promises = shuffled_if_long(order_lines.select(*ORDER_LINE, "promise_day"))
+    dated = held.join(promises, ORDER_LINE, "left")
     return project(
         dated, *SKU, *ORDER_LINE, "roll", qty="balance_ft", promise_date=planner_date("promise_day")
     )
